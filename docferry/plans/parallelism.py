@@ -1,0 +1,23 @@
+"""Keeping all cores busy on an input that cannot be split."""
+
+from pyspark.sql import DataFrame
+
+from docferry.sources.filesystem import Location
+
+MIN_BYTES_TO_SPREAD = 1 << 20
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a few modest files over all cores before costly work on each row.
+
+    One task reads a whole Parquet row group, so such an input would be encoded or parsed on one core.
+    An input that is tiny, or large enough to fill the cores by itself, is returned as it is.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = rows.inputFiles()
+    if len(files) >= cores:
+        return rows
+    size = sum(Location.of_uri(spark, file).size() for file in files)
+    split_size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return rows.repartition(cores) if MIN_BYTES_TO_SPREAD <= size < cores * split_size else rows

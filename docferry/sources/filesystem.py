@@ -1,0 +1,66 @@
+"""The few file operations that Spark's readers and writers do not offer."""
+
+import re
+import uuid
+from contextlib import closing
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on any file system that Spark can reach."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> "Location":
+        """The location of a file as Spark lists it, percent-encoded."""
+        return cls(spark, unquote(uri))
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The names in this folder; none if it does not exist."""
+        return [entry.getPath().getName() for entry in self._entries()]
+
+    def last_name(self) -> str | None:
+        """The greatest name in this folder, found without fetching the others from the JVM."""
+        entries = self._entries()
+        return entries[len(entries) - 1].getPath().getName() if len(entries) else None
+
+    def size(self) -> int:
+        """The bytes in all files at or below this location."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create_text(self, text: str) -> None:
+        """Create this file so that it appears whole or not at all; fail if it exists."""
+        draft = Location(self._spark, f"{self.path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+        with closing(self._files.create(draft._path)) as stream:
+            stream.write(text.encode())
+        if self.exists() or not self._files.rename(draft._path, self._path):
+            raise FileExistsError(self.path)
+
+    def remove_at_exit(self) -> None:
+        """Remove this folder when the application ends. Only for folders made in this run."""
+        self._files.deleteOnExit(self._path)
+
+    def _entries(self):
+        """The folder's entries as a JVM array. A glob, unlike a listing, comes back sorted."""
+        literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.path)
+        return self._files.globStatus(Location(self._spark, f"{literal}/*")._path) or []
