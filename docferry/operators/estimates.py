@@ -66,14 +66,14 @@ def approx_hot_uris(log: DataFrame, share: float = 0.002) -> DataFrame:
         F.count("*").alias("n_rows"),
         F.expr(f"approx_top_k_accumulate(uri, {tracked})").alias("sketch"),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty log, whose sketch Spark could not make.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("n_rows").alias("total_rows"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )
-    top = F.when(F.col("total_rows") > 0, F.expr(f"approx_top_k_estimate(sketch, {most_above_half})"))
-    return (
-        merged.select(F.inline(top).alias("uri", "approx_rows"), "total_rows")
-        .where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
+    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_above_half})"))
+    return merged.select(top.alias("uri", "approx_rows"), "total_rows").where(
+        F.col("approx_rows") >= 0.75 * share * F.col("total_rows")
     )
 
 

@@ -31,7 +31,7 @@ Path = tuple[str | None, ...]
 def infer_schema(docs: DataFrame, max_depth: int = MAX_DEPTH) -> T.StructType:
     """The schema of the bodies that are objects, from one aggregation per level of nesting.
 
-    Values below `max_depth` stay variants. Members are sorted by name.
+    Values below `max_depth` stay variants. Members are sorted by falling frequency, then by name.
     """
     values = parse_documents(docs).where(members(F.col(DOC)).isNotNull())
     values = values.select(F.array().cast("array<string>").alias("path"), F.col(DOC).alias("value"))
@@ -91,6 +91,7 @@ def _summarize(values: DataFrame) -> DataFrame:
         fraction.alias("scale"),
     )
     return described.groupBy("path").agg(
+        F.count("*").alias("n_values"),
         *(F.count_if(kind == name).alias(name) for name in _KINDS),
         F.max("whole").alias("whole"),
         F.max("scale").alias("scale"),
@@ -124,8 +125,9 @@ def _type_at(path: Path, found: dict[Path, Row]) -> T.DataType:
 
 
 def _struct_at(path: Path, found: dict[Path, Row]) -> T.StructType:
-    names = sorted(p[-1] for p in found if p[:-1] == path and p[-1] is not None)
-    return T.StructType([T.StructField(name, _type_at((*path, name), found)) for name in names])
+    children = [child for child in found if child[:-1] == path and child[-1] is not None]
+    children.sort(key=lambda child: (-found[child]["n_values"], child))
+    return T.StructType([T.StructField(child[-1], _type_at(child, found)) for child in children])
 
 
 def _number_type(summary: Row) -> T.DataType:
@@ -152,7 +154,7 @@ def _fits(value: Column, data_type: T.DataType) -> Column:
 
 
 def _distinct_names(names: Iterable[str], taken: Iterable[str]) -> list[str]:
-    """Column names that differ even where Spark ignores case; a later twin gains underscores."""
+    """Column names that differ even where Spark ignores case; a rarer twin gains underscores."""
     used = {name.lower() for name in taken}
     result = []
     for name in names:

@@ -15,10 +15,7 @@ from docferry.functions.json import may_spell, member
 from docferry.operators.collections import collection_uris
 from docferry.operators.extraction import parse_documents
 from docferry.plans.joins import salted_join
-from docferry.plans.scratch import materialize
-
-# After this many doublings a shortcut is longer than any path whose length fits the result.
-_MAX_DOUBLINGS = 31
+from docferry.plans.scratch import materialize, materialize_split
 
 
 def extract_links(docs: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -55,32 +52,25 @@ def resolve_link_chains(docs: DataFrame, collection: str, name: str) -> DataFram
     document reached, after `n_steps` links; a loop has neither.
     """
     links = materialize(extract_links(docs, [name]).drop("link_name"))
-    latest = materialize(_first_steps(docs, links))
+    first = _first_steps(docs, links)
     is_open = F.col("chain_status").isNull()
-    ended: list[DataFrame] = []
-
+    open_chains, ended = materialize_split(first, is_open)
+    settled = [ended]
     # While any open chain has an end, each pass ends at least one. What is left then is in a loop.
-    n_open, n_open_before = latest.where(is_open).count(), None
-    while n_open not in (0, n_open_before):
-        known = reduce(DataFrame.unionByName, ended, latest)
-        ended.append(latest.where(~is_open))
-        latest = materialize(_jump(latest.where(is_open), known))
-        n_open, n_open_before = latest.where(is_open).count(), n_open
-
-    chains = reduce(DataFrame.unionByName, ended, latest)
+    while open_chains and ended:
+        jumped = _jump(open_chains, _union(open_chains, *settled))
+        open_chains, ended = materialize_split(jumped, is_open)
+        settled.append(ended)
+
+    chains = _union(open_chains, *settled) or first
     unlinked = F.col("top_uri").isNull()
-    return (
-        collection_uris(docs, collection)
-        .select("uri")
-        .join(chains, "uri", "left")
-        .select(
-            "uri",
-            F.when(unlinked, "root")
-            .otherwise(F.coalesce("chain_status", F.lit("loop")))
-            .alias("chain_status"),
-            F.when(unlinked, F.col("uri")).when(~is_open, F.col("top_uri")).alias("top_uri"),
-            F.when(unlinked, 0).when(~is_open, F.col("n_steps")).cast("int").alias("n_steps"),
-        )
+    status = F.when(unlinked, "root").when(is_open, "loop").otherwise(F.col("chain_status"))
+    members = collection_uris(docs, collection).select("uri")
+    return members.join(chains, "uri", "left").select(
+        "uri",
+        status.alias("chain_status"),
+        F.when(unlinked, F.col("uri")).when(~is_open, F.col("top_uri")).alias("top_uri"),
+        F.when(unlinked, 0).when(~is_open, F.col("n_steps")).cast("int").alias("n_steps"),
     )
 
 
@@ -119,35 +109,32 @@ def fetch_linked_documents(docs: DataFrame, collection: str, names: Sequence[str
     real path, and a document is visited again whenever a shorter way to it turns up, so the
     distances are exact.
     """
-    links = materialize(
-        extract_links(docs, names).select("uri", "target_uri", F.lit(1).cast("bigint").alias("hops"))
-    )
-    edges = [links]
-    shortcuts = links.groupBy("uri", "hops").agg(F.min("target_uri").alias("target_uri"))
-    reached = collection_uris(docs, collection).select(
-        "uri", F.lit(0).cast("bigint").alias("n_hops"), F.lit(True).alias("improved")
-    )
-    while True:
-        reached = materialize(_advance(reached, reduce(DataFrame.unionByName, edges)))
-        if reached.where("improved").isEmpty():
-            break
-        if len(edges) <= _MAX_DOUBLINGS:
-            shortcuts = materialize(_doubled(shortcuts))
-            edges.append(shortcuts)
-    distances = reached.select("uri", F.col("n_hops").cast("int"))
+    one = F.lit(1).cast("bigint").alias("hops")
+    edges = materialize(extract_links(docs, names).select("uri", "target_uri", one))
+    shortcuts = edges.groupBy("uri", "hops").agg(F.min("target_uri").alias("target_uri"))
+    # No shortest path has more links than there are, which bounds the shortcuts around a loop.
+    doublings_left = edges.count().bit_length() - 1
+
+    frontier = collection_uris(docs, collection).select("uri", (one - 1).alias("n_hops"))
+    reached = None
+    while frontier:
+        best = _advance(frontier, _union(frontier, reached), edges)
+        frontier, reached = materialize_split(best, F.col("improved"))
+        if frontier and shortcuts and doublings_left:
+            shortcuts, _ = materialize_split(_doubled(shortcuts), F.lit(True))
+            edges, doublings_left = _union(edges, shortcuts), doublings_left - 1
+    distances = (reached or best).select("uri", F.col("n_hops").cast("int"))
     return distances.join(docs, "uri")
 
 
-def _advance(reached: DataFrame, edges: DataFrame) -> DataFrame:
-    """Follow the edges of the documents whose distance has just improved."""
-    offers = (
-        reached.where("improved")
-        .join(edges, "uri")
-        .select("target_uri", F.col("n_hops") + F.col("hops"), F.lit(True))
+def _advance(frontier: DataFrame, reached: DataFrame, edges: DataFrame) -> DataFrame:
+    """The best distances after following the frontier's edges, and whether each has `improved`."""
+    known = reached.select("uri", "n_hops", F.lit(False).alias("improved"))
+    offers = frontier.join(edges, "uri").select(
+        "target_uri", F.col("n_hops") + F.col("hops"), F.lit(True)
     )
     # At an equal distance the known one wins, since false sorts before true.
     best = F.min(F.struct("n_hops", "improved")).alias("best")
-    known = reached.withColumn("improved", F.lit(False))
     return known.union(offers).groupBy("uri").agg(best).select("uri", "best.*")
 
 
@@ -156,3 +143,8 @@ def _doubled(shortcuts: DataFrame) -> DataFrame:
     return salted_join(shortcuts, onward, ["target_uri"], "inner", ["uri"]).select(
         "uri", F.col("beyond").alias("target_uri"), (F.col("hops") * 2).alias("hops")
     )
+
+
+def _union(*parts: DataFrame | None) -> DataFrame | None:
+    present = [part for part in parts if part is not None]
+    return reduce(DataFrame.unionByName, present) if present else None

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from docferry.sources.filesystem import Location
 
@@ -36,8 +36,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     be read column by column and tells Spark its true size, so that later joins broadcast it exactly
     when it is small. It is removed when the application ends.
     """
-    spark = rows.sparkSession
-    table = Location(spark, new_folder(spark, "scratch"))
-    rows.write.parquet(table.path)
+    table = _write_scratch(rows)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
+
+
+def materialize_split(rows: DataFrame, condition: Column) -> list[DataFrame | None]:
+    """In one write, `materialize` the rows that meet a condition and, apart, those that do not.
+
+    A side without rows is None, which tells a loop when to stop without another job.
+    """
+    table = _write_scratch(rows.withColumn("_side", condition.eqNullSafe(True)), "_side")
+    sides = (table / "_side=true", table / "_side=false")
+    reader = rows.sparkSession.read.schema(rows.schema)
+    return [reader.parquet(side.path) if side.exists() else None for side in sides]
+
+
+def _write_scratch(rows: DataFrame, *partition_by: str) -> Location:
+    table = Location(rows.sparkSession, new_folder(rows.sparkSession, "scratch"))
+    rows.write.partitionBy(*partition_by).parquet(table.path)
     table.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(table.path)
+    return table

@@ -37,7 +37,9 @@ def row_number() -> SlicedFunction:
     return SlicedFunction(
         summarize=lambda order: F.count("*"),
         carry=lambda count, slices: F.sum(count).over(_earlier(slices)),
-        finish=lambda before, rows: F.coalesce(before, F.lit(0)) + F.row_number().over(rows),
+        finish=lambda before, rows: (
+            F.coalesce(before, F.lit(0)).cast("bigint") + F.row_number().over(rows)
+        ),
     )
 
 
@@ -72,24 +74,38 @@ def sliced_window(
     are written to the shared folder, so pass only the columns you need.
     """
     key_columns, order_columns = [column(k) for k in keys], [column(o) for o in order]
+    ranged = rows.repartitionByRange(*key_columns, *order_columns)
     # Slice borders come from a sample. Writing the rows fixes them for all the reads below.
-    sliced = materialize(
-        rows.repartitionByRange(*key_columns, *order_columns).withColumn(
-            _SLICE, F.spark_partition_id()
-        )
-    ).withColumn(_GROUP, F.struct(*key_columns) if keys else F.col(_SLICE).isNotNull())
+    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    has_borders = len(sliced.inputFiles()) > 1
+    sliced = sliced.withColumn(_GROUP, F.struct(*key_columns) if keys else F.col(_SLICE) >= 0)
+
+    if has_borders:
+        carried = _carried(sliced, F.struct(*order_columns), functions)
+        sliced = sliced.join(F.broadcast(carried), [_SLICE, _GROUP], "left")
+    else:
+        sliced = sliced.withColumns(dict.fromkeys(functions, F.lit(None)))
+    within_slice = Window.partitionBy(_SLICE, _GROUP).orderBy(*order_columns)
+    return sliced.select(
+        *map(column, rows.columns),
+        *(f.finish(column(name), within_slice).alias(name) for name, f in functions.items()),
+    )
+
 
-    # Only a slice's first and last group can go on in another slice. So both broadcast tables have
-    # at most two rows per shuffle partition, however large the input is.
+def _carried(sliced: DataFrame, order: Column, functions: dict[str, SlicedFunction]) -> DataFrame:
+    """What reaches each slice from the others, for the groups that touch one of its borders.
+
+    Only a slice's first and last group can go on in another slice. So this table, like the one that
+    is broadcast to make it, has at most two rows per shuffle partition however large the input is.
+    """
     at_border = sliced.groupBy(_SLICE).agg(
         F.explode(F.array(F.min(_GROUP), F.max(_GROUP))).alias(_GROUP)
     )
-    sort_order = F.struct(*order_columns)
     over_slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
-    carried = (
+    return (
         sliced.join(F.broadcast(at_border), [_SLICE, _GROUP], "left_semi")
         .groupBy(_SLICE, _GROUP)
-        .agg(*(f.summarize(sort_order).alias(name) for name, f in functions.items()))
+        .agg(*(f.summarize(order).alias(name) for name, f in functions.items()))
         .select(
             _SLICE,
             _GROUP,
@@ -97,12 +113,6 @@ def sliced_window(
         )
     )
 
-    within_slice = Window.partitionBy(_SLICE, _GROUP).orderBy(*order_columns)
-    return sliced.join(F.broadcast(carried), [_SLICE, _GROUP], "left").select(
-        *map(column, rows.columns),
-        *(f.finish(column(name), within_slice).alias(name) for name, f in functions.items()),
-    )
-
 
 def _neighbour(value: ColumnOrName, at_edge: Callable, shift: Callable) -> SlicedFunction:
     # The struct tells a neighbour whose value is null from no neighbour in this slice.

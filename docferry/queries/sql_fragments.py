@@ -44,8 +44,10 @@ def money_at(path: str, doc: str = "doc") -> str:
 
 
 def integer_at(path: str, doc: str = "doc") -> str:
+    """DuckDB reads a JSON fraction as a double, which from 2**53 on only looks whole."""
     value = number_at(path, "DECIMAL(38, 19)", doc)
-    return f"CASE WHEN ({value}) % 1 = 0 THEN TRY_CAST({value} AS BIGINT) END"
+    exact = f"(json_type({doc}, '$.{path}') <> 'DOUBLE' OR abs({value}) < {2**53})"
+    return f"CASE WHEN ({value}) % 1 = 0 AND {exact} THEN TRY_CAST({value} AS BIGINT) END"
 
 
 def date_at(path: str) -> str:
