@@ -1,4 +1,4 @@
-"""Validating JSON text and reading typed values out of it.
+"""Reading typed values out of parsed JSON.
 
 Bodies are schemaless, so every reader here is total: a value that is missing, null or of another
 kind gives null for that one column and nothing else.
@@ -13,9 +13,6 @@ from pyspark.sql import types as T
 from docferry.functions import numbers
 from docferry.functions.columns import ColumnOrName, column
 
-DOC = "doc"
-"""The column in which `parse_documents` puts the parsed body, and from which `member` reads."""
-
 MemberPath = str | Sequence[str]
 """`"address.city"`, or a sequence of names when a name itself holds a dot."""
 
@@ -41,33 +38,6 @@ _KIND_BY_VARIANT_TYPE = {
 }
 
 
-def _parse_sealed(text: Column) -> tuple[Column, Column]:
-    """Parse `[text, seal]` and tell whether the seal came out as the second element.
-
-    Spark's parser stops after the first value and ignores what follows, so it accepts `{} junk`.
-    The seal is a hash of the text, which the text cannot contain: it lands in second place only if
-    the text is exactly one value.
-    """
-    seal = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return pair, F.try_variant_get(pair, "$[1]", "bigint").eqNullSafe(seal)
-
-
-def is_json(text: ColumnOrName) -> Column:
-    """Whether the text is one whole RFC 8259 value. Never null.
-
-    An object that repeats a member name, or nesting about a thousand levels deep, counts as invalid.
-    """
-    return _parse_sealed(column(text))[1]
-
-
-def parse_json(text: ColumnOrName) -> Column:
-    """The text as a variant, or null unless `is_json` holds."""
-    pair, intact = _parse_sealed(column(text))
-    # Unlike `when`, indexing evaluates both operands, which lets Spark share one parse between them.
-    return F.get(F.array(F.try_variant_get(pair, "$[0]", "variant")), F.when(intact, 0))
-
-
 def text_kind(text: ColumnOrName) -> Column:
     """The kind of a valid JSON text, told from its first character."""
     first = F.regexp_extract(column(text), r"\A\s*+(.)", 1)
@@ -87,13 +57,16 @@ def may_spell(text: Column, literal: str) -> Column:
     return text.contains(literal) | text.contains("\\")
 
 
-def member(
-    path: MemberPath, data_type: T.DataType | str = "variant", of: ColumnOrName = DOC
-) -> Column:
-    """A member of a parsed document as the given type. Names are case-sensitive."""
-    names = path.split(".") if isinstance(path, str) else path
-    value = F.try_variant_get(column(of), "$" + "".join(map(_path_step, names)), "variant")
-    return convert(value, data_type)
+def path_names(path: MemberPath) -> list[str]:
+    return path.split(".") if isinstance(path, str) else list(path)
+
+
+def member(value: ColumnOrName, path: MemberPath, data_type: T.DataType | str = "variant") -> Column:
+    """A member of a variant as the given type. Names are case-sensitive."""
+    found = column(value)
+    if names := path_names(path):
+        found = F.try_variant_get(found, "$" + "".join(map(_path_step, names)), "variant")
+    return convert(found, data_type)
 
 
 def convert(value: Column, data_type: T.DataType | str) -> Column:
@@ -123,7 +96,7 @@ def convert(value: Column, data_type: T.DataType | str) -> Column:
         case T.ArrayType(elementType=element_type):
             return F.transform(elements(value), lambda element: convert(element, element_type))
         case T.StructType():
-            fields = [member([f.name], f.dataType, of=value).alias(f.name) for f in data_type]
+            fields = [member(value, [f.name], f.dataType).alias(f.name) for f in data_type]
             return F.when(members(value).isNotNull(), F.struct(*fields))
     raise TypeError(f"JSON values cannot be read as {data_type.simpleString()}")
 

@@ -1,6 +1,6 @@
 """Strict conversion of text to numbers.
 
-A text holds a number if, without outer spaces, it is ASCII digits with an optional sign, point and
+A text holds a number if, without its padding, it is ASCII digits with an optional sign, point and
 exponent. Spark's own casts also accept `NaN`, `1d` or `0x1p3`. Text that holds no number, or one
 too large for the wanted type, becomes null and never fails the job.
 """
@@ -11,35 +11,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
-_NUMBER = r"\A *+([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+) *+\z"
-_VANISHING_NUMBER = r"\A[^eE]++[eE]-0*+\d{4,}\z"
-_WIDEST_INTEGER = DecimalType(38, 19)
-
+SPACES = " *+"
+WHITE_SPACE = r"\s*+"
 
-def holds_number(text: Column) -> Column:
-    """Whether the text spells a decimal number."""
-    return text.rlike(_NUMBER)
+_MANTISSA = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
+_ANY_EXPONENT = r"(?:[eE][+-]?+\d++)?+"
+_SHORT_EXPONENT = r"(?:[eE][+-]?+0*\d{1,3})?"
+_VANISHING_EXPONENT = r"[eE]-\d++"
+_WIDEST_INTEGER = DecimalType(38, 19)
 
 
-def to_double(text: Column) -> Column:
+def to_double(text: Column, padding: str = SPACES) -> Column:
     """The nearest double."""
-    return finite(F.regexp_extract(text, _NUMBER, 1).try_cast("double"))
+    return F.when(_spells(text, _ANY_EXPONENT, padding), finite(text.try_cast("double")))
 
 
 def to_decimal(text: Column, data_type: DecimalType) -> Column:
     """The number, rounded half away from zero to the type's scale."""
-    number = F.regexp_extract(text, _NUMBER, 1)
     # Rounding 1e-99999999 would make the JVM compute a power of ten with that many digits.
-    return F.regexp_replace(number, _VANISHING_NUMBER, "0").try_cast(data_type)
+    return F.when(_spells(text, _SHORT_EXPONENT), text.try_cast(data_type)).when(
+        _spells(text, _VANISHING_EXPONENT), F.lit(0).cast(data_type)
+    )
 
 
 def to_integer(text: Column, data_type: DataType | str = "bigint") -> Column:
     """The number if it is whole, as `3`, `3.0` and `3e2` are and `3.5` is not."""
-    number = to_decimal(text, _WIDEST_INTEGER)
+    number = text.try_cast(_WIDEST_INTEGER)
     whole = number.try_cast(data_type)
-    return F.when(whole.cast(_WIDEST_INTEGER) == number, whole)
+    return F.when(text.rlike(r"\A-?+\d++\z"), text.try_cast(data_type)).when(
+        _spells(text, _SHORT_EXPONENT) & (whole.cast(_WIDEST_INTEGER) == number), whole
+    )
 
 
 def finite(number: Column) -> Column:
     """The double unless it is infinite or not a number."""
     return F.when(F.abs(number) < math.inf, number)
+
+
+def _spells(text: Column, exponent: str, padding: str = SPACES) -> Column:
+    return text.rlike(rf"\A{padding}{_MANTISSA}{exponent}{padding}\z")

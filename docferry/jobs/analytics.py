@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.functions.json import is_json
+from docferry.functions.parsing import is_json
 from docferry.operators.batches import (
     BATCH_SIZE,
     PLACEMENT,

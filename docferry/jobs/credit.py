@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.functions.json import member
 from docferry.ml.credit import APPLICATION_KEY, FEATURES, LABEL, RATING_KEY
 from docferry.ml.evaluation import REJECTED, fit_with_holdout
 from docferry.ml.features import TEST, TRAIN, all_present, cast_to_double, usable_rows
@@ -14,7 +13,6 @@ from docferry.ml.forest import Forest, TrainingSet, describe_trees, predict, tra
 from docferry.operators.collections import preview
 from docferry.operators.encoding import rows_to_documents
 from docferry.operators.extraction import documents_to_rows
-from docferry.plans.scratch import materialize
 from docferry.sources.database import Database
 from docferry.sources.jdbc import JdbcConnection, read_source
 from docferry.sources.sinks import LoadCounts, Sink, reject_records
@@ -112,8 +110,8 @@ def classify_documents(
     A case's result lies under `/predictions` followed by the case's URI. Cases whose members are not
     all numbers are quarantined by URI. The bodies are parsed once for all passes.
     """
-    fields = {name: member(name, "double") for name in [*FEATURES, LABEL]}
-    cases = materialize(documents_to_rows(collection_scan(spark, database, collection), fields))
+    fields = dict.fromkeys([*FEATURES, LABEL], "double")
+    cases = documents_to_rows(collection_scan(spark, database, collection), fields)
     holdout = fit_with_holdout(cases, FEATURES, LABEL, "uri")
     results = holdout.scored(TRAIN, TEST).select("uri", "subset", LABEL, "prediction", "probability")
     docs = rows_to_documents(

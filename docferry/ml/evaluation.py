@@ -65,11 +65,14 @@ def fit_with_holdout(
     key: str,
     settings: ForestSettings = ForestSettings(),
 ) -> Holdout:
-    """Cast the rows to numbers, set the unusable aside, split the rest and train on one part."""
+    """Cast the rows to numbers, set the unusable aside, split the rest and train on one part.
+
+    The source is read once. Training and all reports then work on the same stored numbers.
+    """
     columns = [*features, label]
-    split = train_test_split(cast_to_double(rows, columns), key, seed=settings.seed).withColumn(
-        "subset", F.when(all_present(columns), F.col("subset")).otherwise(REJECTED)
-    )
+    numbers = cast_to_double(rows.select(*map(column, [key, *columns])), columns)
+    subset = F.when(all_present(columns), F.col("subset")).otherwise(REJECTED)
+    split = materialize(train_test_split(numbers, key, seed=settings.seed).withColumn("subset", subset))
     forest = train_forest(split.where(F.col("subset") == TRAIN), features, label, key, settings)
     return Holdout(forest, split)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docferry.functions.columns import column
-from docferry.functions.numbers import finite, to_double
+from docferry.functions.numbers import WHITE_SPACE, finite, to_double
 
 SEED = 5043
 SPLIT_WEIGHTS = (0.7, 0.3)
@@ -17,8 +17,6 @@ MAX_CLASSES = 10_000
 TRAIN = "train"
 TEST = "test"
 
-_WHITE_SPACE = " \t\n\x0b\f\r"
-
 
 def cast_to_double(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn the columns into doubles under their own names; what is not a number becomes null."""
@@ -27,7 +25,7 @@ def cast_to_double(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     def as_double(name: str) -> Column:
         match types.get(name.lower()):
             case T.StringType():
-                return to_double(F.btrim(column(name), F.lit(_WHITE_SPACE)))
+                return to_double(column(name), WHITE_SPACE)
             case T.FloatType() | T.DoubleType():
                 return finite(column(name).cast("double"))
         return column(name).cast("double")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from docferry.functions.columns import column
 from docferry.ml.features import SEED, all_present, class_counts, index_labels, label_index
 from docferry.plans.literals import small_table
+from docferry.plans.once import evaluate_once
 
 MAX_ROWS_PER_TASK = 2_000_000
 
@@ -92,16 +93,16 @@ class TrainingSet:
         classifier = RandomForestClassifier(
             featuresCol=_VECTOR,
             labelCol="label",
-            predictionCol="prediction_index",
             probabilityCol="probabilities",
-            rawPredictionCol="_votes",
             numTrees=settings.n_trees,
             maxDepth=settings.max_depth,
             impurity=settings.impurity,
             featureSubsetStrategy=settings.feature_subset,
             seed=settings.seed,
         )
-        return Forest(PipelineModel([self._assembler, self._label_index, classifier.fit(self._rows)]))
+        # Every output column costs a call per row, and the others follow from the probabilities.
+        model = classifier.fit(self._rows).setRawPredictionCol("").setPredictionCol("")
+        return Forest(PipelineModel([self._assembler, self._label_index, model]))
 
 
 def train_forest(
@@ -125,18 +126,14 @@ def predict(forest: Forest, rows: DataFrame) -> DataFrame:
     scored = forest.model.transform(forest.assembler.transform(rows))
     if forest.label_index.getInputCol().lower() in map(str.lower, rows.columns):
         scored = index_labels(scored, forest.label_index)
-    complete = all_present(forest.features)
-    index = F.col("prediction_index")
-    scored = scored.drop(_VECTOR, "_votes").withColumns(
-        {
-            "prediction_index": F.when(complete, index),
-            "probabilities": F.when(complete, vector_to_array(F.col("probabilities"))),
-        }
-    )
-    return scored.withColumns(
+    chances = F.when(all_present(forest.features), vector_to_array(F.col("probabilities")))
+    greatest = F.array_max("probabilities")
+    index = F.array_position("probabilities", greatest) - 1
+    return evaluate_once(scored, "probabilities", chances).drop(_VECTOR).withColumns(
         {
             "prediction": F.get(F.lit(forest.classes), index.cast("int")),
-            "probability": F.array_max("probabilities"),
+            "prediction_index": index.cast("double"),
+            "probability": greatest,
         }
     )
 

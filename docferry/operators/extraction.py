@@ -1,73 +1,94 @@
-"""Querying the members of JSON documents and presenting them as typed rows.
-
-Conditions and fields are ordinary Spark columns built with `docferry.functions.json.member`.
-"""
+"""Querying the members of JSON documents and presenting them as typed rows."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from docferry.functions.columns import column
-from docferry.functions.json import DOC, elements, member, members, parse_json, text_kind
+from docferry.functions.json import MemberPath, elements, member, members, path_names, text_kind
+from docferry.functions.parsing import parse_json, parse_members
 from docferry.operators.collections import collection_filter, fetch_by_uri, memberships
 from docferry.plans.joins import salted_join
+from docferry.plans.once import evaluate_once
 from docferry.plans.scratch import materialize
 
-Fields = Mapping[str, Column]
-"""Output column names and the expressions that read them from a document."""
 
+class Member(NamedTuple):
+    """Where a value lies in a document, and the type to read it as."""
 
-def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column in such a way that later filters use it and do not compute it again.
+    path: MemberPath
+    data_type: DataType | str = "variant"
 
-    Spark copies a column's expression into every predicate that mentions it. It does not do so
-    across a generator, and exploding an array of one changes no row.
-    """
-    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(column(name))))
+
+Fields = Mapping[str, Member | str]
+"""Column names with their members. A bare type stands for the top-level member of that name."""
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
-    """Add `doc`, the body as a variant; null if the body is not one whole JSON value."""
-    return evaluate_once(docs, DOC, parse_json("content"))
+    """Add `doc`, the whole body as a variant; null if the body is not one whole JSON value."""
+    return evaluate_once(docs, "doc", parse_json("content"))
 
 
 def describe_documents(docs: DataFrame, type_member: str = "type") -> DataFrame:
     """Each body's `json_kind` (or `invalid`), its `n_children` and its `doc_type` member."""
-    doc = F.col(DOC)
+    doc = F.col("doc")
     return parse_documents(docs).select(
         "uri",
         F.when(doc.isNull(), "invalid").otherwise(text_kind("content")).alias("json_kind"),
         F.array_size(F.coalesce(F.map_values(members(doc)), elements(doc))).alias("n_children"),
-        member(type_member, "string").alias("doc_type"),
+        member(doc, type_member, "string").alias("doc_type"),
     )
 
 
-def query_documents(docs: DataFrame, condition: Column, collection: str | None = None) -> DataFrame:
-    """The documents that meet a condition on their members. Invalid JSON never does."""
-    parsed = parse_documents(collection_filter(docs, collection))
-    return parsed.where(F.col(DOC).isNotNull() & condition).drop(DOC)
+def with_members(docs: DataFrame, fields: Fields, objects_only: bool = False) -> DataFrame:
+    """Add a typed column per field. Each body is read once, and only the wanted members are built.
+
+    A member that is missing or of another kind is null. So are all members of a body that is no
+    valid object, unless `objects_only` leaves such documents out.
+    """
+    wanted = {name: (path_names(path), data_type) for name, (path, data_type) in _members(fields)}
+    top_level = list(dict.fromkeys(path[0] for path, _ in wanted.values()))
+    found = F.col("_members")
+    parsed = evaluate_once(docs, "_members", parse_members("content", top_level))
+    columns = {
+        name: member(found[f"m{top_level.index(path[0])}"], path[1:], data_type)
+        for name, (path, data_type) in wanted.items()
+    }
+    kept = parsed.where(found.isNotNull()) if objects_only else parsed
+    return kept.withColumns(columns).drop("_members")
+
+
+def query_documents(
+    docs: DataFrame, fields: Fields, condition: Column | str, collection: str | None = None
+) -> DataFrame:
+    """The JSON objects whose fields meet a condition, with those fields added."""
+    chosen = collection_filter(docs, collection)
+    return with_members(chosen, fields, objects_only=True).where(condition)
 
 
 def documents_to_rows(docs: DataFrame, fields: Fields, collection: str | None = None) -> DataFrame:
-    """One row per document, whatever its body: `uri` and the fields. Each body is parsed once."""
-    parsed = parse_documents(collection_filter(docs, collection))
-    return parsed.select("uri", *_named(fields))
+    """One row per document, whatever its body: `uri` and the fields."""
+    chosen = collection_filter(docs, collection).select(F.col("uri").alias("_uri"), "content")
+    return with_members(chosen, fields).select(F.col("_uri").alias("uri"), *map(column, fields))
 
 
 def document_array_to_rows(
-    docs: DataFrame, array: str, fields: Fields, position: str, collection: str | None = None
+    docs: DataFrame, array: MemberPath, fields: Fields, position: str, collection: str | None = None
 ) -> DataFrame:
     """One row per element of the member `array`, numbered from 1 in the column `position`.
 
-    The fields read from the element. A lone object counts as an array of one.
+    The fields are members of the element. A lone object counts as an array of one.
     """
     value = F.col("value")
     items = F.coalesce(elements(value), F.when(members(value).isNotNull(), F.array(value)))
+    columns = [member("item", *field).alias(name) for name, field in _members(fields)]
     return (
-        documents_to_rows(docs, {"value": member(array)}, collection)
-        .select("uri", F.posexplode(items).alias("index", DOC))
-        .select("uri", (F.col("index") + 1).alias(position), *_named(fields))
+        documents_to_rows(docs, {"value": Member(array)}, collection)
+        .select("uri", F.posexplode(items).alias("index", "item"))
+        .select("uri", (F.col("index") + 1).alias(position), *columns)
     )
 
 
@@ -80,30 +101,26 @@ def enrich_rows(
     for the same one.
     """
     wanted = fetch_by_uri(docs, rows.select(column(uri).alias("uri")))
-    found = documents_to_rows(wanted, {"has_document": F.lit(True), **fields})
-    joined = salted_join(rows, found.withColumnRenamed("uri", uri), [uri], "left", row_id)
-    return joined.fillna(False, ["has_document"])
+    found = documents_to_rows(wanted, fields).select(
+        F.col("uri").alias(uri), F.lit(True).alias("has_document"), *map(column, fields)
+    )
+    return salted_join(rows, found, [uri], "left", row_id).fillna(False, ["has_document"])
 
 
-def top_documents(docs: DataFrame, value: Column, name: str, n: int = 10) -> DataFrame:
-    """The `n` documents of each collection with the greatest `value`; ties go to the lesser URI.
+def top_documents(docs: DataFrame, name: str, field: Member | str, n: int = 10) -> DataFrame:
+    """The `n` documents of each collection with the greatest field; ties go to the lesser URI.
 
     Ranking works on keys alone, and each task passes on only its own best `n` per collection. The
     winners' bodies are fetched afterwards.
     """
-    candidates = memberships(
-        evaluate_once(parse_documents(docs), name, value).where(column(name).isNotNull()),
-        "uri",
-        column(name),
-    )
-    ranking = Window.partitionBy("collection").orderBy(column(name).desc(), "uri")
-    winners = materialize(
-        candidates.withColumn("rank_no", F.row_number().over(ranking)).where(F.col("rank_no") <= n)
-    )
+    value = column(name)
+    candidates = memberships(with_members(docs, {name: field}).where(value.isNotNull()), "uri", value)
+    rank_no = F.row_number().over(Window.partitionBy("collection").orderBy(value.desc(), "uri"))
+    winners = materialize(candidates.withColumn("rank_no", rank_no).where(F.col("rank_no") <= n))
     return winners.join(docs.select("uri", "content"), "uri").select(
-        "collection", "rank_no", "uri", column(name), "content"
+        "collection", "rank_no", "uri", value, "content"
     )
 
 
-def _named(fields: Fields) -> list[Column]:
-    return [value.alias(name) for name, value in fields.items()]
+def _members(fields: Fields) -> list[tuple[str, Member]]:
+    return [(name, f if isinstance(f, Member) else Member([name], f)) for name, f in fields.items()]

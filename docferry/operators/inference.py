@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docferry.functions.json import DOC, convert, elements, member, members, value_kind
+from docferry.functions.json import convert, elements, member, members, value_kind
 from docferry.operators.collections import collection_filter
-from docferry.operators.extraction import evaluate_once, parse_documents
+from docferry.operators.extraction import parse_documents
+from docferry.plans.once import evaluate_once
 
 MAX_PATHS = 2_000
 MAX_DEPTH = 8
@@ -33,8 +34,8 @@ def infer_schema(docs: DataFrame, max_depth: int = MAX_DEPTH) -> T.StructType:
 
     Values below `max_depth` stay variants. Members are sorted by falling frequency, then by name.
     """
-    values = parse_documents(docs).where(members(F.col(DOC)).isNotNull())
-    values = values.select(F.array().cast("array<string>").alias("path"), F.col(DOC).alias("value"))
+    values = parse_documents(docs).where(members(F.col("doc")).isNotNull())
+    values = values.select(F.array().cast("array<string>").alias("path"), F.col("doc").alias("value"))
     found: dict[Path, Row] = {}
     for _ in range(max_depth):
         values = _next_level(values)
@@ -58,12 +59,12 @@ def documents_to_inferred_table(docs: DataFrame, collection: str | None = None)
     """
     docs = collection_filter(docs, collection)
     schema = infer_schema(docs)
-    doc = F.col(DOC)
+    doc = F.col("doc")
     names = _distinct_names(schema.names, taken=["uri", UNFIT])
     fits = members(doc).isNotNull() & _fits(doc, schema)
     return parse_documents(docs).select(
         "uri",
-        *(member([f.name], f.dataType).alias(name) for f, name in zip(schema, names)),
+        *(member(doc, [f.name], f.dataType).alias(name) for f, name in zip(schema, names)),
         F.when(~fits, F.col("content")).alias(UNFIT),
     )
 
@@ -143,7 +144,7 @@ def _fits(value: Column, data_type: T.DataType) -> Column:
     """Whether converting the value loses nothing. Never null."""
     match data_type:
         case T.StructType():
-            inner = (_fits(member([f.name], of=value), f.dataType) for f in data_type)
+            inner = (_fits(member(value, [f.name]), f.dataType) for f in data_type)
             converts = reduce(and_, inner, members(value).isNotNull())
         case T.ArrayType(elementType=element_type):
             every = F.forall(elements(value), lambda item: _fits(item, element_type))

@@ -11,9 +11,9 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.json import may_spell, member
+from docferry.functions.json import may_spell
 from docferry.operators.collections import collection_uris
-from docferry.operators.extraction import parse_documents
+from docferry.operators.extraction import Member, documents_to_rows
 from docferry.plans.joins import salted_join
 from docferry.plans.scratch import materialize, materialize_split
 
@@ -21,12 +21,13 @@ from docferry.plans.scratch import materialize, materialize_split
 def extract_links(docs: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row of `uri`, `link_name` and `target_uri` per link."""
     may_link = reduce(or_, (may_spell(F.col("content"), f'"{name}"') for name in names))
+    fields = {f"link_{n}": Member([name], "string") for n, name in enumerate(names)}
     links = [
-        F.struct(F.lit(name).alias("link_name"), member([name], "string").alias("target_uri"))
-        for name in names
+        F.struct(F.lit(name).alias("link_name"), F.col(field).alias("target_uri"))
+        for name, field in zip(names, fields)
     ]
     return (
-        parse_documents(docs.where(may_link))
+        documents_to_rows(docs.where(may_link), fields)
         .select("uri", F.inline(F.array(*links)))
         .where(F.col("target_uri").isNotNull())
     )

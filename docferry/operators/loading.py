@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from docferry.functions.columns import ColumnOrName, column, digest
 from docferry.functions.encoding import flat_text, typed_json
-from docferry.functions.json import is_json, member
+from docferry.functions.parsing import is_json
 from docferry.operators.encoding import row_key
-from docferry.operators.extraction import documents_to_rows, evaluate_once
+from docferry.operators.extraction import Member, documents_to_rows
 from docferry.plans.joins import key_set, salted_join
 from docferry.plans.latest import latest_per_key
+from docferry.plans.once import evaluate_once
 from docferry.plans.scratch import materialize
 
 DOCUMENT_COLUMNS = ["uri", "content", "collections"]
@@ -118,9 +119,9 @@ def reconcile(
         F.array(*(flat_text(view.schema[name]) for name in columns)).alias("values"),
         F.lit(True).alias("is_row"),
     ).where(F.col("uri").isNotNull())
-    stored = documents_to_rows(
-        docs,
-        {"values": F.array(*(member([name], "string") for name in columns)), "is_row": F.lit(False)},
+    fields = {f"value_{n}": Member([name], "string") for n, name in enumerate(columns)}
+    stored = documents_to_rows(docs, fields).select(
+        "uri", F.array(*fields).alias("values"), F.lit(False).alias("is_row")
     )
     has_doc = F.col("has_doc")
     per_variant = (

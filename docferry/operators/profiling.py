@@ -8,10 +8,10 @@ from docferry.functions.json import (
     STRING_BODY,
     STRING_TOKEN,
     elements,
-    is_json,
     members,
     value_kind,
 )
+from docferry.functions.parsing import is_json
 
 # The next string value or number, after whatever punctuation and member names come before it.
 _NEXT_SCALAR = rf'\G((?:[^"\d-]++|{STRING_TOKEN}\s*+:)*+)(?:("){STRING_BODY}"|{NUMBER_TOKEN})'
@@ -22,7 +22,7 @@ _WALK = f"struct<level:{_LEVEL},seen:array<string>>"
 def json_path_profile(docs: DataFrame) -> DataFrame:
     """For each `json_path` and `json_kind`, its `n_values` and the `n_docs` that have one.
 
-    `$` is the whole body, `.name` a member and `[]` an element. Invalid bodies are skipped.
+    `$` is the whole body, `.name` a member and `[]` an element. Unreadable bodies are skipped.
 
     Most documents differ only in their strings and numbers. Blanking those leaves a skeleton, and
     each distinct skeleton is walked once on behalf of all documents that share it.
@@ -60,8 +60,9 @@ def _walk(text: Column) -> Column:
 
     # A text has no more levels below its root than it has opening brackets.
     levels = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")))
-    start = F.struct(F.array(F.struct(F.lit("$"), F.parse_json(text))), F.array()).cast(_WALK)
-    return F.aggregate(levels, start, descend, lambda walk: walk["seen"])
+    root = F.filter(F.array(F.try_parse_json(text)), lambda value: value.isNotNull())
+    start = F.struct(F.transform(root, lambda value: F.struct(F.lit("$"), value)), F.array())
+    return F.aggregate(levels, start.cast(_WALK), descend, lambda walk: walk["seen"])
 
 
 def _children(node: Column) -> Column:

@@ -7,8 +7,9 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.json import STRING_TOKEN, members, parse_json
-from docferry.operators.extraction import evaluate_once
+from docferry.functions.json import STRING_TOKEN, members
+from docferry.functions.parsing import parse_json
+from docferry.plans.once import evaluate_once
 
 # The next valid number outside strings. What is no valid number stays, and fails the parse.
 _NEXT_NUMBER = (

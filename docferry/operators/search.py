@@ -9,10 +9,10 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.json import is_json
+from docferry.functions.parsing import is_json
 from docferry.functions.words import may_hold, normal_term, occurrences, searchable_text
 from docferry.operators.collections import collection_filter
-from docferry.operators.extraction import evaluate_once
+from docferry.plans.once import evaluate_once
 from docferry.plans.scratch import materialize
 from docferry.plans.windows import row_number, sliced_window
 

@@ -213,15 +213,15 @@ def daily_collection_sizes(
         "uri",
         F.greatest(F.col("ts").cast("date"), F.lit(first_day)).alias("day"),
         *CHANGE_ORDER,
-        distinct_tags(F.when(~F.col("deleted"), F.col("collections"))).alias("tags"),
+        F.when(~F.col("deleted"), F.col("collections")).alias("tags"),
     )
-    stored = store.select("uri", F.lit(first_day).alias("day"), distinct_tags().alias("tags"))
+    stored = store.select("uri", F.lit(first_day).alias("day"), F.col("collections").alias("tags"))
     states = latest_per_key(
         changes.unionByName(stored, allowMissingColumns=True), ["uri", "day"], CHANGE_ORDER
     ).withColumn("before", F.lag("tags").over(Window.partitionBy("uri").orderBy("day")))
 
     growth = (
-        states.select("day", F.inline(tag_moves(F.col("before"), F.col("tags"))))
+        tag_moves(states, F.col("before"), F.col("tags"), "day")
         .groupBy("collection", "day")
         .agg(F.sum("n_docs").alias("n_docs"))
     )
@@ -234,16 +234,19 @@ def daily_collection_sizes(
     )
 
 
-def tag_moves(before: Column, after: Column) -> Column:
-    """An array of (`collection`, `n_docs`): +1 for each tag gained and -1 for each tag lost."""
-
-    def moves(tags: Column, step: int) -> Column:
-        return F.transform(
-            tags, lambda tag: F.struct(tag.alias("collection"), F.lit(step).alias("n_docs"))
-        )
-
-    old, new = distinct_tags(before), distinct_tags(after)
-    return F.concat(moves(F.array_except(new, old), 1), moves(F.array_except(old, new), -1))
+def tag_moves(rows: DataFrame, before: Column, after: Column, *columns: str) -> DataFrame:
+    """Rows of `collection` and `n_docs`: +1 for each tag that a row gains, -1 for each it loses."""
+    none = F.array().cast("array<string>")
+    old, new = F.coalesce(before, none), F.coalesce(after, none)
+    gained_and_lost = F.stack(
+        F.lit(2), F.array_except(new, old), F.lit(1), F.array_except(old, new), F.lit(-1)
+    )
+    return (
+        rows.where(old != new)
+        .select(*columns, gained_and_lost.alias("tags", "n_docs"))
+        .select(*columns, F.explode("tags").alias("collection"), "n_docs")
+        .where(F.col("collection").isNotNull())
+    )
 
 
 def _is_visible(collection: str | None) -> Column:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.functions.json import member
 from docferry.functions.tags import distinct_tags, tags_text
 from docferry.jobs import analytics
 from docferry.operators import collections
 from docferry.operators.batches import BATCH_SIZE
-from docferry.operators.extraction import parse_documents
+from docferry.operators.extraction import with_members
 from docferry.plans.scratch import new_folder
 from docferry.sources import tables
 from docferry.sources.json_lines import read_export
@@ -52,8 +51,9 @@ def fetch_by_uri(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tags after marking it for export and with its own `type`, and which are new."""
-    docs = parse_documents(read_documents(spark, data_dir)).withColumn("before", distinct_tags())
-    tagged = collections.tag_collections(docs, "export-2025", "", member("type", "string"))
+    docs = with_members(read_documents(spark, data_dir), {"type": "string"})
+    docs = docs.withColumn("before", distinct_tags())
+    tagged = collections.tag_collections(docs, "export-2025", "", F.col("type"))
     return collections.memberships(tagged, "uri", "before").select(
         "uri", "collection", (~F.array_contains("before", F.col("collection"))).alias("added")
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.functions.json import member
 from docferry.operators import extraction, inference, profiling
 from docferry.operators.collections import collection_filter
 from docferry.operators.encoding import rows_to_documents, typed_json_to_rows
+from docferry.operators.extraction import Member
 from docferry.operators.rewriting import transform_documents
 from docferry.operators.search import Search, ranked_search, word_query
 from docferry.plans.latest import latest_per_key
@@ -16,6 +16,7 @@ from docferry.sources.tables import collection_scan, read_documents, read_table
 
 MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(28,2)"
+VENDOR_NAME = Member("name", "string")
 
 
 def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,36 +26,33 @@ def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active vendors of freight or tools that are rated 4 or better."""
-    condition = (
-        member("active", "boolean")
-        & (member("rating", "double") >= 4)
-        & F.arrays_overlap(member("categories", "array<string>"), F.lit(["freight", "tools"]))
+    vendors = extraction.query_documents(
+        read_documents(spark, data_dir),
+        fields={"active": "boolean", "rating": "double", "categories": "array<string>"},
+        condition="active AND rating >= 4 AND arrays_overlap(categories, array('freight', 'tools'))",
+        collection="vendor",
     )
-    vendors = extraction.query_documents(read_documents(spark, data_dir), condition, "vendor")
     return vendors.select("uri", "content")
 
 
 def documents_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices as a typed table."""
     fields = {
-        "invoice_id": member("invoiceId", "bigint"),
-        "buyer_id": member("buyerId", "bigint"),
-        "vendor_uri": member("vendor", "string"),
-        "issued": member("issued", "date"),
-        "total": member("total", MONEY),
-        "paid": member("paid", "boolean"),
-        "n_lines": F.array_size(member("lines", "array<variant>")),
+        "invoice_id": Member("invoiceId", "bigint"),
+        "buyer_id": Member("buyerId", "bigint"),
+        "vendor_uri": Member("vendor", "string"),
+        "issued": "date",
+        "total": MONEY,
+        "paid": "boolean",
+        "lines": "array<variant>",
     }
-    return extraction.documents_to_rows(read_documents(spark, data_dir), fields, "invoice")
+    invoices = extraction.documents_to_rows(read_documents(spark, data_dir), fields, "invoice")
+    return invoices.withColumn("n_lines", F.array_size("lines")).drop("lines")
 
 
 def document_array_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all invoices as a typed child table."""
-    fields = {
-        "sku": member("sku", "string"),
-        "qty": member("qty", "bigint"),
-        "price": member("price", MONEY),
-    }
+    fields = {"sku": "string", "qty": "bigint", "price": MONEY}
     docs = read_documents(spark, data_dir)
     return extraction.document_array_to_rows(docs, "lines", fields, "line_no", "invoice")
 
@@ -82,13 +80,13 @@ def ranked_document_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_documents_per_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents with the greatest total in each collection."""
-    return extraction.top_documents(read_documents(spark, data_dir), member("total", MONEY), "total")
+    return extraction.top_documents(read_documents(spark, data_dir), "total", MONEY)
 
 
 def enrich_rows_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery with the name and city from its vendor's document."""
     deliveries = read_table(spark, data_dir, "deliveries", "delivery_id bigint, vendor_uri string")
-    fields = {"vendor_name": member("name", "string"), "vendor_city": member("address.city", "string")}
+    fields = {"vendor_name": VENDOR_NAME, "vendor_city": Member("address.city", "string")}
     enriched = extraction.enrich_rows(
         deliveries, read_documents(spark, data_dir), "vendor_uri", fields, ["delivery_id"]
     )
@@ -100,7 +98,7 @@ def join_documents_with_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Invoices are summed per buyer and per department before each join, so no join sees a hot key.
     """
-    fields = {"employee_id": member("buyerId", "bigint"), "total": member("total", MONEY)}
+    fields = {"employee_id": Member("buyerId", "bigint"), "total": MONEY}
     invoices = extraction.documents_to_rows(read_documents(spark, data_dir), fields, "invoice")
     employees = read_table(spark, data_dir, "employees")
     postings = latest_per_key(
@@ -136,20 +134,16 @@ def join_documents_with_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_collection_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice totals per vendor and month, stored as the collection `summary` and read back."""
     docs = read_documents(spark, data_dir)
-    fields = {
-        "vendor_uri": member("vendor", "string"),
-        "issue_month": F.substring(member("issued", "date").cast("string"), 1, 7),
-        "total": member("total", MONEY),
-    }
+    fields = {"vendor_uri": Member("vendor", "string"), "issued": "date", "total": MONEY}
     monthly = materialize(
         extraction.documents_to_rows(docs, fields, "invoice")
-        .dropna(subset=["vendor_uri", "issue_month"])
-        .groupBy("vendor_uri", "issue_month")
+        .dropna(subset=["vendor_uri", "issued"])
+        .groupBy("vendor_uri", F.substring(F.col("issued").cast("string"), 1, 7).alias("issue_month"))
         .agg(F.count("*").alias("n_invoices"), F.sum("total").alias("total"))
         .fillna(0, ["total"])
     )
     summaries = extraction.enrich_rows(
-        monthly, docs, "vendor_uri", {"vendor_name": member("name", "string")}, ["issue_month"]
+        monthly, docs, "vendor_uri", {"vendor_name": VENDOR_NAME}, ["issue_month"]
     ).drop("has_document")
 
     target = new_folder(spark, "summaries")

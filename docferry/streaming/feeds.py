@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docferry.functions.json import is_json
+from docferry.functions.parsing import is_json
 from docferry.plans.latest import latest_per_key
 from docferry.sources.database import Database
 from docferry.sources.sinks import stage_json

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docferry.functions.json import DOC
-from docferry.operators.collections import collection_filter
-from docferry.operators.extraction import Fields, parse_documents
+from docferry.functions.columns import column
+from docferry.operators.extraction import Fields, query_documents
 from docferry.sources.database import Database
 from docferry.streaming.increments import commit_increments, unseen
 
@@ -16,19 +15,17 @@ MATCHES = "matches"
 def emit_matches(
     changes: DataFrame,
     target: str,
-    collection: str | None,
-    condition: Column,
     fields: Fields,
+    condition: Column | str,
+    collection: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append `seq`, `uri`, `ts` and the fields of each write that meets the condition, exactly once.
 
     A later change of the document withdraws nothing. Read the table with `read_matches`.
     """
-    writes = parse_documents(collection_filter(changes.where(~F.col("deleted")), collection))
-    matches = writes.where(F.col(DOC).isNotNull() & condition).select(
-        "seq", "uri", "ts", *(value.alias(name) for name, value in fields.items())
-    )
+    writes = query_documents(changes.where(~F.col("deleted")), fields, condition, collection)
+    matches = writes.select("seq", "uri", "ts", *map(column, fields))
 
     def append(database: Database, rows: DataFrame) -> None:
         rows.persist()

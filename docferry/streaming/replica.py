@@ -112,12 +112,12 @@ def _move_counts(database: Database, changes: DataFrame) -> None:
     tags = F.when(~F.col("deleted"), F.col("collections")).alias("tags")
     version = F.struct(F.struct(*CHANGE_ORDER).alias("order"), tags)
     old, new = F.col("old"), F.col("new")
-    moves = (
+    newer = (
         incoming.select("uri", version.alias("new"))
         .join(committed.of(incoming).select("uri", version.alias("old")), "uri", "left")
         .where(old.isNull() | (new["order"] > old["order"]))
-        .select(F.inline(tag_moves(old["tags"], new["tags"])))
     )
+    moves = tag_moves(newer, old["tags"], new["tags"])
     database.replace(COUNTS, database.stage(_summed(database.read(COUNTS).unionByName(moves))))
 
 

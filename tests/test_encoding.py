@@ -4,7 +4,6 @@ import struct
 from datetime import date, datetime
 from decimal import Decimal
 
-from docferry.functions.json import member
 from docferry.operators.encoding import (
     generate_uris,
     key_rows,
@@ -56,7 +55,7 @@ def test_typed_json_restores_every_row(spark, awkward_dir):
 
 def test_members_read_both_encodings_alike(spark):
     rows = frame(spark, [(7, Decimal("1.50")), (8, None)], "id bigint, rate decimal(5,2)")
-    fields = {"id": member("id", "bigint"), "rate": member("rate", "decimal(5,2)")}
+    fields = {"id": "bigint", "rate": "decimal(5,2)"}
     for encode in (rows_to_json, rows_to_typed_json):
         docs = key_rows(encode(rows))
         assert tuples(documents_to_rows(docs, fields).drop("uri")) == tuples(rows)

@@ -5,10 +5,15 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from docferry.functions.json import is_json, member, parse_json, string_values
-from docferry.operators.extraction import describe_documents, documents_to_rows, query_documents
+from docferry.functions.json import member, string_values
+from docferry.functions.parsing import is_json, parse_json, parse_members
+from docferry.operators.extraction import (
+    Member,
+    describe_documents,
+    documents_to_rows,
+    query_documents,
+)
 from tests.awkward_tables import NOT_JSON, ODD_JSON
 from tests.support import by_key, documents, frame, is_strict_json, plan_of, tuples
 
@@ -36,13 +41,16 @@ def repeats_a_name(text: str) -> bool:
 
 def validity(spark, texts):
     rows = frame(spark, [(text,) for text in texts], "text string")
-    found = rows.select("text", is_json("text"), parse_json("text").isNotNull()).collect()
-    assert all(valid == parsed for _, valid, parsed in found)
-    return {text: valid for text, valid, _ in found}
+    as_tree, as_object = parse_json("text"), parse_members("text", ["", "a", "total"])
+    found = rows.select("text", is_json("text"), as_tree.isNotNull(), as_object.isNotNull()).collect()
+    for text, valid, has_tree, has_members in found:
+        assert (has_tree, has_members) == (valid, valid and text.lstrip().startswith("{")), text
+    return {text: valid for text, valid, *_ in found}
 
 
 def test_only_one_whole_value_is_valid(spark):
     invalid = [None, *NOT_JSON, "﻿{}", "{}\f", "1.", "+1", '"\\x"', "/**/1", '1,"a":2', "1],[1"]
+    invalid += ['{}],"v":[{},{}', '{"a":"x\\q,"b":1}', '{"a":[01]}', '{"b":[01]}', "{}]} "]
     assert validity(spark, invalid + ODD_JSON) == (
         dict.fromkeys(invalid, False) | dict.fromkeys(ODD_JSON, True)
     )
@@ -97,19 +105,19 @@ def test_validity_agrees_with_another_parser(spark, texts):
 )
 def test_a_member_of_another_kind_is_null(spark, data_type, cases):
     docs = documents(spark, {text: f'{{"v":{text}}}' for text in cases})
-    assert by_key(documents_to_rows(docs, {"v": member("v", data_type)}), "uri", "v") == cases
+    assert by_key(documents_to_rows(docs, {"v": data_type}), "uri", "v") == cases
 
 
 def test_member_names_are_taken_literally(spark):
     docs = documents(spark, {"d": {"a.b": 1, "a": {"b": 2}, "A": 3, 'q"': 4, "x[0]": 5}})
     paths = [["a.b"], "a.b", "A", 'q"', "x[0]", "missing"]
-    fields = {f"f{n}": member(path, "int") for n, path in enumerate(paths)}
+    fields = {f"f{n}": Member(path, "int") for n, path in enumerate(paths)}
     assert tuples(documents_to_rows(docs, fields)) == [("d", 1, 2, 3, 4, 5, None)]
 
 
 def test_unsupported_types_are_refused(spark):
     with pytest.raises(TypeError, match="binary"):
-        member("v", "binary")
+        member("doc", "v", "binary")
 
 
 def test_string_values_skip_names_and_unescape(spark):
@@ -130,11 +138,14 @@ def test_describing_never_fails(spark):
 
 def test_invalid_bodies_match_not_even_a_negative_condition(spark):
     docs = documents(spark, {"valid": {}, "broken": "{"})
-    assert tuples(query_documents(docs, member("a").isNull()), "uri") == [("valid",)]
+    assert tuples(query_documents(docs, {"a": "int"}, "a IS NULL"), "uri") == [("valid",)]
 
 
 def test_conditions_do_not_parse_again(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/doc_store.parquet")
-    condition = member("a", "boolean") & (member("b", "int") > F.lit(1))
-    steps = plan_of(query_documents(docs, condition)).splitlines()
-    assert sum("parseJson" in step for step in steps) == 1
+    matching = query_documents(docs, {"a": "boolean", "b": "int"}, "a AND b > 1")
+    assert plan_of(matching).count("from_json") == 1
+
+
+def test_a_repeated_member_name_does_not_stop_a_load(spark):
+    assert documents(spark, {"d": '{"a":1,"a":2}'}).select(is_json("content")).first()[0]
