@@ -1 +1,80 @@
-"""Move data between tables and collections of JSON documents, and analyse both, on Spark."""
+"""Move data between tables and collections of JSON documents, and analyse both, on Spark.
+
+The names here are the core of the library. The packages hold the rest; see the README for a map.
+"""
+
+from docferry.ml.evaluation import fit_with_holdout, precision_recall
+from docferry.ml.features import (
+    assemble_features,
+    cast_to_double,
+    fit_label_index,
+    index_labels,
+    train_test_split,
+)
+from docferry.ml.forest import Forest, ForestSettings, predict, train_forest
+from docferry.ml.results import save_predictions
+from docferry.operators.batches import assign_batches, batch_manifest, interleave_batches
+from docferry.operators.collections import (
+    collection_count,
+    collection_filter,
+    collection_uris,
+    fetch_by_uri,
+    preview,
+    tag_collections,
+)
+from docferry.operators.encoding import generate_uris, key_rows, rows_to_json, rows_to_typed_json
+from docferry.operators.extraction import (
+    Member,
+    documents_to_rows,
+    parse_documents,
+    query_documents,
+)
+from docferry.operators.loading import load_report, upsert_by_uri
+from docferry.operators.versions import snapshot_read
+from docferry.sources.jdbc import JdbcConnection, jdbc_scan
+from docferry.sources.sinks import read_rejects, save_json, save_keyed_documents, save_rows
+from docferry.sources.tables import collection_scan, read_change_log, read_documents
+
+__all__ = [
+    "Forest",
+    "ForestSettings",
+    "JdbcConnection",
+    "Member",
+    "assemble_features",
+    "assign_batches",
+    "batch_manifest",
+    "cast_to_double",
+    "collection_count",
+    "collection_filter",
+    "collection_scan",
+    "collection_uris",
+    "documents_to_rows",
+    "fetch_by_uri",
+    "fit_label_index",
+    "fit_with_holdout",
+    "generate_uris",
+    "index_labels",
+    "interleave_batches",
+    "jdbc_scan",
+    "key_rows",
+    "load_report",
+    "parse_documents",
+    "precision_recall",
+    "predict",
+    "preview",
+    "query_documents",
+    "read_change_log",
+    "read_documents",
+    "read_rejects",
+    "rows_to_json",
+    "rows_to_typed_json",
+    "save_json",
+    "save_keyed_documents",
+    "save_predictions",
+    "save_rows",
+    "snapshot_read",
+    "tag_collections",
+    "train_forest",
+    "train_test_split",
+    "upsert_by_uri",
+]

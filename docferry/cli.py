@@ -1,8 +1,8 @@
 """The command line: `python -m docferry JOB --option value`, or the same through `spark-submit`.
 
 A job's options are the parameters of its function. They may also stand in a TOML settings file, at
-the top or in a table named after the job, beside the tables `[jdbc]` and `[spark]`. The command line
-wins over the file.
+the top or in a table named after the job, beside the tables `[jdbc]` and `[spark]`. The command
+line wins over the file.
 """
 
 import argparse
@@ -21,6 +21,7 @@ from docferry.sources.jdbc import JdbcConnection
 JOBS: dict[str, Callable] = {
     "count": analytics.count_collection,
     "collections": analytics.list_collections,
+    "query": analytics.query_collection,
     "read-batches": analytics.read_in_batches,
     "profile": analytics.profile_paths,
     "search": analytics.search,
@@ -29,6 +30,7 @@ JOBS: dict[str, Callable] = {
     "sync-view": loads.sync_view,
     "load-json": loads.load_json,
     "load-files": loads.load_json_files,
+    "restore": loads.restore_export,
     "load-feed": loads.load_feed,
     "migrate-documents": migrations.migrate_documents,
     "migrate-schema": migrations.migrate_schema,
@@ -110,7 +112,7 @@ def _arguments(name: str, given: dict, settings: dict) -> dict:
     values = {key: value for key, value in {**shared, **own, **given}.items() if key in options}
     required = (key for key, option in options.items() if option.default is option.empty)
     if missing := [_flag(key) for key in required if not values.get(key)]:
-        raise ValueError(f"{name} needs {' and '.join(missing)}, as options or in the settings file")
+        raise ValueError(f"{name} needs {' and '.join(missing)}, as options or settings")
     if "jdbc" in settings and "jdbc" in inspect.signature(job).parameters:
         values["jdbc"] = JdbcConnection(**settings["jdbc"])
     return values

@@ -3,7 +3,6 @@
 import re
 import uuid
 from contextlib import closing
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -17,11 +16,6 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    def of_uri(cls, spark: SparkSession, uri: str) -> "Location":
-        """The location of a file as Spark lists it, percent-encoded."""
-        return cls(spark, unquote(uri))
-
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
@@ -56,6 +50,10 @@ class Location:
         if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(self.path)
 
+    def remove(self) -> None:
+        """Remove this folder. Only for folders made in this run."""
+        self._files.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         """Remove this folder when the application ends. Only for folders made in this run."""
         self._files.deleteOnExit(self._path)

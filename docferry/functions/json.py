@@ -52,16 +52,13 @@ def value_kind(value: Column) -> Column:
     )
 
 
-def may_spell(text: Column, literal: str) -> Column:
-    """A cheap test that spares most bodies the parse: false only if no string in them holds it."""
-    return text.contains(literal) | text.contains("\\")
-
-
 def path_names(path: MemberPath) -> list[str]:
     return path.split(".") if isinstance(path, str) else list(path)
 
 
-def member(value: ColumnOrName, path: MemberPath, data_type: T.DataType | str = "variant") -> Column:
+def member(
+    value: ColumnOrName, path: MemberPath, data_type: T.DataType | str = "variant"
+) -> Column:
     """A member of a variant as the given type. Names are case-sensitive."""
     found = column(value)
     if names := path_names(path):

@@ -8,7 +8,9 @@ Nesting about a thousand levels deep counts as invalid. Where an object repeats
 value that holds it cannot be read.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,7 +42,7 @@ def parse_json(text: ColumnOrName) -> Column:
 
 
 def parse_members(text: ColumnOrName, names: Sequence[str]) -> Column:
-    """Some top-level members as the variants `m0`, `m1` and so on; null unless it is a valid object.
+    """Some top-level members as the variants `m0`, `m1` and so on; null if it is no valid object.
 
     All other members are checked and skipped, but never built.
     """
@@ -65,6 +67,19 @@ def parse_members(text: ColumnOrName, names: Sequence[str]) -> Column:
     return _checked(parsed.cast(numbered), intact)["v"][1]
 
 
+def may_spell(text: ColumnOrName, literals: Iterable[str]) -> Column:
+    """A cheap test that spares most bodies the parse: false only if they hold none of the literals.
+
+    A text with a backslash passes, since an escape can spell anything.
+    """
+    return reduce(or_, (column(text).contains(literal) for literal in [*literals, "\\"]))
+
+
+def may_have_member(text: ColumnOrName, names: Iterable[str]) -> Column:
+    """False only if the text has no member, at any depth, with one of the names."""
+    return may_spell(text, (f'"{name}"' for name in names))
+
+
 def _checked(value: Column, test: Callable[[Column], Column]) -> Column:
     """The value if it passes the test. Unlike `when`, this computes it only once."""
     return F.get(F.filter(F.array(value), test), 0)

@@ -9,7 +9,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docferry.functions.json import may_spell, string_values
+from docferry.functions.json import string_values
+from docferry.functions.parsing import may_spell
 
 
 def normal_term(term: str) -> str:
@@ -37,4 +38,4 @@ def may_hold(content: Column, term: str) -> Column:
     """A test on the raw body that is false only if the normal term cannot occur in it."""
     # Outside ASCII, a letter's lower case can depend on its neighbours.
     plain = [word for word in term.split() if word.isascii()]
-    return may_spell(F.lower(content), max(plain, key=len)) if plain else F.lit(True)
+    return may_spell(F.lower(content), [max(plain, key=len)]) if plain else F.lit(True)

@@ -1,8 +1,11 @@
 """Jobs that read a document database."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docferry.functions.columns import column
 from docferry.functions.parsing import is_json
 from docferry.operators.batches import (
     BATCH_SIZE,
@@ -12,9 +15,10 @@ from docferry.operators.batches import (
     interleave_batches,
 )
 from docferry.operators.collections import collection_counts
+from docferry.operators.extraction import Member, query_documents
 from docferry.operators.profiling import json_path_profile
 from docferry.operators.search import Search, ranked_search
-from docferry.operators.versions import count_at_snapshot, instant
+from docferry.operators.versions import count_at_snapshot, instant, snapshot_read
 from docferry.sources.json_lines import write_export
 from docferry.sources.tables import collection_scan, read_documents, read_store_and_log
 
@@ -37,6 +41,26 @@ def list_collections(spark: SparkSession, database: str) -> DataFrame:
     return collection_counts(read_documents(spark, database)).orderBy(F.desc("n_docs"))
 
 
+def query_collection(
+    spark: SparkSession,
+    database: str,
+    fields: Sequence[str],
+    where: str = "true",
+    collection: str | None = None,
+    as_of: str | None = None,
+) -> DataFrame:
+    """List the documents whose members meet a SQL condition, now or at an earlier instant.
+
+    Each field is `path:type`, such as `address.city:string`. In the condition and in the result it
+    goes by its path with underscores for dots.
+    """
+    pairs = (field.split(":", 1) for field in fields)
+    wanted = {path.replace(".", "_"): Member(path, data_type) for path, data_type in pairs}
+    store, log = read_store_and_log(spark, database)
+    docs = snapshot_read(log, as_of, collection, store)
+    return query_documents(docs, wanted, where).select("uri", *map(column, wanted), "content")
+
+
 def read_in_batches(
     spark: SparkSession, database: str, collection: str, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
@@ -71,5 +95,4 @@ def search(
 
 def export_collection(spark: SparkSession, database: str, collection: str, target: str) -> None:
     """Export a collection to a new folder of JSON-lines files, with a subfolder per host."""
-    docs = collection_scan(spark, database, collection)
-    write_export(docs if "host" in docs.columns else docs.withColumn("host", F.lit("")), target)
+    write_export(collection_scan(spark, database, collection), target)

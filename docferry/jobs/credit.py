@@ -1,28 +1,24 @@
 """Jobs that train the credit model, evaluate it and store its results as documents."""
 
-import uuid
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.ml.credit import APPLICATION_KEY, FEATURES, LABEL, RATING_KEY
+from docferry.ml.credit import APPLICATION_KEY, FEATURES, LABEL, RATING_KEY, train_credit_forest
 from docferry.ml.evaluation import REJECTED, fit_with_holdout
-from docferry.ml.features import TEST, TRAIN, all_present, cast_to_double, usable_rows
-from docferry.ml.forest import Forest, TrainingSet, describe_trees, predict, train_forest
-from docferry.operators.collections import preview
+from docferry.ml.features import TEST, TRAIN, usable_rows
+from docferry.ml.forest import TrainingSet, describe_trees
+from docferry.ml.results import NOT_A_NUMBER, PREDICTIONS, keep_model, save_predictions
+from docferry.operators.collections import fetch_by_uri, preview
 from docferry.operators.encoding import rows_to_documents
 from docferry.operators.extraction import documents_to_rows
+from docferry.operators.loading import DOCUMENT_COLUMNS
 from docferry.sources.database import Database
 from docferry.sources.jdbc import JdbcConnection, read_source
 from docferry.sources.sinks import LoadCounts, Sink, reject_records
 from docferry.sources.tables import collection_scan
 
-PREDICTIONS = "prediction"
-"""The collection that the model's results are stored in."""
-
-NOT_A_NUMBER = "not_a_number"
-
 
 class Evaluation(NamedTuple):
     sample: DataFrame
@@ -35,20 +31,14 @@ def evaluate_classifier(
     """Train the credit forest on 70% of the ratings; show 20 of the rest and its scores on them."""
     holdout = fit_with_holdout(read_source(spark, source, jdbc), FEATURES, LABEL, key)
     shown = holdout.scored(TEST).withColumn("prediction", F.col("prediction_index"))
-    return Evaluation(
-        preview(shown, ["creditamount", "label", "prediction"], order_by=key), holdout.metrics()
-    )
-
-
-def train_credit_forest(ratings: DataFrame) -> Forest:
-    """The credit forest, fitted on all ratings whose features and class are numbers."""
-    return train_forest(usable_rows(ratings, [*FEATURES, LABEL]), FEATURES, LABEL, RATING_KEY)
+    sample = preview(shown, ["creditamount", "label", "prediction"], order_by=key)
+    return Evaluation(sample, holdout.metrics())
 
 
 def train_model(
     spark: SparkSession, source: str, target: str, jdbc: JdbcConnection | None = None
 ) -> DataFrame:
-    """Train the credit forest on all usable ratings, keep it in a database and describe its trees."""
+    """Train the credit forest on all usable ratings, keep it and describe its trees."""
     ratings = usable_rows(read_source(spark, source, jdbc), [*FEATURES, LABEL])
     with TrainingSet(ratings, FEATURES, LABEL, RATING_KEY) as training:
         forest = training.fit()
@@ -58,19 +48,6 @@ def train_model(
     return trees.select("tree_no", n_train, *trees.columns[1:])
 
 
-def keep_model(database: Database, forest: Forest) -> None:
-    """Save a forest and commit it as the database's model."""
-    folder = f"models/{uuid.uuid4().hex}"
-    forest.save(f"{database.root.path}/{folder}")
-    database.commit({"model": folder})
-
-
-def kept_model(database: Database) -> Forest | None:
-    """The database's model, if it has one."""
-    folder = database.notes.get("model")
-    return Forest.load(f"{database.root.path}/{folder}") if folder else None
-
-
 def score_applications(
     spark: SparkSession,
     ratings: str,
@@ -83,40 +60,22 @@ def score_applications(
     return save_predictions(forest, read_source(spark, applications, jdbc), target, APPLICATION_KEY)
 
 
-def save_predictions(forest: Forest, rows: DataFrame, path: str, key: str) -> LoadCounts:
-    """Upsert `/predictions/KEY.json` for each key; rows that share a key must be copies.
-
-    Rows whose features are not all numbers are quarantined as they came.
-    """
-    distinct = rows.distinct()
-    received = F.struct(*rows.columns).alias("_received")
-    numbers = cast_to_double(distinct.select("*", received), forest.features)
-    usable = all_present(forest.features)
-    results = predict(forest, numbers.where(usable)).select(key, "prediction", "probability")
-    rejects = reject_records(numbers.where(~usable).select("_received.*"), F.lit(NOT_A_NUMBER))
-    docs = rows_to_documents(results, prediction_uri(key), PREDICTIONS, typed=True)
-    return Sink(path, mode="upsert", quarantine=True).write(docs, rejects)
-
-
-def prediction_uri(key: str) -> Column:
-    return F.concat(F.lit("/predictions/"), F.col(key).cast("string"), F.lit(".json"))
-
-
 def classify_documents(
     spark: SparkSession, database: str, target: str, collection: str = "credit_case"
 ) -> LoadCounts:
     """Train and score the credit forest on a collection, and store a result document per case.
 
-    A case's result lies under `/predictions` followed by the case's URI. Cases whose members are not
-    all numbers are quarantined by URI. The bodies are parsed once for all passes.
+    A case's result lies under `/predictions` followed by the case's URI. Cases whose members are
+    not all numbers are quarantined. The bodies are parsed once for all passes.
     """
-    fields = dict.fromkeys([*FEATURES, LABEL], "double")
-    cases = documents_to_rows(collection_scan(spark, database, collection), fields)
-    holdout = fit_with_holdout(cases, FEATURES, LABEL, "uri")
-    results = holdout.scored(TRAIN, TEST).select("uri", "subset", LABEL, "prediction", "probability")
-    docs = rows_to_documents(
-        results, F.concat(F.lit("/predictions"), F.col("uri")), PREDICTIONS, typed=True
+    cases = collection_scan(spark, database, collection).select(*DOCUMENT_COLUMNS)
+    numbers = documents_to_rows(cases, dict.fromkeys([*FEATURES, LABEL], "double"))
+    holdout = fit_with_holdout(numbers, FEATURES, LABEL, "uri")
+
+    scored = holdout.scored(TRAIN, TEST).select("uri", "subset", LABEL, "prediction", "probability")
+    uri = F.concat(F.lit("/predictions"), F.col("uri"))
+    unusable = fetch_by_uri(cases, holdout.rows.where(F.col("subset") == REJECTED))
+    return Sink(target, mode="upsert", quarantine=True).write(
+        rows_to_documents(scored, uri, PREDICTIONS, typed=True),
+        reject_records(unusable, F.lit(NOT_A_NUMBER)),
     )
-    unusable = holdout.rows.where(F.col("subset") == REJECTED).drop("subset")
-    rejects = reject_records(unusable, F.lit(NOT_A_NUMBER))
-    return Sink(target, mode="upsert", quarantine=True).write(docs, rejects)

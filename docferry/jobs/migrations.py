@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from docferry.functions.tags import tag_list
 from docferry.jobs.merging import MergeCounts, merge_documents
 from docferry.operators import versions
+from docferry.operators.collections import memberships
 from docferry.operators.encoding import row_key, rows_to_documents
-from docferry.operators.loading import rejection_reason
-from docferry.plans.parallelism import spread
+from docferry.operators.loading import pair_problem
+from docferry.plans.literals import small_table
+from docferry.plans.sizes import spread
 from docferry.sources.database import CHANGES, DOCUMENTS, Database
 from docferry.sources.jdbc import JdbcConnection, read_source
 from docferry.sources.sinks import Sink, reject_records
 from docferry.sources.tables import (
     IMPORT_SCHEMA,
-    collection_scan,
     read_change_log,
+    read_documents,
     read_parquet,
     read_store_and_log,
     table_path,
@@ -30,11 +32,11 @@ def migrate_documents(
 ) -> MergeCounts:
     """Upsert (URI, content) pairs from other document databases, keeping their keys.
 
-    Pairs without a key or with invalid JSON are quarantined. Of the others, the last export of a URI
-    wins. A new target starts from the documents of `store`.
+    Pairs without a key or with invalid JSON are quarantined. Of the others, the last export of a
+    URI wins. A new target starts from the documents of `store`.
     """
     pairs = read_parquet(spark, source, IMPORT_SCHEMA)
-    reason = rejection_reason("uri", "content")
+    reason = pair_problem(pairs)
     incoming = (
         pairs.where(reason.isNull())
         .drop("source")
@@ -56,58 +58,55 @@ def migrate_schema(
 ) -> DataFrame:
     """Save each table of a relational schema as a collection of flat documents, and report on them.
 
-    The tables come over JDBC or from the folder `source`. A row's URI is `/TABLE/KEY.json`, with its
-    first column as the key, or a random UUID in `keyless` tables. A rerun replaces the collections.
+    The tables come over JDBC or from the folder `source`. A row's URI is `/TABLE/KEY.json`, with
+    its first column as the key, or a UUID in `keyless` tables. A rerun replaces the collections.
     """
     if not tables or (source is None) == (jdbc is None):
-        raise ValueError("A migration needs tables, and either a source folder or a JDBC connection")
-    inputs = {
-        name: read_source(spark, name if jdbc else table_path(source, name), jdbc) for name in tables
-    }
-    _require_unique_keys({name: rows for name, rows in inputs.items() if name not in keyless})
+        raise ValueError("A migration needs tables, and either a source folder or JDBC")
+    paths = {name: name if jdbc else table_path(source, name) for name in tables}
+    inputs = {name: read_source(spark, path, jdbc) for name, path in paths.items()}
+    if keyed := {name: rows for name, rows in inputs.items() if name not in keyless}:
+        _require_unique_keys(keyed)
 
     def as_documents(name: str, rows: DataFrame) -> DataFrame:
-        key = F.uuid() if name in keyless else row_key(rows)
-        return rows_to_documents(spread(rows), F.concat(F.lit(f"/{name}/"), key, F.lit(".json")), name)
+        key = row_key(rows) if name in keyed else F.uuid()
+        uri = F.concat(F.lit(f"/{name}/"), key, F.lit(".json"))
+        return rows_to_documents(spread(rows), uri, name)
 
     docs = reduce(DataFrame.union, (as_documents(*table) for table in inputs.items()))
     Sink(target, mode="append", replacing=tables).write(docs)
-    return _member_counts(collection_scan(spark, target, None), tables)
+    return _member_counts(read_documents(spark, target), list(inputs))
 
 
 def _require_unique_keys(tables: Mapping[str, DataFrame]) -> None:
     """Check the keys alone, which spares the bodies the shuffle that would pick one per key."""
-    if not tables:
-        return
-    keys = [rows.select(F.lit(name), row_key(rows)).toDF("table", "key") for name, rows in tables.items()]
-    counts = reduce(DataFrame.union, keys).groupBy("table", "key").count()
+    keys = (rows.select(F.lit(name), row_key(rows)) for name, rows in tables.items())
+    counts = reduce(DataFrame.union, keys).toDF("table", "key").groupBy("table", "key").count()
     if bad := counts.where("count > 1 OR key IS NULL").first():
+        table, key, n_rows = bad
         raise ValueError(
-            f"The first column of {bad['table']} is no key: {bad['count']} rows have {bad['key']!r}. "
+            f"The first column of {table} is no key: {n_rows} rows have {key!r}. "
             "List the table as keyless."
         )
 
 
-def _member_counts(docs: DataFrame, tables: Sequence[str]) -> DataFrame:
+def _member_counts(docs: DataFrame, tables: list[str]) -> DataFrame:
     """Per table: its documents, their members, and how many of those are empty."""
-    values = F.col("values")
-    per_document = docs.select(
-        F.explode(F.array_intersect("collections", F.lit(list(tables)))).alias("collection"),
-        "content",
-    ).select("collection", F.map_values(F.from_json("content", "map<string,string>")).alias("values"))
-    names = docs.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(tables))).alias("collection")
-    )
-    n_members = F.array_size(values)
-    n_empty = n_members - F.array_size(F.array_remove(values, ""))
+    values = F.map_values(F.from_json("content", "map<string,string>")).alias("values")
+    per_document = memberships(docs, "content").where(F.col("collection").isin(tables))
+    names = small_table(docs.sparkSession, zip(tables), "collection string")
+    n_members = F.array_size("values")
+    n_empty = n_members - F.array_size(F.array_remove("values", ""))
     return (
-        per_document.unionByName(names, allowMissingColumns=True)
+        per_document.select("collection", values)
+        .unionByName(names, allowMissingColumns=True)
         .groupBy("collection")
         .agg(
-            F.count(values).alias("n_docs"),
-            F.coalesce(F.sum(n_members), F.lit(0)).alias("n_members"),
-            F.coalesce(F.sum(n_empty), F.lit(0)).alias("n_empty"),
+            F.count("values").alias("n_docs"),
+            F.sum(n_members).alias("n_members"),
+            F.sum(n_empty).alias("n_empty"),
         )
+        .fillna(0)
     )
 
 

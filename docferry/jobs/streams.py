@@ -16,7 +16,11 @@ MAX_FILES = 10_000
 
 
 def stream_json(
-    spark: SparkSession, source: str, target: str, every: str | None = None, max_files: int = MAX_FILES
+    spark: SparkSession,
+    source: str,
+    target: str,
+    every: str | None = None,
+    max_files: int = MAX_FILES,
 ) -> None:
     """Save arriving JSON payloads as documents under random keys."""
     feed = read_stream(spark, source, FEED_SCHEMA, max_files)
@@ -24,7 +28,11 @@ def stream_json(
 
 
 def stream_monitor(
-    spark: SparkSession, source: str, target: str, every: str | None = None, max_files: int = MAX_FILES
+    spark: SparkSession,
+    source: str,
+    target: str,
+    every: str | None = None,
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Count good and failed payloads per source and hour."""
     feed = read_stream(spark, source, FEED_SCHEMA, max_files)
@@ -55,7 +63,8 @@ def stream_counts(
 ) -> DataFrame:
     """Keep the size of every collection of a store current from its arriving changes."""
     changes = read_stream(spark, source, CHANGE_LOG_SCHEMA, max_files)
-    replica.count_collections(changes, read_documents(spark, store), target, every).awaitTermination()
+    docs = read_documents(spark, store)
+    replica.count_collections(changes, docs, target, every).awaitTermination()
     return replica.read_counts(spark, target)
 
 

@@ -1,4 +1,9 @@
-"""The columns of the credit model."""
+"""The credit model: its columns, and fitting it on a table of ratings."""
+
+from pyspark.sql import DataFrame
+
+from docferry.ml.features import usable_rows
+from docferry.ml.forest import Forest, train_forest
 
 # The features of a credit case, in the order of the model's vector, and its class: 1 good, 0 bad.
 FEATURES = (
@@ -32,3 +37,8 @@ _TEXT_FEATURES = {"creditdurationmonths", "creditamount", "age"}
 APPLICATION_SCHEMA = f"{APPLICATION_KEY} bigint, submitted_at timestamp_ntz, " + ", ".join(
     f"{name} {'string' if name in _TEXT_FEATURES else 'int'}" for name in FEATURES
 )
+
+
+def train_credit_forest(ratings: DataFrame) -> Forest:
+    """The credit forest, fitted on all ratings whose features and class are numbers."""
+    return train_forest(usable_rows(ratings, [*FEATURES, LABEL]), FEATURES, LABEL, RATING_KEY)

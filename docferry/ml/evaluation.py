@@ -72,7 +72,8 @@ def fit_with_holdout(
     columns = [*features, label]
     numbers = cast_to_double(rows.select(*map(column, [key, *columns])), columns)
     subset = F.when(all_present(columns), F.col("subset")).otherwise(REJECTED)
-    split = materialize(train_test_split(numbers, key, seed=settings.seed).withColumn("subset", subset))
+    drawn = train_test_split(numbers, key, seed=settings.seed)
+    split = materialize(drawn.withColumn("subset", subset))
     forest = train_forest(split.where(F.col("subset") == TRAIN), features, label, key, settings)
     return Holdout(forest, split)
 
@@ -125,7 +126,7 @@ def precision_recall(
 def threshold_curve(
     holdout: Holdout, good: float = 1.0, percents: Iterable[int] = range(0, 100, 10)
 ) -> DataFrame:
-    """Precision and recall of approving the test rows whose probability of `good` reaches a percent.
+    """Precision and recall of approving the test rows whose chance of `good` reaches a percent.
 
     All thresholds are counted in one pass. A zero denominator gives null.
     """
@@ -175,7 +176,7 @@ def cross_validate(
     """Score every usable row once per candidate, by a forest trained on the other folds.
 
     The best candidate has the most correct rows, ties going to the shallower and then the smaller
-    forest. A fit is a chain of short jobs, so all of them run side by side to keep the cluster busy.
+    forest. A fit is a chain of short jobs, so all run side by side to keep the cluster busy.
     """
     columns = map(column, dict.fromkeys([key, *features, label]))
     folded = materialize(rows.select(*columns, F.floor(lot(key, seed) * n_folds).alias("fold")))

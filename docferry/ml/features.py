@@ -10,8 +10,10 @@ from pyspark.sql import types as T
 from docferry.functions.columns import column
 from docferry.functions.numbers import WHITE_SPACE, finite, to_double
 
+# The default seed of splits and forests, and the default shares of training and test rows.
 SEED = 5043
 SPLIT_WEIGHTS = (0.7, 0.3)
+
 MAX_CLASSES = 10_000
 
 TRAIN = "train"
@@ -87,7 +89,7 @@ def class_counts(rows: DataFrame, label: str) -> dict[str, int]:
 
 
 def label_index(classes: Sequence[str], label: str, output: str = "label") -> StringIndexerModel:
-    """The mapping from a class to its place among `classes`. It can be saved and used on any rows."""
+    """The mapping from a class to its place among `classes`. It can be saved for other rows."""
     return StringIndexerModel.from_labels(list(classes), label, output, handleInvalid="keep")
 
 

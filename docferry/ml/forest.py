@@ -25,6 +25,8 @@ _ROOT_SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """The defaults are those of the credit model."""
+
     n_trees: int = 20
     max_depth: int = 3
     impurity: str = "gini"
@@ -59,9 +61,9 @@ class Forest:
 class TrainingSet:
     """Rows without nulls, prepared once for any number of fits. Use it in a `with` statement.
 
-    Spark draws its bootstrap samples by a row's position. The rows are therefore dealt by `key` into
-    a number of tasks that depends only on their count, and sorted there. The same rows then give the
-    same forest on any cluster and file layout, also when a lost task runs again.
+    Spark draws its bootstrap samples by a row's position. The rows are therefore dealt by `key`
+    into a number of tasks that depends only on their count, and sorted there. The same rows then
+    give the same forest on any cluster and file layout, also when a lost task runs again.
     """
 
     def __init__(self, rows: DataFrame, features: Sequence[str], label: str, key: str):
@@ -129,7 +131,7 @@ def predict(forest: Forest, rows: DataFrame) -> DataFrame:
     chances = F.when(all_present(forest.features), vector_to_array(F.col("probabilities")))
     greatest = F.array_max("probabilities")
     index = F.array_position("probabilities", greatest) - 1
-    return evaluate_once(scored, "probabilities", chances).drop(_VECTOR).withColumns(
+    return evaluate_once(scored.drop(_VECTOR), "probabilities", chances).withColumns(
         {
             "prediction": F.get(F.lit(forest.classes), index.cast("int")),
             "prediction_index": index.cast("double"),

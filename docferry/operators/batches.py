@@ -9,6 +9,8 @@ from docferry.functions.columns import column
 from docferry.plans.windows import row_number, sliced_window
 
 BATCH_SIZE = 20_000
+"""The most documents in one export batch, unless the caller says otherwise."""
+
 PLACEMENT = ("host", "shard")
 
 

@@ -9,6 +9,7 @@ from docferry.functions.columns import as_list, column
 from docferry.functions.tags import Tag, distinct_tags, has_tag, tag_list
 from docferry.plans.joins import key_set, salted_join
 from docferry.plans.scratch import materialize
+from docferry.plans.sizes import shuffle_partitions
 
 Names = str | Iterable[str] | None
 
@@ -115,7 +116,7 @@ def shard_balance(docs: DataFrame, batch_size: int) -> DataFrame:
 
     # The report has a row for every collection and shard. Dealing the shards into blocks lets those
     # rows be made in parallel, without assuming that either list is short.
-    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = shuffle_partitions(docs)
     grid = totals.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(
         shards.withColumn("block", F.pmod(F.hash("host", "shard"), F.lit(blocks))), "block"
     )

@@ -43,7 +43,7 @@ def _distinct_estimate(hashed: str) -> Column:
 
 
 def approx_size_quantiles(docs: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
-    """Per collection: `n_docs`, `max_bytes` and a body size such as `p90_bytes` for each percent."""
+    """Per collection: `n_docs`, `max_bytes` and a size such as `p90_bytes` for each percent."""
     sizes = memberships(docs, F.octet_length("content").cast("bigint").alias("bytes"))
     quantiles = F.percentile_approx("bytes", [p / 100 for p in percents], QUANTILE_ACCURACY)
     return sizes.groupBy("collection").agg(
@@ -93,5 +93,7 @@ def approx_uri_ranges(docs: DataFrame, n_ranges: int = 16) -> DataFrame:
 
     passed = F.filter(F.lit(borders).cast("array<string>"), lambda border: border <= F.col("uri"))
     return uris.groupBy((F.size(passed) + 1).alias("range_no")).agg(
-        F.min("uri").alias("first_uri"), F.max("uri").alias("last_uri"), F.count("*").alias("n_docs")
+        F.min("uri").alias("first_uri"),
+        F.max("uri").alias("last_uri"),
+        F.count("*").alias("n_docs"),
     )

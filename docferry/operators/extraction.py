@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType
 
 from docferry.functions.columns import column
 from docferry.functions.json import MemberPath, elements, member, members, path_names, text_kind
-from docferry.functions.parsing import parse_json, parse_members
+from docferry.functions.parsing import may_have_member, parse_json, parse_members
 from docferry.operators.collections import collection_filter, fetch_by_uri, memberships
 from docferry.plans.joins import salted_join
 from docferry.plans.once import evaluate_once
@@ -52,7 +52,10 @@ def with_members(docs: DataFrame, fields: Fields, objects_only: bool = False) ->
     wanted = {name: (path_names(path), data_type) for name, (path, data_type) in _members(fields)}
     top_level = list(dict.fromkeys(path[0] for path, _ in wanted.values()))
     found = F.col("_members")
-    parsed = evaluate_once(docs, "_members", parse_members("content", top_level))
+    values = parse_members("content", top_level)
+    if not objects_only:
+        values = F.when(may_have_member("content", top_level), values)
+    parsed = evaluate_once(docs, "_members", values)
     columns = {
         name: member(found[f"m{top_level.index(path[0])}"], path[1:], data_type)
         for name, (path, data_type) in wanted.items()
@@ -114,7 +117,8 @@ def top_documents(docs: DataFrame, name: str, field: Member | str, n: int = 10)
     winners' bodies are fetched afterwards.
     """
     value = column(name)
-    candidates = memberships(with_members(docs, {name: field}).where(value.isNotNull()), "uri", value)
+    valued = with_members(docs, {name: field}).where(value.isNotNull())
+    candidates = memberships(valued, "uri", value)
     rank_no = F.row_number().over(Window.partitionBy("collection").orderBy(value.desc(), "uri"))
     winners = materialize(candidates.withColumn("rank_no", rank_no).where(F.col("rank_no") <= n))
     return winners.join(docs.select("uri", "content"), "uri").select(

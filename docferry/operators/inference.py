@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docferry.functions.json import convert, elements, member, members, value_kind
+from docferry.functions.json import convert, elements, member, members, text_kind, value_kind
 from docferry.operators.collections import collection_filter
 from docferry.operators.extraction import parse_documents
 from docferry.plans.once import evaluate_once
+from docferry.plans.sizes import spread
 
 MAX_PATHS = 2_000
 MAX_DEPTH = 8
@@ -34,8 +35,8 @@ def infer_schema(docs: DataFrame, max_depth: int = MAX_DEPTH) -> T.StructType:
 
     Values below `max_depth` stay variants. Members are sorted by falling frequency, then by name.
     """
-    values = parse_documents(docs).where(members(F.col("doc")).isNotNull())
-    values = values.select(F.array().cast("array<string>").alias("path"), F.col("doc").alias("value"))
+    objects = parse_documents(docs.where(text_kind("content") == "object"))
+    values = objects.select(F.array().cast("array<string>"), "doc").toDF("path", "value")
     found: dict[Path, Row] = {}
     for _ in range(max_depth):
         values = _next_level(values)
@@ -57,7 +58,7 @@ def documents_to_inferred_table(docs: DataFrame, collection: str | None = None)
     Nothing is lost: `unfit_content` holds the body of each document that is no JSON object or has a
     value that its column cannot take, and is null for all others.
     """
-    docs = collection_filter(docs, collection)
+    docs = spread(collection_filter(docs, collection).select("uri", "content"))
     schema = infer_schema(docs)
     doc = F.col("doc")
     names = _distinct_names(schema.names, taken=["uri", UNFIT])

@@ -6,12 +6,10 @@ of a million links takes about twenty, and each pass is written to the shared fo
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.json import may_spell
 from docferry.operators.collections import collection_uris
 from docferry.operators.extraction import Member, documents_to_rows
 from docferry.plans.joins import salted_join
@@ -20,14 +18,13 @@ from docferry.plans.scratch import materialize, materialize_split
 
 def extract_links(docs: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row of `uri`, `link_name` and `target_uri` per link."""
-    may_link = reduce(or_, (may_spell(F.col("content"), f'"{name}"') for name in names))
     fields = {f"link_{n}": Member([name], "string") for n, name in enumerate(names)}
     links = [
         F.struct(F.lit(name).alias("link_name"), F.col(field).alias("target_uri"))
         for name, field in zip(names, fields)
     ]
     return (
-        documents_to_rows(docs.where(may_link), fields)
+        documents_to_rows(docs, fields)
         .select("uri", F.inline(F.array(*links)))
         .where(F.col("target_uri").isNotNull())
     )
@@ -49,8 +46,8 @@ def dangling_references(docs: DataFrame, names: Sequence[str]) -> DataFrame:
 def resolve_link_chains(docs: DataFrame, collection: str, name: str) -> DataFrame:
     """Follow one link from each document of a collection to the end of its chain.
 
-    `chain_status` is `root`, `broken` (the last link leads nowhere) or `loop`. `top_uri` is the last
-    document reached, after `n_steps` links; a loop has neither.
+    `chain_status` is `root`, `broken` (the last link leads nowhere) or `loop`. `top_uri` is the
+    last document reached, after `n_steps` links; a loop has neither.
     """
     links = materialize(extract_links(docs, [name]).drop("link_name"))
     first = _first_steps(docs, links)

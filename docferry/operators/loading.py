@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from docferry.functions.columns import ColumnOrName, column, digest
 from docferry.functions.encoding import flat_text, typed_json
@@ -21,14 +22,26 @@ NO_KEY = "no_key"
 BAD_BODY = "bad_body"
 
 
-def rejection_reason(uri: ColumnOrName | None = None, content: ColumnOrName | None = None) -> Column:
-    """Why a row cannot become a document, or null if it can. Only what is given is checked."""
-    reason = F.lit(None).cast("string")
-    if content is not None:
-        reason = F.when(~is_json(content), BAD_BODY)
-    if uri is not None:
-        reason = F.when(F.coalesce(column(uri), F.lit("")) == "", NO_KEY).otherwise(reason)
-    return reason
+def body_problem(content: ColumnOrName) -> Column:
+    """`bad_body` where the text is not valid JSON, else null."""
+    return F.when(~is_json(content), BAD_BODY)
+
+
+def key_problem(rows: DataFrame, key: str | Column | None = None) -> Column:
+    """`no_key` where the row's URI would be null or empty, else null.
+
+    A filter on this reaches the scan, so finding such rows skips all files that have none.
+    """
+    field = None if isinstance(key, Column) else rows.schema[key or 0]
+    if field and isinstance(field.dataType, NumericType):
+        return F.when(column(field.name).isNull(), NO_KEY)
+    uri = row_key(rows, key)
+    return F.when(uri.isNull() | uri.eqNullSafe(""), NO_KEY)
+
+
+def pair_problem(pairs: DataFrame, uri: str = "uri", content: str = "content") -> Column:
+    """The first reason why a (URI, content) pair cannot become a document, or null."""
+    return F.coalesce(key_problem(pairs, uri), body_problem(content))
 
 
 def load_report(docs: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
@@ -39,7 +52,7 @@ def load_report(docs: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
     """
     reason = F.col("reason")
     checked = materialize(
-        evaluate_once(docs, "reason", rejection_reason("uri", "content")).withColumn(
+        evaluate_once(docs, "reason", pair_problem(docs)).withColumn(
             "content", F.when(reason.isNotNull(), F.col("content"))
         )
     )

@@ -12,6 +12,7 @@ from docferry.functions.json import (
     value_kind,
 )
 from docferry.functions.parsing import is_json
+from docferry.plans.sizes import spread
 
 # The next string value or number, after whatever punctuation and member names come before it.
 _NEXT_SCALAR = rf'\G((?:[^"\d-]++|{STRING_TOKEN}\s*+:)*+)(?:("){STRING_BODY}"|{NUMBER_TOKEN})'
@@ -28,7 +29,8 @@ def json_path_profile(docs: DataFrame) -> DataFrame:
     each distinct skeleton is walked once on behalf of all documents that share it.
     """
     skeleton = F.regexp_replace("content", _NEXT_SCALAR, r"$1$2\0$2")
-    shapes = docs.where(is_json("content")).groupBy(skeleton.alias("skeleton")).count()
+    bodies = spread(docs.select("content")).where(is_json("content"))
+    shapes = bodies.groupBy(skeleton.alias("skeleton")).count()
 
     # Every value is counted towards `n_values`, and every distinct one again towards `n_docs`.
     seen = F.col("seen")
@@ -71,5 +73,6 @@ def _children(node: Column) -> Column:
         F.map_entries(members(value)),
         lambda entry: F.struct(F.concat(path, F.lit("."), entry["key"]), entry["value"]),
     )
-    of_array = F.transform(elements(value), lambda item: F.struct(F.concat(path, F.lit("[]")), item))
+    item_path = F.concat(path, F.lit("[]"))
+    of_array = F.transform(elements(value), lambda item: F.struct(item_path, item))
     return F.coalesce(of_object.cast(_LEVEL), of_array.cast(_LEVEL), F.array().cast(_LEVEL))

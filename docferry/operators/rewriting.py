@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docferry.functions.json import STRING_TOKEN, members
 from docferry.functions.parsing import parse_json
 from docferry.plans.once import evaluate_once
+from docferry.plans.sizes import spread
 
 # The next valid number outside strings. What is no valid number stays, and fails the parse.
 _NEXT_NUMBER = (
@@ -26,13 +27,13 @@ def transform_documents(
 ) -> DataFrame:
     """Drop, then rename, then assign members of every body that is a JSON object.
 
-    A renamed or assigned member replaces one of that name. All other values are kept at every depth,
-    and numbers keep their digits. Any other body stays as it is; `rewritten` tells which were edited.
+    A renamed or assigned member replaces one of that name. All other values are kept at every
+    depth, and numbers keep their digits. Any other body stays as it is, with `rewritten` false.
     """
     # Parsing would round long numbers, so they pass through as strings behind a random mark.
     mark = secrets.token_hex(8)
     masked = F.regexp_replace("content", _NEXT_NUMBER, f'$1"{mark}$2"')
-    parsed = evaluate_once(docs, "_members", members(parse_json(masked)))
+    parsed = evaluate_once(spread(docs), "_members", members(parse_json(masked)))
 
     edited = _without(F.col("_members"), drop)
     for old, new in (rename or {}).items():

@@ -76,7 +76,8 @@ def word_query(docs: DataFrame, search: Search, collection: str | None = None) -
     for clause in search.clauses:
         candidates = candidates.where(_may_hold_any(clause))
     n_hits = reduce(add, map(search.hits, search.wanted))
-    return _count_terms(candidates, search).where(search.matches()).select("uri", n_hits.alias("n_hits"))
+    matching = _count_terms(candidates, search).where(search.matches())
+    return matching.select("uri", n_hits.alias("n_hits"))
 
 
 def ranked_search(docs: DataFrame, search: Search, collection: str | None = None) -> DataFrame:
@@ -117,6 +118,7 @@ def _may_hold_any(terms: Sequence[str]) -> Column:
 
 def _count_terms(docs: DataFrame, search: Search) -> DataFrame:
     """Keep the valid bodies and add `hits`, the occurrences of each of the search's terms."""
-    words = evaluate_once(docs.where(is_json("content")), "words", searchable_text(F.col("content")))
+    valid = docs.where(is_json("content"))
+    words = evaluate_once(valid, "words", searchable_text(F.col("content")))
     hits = F.array(*(occurrences(F.col("words"), normal_term(term)) for term in search.terms))
-    return words.withColumn("hits", hits)
+    return evaluate_once(words, "hits", hits)

@@ -35,7 +35,7 @@ def snapshot_read(
     collection: str | None = None,
     store: DataFrame | None = None,
 ) -> DataFrame:
-    """The documents alive at `as_of`, by default the newest, with the `ts` and `seq` that made them.
+    """The documents alive at `as_of`, by default the newest, with their `ts` and `seq`.
 
     Documents of `store` appear unless a change hides them, with null for both.
     """
@@ -65,7 +65,7 @@ def apply_change_log(store: DataFrame, log: DataFrame) -> DataFrame:
 def count_at_snapshot(
     store: DataFrame, log: DataFrame, collection: str, as_of: Instant | None = None
 ) -> DataFrame:
-    """One row with the collection's `n_docs` at an instant. No body is read, and no tag shuffled."""
+    """One row with the collection's `n_docs` at an instant. No body is read at all."""
     if as_of is not None:
         log = log.where(F.col("ts") <= instant(log, as_of))
     changes = log.select("uri", *CHANGE_ORDER, _is_visible(collection).alias("counts"))
@@ -122,9 +122,9 @@ def version_history(log: DataFrame) -> DataFrame:
 
     `operation` is `create`, `update`, `delete`, or `rewrite` when the body did not change.
     """
-    changes = log.select("uri", *CHANGE_ORDER, "deleted", digest("content").alias("body")).distinct()
+    changes = log.select("uri", *CHANGE_ORDER, "deleted", digest("content").alias("body"))
     versions = sliced_window(
-        changes,
+        changes.distinct(),
         ["uri"],
         CHANGE_ORDER,
         version_no=row_number(),
@@ -152,8 +152,8 @@ def fetch_as_of(requests: DataFrame, store: DataFrame, log: DataFrame) -> DataFr
     """Answer requests of `request_id`, `uri` and `as_of` (null for the newest) with a version each.
 
     `status` is `found`, `deleted` or `unknown`. Requests and changes are sorted into one timeline
-    per URI, where a request takes the change before it; so the work is the sum of the two, not their
-    product. Bodies are fetched afterwards, for the chosen versions only.
+    per URI, where a request takes the change before it; so the work is the sum of the two, not
+    their product. Bodies are fetched afterwards, for the chosen versions only.
     """
     changes = fetch_by_uri(log.select("uri", *CHANGE_ORDER, "deleted").distinct(), requests).select(
         "uri", F.lit(False).alias("newest"), "ts", "seq", "deleted"
@@ -176,7 +176,8 @@ def fetch_as_of(requests: DataFrame, store: DataFrame, log: DataFrame) -> DataFr
     )
 
     wanted = key_set(answers, ["version"])
-    written = log.where(~F.col("deleted")).select(F.struct("uri", "seq").alias("version"), "content")
+    writes = log.where(~F.col("deleted"))
+    written = writes.select(F.struct("uri", "seq").alias("version"), "content")
     no_seq = F.lit(None).cast(log.schema["seq"].dataType).alias("seq")
     stored = store.select(F.struct("uri", no_seq).alias("version"), "content")
     bodies = (

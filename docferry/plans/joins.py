@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from docferry.functions.columns import ColumnOrName, column
 from docferry.plans.scratch import materialize
+from docferry.plans.sizes import fits_broadcast, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
@@ -15,12 +16,6 @@ MAX_HOT_KEYS = 256
 PIECES_PER_PARTITION = 4
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def key_set(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The distinct keys, ready to filter a much larger table by a semi or anti join.
 
@@ -43,7 +38,7 @@ def salted_join(
 
     The rows of each hot key are dealt over several tasks by a hash of `spread_by`, which should
     tell them apart, and only that key's lookup rows are repeated. The hash is a function of the
-    row, so a task that runs again deals the same way. `rows` is read once more to find the hot keys.
+    row, so a task that runs again deals the same way. Finding the hot keys reads `rows` once more.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot keep unmatched lookup rows, as {how!r} would")
@@ -65,7 +60,6 @@ def _pieces_per_hot_key(rows: DataFrame, key: Column) -> dict[int, int]:
     The sample decides only the layout, never the result. A key beyond the largest `MAX_HOT_KEYS`
     holds under 0.4% of the rows and is left to Spark's adaptive skew handling.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     largest = (
         rows.select(key.alias("key"))
         .sample(SAMPLE_FRACTION, seed=0)
@@ -76,5 +70,5 @@ def _pieces_per_hot_key(rows: DataFrame, key: Column) -> dict[int, int]:
         .take(MAX_HOT_KEYS + 1)
     )
     counts = {row["key"]: row["count"] for row in largest}
-    piece_size = counts.pop(None, 0) / (partitions * PIECES_PER_PARTITION)
+    piece_size = counts.pop(None, 0) / (shuffle_partitions(rows) * PIECES_PER_PARTITION)
     return {hashed: math.ceil(n / piece_size) for hashed, n in counts.items() if n > piece_size}

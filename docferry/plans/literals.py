@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of JSON values as a literal, which unlike `createDataFrame` needs no Python worker."""
+    """A few rows of JSON values as a literal; `createDataFrame` would start Python workers."""
     fields = StructType.fromDDL(schema)
     text = json.dumps([dict(zip(fields.names, row, strict=True)) for row in rows])
     literal = F.from_json(F.lit(text), ArrayType(fields), {"mode": "FAILFAST"})

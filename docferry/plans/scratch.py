@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from docferry.sources.filesystem import Location
+from docferry.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -34,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table can
     be read column by column and tells Spark its true size, so that later joins broadcast it exactly
-    when it is small. It is removed when the application ends.
+    when it is small. It is removed when the application or the enclosing `scratch_scope` ends.
     """
     table = _write_scratch(rows)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
@@ -51,8 +56,24 @@ def materialize_split(rows: DataFrame, condition: Column) -> list[DataFrame | No
     return [reader.parquet(side.path) if side.exists() else None for side in sides]
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that are materialized inside the block as soon as it ends."""
+    made: list[Location] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for table in made:
+            table.remove()
+
+
 def _write_scratch(rows: DataFrame, *partition_by: str) -> Location:
     table = Location(rows.sparkSession, new_folder(rows.sparkSession, "scratch"))
     rows.write.partitionBy(*partition_by).parquet(table.path)
-    table.remove_at_exit()
+    if (made := _made_in_scope.get()) is None:
+        table.remove_at_exit()
+    else:
+        made.append(table)
     return table

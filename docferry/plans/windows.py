@@ -93,17 +93,15 @@ def sliced_window(
 
 
 def _carried(sliced: DataFrame, order: Column, functions: dict[str, SlicedFunction]) -> DataFrame:
-    """What reaches each slice from the others, for the groups that touch one of its borders.
+    """What reaches each slice from the others, for the groups that may span several.
 
-    Only a slice's first and last group can go on in another slice. So this table, like the one that
-    is broadcast to make it, has at most two rows per shuffle partition however large the input is.
+    Such a group is the first one of some slice. So this table, like the one that is broadcast to
+    make it, has at most two rows per shuffle partition however large the input is.
     """
-    at_border = sliced.groupBy(_SLICE).agg(
-        F.explode(F.array(F.min(_GROUP), F.max(_GROUP))).alias(_GROUP)
-    )
+    leading = sliced.groupBy(_SLICE).agg(F.min(_GROUP).alias(_GROUP)).drop(_SLICE)
     over_slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
     return (
-        sliced.join(F.broadcast(at_border), [_SLICE, _GROUP], "left_semi")
+        sliced.join(F.broadcast(leading), _GROUP, "left_semi")
         .groupBy(_SLICE, _GROUP)
         .agg(*(f.summarize(order).alias(name) for name, f in functions.items()))
         .select(

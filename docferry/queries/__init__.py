@@ -1,8 +1,8 @@
 """Ready-made reports and loads over the tables of a vendor and invoice database.
 
 Each is a function of a session and the folder that holds the tables, one `NAME.parquet` per table.
-They show the operators and jobs at work with real parameters. Those that write put their output in a
-new folder below `spark.checkpoint.dir` and return it as read back.
+They show the operators and jobs at work with real parameters. Those that write put their output
+in a new folder below `spark.checkpoint.dir` and return it as read back.
 
 Beside each module, one ending in `_sql` states the same results in DuckDB's SQL wherever SQL can.
 The tests compare the two.

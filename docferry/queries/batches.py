@@ -18,11 +18,12 @@ def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and key range of every batch in which the invoices would be exported."""
-    return batches.batch_manifest(batches.assign_batches(collection_scan(spark, data_dir, "invoice")))
+    invoices = collection_scan(spark, data_dir, "invoice")
+    return batches.batch_manifest(batches.assign_batches(invoices))
 
 
 def interleave_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifests for the default and for a small batch size, each in the order to work through."""
+    """The manifests for the default and for a small batch size, each in its working order."""
     sizes = F.explode(F.lit([BATCH_SIZE, SMALL_BATCH_SIZE]))
     numbered = batches.number_uris(read_documents(spark, data_dir)).withColumn("batch_size", sizes)
     batched = batches.cut_batches(numbered, F.col("batch_size"))

@@ -14,7 +14,8 @@ def _batched(size: int, condition: str = "true") -> str:
 
 def _manifest(size: int, condition: str = "true") -> str:
     return f"""(
-        SELECT host, shard, batch_no, count(*) AS n_docs, min(uri) AS first_uri, max(uri) AS last_uri
+        SELECT host, shard, batch_no, count(*) AS n_docs,
+               min(uri) AS first_uri, max(uri) AS last_uri
         FROM {_batched(size, condition)} GROUP BY ALL
     )"""
 
@@ -38,7 +39,8 @@ SELECT 50, * FROM {_interleaved(_manifest(50))}
 """
 
 _FETCHED_BATCHES = f"""(
-    SELECT host, shard, batch_no, count(*) AS n_docs, count(*) FILTER ({is_json("content")}) AS n_json
+    SELECT host, shard, batch_no, count(*) AS n_docs,
+           count(*) FILTER ({is_json("content")}) AS n_json
     FROM {_batched(20000, has_tag("invoice"))} GROUP BY ALL
 )"""
 

@@ -50,7 +50,7 @@ def fetch_by_uri(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_collections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's tags after marking it for export and with its own `type`, and which are new."""
+    """Every document's tags after adding an export mark and its `type`, and which are new."""
     docs = with_members(read_documents(spark, data_dir), {"type": "string"})
     docs = docs.withColumn("before", distinct_tags())
     tagged = collections.tag_collections(docs, "export-2025", "", F.col("type"))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from docferry.jobs import credit
 from docferry.ml import evaluation, features
-from docferry.ml.credit import FEATURES, LABEL, RATING_KEY
+from docferry.ml.credit import FEATURES, LABEL, RATING_KEY, train_credit_forest
 from docferry.ml.features import TEST, TRAIN
 from docferry.ml.forest import ForestSettings, feature_importance
+from docferry.ml.results import PREDICTIONS
 from docferry.operators import collections
 from docferry.operators.encoding import typed_json_to_rows
 from docferry.plans.scratch import new_folder
@@ -57,13 +58,14 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that the credit forest relies on."""
-    return feature_importance(spark, credit.train_credit_forest(read_table(spark, data_dir, RATINGS)))
+    return feature_importance(spark, train_credit_forest(read_table(spark, data_dir, RATINGS)))
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable rating, scored by a forest that was fitted on the training subset."""
-    scored = _holdout(spark, data_dir).scored(TRAIN, TEST)
-    return scored.select(RATING_KEY, "subset", LABEL, "prediction", "prediction_index", "probability")
+    scored = _holdout(read_table(spark, data_dir, RATINGS)).scored(TRAIN, TEST)
+    scores = ["prediction", "prediction_index", "probability"]
+    return scored.select(RATING_KEY, "subset", LABEL, *scores)
 
 
 def credit_rating_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,8 @@ def credit_rating_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approval_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How precision and recall trade off as the probability needed for approval rises."""
-    return evaluation.threshold_curve(_holdout(spark, data_dir))
+    ratings = read_table(spark, data_dir, RATINGS).where(F.col(LABEL).isin(0, 1))
+    return evaluation.threshold_curve(_holdout(ratings))
 
 
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,18 +92,19 @@ def save_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     credit.score_applications(
         spark, table_path(data_dir, RATINGS), table_path(data_dir, "credit_applications"), target
     )
-    stored = collection_scan(spark, target, credit.PREDICTIONS).select("uri", "content")
-    return typed_json_to_rows(stored, "application_id bigint, prediction double, probability double")
+    stored = collection_scan(spark, target, PREDICTIONS).select("uri", "content")
+    schema = "application_id bigint, prediction double, probability double"
+    return typed_json_to_rows(stored, schema)
 
 
 def classifier_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store's credit cases, scored by a forest trained on them, as read from the stored results."""
+    """The store's credit cases, scored by a forest trained on them, stored and read back."""
     target = new_folder(spark, "predictions")
     credit.classify_documents(spark, data_dir, target)
-    stored = collection_scan(spark, target, credit.PREDICTIONS).select("content")
+    stored = collection_scan(spark, target, PREDICTIONS).select("content")
     schema = f"uri string, subset string, {LABEL} double, prediction double, probability double"
     return typed_json_to_rows(stored, schema).drop("content")
 
 
-def _holdout(spark: SparkSession, data_dir: str) -> evaluation.Holdout:
-    return evaluation.fit_with_holdout(read_table(spark, data_dir, RATINGS), FEATURES, LABEL, RATING_KEY)
+def _holdout(ratings: DataFrame) -> evaluation.Holdout:
+    return evaluation.fit_with_holdout(ratings, FEATURES, LABEL, RATING_KEY)

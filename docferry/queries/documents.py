@@ -26,10 +26,11 @@ def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active vendors of freight or tools that are rated 4 or better."""
+    has_category = F.arrays_overlap("categories", F.lit(["freight", "tools"]))
     vendors = extraction.query_documents(
         read_documents(spark, data_dir),
         fields={"active": "boolean", "rating": "double", "categories": "array<string>"},
-        condition="active AND rating >= 4 AND arrays_overlap(categories, array('freight', 'tools'))",
+        condition=F.col("active") & (F.col("rating") >= 4) & has_category,
         collection="vendor",
     )
     return vendors.select("uri", "content")
@@ -135,10 +136,11 @@ def save_collection_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice totals per vendor and month, stored as the collection `summary` and read back."""
     docs = read_documents(spark, data_dir)
     fields = {"vendor_uri": Member("vendor", "string"), "issued": "date", "total": MONEY}
+    month = F.substring(F.col("issued").cast("string"), 1, 7).alias("issue_month")
     monthly = materialize(
         extraction.documents_to_rows(docs, fields, "invoice")
         .dropna(subset=["vendor_uri", "issued"])
-        .groupBy("vendor_uri", F.substring(F.col("issued").cast("string"), 1, 7).alias("issue_month"))
+        .groupBy("vendor_uri", month)
         .agg(F.count("*").alias("n_invoices"), F.sum("total").alias("total"))
         .fillna(0, ["total"])
     )

@@ -20,5 +20,5 @@ def resolve_link_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The disputed documents and everything they refer to, as a self-contained export."""
-    docs = read_documents(spark, data_dir)
-    return links.fetch_linked_documents(docs, "disputed", LINK_NAMES).select("uri", "n_hops", "content")
+    docs = links.fetch_linked_documents(read_documents(spark, data_dir), "disputed", LINK_NAMES)
+    return docs.select("uri", "n_hops", "content")

@@ -33,7 +33,8 @@ walks(start, path) AS (
 ),
 longest AS (SELECT start, arg_max(path, len(path)) AS path FROM walks GROUP BY start)
 SELECT start AS uri,
-       CASE WHEN resolves THEN 'loop' WHEN NOT resolves THEN 'broken' ELSE 'root' END AS chain_status,
+       CASE WHEN resolves THEN 'loop' WHEN NOT resolves THEN 'broken'
+            ELSE 'root' END AS chain_status,
        CASE WHEN resolves IS NOT true THEN path[-1] END AS top_uri,
        CASE WHEN resolves IS NOT true THEN len(path) - 1 END::INTEGER AS n_steps
 FROM longest LEFT JOIN parents ON parents.uri = path[-1]

@@ -57,7 +57,7 @@ def employee_view_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest pay row of each employee, saved under the employee's id and tagged by its reason."""
+    """Each employee's latest pay row, saved under the employee's id and tagged by its reason."""
     target = new_folder(spark, "pay")
     sinks.save_rows(
         read_table(spark, data_dir, "pay_history"),
@@ -116,7 +116,7 @@ def save_nested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def relational_to_nested_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document per employee, with their department's name and their pay history folded in."""
     view = read_table(spark, data_dir, "employees")
-    reason = loading.rejection_reason(encoding.row_key(view))
+    reason = loading.key_problem(view)
     newest_first = ["modified_at", "department_id", "last_name"]
     keyed = view.where(reason.isNull())
     with_pay = encoding.nest_rows(
@@ -128,9 +128,8 @@ def relational_to_nested_documents(spark: SparkSession, data_dir: str) -> DataFr
         order_by=["effective_date", "pay_id"],
     )
     departments = read_table(spark, data_dir, "departments").select("department_id", "name")
-    employees = salted_join(with_pay, departments, ["department_id"], "left", ["employee_id"]).select(
-        "employee_id", "last_name", F.col("name").alias("department"), "pay"
-    )
+    posted = salted_join(with_pay, departments, ["department_id"], "left", ["employee_id"])
+    employees = posted.select("employee_id", "last_name", F.col("name").alias("department"), "pay")
 
     target = new_folder(spark, "employees")
     uri = F.concat(F.lit("/employees/"), encoding.row_key(employees), F.lit(".json"))
@@ -155,7 +154,7 @@ def save_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_keyed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last valid export of each imported URI, saved to a new database and tagged by its source."""
+    """The last valid export of each imported URI, in a new database and tagged by its source."""
     target = new_folder(spark, "imports")
     pairs = read_table(spark, data_dir, "doc_imports", IMPORT_SCHEMA)
     sinks.save_keyed_documents(
@@ -190,7 +189,7 @@ def upsert_by_uri(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What loading the imports would accept and reject per source; the rejects are kept for repair."""
+    """What loading the imports would accept and reject per source; rejects are kept for repair."""
     pairs = read_table(spark, data_dir, "doc_imports", IMPORT_SCHEMA)
     report, rejects = loading.load_report(pairs, by="source")
     rejects.write.parquet(new_folder(spark, "rejects"))

@@ -64,7 +64,9 @@ SELECT employee_id::VARCHAR AS uri,
        {flat_object(["pay_id", "employee_id", "effective_date", "rate", "reason"])} AS content,
        {tags_text("['pay', nullif(reason, '')]")} AS tags
 FROM pay_history
-QUALIFY row_number() OVER (PARTITION BY uri ORDER BY effective_date DESC NULLS LAST, pay_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY uri ORDER BY effective_date DESC NULLS LAST, pay_id DESC
+) = 1
 """
 
 SAVE_ROWS_THEN_COUNT = """
@@ -96,7 +98,8 @@ WITH newest AS (
     SELECT * FROM employees WHERE employee_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY employee_id
-        ORDER BY modified_at DESC NULLS LAST, department_id DESC NULLS LAST, last_name DESC NULLS LAST
+        ORDER BY modified_at DESC NULLS LAST, department_id DESC NULLS LAST,
+                 last_name DESC NULLS LAST
     ) = 1
 ),
 pay AS (

@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that the reference statements share."""
+"""Pieces of DuckDB SQL that several statements share."""
 
 _NUMBER = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
 
@@ -32,7 +32,8 @@ def string_at(path: str, doc: str = "doc") -> str:
 
 
 def number(text: str, data_type: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') THEN TRY_CAST({text} AS {data_type}) END"
+    is_number = f"regexp_full_match({text}, '{_NUMBER}')"
+    return f"CASE WHEN {is_number} THEN TRY_CAST({text} AS {data_type}) END"
 
 
 def number_at(path: str, data_type: str, doc: str = "doc") -> str:

@@ -26,6 +26,13 @@ def count_collection_at_snapshot(spark: SparkSession, data_dir: str) -> DataFram
     return analytics.count_collection(spark, data_dir, "NorthVale", MID_FEBRUARY)
 
 
+def read_collection_at_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents behind that count, stored or written since, with the change that made each."""
+    store, log = read_store_and_log(spark, data_dir)
+    docs = versions.snapshot_read(log, MID_FEBRUARY, "NorthVale", store)
+    return docs.select("uri", "content", tags_text().alias("tags"), "seq")
+
+
 def snapshot_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the log shows as open in the middle of February."""
     docs = versions.snapshot_read(read_change_log(spark, data_dir), MID_FEBRUARY, "open")

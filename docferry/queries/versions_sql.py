@@ -8,6 +8,12 @@ FROM {snapshot("ts <= TIMESTAMP '2025-02-15'")}
 WHERE {has_tag("NorthVale")}
 """
 
+READ_COLLECTION_AT_SNAPSHOT = f"""
+SELECT uri, content, {tags_text()} AS tags, seq
+FROM {snapshot("ts <= TIMESTAMP '2025-02-15'")}
+WHERE {has_tag("NorthVale")}
+"""
+
 SNAPSHOT_READ = f"""
 SELECT uri, content, ts, seq
 FROM {latest_changes("ts <= TIMESTAMP '2025-02-15'")}

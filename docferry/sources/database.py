@@ -21,8 +21,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from docferry.filesystem import Location
 from docferry.functions.columns import column
-from docferry.sources.filesystem import Location
 
 DOCUMENTS = "documents"
 REJECTS = "rejects"
@@ -127,9 +127,9 @@ class Database:
         self._commit_file(self.version + 1).create_text(record)
         self.version += 1
 
-    def size(self, table: str) -> int:
-        """The bytes that a table takes."""
-        return sum((self.root / segment.folder).size() for segment in self.segments(table))
+    def size(self, *segments: Segment) -> int:
+        """The bytes that the segments take."""
+        return sum((self.root / segment.folder).size() for segment in segments)
 
     def unused_folders(self) -> list[str]:
         """Folders that only older versions or failed jobs refer to, for an operator to purge."""

@@ -24,7 +24,9 @@ def read_json_lines(spark: SparkSession, root: str) -> DataFrame:
     file = F.col("file")
     name = F.substring_index(F.substring_index(file, "/", -2), "/", 1)
     value = _percent_decoded(F.regexp_replace(name, "^[^=]*=", ""))
-    folder = F.when(~name.contains("="), name).when(value == _EMPTY_FOLDER_VALUE, "").otherwise(value)
+    folder = (
+        F.when(~name.contains("="), name).when(value == _EMPTY_FOLDER_VALUE, "").otherwise(value)
+    )
     return (
         lines.select(
             F.col("value").alias("line"),

@@ -19,8 +19,10 @@ from docferry.operators.collections import Names, collection_filter
 from docferry.operators.encoding import row_key, rows_to_documents
 from docferry.operators.loading import (
     DOCUMENT_COLUMNS,
+    body_problem,
+    key_problem,
     one_per_uri,
-    rejection_reason,
+    pair_problem,
     without_uris,
 )
 from docferry.sources.database import DOCUMENTS, REJECTS, Database, Segment
@@ -121,13 +123,12 @@ def save_rows(
 ) -> LoadCounts:
     """Save one document per key, by default the first column, with all columns in its body.
 
-    The body is flat text unless `typed`. Of rows with one key the greatest `order_by` wins, then the
-    greatest body; pass `unique` for a primary key to spare that shuffle. A row without a key is
-    rejected.
+    The body is flat text unless `typed`. Of rows with one key the greatest `order_by` wins, then
+    the greatest body; pass `unique` for a primary key to spare that shuffle. A row without a key
+    is rejected.
     """
     sink = Sink(path, **options)
-    uri = row_key(rows, key)
-    reason = rejection_reason(uri)
+    uri, reason = row_key(rows, key), key_problem(rows, key)
     order, carry = _carried(order_by, sink)
     docs = rows_to_documents(rows.where(reason.isNull()), uri, collection, typed, carry)
     return sink.write(docs if unique else one_per_uri(docs, order), reject_records(rows, reason))
@@ -147,7 +148,7 @@ def save_keyed_documents(
     A row without a key or with a body that is not valid JSON is rejected.
     """
     sink = Sink(path, **options)
-    reason = rejection_reason(uri, content)
+    reason = pair_problem(rows, uri, content)
     order, carry = _carried(order_by, sink)
     docs = rows.where(reason.isNull()).select(
         column(uri).alias("uri"),
@@ -178,7 +179,7 @@ def stage_json(
     sink = sink or Sink(database.root.path)
     reason = F.col("_reason")
     accepted = reason.isNull()
-    routed = rows.withColumn("_reason", rejection_reason(content=content)).select(
+    routed = rows.withColumn("_reason", body_problem(content)).select(
         F.when(accepted, DOCUMENTS).otherwise(REJECTS).alias("table"),
         F.when(accepted, F.uuid()).alias("uri"),
         F.when(accepted, column(content)).alias("content"),
@@ -210,7 +211,7 @@ def read_rejects(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _carried(order_by: Names, sink: Sink) -> tuple[list[str], list[Column]]:
-    """Names for the ordering columns that no document column has, and all columns to carry along."""
+    """New names for the ordering columns, and all the input columns to carry along."""
     order = {f"_order_{n}": column(name) for n, name in enumerate(as_list(order_by))}
     carry = [value.alias(name) for name, value in order.items()]
     return list(order), [*carry, *map(column, sink.extra_columns)]

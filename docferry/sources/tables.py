@@ -1,8 +1,11 @@
 """The schemas of document tables and of what flows into them, and readers that declare them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docferry.operators.collections import collection_filter
+from docferry.plans.literals import small_table
 from docferry.sources.database import CHANGES, DOCUMENTS, STRICT_READ, Database
 
 DOCUMENT_SCHEMA = "uri string, content string, collections array<string>"
@@ -37,26 +40,24 @@ def read_documents(spark: SparkSession, location: str) -> DataFrame:
     """The documents at a location, as they are now.
 
     The location is a database that this library wrote, a dump folder that holds
-    `doc_store.parquet`, or a Parquet table of documents.
+    `doc_store.parquet`, or a Parquet table of documents. `host` and `shard` are null if it does
+    not record them.
     """
-    return _read(spark, location, DOCUMENTS, STORE_SCHEMA)
+    return _read(Database(spark, location), DOCUMENTS, STORE_SCHEMA)
 
 
 def read_change_log(spark: SparkSession, location: str) -> DataFrame:
-    """The changes in a database, in a dump folder's `doc_changes.parquet`, or in a Parquet table."""
-    return _read(spark, location, CHANGES, CHANGE_LOG_SCHEMA)
+    """The changes in a database, a dump folder's `doc_changes.parquet`, or a Parquet table."""
+    return _read(Database(spark, location), CHANGES, CHANGE_LOG_SCHEMA)
 
 
 def read_store_and_log(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     """The documents at a location and the changes since, which are none if it keeps no log."""
     database = Database(spark, location)
-    if database.version:
-        store, has_log = database.read(DOCUMENTS), database.segments(CHANGES)
-        log = database.read(CHANGES) if has_log else None
-    else:
-        store, has_log = read_documents(spark, location), _dumped(database, CHANGES)
-        log = read_change_log(spark, location) if has_log else None
-    return store, spark.createDataFrame([], CHANGE_LOG_SCHEMA) if log is None else log
+    has_log = database.segments(CHANGES) or _dumped(database, CHANGES)
+    no_changes = small_table(spark, [], CHANGE_LOG_SCHEMA).limit(0)
+    log = _read(database, CHANGES, CHANGE_LOG_SCHEMA) if has_log else no_changes
+    return _read(database, DOCUMENTS, STORE_SCHEMA), log
 
 
 def collection_scan(spark: SparkSession, location: str, collection: str | None) -> DataFrame:
@@ -64,11 +65,12 @@ def collection_scan(spark: SparkSession, location: str, collection: str | None)
     return collection_filter(read_documents(spark, location), collection)
 
 
-def _read(spark: SparkSession, location: str, table: str, schema: str) -> DataFrame:
-    database = Database(spark, location)
+def _read(database: Database, table: str, schema: str) -> DataFrame:
     if database.version:
-        return database.read(table)
-    return read_parquet(spark, _dumped(database, table) or location, schema)
+        rows = database.read(table)
+        lacking = (field for field in StructType.fromDDL(schema) if field.name not in rows.columns)
+        return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
+    return read_parquet(database.spark, _dumped(database, table) or database.root.path, schema)
 
 
 def _dumped(database: Database, table: str) -> str | None:

@@ -8,7 +8,7 @@ from docferry.functions.parsing import is_json
 from docferry.plans.latest import latest_per_key
 from docferry.sources.database import Database
 from docferry.sources.sinks import stage_json
-from docferry.streaming.increments import commit_increments
+from docferry.streaming.increments import append_segment, commit_increments
 
 HOURS = "hours"
 MAX_HOUR_SEGMENTS = 64
@@ -22,7 +22,7 @@ def save_json_stream(feed: DataFrame, target: str, every: str | None = None) ->
 
     def append(database: Database, rows: DataFrame) -> None:
         for table, segment in stage_json(database, rows, "payload", F.col("source")).items():
-            database.append(table, segment)
+            append_segment(database, table, segment)
 
     return commit_increments(feed, target, append, every)
 

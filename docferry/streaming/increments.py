@@ -5,7 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from docferry.sources.database import STRICT_READ, Database
+from docferry.functions.columns import column
+from docferry.plans.scratch import materialize, scratch_scope
+from docferry.sources.database import STRICT_READ, Database, Segment
+
+MAX_SEGMENTS = 128
 
 Step = Callable[[Database, DataFrame], None]
 """Adds the effect of one increment's rows to a database, without committing."""
@@ -20,13 +24,17 @@ def read_stream(
 
 
 def commit_increments(
-    stream: DataFrame, target: str, step: Step, every: str | None = None, output_mode: str = "append"
+    stream: DataFrame,
+    target: str,
+    step: Step,
+    every: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that applies `step` to each increment and commits the result.
 
-    It runs at intervals of `every`, such as `1 minute`, or else stops once it has caught up. Spark's
-    checkpoint lies inside the database, so the two cannot be parted. After a stop Spark may deliver
-    the last increment again; its number is committed with its effect, which tells a repeat.
+    It runs at intervals of `every`, such as `1 minute`, or else stops once it has caught up.
+    Spark's checkpoint lies inside the database, so the two cannot be parted. After a stop Spark may
+    deliver the last increment again; its number is committed with its effect, which tells a repeat.
     """
 
     def commit(rows: DataFrame, number: int) -> None:
@@ -35,7 +43,8 @@ def commit_increments(
             # A stateful query saves its state only if its rows are consumed.
             rows.write.format("noop").mode("append").save()
             return
-        step(database, rows)
+        with scratch_scope():
+            step(database, rows)
         database.commit({"increment": number})
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -48,15 +57,25 @@ def commit_increments(
     )
 
 
-def unseen(database: Database, table: str, rows: DataFrame, key: str) -> DataFrame:
-    """One copy of each row whose `key` is not in the table yet.
+def append_segment(database: Database, table: str, segment: Segment) -> None:
+    """Append to a table, and merge the smaller half of its segments once there are too many."""
+    database.append(table, segment)
+    if len(database.segments(table)) > MAX_SEGMENTS:
+        by_size = sorted(database.segments(table), key=database.size)
+        small, large = by_size[: -(MAX_SEGMENTS // 2)], by_size[-(MAX_SEGMENTS // 2) :]
+        database.replace(table, *large, database.stage(database.scan(*small)))
+
+
+def append_unseen(table: str, key: str, database: Database, rows: DataFrame) -> None:
+    """Append one copy of each row whose `key` is not in the table yet.
 
     The table itself is the memory of what was emitted, so a copy is known however late it comes and
-    no state grows on the executors. Of the table only the key column is read, and it is not shuffled
-    while the increment is small enough to broadcast.
+    no state grows on the executors. Of the table only the key column is read, and it is not
+    shuffled while the increment is small enough to broadcast.
     """
-    distinct = rows.distinct()
-    if not database.segments(table):
-        return distinct
-    seen = database.read(table).select(key).join(rows.select(key).distinct(), key, "left_semi")
-    return distinct.join(seen, key, "left_anti")
+    fresh = rows.distinct()
+    if database.segments(table):
+        fresh = materialize(fresh)
+        seen = database.read(table).select(key).join(fresh, key, "left_semi")
+        fresh = fresh.join(seen, key, "left_anti").select(*map(column, rows.columns))
+    append_segment(database, table, database.stage(fresh))

@@ -1,5 +1,7 @@
 """A standing document query over the change stream."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docferry.functions.columns import column
 from docferry.operators.extraction import Fields, query_documents
 from docferry.sources.database import Database
-from docferry.streaming.increments import commit_increments, unseen
+from docferry.streaming.increments import append_unseen, commit_increments
 
 MATCHES = "matches"
 
@@ -20,21 +22,13 @@ def emit_matches(
     collection: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append `seq`, `uri`, `ts` and the fields of each write that meets the condition, exactly once.
+    """Append `seq`, `uri`, `ts` and the fields of each write that meets the condition, once.
 
     A later change of the document withdraws nothing. Read the table with `read_matches`.
     """
     writes = query_documents(changes.where(~F.col("deleted")), fields, condition, collection)
     matches = writes.select("seq", "uri", "ts", *map(column, fields))
-
-    def append(database: Database, rows: DataFrame) -> None:
-        rows.persist()
-        try:
-            database.append(MATCHES, database.stage(unseen(database, MATCHES, rows, "seq")))
-        finally:
-            rows.unpersist()
-
-    return commit_increments(matches, target, append, every)
+    return commit_increments(matches, target, partial(append_unseen, MATCHES, "seq"), every)
 
 
 def read_matches(spark: SparkSession, target: str) -> DataFrame:

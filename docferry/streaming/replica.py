@@ -24,8 +24,8 @@ class Versions:
 
     Most versions lie in `settled`, once each. An increment's upserts and deletes go to `recent` and
     override those when read. From time to time `recent` is merged, and once it is a tenth of the
-    size of `settled` it is folded in; so the large table is rewritten only after as much has changed.
-    A delete is kept as a version, which stops an older write that comes late from undoing it.
+    size of `settled` it is folded in, so the large table is seldom rewritten. A delete is kept as a
+    version, which stops an older write that comes late from undoing it.
     """
 
     def __init__(self, database: Database):
@@ -45,8 +45,9 @@ class Versions:
         database = self.database
         segment = database.stage(_newest(changes))
         database.append(RECENT, segment)
-        if len(database.segments(RECENT)) > MAX_RECENT_SEGMENTS:
-            if database.size(RECENT) >= SETTLE_SHARE * database.size(SETTLED):
+        recent, settled = database.segments(RECENT), database.segments(SETTLED)
+        if len(recent) > MAX_RECENT_SEGMENTS:
+            if database.size(*recent) >= SETTLE_SHARE * database.size(*settled):
                 database.replace(SETTLED, database.stage(self.all()))
                 database.replace(RECENT)
             else:

@@ -1,23 +1,19 @@
 """Scoring credit applications as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docferry.jobs.credit import (
-    PREDICTIONS,
-    keep_model,
-    kept_model,
-    prediction_uri,
-    train_credit_forest,
-)
-from docferry.ml.credit import APPLICATION_KEY
+from docferry.ml.credit import APPLICATION_KEY, train_credit_forest
 from docferry.ml.features import cast_to_double
 from docferry.ml.forest import predict
+from docferry.ml.results import PREDICTIONS, keep_model, kept_model, prediction_uri
 from docferry.operators.encoding import rows_to_documents, typed_json_to_rows
 from docferry.sources.database import DOCUMENTS, Database
 from docferry.sources.tables import collection_scan
-from docferry.streaming.increments import commit_increments, unseen
+from docferry.streaming.increments import append_unseen, commit_increments
 
 RESULT_SCHEMA = (
     f"{APPLICATION_KEY} bigint, submitted_at timestamp_ntz, status string, "
@@ -43,11 +39,7 @@ def score_stream(
     status = F.when(F.col("prediction").isNull(), "rejected").otherwise("scored").alias("status")
     results = scored.select(APPLICATION_KEY, "submitted_at", status, "prediction", "probability")
     docs = rows_to_documents(results, prediction_uri(APPLICATION_KEY), PREDICTIONS, typed=True)
-
-    def append(database: Database, rows: DataFrame) -> None:
-        database.append(DOCUMENTS, database.stage(unseen(database, DOCUMENTS, rows, "uri")))
-
-    return commit_increments(docs, target, append, every)
+    return commit_increments(docs, target, partial(append_unseen, DOCUMENTS, "uri"), every)
 
 
 def read_scores(spark: SparkSession, target: str) -> DataFrame:

@@ -60,6 +60,8 @@ NUMBERS = [
 DATES = ['"2024-02-29"', '"2024-03-01"', '"2023-02-29"', '"1.3.2024"', '"2024-3-1"', "20240301"]
 DATES += ['" 2024-03-01"', '"2024-03-01T00:00:00"', '"0000-01-01"', '"0987-06-05"', "null"]
 LINES = ["[]", "null", "7", '{"sku":"A","qty":"2","price":1.005}', '[null,1,[],{"sku":5}]']
+CATEGORIES = ['["tools"]', '[1,null,"fr\\u0065ight"]', '"tools"', '[["tools"]]']
+SALARIES = [None, Decimal("10.50"), Decimal("0.00"), Decimal("-1234567890.05")]
 TAGS = ["NorthVale", "northvale", "NorthVale ", "SouthMere", "open", "disputed", "", None, "Île"]
 TAGS += ["\U0001f69a", "ﬁ", "export-2025"]
 TEXTS = [None, "", " ", "Ann", "ann", 'q"\\/\b\f\n\r\t', "\x01\x1f\x7f", "Zoë \U0001f69a "]
@@ -84,7 +86,8 @@ def write_awkward_tables(folder: Path) -> None:
         "credit_ratings": _ratings(rng),
         "credit_applications": _applications(rng),
         "customer": [
-            {"c_custkey": n - 2, "c_mktsegment": rng.choice([*TEXTS, "customer"])} for n in range(40)
+            {"c_custkey": n, "c_mktsegment": rng.choice([*TEXTS, "customer"])}
+            for n in range(-2, 38)
         ],
         "lineitem": [{"l_orderkey": 1, "l_comment": rng.choice(TEXTS)} for _ in range(40)],
     }
@@ -150,7 +153,7 @@ def _vendor(rng: random.Random, n: int) -> str:
         "address": rng.choice(['{"city":"Ös"}', '{"city":1}', '"{\\"city\\":\\"x\\"}"', "[]"]),
         "active": rng.choice(["true", "true", '"true"', "1"]),
         "rating": rng.choice(NUMBERS),
-        "categories": rng.choice(['["tools"]', '[1,null,"fr\\u0065ight"]', '"tools"', '[["tools"]]']),
+        "categories": rng.choice(CATEGORIES),
         "taxNo": "123456789012345678",
         "parent": json.dumps(parent if parent is None else f"/vendors/{parent}.json"),
     }
@@ -170,11 +173,9 @@ def _store(rng: random.Random) -> list[dict]:
         body = _often(rng, '{"vendor":"absent"}', [_body(rng)])
         docs[uri] = (body, rng.choice([_tags(rng, "invoice"), _tags(rng, "invoice"), _tags(rng)]))
     places = [("h1", "s1"), ("h1", "s2"), ("", "s1"), ("007", ""), ("h/ä +", "s3")]
-    rows = []
-    for uri, (content, tags) in docs.items():
-        host, shard = _often(rng, places[0], places[1:])
-        rows.append({"uri": uri, "content": content, "collections": tags, "host": host, "shard": shard})
-    return [*rows, {"uri": "/alone", "content": "1", "collections": [], "host": "h9", "shard": "s9"}]
+    rows = [(uri, *doc, *_often(rng, places[0], places[1:])) for uri, doc in docs.items()]
+    rows.append(("/alone", "1", [], "h9", "s9"))
+    return [dict(zip(("uri", "content", "collections", "host", "shard"), row)) for row in rows]
 
 
 def _changes(rng: random.Random, uris: list[str]) -> list[dict]:
@@ -232,7 +233,7 @@ def _feed(rng: random.Random) -> list[dict]:
         }
         for _ in range(500)
     ]
-    only_bad = [("blank", " "), ("broken", "{")]
+    only_bad = [("blank", " "), ("broken", "{"), ("marked", "\ufeff{}")]
     rows += [{"payload": p, "source": s, "received_at": _time(rng)} for s, p in only_bad]
     return rows + rows[:50]
 
@@ -252,7 +253,7 @@ def _employees(rng: random.Random) -> list[dict]:
             "email": "",
             "city": "Ös",
             "hire_date": rng.choice([None, date(1969, 12, 31), date(2024, 2, 29)]),
-            "salary": rng.choice([None, Decimal("10.50"), Decimal("0.00"), Decimal("-1234567890.05")]),
+            "salary": rng.choice(SALARIES),
             "salaried": rng.choice([None, True, False]),
             "notes": rng.choice([*TEXTS, "long " * 9_000]),
             "badge": rng.choice([None, b"", bytes(range(256))]),

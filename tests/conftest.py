@@ -7,6 +7,9 @@ from docferry.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import CLUSTER_LIKE, settings
 
+# Hundreds of short queries never repay the optimizing compiler's time.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,15 +17,13 @@ def spark(tmp_path_factory):
     session = build_session(
         "docferry tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4, 2]",
             "spark.sql.shuffle.partitions": 4,
             "spark.checkpoint.dir": folder / "shared",
             "spark.sql.warehouse.dir": folder / "warehouse",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Hundreds of short queries never repay the optimizing compiler's time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            f" -XX:+UseParallelGC -Dderby.stream.error.file={folder / 'derby.log'}",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={folder}",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -33,12 +33,14 @@ def test_hosts_change_fastest_then_shards(spark, cluster_like):
 
 
 def test_exhausted_shards_and_hosts_are_skipped(spark, cluster_like):
-    batches = [("1", "1", 1), ("1", "1", 2), ("1", "1", 3), ("1", "2", 1), ("2", "1", 1), ("2", "1", 2)]
+    batches = [("1", "1", 1), ("1", "1", 2), ("1", "1", 3), ("1", "2", 1)]
+    batches += [("2", "1", 1), ("2", "1", 2)]
     expected = ["1.1.1", "2.1.1", "1.2.1", "2.1.2", "1.1.2", "1.1.3"]
     assert in_order(frame(spark, batches, MANIFEST)) == expected
 
 
 def test_a_listed_document_that_is_gone_fails_the_fetch(spark):
-    listed, present = frame(spark, [("a",), ("b",)], "uri string"), frame(spark, [("a",)], "uri string")
+    listed = frame(spark, [("a",), ("b",)], "uri string")
+    present = frame(spark, [("a",)], "uri string")
     with pytest.raises(Exception, match="cannot be fetched: b"):
         fetch_batches(listed, present).count()

@@ -1,10 +1,13 @@
 import json
+import shutil
 
 import pytest
 
 from docferry import cli
-from docferry.sources.tables import read_documents
-from tests.support import tuples
+from docferry.sources.tables import collection_scan, read_documents
+from tests.support import is_strict_json, read_rows, tuples
+
+FEED = "json_feed.parquet"
 
 
 @pytest.fixture
@@ -28,12 +31,15 @@ def test_load_then_count(spark, run, sample_dir, target):
     source = f"{sample_dir}/departments.parquet"
     report = run("load-view", "--source", source, "--target", target, "--collection", "department")
     assert json.loads(report) == {"written": 40, "rejected": 0}
-    assert "|department| NULL|    40|" in run("count", "--database", target, "--collection", "department")
+    count = run("count", "--database", target, "--collection", "department")
+    assert "|department| NULL|    40|" in count
 
 
 def test_the_command_line_wins_over_the_settings_file(spark, run, sample_dir, tmp_path):
     settings = tmp_path / "job.toml"
-    settings.write_text(f'database = "{sample_dir}"\n[count]\ncollection = "a"\nas_of = 2025-02-15\n')
+    settings.write_text(
+        f'database = "{sample_dir}"\n[count]\ncollection = "a"\nas_of = 2025-02-15\n'
+    )
     run("count", "--settings", settings, "--collection", "b", "--output", tmp_path / "out")
     ((collection, as_of, n_docs),) = tuples(spark.read.parquet(str(tmp_path / "out")))
     assert (collection, str(as_of), n_docs) == ("b", "2025-02-15 00:00:00", 0)
@@ -48,11 +54,44 @@ def test_a_misspelt_setting_is_refused(run, capsys, tmp_path):
 
 
 def test_list_options(spark, run, sample_dir, target):
-    run("migrate-schema", "--source", sample_dir, "--tables", "region", "nation", "--target", target)
+    tables = ["--tables", "region", "nation"]
+    run("migrate-schema", "--source", sample_dir, *tables, "--target", target)
     assert read_documents(spark, target).count() == 30
 
 
+def test_query_at_an_instant(spark, run, sample_dir, tmp_path):
+    fields = ["--fields", "rating:decimal(3,1)", "address.city:string"]
+    where = ["--where", "rating = 5 AND address_city IS NOT NULL", "--as-of", "2025-02-15"]
+    run("query", "--database", sample_dir, *fields, *where, "--output", tmp_path / "out")
+    found = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert found and all(row.rating == 5 for row in found)
+    assert all(json.loads(row.content)["address"]["city"] == row.address_city for row in found)
+
+
+def test_export_restore_and_read_in_batches(spark, run, sample_dir, tmp_path, target):
+    collection, files = ["--collection", "attachment"], tmp_path / "files"
+    run("export", "--database", sample_dir, *collection, "--target", files)
+    run("restore", "--source", files, "--target", target)
+    columns = ["uri", "content", "collections"]
+    original = tuples(collection_scan(spark, sample_dir, "attachment"), *columns)
+    assert tuples(read_documents(spark, target), *columns) == original
+
+    output = ["--output", tmp_path / "batches"]
+    run("read-batches", "--database", target, *collection, "--batch-size", 30, *output)
+    batches = tuples(spark.read.parquet(str(output[1])), "batch_position", "n_docs")
+    assert batches == [(1, 30), (2, len(original) - 30)]
+
+
+def test_a_stream_job_stops_once_it_has_caught_up(spark, run, sample_dir, tmp_path, target):
+    shutil.copytree(sample_dir, tmp_path / "inbox", ignore=lambda _, names: {*names} - {FEED})
+    for _ in range(2):
+        run("stream-json", "--source", tmp_path / "inbox", "--target", target)
+    payloads = (row["payload"] for row in read_rows(sample_dir, "json_feed"))
+    assert read_documents(spark, target).count() == sum(map(is_strict_json, payloads))
+
+
 def test_the_classifier_shows_twenty_rows_and_its_scores(run, sample_dir):
-    sample, scores = run("evaluate", "--source", f"{sample_dir}/credit_ratings.parquet").split("\n\n")[:2]
+    shown = run("evaluate", "--source", f"{sample_dir}/credit_ratings.parquet")
+    sample, scores = shown.split("\n\n")[:2]
     assert "creditamount|label|prediction" in sample and "|    20|" in sample
     assert "micro_precision" in scores and "micro_recall" in scores

@@ -27,7 +27,8 @@ def test_flat_bodies_hold_only_strings(spark):
 
 def test_flat_spelling_of_every_type(spark):
     schema = "d decimal(5,2), b boolean, day date, t timestamp_ntz, raw binary, list array<int>"
-    row = (Decimal("1.50"), True, date(2024, 1, 2), datetime(2024, 1, 2, 3, 4, 5, 600), bytes(60), [1])
+    moment = datetime(2024, 1, 2, 3, 4, 5, 600)
+    row = (Decimal("1.50"), True, date(2024, 1, 2), moment, bytes(60), [1])
     assert json.loads(rows_to_json(frame(spark, [row], schema)).first().content) == {
         "d": "1.50",
         "b": "true",
@@ -63,7 +64,9 @@ def test_members_read_both_encodings_alike(spark):
 
 def test_nested_rows_come_back_bit_for_bit(spark, awkward_dir):
     def bits(number):
-        return number if number is None else "nan" if math.isnan(number) else struct.pack("d", number)
+        if number is None:
+            return None
+        return "nan" if math.isnan(number) else struct.pack("d", number)
 
     def expected(row):
         place, parcels = row["destination"], row["parcels"]
@@ -94,6 +97,7 @@ def test_equal_rows_get_different_keys(spark):
 
 def test_children_are_nested_in_order(spark):
     parents = frame(spark, [(1,), (2,)], "id int")
-    children = frame(spark, [(1, 2, "b"), (1, None, "a"), (1, 3, "b"), (9, 1, "x")], "id int, n int, v string")
+    rows = [(1, 2, "b"), (1, None, "a"), (1, 3, "b"), (9, 1, "x")]
+    children = frame(spark, rows, "id int, n int, v string")
     nested = nest_rows(parents, children, "id", "items", ["v"], ["n"])
     assert by_key(nested, "id", "items") == {1: [("a",), ("b",), ("b",)], 2: []}

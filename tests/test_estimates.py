@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from docferry.operators import estimates
 from docferry.queries import estimates as queries
+from docferry.sources.tables import DOCUMENT_SCHEMA
 from tests.support import frame, read_rows, tuples
 
 
@@ -25,7 +26,8 @@ def per_tag(rows) -> dict[str, list[dict]]:
 def large_log(spark, n_rows):
     """A third of the changes hit one URI, a few others are warm, and the rest are all different."""
     n = F.col("id")
-    uri = F.when(n % 3 == 0, -1).when(n % 100 == 1, -2 - n % 400).when(n % 1100 == 2, -9).otherwise(n)
+    warm = F.when(n % 100 == 1, -2 - n % 400).when(n % 1100 == 2, -9)
+    uri = F.when(n % 3 == 0, -1).otherwise(F.coalesce(warm, n))
     return spark.range(n_rows, numPartitions=5).select(
         uri.cast("string").alias("uri"),
         F.md5(n.cast("string")).alias("content"),
@@ -37,7 +39,7 @@ def large_log(spark, n_rows):
 def test_distinct_counts_are_close(spark, data_dir):
     writes = per_tag(row for row in read_rows(data_dir, "doc_changes") if not row["deleted"])
     found = queries.approx_distinct_documents(spark, data_dir).collect()
-    assert {row.collection: row.n_rows for row in found} == {t: len(rows) for t, rows in writes.items()}
+    assert {row[:2] for row in found} == {(tag, len(rows)) for tag, rows in writes.items()}
     for tag, _, n_uris, n_bodies in found:
         for estimate, column in ((n_uris, "uri"), (n_bodies, "content")):
             truth = len({row[column] for row in writes[tag]} - {None})
@@ -63,7 +65,8 @@ def test_size_quantiles_hold_their_ranks(spark, data_dir):
         for share, size in zip((0.5, 0.9, 0.99), quantiles):
             slack = 0.005 * n_docs + 1
             assert size in sizes
-            assert bisect_left(sizes, size) + 1 - slack <= share * n_docs <= bisect_right(sizes, size) + slack
+            lowest, highest = bisect_left(sizes, size) + 1, bisect_right(sizes, size)
+            assert lowest - slack <= share * n_docs <= highest + slack
 
 
 def assert_hot_uris(found, uris):
@@ -109,5 +112,5 @@ def test_key_ranges_of_tiny_and_sampled_tables(spark, n_docs):
 
 
 def test_a_collection_without_bodies(spark):
-    log = frame(spark, [("", None, ["t"], False)], "uri string, content string, collections array<string>, deleted boolean")
+    log = frame(spark, [("", None, ["t"], False)], f"{DOCUMENT_SCHEMA}, deleted boolean")
     assert tuples(estimates.approx_distinct_documents(log)) == [("t", 1, 1, 0)]

@@ -55,9 +55,10 @@ def test_syncing_takes_only_what_changed_since_the_last_run(spark, tmp_path, tar
 
     first = [(1, "too old", day(1)), (2, "b", day(2)), (3, "c", day(3)), (4, "never", None)]
     assert sync("first", first) == (2, 0, 0, 0)
-    second = [(2, "unstamped edit", day(2)), (3, "c", day(3)), (5, "e", day(4)), (None, "x", day(9))]
+    second = [(2, "unstamped edit", day(2)), (3, "c", day(3)), (5, "e", day(4))]
+    second += [(None, "x", day(9))]
     assert sync("second", second) == (1, 1, 1, 1)
-    assert contents(spark, target) == {"2": '{"name":"b"}', "3": '{"name":"c"}', "5": '{"name":"e"}'}
+    assert contents(spark, target) == {n: f'{{"name":"{name}"}}' for n, name in zip("235", "bce")}
     assert sync("third", []) == (0, 0, 3, 0)
     assert list(Database(spark, target).notes.values()) == ["2025-01-04 00:00:00"]
 
@@ -106,7 +107,8 @@ def test_an_interrupted_load_resumes_where_it_was_committed(spark, awkward_dir,
     committed = contents(spark, target)
     assert Counter(committed.values()) == valid(early)
 
-    assert loads.load_in_steps(feed, Database(spark, target), "feed", steps) == len(rows) - len(early)
+    n_resumed = loads.load_in_steps(feed, Database(spark, target), "feed", steps)
+    assert n_resumed == len(rows) - len(early)
     assert loads.load_in_steps(feed, Database(spark, target), "feed") == 0
     final = contents(spark, target)
     assert committed.items() <= final.items()
@@ -124,12 +126,17 @@ def test_rows_that_turn_up_behind_the_mark_are_not_skipped_silently(spark, targe
 
 def test_files_are_tagged_by_their_folder(spark, tmp_path, target):
     # The broken line is made up for the test.
-    files = {"a+b c/1.jsonl": '{"n":1}\r\n \t\n{"n":1}\n', "x/50%/2.jsonl": '{"n":\n[]', "k=a%2Fb/3": "3"}
+    files = {
+        "a+b c/1.jsonl": '{"n":1}\r\n \t\n{"n":1}\n',
+        "x/50%/2.jsonl": '{"n":\n[]',
+        "k=a%2Fb/3": "3",
+    }
     for name, text in files.items():
         (tmp_path / "in" / name).parent.mkdir(parents=True)
         (tmp_path / "in" / name).write_bytes(text.encode())
     assert loads.load_json_files(spark, str(tmp_path / "in"), target, "feed") == (4, 1)
-    assert tuples(memberships(read_documents(spark, target), "content").where("collection <> 'feed'")) == [
+    tagged = memberships(read_documents(spark, target), "content")
+    assert tuples(tagged.where("collection <> 'feed'")) == [
         ("3", "a/b"),
         ("[]", "50%"),
         ('{"n":1}', "a+b c"),

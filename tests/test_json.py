@@ -19,7 +19,8 @@ from tests.support import by_key, documents, frame, is_strict_json, plan_of, tup
 
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(-1e9, 1e9) | st.text(max_size=5),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3),
+    lambda inner: st.lists(inner, max_size=3)
+    | st.dictionaries(st.text(max_size=3), inner, max_size=3),
     max_leaves=8,
 )
 
@@ -42,7 +43,8 @@ def repeats_a_name(text: str) -> bool:
 def validity(spark, texts):
     rows = frame(spark, [(text,) for text in texts], "text string")
     as_tree, as_object = parse_json("text"), parse_members("text", ["", "a", "total"])
-    found = rows.select("text", is_json("text"), as_tree.isNotNull(), as_object.isNotNull()).collect()
+    verdicts = [is_json("text"), as_tree.isNotNull(), as_object.isNotNull()]
+    found = rows.select("text", *verdicts).collect()
     for text, valid, has_tree, has_members in found:
         assert (has_tree, has_members) == (valid, valid and text.lstrip().startswith("{")), text
     return {text: valid for text, valid, *_ in found}
@@ -97,7 +99,12 @@ def test_validity_agrees_with_another_parser(spark, texts):
         ("double", {"0.1": 0.1, '".5e1"': 5.0, '"NaN"': None, '"1d"': None, "1e999": None}),
         (
             "date",
-            {'"2024-02-29"': date(2024, 2, 29), '"2023-02-29"': None, '"2024-2-9"': None, "1": None},
+            {
+                '"2024-02-29"': date(2024, 2, 29),
+                '"2023-02-29"': None,
+                '"2024-2-9"': None,
+                "20240229": None,
+            },
         ),
         ("array<int>", {'[1,"2","x",null]': [1, 2, None, None], '"[1]"': None, "{}": None}),
         ("struct<a:int>", {'{"a":1,"b":2}': (1,), "{}": (None,), "[1]": None}),
@@ -127,7 +134,8 @@ def test_string_values_skip_names_and_unescape(spark):
 
 
 def test_describing_never_fails(spark):
-    docs = documents(spark, {"o": {"type": "t", "n": None}, "a": " [1,null]", "n": "null", "x": "{"})
+    bodies = {"o": {"type": "t", "n": None}, "a": " [1,null]", "n": "null", "x": "{"}
+    docs = documents(spark, bodies)
     assert tuples(describe_documents(docs)) == [
         ("a", "array", 2, None),
         ("n", "null", None, None),

@@ -17,10 +17,10 @@ from docferry.ml.features import (
 )
 from docferry.ml.forest import Forest, describe_trees, predict, train_forest
 from docferry.queries import credit as queries
-from docferry.sources.database import REJECTS, Database
-from docferry.sources.tables import collection_scan, read_table
-from tests.support import by_key, frame, read_rows, sql, tuples
 from docferry.queries.credit_sql import CAST_TO_DOUBLE
+from docferry.sources.sinks import read_rejects
+from docferry.sources.tables import DOCUMENT_SCHEMA, collection_scan, read_table
+from tests.support import by_key, frame, read_rows, sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -63,9 +63,11 @@ def test_split_depends_on_seed_and_key_alone(spark):
 
 
 def test_label_ties_sort_as_text_and_the_mapping_is_kept(spark):
-    index = fit_label_index(frame(spark, [(1.0,), (1.0,), (2.0,), (10.0,), (None,)], "y double"), "y")
+    fitted_on = frame(spark, [(1.0,), (1.0,), (2.0,), (10.0,), (None,)], "y double")
+    index = fit_label_index(fitted_on, "y")
     others = frame(spark, [(2.0,), (10.0,), (1.0,), (7.0,), (None,)], "y double")
-    assert by_key(index_labels(others, index), "y", "label") == {1: 0, 10: 1, 2: 2, 7: None, None: None}
+    labels = by_key(index_labels(others, index), "y", "label")
+    assert labels == {1: 0, 10: 1, 2: 2, 7: None, None: None}
 
 
 def test_a_column_without_any_class(spark):
@@ -135,7 +137,10 @@ def test_the_classifier_beats_the_majority_on_held_out_rows(spark, sample_dir, n
     shares = (n_good / n_test, n_correct / n_test, n_correct / n_test)
     assert queries.credit_rating_classifier(spark, sample_dir).collect() == [(*counts, *shares)]
 
-    chances = [(r.probability if r.prediction else 1 - r.probability, r.creditability) for r in tested]
+    chances = [
+        (row.probability if row.prediction else 1 - row.probability, row.creditability)
+        for row in tested
+    ]
     curve = sorted(queries.approval_threshold_curve(spark, sample_dir).collect())
     for percent, point in zip(range(0, 100, 10), curve, strict=True):
         approved = [outcome for chance, outcome in chances if chance >= percent / 100]
@@ -185,9 +190,11 @@ def test_predictions_are_stored_once_per_application(spark, awkward_dir, target)
 
 
 def test_stored_predictions_follow_the_account_balance(spark, sample_dir):
-    balance = {r["application_id"]: r["accountbalance"] for r in read_rows(sample_dir, "credit_applications")}
+    applications = read_rows(sample_dir, "credit_applications")
+    balance = {row["application_id"]: row["accountbalance"] for row in applications}
     stored = queries.save_predictions(spark, sample_dir).collect()
-    high, low = ([r.prediction for r in stored if balance[r.application_id] == code] for code in (4, 1))
+    high = [row.prediction for row in stored if balance[row.application_id] == 4]
+    low = [row.prediction for row in stored if balance[row.application_id] == 1]
     assert sum(high) / len(high) > 0.8 and sum(low) / len(low) < 0.5
 
 
@@ -196,7 +203,10 @@ def test_classifying_documents(spark, sample_dir, target):
     tested = [row for row in scored if row.subset == "test"]
     assert 0.2 < len(tested) / len(scored) < 0.4 and margin_over_majority(tested) >= 0.05
 
-    cases = {r["uri"]: r["content"] for r in read_rows(sample_dir, "doc_store") if "credit_case" in r["collections"]}
+    store = read_rows(sample_dir, "doc_store")
+    cases = {row["uri"]: row["content"] for row in store if "credit_case" in row["collections"]}
     assert all(float(json.loads(cases[row.uri])[LABEL]) == row.creditability for row in scored)
-    assert credit.classify_documents(spark, sample_dir, target) == (len(scored), len(cases) - len(scored))
-    assert Database(spark, target).read(REJECTS).count() == len(cases) - len(scored)
+    counts = credit.classify_documents(spark, sample_dir, target)
+    assert counts == (len(scored), len(cases) - len(scored))
+    rejected = by_key(read_rejects(spark, target, DOCUMENT_SCHEMA), "uri", "content")
+    assert rejected == {uri: cases[uri] for uri in cases.keys() - {row.uri for row in scored}}

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from docferry.plans.joins import key_set, salted_join
 from docferry.plans.latest import latest_per_key
-from docferry.plans.parallelism import spread
 from docferry.plans.scratch import materialize, shared_folder
+from docferry.plans.sizes import spread
 from docferry.plans.windows import lag, last_known, lead, row_number, sliced_window
 from tests.support import bag, frame, plan_of, settings, tuples
 
@@ -40,13 +40,19 @@ def test_sliced_functions_equal_plain_windows(spark, many_partitions, keys):
         F.last("v", ignorenulls=True).over(window),
     )
     sliced = sliced_window(
-        rows, keys, ["n"], place=row_number(), before=lag("v"), after=lead("v"), known=last_known("v")
+        rows,
+        keys,
+        ["n"],
+        place=row_number(),
+        before=lag("v"),
+        after=lead("v"),
+        known=last_known("v"),
     )
     assert bag(sliced.collect()) == bag(plain.collect())
 
 
 def test_a_hot_group_is_numbered_in_many_tasks(spark, many_partitions):
-    rows = spark.range(30_000).select(F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("key"), "id")
+    rows = spark.range(30_000).withColumn("key", F.expr("IF(id % 10 > 0, 0, id)"))
     numbered = sliced_window(rows, ["key"], ["id"], place=row_number())
     assert largest_share(numbered.where("place > 0")) < 0.3
 
@@ -60,14 +66,15 @@ def test_salted_join_equals_a_plain_one(spark, many_partitions, how):
     third = F.col("id") % 3
     key = F.when(third == 0, 7).when(third == 1, F.col("id") % 50)
     rows = spark.range(9_000).select(key.alias("key"), "id")
-    lookup = frame(spark, [(7, "a"), (7, "b"), (8, "c"), (99, "d"), (None, "e")], "key bigint, v string")
+    entries = [(7, "a"), (7, "b"), (8, "c"), (99, "d"), (None, "e")]
+    lookup = frame(spark, entries, "key bigint, v string")
     salted = salted_join(rows, lookup, ["key"], how, ["id"])
     assert "_salt" in plan_of(salted)
     assert bag(salted.collect()) == bag(rows.join(lookup, "key", how).collect())
 
 
 def test_salting_spreads_a_hot_key(spark, many_partitions):
-    rows = spark.range(60_000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"), "id")
+    rows = spark.range(60_000).withColumn("key", F.expr("IF(id % 2 = 0, 0, id)"))
     lookup = spark.range(100).toDF("key").withColumn("v", F.col("key") + 1)
     joined = salted_join(rows, lookup, ["key"], "left", ["id"])
     assert largest_share(joined.where("v IS NULL OR v > 0")) < 0.2
@@ -107,7 +114,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_only_modest_files_are_spread(spark, tmp_path):
-    for name, n_rows in (("tiny", 10), ("mod est", 60_000)):
+    for name, n_rows in (("tiny", 10), ("modest", 60_000)):
         spark.range(n_rows, numPartitions=1).select(F.uuid()).write.parquet(str(tmp_path / name))
     assert "Exchange" not in plan_of(spread(spark.read.parquet(str(tmp_path / "tiny"))))
-    assert "Exchange" in plan_of(spread(spark.read.parquet(str(tmp_path / "mod est"))))
+    assert "Exchange" in plan_of(spread(spark.read.parquet(str(tmp_path / "modest"))))

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL, on the sample tables and on the awkward ones."""
+"""Every query whose result is stated in SQL, on the sample tables and on the awkward ones."""
 
 import pytest
 

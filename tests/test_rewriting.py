@@ -16,7 +16,8 @@ def exact(text: str):
 def test_migration_equals_editing_each_body_by_hand(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     found = {row.uri: row for row in queries.transform_collection(spark, data_dir).collect()}
-    chosen = [r for r in read_rows(data_dir, "doc_store") if {"vendor", "invoice"} & {*r["collections"]}]
+    store = read_rows(data_dir, "doc_store")
+    chosen = [row for row in store if {"vendor", "invoice"} & set(row["collections"])]
     assert len(found) == len(chosen)
     for row in chosen:
         result = found[row["uri"]]

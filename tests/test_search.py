@@ -55,7 +55,8 @@ def test_ranking_equals_bm25_by_hand(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     bodies = {row["uri"]: row["content"] for row in read_rows(data_dir, "doc_store")}
     wanted = ["certified", "freight", "on site"]
-    counts = {uri: {t: hits(body, t) for t in [*wanted, "überland"]} for uri, body in bodies.items()}
+    terms = [*wanted, "überland"]
+    counts = {uri: {term: hits(body, term) for term in terms} for uri, body in bodies.items()}
     holders = {t: sum(found[t] > 0 for found in counts.values()) for t in wanted}
     mean_length = sum(len(body.encode()) for body in bodies.values()) / len(bodies)
 

@@ -43,7 +43,8 @@ def test_one_row_per_key_wins(spark, target):
 
 
 def test_columns_may_be_named_like_those_of_a_document(spark, target):
-    rows = frame(spark, [("k", "1", 1), ("k", "2", 0)], "uri string, content string, collections int")
+    schema = "uri string, content string, collections int"
+    rows = frame(spark, [("k", "1", 1), ("k", "2", 0)], schema)
     save_rows(rows, target, order_by="collections")
     assert stored(spark, target) == [("k", '{"uri":"k","content":"1","collections":"1"}', [])]
 

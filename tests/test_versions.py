@@ -7,18 +7,22 @@ from docferry.operators.versions import (
     count_at_snapshot,
     snapshot_read,
 )
-from docferry.sources.tables import read_store_and_log
+from docferry.sources.tables import DOCUMENT_SCHEMA, read_store_and_log
 from tests.support import bag, documents, frame, tuples
 
-NUMBERED_LOG = "uri string, content string, collections array<string>, ts int, seq bigint, deleted boolean"
+NUMBERED_LOG = f"{DOCUMENT_SCHEMA}, ts int, seq bigint, deleted boolean"
 
 
 def test_a_document_never_shows_through_an_older_version(spark):
-    changes = [("u", "1", ["a"], 1, 9, False), ("u", "2", ["b"], 2, 1, False), ("u", None, None, 3, 5, True)]
+    changes = [
+        ("u", "1", ["a"], 1, 9, False),
+        ("u", "2", ["b"], 2, 1, False),
+        ("u", None, None, 3, 5, True),
+    ]
     log = frame(spark, changes, NUMBERED_LOG)
     store = documents(spark, {"u": "0"}, "a")
     seen = {
-        (time, tag): [content for (content,) in tuples(snapshot_read(log, time, tag, store), "content")]
+        (time, tag): [row.content for row in snapshot_read(log, time, tag, store).collect()]
         for time in range(4)
         for tag in "ab"
     }
@@ -27,7 +31,8 @@ def test_a_document_never_shows_through_an_older_version(spark):
         (1, "a"): ["1"],
         (2, "b"): ["2"],
     }
-    assert [count_at_snapshot(store, log, "a", time).first()[0] for time in range(4)] == [1, 1, 0, 0]
+    counts = [count_at_snapshot(store, log, "a", time).first().n_docs for time in range(4)]
+    assert counts == [1, 1, 0, 0]
 
 
 def test_applying_the_log_twice_equals_applying_it_once(spark, awkward_dir):
