@@ -29,26 +29,21 @@ _KIND_BY_FIRST_CHARACTER = {
     "f": "boolean",
     "n": "null",
 }
-_KIND_BY_VARIANT_TYPE = {
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-}
 
 
 def text_kind(text: ColumnOrName) -> Column:
     """The kind of a valid JSON text, told from its first character."""
     first = F.regexp_extract(column(text), r"\A\s*+(.)", 1)
-    return F.coalesce(_lookup(_KIND_BY_FIRST_CHARACTER, first), F.lit("number"))
+    pairs = (F.lit(part) for pair in _KIND_BY_FIRST_CHARACTER.items() for part in pair)
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), first), F.lit("number"))
 
 
 def value_kind(value: Column) -> Column:
     """A variant's kind: `object`, `array`, `string`, `number`, `boolean` or `null`."""
-    type_name = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.when(
-        value.isNotNull(), F.coalesce(_lookup(_KIND_BY_VARIANT_TYPE, type_name), F.lit("number"))
+    return (
+        F.when(F.is_variant_null(value), "null")
+        .when(_string(value).isNotNull(), "string")
+        .when(value.isNotNull(), text_kind(_cast(value, "string")))
     )
 
 
@@ -77,9 +72,11 @@ def convert(value: Column, data_type: T.DataType | str) -> Column:
     match data_type:
         case T.VariantType():
             return value
-        case T.StringType() | T.BooleanType():
-            name = data_type.typeName()
-            return F.when(F.schema_of_variant(value) == name.upper(), _cast(value, name))
+        case T.StringType():
+            return _string(value)
+        case T.BooleanType():
+            spelled = _cast(value, "string").isin("true", "false") & _string(value).isNull()
+            return F.when(spelled, _cast(value, "boolean"))
         case T.IntegralType():
             return numbers.to_integer(_cast(value, "string"), data_type)
         case T.DecimalType():
@@ -119,9 +116,10 @@ def _cast(value: Column, data_type: str) -> Column:
     return F.try_variant_get(value, "$", data_type)
 
 
-def _lookup(table: dict[str, str], key: Column) -> Column:
-    pairs = F.create_map(*(F.lit(text) for pair in table.items() for text in pair))
-    return F.try_element_at(pairs, key)
+def _string(value: Column) -> Column:
+    # Every kind casts to a string, but only a string casts to bytes. Asking for the value's schema
+    # instead would overflow the stack on a deeply nested one.
+    return _cast(value, "binary").cast("string")
 
 
 def _path_step(name: str) -> str:

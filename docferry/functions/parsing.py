@@ -4,8 +4,7 @@ Spark's parsers stop after the first value and ignore what follows, so they acce
 text is therefore parsed as an element of an array, next to a seal. The seal is a hash of the text,
 which the text cannot contain, so it comes out in its place only if the text is exactly one value.
 
-Nesting about a thousand levels deep counts as invalid. Where an object repeats a member name, the
-value that holds it cannot be read.
+Where an object repeats a member name, the value that holds it cannot be read.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -18,6 +17,9 @@ from pyspark.sql import types as T
 
 from docferry.functions.columns import ColumnOrName, column
 
+MAX_DEPTH = 1_000
+"""Spark's limit on nesting. A text that comes within three levels of it counts as invalid."""
+
 _SEAL = "docferry_seal"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 

@@ -11,7 +11,7 @@ from docferry.functions.json import (
     members,
     value_kind,
 )
-from docferry.functions.parsing import is_json
+from docferry.functions.parsing import MAX_DEPTH, is_json
 from docferry.plans.sizes import spread
 
 # The next string value or number, after whatever punctuation and member names come before it.
@@ -61,7 +61,7 @@ def _walk(text: Column) -> Column:
         return F.when(F.size(level) > 0, deeper).otherwise(walk)
 
     # A text has no more levels below its root than it has opening brackets.
-    levels = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")))
+    levels = F.sequence(F.lit(0), F.least(F.regexp_count(text, F.lit(r"[\[{]")), F.lit(MAX_DEPTH)))
     root = F.filter(F.array(F.try_parse_json(text)), lambda value: value.isNotNull())
     start = F.struct(F.transform(root, lambda value: F.struct(F.lit("$"), value)), F.array())
     return F.aggregate(levels, start.cast(_WALK), descend, lambda walk: walk["seen"])

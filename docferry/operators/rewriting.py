@@ -1,22 +1,22 @@
-"""Editing the top-level members of documents during a migration."""
+"""Editing the top-level members of documents during a migration.
+
+The edit is made on the text. Parsing a body and writing it out again would round long numbers and
+reorder members, and takes several times as long.
+"""
 
 import json
-import secrets
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.json import STRING_TOKEN, members
-from docferry.functions.parsing import parse_json
+from docferry.functions.json import STRING_TOKEN
+from docferry.functions.parsing import MAX_DEPTH, parse_members
 from docferry.plans.once import evaluate_once
 from docferry.plans.sizes import spread
 
-# The next valid number outside strings. What is no valid number stays, and fails the parse.
-_NEXT_NUMBER = (
-    rf'\G((?:{STRING_TOKEN}|[^"\d-]++)*+)'
-    r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?!\s*+:)"
-)
+# Deep enough for nearly all documents, and much cheaper to compile than the deepest pattern.
+_USUAL_DEPTH = 16
 
 
 def transform_documents(
@@ -27,33 +27,51 @@ def transform_documents(
 ) -> DataFrame:
     """Drop, then rename, then assign members of every body that is a JSON object.
 
-    A renamed or assigned member replaces one of that name. All other values are kept at every
-    depth, and numbers keep their digits. Any other body stays as it is, with `rewritten` false.
+    A renamed or assigned member replaces one of that name. All other members keep their order and
+    their exact text. Any other body stays as it is, with `rewritten` false.
     """
-    # Parsing would round long numbers, so they pass through as strings behind a random mark.
-    mark = secrets.token_hex(8)
-    masked = F.regexp_replace("content", _NEXT_NUMBER, f'$1"{mark}$2"')
-    parsed = evaluate_once(spread(docs), "_members", members(parse_json(masked)))
+    rename = {old: new for old, new in (rename or {}).items() if old not in drop}
+    assign = assign or {}
+    if len(set(rename.values())) < len(rename):
+        raise ValueError(f"Two members cannot get the same name: {rename}")
+    names, texts = F.col("_names"), F.col("_texts")
+
+    def edited(name: Column, text: Column) -> Column:
+        """The member's new text, or null if it goes."""
+        result = F.when(name.isin(list(drop)), None)
+        for old, new in rename.items():
+            renamed = F.concat(F.lit(_dumps(new)), F.regexp_replace(text, rf"\A{STRING_TOKEN}", ""))
+            result = result.when(name == old, None if new in assign else renamed)
+        for old, new in rename.items():
+            result = result.when((name == new) & F.array_contains(names, old), None)
+        return result.when(~name.isin(list(assign)), text)
+
+    assigned = [F.lit(f"{_dumps(name)}:{_dumps(value)}") for name, value in assign.items()]
+    joined = F.concat_ws(",", F.zip_with(names, texts, edited), *assigned)
+    is_object = names.isNotNull()
+    content = F.coalesce(F.when(is_object, F.concat(F.lit("{"), joined, F.lit("}"))), "content")
+    split = _split_members(spread(docs))
+    return split.withColumns({"content": content, "rewritten": is_object}).drop("_names", "_texts")
 
-    edited = _without(F.col("_members"), drop)
-    for old, new in (rename or {}).items():
-        parsed = evaluate_once(parsed, "_members", edited)
-        edited = _renamed(F.col("_members"), old, new)
-    if assign:
-        constants = members(F.parse_json(F.lit(json.dumps(dict(assign), allow_nan=False))))
-        edited = F.map_concat(_without(edited, assign), constants)
 
-    unmasked = F.regexp_replace(F.to_json(edited), f'"{mark}([^"]*+)"', "$1")
-    return parsed.withColumns(
-        {"content": F.coalesce(unmasked, "content"), "rewritten": F.col("_members").isNotNull()}
-    ).drop("_members")
+def _split_members(docs: DataFrame) -> DataFrame:
+    """Add an object's member `_names` and, in the same order, their `_texts` as they stand."""
+    is_object = parse_members("content", []).isNotNull()
+    named = evaluate_once(docs, "_names", F.when(is_object, F.json_object_keys("content")))
+    cut_short = F.array_size("_texts") < F.array_size("_names")
+    return named.withColumn("_texts", _member_texts(_USUAL_DEPTH)).withColumn(
+        "_texts", F.when(cut_short, _member_texts(MAX_DEPTH)).otherwise(F.col("_texts"))
+    )
 
 
-def _without(entries: Column, names: Collection[str]) -> Column:
-    return F.map_filter(entries, lambda name, _: ~name.isin(list(names)))
+def _member_texts(depth: int) -> Column:
+    """A valid object's members, up to the first whose value is nested deeper than `depth`."""
+    # A regular expression cannot recurse, so it is written out once per level.
+    opening = rf'[\[{{](?:[^"\[\]{{}}]++|{STRING_TOKEN}|'
+    container = opening * depth + "(?!)" + r")*+[\]}]" * depth
+    member = rf'{STRING_TOKEN}(?:[^,"\[\]{{}}]++|{STRING_TOKEN}|{container})++'
+    return F.regexp_extract_all("content", F.lit(rf"\G\s*+[{{,]\s*+({member})(?=[,}}])"), 1)
 
 
-def _renamed(entries: Column, old: str, new: str) -> Column:
-    replaced = _without(entries, {new} - {old})
-    moved = F.transform_keys(replaced, lambda name, _: F.when(name == old, new).otherwise(name))
-    return F.when(F.map_contains_key(entries, old), moved).otherwise(entries)
+def _dumps(value: object) -> str:
+    return json.dumps(value, ensure_ascii=False, allow_nan=False, separators=(",", ":"))

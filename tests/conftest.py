@@ -7,8 +7,9 @@ from docferry.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import CLUSTER_LIKE, settings
 
-# Hundreds of short queries never repay the optimizing compiler's time.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Hundreds of short queries never repay the optimizing compiler's time. The stack is the smallest
+# that executors commonly have.
+JVM_OPTIONS = "-Xss1m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")

@@ -14,6 +14,7 @@ from docferry.operators.extraction import (
     documents_to_rows,
     query_documents,
 )
+from docferry.operators.profiling import json_path_profile
 from tests.awkward_tables import NOT_JSON, ODD_JSON
 from tests.support import by_key, documents, frame, is_strict_json, plan_of, tuples
 
@@ -69,6 +70,7 @@ def test_validity_agrees_with_another_parser(spark, texts):
     ("data_type", "cases"),
     [
         ("string", {'"a\\u00e9\\n"': "aé\n", '""': "", "1": None, "true": None, "[]": None}),
+        ("string", {"1.5": None, "1e400": None, "{}": None, "null": None, "9" * 30: None}),
         ("boolean", {"true": True, "false": False, '"true"': None, "1": None, "null": None}),
         (
             "bigint",
@@ -144,6 +146,12 @@ def test_describing_never_fails(spark):
     ]
 
 
+def test_the_deepest_bodies_can_be_read(spark):
+    docs = documents(spark, {"d": '{"a":' * 995 + "1" + "}" * 995})
+    assert tuples(documents_to_rows(docs, {"a": "string"})) == [("d", None)]
+    assert json_path_profile(docs).count() == 996
+
+
 def test_invalid_bodies_match_not_even_a_negative_condition(spark):
     docs = documents(spark, {"valid": {}, "broken": "{"})
     assert tuples(query_documents(docs, {"a": "int"}, "a IS NULL"), "uri") == [("valid",)]

@@ -39,12 +39,28 @@ def test_numbers_keep_their_digits_at_every_depth(spark):
     assert content == f'{{"a":{{"drop":{numbers},"s":"1 \\"2\\" $3"}}}}'
 
 
-def test_masking_numbers_does_not_repair_broken_bodies(spark):
+def test_broken_bodies_stay_as_they_are(spark):
+    # Made-up damage.
     broken = ['{"a":01}', '{"a":1.}', '{"a":1.5.5}', '{"a":--1}', "{1:2}", '{"a":1 2}', '{"a":1e}']
     edited = transform_documents(documents(spark, dict(zip(broken, broken))), assign={"v": 1})
     assert by_key(edited, "uri", "content") == dict(zip(broken, broken))
 
 
+@pytest.mark.parametrize("depth", [1, 16, 17, 990])
+def test_untouched_members_keep_their_text_at_any_depth(spark, depth):
+    nested = "[" * depth + '"],\\"}", "\\ud800"' + "]" * depth
+    docs = documents(spark, {"d": f' {{"z" : {nested} ,\n"dr\\u006fp":{nested},"a":{{ }}}} '})
+    content = transform_documents(docs, drop=["drop"]).first().content
+    assert content == f'{{"z" : {nested} ,"a":{{ }}}}'
+
+
+def test_names_can_be_swapped_but_not_merged(spark):
+    docs = documents(spark, {"d": '{"a":1,"b":2}'})
+    assert transform_documents(docs, rename={"a": "b", "b": "a"}).first().content == '{"b":1,"a":2}'
+    with pytest.raises(ValueError, match="same name"):
+        transform_documents(docs, rename={"a": "c", "b": "c"})
+
+
 def test_edits_apply_in_order(spark):
     docs = documents(spark, {"all": {"a": None, "b": 2, "c": 3, "v": 0}, "none": {"b": 2}})
     edited = transform_documents(docs, rename={"a": "b", "c": "d"}, assign={"v": {"k": [1]}})
