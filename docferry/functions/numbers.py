@@ -2,7 +2,8 @@
 
 A text holds a number if, without its padding, it is ASCII digits with an optional sign, point and
 exponent. Spark's own casts also accept `NaN`, `1d` or `0x1p3`. Text that holds no number, or one
-too large for the wanted type, becomes null and never fails the job.
+too large for the wanted type, becomes null and never fails the job. So does a run of more than a
+thousand digits, which is no valid JSON number for Spark either and would take minutes to convert.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql.types import DataType, DecimalType
 SPACES = " *+"
 WHITE_SPACE = r"\s*+"
 
-_MANTISSA = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
+_MANTISSA = r"[+-]?+(?:\d{1,1000}+(?:\.\d{0,1000}+)?+|\.\d{1,1000}+)"
 _ANY_EXPONENT = r"(?:[eE][+-]?+\d++)?+"
 _SHORT_EXPONENT = r"(?:[eE][+-]?+0*\d{1,3})?"
 _VANISHING_EXPONENT = r"[eE]-\d++"

@@ -11,7 +11,7 @@ from docferry.functions.json import (
     members,
     value_kind,
 )
-from docferry.functions.parsing import MAX_DEPTH, is_json
+from docferry.functions.parsing import is_json
 from docferry.plans.sizes import spread
 
 # The next string value or number, after whatever punctuation and member names come before it.
@@ -57,16 +57,26 @@ def _walk(text: Column) -> Column:
         level = walk["level"]
         here = F.transform(level, lambda n: F.concat_ws(" ", value_kind(n["value"]), n["path"]))
         below = F.flatten(F.transform(level, _children))
-        deeper = F.struct(below, F.concat(walk["seen"], here)).cast(_WALK)
-        return F.when(F.size(level) > 0, deeper).otherwise(walk)
+        return F.struct(below, F.concat(walk["seen"], here)).cast(_WALK)
 
-    # A text has no more levels below its root than it has opening brackets.
-    levels = F.sequence(F.lit(0), F.least(F.regexp_count(text, F.lit(r"[\[{]")), F.lit(MAX_DEPTH)))
     root = F.filter(F.array(F.try_parse_json(text)), lambda value: value.isNotNull())
     start = F.struct(F.transform(root, lambda value: F.struct(F.lit("$"), value)), F.array())
+    levels = F.sequence(F.lit(0), _depth(text))
     return F.aggregate(levels, start.cast(_WALK), descend, lambda walk: walk["seen"])
 
 
+def _depth(text: Column) -> Column:
+    """The most brackets that are open at once."""
+
+    def step(depths: Column, token: Column) -> Column:
+        change = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        now = depths[0] + change
+        return F.array(now, F.greatest(depths[1], now))
+
+    tokens = F.regexp_extract_all(text, F.lit(rf"{STRING_TOKEN}|[\[\]{{}}]"), 0)
+    return F.aggregate(tokens, F.lit([0, 0]), step)[1]
+
+
 def _children(node: Column) -> Column:
     path, value = node["path"], node["value"]
     of_object = F.transform(

@@ -95,6 +95,7 @@ def test_validity_agrees_with_another_parser(spark, texts):
                 "9999999999999999.995": None,
                 '"1e-99999999"': Decimal("0.00"),
                 "1e400": None,
+                f'"{"1" * 2_000_000}"': None,
                 '"1,200.00"': None,
             },
         ),
