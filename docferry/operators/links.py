@@ -109,7 +109,12 @@ def fetch_linked_documents(docs: DataFrame, collection: str, names: Sequence[str
     """
     one = F.lit(1).cast("bigint").alias("hops")
     edges = materialize(extract_links(docs, names).select("uri", "target_uri", one))
-    shortcuts = edges.groupBy("uri", "hops").agg(F.min("target_uri").alias("target_uri"))
+    # A document that nothing links to is not visited after the first pass, and needs no shortcut.
+    shortcuts = (
+        edges.groupBy("uri", "hops")
+        .agg(F.min("target_uri").alias("target_uri"))
+        .join(edges.select(F.col("target_uri").alias("uri")).distinct(), "uri", "left_semi")
+    )
     # No shortest path has more links than there are, which bounds the shortcuts around a loop.
     doublings_left = edges.count().bit_length() - 1
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docferry.functions.columns import column, digest
 from docferry.functions.tags import distinct_tags, has_tag
-from docferry.operators.collections import collection_filter, fetch_by_uri
+from docferry.operators.collections import collection_filter
 from docferry.operators.loading import without_uris
 from docferry.plans.joins import key_set, salted_join
 from docferry.plans.latest import latest_per_key
@@ -155,9 +155,10 @@ def fetch_as_of(requests: DataFrame, store: DataFrame, log: DataFrame) -> DataFr
     per URI, where a request takes the change before it; so the work is the sum of the two, not
     their product. Bodies are fetched afterwards, for the chosen versions only.
     """
-    changes = fetch_by_uri(log.select("uri", *CHANGE_ORDER, "deleted").distinct(), requests).select(
-        "uri", F.lit(False).alias("newest"), "ts", "seq", "deleted"
-    )
+    index = log.select("uri", *CHANGE_ORDER, "deleted").distinct()
+    changes = salted_join(
+        index, key_set(requests, ["uri"]), ["uri"], "left_semi", ["seq"], sample_from=log
+    ).withColumn("newest", F.lit(False))
     asked = requests.select(
         "uri", F.col("as_of").isNull().alias("newest"), F.col("as_of").alias("ts"), "request_id"
     )

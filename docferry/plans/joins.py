@@ -33,17 +33,19 @@ def salted_join(
     on: Sequence[str],
     how: str,
     spread_by: Sequence[ColumnOrName],
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, with a `lookup` that has few rows per key.
 
     The rows of each hot key are dealt over several tasks by a hash of `spread_by`, which should
     tell them apart, and only that key's lookup rows are repeated. The hash is a function of the
-    row, so a task that runs again deals the same way. Finding the hot keys reads `rows` once more.
+    row, so a task that runs again deals the same way. Finding the hot keys reads `rows` once more,
+    or `sample_from` if that has the same keys and is cheaper.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot keep unmatched lookup rows, as {how!r} would")
     key = F.xxhash64(*map(column, on))
-    hot = {} if fits_broadcast(lookup) else _pieces_per_hot_key(rows, key)
+    hot = {} if fits_broadcast(lookup) else _pieces_per_hot_key(sample_from or rows, key)
     if not hot:
         return rows.join(lookup, list(on), how)
 

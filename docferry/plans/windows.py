@@ -77,12 +77,14 @@ def sliced_window(
     ranged = rows.repartitionByRange(*key_columns, *order_columns)
     # Slice borders come from a sample. Writing the rows fixes them for all the reads below.
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-    has_borders = len(sliced.inputFiles()) > 1
+    n_slices = len(sliced.inputFiles())
     sliced = sliced.withColumn(_GROUP, F.struct(*key_columns) if keys else F.col(_SLICE) >= 0)
 
-    if has_borders:
+    if n_slices > 1:
         carried = _carried(sliced, F.struct(*order_columns), functions)
-        sliced = sliced.join(F.broadcast(carried), [_SLICE, _GROUP], "left")
+        # One task per slice. Hashing would put several slices into some tasks and none into others.
+        dealt = sliced.repartitionById(n_slices, _SLICE)
+        sliced = dealt.join(F.broadcast(carried), [_SLICE, _GROUP], "left")
     else:
         sliced = sliced.withColumns(dict.fromkeys(functions, F.lit(None)))
     within_slice = Window.partitionBy(_SLICE, _GROUP).orderBy(*order_columns)

@@ -54,7 +54,8 @@ def test_sliced_functions_equal_plain_windows(spark, many_partitions, keys):
 def test_a_hot_group_is_numbered_in_many_tasks(spark, many_partitions):
     rows = spark.range(30_000).withColumn("key", F.expr("IF(id % 10 > 0, 0, id)"))
     numbered = sliced_window(rows, ["key"], ["id"], place=row_number())
-    assert largest_share(numbered.where("place > 0")) < 0.3
+    assert largest_share(numbered.where("place > 0")) < 0.1
+    assert "Exchange hashpartitioning(_slice" not in plan_of(numbered).split("Broadcast")[0]
 
 
 def test_sliced_window_of_nothing(spark):
