@@ -7,7 +7,8 @@ which the text cannot contain, so it comes out in its place only if the text is
 Where an object repeats a member name, the value that holds it cannot be read.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -21,6 +22,7 @@ MAX_DEPTH = 1_000
 """Spark's limit on nesting. A text that comes within three levels of it counts as invalid."""
 
 _SEAL = "docferry_seal"
+_LETTERS = re.compile(r'\w*|"\w*"')
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -69,17 +71,18 @@ def parse_members(text: ColumnOrName, names: Sequence[str]) -> Column:
     return _checked(parsed.cast(numbered), intact)["v"][1]
 
 
-def may_spell(text: ColumnOrName, literals: Iterable[str]) -> Column:
+def may_spell(text: ColumnOrName, literals: Sequence[str]) -> Column:
     """A cheap test that spares most bodies the parse: false only if they hold none of the literals.
 
-    A text with a backslash passes, since an escape can spell anything.
+    A text with an escape that could spell part of one passes. For letters that is `\\u` alone.
     """
-    return reduce(or_, (column(text).contains(literal) for literal in [*literals, "\\"]))
+    escape = "\\u" if all(_LETTERS.fullmatch(literal) for literal in literals) else "\\"
+    return reduce(or_, (column(text).contains(literal) for literal in [*literals, escape]))
 
 
-def may_have_member(text: ColumnOrName, names: Iterable[str]) -> Column:
+def may_have_member(text: ColumnOrName, names: Sequence[str]) -> Column:
     """False only if the text has no member, at any depth, with one of the names."""
-    return may_spell(text, (f'"{name}"' for name in names))
+    return may_spell(text, [f'"{name}"' for name in names])
 
 
 def _checked(value: Column, test: Callable[[Column], Column]) -> Column:

@@ -5,9 +5,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.ml.credit import APPLICATION_KEY, FEATURES, LABEL, RATING_KEY, train_credit_forest
+from docferry.ml.credit import (
+    APPLICATION_KEY,
+    FEATURES,
+    LABEL,
+    RATING_KEY,
+    credit_holdout,
+    train_credit_forest,
+    usable_ratings,
+)
 from docferry.ml.evaluation import REJECTED, fit_with_holdout
-from docferry.ml.features import TEST, TRAIN, usable_rows
+from docferry.ml.features import TEST, TRAIN
 from docferry.ml.forest import TrainingSet, describe_trees
 from docferry.ml.results import NOT_A_NUMBER, PREDICTIONS, keep_model, save_predictions
 from docferry.operators.collections import fetch_by_uri, preview
@@ -26,12 +34,12 @@ class Evaluation(NamedTuple):
 
 
 def evaluate_classifier(
-    spark: SparkSession, source: str, key: str = RATING_KEY, jdbc: JdbcConnection | None = None
+    spark: SparkSession, source: str, jdbc: JdbcConnection | None = None
 ) -> Evaluation:
     """Train the credit forest on 70% of the ratings; show 20 of the rest and its scores on them."""
-    holdout = fit_with_holdout(read_source(spark, source, jdbc), FEATURES, LABEL, key)
+    holdout = credit_holdout(read_source(spark, source, jdbc))
     shown = holdout.scored(TEST).withColumn("prediction", F.col("prediction_index"))
-    sample = preview(shown, ["creditamount", "label", "prediction"], order_by=key)
+    sample = preview(shown, ["creditamount", "label", "prediction"], order_by=RATING_KEY)
     return Evaluation(sample, holdout.metrics())
 
 
@@ -39,7 +47,7 @@ def train_model(
     spark: SparkSession, source: str, target: str, jdbc: JdbcConnection | None = None
 ) -> DataFrame:
     """Train the credit forest on all usable ratings, keep it and describe its trees."""
-    ratings = usable_rows(read_source(spark, source, jdbc), [*FEATURES, LABEL])
+    ratings = usable_ratings(read_source(spark, source, jdbc))
     with TrainingSet(ratings, FEATURES, LABEL, RATING_KEY) as training:
         forest = training.fit()
     keep_model(Database(spark, target), forest)

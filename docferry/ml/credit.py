@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from docferry.ml.features import usable_rows
+from docferry.ml.evaluation import Holdout, fit_with_holdout
+from docferry.ml.features import content_key, usable_rows
 from docferry.ml.forest import Forest, train_forest
 
 # The features of a credit case, in the order of the model's vector, and its class: 1 good, 0 bad.
@@ -39,6 +40,22 @@ APPLICATION_SCHEMA = f"{APPLICATION_KEY} bigint, submitted_at timestamp_ntz, " +
 )
 
 
+def keyed_ratings(ratings: DataFrame) -> DataFrame:
+    """The ratings with their id, which is made from a row's values if the table has none."""
+    has_key = RATING_KEY in map(str.lower, ratings.columns)
+    return ratings if has_key else ratings.withColumn(RATING_KEY, content_key(ratings))
+
+
+def usable_ratings(ratings: DataFrame) -> DataFrame:
+    """The ratings whose features and class are all numbers."""
+    return usable_rows(keyed_ratings(ratings), [*FEATURES, LABEL])
+
+
 def train_credit_forest(ratings: DataFrame) -> Forest:
-    """The credit forest, fitted on all ratings whose features and class are numbers."""
-    return train_forest(usable_rows(ratings, [*FEATURES, LABEL]), FEATURES, LABEL, RATING_KEY)
+    """The credit forest, fitted on all usable ratings."""
+    return train_forest(usable_ratings(ratings), FEATURES, LABEL, RATING_KEY)
+
+
+def credit_holdout(ratings: DataFrame) -> Holdout:
+    """The credit forest, fitted on 70% of the usable ratings, with all the ratings."""
+    return fit_with_holdout(keyed_ratings(ratings), FEATURES, LABEL, RATING_KEY)

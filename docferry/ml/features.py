@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docferry.functions.columns import column
+from docferry.functions.columns import ColumnOrName, column
+from docferry.functions.encoding import typed_json
 from docferry.functions.numbers import WHITE_SPACE, finite, to_double
 
 # The default seed of splits and forests, and the default shares of training and test rows.
@@ -45,7 +46,12 @@ def usable_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cast_to_double(rows, columns).where(all_present(columns))
 
 
-def lot(key: str, seed: int = SEED) -> Column:
+def content_key(rows: DataFrame) -> Column:
+    """A stand-in key for a table that has none. Equal rows share it, and so share a subset."""
+    return F.xxhash64(typed_json(rows.columns))
+
+
+def lot(key: ColumnOrName, seed: int = SEED) -> Column:
     """A number from 0 up to 1 that looks random but depends only on the seed and the row's key.
 
     It comes from MD5, so any SQL engine can draw the same lots.
@@ -55,7 +61,10 @@ def lot(key: str, seed: int = SEED) -> Column:
 
 
 def train_test_split(
-    rows: DataFrame, key: str, weights: tuple[float, float] = SPLIT_WEIGHTS, seed: int = SEED
+    rows: DataFrame,
+    key: str | None = None,
+    weights: tuple[float, float] = SPLIT_WEIGHTS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Add `subset`, `train` or `test`, at random in about the given proportion.
 
@@ -64,7 +73,7 @@ def train_test_split(
     """
     if min(weights) < 0 or sum(weights) <= 0:
         raise ValueError(f"The weights must not be negative or both zero: {weights}")
-    in_training = lot(key, seed) < weights[0] / sum(weights)
+    in_training = lot(key or content_key(rows), seed) < weights[0] / sum(weights)
     return rows.withColumn("subset", F.when(in_training, TRAIN).otherwise(TEST))
 
 

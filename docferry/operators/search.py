@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 from operator import add, or_
 
@@ -21,16 +20,16 @@ BM25_SATURATION = 1.2
 BM25_LENGTH_WEIGHT = 0.75
 
 
-@dataclass(frozen=True)
 class Search:
     """A document matches if it holds a term of every clause and none of the excluded terms."""
 
-    clauses: Sequence[Sequence[str]]
-    excluded: Sequence[str] = ()
-
-    def __post_init__(self) -> None:
-        if not self.clauses:
-            raise ValueError("A search needs at least one wanted term")
+    def __init__(self, clauses: Sequence[Sequence[str]], excluded: Sequence[str] = ()):
+        if not clauses or not all(clauses):
+            raise ValueError("A search needs at least one wanted term, and one in every clause")
+        self.clauses = [list(map(normal_term, clause)) for clause in clauses]
+        self.excluded = list(map(normal_term, excluded))
+        self.wanted = list(dict.fromkeys(term for clause in self.clauses for term in clause))
+        self.terms = list(dict.fromkeys([*self.wanted, *self.excluded]))
 
     @classmethod
     def of(cls, text: str) -> "Search":
@@ -40,23 +39,15 @@ class Search:
         tokens = re.findall(r'-?"[^"]*"|\S+', text)
         for before, token in zip(["", *tokens], tokens):
             if token.startswith("-"):
-                excluded.append(normal_term(token))
+                excluded.append(token)
             elif token in ("AND", "OR"):
                 continue
             elif before == "OR" and clauses:
-                clauses[-1].append(normal_term(token))
+                clauses[-1].append(token)
             else:
-                clauses.append([normal_term(token)])
+                clauses.append([token])
         return cls(clauses, excluded)
 
-    @property
-    def wanted(self) -> list[str]:
-        return list(dict.fromkeys(term for clause in self.clauses for term in clause))
-
-    @property
-    def terms(self) -> list[str]:
-        return list(dict.fromkeys([*self.wanted, *self.excluded]))
-
     def hits(self, term: str) -> Column:
         """The term's occurrences, from the column that `_count_terms` adds."""
         return F.col("hits")[self.terms.index(term)]
@@ -113,12 +104,12 @@ def ranked_search(docs: DataFrame, search: Search, collection: str | None = None
 
 
 def _may_hold_any(terms: Sequence[str]) -> Column:
-    return reduce(or_, (may_hold(F.col("content"), normal_term(term)) for term in terms))
+    return reduce(or_, (may_hold(F.col("content"), term) for term in terms))
 
 
 def _count_terms(docs: DataFrame, search: Search) -> DataFrame:
     """Keep the valid bodies and add `hits`, the occurrences of each of the search's terms."""
     valid = docs.where(is_json("content"))
     words = evaluate_once(valid, "words", searchable_text(F.col("content")))
-    hits = F.array(*(occurrences(F.col("words"), normal_term(term)) for term in search.terms))
+    hits = F.array(*(occurrences(F.col("words"), term) for term in search.terms))
     return evaluate_once(words, "hits", hits)

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from docferry.jobs import credit
 from docferry.ml import evaluation, features
-from docferry.ml.credit import FEATURES, LABEL, RATING_KEY, train_credit_forest
+from docferry.ml.credit import (
+    FEATURES,
+    LABEL,
+    RATING_KEY,
+    credit_holdout,
+    train_credit_forest,
+    usable_ratings,
+)
 from docferry.ml.features import TEST, TRAIN
 from docferry.ml.forest import ForestSettings, feature_importance
 from docferry.ml.results import PREDICTIONS
@@ -63,7 +70,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable rating, scored by a forest that was fitted on the training subset."""
-    scored = _holdout(read_table(spark, data_dir, RATINGS)).scored(TRAIN, TEST)
+    scored = credit_holdout(read_table(spark, data_dir, RATINGS)).scored(TRAIN, TEST)
     scores = ["prediction", "prediction_index", "probability"]
     return scored.select(RATING_KEY, "subset", LABEL, *scores)
 
@@ -76,12 +83,12 @@ def credit_rating_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def approval_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How precision and recall trade off as the probability needed for approval rises."""
     ratings = read_table(spark, data_dir, RATINGS).where(F.col(LABEL).isin(0, 1))
-    return evaluation.threshold_curve(_holdout(ratings))
+    return evaluation.threshold_curve(credit_holdout(ratings))
 
 
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two depths and two sizes of the credit forest, compared over three folds."""
-    ratings = features.usable_rows(read_table(spark, data_dir, RATINGS), [*FEATURES, LABEL])
+    ratings = usable_ratings(read_table(spark, data_dir, RATINGS))
     candidates = [ForestSettings(n_trees, depth) for depth in (3, 6) for n_trees in (20, 50)]
     return evaluation.cross_validate(ratings, FEATURES, LABEL, RATING_KEY, candidates)
 
@@ -104,7 +111,3 @@ def classifier_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = collection_scan(spark, target, PREDICTIONS).select("content")
     schema = f"uri string, subset string, {LABEL} double, prediction double, probability double"
     return typed_json_to_rows(stored, schema).drop("content")
-
-
-def _holdout(ratings: DataFrame) -> evaluation.Holdout:
-    return evaluation.fit_with_holdout(ratings, FEATURES, LABEL, RATING_KEY)

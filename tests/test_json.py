@@ -125,6 +125,14 @@ def test_member_names_are_taken_literally(spark):
     assert tuples(documents_to_rows(docs, fields)) == [("d", 1, 2, 3, 4, 5, None)]
 
 
+def test_escaped_member_names_are_found(spark):
+    bodies = {"slash": '{"a\\/b":1}', "letter": '{"\\u0061b":2}', "other": '{"c":3}'}
+    docs = documents(spark, bodies)
+    for name, expected in (("a/b", {"slash": 1}), ("ab", {"letter": 2})):
+        found = documents_to_rows(docs, {"v": Member(name, "int")}).where("v IS NOT NULL")
+        assert by_key(found, "uri", "v") == expected
+
+
 def test_unsupported_types_are_refused(spark):
     with pytest.raises(TypeError, match="binary"):
         member("doc", "v", "binary")

@@ -62,6 +62,21 @@ def test_split_depends_on_seed_and_key_alone(spark):
     assert subsets(spark.range(4_000), seed=1) != split
 
 
+def test_equal_rows_without_a_key_share_a_subset(spark):
+    rows = spark.range(2_000).select((F.col("id") % 500).alias("x"))
+    split = tuples(train_test_split(rows).distinct())
+    assert len(split) == 500 and {subset for _, subset in split} == {"train", "test"}
+
+
+def test_ratings_may_lack_an_id_and_be_named_in_capitals(spark, sample_dir, n_usable, target):
+    ratings = read_table(spark, sample_dir, "credit_ratings").drop("rating_id")
+    ratings.toDF(*map(str.upper, ratings.columns)).write.parquet(target)
+    sample, metrics = credit.evaluate_classifier(spark, target)
+    report = metrics.first()
+    assert sample.count() == 20 and report.n_train + report.n_test == n_usable
+    assert report.micro_precision >= report.majority_share + 0.1
+
+
 def test_label_ties_sort_as_text_and_the_mapping_is_kept(spark):
     fitted_on = frame(spark, [(1.0,), (1.0,), (2.0,), (10.0,), (None,)], "y double")
     index = fit_label_index(fitted_on, "y")

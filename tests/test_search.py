@@ -27,7 +27,8 @@ def hits(content: str, term: str) -> int:
 
 def test_reading_a_search_box(spark):
     search = Search.of('Cold OR "On-Site"  AND freight -"next day" -Überland')
-    assert search == Search([["cold", "on site"], ["freight"]], ["next day", "überland"])
+    assert search.clauses == [["cold", "on site"], ["freight"]]
+    assert search.excluded == ["next day", "überland"]
     for empty in ("", "-only", '"..."'):
         with pytest.raises(ValueError):
             Search.of(empty)
@@ -48,6 +49,7 @@ def test_words_outside_ascii(spark):
     bodies = {"escaped": ["ÜBERLAND"], "plain": '["überland 24h"]', "other": ["uberland"]}
     found = word_query(documents(spark, bodies), Search.of("Überland"))
     assert by_key(found, "uri", "n_hits") == {"escaped": 1, "plain": 1}
+    assert word_query(documents(spark, {"d": ["İzmir"]}), Search.of("İZMİR OR İzmir")).count() == 1
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
