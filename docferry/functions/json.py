@@ -56,8 +56,12 @@ def member(
 ) -> Column:
     """A member of a variant as the given type. Names are case-sensitive."""
     found = column(value)
-    if names := path_names(path):
-        found = F.try_variant_get(found, "$" + "".join(map(_path_step, names)), "variant")
+    for name in path_names(path):
+        # A variant path has no way to escape its quotation marks.
+        if '"' in name:
+            found = F.try_element_at(members(found), F.lit(name))
+        else:
+            found = F.try_variant_get(found, f'$["{name}"]', "variant")
     return convert(found, data_type)
 
 
@@ -108,8 +112,19 @@ def elements(value: Column) -> Column:
 def string_values(text: ColumnOrName) -> Column:
     """All string values of a valid JSON text, at any depth and unescaped, without member names."""
     name_or_value = rf"{STRING_TOKEN}\s*+:|({STRING_TOKEN})"
-    tokens = F.array_remove(F.regexp_extract_all(column(text), F.lit(name_or_value), 1), "")
-    return F.from_json(F.concat(F.lit("["), F.array_join(tokens, ","), F.lit("]")), "array<string>")
+    strings = F.array_remove(F.regexp_extract_all(column(text), F.lit(name_or_value), 1), "")
+    listed = F.concat(F.lit("["), F.array_join(strings, ","), F.lit("]"))
+    return F.from_json(listed, "array<string>")
+
+
+def tokens(text: ColumnOrName) -> Column:
+    """A valid JSON text cut into strings, brackets, commas and the runs between them."""
+    return F.regexp_extract_all(column(text), F.lit(rf'{STRING_TOKEN}|[^"\[\]{{}},]++|.'), 0)
+
+
+def depth_change(token: Column) -> Column:
+    """1 for an opening bracket, -1 for a closing one, else 0."""
+    return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
 
 
 def _cast(value: Column, data_type: str) -> Column:
@@ -120,10 +135,3 @@ def _string(value: Column) -> Column:
     # Every kind casts to a string, but only a string casts to bytes. Asking for the value's schema
     # instead would overflow the stack on a deeply nested one.
     return _cast(value, "binary").cast("string")
-
-
-def _path_step(name: str) -> str:
-    for quote in "\"'":
-        if quote not in name:
-            return f"[{quote}{name}{quote}]"
-    raise ValueError(f"A member name with both kinds of quotation mark cannot be read: {name!r}")

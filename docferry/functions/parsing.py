@@ -18,9 +18,13 @@ from pyspark.sql import types as T
 
 from docferry.functions.columns import ColumnOrName, column
 
-MAX_DEPTH = 1_000
+PARSER_DEPTH = 1_000
 """Spark's limit on nesting. A text that comes within three levels of it counts as invalid."""
 
+READABLE_DEPTH = 800
+"""Nothing is read from a text nested deeper. Spark takes about a kilobyte of stack per level to
+handle a variant, so one such document could otherwise bring down every executor that meets it."""
+
 _SEAL = "docferry_seal"
 _LETTERS = re.compile(r'\w*|"\w*"')
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -38,7 +42,7 @@ def parse_json(text: ColumnOrName) -> Column:
     """The text as a variant, or null if it is invalid."""
     text = column(text)
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    sealed = F.concat(F.lit("["), _readable(text), F.lit(","), seal.cast("string"), F.lit("]"))
     return _checked(
         F.from_json(sealed, "array<variant>", _STRICT),
         lambda pair: F.try_variant_get(F.get(pair, 1), "$", "bigint") == seal,
@@ -53,7 +57,8 @@ def parse_members(text: ColumnOrName, names: Sequence[str]) -> Column:
     text = column(text)
     seal = F.xxhash64(text)
     sealing = F.concat(F.lit(f'{{"{_SEAL}":'), seal.cast("string"), F.lit("}"))
-    sealed = F.concat(F.lit('{"v":['), sealing, F.lit(","), text, F.lit(","), sealing, F.lit("]}"))
+    body = _readable(text) if names else text
+    sealed = F.concat(F.lit('{"v":['), sealing, F.lit(","), body, F.lit(","), sealing, F.lit("]}"))
 
     # After an error inside a member Spark reads on. Only a struct has a place to report the error.
     def schema(member_names: Sequence[str]) -> T.StructType:
@@ -85,6 +90,17 @@ def may_have_member(text: ColumnOrName, names: Sequence[str]) -> Column:
     return may_spell(text, [f'"{name}"' for name in names])
 
 
+def _readable(text: Column) -> Column:
+    """The text, or null if it is nested too deep. Only texts with many brackets are looked into."""
+    size = F.octet_length(text)
+    n_brackets = size - F.octet_length(F.replace(F.replace(text, F.lit("{")), F.lit("[")))
+    # Within this many more levels, the parser's own limit is ours.
+    spare = PARSER_DEPTH - READABLE_DEPTH
+    nested = F.json_array_length(F.concat(F.lit("[" * spare), text, F.lit("]" * spare)))
+    shallow = (size <= 2 * READABLE_DEPTH) | (n_brackets <= READABLE_DEPTH) | nested.isNotNull()
+    return F.when(shallow, text)
+
+
 def _checked(value: Column, test: Callable[[Column], Column]) -> Column:
     """The value if it passes the test. Unlike `when`, this computes it only once."""
     return F.get(F.filter(F.array(value), test), 0)

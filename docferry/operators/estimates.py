@@ -80,15 +80,13 @@ def approx_hot_uris(log: DataFrame, share: float = 0.002) -> DataFrame:
 def approx_uri_ranges(docs: DataFrame, n_ranges: int = 16) -> DataFrame:
     """Cut the keys into consecutive non-empty ranges of nearly equal size, with exact `n_docs`.
 
-    The borders are quantiles of a sample that is chosen by hash and so does not depend on the file
-    layout. A small table is its own sample.
+    The borders are quantiles of a sample of the keys. A small table is its own sample.
     """
     uris = docs.select("uri")
-    one_in = max(1, uris.count() // (SAMPLE_PER_RANGE * n_ranges))
-    sample = uris.where(F.pmod(F.xxhash64("uri"), F.lit(one_in)) == 0)
-    n_sampled = sample.count()
+    fraction = min(1.0, SAMPLE_PER_RANGE * n_ranges / max(1, uris.count()))
+    numbered = sliced_window(uris.sample(fraction, seed=0), [], ["uri"], place=row_number())
+    n_sampled = numbered.count()
     starts = {n_sampled * part // n_ranges + 1 for part in range(1, n_ranges)} - {1}
-    numbered = sliced_window(sample, [], ["uri"], place=row_number())
     borders = [row["uri"] for row in numbered.where(F.col("place").isin(list(starts))).collect()]
 
     passed = F.filter(F.lit(borders).cast("array<string>"), lambda border: border <= F.col("uri"))

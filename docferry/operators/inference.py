@@ -24,7 +24,7 @@ MAX_DEPTH = 8
 UNFIT = "unfit_content"
 
 _KINDS = ("object", "array", "number", "boolean", "date", "string")
-_PLAIN_NUMBER = r"\A *[+-]?(\d+)(?:\.(\d*?)0*)? *\z"
+_PLAIN_NUMBER = r"\A *+[+-]?(\d{1,38})(?:\.(\d{0,38}?)0*+)? *+\z"
 
 Path = tuple[str | None, ...]
 """Member names from the root down, with None for the elements of an array."""
@@ -55,8 +55,8 @@ def infer_schema(docs: DataFrame, max_depth: int = MAX_DEPTH) -> T.StructType:
 def documents_to_inferred_table(docs: DataFrame, collection: str | None = None) -> DataFrame:
     """One typed row per document, with a column for every member that any of them has.
 
-    Nothing is lost: `unfit_content` holds the body of each document that is no JSON object or has a
-    value that its column cannot take, and is null for all others.
+    No value is dropped: `unfit_content` holds the body of each document that is no JSON object or
+    has a value that its column cannot take, and is null for all others.
     """
     docs = spread(collection_filter(docs, collection).select("uri", "content"))
     schema = infer_schema(docs)
@@ -97,7 +97,7 @@ def _summarize(values: DataFrame) -> DataFrame:
         *(F.count_if(kind == name).alias(name) for name in _KINDS),
         F.max("whole").alias("whole"),
         F.max("scale").alias("scale"),
-        F.bool_or((kind == "number") & (F.col("whole") == 0)).alias("has_exponent"),
+        F.bool_or((kind == "number") & (F.col("whole") == 0)).alias("needs_double"),
     )
 
 
@@ -134,7 +134,7 @@ def _struct_at(path: Path, found: dict[Path, Row]) -> T.StructType:
 
 def _number_type(summary: Row) -> T.DataType:
     digits = summary["whole"] + summary["scale"]
-    if summary["has_exponent"] or digits > 38:
+    if summary["needs_double"] or digits > 38:
         return T.DoubleType()
     if summary["scale"] == 0 and digits <= 18:
         return T.LongType()
@@ -142,7 +142,7 @@ def _number_type(summary: Row) -> T.DataType:
 
 
 def _fits(value: Column, data_type: T.DataType) -> Column:
-    """Whether converting the value loses nothing. Never null."""
+    """Whether the value, and everything in it, converts to the type. Never null."""
     match data_type:
         case T.StructType():
             inner = (_fits(member(value, [f.name]), f.dataType) for f in data_type)

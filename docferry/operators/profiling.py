@@ -7,11 +7,13 @@ from docferry.functions.json import (
     NUMBER_TOKEN,
     STRING_BODY,
     STRING_TOKEN,
+    depth_change,
     elements,
     members,
+    tokens,
     value_kind,
 )
-from docferry.functions.parsing import is_json
+from docferry.functions.parsing import is_json, parse_json
 from docferry.plans.sizes import spread
 
 # The next string value or number, after whatever punctuation and member names come before it.
@@ -59,7 +61,7 @@ def _walk(text: Column) -> Column:
         below = F.flatten(F.transform(level, _children))
         return F.struct(below, F.concat(walk["seen"], here)).cast(_WALK)
 
-    root = F.filter(F.array(F.try_parse_json(text)), lambda value: value.isNotNull())
+    root = F.filter(F.array(parse_json(text)), lambda value: value.isNotNull())
     start = F.struct(F.transform(root, lambda value: F.struct(F.lit("$"), value)), F.array())
     levels = F.sequence(F.lit(0), _depth(text))
     return F.aggregate(levels, start.cast(_WALK), descend, lambda walk: walk["seen"])
@@ -69,12 +71,10 @@ def _depth(text: Column) -> Column:
     """The most brackets that are open at once."""
 
     def step(depths: Column, token: Column) -> Column:
-        change = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
-        now = depths[0] + change
+        now = depths[0] + depth_change(token)
         return F.array(now, F.greatest(depths[1], now))
 
-    tokens = F.regexp_extract_all(text, F.lit(rf"{STRING_TOKEN}|[\[\]{{}}]"), 0)
-    return F.aggregate(tokens, F.lit([0, 0]), step)[1]
+    return F.aggregate(tokens(text), F.lit([0, 0]), step)[1]
 
 
 def _children(node: Column) -> Column:

@@ -10,13 +10,14 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.json import STRING_TOKEN
-from docferry.functions.parsing import MAX_DEPTH, parse_members
+from docferry.functions.json import STRING_TOKEN, depth_change, tokens
+from docferry.functions.parsing import parse_members
 from docferry.plans.once import evaluate_once
 from docferry.plans.sizes import spread
 
-# Deep enough for nearly all documents, and much cheaper to compile than the deepest pattern.
 _USUAL_DEPTH = 16
+_SPANS = "array<struct<start:int,length:int>>"
+_SCAN = f"struct<depth:int,start:int,end:int,spans:{_SPANS}>"
 
 
 def transform_documents(
@@ -59,19 +60,40 @@ def _split_members(docs: DataFrame) -> DataFrame:
     is_object = parse_members("content", []).isNotNull()
     named = evaluate_once(docs, "_names", F.when(is_object, F.json_object_keys("content")))
     cut_short = F.array_size("_texts") < F.array_size("_names")
-    return named.withColumn("_texts", _member_texts(_USUAL_DEPTH)).withColumn(
-        "_texts", F.when(cut_short, _member_texts(MAX_DEPTH)).otherwise(F.col("_texts"))
+    return named.withColumn("_texts", _shallow_member_texts()).withColumn(
+        "_texts", F.when(cut_short, _member_texts()).otherwise(F.col("_texts"))
     )
 
 
-def _member_texts(depth: int) -> Column:
-    """A valid object's members, up to the first whose value is nested deeper than `depth`."""
+def _shallow_member_texts() -> Column:
+    """A valid object's members, up to the first whose value is nested unusually deep."""
     # A regular expression cannot recurse, so it is written out once per level.
     opening = rf'[\[{{](?:[^"\[\]{{}}]++|{STRING_TOKEN}|'
-    container = opening * depth + "(?!)" + r")*+[\]}]" * depth
+    container = opening * _USUAL_DEPTH + "(?!)" + r")*+[\]}]" * _USUAL_DEPTH
     member = rf'{STRING_TOKEN}(?:[^,"\[\]{{}}]++|{STRING_TOKEN}|{container})++'
     return F.regexp_extract_all("content", F.lit(rf"\G\s*+[{{,]\s*+({member})(?=[,}}])"), 1)
 
 
+def _member_texts() -> Column:
+    """A valid object's members at any depth, found more slowly by counting brackets."""
+
+    def step(state: Column, token: Column) -> Column:
+        depth, end = state["depth"] + depth_change(token), state["end"] + F.length(token)
+        ends_member = (state["depth"] == 1) & token.isin(",", "}")
+        span = F.array(F.struct(state["start"], end - state["start"])).cast(_SPANS)
+        return F.struct(
+            depth,
+            F.when(ends_member | (state["depth"] == 0), end + 1).otherwise(state["start"]),
+            end,
+            F.when(ends_member, F.concat(state["spans"], span)).otherwise(state["spans"]),
+        ).cast(_SCAN)
+
+    def text(span: Column) -> Column:
+        return F.regexp_replace(F.substr("content", span["start"], span["length"]), r"\A\s++", "")
+
+    start = F.struct(F.lit(0), F.lit(0), F.lit(0), F.array()).cast(_SCAN)
+    return F.transform(F.aggregate(tokens("content"), start, step)["spans"], text)
+
+
 def _dumps(value: object) -> str:
     return json.dumps(value, ensure_ascii=False, allow_nan=False, separators=(",", ":"))

@@ -28,6 +28,10 @@ DOCUMENTS = "documents"
 REJECTS = "rejects"
 CHANGES = "changes"
 
+# A replica has these two tables in place of the documents.
+SETTLED = "settled"
+RECENT = "recent"
+
 # A damaged or vanished file must fail the read, whatever the session allows.
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
@@ -121,6 +125,8 @@ class Database:
 
     def commit(self, notes: Mapping[str, object] | None = None) -> None:
         """Publish all changes and notes at once, as the next version."""
+        if DOCUMENTS in self._tables and SETTLED in self._tables:
+            raise ValueError(f"{self.root.path} is a replica, which only its stream may change")
         self.notes.update(notes or {})
         tables = {table: list(map(asdict, segments)) for table, segments in self._tables.items()}
         record = json.dumps({"tables": tables, "notes": self.notes}, indent=1)

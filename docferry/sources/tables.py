@@ -6,7 +6,8 @@ from pyspark.sql.types import StructType
 
 from docferry.operators.collections import collection_filter
 from docferry.plans.literals import small_table
-from docferry.sources.database import CHANGES, DOCUMENTS, STRICT_READ, Database
+from docferry.sources.database import CHANGES, DOCUMENTS, SETTLED, STRICT_READ, Database
+from docferry.sources.replica import Replica
 
 DOCUMENT_SCHEMA = "uri string, content string, collections array<string>"
 STORE_SCHEMA = f"{DOCUMENT_SCHEMA}, host string, shard string"
@@ -39,7 +40,7 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
 def read_documents(spark: SparkSession, location: str) -> DataFrame:
     """The documents at a location, as they are now.
 
-    The location is a database that this library wrote, a dump folder that holds
+    The location is a database or replica that this library wrote, a dump folder that holds
     `doc_store.parquet`, or a Parquet table of documents. `host` and `shard` are null if it does
     not record them.
     """
@@ -67,7 +68,8 @@ def collection_scan(spark: SparkSession, location: str, collection: str | None)
 
 def _read(database: Database, table: str, schema: str) -> DataFrame:
     if database.version:
-        rows = database.read(table)
+        is_replica = table == DOCUMENTS and database.segments(SETTLED)
+        rows = Replica(database).living() if is_replica else database.read(table)
         lacking = (field for field in StructType.fromDDL(schema) if field.name not in rows.columns)
         return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
     return read_parquet(database.spark, _dumped(database, table) or database.root.path, schema)

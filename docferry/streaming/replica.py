@@ -4,84 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docferry.operators.collections import fetch_by_uri, memberships
-from docferry.operators.loading import without_uris
+from docferry.operators.collections import memberships
 from docferry.operators.versions import CHANGE_ORDER, tag_moves
-from docferry.plans.latest import latest_per_key
-from docferry.sources.database import Database
+from docferry.sources.database import SETTLED, Database
+from docferry.sources.replica import Replica
 from docferry.streaming.increments import commit_increments
 
-SETTLED = "settled"
-RECENT = "recent"
 COUNTS = "counts"
 
-MAX_RECENT_SEGMENTS = 32
-SETTLE_SHARE = 0.1
-
-
-class Versions:
-    """The newest version of every URI, in a database, updated at the cost of the update alone.
-
-    Most versions lie in `settled`, once each. An increment's upserts and deletes go to `recent` and
-    override those when read. From time to time `recent` is merged, and once it is a tenth of the
-    size of `settled` it is folded in, so the large table is seldom rewritten. A delete is kept as a
-    version, which stops an older write that comes late from undoing it.
-    """
-
-    def __init__(self, database: Database):
-        self.database = database
-
-    def start(self, store: DataFrame) -> None:
-        """Begin with stored documents. They have no `ts`, so any change overrides them."""
-        unchanged = {
-            "ts": F.lit(None).cast("timestamp_ntz"),
-            "seq": F.lit(None).cast("bigint"),
-            "deleted": F.lit(False),
-        }
-        self.database.replace(SETTLED, self.database.stage(store.withColumns(unchanged)))
-
-    def add(self, changes: DataFrame) -> DataFrame:
-        """Record an increment and return its newest change per URI."""
-        database = self.database
-        segment = database.stage(_newest(changes))
-        database.append(RECENT, segment)
-        recent, settled = database.segments(RECENT), database.segments(SETTLED)
-        if len(recent) > MAX_RECENT_SEGMENTS:
-            if database.size(*recent) >= SETTLE_SHARE * database.size(*settled):
-                database.replace(SETTLED, database.stage(self.all()))
-                database.replace(RECENT)
-            else:
-                database.replace(RECENT, database.stage(_newest(database.read(RECENT))))
-        return database.scan(segment)
-
-    def of(self, uris: DataFrame) -> DataFrame:
-        """The versions of some URIs."""
-        tables = (*self.database.segments(SETTLED), *self.database.segments(RECENT))
-        return _newest(fetch_by_uri(self.database.scan(*tables), uris))
-
-    def all(self) -> DataFrame:
-        """Every version, deletes included. Only the URIs with a recent change are shuffled."""
-        settled = self.database.read(SETTLED)
-        if not self.database.segments(RECENT):
-            return settled
-        recent = self.database.read(RECENT)
-        return without_uris(settled, recent).unionByName(self.of(recent))
-
 
 def replicate(
     changes: DataFrame, store: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Start a replica from `store` and apply each increment to it; read it with `read_replica`."""
+    """Start a replica from `store` and apply each increment to it.
+
+    `read_documents` gives the replica as it stood after its last whole increment.
+    """
     database = Database(store.sparkSession, target)
     if not database.version:
-        Versions(database).start(store.select("uri", "content", "collections"))
+        Replica(database).start(store.select("uri", "content", "collections"))
         database.commit()
-    return commit_increments(changes, target, lambda db, rows: Versions(db).add(rows), every)
-
-
-def read_replica(spark: SparkSession, target: str) -> DataFrame:
-    """The replica's living documents after its last whole increment, with their `ts` and `seq`."""
-    return Versions(Database(spark, target)).all().where(~F.col("deleted")).drop("deleted")
+    return commit_increments(changes, target, lambda db, rows: Replica(db).add(rows), every)
 
 
 def count_collections(
@@ -94,7 +37,7 @@ def count_collections(
     """
     database = Database(store.sparkSession, target)
     if not database.version:
-        Versions(database).start(store.select("uri", "collections"))
+        Replica(database).start(store.select("uri", "collections"))
         members = memberships(database.read(SETTLED), F.lit(1).alias("n_docs"))
         database.replace(COUNTS, database.stage(_summed(members)))
         database.commit()
@@ -107,8 +50,8 @@ def read_counts(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _move_counts(database: Database, changes: DataFrame) -> None:
-    committed = Versions(Database(database.spark, database.root.path, database.version))
-    incoming = Versions(database).add(changes)
+    committed = Replica(Database(database.spark, database.root.path, database.version))
+    incoming = Replica(database).add(changes)
 
     tags = F.when(~F.col("deleted"), F.col("collections")).alias("tags")
     version = F.struct(F.struct(*CHANGE_ORDER).alias("order"), tags)
@@ -122,9 +65,5 @@ def _move_counts(database: Database, changes: DataFrame) -> None:
     database.replace(COUNTS, database.stage(_summed(database.read(COUNTS).unionByName(moves))))
 
 
-def _newest(versions: DataFrame) -> DataFrame:
-    return latest_per_key(versions, ["uri"], CHANGE_ORDER)
-
-
 def _summed(steps: DataFrame) -> DataFrame:
     return steps.groupBy("collection").agg(F.sum("n_docs").alias("n_docs")).where("n_docs > 0")

@@ -119,10 +119,11 @@ def test_a_member_of_another_kind_is_null(spark, data_type, cases):
 
 
 def test_member_names_are_taken_literally(spark):
-    docs = documents(spark, {"d": {"a.b": 1, "a": {"b": 2}, "A": 3, 'q"': 4, "x[0]": 5}})
-    paths = [["a.b"], "a.b", "A", 'q"', "x[0]", "missing"]
+    odd = {'q"': 4, "x[0]": 5, "'\"?": 6}
+    docs = documents(spark, {"d": {"a.b": 1, "a": {"b": 2}, "A": 3, **odd, "in": odd}})
+    paths = [["a.b"], "a.b", "A", *odd, *(f"in.{name}" for name in odd), "missing"]
     fields = {f"f{n}": Member(path, "int") for n, path in enumerate(paths)}
-    assert tuples(documents_to_rows(docs, fields)) == [("d", 1, 2, 3, 4, 5, None)]
+    assert tuples(documents_to_rows(docs, fields)) == [("d", 1, 2, 3, 4, 5, 6, 4, 5, 6, None)]
 
 
 def test_escaped_member_names_are_found(spark):
@@ -155,10 +156,18 @@ def test_describing_never_fails(spark):
     ]
 
 
-def test_the_deepest_bodies_can_be_read(spark):
-    docs = documents(spark, {"d": '{"a":' * 995 + "1" + "}" * 995})
-    assert tuples(documents_to_rows(docs, {"a": "string"})) == [("d", None)]
-    assert json_path_profile(docs).count() == 996
+@pytest.mark.parametrize(("depth", "readable"), [(800, True), (801, False), (995, False)])
+def test_deep_bodies_never_overflow_the_stack(spark, depth, readable):
+    docs = documents(spark, {"d": '{"n":1,"a":' * depth + "1" + "}" * depth})
+    rows = documents_to_rows(docs, {"n": "int", "a": "double"})
+    assert tuples(rows) == [("d", 1 if readable else None, None)]
+    assert json_path_profile(docs).count() == (2 * depth + 1 if readable else 0)
+    assert docs.select(is_json("content")).first()[0]
+
+
+def test_many_brackets_side_by_side_are_not_deep(spark):
+    docs = documents(spark, {"d": {"n": 1, "a": [[{}]] * 2_000, "s": "[" * 2_000}})
+    assert tuples(documents_to_rows(docs, {"n": "int"})) == [("d", 1)]
 
 
 def test_invalid_bodies_match_not_even_a_negative_condition(spark):

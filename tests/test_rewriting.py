@@ -48,7 +48,7 @@ def test_broken_bodies_stay_as_they_are(spark):
 
 @pytest.mark.parametrize("depth", [1, 16, 17, 990])
 def test_untouched_members_keep_their_text_at_any_depth(spark, depth):
-    nested = "[" * depth + '"],\\"}", "\\ud800"' + "]" * depth
+    nested = "[" * depth + '"],\\"}", "\\ud800é\U0001f69a"' + "]" * depth
     docs = documents(spark, {"d": f' {{"z" : {nested} ,\n"dr\\u006fp":{nested},"a":{{ }}}} '})
     content = transform_documents(docs, drop=["drop"]).first().content
     assert content == f'{{"z" : {nested} ,"a":{{ }}}}'
