@@ -44,6 +44,7 @@ JOBS: dict[str, Callable] = {
     "stream-monitor": streams.stream_monitor,
     "stream-replica": streams.stream_replica,
     "stream-counts": streams.stream_counts,
+    "stream-matches": streams.stream_matches,
     "stream-scores": streams.stream_scores,
 }
 

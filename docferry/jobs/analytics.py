@@ -15,7 +15,7 @@ from docferry.operators.batches import (
     interleave_batches,
 )
 from docferry.operators.collections import collection_counts
-from docferry.operators.extraction import Member, query_documents
+from docferry.operators.extraction import fields_of, query_documents
 from docferry.operators.profiling import json_path_profile
 from docferry.operators.search import Search, ranked_search
 from docferry.operators.versions import count_at_snapshot, instant, snapshot_read
@@ -54,8 +54,7 @@ def query_collection(
     Each field is `path:type`, such as `address.city:string`. In the condition and in the result it
     goes by its path with underscores for dots.
     """
-    pairs = (field.split(":", 1) for field in fields)
-    wanted = {path.replace(".", "_"): Member(path, data_type) for path, data_type in pairs}
+    wanted = fields_of(fields)
     store, log = read_store_and_log(spark, database)
     docs = snapshot_read(log, as_of, collection, store)
     return query_documents(docs, wanted, where).select("uri", *map(column, wanted), "content")

@@ -4,15 +4,19 @@ Each stops once it has caught up, or keeps running at intervals of `every`. Run
 same target to resume.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docferry.ml.credit import APPLICATION_SCHEMA
+from docferry.operators.extraction import fields_of
 from docferry.sources.jdbc import JdbcConnection, read_source
 from docferry.sources.tables import CHANGE_LOG_SCHEMA, FEED_SCHEMA, read_documents
-from docferry.streaming import feeds, replica, scoring
+from docferry.streaming import feeds, matches, replica, scoring
 from docferry.streaming.increments import read_stream
 
 MAX_FILES = 10_000
+MONITOR_PARTITIONS = 4
 
 
 def stream_json(
@@ -35,7 +39,10 @@ def stream_monitor(
     max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Count good and failed payloads per source and hour."""
-    feed = read_stream(spark, source, FEED_SCHEMA, max_files)
+    # Spark writes a state file per shuffle partition and increment, and this state is tiny.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", MONITOR_PARTITIONS)
+    feed = read_stream(session, source, FEED_SCHEMA, max_files)
     feeds.monitor_load(feed, target, every).awaitTermination()
     return feeds.read_hours(spark, target)
 
@@ -68,6 +75,23 @@ def stream_counts(
     return replica.read_counts(spark, target)
 
 
+def stream_matches(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    fields: Sequence[str],
+    where: str,
+    collection: str | None = None,
+    every: str | None = None,
+    max_files: int = MAX_FILES,
+) -> DataFrame:
+    """Record each arriving write whose fields, given as `path:type`, meet a SQL condition."""
+    changes = read_stream(spark, source, CHANGE_LOG_SCHEMA, max_files)
+    query = matches.emit_matches(changes, target, fields_of(fields), where, collection, every)
+    query.awaitTermination()
+    return matches.read_matches(spark, target)
+
+
 def stream_scores(
     spark: SparkSession,
     source: str,

@@ -27,6 +27,14 @@ Fields = Mapping[str, Member | str]
 """Column names with their members. A bare type stands for the top-level member of that name."""
 
 
+def fields_of(texts: Sequence[str]) -> Fields:
+    """Fields from texts such as `address.city:string`, named with underscores for dots."""
+    if bare := [text for text in texts if ":" not in text]:
+        raise ValueError(f"A field is written as path:type, unlike {bare[0]!r}")
+    pairs = (text.split(":", 1) for text in texts)
+    return {path.replace(".", "_"): Member(path, data_type) for path, data_type in pairs}
+
+
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Add `doc`, the whole body as a variant; null if the body is not one whole JSON value."""
     return evaluate_once(docs, "doc", parse_json("content"))
