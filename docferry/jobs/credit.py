@@ -22,6 +22,7 @@ from docferry.operators.collections import fetch_by_uri, preview
 from docferry.operators.encoding import rows_to_documents
 from docferry.operators.extraction import documents_to_rows
 from docferry.operators.loading import DOCUMENT_COLUMNS
+from docferry.plans.scratch import scratch_scope
 from docferry.sources.database import Database
 from docferry.sources.jdbc import JdbcConnection, read_source
 from docferry.sources.sinks import LoadCounts, Sink, reject_records
@@ -43,6 +44,7 @@ def evaluate_classifier(
     return Evaluation(sample, holdout.metrics())
 
 
+@scratch_scope()
 def train_model(
     spark: SparkSession, source: str, target: str, jdbc: JdbcConnection | None = None
 ) -> DataFrame:
@@ -56,6 +58,7 @@ def train_model(
     return trees.select("tree_no", n_train, *trees.columns[1:])
 
 
+@scratch_scope()
 def score_applications(
     spark: SparkSession,
     ratings: str,
@@ -68,6 +71,7 @@ def score_applications(
     return save_predictions(forest, read_source(spark, applications, jdbc), target, APPLICATION_KEY)
 
 
+@scratch_scope()
 def classify_documents(
     spark: SparkSession, database: str, target: str, collection: str = "credit_case"
 ) -> LoadCounts:

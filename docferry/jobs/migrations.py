@@ -13,6 +13,7 @@ from docferry.operators.collections import memberships
 from docferry.operators.encoding import row_key, rows_to_documents
 from docferry.operators.loading import pair_problem
 from docferry.plans.literals import small_table
+from docferry.plans.scratch import scratch_scope
 from docferry.plans.sizes import spread
 from docferry.sources.database import CHANGES, DOCUMENTS, Database
 from docferry.sources.jdbc import JdbcConnection, read_source
@@ -27,6 +28,7 @@ from docferry.sources.tables import (
 )
 
 
+@scratch_scope()
 def migrate_documents(
     spark: SparkSession, source: str, target: str, store: str | None = None, tag: str = "migrated"
 ) -> MergeCounts:
@@ -48,6 +50,7 @@ def migrate_documents(
     )
 
 
+@scratch_scope()
 def migrate_schema(
     spark: SparkSession,
     tables: Sequence[str],
@@ -110,6 +113,7 @@ def _member_counts(docs: DataFrame, tables: list[str]) -> DataFrame:
     )
 
 
+@scratch_scope()
 def apply_changes(spark: SparkSession, database: str, target: str) -> None:
     """Write a database's documents with its whole change log merged in."""
     store, log = read_store_and_log(spark, database)

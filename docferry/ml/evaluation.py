@@ -22,7 +22,7 @@ from docferry.ml.features import (
 )
 from docferry.ml.forest import Forest, ForestSettings, TrainingSet, predict, train_forest
 from docferry.plans.literals import small_table
-from docferry.plans.scratch import materialize
+from docferry.plans.scratch import materialize, scratch_scope
 
 REJECTED = "rejected"
 
@@ -164,6 +164,7 @@ def threshold_curve(
     )
 
 
+@scratch_scope()
 def cross_validate(
     rows: DataFrame,
     features: Sequence[str],

@@ -58,7 +58,7 @@ def materialize_split(rows: DataFrame, condition: Column) -> list[DataFrame | No
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables that are materialized inside the block as soon as it ends."""
+    """Remove the tables that are materialized inside a block or function as soon as it ends."""
     made: list[Location] = []
     token = _made_in_scope.set(made)
     try:

@@ -1,5 +1,7 @@
 import random
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docferry.plans.joins import key_set, salted_join
 from docferry.plans.latest import latest_per_key
-from docferry.plans.scratch import materialize, shared_folder
+from docferry.plans.scratch import materialize, materialize_split, scratch_scope, shared_folder
 from docferry.plans.sizes import spread
 from docferry.plans.windows import lag, last_known, lead, row_number, sliced_window
 from tests.support import bag, frame, plan_of, settings, tuples
@@ -107,6 +109,23 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert tuples(rows) == tuples(rows)
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope():
+        inner = materialize(outer)
+        files = [Path(urlparse(file).path) for file in inner.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert files and not any(file.exists() for file in files)
+    assert outer.count() == 3
+
+
+def test_a_split_has_no_table_for_an_empty_side(spark):
+    rows = frame(spark, [(1,), (2,), (None,)], "n int")
+    small, others = materialize_split(rows, F.col("n") < 2)
+    assert (tuples(small), tuples(others)) == ([(1,)], [(2,), (None,)])
+    assert materialize_split(rows, F.col("n") > 2)[0] is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})
