@@ -66,6 +66,10 @@ class Database:
             for table, segments in record.get("tables", {}).items()
         }
 
+    def exists(self) -> bool:
+        """Whether anything was ever written here, even if it was not committed."""
+        return bool(self.version) or (self.root / "segments").exists()
+
     def segments(self, table: str) -> list[Segment]:
         """The table's segments; none if there is no such table."""
         return list(self._tables.get(table, []))
@@ -125,6 +129,7 @@ class Database:
 
     def commit(self, notes: Mapping[str, object] | None = None) -> None:
         """Publish all changes and notes at once, as the next version."""
+        self._require_own_folder()
         if DOCUMENTS in self._tables and SETTLED in self._tables:
             raise ValueError(f"{self.root.path} is a replica, which only its stream may change")
         self.notes.update(notes or {})
@@ -144,12 +149,16 @@ class Database:
         return [f"{folder.path}/{name}" for name in folder.names() if name not in used]
 
     def _write(self, rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> str:
-        if not self.version and set(self.root.names()) - _OWN_FOLDERS:
-            raise FileExistsError(f"{self.root.path} is neither empty nor a database")
+        self._require_own_folder()
         folder = f"segments/{uuid.uuid4().hex}"
         rows.write.format(file_format).partitionBy(*partition_by).save(f"{self.root.path}/{folder}")
         return folder
 
+    def _require_own_folder(self) -> None:
+        """A commit would hide whatever else the folder holds from every reader."""
+        if not self.version and set(self.root.names()) - _OWN_FOLDERS:
+            raise FileExistsError(f"{self.root.path} is neither empty nor a database")
+
     def _latest_version(self) -> int:
         name = (self.root / "commits").last_name() or ""
         return int(name.removesuffix(".json")) if name.endswith(".json") else 0

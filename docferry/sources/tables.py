@@ -67,12 +67,21 @@ def collection_scan(spark: SparkSession, location: str, collection: str | None)
 
 
 def _read(database: Database, table: str, schema: str) -> DataFrame:
-    if database.version:
+    fields = StructType.fromDDL(schema)
+    if database.exists():
         is_replica = table == DOCUMENTS and database.segments(SETTLED)
         rows = Replica(database).living() if is_replica else database.read(table)
-        lacking = (field for field in StructType.fromDDL(schema) if field.name not in rows.columns)
+        lacking = (field for field in fields if field.name not in rows.columns)
         return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
-    return read_parquet(database.spark, _dumped(database, table) or database.root.path, schema)
+    if dump := _dumped(database, table):
+        return read_parquet(database.spark, dump, schema)
+
+    # Under a declared schema, any Parquet table would read as documents full of nulls.
+    path = database.root.path
+    present = {*map(str.lower, read_parquet(database.spark, path).columns), "host", "shard"}
+    if lacking := [name for name in fields.names if name not in present]:
+        raise LookupError(f"{path} holds no {table}: it lacks {', '.join(lacking)}")
+    return read_parquet(database.spark, path, schema)
 
 
 def _dumped(database: Database, table: str) -> str | None:

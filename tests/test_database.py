@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docferry.sources.database import DOCUMENTS, Database
+from docferry.sources.sinks import stage_json
 from docferry.sources.tables import DOCUMENT_SCHEMA, read_documents, read_store_and_log
 from tests.support import documents, settings, tuples, write_parquet
 
@@ -30,6 +31,18 @@ def test_nothing_shows_before_the_commit(spark, target):
     assert Database(spark, target).notes == {"mark": 5}
 
 
+def test_a_first_load_that_never_committed_cannot_be_read(spark, target):
+    stage_json(Database(spark, target), documents(spark, {"a": 1}), "content", "feed")
+    with pytest.raises(LookupError, match="no table"):
+        read_documents(spark, target)
+
+
+def test_a_table_of_something_else_is_not_taken_for_documents(spark, tmp_path):
+    other = write_parquet(tmp_path / "other.parquet", [("a",)], "uri string")
+    with pytest.raises(LookupError, match="lacks content, collections"):
+        read_documents(spark, other)
+
+
 def test_a_reader_keeps_its_version(spark, target):
     publish(spark, target, {"old": 1})
     before = read_documents(spark, target)
@@ -73,6 +86,8 @@ def test_a_foreign_folder_is_not_taken_over(spark, target):
     write_parquet(f"{target}/part.parquet", [("a", "1", [])], DOCUMENT_SCHEMA)
     with pytest.raises(FileExistsError, match="neither empty nor a database"):
         publish(spark, target, {"b": 1})
+    with pytest.raises(FileExistsError, match="neither empty nor a database"):
+        Database(spark, target).commit()
     assert uris(read_documents(spark, target)) == ["a"]
 
 

@@ -124,6 +124,19 @@ def test_rows_that_turn_up_behind_the_mark_are_not_skipped_silently(spark, targe
         loads.load_in_steps(late, Database(spark, target), "feed")
 
 
+def test_a_row_without_a_time_is_not_skipped_silently(spark, target):
+    feed = frame(spark, [("1", "s", day(2)), ("2", "s", None)], FEED_SCHEMA)
+    with pytest.raises(ValueError, match="have no time"):
+        loads.load_in_steps(feed, Database(spark, target), "feed")
+
+
+def test_an_empty_feed_leaves_an_empty_database(spark, target):
+    assert loads.load_in_steps(frame(spark, [], FEED_SCHEMA), Database(spark, target), "feed") == 0
+    assert contents(spark, target) == {}
+    feed = frame(spark, [("1", "s", day(2))], FEED_SCHEMA)
+    assert loads.load_in_steps(feed, Database(spark, target), "feed") == 1
+
+
 def test_files_are_tagged_by_their_folder(spark, tmp_path, target):
     # The broken line is made up for the test.
     files = {
