@@ -16,7 +16,7 @@ from docferry.ml.credit import (
 )
 from docferry.ml.evaluation import REJECTED, fit_with_holdout
 from docferry.ml.features import TEST, TRAIN
-from docferry.ml.forest import TrainingSet, describe_trees
+from docferry.ml.forest import LABEL_INDEX, TrainingSet, describe_trees
 from docferry.ml.results import NOT_A_NUMBER, PREDICTIONS, keep_model, save_predictions
 from docferry.operators.collections import fetch_by_uri, preview
 from docferry.operators.encoding import rows_to_documents
@@ -37,9 +37,13 @@ class Evaluation(NamedTuple):
 def evaluate_classifier(
     spark: SparkSession, source: str, jdbc: JdbcConnection | None = None
 ) -> Evaluation:
-    """Train the credit forest on 70% of the ratings; show 20 of the rest and its scores on them."""
+    """Train the credit forest on 70% of the ratings; show 20 of the rest and its scores on them.
+
+    In the rows shown, `label` and `prediction` are class indexes, with 0 for the commonest class.
+    """
     holdout = credit_holdout(read_source(spark, source, jdbc))
-    shown = holdout.scored(TEST).withColumn("prediction", F.col("prediction_index"))
+    indexes = {"label": F.col(LABEL_INDEX), "prediction": F.col("prediction_index")}
+    shown = holdout.scored(TEST).withColumns(indexes)
     sample = preview(shown, ["creditamount", "label", "prediction"], order_by=RATING_KEY)
     return Evaluation(sample, holdout.metrics())
 

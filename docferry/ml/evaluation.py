@@ -20,7 +20,14 @@ from docferry.ml.features import (
     lot,
     train_test_split,
 )
-from docferry.ml.forest import Forest, ForestSettings, TrainingSet, predict, train_forest
+from docferry.ml.forest import (
+    LABEL_INDEX,
+    Forest,
+    ForestSettings,
+    TrainingSet,
+    predict,
+    train_forest,
+)
 from docferry.plans.literals import small_table
 from docferry.plans.scratch import materialize, scratch_scope
 
@@ -42,17 +49,17 @@ class Holdout(NamedTuple):
         `majority_share` is the accuracy of always guessing the commonest training class.
         """
         subset = F.col("subset")
-        rows = self.scored(TEST).select("subset", "label", "prediction_index")
+        rows = self.scored(TEST).select("subset", LABEL_INDEX, "prediction_index")
         others = self.rows.where(subset != TEST).select("subset")
         n_test = F.count_if(subset == TEST)
-        n_correct = F.count_if(F.col("label") == F.col("prediction_index"))
+        n_correct = F.count_if(F.col(LABEL_INDEX) == F.col("prediction_index"))
         return rows.unionByName(others, allowMissingColumns=True).agg(
             F.count("*").alias("n_rows"),
             F.count_if(subset == REJECTED).alias("n_rejected"),
             F.count_if(subset == TRAIN).alias("n_train"),
             n_test.alias("n_test"),
             n_correct.alias("n_correct"),
-            F.try_divide(F.count_if(F.col("label") == 0), n_test).alias("majority_share"),
+            F.try_divide(F.count_if(F.col(LABEL_INDEX) == 0), n_test).alias("majority_share"),
             F.try_divide(n_correct, n_test).alias("micro_precision"),
             F.try_divide(n_correct, n_test).alias("micro_recall"),
         )

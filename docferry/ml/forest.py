@@ -17,6 +17,7 @@ from docferry.ml.features import SEED, all_present, class_counts, index_labels,
 from docferry.plans.literals import small_table
 from docferry.plans.once import evaluate_once
 
+LABEL_INDEX = "label_index"
 MAX_ROWS_PER_TASK = 2_000_000
 
 _VECTOR = "_vector"
@@ -74,15 +75,14 @@ class TrainingSet:
         self._assembler = VectorAssembler(
             inputCols=list(features), outputCol=_VECTOR, handleInvalid="keep"
         )
-        self._label_index = label_index(counts, label)
+        self._label_index = label_index(counts, label, LABEL_INDEX)
         dealt = (
             rows.select(*map(column, dict.fromkeys([key, *features, label])))
             .repartition(_task_count(self.n_rows), column(key))
             .sortWithinPartitions(*map(column, [key, *features, label]))
         )
-        self._rows = self._label_index.transform(self._assembler.transform(dealt)).select(
-            _VECTOR, "label"
-        )
+        vectors = self._assembler.transform(dealt)
+        self._rows = self._label_index.transform(vectors).select(_VECTOR, LABEL_INDEX)
 
     def __enter__(self) -> "TrainingSet":
         self._rows.persist()
@@ -94,7 +94,7 @@ class TrainingSet:
     def fit(self, settings: ForestSettings = ForestSettings()) -> Forest:
         classifier = RandomForestClassifier(
             featuresCol=_VECTOR,
-            labelCol="label",
+            labelCol=LABEL_INDEX,
             probabilityCol="probabilities",
             numTrees=settings.n_trees,
             maxDepth=settings.max_depth,
@@ -123,7 +123,7 @@ def predict(forest: Forest, rows: DataFrame) -> DataFrame:
     """Add the likeliest class as `prediction`, with its `prediction_index` and `probability`.
 
     `probabilities` has one entry per class index. All four are null where a feature is. Rows that
-    have the class column also get its `label`, from the index that was fitted in training.
+    have the class column also get its `label_index`, from the mapping fitted in training.
     """
     scored = forest.model.transform(forest.assembler.transform(rows))
     if forest.label_index.getInputCol().lower() in map(str.lower, rows.columns):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docferry.jobs import credit
 from docferry.ml.credit import FEATURES, LABEL
-from docferry.ml.evaluation import precision_recall
+from docferry.ml.evaluation import fit_with_holdout, precision_recall
 from docferry.ml.features import (
     cast_to_double,
     fit_label_index,
@@ -94,7 +94,7 @@ def test_a_column_without_any_class(spark):
 
 def test_training_labels_serve_rows_with_another_majority(simple_rows, simple_forest):
     scored = predict(simple_forest, simple_rows.where("x < 3"))
-    assert set(tuples(scored, "y", "label")) == {(9.0, 0.0), (5.0, 1.0)}
+    assert set(tuples(scored, "y", "label_index")) == {(9.0, 0.0), (5.0, 1.0)}
     assert set(tuples(scored, "prediction", "prediction_index")) == {(5.0, 1.0)}
 
 
@@ -113,6 +113,13 @@ def test_a_saved_forest_scores_alike_and_skips_incomplete_rows(spark, simple_for
     assert [row[:2] for row in scores] == [(0.0, 5.0), (8.0, 9.0), (None, None)]
 
 
+def test_the_class_column_may_be_called_label(simple_rows):
+    rows = simple_rows.withColumnRenamed("y", "label")
+    holdout = fit_with_holdout(rows, ["x", "z"], "label", "id")
+    scores = by_key(precision_recall(holdout.scored("test")), "scope", "precision_score")
+    assert scores["micro"] == holdout.metrics().first().micro_precision > 0.9
+
+
 def test_one_class_gives_lone_leaves(spark, simple_rows):
     forest = train_forest(simple_rows.where("x = 9"), ["x", "z"], "y", "id")
     assert {row[1:] for row in describe_trees(spark, forest).collect()} == {(0, 1, 1, None, None)}
