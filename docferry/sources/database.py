@@ -14,11 +14,12 @@ DataFrame keeps seeing the version it was made from.
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docferry.filesystem import Location
@@ -47,6 +48,11 @@ class Segment:
     format: str = "parquet"
     partitioned: bool = False
 
+    @property
+    def name(self) -> str:
+        """The write's own folder, of which a routed segment is a part."""
+        return self.folder.split("/")[1]
+
 
 class Database:
     """One version of a database, and the changes that `commit` will add to it.
@@ -93,6 +99,13 @@ class Database:
             scans.append(rows.select(*map(column, fields.names)))
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
+    def holding(self, table: str, choose: Callable[[DataFrame], DataFrame]) -> set[Segment]:
+        """The table's segments that hold any of the rows which `choose` keeps."""
+        chosen = choose(self.read(table).withColumn("_file", F.input_file_name()))
+        names = chosen.select(F.regexp_extract("_file", r".*/segments/(\w+)/", 1)).distinct()
+        by_name = {segment.name: segment for segment in self.segments(table)}
+        return {by_name[name] for (name,) in names.collect()}
+
     def stage(
         self, rows: DataFrame, format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> Segment:
@@ -144,7 +157,7 @@ class Database:
 
     def unused_folders(self) -> list[str]:
         """Folders that only older versions or failed jobs refer to, for an operator to purge."""
-        used = {s.folder.split("/")[1] for segments in self._tables.values() for s in segments}
+        used = {segment.name for segments in self._tables.values() for segment in segments}
         folder = self.root / "segments"
         return [f"{folder.path}/{name}" for name in folder.names() if name not in used]
 

@@ -6,7 +6,7 @@ Every sink takes the options of `Sink` as keywords, commits once, and returns `L
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from docferry.functions.columns import as_list, column
 from docferry.functions.encoding import from_typed_json, typed_json
 from docferry.functions.tags import Tags, tag_list
-from docferry.operators.collections import Names, collection_filter
+from docferry.operators.collections import Names, collection_filter, fetch_by_uri
 from docferry.operators.encoding import row_key, rows_to_documents
 from docferry.operators.loading import (
     DOCUMENT_COLUMNS,
@@ -101,14 +101,24 @@ class Sink:
         return counts
 
     def _surviving(self, database: Database, written: Segment) -> list[Segment]:
+        """The earlier segments. Only those that lose a document are written again."""
         existing = [] if self.mode == "overwrite" else database.segments(DOCUMENTS)
-        if not existing or (self.mode == "append" and not self.replacing):
+        incoming = database.scan(written)
+        touched: set[Segment] = set()
+        if existing and self.replacing:
+            tagged = partial(collection_filter, any_of=self.replacing)
+            touched |= database.holding(DOCUMENTS, tagged)
+        if existing and self.mode == "upsert":
+            touched |= database.holding(DOCUMENTS, partial(fetch_by_uri, uris=incoming))
+        if not touched:
             return existing
-        kept = collection_filter(database.scan(*existing), none_of=self.replacing)
+
+        kept = collection_filter(database.scan(*touched), none_of=self.replacing)
         if self.mode == "upsert":
-            kept = without_uris(kept, database.scan(written))
+            kept = without_uris(kept, incoming)
+        untouched = [segment for segment in existing if segment not in touched]
         layout = [name for name in self.partition_by if name in kept.columns]
-        return [database.stage(kept, self.format, layout)]
+        return [*untouched, database.stage(kept, self.format, layout)]
 
 
 def save_rows(

@@ -15,7 +15,7 @@ from docferry.sources.sinks import (
     save_rows,
 )
 from docferry.sources.tables import collection_scan, read_documents
-from tests.support import by_key, frame, is_strict_json, plan_of, read_rows, tuples
+from tests.support import by_key, frame, is_strict_json, plan_of, read_rows, settings, tuples
 
 PEOPLE = "id int, name string, seen int"
 UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
@@ -65,6 +65,7 @@ def test_a_null_key_fails_the_load_unless_it_is_quarantined(spark, target):
         ({"mode": "upsert"}, [("1", "old"), ("2", "new"), ("3", "new")]),
         ({"mode": "overwrite"}, [("2", "new"), ("3", "new")]),
         ({"mode": "append", "replacing": "old"}, [("2", "new"), ("3", "new")]),
+        ({"mode": "upsert", "replacing": "other"}, [("1", "old"), ("2", "new"), ("3", "new")]),
     ],
 )
 def test_what_becomes_of_existing_documents(spark, target, options, expected):
@@ -73,6 +74,22 @@ def test_what_becomes_of_existing_documents(spark, target, options, expected):
     assert [(uri, tags[0]) for uri, _, tags in stored(spark, target)] == expected
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_only_segments_that_lose_a_document_are_written_again(spark, target, broadcast_bytes):
+    def files() -> set[str]:
+        return set(read_documents(spark, target).inputFiles())
+
+    save_json(frame(spark, [("1",)], "text string"), "text", target, "feed")
+    feed_files = files()
+    people = frame(spark, [(1, "a", 5), (2, "b", 6)], PEOPLE)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        save_rows(people, target, "old", mode="upsert", format="orc", partition_by=["seen"])
+        save_rows(people.where("id = 2"), target, "new", mode="upsert")
+        save_rows(spark.range(9, 10), target, "newer", mode="upsert", replacing="new")
+    assert feed_files <= files()
+    assert sorted(tags[0] for _, _, tags in stored(spark, target)) == ["feed", "newer", "old"]
+
+
 def test_an_existing_database_is_not_touched_by_default(spark, target):
     save_rows(spark.range(1), target, unique=True)
     with pytest.raises(FileExistsError):
