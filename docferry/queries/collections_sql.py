@@ -60,8 +60,9 @@ WITH cells AS (
     GROUP BY collection, host, shard
 )
 SELECT *, (n_docs + 19999) // 20000 AS n_batches,
-       n_docs / avg(n_docs) OVER (PARTITION BY collection) AS load_ratio
+       n_docs / (sum(n_docs) OVER shards / count(*) OVER shards) AS load_ratio
 FROM cells
+WINDOW shards AS (PARTITION BY collection)
 """
 
 EXPORT_COLLECTION_FILES = f"""
