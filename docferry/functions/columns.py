@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -15,6 +15,15 @@ def column(value: ColumnOrName) -> Column:
     return F.col("`" + value.replace("`", "``") + "`")
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the table's own columns has, in any case."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def digest(text: ColumnOrName) -> Column:
     """SHA-256 of a text, so that bodies can be compared without shuffling them. Null stays null."""
     return F.unhex(F.sha2(column(text), 256))

@@ -43,6 +43,18 @@ def row_number() -> SlicedFunction:
     )
 
 
+def sum_before(value: ColumnOrName) -> SlicedFunction:
+    """The sum of a value over the earlier rows of the group; 0 in its first row."""
+    return SlicedFunction(
+        summarize=lambda order: F.sum(column(value)),
+        carry=lambda total, slices: F.sum(total).over(_earlier(slices)),
+        finish=lambda before, rows: (
+            F.coalesce(before, F.lit(0))
+            + F.coalesce(F.sum(column(value)).over(_earlier(rows)), F.lit(0))
+        ),
+    )
+
+
 def lag(value: ColumnOrName) -> SlicedFunction:
     """The value in the previous row of the group."""
     return _neighbour(value, F.max_by, F.lag)
