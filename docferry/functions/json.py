@@ -12,14 +12,12 @@ from pyspark.sql import types as T
 
 from docferry.functions import numbers
 from docferry.functions.columns import ColumnOrName, column
+from docferry.functions.parsing import unescaped
+from docferry.functions.tokens import STRING_TOKEN
 
 MemberPath = str | Sequence[str]
 """`"address.city"`, or a sequence of names when a name itself holds a dot."""
 
-STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-STRING_TOKEN = f'"{STRING_BODY}"'
-NUMBER_TOKEN = r"-?+\d[\d.eE+-]*+"
-
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _KIND_BY_FIRST_CHARACTER = {
     "{": "object",
@@ -38,15 +36,6 @@ def text_kind(text: ColumnOrName) -> Column:
     return F.coalesce(F.try_element_at(F.create_map(*pairs), first), F.lit("number"))
 
 
-def value_kind(value: Column) -> Column:
-    """A variant's kind: `object`, `array`, `string`, `number`, `boolean` or `null`."""
-    return (
-        F.when(F.is_variant_null(value), "null")
-        .when(_string(value).isNotNull(), "string")
-        .when(value.isNotNull(), text_kind(_cast(value, "string")))
-    )
-
-
 def path_names(path: MemberPath) -> list[str]:
     return path.split(".") if isinstance(path, str) else list(path)
 
@@ -112,19 +101,8 @@ def elements(value: Column) -> Column:
 def string_values(text: ColumnOrName) -> Column:
     """All string values of a valid JSON text, at any depth and unescaped, without member names."""
     name_or_value = rf"{STRING_TOKEN}\s*+:|({STRING_TOKEN})"
-    strings = F.array_remove(F.regexp_extract_all(column(text), F.lit(name_or_value), 1), "")
-    listed = F.concat(F.lit("["), F.array_join(strings, ","), F.lit("]"))
-    return F.from_json(listed, "array<string>")
-
-
-def tokens(text: ColumnOrName) -> Column:
-    """A valid JSON text cut into strings, brackets, commas and the runs between them."""
-    return F.regexp_extract_all(column(text), F.lit(rf'{STRING_TOKEN}|[^"\[\]{{}},]++|.'), 0)
-
-
-def depth_change(token: Column) -> Column:
-    """1 for an opening bracket, -1 for a closing one, else 0."""
-    return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+    strings = F.regexp_extract_all(column(text), F.lit(name_or_value), 1)
+    return unescaped(F.array_remove(strings, ""))
 
 
 def _cast(value: Column, data_type: str) -> Column:

@@ -1,9 +1,8 @@
 """Strict conversion of text to numbers.
 
 A text holds a number if, without its padding, it is ASCII digits with an optional sign, point and
-exponent. Spark's own casts also accept `NaN`, `1d` or `0x1p3`. Text that holds no number, or one
-too large for the wanted type, becomes null and never fails the job. So does a run of more than a
-thousand digits, which is no valid JSON number for Spark either and would take minutes to convert.
+exponent, of any length. Spark's own casts also accept `NaN`, `1d` or `0x1p3`. Text that holds no
+number, or one too large for the wanted type, becomes null and never fails the job.
 """
 
 import math
@@ -12,35 +11,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
+from docferry.functions.arrays import let
+
 SPACES = " *+"
 WHITE_SPACE = r"\s*+"
+DECIMAL_DIGITS = 38
 
-_MANTISSA = r"[+-]?+(?:\d{1,1000}+(?:\.\d{0,1000}+)?+|\.\d{1,1000}+)"
-_ANY_EXPONENT = r"(?:[eE][+-]?+\d++)?+"
-_SHORT_EXPONENT = r"(?:[eE][+-]?+0*\d{1,3})?"
-_VANISHING_EXPONENT = r"[eE]-\d++"
+_NUMBER = r"[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+"
+_SHORT_NUMBER = r"\A *+[+-]?+(?=\.?\d)\d{0,38}+(?:\.\d{0,38}+)?+ *+\z"
 _WIDEST_INTEGER = DecimalType(38, 19)
+_FAR_EXPONENT = 10**12
 
 
 def to_double(text: Column, padding: str = SPACES) -> Column:
     """The nearest double."""
-    return F.when(_spells(text, _ANY_EXPONENT, padding), finite(text.try_cast("double")))
+    return F.when(_spells(text, padding), finite(text.try_cast("double")))
 
 
 def to_decimal(text: Column, data_type: DecimalType) -> Column:
     """The number, rounded half away from zero to the type's scale."""
-    # Rounding 1e-99999999 would make the JVM compute a power of ten with that many digits.
-    return F.when(_spells(text, _SHORT_EXPONENT), text.try_cast(data_type)).when(
-        _spells(text, _VANISHING_EXPONENT), F.lit(0).cast(data_type)
-    )
+    return _shortened(text).try_cast(data_type)
 
 
 def to_integer(text: Column, data_type: DataType | str = "bigint") -> Column:
     """The number if it is whole, as `3`, `3.0` and `3e2` are and `3.5` is not."""
-    number = text.try_cast(_WIDEST_INTEGER)
-    whole = number.try_cast(data_type)
-    return F.when(text.rlike(r"\A-?+\d++\z"), text.try_cast(data_type)).when(
-        _spells(text, _SHORT_EXPONENT) & (whole.cast(_WIDEST_INTEGER) == number), whole
+
+    def if_whole(plain: Column) -> Column:
+        return F.when(~plain.rlike(r"\.0*+[1-9]"), plain.try_cast(_WIDEST_INTEGER))
+
+    return F.when(text.rlike(r"\A-?+\d++\z"), text.try_cast(data_type)).otherwise(
+        let(_shortened(text), if_whole).try_cast(data_type)
     )
 
 
@@ -49,5 +49,41 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
-def _spells(text: Column, exponent: str, padding: str = SPACES) -> Column:
-    return text.rlike(rf"\A{padding}{_MANTISSA}{exponent}{padding}\z")
+def plain_decimal(number: Column) -> Column:
+    """A number's text without exponent and in at most 38 digits; null from 1e38 upwards.
+
+    If digits must go, the last one that stays is made odd. Rounding to fewer places then gives
+    what it would have given, and a fraction never turns into a whole number. The time is linear,
+    whereas the JVM would take minutes over a million digits or an exponent of many.
+    """
+    mantissa = F.regexp_extract(number, r"[\d.]++", 0)
+    exponent = F.regexp_extract(number, r"[eE]([+-]?+\d++)", 1)
+    far = F.when(exponent == "", 0).when(exponent.startswith("-"), -_FAR_EXPONENT)
+    power = F.coalesce(exponent.try_cast("int"), far, F.lit(_FAR_EXPONENT))
+    digits = F.ltrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
+    fraction = F.length(F.regexp_extract(mantissa, r"\.(\d*+)", 1))
+    n_whole = F.when(digits == "", 0).otherwise(power + F.length(digits) - fraction)
+
+    def spelled(parts: Column) -> Column:
+        n = F.greatest(F.least(parts["n_whole"], F.lit(99)), F.lit(-99)).cast("int")
+        padded = F.concat(F.repeat(F.lit("0"), -n), F.rtrim(parts["digits"], F.lit("0")))
+        last = F.translate(F.substring(padded, DECIMAL_DIGITS, 1), "02468", "13579")
+        cut = F.concat(F.left(padded, F.lit(DECIMAL_DIGITS - 1)), last)
+        kept = F.when(F.length(padded) > DECIMAL_DIGITS, cut).otherwise(padded)
+        whole = F.when(n > 0, F.rpad(kept, n, "0")).otherwise("0")
+        joined = F.concat(whole, F.lit("."), F.substr(kept, F.greatest(n, F.lit(0)) + 1))
+        sign = F.regexp_extract(number, r"\A *+(-?)", 1)
+        return F.when(n <= DECIMAL_DIGITS, F.concat(sign, F.rtrim(joined, F.lit("."))))
+
+    return let(F.struct(digits.alias("digits"), n_whole.alias("n_whole")), spelled)
+
+
+def _shortened(text: Column) -> Column:
+    def shorten(bound: Column) -> Column:
+        return F.when(bound.rlike(_SHORT_NUMBER), bound).when(_spells(bound), plain_decimal(bound))
+
+    return let(text, shorten)
+
+
+def _spells(text: Column, padding: str = SPACES) -> Column:
+    return text.rlike(rf"\A{padding}{_NUMBER}{padding}\z")

@@ -4,7 +4,9 @@ Spark's parsers stop after the first value and ignore what follows, so they acce
 text is therefore parsed as an element of an array, next to a seal. The seal is a hash of the text,
 which the text cannot contain, so it comes out in its place only if the text is exactly one value.
 
-Where an object repeats a member name, the value that holds it cannot be read.
+No depth or length makes a text invalid. The rare text that Spark's variants cannot take as it is
+gets respelled first; see `_respelled`. Where an object repeats a member name, the value that holds
+it cannot be read.
 """
 
 import re
@@ -16,33 +18,44 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docferry.functions.arrays import let, running
 from docferry.functions.columns import ColumnOrName, column
+from docferry.functions.numbers import DECIMAL_DIGITS, plain_decimal
+from docferry.functions.tokens import STRING_TOKEN, bare_tokens, depth_change
 
-PARSER_DEPTH = 1_000
-"""Spark's limit on nesting. A text that comes within three levels of it counts as invalid."""
+VARIANT_DEPTH = 500
+"""A variant holds containers below this level as strings of their JSON text. Spark takes about a
+kilobyte of stack per level, so one deeper variant could bring down every executor that meets it."""
 
-READABLE_DEPTH = 800
-"""Nothing is read from a text nested deeper. Spark takes about a kilobyte of stack per level to
-handle a variant, so one such document could otherwise bring down every executor that meets it."""
+VARIANT_NAME_CHARS = 10_000
+"""A variant holds a longer member name as its SHA-256, since Spark's parser limits names."""
 
 _SEAL = "docferry_seal"
 _LETTERS = re.compile(r'\w*|"\w*"')
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
+_CHECKED = {**_STRICT, "columnNameOfCorruptRecord": "error"}
+
+# A number that a variant would hold as a double, and the next member name after a match.
+_INEXACT = rf"-?+\d(?:[\d.]{{{DECIMAL_DIGITS}}}|[\d.]*+[eE])"
+_NEXT_NAME = rf'\G((?:[^"]++|{STRING_TOKEN}(?!\s*+:))*+)({STRING_TOKEN})\s*+:'
 
 
 def is_json(text: ColumnOrName) -> Column:
-    """Whether the text is valid. Never null."""
+    """Whether the text is valid. Never null. Values are checked and skipped, but never built."""
     text = column(text)
-    # Skipping over an object takes half the time of building it.
-    is_object = text.startswith("{") & parse_members(text, []).isNotNull()
-    return F.coalesce(is_object, F.lit(False)) | parse_json(text).isNotNull()
+    is_object = text.startswith("{") & _members(text, text, []).isNotNull()
+    return F.coalesce(is_object, F.lit(False)) | _is_any_value(text)
 
 
 def parse_json(text: ColumnOrName) -> Column:
     """The text as a variant, or null if it is invalid."""
     text = column(text)
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), _readable(text), F.lit(","), seal.cast("string"), F.lit("]"))
+    sealed = F.concat(F.lit("["), _respelled(text), F.lit(","), seal.cast("string"), F.lit("]"))
     return _checked(
         F.from_json(sealed, "array<variant>", _STRICT),
         lambda pair: F.try_variant_get(F.get(pair, 1), "$", "bigint") == seal,
@@ -54,26 +67,13 @@ def parse_members(text: ColumnOrName, names: Sequence[str]) -> Column:
 
     All other members are checked and skipped, but never built.
     """
-    text = column(text)
-    seal = F.xxhash64(text)
-    sealing = F.concat(F.lit(f'{{"{_SEAL}":'), seal.cast("string"), F.lit("}"))
-    body = _readable(text) if names else text
-    sealed = F.concat(F.lit('{"v":['), sealing, F.lit(","), body, F.lit(","), sealing, F.lit("]}"))
+    return _members(column(text), _respelled(column(text)), names)
 
-    # After an error inside a member Spark reads on. Only a struct has a place to report the error.
-    def schema(member_names: Sequence[str]) -> T.StructType:
-        fields = [T.StructField(name, T.VariantType()) for name in member_names]
-        entry = T.StructType(fields).add(_SEAL, T.LongType())
-        return T.StructType().add("v", T.ArrayType(entry)).add("error", T.StringType())
 
-    def intact(parsed: Column) -> Column:
-        seals = parsed["v"][_SEAL]
-        return parsed["error"].isNull() & (F.get(seals, 0) == seal) & (F.get(seals, 2) == seal)
-
-    # Spark would take two names that differ only in case for one.
-    numbered = schema([f"m{n}" for n in range(len(names))])
-    parsed = F.from_json(sealed, schema(names), {**_STRICT, "columnNameOfCorruptRecord": "error"})
-    return _checked(parsed.cast(numbered), intact)["v"][1]
+def unescaped(string_tokens: Column) -> Column:
+    """The strings that an array of JSON string tokens stands for."""
+    listed = F.concat(F.lit("["), F.array_join(string_tokens, ","), F.lit("]"))
+    return F.from_json(listed, "array<string>", _STRICT)
 
 
 def may_spell(text: ColumnOrName, literals: Sequence[str]) -> Column:
@@ -90,15 +90,73 @@ def may_have_member(text: ColumnOrName, names: Sequence[str]) -> Column:
     return may_spell(text, [f'"{name}"' for name in names])
 
 
-def _readable(text: Column) -> Column:
-    """The text, or null if it is nested too deep. Only texts with many brackets are looked into."""
+def _members(text: Column, body: Column, names: Sequence[str]) -> Column:
+    seal, seal_name = F.xxhash64(text), _SEAL + "_" * max(map(len, names), default=0)
+    sealing = F.concat(F.lit(f'{{"{seal_name}":'), seal.cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"v":['), sealing, F.lit(","), body, F.lit(","), sealing, F.lit("]}"))
+
+    # After an error inside a member Spark reads on. Only a struct has a place to report the error.
+    def schema(member_names: Sequence[str]) -> T.StructType:
+        fields = [T.StructField(name, T.VariantType()) for name in member_names]
+        entry = T.StructType(fields).add(seal_name, T.StringType())
+        return T.StructType().add("v", T.ArrayType(entry)).add("error", T.StringType())
+
+    def intact(parsed: Column) -> Column:
+        first, last = (F.get(parsed["v"][seal_name], at) == seal.cast("string") for at in (0, 2))
+        return parsed["error"].isNull() & first & last
+
+    # Spark would take two names that differ only in case for one.
+    numbered = schema([f"m{n}" for n in range(len(names))])
+    return _checked(F.from_json(sealed, schema(names), _CHECKED).cast(numbered), intact)["v"][1]
+
+
+def _is_any_value(text: Column) -> Column:
+    """Only a single value can stand both for a member and for the elements of an array."""
+    # Long names are checked as values, whose length the parser does not limit.
+    is_long = F.octet_length(text) > VARIANT_NAME_CHARS
+    body = F.when(is_long, F.regexp_replace(text, _NEXT_NAME, '$1"":$2,"":')).otherwise(text)
+    seal = F.xxhash64(text).cast("string")
+    parts = F.lit('{"a":'), body, F.lit(',"b":['), body, F.lit(f'],"{_SEAL}":'), seal, F.lit("}")
+    parsed = F.from_json(F.concat(*parts), f"{_SEAL} string, error string", _CHECKED)
+    return let(parsed, lambda found: found["error"].isNull() & found[_SEAL].eqNullSafe(seal)) & (
+        text.isNotNull()
+    )
+
+
+def _respelled(text: Column) -> Column:
+    """The text, or if it is deep, long or has numbers that would be rounded, a safe spelling of it.
+
+    Containers below `VARIANT_DEPTH` become strings and overlong names become digests. Numbers with
+    an exponent or many digits become plain decimals, unless they are too large or small for one.
+    """
+
+    def respell(token: Column, depth: Column) -> Column:
+        escaped = F.regexp_replace(F.regexp_replace(token, r'"\s++:\z', '":'), r'["\\]', r"\\$0")
+        is_sizeable = F.abs(token.try_cast("double")) >= 1e-18
+        long_name = token.endswith(":") & (F.length(token) > VARIANT_NAME_CHARS)
+        return (
+            F.when((depth == VARIANT_DEPTH + 1) & token.isin("[", "{"), F.concat(F.lit('"'), token))
+            .when((depth == VARIANT_DEPTH) & token.isin("]", "}"), F.concat(token, F.lit('"')))
+            .when(depth > VARIANT_DEPTH, escaped)
+            .when(long_name, F.concat(F.lit('"'), F.sha2(token, 256), F.lit('":')))
+            .when(token.rlike(rf"\A{_INEXACT}") & is_sizeable, plain_decimal(token))
+        )
+
+    def rejoin(found: Column) -> Column:
+        depths = running(found, F.lit(0), lambda depth, token: depth + depth_change(token))
+        respelled = F.zip_with(found, depths, lambda t, depth: F.coalesce(respell(t, depth), t))
+        return F.array_join(respelled, "")
+
+    # Within this many more levels, the default limit of Spark's parser is ours.
+    spare = 1_000 - VARIANT_DEPTH
+    probe = F.json_array_length(F.concat(F.lit("[" * spare), text, F.lit("]" * spare)))
+    n_brackets = F.octet_length(text) - F.octet_length(
+        F.replace(F.replace(text, F.lit("{")), F.lit("["))
+    )
     size = F.octet_length(text)
-    n_brackets = size - F.octet_length(F.replace(F.replace(text, F.lit("{")), F.lit("[")))
-    # Within this many more levels, the parser's own limit is ours.
-    spare = PARSER_DEPTH - READABLE_DEPTH
-    nested = F.json_array_length(F.concat(F.lit("[" * spare), text, F.lit("]" * spare)))
-    shallow = (size <= 2 * READABLE_DEPTH) | (n_brackets <= READABLE_DEPTH) | nested.isNotNull()
-    return F.when(shallow, text)
+    is_large = (size > VARIANT_NAME_CHARS) | (size > 2 * VARIANT_DEPTH) & (n_brackets > VARIANT_DEPTH)
+    is_unusual = is_large & probe.isNull() | text.rlike(rf"(?:\A|[:,\[])\s*+{_INEXACT}")
+    return F.when(~is_unusual, text).when(_is_any_value(text), let(bare_tokens(text), rejoin))
 
 
 def _checked(value: Column, test: Callable[[Column], Column]) -> Column:

@@ -5,7 +5,10 @@ collections is every column. Here each path takes the type of most of its values
 documents that do not fit keep their body beside the typed columns.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -13,53 +16,67 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docferry.functions.json import convert, elements, member, members, text_kind, value_kind
+from docferry.functions.json import convert, elements, member, members, text_kind
+from docferry.functions.parsing import is_json, unescaped
+from docferry.functions.tokens import STEP, values_with_paths
 from docferry.operators.collections import collection_filter
 from docferry.operators.extraction import parse_documents
-from docferry.plans.once import evaluate_once
 from docferry.plans.sizes import spread
 
-MAX_PATHS = 2_000
-MAX_DEPTH = 8
 UNFIT = "unfit_content"
 
 _KINDS = ("object", "array", "number", "boolean", "date", "string")
-_PLAIN_NUMBER = r"\A *+[+-]?(\d{1,38})(?:\.(\d{0,38}?)0*+)? *+\z"
+_PLAIN_NUMBER = r'\A"? *+[+-]?(\d{1,38})(?:\.(\d{0,38}?)0*+)? *+"?\z'
+_DATE = r'\A"((?!0000)\d{4}-\d\d-\d\d)"\z'
 
 Path = tuple[str | None, ...]
 """Member names from the root down, with None for the elements of an array."""
 
+Children = dict[Path, dict[str | None, Row]]
+"""For each path, the summaries of what lies directly below it, commonest first."""
 
-def infer_schema(docs: DataFrame, max_depth: int = MAX_DEPTH) -> T.StructType:
-    """The schema of the bodies that are objects, from one aggregation per level of nesting.
 
-    Values below `max_depth` stay variants. Members are sorted by falling frequency, then by name.
+@dataclass(frozen=True)
+class TableShape:
+    """How much structure becomes columns. No limit loses a value or fails the job."""
+
+    max_depth: int = 8
+    """Values below this level stay variants."""
+
+    max_members: int = 256
+    """An object with more names is being used as a map, and stays a variant. At the top level the
+    commonest become columns, and a document with any other is unfit."""
+
+    max_paths: int = 20_000
+    """Only this many of the commonest paths are considered, which bounds the driver's memory."""
+
+
+def infer_schema(docs: DataFrame, shape: TableShape = TableShape()) -> T.StructType:
+    """The schema of the bodies that are objects, from one pass over all of them.
+
+    Members are sorted by falling frequency, then by name.
     """
-    objects = parse_documents(docs.where(text_kind("content") == "object"))
-    values = objects.select(F.array().cast("array<string>"), "doc").toDF("path", "value")
-    found: dict[Path, Row] = {}
-    for _ in range(max_depth):
-        values = _next_level(values)
-        level = _summarize(values).take(MAX_PATHS + 1)
-        found.update((tuple(row["path"]), row) for row in level)
-        if len(found) > MAX_PATHS:
-            raise ValueError(
-                f"The documents have more than {MAX_PATHS} paths, too many for a table. "
-                "Name the fields you need with documents_to_rows."
-            )
-        if not any(_commonest_kind(row) in ("object", "array") for row in level):
-            break
-    return _struct_at((), found)
-
-
-def documents_to_inferred_table(docs: DataFrame, collection: str | None = None) -> DataFrame:
-    """One typed row per document, with a column for every member that any of them has.
-
-    No value is dropped: `unfit_content` holds the body of each document that is no JSON object or
-    has a value that its column cannot take, and is null for all others.
+    objects = docs.where((text_kind("content") == "object") & is_json("content"))
+    values = objects.select(F.inline(values_with_paths("content")))
+    depth = F.length("path") - F.length(F.replace("path", F.lit(STEP)))
+    summaries = _summarize(values.where(depth.between(1, shape.max_depth)))
+    children: Children = defaultdict(dict)
+    for row in summaries.orderBy(F.desc("n_values"), "steps").take(shape.max_paths):
+        *parent, name = (None if step == "[]" else step[1:] for step in row["steps"])
+        children[tuple(parent)][name] = row
+    return _struct_at((), children, shape)
+
+
+def documents_to_inferred_table(
+    docs: DataFrame, collection: str | None = None, shape: TableShape = TableShape()
+) -> DataFrame:
+    """One typed row per document, with a column for each top-level member.
+
+    `unfit_content` holds the body of each document that is no JSON object, or has a value that has
+    no column or that its column cannot hold exactly. It is null for all others.
     """
     docs = spread(collection_filter(docs, collection).select("uri", "content"))
-    schema = infer_schema(docs)
+    schema = infer_schema(docs, shape)
     doc = F.col("doc")
     names = _distinct_names(schema.names, taken=["uri", UNFIT])
     fits = members(doc).isNotNull() & _fits(doc, schema)
@@ -70,53 +87,46 @@ def documents_to_inferred_table(docs: DataFrame, collection: str | None = None)
     )
 
 
-def _next_level(values: DataFrame) -> DataFrame:
-    value = F.col("value")
-    no_name = F.lit(None).cast("string").alias("key")
-    items = F.transform(elements(value), lambda item: F.struct(no_name, item.alias("value")))
-    children = values.select("path", F.inline(F.coalesce(F.map_entries(members(value)), items)))
-    return children.select(F.concat("path", F.array("key")).alias("path"), "value")
-
-
 def _summarize(values: DataFrame) -> DataFrame:
     """Per path: how many values are of each kind, and how many digits its numbers need."""
-    value, kind, text = F.col("value"), F.col("kind"), F.col("text")
-    values = evaluate_once(values, "kind", value_kind(value)).withColumn(
-        "text", F.when(kind.isin("number", "string"), F.try_variant_get(value, "$", "string"))
-    )
-    is_date = (kind == "string") & convert(value, "date").isNotNull()
-    whole, fraction = (F.length(F.regexp_extract(text, _PLAIN_NUMBER, group)) for group in (1, 2))
+    token, kind = F.col("token"), F.col("kind")
+    is_date = F.regexp_extract(token, _DATE, 1).try_cast("date").isNotNull()
+    whole, fraction = (F.length(F.regexp_extract(token, _PLAIN_NUMBER, group)) for group in (1, 2))
     described = values.select(
         "path",
-        F.when(is_date, "date").otherwise(kind).alias("kind"),
+        F.when(is_date, "date").otherwise(text_kind(token)).alias("kind"),
         whole.alias("whole"),
         fraction.alias("scale"),
     )
-    return described.groupBy("path").agg(
-        F.count("*").alias("n_values"),
-        *(F.count_if(kind == name).alias(name) for name in _KINDS),
+    counts = described.groupBy(*described.columns).count()
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    raw_steps = F.split(F.substr("path", F.lit(2)), STEP)
+    steps = unescaped(F.transform(raw_steps, lambda step: F.concat(F.lit('"'), step, F.lit('"'))))
+    return counts.groupBy(steps.alias("steps")).agg(
+        F.sum("count").alias("n_values"),
+        *(total(kind == name).alias(name) for name in _KINDS),
         F.max("whole").alias("whole"),
         F.max("scale").alias("scale"),
-        F.bool_or((kind == "number") & (F.col("whole") == 0)).alias("needs_double"),
+        total((kind == "number") & (F.col("whole") == 0)).alias("n_scientific"),
     )
 
 
-def _commonest_kind(summary: Row) -> str:
-    commonest = max(_KINDS, key=lambda kind: summary[kind])
-    return commonest if summary[commonest] else "string"
-
-
-def _type_at(path: Path, found: dict[Path, Row]) -> T.DataType:
-    if path not in found:
+def _type_at(path: Path, children: Children, shape: TableShape) -> T.DataType:
+    summary = children[path[:-1]].get(path[-1])
+    if summary is None:
         return T.VariantType()
-    summary = found[path]
-    match _commonest_kind(summary):
+    commonest = max(_KINDS, key=lambda kind: summary[kind])
+    match commonest if summary[commonest] else "string":
         case "object":
-            struct = _struct_at(path, found)
-            clash = len({name.lower() for name in struct.names}) < len(struct)
-            return struct if struct.fields and not clash else T.VariantType()
+            names = [name for name in children[path] if name is not None]
+            clash = len({name.lower() for name in names}) < len(names)
+            is_record = 0 < len(names) <= shape.max_members and not clash
+            return _struct_at(path, children, shape) if is_record else T.VariantType()
         case "array":
-            return T.ArrayType(_type_at((*path, None), found))
+            return T.ArrayType(_type_at((*path, None), children, shape))
         case "number":
             return _number_type(summary)
         case "boolean":
@@ -126,33 +136,46 @@ def _type_at(path: Path, found: dict[Path, Row]) -> T.DataType:
     return T.StringType()
 
 
-def _struct_at(path: Path, found: dict[Path, Row]) -> T.StructType:
-    children = [child for child in found if child[:-1] == path and child[-1] is not None]
-    children.sort(key=lambda child: (-found[child]["n_values"], child))
-    return T.StructType([T.StructField(child[-1], _type_at(child, found)) for child in children])
+def _struct_at(path: Path, children: Children, shape: TableShape) -> T.StructType:
+    names = [name for name in children[path] if name is not None][: shape.max_members]
+    return T.StructType([T.StructField(n, _type_at((*path, n), children, shape)) for n in names])
 
 
 def _number_type(summary: Row) -> T.DataType:
-    digits = summary["whole"] + summary["scale"]
-    if summary["needs_double"] or digits > 38:
+    if 2 * summary["n_scientific"] > summary["number"]:
         return T.DoubleType()
+    digits = summary["whole"] + summary["scale"]
     if summary["scale"] == 0 and digits <= 18:
         return T.LongType()
-    return T.DecimalType(18 if digits <= 18 else 38, summary["scale"])
+    # Where both do not fit, the decimal places give way as far as half of the digits.
+    scale = min(summary["scale"], max(38 - summary["whole"], 19))
+    return T.DecimalType(18 if digits <= 18 else 38, scale)
 
 
 def _fits(value: Column, data_type: T.DataType) -> Column:
-    """Whether the value, and everything in it, converts to the type. Never null."""
+    """Whether the value, and everything in it, converts to the type without loss. Never null."""
     match data_type:
         case T.StructType():
+            known = F.from_json(F.lit(json.dumps(data_type.names)), "array<string>")
+            no_others = F.size(F.array_except(F.map_keys(members(value)), known)) == 0
             inner = (_fits(member(value, [f.name]), f.dataType) for f in data_type)
-            converts = reduce(and_, inner, members(value).isNotNull())
+            converts = reduce(and_, inner, members(value).isNotNull() & no_others)
         case T.ArrayType(elementType=element_type):
-            every = F.forall(elements(value), lambda item: _fits(item, element_type))
-            converts = F.coalesce(every, F.lit(False))
+            converts = F.forall(elements(value), lambda item: _fits(item, element_type))
+        case T.FractionalType():
+            converts = _is_exact(value, convert(value, data_type))
         case _:
             converts = convert(value, data_type).isNotNull()
-    return value.isNull() | F.is_variant_null(value) | converts
+    return value.isNull() | F.is_variant_null(value) | F.coalesce(converts, F.lit(False))
+
+
+def _is_exact(value: Column, converted: Column) -> Column:
+    """Whether both are spelled with the same significant digits."""
+
+    def digits(text: Column) -> Column:
+        return F.btrim(F.replace(F.regexp_extract(text, r"[\d.]++", 0), F.lit(".")), F.lit("0"))
+
+    return digits(F.try_variant_get(value, "$", "string")) == digits(converted.cast("string"))
 
 
 def _distinct_names(names: Iterable[str], taken: Iterable[str]) -> list[str]:

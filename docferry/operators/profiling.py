@@ -3,29 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.json import (
+from docferry.functions.json import text_kind
+from docferry.functions.parsing import is_json, unescaped
+from docferry.functions.tokens import (
     NUMBER_TOKEN,
+    STEP,
     STRING_BODY,
     STRING_TOKEN,
-    depth_change,
-    elements,
-    members,
-    tokens,
-    value_kind,
+    values_with_paths,
 )
-from docferry.functions.parsing import is_json, parse_json
 from docferry.plans.sizes import spread
 
 # The next string value or number, after whatever punctuation and member names come before it.
 _NEXT_SCALAR = rf'\G((?:[^"\d-]++|{STRING_TOKEN}\s*+:)*+)(?:("){STRING_BODY}"|{NUMBER_TOKEN})'
-_LEVEL = "array<struct<path:string,value:variant>>"
-_WALK = f"struct<level:{_LEVEL},seen:array<string>>"
 
 
 def json_path_profile(docs: DataFrame) -> DataFrame:
     """For each `json_path` and `json_kind`, its `n_values` and the `n_docs` that have one.
 
-    `$` is the whole body, `.name` a member and `[]` an element. Unreadable bodies are skipped.
+    `$` is the whole body, `.name` a member and `[]` an element. Every valid body is walked to its
+    full depth, and the others are skipped.
 
     Most documents differ only in their strings and numbers. Blanking those leaves a skeleton, and
     each distinct skeleton is walked once on behalf of all documents that share it.
@@ -37,7 +34,7 @@ def json_path_profile(docs: DataFrame) -> DataFrame:
     # Every value is counted towards `n_values`, and every distinct one again towards `n_docs`.
     seen = F.col("seen")
     entries = (
-        shapes.select("count", _walk(F.col("skeleton")).alias("seen"))
+        shapes.select("count", F.transform(values_with_paths("skeleton"), _entry).alias("seen"))
         .select("count", F.posexplode(F.array(seen, F.array_distinct(seen))).alias("once", "seen"))
         .select("count", "once", F.explode(seen).alias("entry"))
     )
@@ -52,37 +49,8 @@ def json_path_profile(docs: DataFrame) -> DataFrame:
     )
 
 
-def _walk(text: Column) -> Column:
-    """`kind path` for every value of a JSON text, gathered level by level."""
-
-    def descend(walk: Column, _: Column) -> Column:
-        level = walk["level"]
-        here = F.transform(level, lambda n: F.concat_ws(" ", value_kind(n["value"]), n["path"]))
-        below = F.flatten(F.transform(level, _children))
-        return F.struct(below, F.concat(walk["seen"], here)).cast(_WALK)
-
-    root = F.filter(F.array(parse_json(text)), lambda value: value.isNotNull())
-    start = F.struct(F.transform(root, lambda value: F.struct(F.lit("$"), value)), F.array())
-    levels = F.sequence(F.lit(0), _depth(text))
-    return F.aggregate(levels, start.cast(_WALK), descend, lambda walk: walk["seen"])
-
-
-def _depth(text: Column) -> Column:
-    """The most brackets that are open at once."""
-
-    def step(depths: Column, token: Column) -> Column:
-        now = depths[0] + depth_change(token)
-        return F.array(now, F.greatest(depths[1], now))
-
-    return F.aggregate(tokens(text), F.lit([0, 0]), step)[1]
-
-
-def _children(node: Column) -> Column:
-    path, value = node["path"], node["value"]
-    of_object = F.transform(
-        F.map_entries(members(value)),
-        lambda entry: F.struct(F.concat(path, F.lit("."), entry["key"]), entry["value"]),
-    )
-    item_path = F.concat(path, F.lit("[]"))
-    of_array = F.transform(elements(value), lambda item: F.struct(item_path, item))
-    return F.coalesce(of_object.cast(_LEVEL), of_array.cast(_LEVEL), F.array().cast(_LEVEL))
+def _entry(value: Column) -> Column:
+    raw = F.replace(value["path"], F.lit(STEP))
+    spelled = unescaped(F.array(F.concat(F.lit('"'), raw, F.lit('"'))))[0]
+    path = F.when(raw.contains("\\"), spelled).otherwise(raw)
+    return F.concat(text_kind(value["token"]), F.lit(" $"), path)

@@ -10,8 +10,9 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.json import STRING_TOKEN, depth_change, tokens
-from docferry.functions.parsing import parse_members
+from docferry.functions.json import text_kind
+from docferry.functions.parsing import is_json, unescaped
+from docferry.functions.tokens import STRING_TOKEN, depth_change, tokens
 from docferry.plans.once import evaluate_once
 from docferry.plans.sizes import spread
 
@@ -57,21 +58,23 @@ def transform_documents(
 
 def _split_members(docs: DataFrame) -> DataFrame:
     """Add an object's member `_names` and, in the same order, their `_texts` as they stand."""
-    is_object = parse_members("content", []).isNotNull()
-    named = evaluate_once(docs, "_names", F.when(is_object, F.json_object_keys("content")))
-    cut_short = F.array_size("_texts") < F.array_size("_names")
-    return named.withColumn("_texts", _shallow_member_texts()).withColumn(
-        "_texts", F.when(cut_short, _member_texts()).otherwise(F.col("_texts"))
-    )
+    is_object = (text_kind("content") == "object") & is_json("content")
+    shallow = evaluate_once(docs, "_texts", F.when(is_object, _shallow_member_texts()))
+    cut_short = F.try_element_at("_texts", F.lit(-1)) == ""
+    texts = F.when(cut_short, _member_texts()).otherwise(F.col("_texts"))
+    split = evaluate_once(shallow, "_texts", texts)
+    names = F.transform("_texts", lambda text: F.regexp_extract(text, STRING_TOKEN, 0))
+    return evaluate_once(split, "_names", unescaped(names))
 
 
 def _shallow_member_texts() -> Column:
-    """A valid object's members, up to the first whose value is nested unusually deep."""
+    """A valid object's members. The first that is nested unusually deep gives a last, empty text."""
     # A regular expression cannot recurse, so it is written out once per level.
     opening = rf'[\[{{](?:[^"\[\]{{}}]++|{STRING_TOKEN}|'
     container = opening * _USUAL_DEPTH + "(?!)" + r")*+[\]}]" * _USUAL_DEPTH
     member = rf'{STRING_TOKEN}(?:[^,"\[\]{{}}]++|{STRING_TOKEN}|{container})++'
-    return F.regexp_extract_all("content", F.lit(rf"\G\s*+[{{,]\s*+({member})(?=[,}}])"), 1)
+    next_member = rf'\G\s*+[{{,]\s*+(?:({member})(?=[,}}])|(?s)".*+)'
+    return F.regexp_extract_all("content", F.lit(next_member), 1)
 
 
 def _member_texts() -> Column:

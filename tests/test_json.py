@@ -15,6 +15,9 @@ from docferry.operators.extraction import (
     query_documents,
 )
 from docferry.operators.profiling import json_path_profile
+from docferry.operators.rewriting import transform_documents
+from docferry.operators.search import Search, word_query
+from docferry.sources.sinks import save_keyed_documents
 from tests.awkward_tables import NOT_JSON, ODD_JSON
 from tests.support import by_key, documents, frame, is_strict_json, plan_of, tuples
 
@@ -84,6 +87,9 @@ def test_validity_agrees_with_another_parser(spark, texts):
                 "9223372036854775807": 2**63 - 1,
                 "9223372036854775808": None,
                 "12345678901234567.5": None,
+                "9.223372036854775807e18": 2**63 - 1,
+                f"3.{'0' * 50}": 3,
+                f"3.{'0' * 50}1": None,
             },
         ),
         (
@@ -96,9 +102,15 @@ def test_validity_agrees_with_another_parser(spark, texts):
                 '"1e-99999999"': Decimal("0.00"),
                 "1e400": None,
                 f'"{"1" * 2_000_000}"': None,
+                f'"{"0" * 2_000}1.{"5" * 2_000_000}"': Decimal("1.56"),
+                "1234567890123456.78e0": Decimal("1234567890123456.78"),
+                "-12345678901234567855E-4": Decimal("-1234567890123456.79"),
+                f"0.004{'9' * 1_001}": Decimal("0.00"),
+                "0e99999999999": Decimal("0.00"),
                 '"1,200.00"': None,
             },
         ),
+        ("double", {f"0.{'3' * 1_001}": 1 / 3, f'"0.{"3" * 1_001}"': 1 / 3, "1.5e-300": 1.5e-300}),
         ("double", {"0.1": 0.1, '".5e1"': 5.0, '"NaN"': None, '"1d"': None, "1e999": None}),
         (
             "date",
@@ -156,13 +168,41 @@ def test_describing_never_fails(spark):
     ]
 
 
-@pytest.mark.parametrize(("depth", "readable"), [(800, True), (801, False), (995, False)])
-def test_deep_bodies_never_overflow_the_stack(spark, depth, readable):
-    docs = documents(spark, {"d": '{"n":1,"a":' * depth + "1" + "}" * depth})
-    rows = documents_to_rows(docs, {"n": "int", "a": "double"})
-    assert tuples(rows) == [("d", 1 if readable else None, None)]
-    assert json_path_profile(docs).count() == (2 * depth + 1 if readable else 0)
-    assert docs.select(is_json("content")).first()[0]
+@pytest.mark.parametrize("depth", [499, 500, 501, 801, 5_000])
+def test_deep_bodies_are_read_without_overflowing_the_stack(spark, depth):
+    docs = documents(spark, {"d": '{"n":1,"a\\"" :' * depth + '"x\\\\"' + "}" * depth})
+    rows = documents_to_rows(docs, {"n": "int", 'a"': "double"})
+    assert tuples(rows) == [("d", 1, None)]
+    assert json_path_profile(docs).count() == 2 * depth + 1
+    assert tuples(describe_documents(docs)) == [("d", "object", 2, None)]
+
+
+@pytest.mark.parametrize(
+    ("extra", "n_paths"),
+    [
+        (lambda: '"x":' + "[" * 5_000 + '"Needle"' + "]" * 5_000, 5_001),
+        (lambda: f'"x":{"7" * 1_001},"y":"needle"', 2),
+        (lambda: f'"{"n" * 60_000}":"needle"', 1),
+        (lambda: f'"x":"{"a" * 21_000_000} needle"', 1),
+        (lambda: '"docferry_seal":"needle"', 1),
+    ],
+    ids=["deep", "long number", "long name", "long string", "named like the seal"],
+)
+def test_no_size_makes_a_body_invalid(spark, target, extra, n_paths):
+    body = f'{{{extra()},"total":5,"type":"t"}}'
+    pairs = documents(spark, {"object": body, "array": f"[{body}]", "cut": body[:-1]})
+    assert save_keyed_documents(pairs, "uri", "content", target, quarantine=True) == (2, 1)
+    assert by_key(describe_documents(pairs), "uri", "json_kind") == {
+        "object": "object",
+        "array": "array",
+        "cut": "invalid",
+    }
+    totals = by_key(documents_to_rows(pairs, {"total": "int"}), "uri", "total")
+    assert totals == {"object": 5, "array": None, "cut": None}
+    assert tuples(word_query(pairs, Search.of("needle"))) == [("array", 1), ("object", 1)]
+    assert json_path_profile(pairs.where("uri = 'object'")).count() == n_paths + 3
+    edited = transform_documents(pairs.where("uri = 'object'"), drop=["total"])
+    assert edited.first().content == body.replace(',"total":5', "")
 
 
 def test_many_brackets_side_by_side_are_not_deep(spark):
@@ -178,7 +218,7 @@ def test_invalid_bodies_match_not_even_a_negative_condition(spark):
 def test_conditions_do_not_parse_again(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/doc_store.parquet")
     matching = query_documents(docs, {"a": "boolean", "b": "int"}, "a AND b > 1")
-    assert plan_of(matching).count("from_json") == 1
+    assert plan_of(matching).count("from_json(StructField(v,") == 1
 
 
 def test_a_repeated_member_name_does_not_stop_a_load(spark):
