@@ -84,7 +84,7 @@ def _forward_backward(scores: np.ndarray, bounds: np.ndarray, transitions: np.nd
     """The odds of label 1 from each position's own score, from those before it and those after."""
     odds, weights = np.exp(np.clip(scores, -_MAX_SCORE, _MAX_SCORE)), np.exp(transitions)
     forward = _messages(odds, _firsts(bounds), weights)
-    backward = _messages(odds[::-1], _firsts(bounds[-1] - bounds), weights.T)[::-1]
+    backward = _messages(odds[::-1], _firsts(bounds[-1] - bounds[::-1]), weights.T)[::-1]
     return odds, forward, backward
 
 
