@@ -27,8 +27,8 @@ VARIANT_DEPTH = 500
 """A variant holds containers below this level as strings of their JSON text. Spark takes about a
 kilobyte of stack per level, so one deeper variant could bring down every executor that meets it."""
 
-VARIANT_NAME_CHARS = 10_000
-"""A variant holds a longer member name as its SHA-256, since Spark's parser limits names."""
+VARIANT_NAME_CHARS = 50_000
+"""Spark's parser refuses a longer member name, so a variant holds its SHA-256 instead."""
 
 _SEAL = "docferry_seal"
 _LETTERS = re.compile(r'\w*|"\w*"')
@@ -133,7 +133,7 @@ def _respelled(text: Column) -> Column:
     def respell(token: Column, depth: Column) -> Column:
         escaped = F.regexp_replace(F.regexp_replace(token, r'"\s++:\z', '":'), r'["\\]', r"\\$0")
         is_sizeable = F.abs(token.try_cast("double")) >= 1e-18
-        long_name = token.endswith(":") & (F.length(token) > VARIANT_NAME_CHARS)
+        long_name = token.endswith(":") & (F.octet_length(token) > VARIANT_NAME_CHARS)
         return (
             F.when((depth == VARIANT_DEPTH + 1) & token.isin("[", "{"), F.concat(F.lit('"'), token))
             .when((depth == VARIANT_DEPTH) & token.isin("]", "}"), F.concat(token, F.lit('"')))
@@ -150,12 +150,11 @@ def _respelled(text: Column) -> Column:
     # Within this many more levels, the default limit of Spark's parser is ours.
     spare = 1_000 - VARIANT_DEPTH
     probe = F.json_array_length(F.concat(F.lit("[" * spare), text, F.lit("]" * spare)))
-    n_brackets = F.octet_length(text) - F.octet_length(
-        F.replace(F.replace(text, F.lit("{")), F.lit("["))
-    )
     size = F.octet_length(text)
-    is_large = (size > VARIANT_NAME_CHARS) | (size > 2 * VARIANT_DEPTH) & (n_brackets > VARIANT_DEPTH)
-    is_unusual = is_large & probe.isNull() | text.rlike(rf"(?:\A|[:,\[])\s*+{_INEXACT}")
+    n_brackets = size - F.octet_length(F.replace(F.replace(text, F.lit("{")), F.lit("[")))
+    may_be_deep = (size > 2 * VARIANT_DEPTH) & (n_brackets > VARIANT_DEPTH)
+    is_too_large = ((size > VARIANT_NAME_CHARS) | may_be_deep) & probe.isNull()
+    is_unusual = is_too_large | text.rlike(rf"(?:\A|[:,\[])\s*+{_INEXACT}")
     return F.when(~is_unusual, text).when(_is_any_value(text), let(bare_tokens(text), rejoin))
 
 

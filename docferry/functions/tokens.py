@@ -51,7 +51,8 @@ def values_with_paths(text: ColumnOrName) -> Column:
 
     def value(token: Column, after: Column) -> Column:
         entered = F.when(token == "{", 1).when(token == "[", 3).otherwise(0)
-        found = F.struct(F.left(after, F.length(after) - entered).alias("path"), token.alias("token"))
+        path = F.left(after, F.length(after) - entered)
+        found = F.struct(path.alias("path"), token.alias("token"))
         return F.when(~token.endswith(":") & ~token.isin("]", "}"), found)
 
     def walk(found: Column) -> Column:

@@ -68,7 +68,7 @@ def _split_members(docs: DataFrame) -> DataFrame:
 
 
 def _shallow_member_texts() -> Column:
-    """A valid object's members. The first that is nested unusually deep gives a last, empty text."""
+    """A valid object's members, ending in an empty text at one that is nested unusually deep."""
     # A regular expression cannot recurse, so it is written out once per level.
     opening = rf'[\[{{](?:[^"\[\]{{}}]++|{STRING_TOKEN}|'
     container = opening * _USUAL_DEPTH + "(?!)" + r")*+[\]}]" * _USUAL_DEPTH
