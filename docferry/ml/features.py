@@ -9,26 +9,27 @@ from pyspark.sql import types as T
 
 from docferry.functions.columns import ColumnOrName, column
 from docferry.functions.encoding import typed_json
-from docferry.functions.numbers import WHITE_SPACE, finite, to_double
+from docferry.functions.numbers import SPACES, finite, to_double
 
 # The default seed of splits and forests, and the default shares of training and test rows.
 SEED = 5043
 SPLIT_WEIGHTS = (0.7, 0.3)
 
-MAX_CLASSES = 10_000
-
 TRAIN = "train"
 TEST = "test"
 
 
-def cast_to_double(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn the columns into doubles under their own names; what is not a number becomes null."""
+def cast_to_double(rows: DataFrame, columns: Sequence[str], padding: str = SPACES) -> DataFrame:
+    """Turn the columns into doubles under their own names; what is not a number becomes null.
+
+    `padding` is a pattern for what may surround a number: by default, spaces only.
+    """
     types = {field.name.lower(): field.dataType for field in rows.schema}
 
     def as_double(name: str) -> Column:
         match types.get(name.lower()):
             case T.StringType():
-                return to_double(column(name), WHITE_SPACE)
+                return to_double(column(name), padding)
             case T.FloatType() | T.DoubleType():
                 return finite(column(name).cast("double"))
         return column(name).cast("double")
@@ -91,9 +92,7 @@ def assemble_features(
 def class_counts(rows: DataFrame, label: str) -> dict[str, int]:
     """The rows per non-null class, as text, by falling frequency and then by that text."""
     text = column(label).cast("string")
-    counts = rows.where(text.isNotNull()).groupBy(text).count().take(MAX_CLASSES + 1)
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values, so it is no class column")
+    counts = rows.where(text.isNotNull()).groupBy(text).count().collect()
     return dict(sorted(counts, key=lambda row: (-row[1], row[0])))
 
 

@@ -19,6 +19,8 @@ from docferry.plans.windows import row_number, sliced_window
 BM25_SATURATION = 1.2
 BM25_LENGTH_WEIGHT = 0.75
 
+_OPERATORS = {"AND": "&", "OR": "|", "NOT": "!"}
+
 
 class Search:
     """A document matches if it holds a term of every clause and none of the excluded terms."""
@@ -33,16 +35,24 @@ class Search:
 
     @classmethod
     def of(cls, text: str) -> "Search":
-        """Read a search box: `certified freight OR tools "cold chain" -retired`."""
+        """Read a search box: `certified freight OR tools "cold chain" -retired NOT broken`.
+
+        `OR` binds its two neighbours. Brackets, and operators that lack a term, are refused.
+        """
         clauses: list[list[str]] = []
         excluded: list[str] = []
+        if re.search(r'[()"]', re.sub(r'"[^"]*"', "", text)):
+            raise ValueError(f"A search takes no brackets and no unpaired quotation mark: {text!r}")
         tokens = re.findall(r'-?"[^"]*"|\S+', text)
+        shape = "".join(_OPERATORS.get(t, "-" if t.startswith("-") else "t") for t in tokens)
+        if not re.fullmatch(r"(?!&)(&?(t(\|t)*|!t|-))*", shape):
+            raise ValueError(f"Each AND, OR and NOT needs its terms, and OR wanted ones: {text!r}")
         for before, token in zip(["", *tokens], tokens):
-            if token.startswith("-"):
+            if token.startswith("-") or before == "NOT":
                 excluded.append(token)
-            elif token in ("AND", "OR"):
+            elif token in _OPERATORS:
                 continue
-            elif before == "OR" and clauses:
+            elif before == "OR":
                 clauses[-1].append(token)
             else:
                 clauses.append([token])

@@ -4,6 +4,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docferry.functions.numbers import WHITE_SPACE
 from docferry.jobs import credit
 from docferry.ml import evaluation, features
 from docferry.ml.credit import (
@@ -33,7 +34,8 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_to_double(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings with their features and class as doubles, null where there is no number."""
-    return features.cast_to_double(read_table(spark, data_dir, RATINGS), [*FEATURES, LABEL])
+    ratings = read_table(spark, data_dir, RATINGS)
+    return features.cast_to_double(ratings, [*FEATURES, LABEL], padding=WHITE_SPACE)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from docferry.ml.credit import FEATURES, LABEL
 from docferry.queries.sql_fragments import number
 
 
-def _double(name: str) -> str:
-    value = number(rf"regexp_replace({name}::VARCHAR, '^\s+|\s+$', '', 'g')", "DOUBLE")
+def _double(name: str, padding: str = " ") -> str:
+    value = number(f"regexp_replace({name}::VARCHAR, '^{padding}+|{padding}+$', '', 'g')", "DOUBLE")
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
@@ -23,10 +23,9 @@ FROM credit_ratings
 QUALIFY row_no <= 20
 """
 
-CAST_TO_DOUBLE = f"""
-SELECT rating_id, {", ".join(f"{_double(name)} AS {name}" for name in [*FEATURES, LABEL])}
-FROM credit_ratings
-"""
+_TRIMMED = ", ".join(_double(name, r"\s") + f" AS {name}" for name in [*FEATURES, LABEL])
+
+CAST_TO_DOUBLE = f"SELECT rating_id, {_TRIMMED} FROM credit_ratings"
 
 TRAIN_TEST_SPLIT = """
 SELECT rating_id,
@@ -37,7 +36,7 @@ FROM credit_ratings
 
 ASSEMBLE_FEATURES = f"""
 SELECT rating_id, unnest(range(20))::INTEGER AS slot, unnest(features) AS feature_value
-FROM (SELECT rating_id, [{", ".join(FEATURES)}] AS features FROM ({CAST_TO_DOUBLE}))
+FROM (SELECT rating_id, [{", ".join(map(_double, FEATURES))}] AS features FROM credit_ratings)
 WHERE list_count(features) = 20
 """
 

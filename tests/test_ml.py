@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
+from docferry.functions.numbers import WHITE_SPACE
 from docferry.jobs import credit
 from docferry.ml.credit import FEATURES, LABEL
 from docferry.ml.evaluation import fit_with_holdout, precision_recall
@@ -49,7 +50,14 @@ def margin_over_majority(rows) -> float:
 def test_bad_text_becomes_null(spark):
     texts = {"1.5": 1.5, "\t1.2E3 ": 1200.0, "x": None, "": None, "1e999": None, "1f": None}
     rows = frame(spark, [(text, text) for text in texts], "text string, VALUE string")
-    assert by_key(cast_to_double(rows, ["value"]), "text", "value") == texts
+    assert by_key(cast_to_double(rows, ["value"], WHITE_SPACE), "text", "value") == texts
+    assert by_key(cast_to_double(rows, ["value"]), "text", "value") == texts | {"\t1.2E3 ": None}
+
+
+def test_any_number_of_classes_is_indexed(spark):
+    rows = spark.range(20_000).select(F.lpad(F.col("id").cast("string"), 5, "0").alias("y"))
+    indexed = index_labels(rows, fit_label_index(rows, "y"))
+    assert by_key(indexed, "y", "label") == {f"{n:05}": n for n in range(20_000)}
 
 
 def test_split_depends_on_seed_and_key_alone(spark):

@@ -34,6 +34,14 @@ def test_reading_a_search_box(spark):
             Search.of(empty)
 
 
+def test_not_excludes_and_what_cannot_be_read_is_refused(spark):
+    search = Search.of('freight AND NOT tools NOT "cold (chain)" not')
+    assert (search.clauses, search.excluded) == ([["freight"], ["not"]], ["tools", "cold chain"])
+    for unclear in ("(certified freight) OR tools", "a OR", "a OR -b", "a NOT b OR c", 'a "b'):
+        with pytest.raises(ValueError):
+            Search.of(unclear)
+
+
 def test_phrases_stay_within_one_string(spark):
     bodies = {
         "twice": {"a": "cold\nCHAIN, cold-chain"},
