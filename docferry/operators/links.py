@@ -103,49 +103,69 @@ def fetch_linked_documents(docs: DataFrame, collection: str, names: Sequence[str
     """A collection and every document it refers to, directly or not, with the fewest `n_hops`.
 
     This is a breadth-first search that also follows shortcuts of 2, 4, 8 and more links. They run
-    along one link per document, so each length adds at most one edge per document. A shortcut is a
-    real path, and a document is visited again whenever a shorter way to it turns up, so the
-    distances are exact.
+    in lanes that have one link per document, so each length adds few edges. A shortcut is a real
+    path, and a document is visited again whenever a shorter way to it turns up, so the distances
+    are exact. Each pass writes only the distances that it improves.
     """
-    one = F.lit(1).cast("bigint").alias("hops")
-    edges = materialize(extract_links(docs, names).select("uri", "target_uri", one))
-    # A document that nothing links to is not visited after the first pass, and needs no shortcut.
-    shortcuts = (
-        edges.groupBy("uri", "hops")
-        .agg(F.min("target_uri").alias("target_uri"))
-        .join(edges.select(F.col("target_uri").alias("uri")).distinct(), "uri", "left_semi")
-    )
+    links = materialize(extract_links(docs, names))
+    edges = links.select("uri", "target_uri", F.lit(1).cast("bigint").alias("hops"))
+    shortcuts = _lanes(links)
     # No shortest path has more links than there are, which bounds the shortcuts around a loop.
-    doublings_left = edges.count().bit_length() - 1
-
-    frontier = collection_uris(docs, collection).select("uri", (one - 1).alias("n_hops"))
-    reached = None
-    while frontier:
-        best = _advance(frontier, _union(frontier, reached), edges)
-        frontier, reached = materialize_split(best, F.col("improved"))
-        if frontier and shortcuts and doublings_left:
-            shortcuts, _ = materialize_split(_doubled(shortcuts), F.lit(True))
-            edges, doublings_left = _union(edges, shortcuts), doublings_left - 1
-    distances = (reached or best).select("uri", F.col("n_hops").cast("int"))
+    doublings_left = links.count().bit_length() - 1
+
+    members = collection_uris(docs, collection).select("uri")
+    frontier = reached = materialize(members.withColumn("n_hops", F.lit(0).cast("bigint")))
+    while frontier := _stored_if_any(_improved(frontier, reached, edges)):
+        reached = _union(reached, frontier)
+        if shortcuts and doublings_left and (shortcuts := _stored_if_any(_doubled(shortcuts))):
+            edges, doublings_left = _union(edges, shortcuts.drop("lane")), doublings_left - 1
+    distances = reached.groupBy("uri").agg(F.min("n_hops").cast("int").alias("n_hops"))
     return distances.join(docs, "uri")
 
 
-def _advance(frontier: DataFrame, reached: DataFrame, edges: DataFrame) -> DataFrame:
-    """The best distances after following the frontier's edges, and whether each has `improved`."""
-    known = reached.select("uri", "n_hops", F.lit(False).alias("improved"))
+def _lanes(links: DataFrame) -> DataFrame:
+    """A lane per link name, and one for chains that mix names along the least link that goes on.
+
+    A document that nothing links to is not visited after the first pass, and is in no lane.
+    """
+    targets = links.select(F.col("target_uri").alias("uri")).distinct()
+    inner = links.join(targets, "uri", "left_semi")
+    sources = links.select(F.col("uri").alias("target_uri")).distinct()
+    mixed = (
+        salted_join(inner, sources, ["target_uri"], "left_semi", ["uri"], sample_from=links)
+        .groupBy("uri")
+        .agg(F.lit("").alias("lane"), F.min("target_uri").alias("target_uri"))
+    )
+    named = inner.select("uri", F.concat(F.lit("."), "link_name").alias("lane"), "target_uri")
+    return materialize(named.union(mixed).withColumn("hops", F.lit(1).cast("bigint")))
+
+
+def _improved(frontier: DataFrame, reached: DataFrame, edges: DataFrame) -> DataFrame:
+    """The distances that following the frontier's edges shortens or finds for the first time."""
+    known = reached.select("uri", F.col("n_hops").alias("known"))
     offers = frontier.join(edges, "uri").select(
-        "target_uri", F.col("n_hops") + F.col("hops"), F.lit(True)
+        F.col("target_uri").alias("uri"), (F.col("n_hops") + F.col("hops")).alias("n_hops")
+    )
+    return (
+        known.unionByName(offers, allowMissingColumns=True)
+        .groupBy("uri")
+        .agg(F.min("known").alias("known"), F.min("n_hops").alias("n_hops"))
+        .where("n_hops < known OR known IS NULL")
+        .drop("known")
     )
-    # At an equal distance the known one wins, since false sorts before true.
-    best = F.min(F.struct("n_hops", "improved")).alias("best")
-    return known.union(offers).groupBy("uri").agg(best).select("uri", "best.*")
 
 
 def _doubled(shortcuts: DataFrame) -> DataFrame:
-    onward = shortcuts.select(F.col("uri").alias("target_uri"), F.col("target_uri").alias("beyond"))
-    return salted_join(shortcuts, onward, ["target_uri"], "inner", ["uri"]).select(
-        "uri", F.col("beyond").alias("target_uri"), (F.col("hops") * 2).alias("hops")
+    onward = shortcuts.select(
+        "lane", F.col("uri").alias("target_uri"), F.col("target_uri").alias("beyond")
     )
+    return salted_join(shortcuts, onward, ["lane", "target_uri"], "inner", ["uri"]).select(
+        "uri", "lane", F.col("beyond").alias("target_uri"), (F.col("hops") * 2).alias("hops")
+    )
+
+
+def _stored_if_any(rows: DataFrame) -> DataFrame | None:
+    return materialize_split(rows, F.lit(True))[0]
 
 
 def _union(*parts: DataFrame | None) -> DataFrame | None:

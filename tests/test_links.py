@@ -53,6 +53,18 @@ def test_distances_equal_a_plain_breadth_first_search(spark, monkeypatch):
     assert len(passes) < max(hops.values()) / 5
 
 
+def test_side_links_do_not_slow_a_long_chain(spark, monkeypatch):
+    passes, improved = [], links._improved
+    monkeypatch.setattr(links, "_improved", lambda *given: passes.append(1) or improved(*given))
+    chain = {f"d{n}": {"parent": f"d{n + 1}", "vendor": "/hub"} for n in range(1_000)}
+    docs = documents(spark, chain | {"d1000": {}, "/hub": {"parent": "/hub"}})
+    start = documents(spark, {"s": {"parent": "d0"}}, "start")
+    fetched = fetch_linked_documents(docs.union(start), "start", ["parent", "vendor"])
+    expected = {f"d{n}": n + 1 for n in range(1_001)} | {"s": 0, "/hub": 2}
+    assert by_key(fetched, "uri", "n_hops") == expected
+    assert len(passes) <= 12
+
+
 def test_documents_without_links(spark):
     docs = documents(spark, {"a": {}})
     assert tuples(resolve_link_chains(docs, "all", "parent")) == [("a", "root", "a", 0)]
