@@ -27,6 +27,7 @@ JOBS: dict[str, Callable] = {
     "search": analytics.search,
     "export": analytics.export_collection,
     "load-view": loads.load_view,
+    "load-nested": loads.load_nested,
     "sync-view": loads.sync_view,
     "load-json": loads.load_json,
     "load-files": loads.load_json_files,
@@ -34,6 +35,7 @@ JOBS: dict[str, Callable] = {
     "load-feed": loads.load_feed,
     "migrate-documents": migrations.migrate_documents,
     "migrate-schema": migrations.migrate_schema,
+    "transform": migrations.transform_collection,
     "apply-changes": migrations.apply_changes,
     "compact-changes": migrations.compact_changes,
     "evaluate": credit.evaluate_classifier,
@@ -74,6 +76,15 @@ def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
 
+def _reading(annotation: object) -> dict:
+    """How argparse is to read an option of this type."""
+    if annotation is bool:
+        return {"action": "store_true"}
+    if annotation in (int, int | None):
+        return {"type": int}
+    return {"nargs": "+"} if annotation == Sequence[str] else {}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="docferry")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -83,12 +94,8 @@ def _parser() -> argparse.ArgumentParser:
             name, help=summary, description=inspect.getdoc(job), argument_default=argparse.SUPPRESS
         )
         for option in _options(job):
-            command.add_argument(
-                _flag(option.name),
-                type=int if option.annotation is int else str,
-                nargs="+" if option.annotation == Sequence[str] else None,
-                help="required" if option.default is option.empty else f"default: {option.default}",
-            )
+            hint = "required" if option.default is option.empty else f"default: {option.default}"
+            command.add_argument(_flag(option.name), help=hint, **_reading(option.annotation))
         command.add_argument("--settings", help="a TOML file with any of these options")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
         command.add_argument("--output", help="a new Parquet path for the whole result table")

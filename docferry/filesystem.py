@@ -30,6 +30,13 @@ class Location:
         """The names in this folder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._entries()]
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob."""
+        return [entry.getPath().toString() for entry in self._entries(pattern)]
+
+    def count_matching(self, pattern: str) -> int:
+        return len(self._entries(pattern))
+
     def last_name(self) -> str | None:
         """The greatest name in this folder, found without fetching the others from the JVM."""
         entries = self._entries()
@@ -62,7 +69,7 @@ class Location:
         """Remove this folder when the application ends. Only for folders made in this run."""
         self._files.deleteOnExit(self._path)
 
-    def _entries(self):
+    def _entries(self, pattern: str = "*"):
         """The folder's entries as a JVM array. A glob, unlike a listing, comes back sorted."""
         literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.path)
-        return self._files.globStatus(Location(self._spark, f"{literal}/*")._path) or []
+        return self._files.globStatus(Location(self._spark, f"{literal}/{pattern}")._path) or []

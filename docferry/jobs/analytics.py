@@ -24,12 +24,19 @@ from docferry.sources.tables import collection_scan, read_documents, read_store_
 
 
 def count_collection(
-    spark: SparkSession, database: str, collection: str, as_of: str | None = None
+    spark: SparkSession,
+    database: str,
+    collection: str,
+    as_of: str | None = None,
+    version: int | None = None,
 ) -> DataFrame:
-    """Count one collection as it stood at an instant, by default now."""
+    """Count one collection as it stood at an instant or after a numbered commit, by default now.
+
+    An instant that the database's history does not reach is refused.
+    """
     if not database or not collection:
         raise ValueError("Counting needs both a database and a collection")
-    store, log = read_store_and_log(spark, database)
+    store, log = read_store_and_log(spark, database, as_of, collection, version)
     when = F.lit(None).cast(log.schema["ts"].dataType) if as_of is None else instant(log, as_of)
     return count_at_snapshot(store, log, collection, as_of).select(
         F.lit(collection).alias("collection"), when.alias("as_of"), "n_docs"
@@ -48,14 +55,15 @@ def query_collection(
     where: str = "true",
     collection: str | None = None,
     as_of: str | None = None,
+    version: int | None = None,
 ) -> DataFrame:
-    """List the documents whose members meet a SQL condition, now or at an earlier instant.
+    """List the documents whose members meet a SQL condition, now or at some instant or commit.
 
     Each field is `path:type`, such as `address.city:string`. In the condition and in the result it
     goes by its path with underscores for dots.
     """
     wanted = fields_of(fields)
-    store, log = read_store_and_log(spark, database)
+    store, log = read_store_and_log(spark, database, as_of, collection, version)
     docs = snapshot_read(log, as_of, collection, store)
     return query_documents(docs, wanted, where).select("uri", *map(column, wanted), "content")
 
@@ -89,7 +97,7 @@ def search(
     spark: SparkSession, database: str, words: str, collection: str | None = None
 ) -> DataFrame:
     """Find documents by words, "phrases", a OR b and -exclusions, best matches first."""
-    return ranked_search(read_documents(spark, database), Search.of(words), collection)
+    return ranked_search(collection_scan(spark, database, collection), Search.of(words))
 
 
 def export_collection(spark: SparkSession, database: str, collection: str, target: str) -> None:

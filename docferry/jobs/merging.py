@@ -2,17 +2,23 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.operators.loading import DOCUMENT_COLUMNS, upsert_by_uri
-from docferry.sources.database import DOCUMENTS, REJECTS, Database
+from docferry.operators.loading import DOCUMENT_COLUMNS, upsert_winners
+from docferry.plans.filters import excluding
+from docferry.sources.database import DOCUMENTS, Database
+from docferry.sources.superseding import record_rejects, supersede
 from docferry.sources.tables import read_documents
 
 log = logging.getLogger(__name__)
 
+# The documents that the last merge wrote, seen with their outcome.
+_MERGED = "merged"
+
 
 class MergeCounts(NamedTuple):
     inserted: int
@@ -27,29 +33,54 @@ def merge_documents(
     incoming: DataFrame,
     order_by: Sequence[str],
     rejects: DataFrame,
+    load: str,
     notes: Mapping[str, object] | None = None,
 ) -> MergeCounts:
-    """Upsert into the database's documents, or into those of `store` while it has none.
+    """Upsert into the database's documents, or into a copy of those of `store` while it has none.
 
-    The merged table, with each document's `outcome`, is committed with the rejects and the notes.
-    Until then every reader sees the old state, and `store` is never written to.
+    Only the winners are written. They are committed with the rejects of this `load` and the notes;
+    until then every reader sees the old state, and `store` is never written to.
     """
-    if database.segments(DOCUMENTS):
+    is_first = not database.segments(DOCUMENTS)
+    if not is_first:
         existing = database.read(DOCUMENTS)
     elif store:
         existing = read_documents(database.spark, store)
     else:
         existing = incoming.select(*DOCUMENT_COLUMNS).limit(0)
-    database.replace(DOCUMENTS, database.stage(upsert_by_uri(existing, incoming, order_by)))
-    database.replace(REJECTS, database.stage(rejects))
+    winners = upsert_winners(existing, incoming, order_by)
+    merged, rejected = database.stage(winners), database.stage(rejects)
+    written = database.scan(merged)
+    if is_first:
+        kept = excluding(existing, written.select("uri"), ["uri"])
+        database.replace(DOCUMENTS, database.stage(kept))
+    else:
+        supersede(database, written)
 
     outcomes = (
-        database.read(DOCUMENTS)
-        .select("outcome")
-        .union(database.read(REJECTS).select(F.lit("rejected")))
+        written.select("outcome")
+        .union(database.read(DOCUMENTS).select(F.lit("kept")))
+        .union(database.scan(rejected).select(F.lit("rejected")))
     )
     per_outcome = (F.count_if(F.col("outcome") == name) for name in MergeCounts._fields)
     counts = MergeCounts(*outcomes.agg(*per_outcome).first())
+    if counts.inserted or counts.replaced:
+        database.append(DOCUMENTS, replace(merged, schema=winners.drop("outcome").schema.toDDL()))
+    database.replace(_MERGED, merged)
+    record_rejects(database, rejected, load)
     database.commit(notes)
     log.info("%s: %s", database.root.path, counts)
     return counts
+
+
+def read_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    """A database's documents with their `outcome` in its last merge, `kept` for all others."""
+    database = Database(spark, path)
+    schemas = {segment.folder: segment.schema for segment in database.segments(_MERGED)}
+    segments = [
+        replace(segment, schema=schemas.get(segment.folder, segment.schema))
+        for segment in database.segments(DOCUMENTS)
+    ]
+    docs = database.scan(*segments)
+    known = [F.col("outcome")] if "outcome" in docs.columns else []
+    return docs.withColumn("outcome", F.coalesce(*known, F.lit("kept")))

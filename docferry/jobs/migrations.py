@@ -1,5 +1,6 @@
 """Jobs that move whole databases, or bring one up to date."""
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -12,15 +13,18 @@ from docferry.operators import versions
 from docferry.operators.collections import memberships
 from docferry.operators.encoding import row_key, rows_to_documents
 from docferry.operators.loading import pair_problem
+from docferry.operators.rewriting import transform_documents
 from docferry.plans.literals import small_table
 from docferry.plans.scratch import scratch_scope
 from docferry.plans.sizes import spread
-from docferry.sources.database import CHANGES, DOCUMENTS, Database
+from docferry.sources.database import CHANGES, DOCUMENTS, REJECTS, TAG_SET, Database
 from docferry.sources.jdbc import JdbcConnection, read_source
-from docferry.sources.sinks import Sink, reject_records
+from docferry.sources.sinks import LoadCounts, Sink, reject_records
+from docferry.sources.superseding import record_rejects
 from docferry.sources.tables import (
     IMPORT_SCHEMA,
-    read_change_log,
+    collection_scan,
+    history_note,
     read_documents,
     read_parquet,
     read_store_and_log,
@@ -45,9 +49,8 @@ def migrate_documents(
         .withColumn("collections", tag_list([tag, F.col("collection")]))
     )
     order = ["exported_at", "content", "collection"]
-    return merge_documents(
-        Database(spark, target), store, incoming, order, reject_records(pairs, reason)
-    )
+    rejects = reject_records(pairs, reason)
+    return merge_documents(Database(spark, target), store, incoming, order, rejects, source)
 
 
 @scratch_scope()
@@ -77,7 +80,7 @@ def migrate_schema(
         return rows_to_documents(spread(rows), uri, name)
 
     docs = reduce(DataFrame.union, (as_documents(*table) for table in inputs.items()))
-    Sink(target, mode="append", replacing=tables).write(docs)
+    Sink(target, mode="append", replacing=tables, by_collection=True).write(docs)
     return _member_counts(read_documents(spark, target), list(inputs))
 
 
@@ -114,19 +117,67 @@ def _member_counts(docs: DataFrame, tables: list[str]) -> DataFrame:
 
 
 @scratch_scope()
-def apply_changes(spark: SparkSession, database: str, target: str) -> None:
-    """Write a database's documents with its whole change log merged in."""
+def transform_collection(
+    spark: SparkSession,
+    database: str,
+    target: str,
+    collection: str | None = None,
+    drop: Sequence[str] = (),
+    rename: Sequence[str] = (),
+    assign: Sequence[str] = (),
+) -> LoadCounts:
+    """Upsert a collection into `target` with top-level members dropped, renamed and assigned.
+
+    A renaming is written `old=new`, and an assignment `name=JSON`. Keys, tags and placement stay,
+    and so does any body that is no JSON object. The target may be the database itself.
+    """
+    values = {name: json.loads(text) for name, text in _pairs(assign).items()}
+    docs = collection_scan(spark, database, collection)
+    edited = transform_documents(docs, drop, _pairs(rename), values)
+    return Sink(target, mode="upsert").write(edited)
+
+
+def _pairs(texts: Sequence[str]) -> dict[str, str]:
+    if bare := [text for text in texts if "=" not in text]:
+        raise ValueError(f"{bare[0]!r} is not of the form name=value")
+    return dict(text.split("=", 1) for text in texts)
+
+
+@scratch_scope()
+def apply_changes(
+    spark: SparkSession, database: str, target: str, by_collection: bool = False
+) -> None:
+    """Write a database's documents with its whole change log merged in.
+
+    The result tells the state from its last change onwards, and refuses earlier instants.
+    """
+    source, written = Database(spark, database), Database(spark, target)
     store, log = read_store_and_log(spark, database)
-    _publish(spark, target, DOCUMENTS, versions.apply_change_log(store, log).drop("ts"))
+    merged = versions.apply_change_log(store, log).drop("ts")
+    written.replace(DOCUMENTS, written.stage(merged, partition_by=_layout(source, by_collection)))
+    written.replace(CHANGES)
+    _carry_rejects(source, written)
+    last = log.agg(F.max("ts").cast("string")).first()[0]
+    written.commit(history_note(source, written, last))
 
 
 def compact_changes(spark: SparkSession, database: str, target: str, horizon: str) -> None:
-    """Write a database's change log without the changes that no snapshot from `horizon` on sees."""
-    log = read_change_log(spark, database)
-    _publish(spark, target, CHANGES, versions.compact_change_log(log, horizon))
+    """Write a database without the changes that no snapshot from `horizon` on sees."""
+    source, written = Database(spark, database), Database(spark, target)
+    store, log = read_store_and_log(spark, database)
+    written.replace(CHANGES, written.stage(versions.compact_change_log(log, horizon)))
+    if source.root.uri() != written.root.uri():
+        written.replace(DOCUMENTS, written.stage(store, partition_by=_layout(source)))
+        _carry_rejects(source, written)
+    written.commit(history_note(source, written, str(horizon)))
+
+
+def _layout(source: Database, by_collection: bool = False) -> list[str]:
+    """Every column by which some of the source's documents are laid out in folders."""
+    names = (name for segment in source.segments(DOCUMENTS) for name in segment.partition_by)
+    return list(dict.fromkeys([*[TAG_SET] * by_collection, *names]))
 
 
-def _publish(spark: SparkSession, target: str, table: str, rows: DataFrame) -> None:
-    database = Database(spark, target)
-    database.replace(table, database.stage(rows))
-    database.commit()
+def _carry_rejects(source: Database, target: Database) -> None:
+    if source.segments(REJECTS) and source.root.uri() != target.root.uri():
+        record_rejects(target, target.stage(source.read(REJECTS)), source.root.uri())

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docferry.ml.credit import APPLICATION_SCHEMA
 from docferry.operators.extraction import fields_of
+from docferry.session import session_settings
 from docferry.sources.jdbc import JdbcConnection, read_source
 from docferry.sources.tables import CHANGE_LOG_SCHEMA, FEED_SCHEMA, read_documents
 from docferry.streaming import feeds, matches, replica, scoring
 from docferry.streaming.increments import read_stream
 
 MAX_FILES = 10_000
-MONITOR_PARTITIONS = 4
 
 
 def stream_json(
@@ -37,13 +37,14 @@ def stream_monitor(
     target: str,
     every: str | None = None,
     max_files: int = MAX_FILES,
+    state_partitions: int = 4,
 ) -> DataFrame:
     """Count good and failed payloads per source and hour."""
+    feed = read_stream(spark, source, FEED_SCHEMA, max_files)
     # Spark writes a state file per shuffle partition and increment, and this state is tiny.
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", MONITOR_PARTITIONS)
-    feed = read_stream(session, source, FEED_SCHEMA, max_files)
-    feeds.monitor_load(feed, target, every).awaitTermination()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": state_partitions}):
+        query = feeds.monitor_load(feed, target, every)
+    query.awaitTermination()
     return feeds.read_hours(spark, target)
 
 

@@ -121,13 +121,16 @@ def shard_balance(docs: DataFrame, batch_size: int) -> DataFrame:
         shards.withColumn("block", F.pmod(F.hash("host", "shard"), F.lit(blocks))), "block"
     )
     n_shards = shards.agg(F.count("*")).scalar()
+    # Inside a struct, the null placement of documents that lie nowhere yet equals itself.
+    place = F.struct("host", "shard").alias("place")
+    grid = grid.select("collection", place, "total")
+    filled = cells.select("collection", place, "n_docs", "n_bytes")
     return (
-        grid.join(cells, ["collection", "host", "shard"], "left")
+        grid.join(filled, ["collection", "place"], "left")
         .fillna(0, ["n_docs", "n_bytes"])
         .select(
             "collection",
-            "host",
-            "shard",
+            "place.*",
             "n_docs",
             "n_bytes",
             F.ceil(F.col("n_docs") / batch_size).alias("n_batches"),

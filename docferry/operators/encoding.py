@@ -1,5 +1,6 @@
 """Turning relational rows into documents."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from docferry.functions.columns import column
 from docferry.functions.encoding import as_text, flat_json, from_typed_json, typed_json
 from docferry.functions.tags import Tags, tag_list
 from docferry.plans.joins import salted_join
+from docferry.plans.scratch import materialize
 
 
 def row_key(rows: DataFrame, key: str | Column | None = None) -> Column:
@@ -82,3 +84,41 @@ def nest_rows(
     nested = wanted.groupBy(column(key)).agg(ordered["_entry"].alias(name))
     none = F.array().cast(nested.schema[name].dataType)
     return parents.join(nested, key, "left").withColumn(name, F.coalesce(column(name), none))
+
+
+def nest_rows_as_json(
+    parents: DataFrame,
+    children: DataFrame,
+    key: str,
+    name: str,
+    columns: Sequence[str],
+    order_by: Sequence[str],
+) -> DataFrame:
+    """Each parent's `key`, `n_children` and `content`: its typed JSON with the children nested.
+
+    The text is what `nest_rows` and `rows_to_typed_json` would give. But the children are sorted
+    and encoded in ranges of equal size, so that those of one parent are shared among as many tasks
+    as they need, and only the finished pieces of text meet in one.
+    """
+    wanted = salted_join(children, parents.select(column(key)), [key], "left_semi", order_by)
+    order = F.struct(*map(column, order_by)).alias("order")
+    encoded = wanted.select(column(key).alias("parent"), order, typed_json(columns).alias("text"))
+    ranged = materialize(encoded).repartitionByRange("parent", "order")
+
+    def joined(place: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(place, "text")))["text"], ",")
+
+    lists = (
+        ranged.withColumn("range", F.spark_partition_id())
+        .groupBy("parent", "range")
+        .agg(joined("order").alias("text"), F.count("*").alias("count"))
+        .groupBy("parent")
+        .agg(joined("range").alias("text"), F.sum("count").alias("count"))
+    )
+    heads = parents.select(column(key).alias("parent"), typed_json(parents.columns).alias("head"))
+    opened = F.concat(F.left("head", F.length("head") - 1), F.lit(f",{json.dumps(name)}:["))
+    return heads.join(lists, "parent", "left").select(
+        F.col("parent").alias(key),
+        F.coalesce("count", F.lit(0)).alias("n_children"),
+        F.concat(opened, F.coalesce("text", F.lit("")), F.lit("]}")).alias("content"),
+    )

@@ -9,8 +9,10 @@ from pyspark.sql.types import NumericType
 from docferry.functions.columns import ColumnOrName, column, digest
 from docferry.functions.encoding import flat_text, typed_json
 from docferry.functions.parsing import is_json
+from docferry.operators.batches import PLACEMENT
 from docferry.operators.encoding import row_key
 from docferry.operators.extraction import Member, documents_to_rows
+from docferry.plans.filters import excluding, possibly_in
 from docferry.plans.joins import key_set, salted_join
 from docferry.plans.latest import latest_per_key
 from docferry.plans.once import evaluate_once
@@ -99,23 +101,48 @@ def without_uris(docs: DataFrame, others: DataFrame) -> DataFrame:
     return docs.join(key_set(others, ["uri"]), "uri", "left_anti")
 
 
-def upsert_by_uri(
+def inherit_placement(docs: DataFrame, existing: DataFrame) -> DataFrame:
+    """Give each document the `host` and `shard` of the existing one under its URI, if it has none.
+
+    Of the existing documents only those columns and the key are read.
+    """
+    placement = [name for name in PLACEMENT if name in existing.columns]
+    if not placement:
+        return docs
+    places = existing.groupBy("uri").agg(F.max(F.struct(*placement)).alias("_place"))
+    own = {name: [F.col(name)] if name in docs.columns else [] for name in placement}
+    inherited = {name: F.coalesce(*own[name], F.col("_place")[name]) for name in placement}
+    return docs.join(places, "uri", "left").withColumns(inherited).drop("_place")
+
+
+def upsert_winners(
     existing: DataFrame, incoming: DataFrame, order_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Merge documents into a table: an incoming one replaces the one under its URI whole.
+    """The one incoming document per URI that an upsert writes, `inserted` or `replaced`.
 
-    `outcome` is `inserted`, `replaced` or `kept`. Repeating an upsert changes no document.
+    That is its `outcome`. It takes the placement of the document that it replaces.
     """
     winners = materialize(one_per_uri(incoming, order_by).select(*DOCUMENT_COLUMNS))
-    keys = winners.select("uri")
-    replaced = existing.join(keys, "uri", "left_semi").select(
-        "uri", F.lit("replaced").alias("outcome")
-    )
-    written = winners.join(replaced, "uri", "left").fillna("inserted", ["outcome"])
-    kept = existing.join(keys, "uri", "left_anti").select(
-        *DOCUMENT_COLUMNS, F.lit("kept").alias("outcome")
+    placement = (F.max(name).alias(name) for name in PLACEMENT if name in existing.columns)
+    replaced = (
+        possibly_in(existing, winners, ["uri"])
+        .groupBy("uri")
+        .agg(F.lit("replaced").alias("outcome"), *placement)
     )
-    return written.unionByName(kept)
+    return winners.join(replaced, "uri", "left").fillna("inserted", ["outcome"])
+
+
+def upsert_by_uri(
+    existing: DataFrame, incoming: DataFrame, order_by: Sequence[str] = ()
+) -> DataFrame:
+    """Merge documents into a table: an incoming one replaces the one under its URI whole.
+
+    `outcome` is `inserted`, `replaced` or `kept`, and kept documents keep all their columns.
+    Repeating an upsert changes no document.
+    """
+    written = materialize(upsert_winners(existing, incoming, order_by))
+    kept = excluding(existing, written.select("uri"), ["uri"]).withColumn("outcome", F.lit("kept"))
+    return kept.unionByName(written, allowMissingColumns=True)
 
 
 def reconcile(

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from docferry.functions.columns import column, digest
 from docferry.functions.tags import distinct_tags, has_tag
 from docferry.operators.collections import collection_filter
-from docferry.operators.loading import without_uris
+from docferry.operators.loading import inherit_placement, without_uris
+from docferry.plans.filters import possibly_in
 from docferry.plans.joins import key_set, salted_join
 from docferry.plans.latest import latest_per_key
 from docferry.plans.scratch import materialize
@@ -58,8 +59,12 @@ def snapshot_read(
 
 
 def apply_change_log(store: DataFrame, log: DataFrame) -> DataFrame:
-    """The stored documents with all writes and deletes merged in."""
-    return snapshot_read(log, store=store)
+    """The stored documents with all writes and deletes merged in, and their `ts` and `seq`.
+
+    Untouched documents keep all their columns, and rewritten ones their `host` and `shard`.
+    """
+    changed = inherit_placement(snapshot_read(log), store)
+    return changed.unionByName(without_uris(store, log), allowMissingColumns=True)
 
 
 def count_at_snapshot(
@@ -176,15 +181,14 @@ def fetch_as_of(requests: DataFrame, store: DataFrame, log: DataFrame) -> DataFr
         )
     )
 
-    wanted = key_set(answers, ["version"])
     writes = log.where(~F.col("deleted"))
     written = writes.select(F.struct("uri", "seq").alias("version"), "content")
     no_seq = F.lit(None).cast(log.schema["seq"].dataType).alias("seq")
     stored = store.select(F.struct("uri", no_seq).alias("version"), "content")
+    # Bodies that nobody asked for are dropped where they are read, before copies are removed.
     bodies = (
-        written.unionByName(stored)
+        possibly_in(written.unionByName(stored), answers, ["version"])
         .dropDuplicates(["version"])
-        .join(wanted, "version", "left_semi")
         .withColumn("found", F.lit(True))
     )
     status = F.when(F.col("found"), "found").when(F.col("deleted"), "deleted").otherwise("unknown")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.columns import column, unused_name
+from docferry.plans.sizes import fits_broadcast
 
 FILTER_WORDS = 1 << 20
 _BITS_PER_KEY = 3
@@ -21,9 +22,12 @@ def possibly_in(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFram
     return _filtered(rows, keys, on, "left_semi")
 
 
-def surely_not_in(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows that `possibly_in` leaves out."""
-    return _filtered(rows, keys, on, "left_anti")
+def excluding(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An anti join with stored `keys` that shuffles only the rows which may have one of them."""
+    if fits_broadcast(keys):
+        return rows.join(keys, list(on), "left_anti").select(*map(column, rows.columns))
+    cleared = possibly_in(rows, keys, on).join(keys, list(on), "left_anti")
+    return _filtered(rows, keys, on, "left_anti").unionByName(cleared)
 
 
 def _filtered(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:

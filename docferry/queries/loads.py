@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.functions.tags import tags_text
+from docferry.functions.tags import tag_list, tags_text
 from docferry.jobs import loads, migrations
+from docferry.jobs.merging import read_outcomes
 from docferry.operators import encoding, loading
 from docferry.operators.collections import memberships
 from docferry.plans.joins import salted_join
@@ -85,6 +86,14 @@ def save_rows_then_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_saved_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store saved with a folder per set of tags, and the disputed documents read back alone."""
+    target = new_folder(spark, "collections")
+    sinks.Sink(target, by_collection=True).write(read_documents(spark, data_dir))
+    disputed = collection_scan(spark, target, "disputed")
+    return disputed.select("uri", "content", tags_text().alias("tags"), "host", "shard")
+
+
 def save_nested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries saved with their structs and lists, then restored from the stored bodies alone."""
     target = new_folder(spark, "deliveries")
@@ -118,23 +127,26 @@ def relational_to_nested_documents(spark: SparkSession, data_dir: str) -> DataFr
     view = read_table(spark, data_dir, "employees")
     reason = loading.key_problem(view)
     newest_first = ["modified_at", "department_id", "last_name"]
-    keyed = view.where(reason.isNull())
-    with_pay = encoding.nest_rows(
-        latest_per_key(keyed.select("employee_id", *newest_first), ["employee_id"], newest_first),
+    keyed = view.where(reason.isNull()).select("employee_id", *newest_first)
+    newest = latest_per_key(keyed, ["employee_id"], newest_first)
+    departments = read_table(spark, data_dir, "departments").select("department_id", "name")
+    posted = salted_join(newest, departments, ["department_id"], "left", ["employee_id"], keyed)
+    employees = encoding.nest_rows_as_json(
+        posted.select("employee_id", "last_name", F.col("name").alias("department")),
         read_table(spark, data_dir, "pay_history"),
         key="employee_id",
         name="pay",
         columns=["effective_date", "rate", "reason"],
         order_by=["effective_date", "pay_id"],
     )
-    departments = read_table(spark, data_dir, "departments").select("department_id", "name")
-    posted = salted_join(with_pay, departments, ["department_id"], "left", ["employee_id"])
-    employees = posted.select("employee_id", "last_name", F.col("name").alias("department"), "pay")
 
     target = new_folder(spark, "employees")
-    uri = F.concat(F.lit("/employees/"), encoding.row_key(employees), F.lit(".json"))
-    n_pay = F.size("pay").alias("n_pay")
-    docs = encoding.rows_to_documents(employees, uri, "employee", typed=True, carry=[n_pay])
+    docs = employees.select(
+        F.concat(F.lit("/employees/"), encoding.row_key(employees), F.lit(".json")).alias("uri"),
+        "content",
+        tag_list("employee").alias("collections"),
+        F.col("n_children").cast("int").alias("n_pay"),
+    )
     sink = sinks.Sink(target, mode="upsert", quarantine=True, keep=["n_pay"])
     sink.write(docs, sinks.reject_records(view, reason))
     return read_documents(spark, target).select("uri", "content", "n_pay")
@@ -167,7 +179,7 @@ def migrate_keyed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the imports from other databases have been validated and merged in."""
     target = new_folder(spark, "merged")
     migrations.migrate_documents(spark, table_path(data_dir, "doc_imports"), target, store=data_dir)
-    return read_documents(spark, target).select(
+    return read_outcomes(spark, target).select(
         "uri", "content", tags_text().alias("tags"), "outcome"
     )
 
@@ -185,7 +197,7 @@ def upsert_by_uri(spark: SparkSession, data_dir: str) -> DataFrame:
         since=LAST_LOAD,
         store=data_dir,
     )
-    return read_documents(spark, target).select("uri", "content", "outcome")
+    return read_outcomes(spark, target).select("uri", "content", "outcome")
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -195,3 +195,7 @@ FROM doc_store
 WINDOW same AS (PARTITION BY content)
 QUALIFY uri <> kept_uri
 """
+
+READ_SAVED_COLLECTION = f"""
+SELECT uri, content, {tags_text()} AS tags, host, shard FROM doc_store WHERE {has_tag("disputed")}
+"""

@@ -1,6 +1,7 @@
 """The Spark session that the command line and the tests run on."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,3 +19,19 @@ def build_session(
     """Start or join a session; master, memory and partitions are left to `spark-submit`."""
     options = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change settings for a block. A stream started inside it keeps them as long as it runs."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

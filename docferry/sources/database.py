@@ -8,13 +8,14 @@ small commit file names it:
     commits/0000000001.json
 
 Nothing is ever overwritten or removed. A job may therefore read the table it replaces, and a
-DataFrame keeps seeing the version it was made from.
+DataFrame keeps seeing the version it was made from. Documents that a later load replaces stay in
+their segment and are left out when it is read.
 """
 
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 
 from docferry.filesystem import Location
 from docferry.functions.columns import column
+from docferry.functions.tags import may_name_tag, tag_set_name
+from docferry.plans.filters import excluding
 
 DOCUMENTS = "documents"
 REJECTS = "rejects"
@@ -36,6 +39,9 @@ RECENT = "recent"
 # A damaged or vanished file must fail the read, whatever the session allows.
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
+TAG_SET = "tag_set"
+"""Partitioning by this name gives each set of tags its own folder. It is no column of the table."""
+
 _OWN_FOLDERS = {"commits", "segments", "models", "stream"}
 
 
@@ -46,7 +52,17 @@ class Segment:
     folder: str
     schema: str
     format: str = "parquet"
-    partitioned: bool = False
+    partition_by: tuple[str, ...] = ()
+
+    hidden: tuple[str, ...] = ()
+    """Folders that list the URIs which later loads have replaced."""
+
+    load: str | None = None
+    """What wrote it, so that a rerun can take its place."""
+
+    @classmethod
+    def of(cls, record: Mapping) -> "Segment":
+        return cls(**{key: tuple(v) if isinstance(v, list) else v for key, v in record.items()})
 
     @property
     def name(self) -> str:
@@ -68,7 +84,7 @@ class Database:
         record = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
         self.notes: dict = record.get("notes", {})
         self._tables = {
-            table: [Segment(**segment) for segment in segments]
+            table: list(map(Segment.of, segments))
             for table, segments in record.get("tables", {}).items()
         }
 
@@ -80,38 +96,34 @@ class Database:
         """The table's segments; none if there is no such table."""
         return list(self._tables.get(table, []))
 
-    def read(self, table: str = DOCUMENTS) -> DataFrame:
+    def read(self, table: str = DOCUMENTS, tag: str | None = None) -> DataFrame:
         """A table, with the changes made through this object that are not committed yet."""
         if not self.segments(table):
             raise LookupError(f"{self.root.path} has no table {table!r}")
-        return self.scan(*self.segments(table))
+        return self.scan(*self.segments(table), tag=tag)
 
-    def scan(self, *segments: Segment) -> DataFrame:
-        """The rows of the segments, in as few scans as their layouts allow."""
+    def scan(self, *segments: Segment, tag: str | None = None, origin: str = "") -> DataFrame:
+        """The rows of the segments, in as few scans as their layouts allow.
+
+        Folders that cannot hold a document with `tag` are skipped; other rows are not filtered.
+        `origin` names a further column that tells each row's segment.
+        """
         alike = defaultdict(list)
-        for segment in segments:
-            layout = (segment.format, segment.schema, segment.partitioned and segment.folder)
-            alike[layout].append(f"{self.root.path}/{segment.folder}")
-        scans = []
-        for (file_format, schema, _), folders in alike.items():
-            fields = StructType.fromDDL(schema)
-            rows = self.spark.read.load(folders, file_format, fields, **STRICT_READ)
-            scans.append(rows.select(*map(column, fields.names)))
+        for s in segments:
+            alike[s.format, s.schema, s.hidden, s.partition_by and s.folder].append(s)
+        scans = (self._scan_alike(group, tag, origin) for group in alike.values())
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
-    def holding(self, table: str, choose: Callable[[DataFrame], DataFrame]) -> set[Segment]:
-        """The table's segments that hold any of the rows which `choose` keeps."""
-        chosen = choose(self.read(table).withColumn("_file", F.input_file_name()))
-        names = chosen.select(F.regexp_extract("_file", r".*/segments/(\w+)/", 1)).distinct()
-        by_name = {segment.name: segment for segment in self.segments(table)}
-        return {by_name[name] for (name,) in names.collect()}
+    def hidden_uris(self, *folders: str) -> DataFrame:
+        paths = [f"{self.root.path}/{folder}" for folder in folders]
+        return self.spark.read.load(paths, "parquet", "uri string", **STRICT_READ)
 
     def stage(
         self, rows: DataFrame, format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> Segment:
         """Write a segment that belongs to no table yet."""
         folder = self._write(rows, format, partition_by)
-        return Segment(folder, rows.schema.toDDL(), format, bool(partition_by))
+        return Segment(folder, rows.schema.toDDL(), format, tuple(partition_by))
 
     def stage_routed(
         self,
@@ -131,7 +143,7 @@ class Database:
             schema = StructType([rows.schema[name] for name in names]).toDDL()
             part = f"{folder}/{route}={value}"
             (self.root / part).make_folder()
-            segments[value] = Segment(part, schema, format, bool(partition_by))
+            segments[value] = Segment(part, schema, format, tuple(partition_by))
         return segments
 
     def append(self, table: str, *segments: Segment) -> None:
@@ -157,12 +169,31 @@ class Database:
 
     def unused_folders(self) -> list[str]:
         """Folders that only older versions or failed jobs refer to, for an operator to purge."""
-        used = {segment.name for segments in self._tables.values() for segment in segments}
+        segments = (segment for table in self._tables.values() for segment in table)
+        used = {path.split("/")[1] for s in segments for path in (s.folder, *s.hidden)}
         folder = self.root / "segments"
         return [f"{folder.path}/{name}" for name in folder.names() if name not in used]
 
+    def _scan_alike(self, segments: Sequence[Segment], tag: str | None, origin: str) -> DataFrame:
+        first = segments[0]
+        fields = StructType.fromDDL(first.schema)
+        columns = list(map(column, fields.names))
+        if by_tags := TAG_SET in first.partition_by:
+            fields.add(TAG_SET, "string")
+        folders = [f"{self.root.path}/{segment.folder}" for segment in segments]
+        rows = self.spark.read.load(folders, first.format, fields, **STRICT_READ)
+        if by_tags and tag is not None:
+            rows = rows.where(may_name_tag(F.col(TAG_SET), tag))
+        if origin:
+            file = rows.metadataColumn("_metadata")["file_path"]
+            columns.append(F.regexp_extract(file, r".*/segments/(\w+)/", 1).alias(origin))
+        rows = rows.select(*columns)
+        return excluding(rows, self.hidden_uris(*first.hidden), ["uri"]) if first.hidden else rows
+
     def _write(self, rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> str:
         self._require_own_folder()
+        if TAG_SET in partition_by:
+            rows = rows.withColumn(TAG_SET, tag_set_name())
         folder = f"segments/{uuid.uuid4().hex}"
         rows.write.format(file_format).partitionBy(*partition_by).save(f"{self.root.path}/{folder}")
         return folder

@@ -1,8 +1,11 @@
 """Folders of JSON-lines files: bulk input, and exports that restore documents exactly."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docferry.filesystem import Location
 from docferry.functions.columns import column
 from docferry.functions.encoding import LOSSLESS_JSON
 from docferry.operators.batches import BATCH_SIZE
@@ -13,13 +16,22 @@ from docferry.sources.tables import DOCUMENT_SCHEMA
 # How Spark spells an empty value in a folder name.
 _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# What committers, checksums and desktops leave beside data files.
+_MARKER = re.compile(
+    r"_SUCCESS|_temporary|_(spark_|common_)?metadata|_(started|committed)_.*|\..*\.crc"
+    r"|\.spark-staging-.*|\.DS_Store"
+)
+
 
-def read_json_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_json_lines(spark: SparkSession, root: str, skip_hidden: bool = False) -> DataFrame:
     """Every non-blank `line` of every file below `root`, with its `file` and `folder`.
 
-    `folder` is the name of the file's own folder, or its value where it is named `key=value`. Names
-    that start with a dot or an underscore mark hidden files, as everywhere in Spark.
+    `folder` is the name of the file's own folder, or its value where it is named `key=value`. Spark
+    cannot read what has a name that starts with a dot or an underscore. Unless that is a known
+    marker, or `skip_hidden` is set, it fails the read.
     """
+    if not skip_hidden and (hidden := _hidden_data(Location(spark, root))):
+        raise ValueError(f"Rename or skip these, which Spark takes for hidden: {hidden[:20]}")
     lines = spark.read.load(root, "text", recursiveFileLookup=True, **STRICT_READ)
     file = F.col("file")
     name = F.substring_index(F.substring_index(file, "/", -2), "/", 1)
@@ -56,6 +68,19 @@ def read_export(spark: SparkSession, path: str, by: str = "host") -> DataFrame:
     return spark.read.load(path, "json", schema, mode="FAILFAST", **STRICT_READ).fillna("", [by])
 
 
+def _hidden_data(root: Location) -> list[str]:
+    """The paths below a folder that Spark would pass over, found a level at a time."""
+    found, level = [], ""
+    while root.count_matching(f"{level}*"):
+        for path in root.matching(f"{level}[._]*"):
+            names = path.split("/")[-1 - level.count("/") :]
+            is_partition = names[-1].startswith("_") and "=" in names[-1]
+            if not is_partition and not any(map(_MARKER.fullmatch, names)):
+                found.append(path)
+        level += "*/"
+    return found
+
+
 def _percent_decoded(text: Column) -> Column:
     # In a path, unlike in a form, a plus is not a space.
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -11,6 +11,7 @@ from docferry.sources.database import RECENT, SETTLED, Database
 
 MAX_RECENT_SEGMENTS = 32
 SETTLE_SHARE = 0.1
+MAX_PUSHED_KEYS = 1_000
 
 
 class Replica:
@@ -20,10 +21,13 @@ class Replica:
     override those when read. From time to time `recent` is merged, and once it is a tenth of the
     size of `settled` it is folded in, so the large table is seldom rewritten. A delete is kept as a
     version, which stops an older write that comes late from undoing it.
+
+    A replica that is `looked_up` keeps `settled` sorted by URI, so that Parquet's own statistics
+    lead a lookup to the few pages that can hold its keys.
     """
 
-    def __init__(self, database: Database):
-        self.database = database
+    def __init__(self, database: Database, looked_up: bool = False):
+        self.database, self._looked_up = database, looked_up
 
     def start(self, store: DataFrame) -> None:
         """Begin with stored documents. They have no `ts`, so any change overrides them."""
@@ -32,7 +36,7 @@ class Replica:
             "seq": F.lit(None).cast("bigint"),
             "deleted": F.lit(False),
         }
-        self.database.replace(SETTLED, self.database.stage(store.withColumns(unchanged)))
+        self._settle(store.withColumns(unchanged))
 
     def add(self, changes: DataFrame) -> DataFrame:
         """Record an increment and return its newest change per URI."""
@@ -42,14 +46,17 @@ class Replica:
         recent, settled = database.segments(RECENT), database.segments(SETTLED)
         if len(recent) > MAX_RECENT_SEGMENTS:
             if database.size(*recent) >= SETTLE_SHARE * database.size(*settled):
-                database.replace(SETTLED, database.stage(self.all()))
+                self._settle(self.all())
                 database.replace(RECENT)
             else:
                 database.replace(RECENT, database.stage(_newest(database.read(RECENT))))
         return database.scan(segment)
 
     def of(self, uris: DataFrame) -> DataFrame:
-        """The versions of some URIs."""
+        """The versions of some URIs. A short list is pushed down to the scan."""
+        if self._looked_up:
+            first = uris.select("uri").take(MAX_PUSHED_KEYS + 1)
+            uris = uris if len(first) > MAX_PUSHED_KEYS else [uri for (uri,) in first]
         tables = (*self.database.segments(SETTLED), *self.database.segments(RECENT))
         return _newest(fetch_by_uri(self.database.scan(*tables), uris))
 
@@ -65,6 +72,10 @@ class Replica:
         """The documents that are not deleted, with the `ts` and `seq` of their last change."""
         return self.all().where(~F.col("deleted")).drop("deleted")
 
+    def _settle(self, versions: DataFrame) -> None:
+        versions = versions.orderBy("uri") if self._looked_up else versions
+        self.database.replace(SETTLED, self.database.stage(versions))
+
 
 def _newest(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["uri"], CHANGE_ORDER)

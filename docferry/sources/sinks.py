@@ -6,7 +6,7 @@ Every sink takes the options of `Sink` as keywords, commits once, and returns `L
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 from docferry.functions.columns import as_list, column
 from docferry.functions.encoding import from_typed_json, typed_json
 from docferry.functions.tags import Tags, tag_list
-from docferry.operators.collections import Names, collection_filter, fetch_by_uri
+from docferry.operators.batches import PLACEMENT
+from docferry.operators.collections import Names
 from docferry.operators.encoding import row_key, rows_to_documents
 from docferry.operators.loading import (
     DOCUMENT_COLUMNS,
     body_problem,
+    inherit_placement,
     key_problem,
     one_per_uri,
     pair_problem,
-    without_uris,
 )
-from docferry.sources.database import DOCUMENTS, REJECTS, Database, Segment
+from docferry.sources.database import DOCUMENTS, REJECTS, TAG_SET, Database, Segment
+from docferry.sources.superseding import record_rejects, supersede
 
 log = logging.getLogger(__name__)
 
@@ -57,8 +59,14 @@ class Sink:
     quarantine: bool = False
     """Set unusable rows aside in the table of rejects. Otherwise they fail the load."""
 
+    load: str | None = None
+    """A name for the load, under which a rerun replaces its rejects. Other loads' always stay."""
+
     format: str = "parquet"
 
+    by_collection: bool = False
+    """Give each set of tags its own folder, so that reading one collection skips the others."""
+
     keep: Sequence[str] = ()
     """Input columns to store beside the documents, where filters on them can skip files."""
 
@@ -69,6 +77,10 @@ class Sink:
     def extra_columns(self) -> list[str]:
         return [*self.keep, *self.partition_by]
 
+    @property
+    def layout(self) -> list[str]:
+        return [TAG_SET] * self.by_collection + list(self.partition_by)
+
     def open(self, spark: SparkSession) -> Database:
         if self.mode not in MODES:
             raise ValueError(f"The mode must be one of {', '.join(MODES)}, not {self.mode!r}")
@@ -78,10 +90,16 @@ class Sink:
         return database
 
     def write(self, docs: DataFrame, rejects: DataFrame | None = None) -> LoadCounts:
-        """Store documents with distinct URIs, and the `reject_records` of their load."""
+        """Store documents with distinct URIs, and the `reject_records` of their load.
+
+        A document keeps its `host` and `shard`, or takes those of the one that it replaces.
+        """
         database = self.open(docs.sparkSession)
-        stored = docs.select(*DOCUMENT_COLUMNS, *map(column, self.extra_columns))
-        written = database.stage(stored, self.format, self.partition_by)
+        if self.mode == "upsert" and database.segments(DOCUMENTS):
+            docs = inherit_placement(docs, database.read(DOCUMENTS))
+        placement = (name for name in PLACEMENT if name in docs.columns)
+        names = dict.fromkeys([*DOCUMENT_COLUMNS, *placement, *self.extra_columns])
+        written = database.stage(docs.select(*map(column, names)), self.format, self.layout)
         return self.publish(database, written, None if rejects is None else database.stage(rejects))
 
     def publish(self, database: Database, written: Segment, rejected: Segment | None) -> LoadCounts:
@@ -92,34 +110,18 @@ class Sink:
             raise RejectedRowsError(
                 f"{counts.rejected} rows were rejected, such as ({example.reason}) {example.record}"
             )
-        database.replace(DOCUMENTS, *self._surviving(database, written), written)
+        if self.mode == "overwrite":
+            database.replace(DOCUMENTS)
+            database.replace(REJECTS)
+        incoming = database.scan(written) if self.mode == "upsert" else None
+        supersede(database, incoming, self.replacing)
+        database.append(DOCUMENTS, written)
         if rejected:
-            earlier = database.segments(REJECTS) if self.mode == "append" else []
-            database.replace(REJECTS, *earlier, rejected)
+            record_rejects(database, rejected, self.load)
         database.commit()
         log.info("%s: wrote %d documents and rejected %d rows", self.path, *counts)
         return counts
 
-    def _surviving(self, database: Database, written: Segment) -> list[Segment]:
-        """The earlier segments. Only those that lose a document are written again."""
-        existing = [] if self.mode == "overwrite" else database.segments(DOCUMENTS)
-        incoming = database.scan(written)
-        touched: set[Segment] = set()
-        if existing and self.replacing:
-            tagged = partial(collection_filter, any_of=self.replacing)
-            touched |= database.holding(DOCUMENTS, tagged)
-        if existing and self.mode == "upsert":
-            touched |= database.holding(DOCUMENTS, partial(fetch_by_uri, uris=incoming))
-        if not touched:
-            return existing
-
-        kept = collection_filter(database.scan(*touched), none_of=self.replacing)
-        if self.mode == "upsert":
-            kept = without_uris(kept, incoming)
-        untouched = [segment for segment in existing if segment not in touched]
-        layout = [name for name in self.partition_by if name in kept.columns]
-        return [*untouched, database.stage(kept, self.format, layout)]
-
 
 def save_rows(
     rows: DataFrame,
@@ -199,7 +201,7 @@ def stage_json(
         *map(column, sink.extra_columns),
     )
     columns = {DOCUMENTS: [*DOCUMENT_COLUMNS, *sink.extra_columns], REJECTS: ["reason", "record"]}
-    return database.stage_routed(routed, "table", columns, sink.format, sink.partition_by)
+    return database.stage_routed(routed, "table", columns, sink.format, sink.layout)
 
 
 def reject_records(rows: DataFrame, reason: Column) -> DataFrame:

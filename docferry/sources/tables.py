@@ -20,6 +20,7 @@ REQUEST_SCHEMA = "request_id bigint, uri string, as_of timestamp_ntz"
 
 # What the two tables of a document database are called in a dump of it.
 _DUMP_NAMES = {DOCUMENTS: "doc_store.parquet", CHANGES: "doc_changes.parquet"}
+_HISTORY = "history"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -37,14 +38,14 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
     return read_parquet(spark, table_path(folder, name), schema)
 
 
-def read_documents(spark: SparkSession, location: str) -> DataFrame:
-    """The documents at a location, as they are now.
+def read_documents(spark: SparkSession, location: str, version: int | None = None) -> DataFrame:
+    """The documents at a location as they are now, or as an earlier commit of a database left them.
 
     The location is a database or replica that this library wrote, a dump folder that holds
     `doc_store.parquet`, or a Parquet table of documents. `host` and `shard` are null if it does
     not record them.
     """
-    return _read(Database(spark, location), DOCUMENTS, STORE_SCHEMA)
+    return _read(Database(spark, location, version), DOCUMENTS, STORE_SCHEMA)
 
 
 def read_change_log(spark: SparkSession, location: str) -> DataFrame:
@@ -52,25 +53,67 @@ def read_change_log(spark: SparkSession, location: str) -> DataFrame:
     return _read(Database(spark, location), CHANGES, CHANGE_LOG_SCHEMA)
 
 
-def read_store_and_log(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
-    """The documents at a location and the changes since, which are none if it keeps no log."""
-    database = Database(spark, location)
-    has_log = database.segments(CHANGES) or _dumped(database, CHANGES)
+def read_store_and_log(
+    spark: SparkSession,
+    location: str,
+    as_of: str | None = None,
+    collection: str | None = None,
+    version: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The documents at a location and the changes since, which are none if it keeps no log.
+
+    This fails if they cannot tell the state at `as_of`. Stored documents outside `collection` may
+    be left out.
+    """
+    database = Database(spark, location, version)
+    if as_of is not None and not _reaches_back(database, as_of):
+        raise LookupError(f"{location} keeps no history that tells its state at {as_of}")
     no_changes = small_table(spark, [], CHANGE_LOG_SCHEMA).limit(0)
-    log = _read(database, CHANGES, CHANGE_LOG_SCHEMA) if has_log else no_changes
-    return _read(database, DOCUMENTS, STORE_SCHEMA), log
+    log = _read(database, CHANGES, CHANGE_LOG_SCHEMA) if _has_log(database) else no_changes
+    return _read(database, DOCUMENTS, STORE_SCHEMA, collection), log
 
 
 def collection_scan(spark: SparkSession, location: str, collection: str | None) -> DataFrame:
     """Every document of one collection, with its key, body and tags, in no particular order."""
-    return collection_filter(read_documents(spark, location), collection)
+    docs = _read(Database(spark, location), DOCUMENTS, STORE_SCHEMA, collection)
+    return collection_filter(docs, collection)
+
+
+def history_note(source: Database, target: Database, start: str | None) -> dict:
+    """The note for a commit whose tables tell the source's state at any instant from `start` on.
+
+    Loads have no instants, so the note holds only until the next commit.
+    """
+    earlier = _history_starts(source)
+    starts = None if earlier is None else [*earlier, *filter(None, [start])]
+    return {_HISTORY: {"version": target.version + 1, "starts": starts}}
+
+
+def _has_log(database: Database) -> bool:
+    return bool(database.segments(CHANGES) or _dumped(database, CHANGES))
+
+
+def _history_starts(database: Database) -> list[str] | None:
+    """The instants that a snapshot must not precede; None if no snapshot can be told."""
+    note = database.notes.get(_HISTORY)
+    if note is None:
+        return [] if _has_log(database) else None
+    return note["starts"] if note["version"] == database.version else None
+
+
+def _reaches_back(database: Database, as_of: str) -> bool:
+    starts = _history_starts(database)
+    if not starts:
+        return starts is not None
+    wanted, *limits = (F.lit(str(time)).cast("timestamp_ntz") for time in (as_of, *starts))
+    return database.spark.range(1).select(wanted >= F.array_max(F.array(*limits))).first()[0]
 
 
-def _read(database: Database, table: str, schema: str) -> DataFrame:
+def _read(database: Database, table: str, schema: str, tag: str | None = None) -> DataFrame:
     fields = StructType.fromDDL(schema)
     if database.exists():
         is_replica = table == DOCUMENTS and database.segments(SETTLED)
-        rows = Replica(database).living() if is_replica else database.read(table)
+        rows = Replica(database).living() if is_replica else database.read(table, tag)
         lacking = (field for field in fields if field.name not in rows.columns)
         return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
     if dump := _dumped(database, table):

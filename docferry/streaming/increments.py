@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from docferry.functions.columns import column
-from docferry.plans.scratch import materialize, scratch_scope
+from docferry.plans.scratch import scratch_scope
 from docferry.sources.database import STRICT_READ, Database, Segment
+from docferry.streaming.state import disk_backed_state
 
 MAX_SEGMENTS = 128
 
@@ -66,16 +66,17 @@ def append_segment(database: Database, table: str, segment: Segment) -> None:
         database.replace(table, *large, database.stage(database.scan(*small)))
 
 
-def append_unseen(table: str, key: str, database: Database, rows: DataFrame) -> None:
-    """Append one copy of each row whose `key` is not in the table yet.
+def append_once(
+    stream: DataFrame, key: str, target: str, table: str, every: str | None = None
+) -> StreamingQuery:
+    """Start a query that appends the first row of each `key` to a table.
 
-    The table itself is the memory of what was emitted, so a copy is known however late it comes and
-    no state grows on the executors. Of the table only the key column is read, and it is not
-    shuffled while the increment is small enough to broadcast.
+    The keys seen so far are Spark's state, on disk and without expiry. A copy is therefore known
+    however late it comes, and an increment looks up only its own keys.
     """
-    fresh = rows.distinct()
-    if database.segments(table):
-        fresh = materialize(fresh)
-        seen = database.read(table).select(key).join(fresh, key, "left_semi")
-        fresh = fresh.join(seen, key, "left_anti").select(*map(column, rows.columns))
-    append_segment(database, table, database.stage(fresh))
+
+    def append(database: Database, rows: DataFrame) -> None:
+        append_segment(database, table, database.stage(rows))
+
+    with disk_backed_state(stream.sparkSession, resident=every is not None):
+        return commit_increments(stream.dropDuplicates([key]), target, append, every)

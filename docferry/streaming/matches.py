@@ -1,7 +1,5 @@
 """A standing document query over the change stream."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docferry.functions.columns import column
 from docferry.operators.extraction import Fields, query_documents
 from docferry.sources.database import Database
-from docferry.streaming.increments import append_unseen, commit_increments
+from docferry.streaming.increments import append_once
 
 MATCHES = "matches"
 
@@ -28,7 +26,7 @@ def emit_matches(
     """
     writes = query_documents(changes.where(~F.col("deleted")), fields, condition, collection)
     matches = writes.select("seq", "uri", "ts", *map(column, fields))
-    return commit_increments(matches, target, partial(append_unseen, MATCHES, "seq"), every)
+    return append_once(matches, "seq", target, MATCHES, every)
 
 
 def read_matches(spark: SparkSession, target: str) -> DataFrame:

@@ -33,11 +33,11 @@ def count_collections(
     """Publish every collection's size after each increment; read them with `read_counts`.
 
     Only keys and tags are kept. An increment moves the counts by the difference between the old and
-    the new tags of the URIs that it changes.
+    the new tags of the URIs that it changes; a small one reads only the pages that hold them.
     """
     database = Database(store.sparkSession, target)
     if not database.version:
-        Replica(database).start(store.select("uri", "collections"))
+        Replica(database, looked_up=True).start(store.select("uri", "collections"))
         members = memberships(database.read(SETTLED), F.lit(1).alias("n_docs"))
         database.replace(COUNTS, database.stage(_summed(members)))
         database.commit()
@@ -50,8 +50,9 @@ def read_counts(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _move_counts(database: Database, changes: DataFrame) -> None:
-    committed = Replica(Database(database.spark, database.root.path, database.version))
-    incoming = Replica(database).add(changes)
+    before = Database(database.spark, database.root.path, database.version)
+    committed = Replica(before, looked_up=True)
+    incoming = Replica(database, looked_up=True).add(changes)
 
     tags = F.when(~F.col("deleted"), F.col("collections")).alias("tags")
     version = F.struct(F.struct(*CHANGE_ORDER).alias("order"), tags)

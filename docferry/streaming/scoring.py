@@ -1,7 +1,5 @@
 """Scoring credit applications as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +11,7 @@ from docferry.ml.results import PREDICTIONS, keep_model, kept_model, prediction_
 from docferry.operators.encoding import rows_to_documents, typed_json_to_rows
 from docferry.sources.database import DOCUMENTS, Database
 from docferry.sources.tables import collection_scan
-from docferry.streaming.increments import append_unseen, commit_increments
+from docferry.streaming.increments import append_once
 
 RESULT_SCHEMA = (
     f"{APPLICATION_KEY} bigint, submitted_at timestamp_ntz, status string, "
@@ -39,7 +37,7 @@ def score_stream(
     status = F.when(F.col("prediction").isNull(), "rejected").otherwise("scored").alias("status")
     results = scored.select(APPLICATION_KEY, "submitted_at", status, "prediction", "probability")
     docs = rows_to_documents(results, prediction_uri(APPLICATION_KEY), PREDICTIONS, typed=True)
-    return commit_increments(docs, target, partial(append_unseen, DOCUMENTS, "uri"), every)
+    return append_once(docs, "uri", target, DOCUMENTS, every)
 
 
 def read_scores(spark: SparkSession, target: str) -> DataFrame:

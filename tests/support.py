@@ -5,6 +5,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -50,6 +51,11 @@ def write_parquet(path: Path | str, rows: Iterable[tuple], schema: str) -> str:
     return str(path)
 
 
+def day(number: int) -> datetime:
+    """Midnight on a day of January 2025."""
+    return datetime(2025, 1, number)
+
+
 def documents(spark: SparkSession, bodies: Mapping[str, object], tag: str = "all") -> DataFrame:
     """A document per URI. A string is the body as it stands; anything else is written as JSON."""
     rows = [(uri, b if isinstance(b, str) else json.dumps(b), [tag]) for uri, b in bodies.items()]

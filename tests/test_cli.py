@@ -1,11 +1,12 @@
 import json
 import shutil
+from collections import Counter
 
 import pytest
 
 from docferry import cli
 from docferry.sources.tables import collection_scan, read_documents
-from tests.support import is_strict_json, read_rows, tuples
+from tests.support import is_strict_json, read_rows, tuples, write_parquet
 
 FEED = "json_feed.parquet"
 
@@ -72,14 +73,19 @@ def test_export_restore_and_read_in_batches(spark, run, sample_dir, tmp_path, ta
     collection, files = ["--collection", "attachment"], tmp_path / "files"
     run("export", "--database", sample_dir, *collection, "--target", files)
     run("restore", "--source", files, "--target", target)
-    columns = ["uri", "content", "collections"]
+    columns = ["uri", "content", "collections", "host"]
     original = tuples(collection_scan(spark, sample_dir, "attachment"), *columns)
     assert tuples(read_documents(spark, target), *columns) == original
 
     output = ["--output", tmp_path / "batches"]
-    run("read-batches", "--database", target, *collection, "--batch-size", 30, *output)
-    batches = tuples(spark.read.parquet(str(output[1])), "batch_position", "n_docs")
-    assert batches == [(1, 30), (2, len(original) - 30)]
+    run("read-batches", "--database", target, *collection, "--batch-size", 10, *output)
+    batches = spark.read.parquet(str(output[1])).collect()
+    assert sorted(batch.batch_position for batch in batches) == [*range(1, len(batches) + 1)]
+    assert sorted((batch.host, batch.n_docs) for batch in batches) == sorted(
+        (host, min(10, size - start))
+        for host, size in Counter(row[-1] for row in original).items()
+        for start in range(0, size, 10)
+    )
 
 
 def test_a_stream_job_stops_once_it_has_caught_up(spark, run, sample_dir, tmp_path, target):
@@ -95,3 +101,21 @@ def test_the_classifier_shows_twenty_rows_and_its_scores(run, sample_dir):
     sample, scores = shown.split("\n\n")[:2]
     assert "creditamount|label|prediction" in sample and "|    20|" in sample
     assert "micro_precision" in scores and "micro_recall" in scores
+
+
+def test_a_nested_load_is_transformed_in_place(spark, run, tmp_path, target):
+    people = write_parquet(tmp_path / "p.parquet", [(1, "a"), (None, "b")], "id int, name string")
+    pay = write_parquet(tmp_path / "c.parquet", [(1, 9), (1, 7), (2, 0)], "id int, rate int")
+    into = "--target", target, "--collection", "people"
+    nesting = "--children", pay, "--name", "pay", "--order-by", "rate"
+    report = run("load-nested", "--source", people, *into, *nesting)
+    assert json.loads(report) == {"written": 1, "rejected": 1}
+    edits = "--drop", "id", "--rename", "name=who", "--assign", "v=[2]"
+    run("transform", "--database", target, *into, *edits)
+    assert tuples(read_documents(spark, target), "uri", "content") == [
+        ("1", '{"who":"a","pay":[{"rate":7},{"rate":9}],"v":[2]}')
+    ]
+
+    run("load-view", "--source", people, *into, "--typed", "--by-collection")
+    assert collection_scan(spark, target, "people").first().content == '{"id":1,"name":"a"}'
+    assert "|     1|" in run("count", "--database", target, *into[2:], "--version", 1)

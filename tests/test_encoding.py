@@ -8,13 +8,14 @@ from docferry.operators.encoding import (
     generate_uris,
     key_rows,
     nest_rows,
+    nest_rows_as_json,
     rows_to_json,
     rows_to_typed_json,
     typed_json_to_rows,
 )
 from docferry.operators.extraction import documents_to_rows
 from docferry.queries import loads
-from tests.support import bag, by_key, frame, is_strict_json, read_rows, tuples
+from tests.support import bag, by_key, frame, is_strict_json, plan_of, read_rows, tuples
 
 
 def test_flat_bodies_hold_only_strings(spark):
@@ -101,3 +102,15 @@ def test_children_are_nested_in_order(spark):
     children = frame(spark, rows, "id int, n int, v string")
     nested = nest_rows(parents, children, "id", "items", ["v"], ["n"])
     assert by_key(nested, "id", "items") == {1: [("a",), ("b",), ("b",)], 2: []}
+
+
+def test_a_hot_parent_is_encoded_in_several_tasks(spark, cluster_like):
+    parents = frame(spark, [(1, "hot"), (2, None), (3, "childless")], "id int, name string")
+    rows = [(1 if n % 5 else 2, n * 7 % 100 or None, f'"{n}') for n in range(400)] + [(9, 0, "")]
+    children = frame(spark, rows, "id int, place int, note string")
+    arguments = parents, children, "id", "notes", ["note", "place"], ["place", "note"]
+    nested = nest_rows_as_json(*arguments)
+    expected = rows_to_typed_json(nest_rows(*arguments))
+    assert by_key(nested, "id", "content") == by_key(expected, "id", "content")
+    assert by_key(nested, "id", "n_children") == {1: 320, 2: 80, 3: 0}
+    assert "rangepartitioning(parent" in plan_of(nested)
