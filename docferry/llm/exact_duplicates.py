@@ -6,11 +6,11 @@ all others, and among rows with the same id the one stored first stays.
 """
 
 import re
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from docferry.filesystem import Location
@@ -30,20 +30,10 @@ from docferry.plans.joins import salted_join
 from docferry.plans.scratch import materialize, new_folder
 from docferry.plans.sizes import shuffle_partitions
 from docferry.sources.database import STRICT_READ
+from docferry.streaming.state import disk_backed_state
 
 COPIES_PER_TASK = 64
 
-_STATE = "spark.sql.streaming.stateStore"
-_DISK_BACKED_STATE = {
-    f"{_STATE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
-    f"{_STATE}.rocksdb.maxMemoryUsageMB": "256",
-    f"{_STATE}.rocksdb.allowFAllocate": "false",
-    f"{_STATE}.unloadOnCommit": "true",
-}
-
 # Every run of white space other than a single space, which is already normal.
 _LOOSE_SPACE = r"[\x09-\x0D][\x09-\x0D\x20]*+|\x20[\x09-\x0D\x20]++"
 
@@ -91,7 +81,7 @@ class DuplicateIndex:
             .groupBy("digest")
             .agg(F.min("entry"), F.count("*"))
         )
-        with _settings(self._spark, _DISK_BACKED_STATE):
+        with disk_backed_state(self._spark):
             _drain(seen.writeStream.outputMode("update").format("noop"), self._state)
 
     def documents(self) -> DataFrame:
@@ -198,21 +188,6 @@ def _as_pattern(path: str) -> str:
     return path if re.search(r"[*?\[{\\]", name) else f"{folder}/{{{name}}}"
 
 
-def _drain(writer, checkpoint: str) -> None:
+def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
     query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     query.awaitTermination()
-
-
-@contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

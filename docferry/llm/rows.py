@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from docferry.functions.columns import column
-from docferry.plans.filters import possibly_in, surely_not_in
+from docferry.plans.filters import excluding, possibly_in
 from docferry.plans.scratch import materialize
 
 LOCATOR = "locator"
@@ -80,9 +80,7 @@ def fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """The unpacked rows other than those at the given locators; most of them are not shuffled."""
-    dropped = materialize(dropped.select(LOCATOR))
-    suspects = possibly_in(rows, dropped, [LOCATOR]).join(dropped, LOCATOR, "left_anti")
-    return unpacked(surely_not_in(rows, dropped, [LOCATOR]).unionByName(suspects))
+    return unpacked(excluding(rows, materialize(dropped.select(LOCATOR)), [LOCATOR]))
 
 
 def count_at_most(ascending: Sequence, value: Column, element_type: str = "bigint") -> Column:
