@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         combined = stars.mapInArrow(_contract, _STARS).repartition("node")
         stars = materialize(combined.mapInArrow(_contract, _STARS))
         if _are_disjoint(stars):
-            return stars
+            # Tasks that met a node as a root may each have led it to the same smaller one.
+            return stars.distinct()
         above = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
         lifted = salted_join(stars, above, ["root"], "left", ["node"])
         stars = lifted.select("node", F.coalesce("above", "root").alias("root"))

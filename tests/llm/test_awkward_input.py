@@ -34,7 +34,7 @@ OPERATORS = {
 }
 
 # What each stage keeps of the 13 awkward rows. The mix may repeat them.
-KEPT = {"toxicity": 13, "exact_dedup": 8, "near_dedup": 11, "sentencepiece": 13}
+KEPT = {"toxicity": 13, "exact_dedup": 9, "near_dedup": 11, "sentencepiece": 13}
 
 
 @pytest.mark.parametrize("name", OPERATORS)

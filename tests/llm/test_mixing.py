@@ -90,3 +90,11 @@ def test_weights_cycle_by_code_point_with_null_last(spark):
         "é": 1,
         None: 2,
     }
+
+
+@pytest.mark.parametrize("other", [None, "some words"])
+def test_a_source_without_words_gives_nothing(spark, other):
+    docs = frame(spark, [(0, " ", "blank"), (1, None, "blank"), (2, other, "b")], SOURCED)
+    size = len(words_of(other))
+    mixed = mix_sources(docs, {"blank": 1, "b": 1})
+    assert tuples(mixed, "doc_id", "target", "taken") == [(0, 0, 0), (1, 0, 0), (2, size, size)]

@@ -74,6 +74,13 @@ def test_minima_and_maxima_estimate_similarity_without_bias_and_with_less_varian
     assert estimates.var() < 0.5 * 0.5 / 64
 
 
+def test_every_node_of_a_dense_graph_is_listed_once(spark, cluster_like):
+    rng = random.Random(2)
+    links = [(n, rng.randrange(n)) for n in range(1, 40) for _ in range(6)]
+    stars = connected_components(frame(spark, links, "a bigint, b bigint").repartition(8))
+    assert sorted(stars.collect()) == [(n, 0) for n in range(1, 40)]
+
+
 def test_long_chains_and_hubs_are_connected(spark, cluster_like):
     chain = random.Random(1).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((2_000, n) for n in range(1_000, 1_200)), (5_000, 5_001)]
