@@ -11,7 +11,9 @@ overlap holds no such point it is doubled, in the worst case until the rest is o
 """
 
 import json
+import os
 from collections.abc import Iterator
+from itertools import repeat
 from pathlib import Path
 from typing import NamedTuple
 
@@ -44,6 +46,8 @@ class JsonVocabulary:
     """A `tokenizers` definition, without truncation, padding or added begin and end tokens."""
 
     def __init__(self, content: bytes):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         unwanted = dict.fromkeys(["truncation", "padding", "post_processor"])
         definition = json.loads(content) | unwanted
         self._tokenizer = Tokenizer.from_str(json.dumps(definition))
@@ -112,8 +116,16 @@ def count_tokens(
         raise ValueError("The overlap must be positive and shorter than a chunk")
     path = Path(tokenizer_path)
     kind = {".json": JsonVocabulary, ".model": PieceVocabulary}[path.suffix]
-    counter = _Counter(kind, path.read_bytes(), chunk_chars, overlap_chars)
-    return with_fields(docs, map_texts("text", counter.count, "n_tokens bigint"))
+    # A worker keeps a broadcast value between tasks, and with it the counter that it has loaded.
+    shared = docs.sparkSession.sparkContext.broadcast({"content": path.read_bytes()})
+
+    def count(texts: pa.Array) -> pa.Array:
+        if "counter" not in shared.value:
+            vocabulary = kind(shared.value["content"])
+            shared.value["counter"] = _Counter(vocabulary, chunk_chars, overlap_chars)
+        return shared.value["counter"].count(texts)
+
+    return with_fields(docs, map_texts("text", count, "n_tokens bigint"))
 
 
 def spliced_ids(
@@ -142,15 +154,13 @@ def _stable_boundary(left: Chunk, right: Chunk, emitted: int, margin: int) -> in
 
 
 class _Counter:
-    """Counts within one task, which loads the vocabulary when it gets its first texts."""
+    """Counts within one worker, which remembers the counts of a bounded number of words."""
 
-    def __init__(self, kind: type, content: bytes, chunk_chars: int, overlap_chars: int):
-        self._kind, self._content, self._sizes = kind, content, (chunk_chars, overlap_chars)
-        self._vocabulary = None
+    def __init__(self, vocabulary: Vocabulary, chunk_chars: int, overlap_chars: int):
+        self._vocabulary, self._sizes = vocabulary, (chunk_chars, overlap_chars)
         self._known: dict[str, int] = {}
 
     def count(self, texts: pa.Array) -> pa.Array:
-        self._vocabulary = self._vocabulary or self._kind(self._content)
         is_long = pc.utf8_length(texts).to_numpy() > self._sizes[0]
         counts = np.zeros(len(texts), np.int64)
         counts[~is_long] = self._count_single_chunks(texts.filter(~is_long))
@@ -169,11 +179,11 @@ class _Counter:
         words = cut_before(data, bounds, begins)
         distinct = words.distinct.to_numpy(zero_copy_only=False)
 
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in distinct if word not in self._known]
+        counts = np.fromiter(map(self._known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(counts < 0)
         for at in range(0, len(new), _WORDS_PER_CALL):
             some = new[at : at + _WORDS_PER_CALL]
-            self._known.update(zip(some, self._vocabulary.counts(some), strict=True))
-        counts = np.fromiter(map(self._known.get, distinct), np.int64, len(distinct))
+            counts[some] = self._vocabulary.counts(distinct[some].tolist())
+        recurring = new[np.bincount(words.codes)[new] > 1][: REMEMBERED_WORDS - len(self._known)]
+        self._known.update(zip(distinct[recurring], counts[recurring].tolist(), strict=True))
         return run_sums(counts[words.codes], words.bounds)
