@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -45,6 +45,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
 
 
+def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and remove the tables that it made on the way there."""
+    outer = _made_in_scope.get()
+    with scratch_scope():
+        rows = build()
+        token = _made_in_scope.set(outer)
+        try:
+            return materialize(rows)
+        finally:
+            _made_in_scope.reset(token)
+
+
 def materialize_split(rows: DataFrame, condition: Column) -> list[DataFrame | None]:
     """In one write, `materialize` the rows that meet a condition and, apart, those that do not.
 

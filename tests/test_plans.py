@@ -7,11 +7,19 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from docferry.filesystem import Location
+from docferry.plans import filters
 from docferry.plans.joins import key_set, salted_join
 from docferry.plans.latest import latest_per_key
-from docferry.plans.scratch import materialize, materialize_split, scratch_scope, shared_folder
+from docferry.plans.scratch import (
+    materialize,
+    materialize_alone,
+    materialize_split,
+    scratch_scope,
+    shared_folder,
+)
 from docferry.plans.sizes import spread
-from docferry.plans.windows import lag, last_known, lead, row_number, sliced_window
+from docferry.plans.windows import lag, last_known, lead, row_number, sliced_window, sum_before
 from tests.support import bag, frame, plan_of, settings, tuples
 
 
@@ -138,3 +146,31 @@ def test_only_modest_files_are_spread(spark, tmp_path):
         spark.range(n_rows, numPartitions=1).select(F.uuid()).write.parquet(str(tmp_path / name))
     assert "Exchange" not in plan_of(spread(spark.read.parquet(str(tmp_path / "tiny"))))
     assert "Exchange" in plan_of(spread(spark.read.parquet(str(tmp_path / "modest"))))
+
+
+@pytest.mark.parametrize("words", [4, filters.FILTER_WORDS])
+def test_key_filters_lose_no_row_even_when_saturated(spark, cluster_like, monkeypatch, words):
+    monkeypatch.setattr(filters, "FILTER_WORDS", words)
+    rows = frame(spark, [(n % 2_000 or None, "w") for n in range(4_000)], "k bigint, _word string")
+    keys = frame(spark, [(n,) for n in range(1, 2_000, 10)], "k int")
+    passed = {row.k for row in filters.possibly_in(rows, keys, ["k"]).collect()}
+    assert passed >= set(range(1, 2_000, 10)) and (len(passed) < 210) == (words > 4)
+    assert tuples(filters.excluding(rows, keys, ["k"])) == tuples(rows.join(keys, "k", "left_anti"))
+
+
+def test_a_running_sum_crosses_slices(spark, cluster_like):
+    rows = frame(spark, [("hot" if n % 5 else None, n) for n in range(200)], "k string, n int")
+    plain = F.sum("n").over(Window.partitionBy("k").orderBy("n")) - F.col("n")
+    summed = sliced_window(rows, ["k"], ["n"], before=sum_before("n"))
+    assert tuples(summed) == tuples(rows.withColumn("before", plain))
+
+
+def test_only_the_last_of_a_chain_of_tables_stays(spark):
+    steps = []
+
+    def build():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert tuples(materialize_alone(build)) == [(1,), (2,)]
+    assert not Location(spark, steps[0].inputFiles()[0]).exists()
