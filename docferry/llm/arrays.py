@@ -44,7 +44,16 @@ def map_texts(text: ColumnOrName, compute: Callable, result_type: str) -> Column
         for batch in batches:
             yield from map(compute, slices(batch))
 
-    return F.arrow_udf(apply, result_type)(F.make_valid_utf8(text_of(column(text))))
+    return F.arrow_udf(apply, result_type)(_valid(text))
+
+
+def summarize_texts(text: ColumnOrName, compute: Callable, result_type: str) -> Column:
+    """`map_texts` for small results. Several such columns share one Python worker."""
+
+    def apply(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(texts) for texts in slices(batch)] or [compute(batch)])
+
+    return F.arrow_udf(apply, result_type)(_valid(text))
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
@@ -156,3 +165,7 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     bounds = bounds_of(counts)
     skipped = words.bounds[:-1] + np.arange(len(texts)) * gap - bounds[:-1]
     return scramble(rolled[np.arange(bounds[-1]) + np.repeat(skipped, counts)]), bounds
+
+
+def _valid(text: ColumnOrName) -> Column:
+    return F.make_valid_utf8(text_of(column(text)))

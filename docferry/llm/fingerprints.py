@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from docferry.functions.columns import ColumnOrName, column
 from docferry.llm.arrays import (
     GOLDEN,
-    map_texts,
     owners,
     random_words,
     scramble,
     shingle_hashes,
+    summarize_texts,
     utf8,
 )
 
@@ -47,7 +47,7 @@ class Fingerprinter:
         fewer words than a shingle is one shingle. Null, empty and blank texts share a fingerprint
         that is like no other.
         """
-        return map_texts(text, self.pack, "binary")
+        return summarize_texts(text, self.pack, "binary")
 
     def likeness(self, a: ColumnOrName, b: ColumnOrName) -> Column:
         """The Jaccard similarity of two texts from 0 to 1, by their fingerprints; null without."""
