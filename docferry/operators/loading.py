@@ -122,14 +122,7 @@ def upsert_winners(
 
     That is its `outcome`. It takes the placement of the document that it replaces.
     """
-    winners = materialize(one_per_uri(incoming, order_by).select(*DOCUMENT_COLUMNS))
-    placement = (F.max(name).alias(name) for name in PLACEMENT if name in existing.columns)
-    replaced = (
-        possibly_in(existing, winners, ["uri"])
-        .groupBy("uri")
-        .agg(F.lit("replaced").alias("outcome"), *placement)
-    )
-    return winners.join(replaced, "uri", "left").fillna("inserted", ["outcome"])
+    return _with_outcomes(_winners(incoming, order_by), existing)
 
 
 def upsert_by_uri(
@@ -140,9 +133,23 @@ def upsert_by_uri(
     `outcome` is `inserted`, `replaced` or `kept`, and kept documents keep all their columns.
     Repeating an upsert changes no document.
     """
-    written = materialize(upsert_winners(existing, incoming, order_by))
-    kept = excluding(existing, written.select("uri"), ["uri"]).withColumn("outcome", F.lit("kept"))
-    return kept.unionByName(written, allowMissingColumns=True)
+    winners = _winners(incoming, order_by)
+    kept = excluding(existing, winners.select("uri"), ["uri"]).withColumn("outcome", F.lit("kept"))
+    return kept.unionByName(_with_outcomes(winners, existing), allowMissingColumns=True)
+
+
+def _winners(incoming: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    return materialize(one_per_uri(incoming, order_by).select(*DOCUMENT_COLUMNS))
+
+
+def _with_outcomes(winners: DataFrame, existing: DataFrame) -> DataFrame:
+    placement = (F.max(name).alias(name) for name in PLACEMENT if name in existing.columns)
+    replaced = (
+        possibly_in(existing, winners, ["uri"])
+        .groupBy("uri")
+        .agg(F.lit("replaced").alias("outcome"), *placement)
+    )
+    return winners.join(replaced, "uri", "left").fillna("inserted", ["outcome"])
 
 
 def reconcile(

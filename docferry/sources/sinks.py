@@ -26,6 +26,7 @@ from docferry.operators.loading import (
     one_per_uri,
     pair_problem,
 )
+from docferry.plans.filters import possibly_in
 from docferry.sources.database import DOCUMENTS, REJECTS, TAG_SET, Database, Segment
 from docferry.sources.superseding import record_rejects, supersede
 
@@ -96,7 +97,7 @@ class Sink:
         """
         database = self.open(docs.sparkSession)
         if self.mode == "upsert" and database.segments(DOCUMENTS):
-            docs = inherit_placement(docs, database.read(DOCUMENTS))
+            docs = inherit_placement(docs, possibly_in(database.read(DOCUMENTS), docs, ["uri"]))
         placement = (name for name in PLACEMENT if name in docs.columns)
         names = dict.fromkeys([*DOCUMENT_COLUMNS, *placement, *self.extra_columns])
         written = database.stage(docs.select(*map(column, names)), self.format, self.layout)
