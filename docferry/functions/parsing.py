@@ -62,12 +62,13 @@ def parse_json(text: ColumnOrName) -> Column:
     )[0]
 
 
-def parse_members(text: ColumnOrName, names: Sequence[str]) -> Column:
+def parse_members(text: ColumnOrName, names: Sequence[str], exact_numbers: bool = True) -> Column:
     """Some top-level members as the variants `m0`, `m1` and so on; null if it is no valid object.
 
-    All other members are checked and skipped, but never built.
+    All other members are checked and skipped, but never built. Without `exact_numbers`, which costs
+    a search of the text, a number with an exponent or over 38 digits is held as a double.
     """
-    return _members(column(text), _respelled(column(text)), names)
+    return _members(column(text), _respelled(column(text), exact_numbers), names)
 
 
 def unescaped(string_tokens: Column) -> Column:
@@ -123,23 +124,27 @@ def _is_any_value(text: Column) -> Column:
     )
 
 
-def _respelled(text: Column) -> Column:
+def _respelled(text: Column, exact_numbers: bool = True) -> Column:
     """The text, or if it is deep, long or has numbers that would be rounded, a safe spelling of it.
 
     Containers below `VARIANT_DEPTH` become strings and overlong names become digests. Numbers with
-    an exponent or many digits become plain decimals, unless they are too large or small for one.
+    an exponent or many digits become plain decimals, or short doubles if they fit no decimal.
     """
 
     def respell(token: Column, depth: Column) -> Column:
         escaped = F.regexp_replace(F.regexp_replace(token, r'"\s++:\z', '":'), r'["\\]', r"\\$0")
-        is_sizeable = F.abs(token.try_cast("double")) >= 1e-18
+        nearest = token.try_cast("double")
+        number = F.coalesce(
+            F.when(F.abs(nearest) >= 1e-18, plain_decimal(token)),
+            F.replace(nearest.cast("string"), F.lit("Infinity"), F.lit("1e999")),
+        )
         long_name = token.endswith(":") & (F.octet_length(token) > VARIANT_NAME_CHARS)
         return (
             F.when((depth == VARIANT_DEPTH + 1) & token.isin("[", "{"), F.concat(F.lit('"'), token))
             .when((depth == VARIANT_DEPTH) & token.isin("]", "}"), F.concat(token, F.lit('"')))
             .when(depth > VARIANT_DEPTH, escaped)
             .when(long_name, F.concat(F.lit('"'), F.sha2(token, 256), F.lit('":')))
-            .when(token.rlike(rf"\A{_INEXACT}") & is_sizeable, plain_decimal(token))
+            .when(token.rlike(rf"\A{_INEXACT}"), number)
         )
 
     def rejoin(found: Column) -> Column:
@@ -153,8 +158,9 @@ def _respelled(text: Column) -> Column:
     size = F.octet_length(text)
     n_brackets = size - F.octet_length(F.replace(F.replace(text, F.lit("{")), F.lit("[")))
     may_be_deep = (size > 2 * VARIANT_DEPTH) & (n_brackets > VARIANT_DEPTH)
-    is_too_large = ((size > VARIANT_NAME_CHARS) | may_be_deep) & probe.isNull()
-    is_unusual = is_too_large | text.rlike(rf"(?:\A|[:,\[])\s*+{_INEXACT}")
+    is_unusual = ((size > VARIANT_NAME_CHARS) | may_be_deep) & probe.isNull()
+    if exact_numbers:
+        is_unusual |= F.concat(F.lit("["), text).rlike(rf"[:,\[]\s*+{_INEXACT}")
     return F.when(~is_unusual, text).when(_is_any_value(text), let(bare_tokens(text), rejoin))
 
 

@@ -15,6 +15,8 @@ from docferry.plans.joins import salted_join
 from docferry.plans.once import evaluate_once
 from docferry.plans.scratch import materialize
 
+_WITHOUT_DECIMALS = ("string", "boolean", "date", "double")
+
 
 class Member(NamedTuple):
     """Where a value lies in a document, and the type to read it as."""
@@ -60,7 +62,8 @@ def with_members(docs: DataFrame, fields: Fields, objects_only: bool = False) ->
     wanted = {name: (path_names(path), data_type) for name, (path, data_type) in _members(fields)}
     top_level = list(dict.fromkeys(path[0] for path, _ in wanted.values()))
     found = F.col("_members")
-    values = parse_members("content", top_level)
+    exact_numbers = any(data_type not in _WITHOUT_DECIMALS for _, data_type in wanted.values())
+    values = parse_members("content", top_level, exact_numbers)
     if not objects_only:
         values = F.when(may_have_member("content", top_level), values)
     parsed = evaluate_once(docs, "_members", values)

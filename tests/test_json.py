@@ -107,6 +107,7 @@ def test_validity_agrees_with_another_parser(spark, texts):
                 "-12345678901234567855E-4": Decimal("-1234567890123456.79"),
                 f"0.004{'9' * 1_001}": Decimal("0.00"),
                 "0e99999999999": Decimal("0.00"),
+                "7" * 2_000_000: None,
                 '"1,200.00"': None,
             },
         ),
