@@ -48,7 +48,7 @@ class TableShape:
     commonest become columns, and a document with any other is unfit."""
 
     max_paths: int = 20_000
-    """Only this many of the commonest paths are considered, which bounds the driver's memory."""
+    """Only this many of the commonest paths are considered, which bounds what is collected."""
 
 
 def infer_schema(docs: DataFrame, shape: TableShape = TableShape()) -> T.StructType:

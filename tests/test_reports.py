@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from docferry.ml.features import assemble_features, usable_rows
 from docferry.operators import collections, extraction, links, loading, versions
+from docferry.queries import documents as reports
 from docferry.sources.tables import CHANGE_LOG_SCHEMA, DOCUMENT_SCHEMA, REQUEST_SCHEMA, STORE_SCHEMA
-from tests.support import by_key, day, documents, frame, plan_of, tuples
+from tests.support import by_key, day, documents, frame, plan_of, tuples, write_parquet
 
 
 def history(spark):
@@ -164,3 +165,37 @@ def test_features_may_be_padded_with_spaces_only(spark):
     rows = frame(spark, cases, "id int, a string, b int")
     vectors = assemble_features(usable_rows(rows, ["a", "b"]), ["b", "a"]).collect()
     assert [(row.id, list(row.features)) for row in vectors] == [(1, [3.0, 24.0])]
+
+
+def write_invoices(folder):
+    bodies = {
+        "/1": '{"buyerId":1,"total":1.005,"vendor":"/v","issued":"2025-01-31"}',
+        "/2": '{"buyerId":"1","total":"-3","vendor":"/v","issued":"2025-01-01"}',
+        "/3": '{"buyerId":9,"total":"n/a","vendor":"/gone","issued":"2025-02-01"}',
+        "/4": '{"buyerId":2,"total":5,"vendor":"/v","issued":"2025-02-30"}',
+        "/5": "<xml/>",
+    }
+    rows = [(uri, body, ["invoice"], "h", "s") for uri, body in bodies.items()]
+    rows.append(("/v", '{"name":"Vee"}', ["vendor"], "h", "s"))
+    write_parquet(folder / "doc_store.parquet", rows, STORE_SCHEMA)
+    return str(folder)
+
+
+def test_invoices_count_once_in_their_buyers_latest_department(spark, tmp_path):
+    employees = [(1, day(1), 20), (1, day(2), 10), (1, day(2), 10), (2, None, 99)]
+    schema = "employee_id bigint, modified_at timestamp_ntz, department_id bigint"
+    write_parquet(tmp_path / "employees.parquet", employees, schema)
+    departments = [(10, "ten"), (20, "twenty")]
+    write_parquet(tmp_path / "departments.parquet", departments, "department_id long, name string")
+    assert tuples(reports.join_documents_with_rows(spark, write_invoices(tmp_path))) == [
+        (10, "ten", 2, Decimal("-1.99")),
+        (20, "twenty", 0, Decimal("0.00")),
+        (None, None, 3, Decimal("5.00")),
+    ]
+
+
+def test_invoices_are_summed_by_vendor_and_month(spark, tmp_path):
+    assert tuples(reports.save_collection_summaries(spark, write_invoices(tmp_path))) == [
+        ("/summaries/2025-01/v", "/v", "2025-01", 2, Decimal("-1.99"), "Vee"),
+        ("/summaries/2025-02/gone", "/gone", "2025-02", 1, Decimal("0.00"), None),
+    ]
