@@ -20,7 +20,34 @@ DECIMAL_DIGITS = 38
 _NUMBER = r"[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _SHORT_NUMBER = r"\A *+[+-]?+(?=\.?\d)\d{0,38}+(?:\.\d{0,38}+)?+ *+\z"
 _WIDEST_INTEGER = DecimalType(38, 19)
-_FAR_EXPONENT = 10**12
+
+# Take the number apart, count its digits before the point, fit them into a decimal, and spell it.
+_PLAIN_DECIMAL_STEPS = (
+    r"""text -> named_struct(
+        'sign', regexp_extract(text, r'\A *+(-?)', 1),
+        'digits', ltrim('0', replace(regexp_extract(text, r'[\d.]++', 0), '.')),
+        'places', length(regexp_extract(text, r'\.(\d*+)', 1)),
+        'exponent', double(concat(regexp_extract(text, r'[eE]([+-]?+\d++)', 1), '.0')))""",
+    """part -> named_struct(
+        'sign', part.sign,
+        'digits', rtrim('0', part.digits),
+        'whole', if(part.digits = '', 0,
+            int(greatest(-99, least(99, part.exponent + length(part.digits) - part.places)))))""",
+    """part -> named_struct(
+        'sign', part.sign,
+        'digits', concat(repeat('0', -part.whole), part.digits),
+        'whole', greatest(part.whole, 0))""",
+    f"""part -> named_struct(
+        'sign', part.sign,
+        'digits', if(length(part.digits) <= {DECIMAL_DIGITS}, part.digits, concat(
+            left(part.digits, {DECIMAL_DIGITS - 1}),
+            translate(substr(part.digits, {DECIMAL_DIGITS}, 1), '02468', '13579'))),
+        'whole', part.whole)""",
+    f"""part -> if(part.whole > {DECIMAL_DIGITS}, NULL, concat(
+        part.sign,
+        if(part.whole > 0, rpad(part.digits, part.whole, '0'), '0'),
+        rtrim('.', concat('.', substr(part.digits, part.whole + 1)))))""",
+)
 
 
 def to_double(text: Column, padding: str = SPACES) -> Column:
@@ -56,33 +83,14 @@ def plain_decimal(number: Column) -> Column:
     what it would have given, and a fraction never turns into a whole number. The time is linear,
     whereas the JVM would take minutes over a million digits or an exponent of many.
     """
-    mantissa = F.regexp_extract(number, r"[\d.]++", 0)
-    exponent = F.regexp_extract(number, r"[eE]([+-]?+\d++)", 1)
-    far = F.when(exponent == "", 0).when(exponent.startswith("-"), -_FAR_EXPONENT)
-    power = F.coalesce(exponent.try_cast("int"), far, F.lit(_FAR_EXPONENT))
-    digits = F.ltrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
-    fraction = F.length(F.regexp_extract(mantissa, r"\.(\d*+)", 1))
-    n_whole = F.when(digits == "", 0).otherwise(power + F.length(digits) - fraction)
-
-    def spelled(parts: Column) -> Column:
-        n = F.greatest(F.least(parts["n_whole"], F.lit(99)), F.lit(-99)).cast("int")
-        padded = F.concat(F.repeat(F.lit("0"), -n), F.rtrim(parts["digits"], F.lit("0")))
-        last = F.translate(F.substring(padded, DECIMAL_DIGITS, 1), "02468", "13579")
-        cut = F.concat(F.left(padded, F.lit(DECIMAL_DIGITS - 1)), last)
-        kept = F.when(F.length(padded) > DECIMAL_DIGITS, cut).otherwise(padded)
-        whole = F.when(n > 0, F.rpad(kept, n, "0")).otherwise("0")
-        joined = F.concat(whole, F.lit("."), F.substr(kept, F.greatest(n, F.lit(0)) + 1))
-        sign = F.regexp_extract(number, r"\A *+(-?)", 1)
-        return F.when(n <= DECIMAL_DIGITS, F.concat(sign, F.rtrim(joined, F.lit("."))))
-
-    return let(F.struct(digits.alias("digits"), n_whole.alias("n_whole")), spelled)
+    result = F.array(number)
+    for step in _PLAIN_DECIMAL_STEPS:
+        result = F.call_function("transform", result, F.expr(step))
+    return result[0]
 
 
 def _shortened(text: Column) -> Column:
-    def shorten(bound: Column) -> Column:
-        return F.when(bound.rlike(_SHORT_NUMBER), bound).when(_spells(bound), plain_decimal(bound))
-
-    return let(text, shorten)
+    return F.when(text.rlike(_SHORT_NUMBER), text).when(_spells(text), plain_decimal(text))
 
 
 def _spells(text: Column, padding: str = SPACES) -> Column:

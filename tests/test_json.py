@@ -1,6 +1,6 @@
 import json
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from hypothesis import given, settings
@@ -21,6 +21,7 @@ from docferry.sources.sinks import save_keyed_documents
 from tests.awkward_tables import NOT_JSON, ODD_JSON
 from tests.support import by_key, documents, frame, is_strict_json, plan_of, tuples
 
+NUMERAL = r"-?(0|[1-9][0-9]{0,25})(\.[0459]{1,60})?([eE][+-]?0?[0-2]?[0-9])?"
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(-1e9, 1e9) | st.text(max_size=5),
     lambda inner: st.lists(inner, max_size=3)
@@ -131,6 +132,19 @@ def test_a_member_of_another_kind_is_null(spark, data_type, cases):
     assert by_key(documents_to_rows(docs, {"v": data_type}), "uri", "v") == cases
 
 
+@settings(max_examples=3, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.from_regex(NUMERAL, fullmatch=True), min_size=80, max_size=80, unique=True))
+def test_decimals_are_rounded_from_the_digits_as_written(spark, numerals):
+    def rounded(text):
+        with localcontext(prec=500):
+            value = Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        return value if abs(value) < 10**16 else None
+
+    docs = documents(spark, {text: f'{{"n":{text},"s":" {text}"}}' for text in numerals})
+    rows = documents_to_rows(docs, dict.fromkeys("ns", "decimal(18,2)"))
+    assert tuples(rows) == sorted(((t, rounded(t), rounded(t)) for t in numerals), key=repr)
+
+
 def test_member_names_are_taken_literally(spark):
     odd = {'q"': 4, "x[0]": 5, "'\"?": 6}
     docs = documents(spark, {"d": {"a.b": 1, "a": {"b": 2}, "A": 3, **odd, "in": odd}})
