@@ -7,14 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.functions.columns import ColumnOrName, column, unused_name
 from docferry.llm.rows import text_of
 from docferry.plans.once import evaluate_once
 
-SLICE_BYTES = 4 << 20
+BATCH_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -33,17 +34,21 @@ class Words(NamedTuple):
     """Text i has the words from `bounds[i]` up to `bounds[i + 1]`."""
 
 
-def map_texts(text: ColumnOrName, compute: Callable, result_type: str) -> Column:
+def map_texts(
+    text: ColumnOrName, compute: Callable, result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """A column that `compute` makes from Arrow arrays of whole texts, none of them null.
 
-    Memory follows `SLICE_BYTES` or the longest text, whichever is larger. Bytes that are not
+    Memory follows `slice_bytes` or the longest text, whichever is larger. Bytes that are not
     UTF-8 read as U+FFFD.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, slices(batch))
+            yield from map(compute, slices(batch, slice_bytes))
+        pa.default_memory_pool().release_unused()
 
+    bound_batches()
     return F.arrow_udf(apply, result_type)(_valid(text))
 
 
@@ -53,9 +58,21 @@ def summarize_texts(text: ColumnOrName, compute: Callable, result_type: str) ->
     def apply(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts) for texts in slices(batch)] or [compute(batch)])
 
+    bound_batches()
     return F.arrow_udf(apply, result_type)(_valid(text))
 
 
+def bound_batches() -> None:
+    """Lower the session's limit on Arrow batches to `BATCH_BYTES`, unless the user has set one.
+
+    Spark's default suits short rows. With whole texts, each task would hold several copies of
+    tens of megabytes outside the heap.
+    """
+    settings, name = SparkSession.active().conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if settings.get(name, None) is None:
+        settings.set(name, BATCH_BYTES)
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, computing it once."""
     name = unused_name(rows, "result")
@@ -64,12 +81,12 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive runs of the texts that each hold about `SLICE_BYTES`."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive runs of the texts that each hold about `size` bytes."""
     ends = bounds_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
-        stop = np.searchsorted(ends, ends[start] + SLICE_BYTES, "right") - 1
+        stop = np.searchsorted(ends, ends[start] + size, "right") - 1
         stop = min(max(stop, start + 1), start + SLICE_ROWS)
         yield texts[start:stop]
         start = stop

@@ -25,6 +25,7 @@ from docferry.llm.arrays import (
 )
 
 _EMPTY = np.iinfo(np.uint64).max
+_PROBES_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -80,13 +81,15 @@ class Fingerprinter:
     def _densified(self, minima: np.ndarray, salts: np.ndarray) -> np.ndarray:
         is_empty = minima == _EMPTY
         docs, bins = np.nonzero(is_empty & ~is_empty.all(axis=1, keepdims=True))
-        dense, probes = minima.copy(), salts.copy()
+        dense, tried = minima.copy(), 0
         while docs.size:
-            probes += GOLDEN
-            donors = (scramble(probes) % np.uint64(self.bins)).astype(np.int64)[bins]
-            found = ~is_empty[docs, donors]
-            dense[docs[found], bins[found]] = minima[docs[found], donors[found]]
-            docs, bins = docs[~found], bins[~found]
+            attempts = np.arange(max(1, _PROBES_AT_ONCE // docs.size), dtype=np.uint64) + tried + 1
+            donors = scramble(salts[bins, None] + attempts * GOLDEN) % np.uint64(self.bins)
+            is_filled = ~is_empty[docs[:, None], donors]
+            found = is_filled.any(axis=1)
+            first = donors[found, is_filled[found].argmax(axis=1)]
+            dense[docs[found], bins[found]] = minima[docs[found], first]
+            docs, bins, tried = docs[~found], bins[~found], tried + len(attempts)
         return dense
 
 

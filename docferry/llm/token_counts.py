@@ -24,7 +24,15 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from docferry.llm.arrays import cut_before, map_texts, run_sums, struct, utf8, with_fields
+from docferry.llm.arrays import (
+    BATCH_BYTES,
+    cut_before,
+    map_texts,
+    run_sums,
+    struct,
+    utf8,
+    with_fields,
+)
 from docferry.llm.unigram import MARKER, pieces_cross_words
 
 CHUNK_CHARS = 32_768
@@ -125,7 +133,7 @@ def count_tokens(
             shared.value["counter"] = _Counter(vocabulary, chunk_chars, overlap_chars)
         return shared.value["counter"].count(texts)
 
-    return with_fields(docs, map_texts("text", count, "n_tokens bigint"))
+    return with_fields(docs, map_texts("text", count, "n_tokens bigint", BATCH_BYTES))
 
 
 def spliced_ids(

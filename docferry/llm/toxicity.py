@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from docferry.llm import crf
 from docferry.llm.arrays import (
     Words,
+    bound_batches,
     bounds_of,
     lists,
     map_texts,
@@ -161,6 +162,7 @@ def label_tokens(sample: DataFrame) -> DataFrame:
     Words are counted by class. Those found almost only in toxic texts are candidates, and
     `explaining_words` picks among them. A few windows around each chosen word are returned.
     """
+    bound_batches()
     sample = materialize(sample.select(F.make_valid_utf8("text").alias("text"), "label"))
     toxic, clean = F.col("toxic"), F.col("clean")
     candidates = (

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from docferry.llm import arrays
+from docferry.llm.arrays import slices
 from docferry.llm.fingerprints import Fingerprinter, with_fingerprints
 from tests.llm.support import AWKWARD_TEXTS, invented_words, numbered, prose, shingles_of
 
@@ -32,11 +32,10 @@ def test_short_unrelated_texts_are_never_alike():
     assert np.max(method.compare(prints[:-1], prints[1:]).to_numpy()) < 0.1
 
 
-def test_a_fingerprint_depends_on_its_own_words_alone(monkeypatch):
+def test_a_fingerprint_depends_on_its_own_words_alone():
     method, rng = Fingerprinter(), random.Random(7)
     texts = pa.array([prose(rng, n) for n in (3, 0, 500, 40, 1, 6)])
-    monkeypatch.setattr(arrays, "SLICE_BYTES", 100)
-    apart = pa.concat_arrays(list(map(method.pack, arrays.slices(texts))))
+    apart = pa.concat_arrays(list(map(method.pack, slices(texts, 100))))
     assert apart == method.pack(texts)
     assert len(set(method.pack(pa.array(["A  b\nC", " a b c"])).to_pylist())) == 1
 
