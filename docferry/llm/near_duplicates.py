@@ -47,7 +47,7 @@ from docferry.llm.rows import (
 )
 from docferry.plans.filters import possibly_in
 from docferry.plans.joins import salted_join
-from docferry.plans.scratch import materialize
+from docferry.plans.scratch import materialize, materialize_alone
 
 
 @dataclass(frozen=True)
@@ -83,14 +83,15 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     kept, also when its id is repeated; a null id is kept only if the component has no other.
     """
     rows = located(as_stored(docs))
-    decided = rows.join(_decisions(rows, similarity), LOCATOR)
+    decided = rows.join(materialize_alone(partial(_decisions, rows, similarity)), LOCATOR)
     return unpacked(decided, "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that `near_duplicates` keeps, with all their columns unchanged."""
     rows = located(as_stored(docs))
-    return without(rows, _decisions(rows, similarity).where(~F.col("kept")))
+    decisions = materialize_alone(partial(_decisions, rows, similarity))
+    return without(rows, decisions.where(~F.col("kept")))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

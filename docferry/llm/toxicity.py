@@ -32,7 +32,7 @@ from docferry.llm.arrays import (
     with_fields,
 )
 from docferry.llm.labels import labelled_sample
-from docferry.plans.scratch import materialize
+from docferry.plans.scratch import materialize, scratch_scope
 
 STEM_CHARS = 6
 WINDOW_TOKENS = 24
@@ -99,6 +99,7 @@ class ToxicityTagger(NamedTuple):
         return struct(score=peaks, spans=lists(np.searchsorted(firsts, words.bounds), spans))
 
 
+@scratch_scope()
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", docs_per_class: int = 50_000
 ) -> ToxicityTagger:

@@ -32,7 +32,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from docferry.filesystem import Location
 from docferry.llm.rows import count_at_most, text_of
 from docferry.plans.joins import salted_join
-from docferry.plans.scratch import materialize
+from docferry.plans.scratch import materialize, scratch_scope
 from docferry.plans.sizes import shuffle_partitions
 
 MANIFEST = "manifest.jsonl"
@@ -98,6 +98,7 @@ class Capture(NamedTuple):
         return _record_id(json.dumps([*self, repeat]))
 
 
+@scratch_scope()
 def write_warc(
     pages: DataFrame, folder: str, settings: ArchiveSettings = ArchiveSettings()
 ) -> DataFrame:
