@@ -14,7 +14,8 @@
 A document table has `doc_id` and `text`. All operators treat odd input alike: a null text is the
 empty text, repeated rows and ids count as separate documents, a null id sorts last, and an empty
 table gives an empty result. Other columns pass through, unless a result column has their name and
-so replaces them.
+so replaces them. The operators that run Python lower the session's limit on Arrow batches; see
+`arrays.bound_batches`.
 """
 
 from pyspark import cloudpickle

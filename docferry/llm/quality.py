@@ -96,7 +96,7 @@ def fit_quality(
 ) -> QualityModel:
     """Fit on a bounded sample of the documents that `labels` marks 1 for good or 0 for bad.
 
-    The driver gets at most `docs_per_class` texts of each class, and of a longer text a random
+    The fit collects at most `docs_per_class` texts of each class, and of a longer text a random
     excerpt of `excerpt_chars`. A line takes its document's label, except that a line of a bad
     document is good if on its own it looks so, as boilerplate does. Without labels, every text that
     has a line scores 0.5.

@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docferry.filesystem import Location
@@ -77,13 +77,13 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document's quality, having learned from the labels that are not held out."""
     model = fit_quality(read_table(spark, sf_dir, "documents"), _training_labels(spark, sf_dir))
-    return _verdicts(score_quality(_texts(spark, sf_dir), model), QUALITY_THRESHOLD, "good_share")
+    return _predictions(score_quality(_texts(spark, sf_dir), model), QUALITY_THRESHOLD, "good_share")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document's toxicity, having learned from the labels that are not held out."""
     scored = score_toxicity(_texts(spark, sf_dir), toxicity_tagger(spark, sf_dir))
-    return _verdicts(scored, TOXICITY_THRESHOLD, F.size("spans").alias("n_spans"))
+    return _predictions(scored, TOXICITY_THRESHOLD, F.size("spans").alias("n_spans"))
 
 
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -128,6 +128,6 @@ def _training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "labels").where(~is_held_out())
 
 
-def _verdicts(scored: DataFrame, threshold: float, detail) -> DataFrame:
+def _predictions(scored: DataFrame, threshold: float, detail: Column | str) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, detail)

@@ -116,8 +116,8 @@ def count_tokens(
 ) -> DataFrame:
     """Add to every row `n_tokens`, the count that the tokenizer's library gives for its whole text.
 
-    The file is a `tokenizers` .json or a `sentencepiece` .model; only the driver reads it. No
-    begin or end token is counted, and a special token spelled out in a text is treated as the
+    The file is a `tokenizers` .json or a `sentencepiece` .model, and executors need not reach it.
+    No begin or end token is counted, and a special token spelled out in a text is treated as the
     library does by default. A null or empty text has no tokens. Nothing is shuffled.
     """
     if not 0 < overlap_chars < chunk_chars:

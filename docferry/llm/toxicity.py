@@ -103,7 +103,11 @@ class ToxicityTagger(NamedTuple):
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", docs_per_class: int = 50_000
 ) -> ToxicityTagger:
-    """Fit on at most `docs_per_class` toxic (1) and as many clean (0) documents of `labels`."""
+    """Fit on at most `docs_per_class` toxic (1) and as many clean (0) documents of `labels`.
+
+    Null labels are ignored, and an id with both labels is toxic. With no toxic document to learn
+    from, every text scores all but 0.
+    """
     return fit_tagger(label_tokens(labelled_sample(docs, labels, label, docs_per_class)))
 
 

@@ -126,7 +126,7 @@ class UnigramModel:
 
     @classmethod
     def load(cls, path: str) -> "UnigramModel":
-        """The pieces and scores of a SentencePiece model file, which only the driver reads.
+        """The pieces and scores of a SentencePiece model file, which executors need not reach.
 
         A BPE model's scores are negated merge ranks. Searching over them gives valid ids that
         decode exactly, but not the ids that its merges would give.

@@ -4,9 +4,11 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
+from docferry.llm import warc
 from docferry.llm.warc import MANIFEST, ArchiveSettings, read_pages, read_warc, write_warc
 from tests.llm.support import AWKWARD_TEXTS, prose
 from tests.support import bag, frame, tuples
@@ -96,3 +98,19 @@ def test_damage_fails_the_read(spark, target):
 def test_no_pages_give_an_empty_archive(spark, target):
     assert write_warc(frame(spark, [], PAGES), target).isEmpty()
     assert read_pages(spark, target).isEmpty()
+
+
+def test_a_task_that_fails_midway_changes_no_byte(spark, rows, tmp_path, monkeypatch):
+    pages, compress, seen = frame(spark, rows, PAGES), warc._gzip, []
+    write_warc(pages, str(tmp_path / "calm"), SMALL_FILES)
+
+    def fails_once(record, settings):
+        seen.append(record)
+        if len(seen) == 20 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor is gone")
+        return compress(record, settings)
+
+    monkeypatch.setattr(warc, "_gzip", fails_once)
+    write_warc(pages, str(tmp_path / "troubled"), SMALL_FILES)
+    assert files_of(tmp_path / "troubled") == files_of(tmp_path / "calm")
+    assert any((tmp_path / "troubled").glob(".pages-*"))
