@@ -77,7 +77,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document's quality, having learned from the labels that are not held out."""
     model = fit_quality(read_table(spark, sf_dir, "documents"), _training_labels(spark, sf_dir))
-    return _predictions(score_quality(_texts(spark, sf_dir), model), QUALITY_THRESHOLD, "good_share")
+    scored = score_quality(_texts(spark, sf_dir), model)
+    return _predictions(scored, QUALITY_THRESHOLD, "good_share")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
