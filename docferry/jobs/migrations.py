@@ -25,6 +25,8 @@ from docferry.sources.tables import (
     IMPORT_SCHEMA,
     collection_scan,
     history_note,
+    holds_documents,
+    read_change_log,
     read_documents,
     read_parquet,
     read_store_and_log,
@@ -162,11 +164,14 @@ def apply_changes(
 
 
 def compact_changes(spark: SparkSession, database: str, target: str, horizon: str) -> None:
-    """Write a database without the changes that no snapshot from `horizon` on sees."""
+    """Write a database, or a bare log, without the changes that no snapshot from `horizon` sees."""
     source, written = Database(spark, database), Database(spark, target)
-    store, log = read_store_and_log(spark, database)
+    if holds_documents(source):
+        store, log = read_store_and_log(spark, database)
+    else:
+        store, log = None, read_change_log(spark, database)
     written.replace(CHANGES, written.stage(versions.compact_change_log(log, horizon)))
-    if source.root.uri() != written.root.uri():
+    if store is not None and source.root.uri() != written.root.uri():
         written.replace(DOCUMENTS, written.stage(store, partition_by=_layout(source)))
         _carry_rejects(source, written)
     written.commit(history_note(source, written, str(horizon)))

@@ -79,6 +79,12 @@ def collection_scan(spark: SparkSession, location: str, collection: str | None)
     return collection_filter(docs, collection)
 
 
+def holds_documents(database: Database) -> bool:
+    """Whether it is a database, replica or dump with documents, and not a bare table or log."""
+    segments = database.segments(DOCUMENTS) or database.segments(SETTLED)
+    return bool(segments or _dumped(database, DOCUMENTS))
+
+
 def history_note(source: Database, target: Database, start: str | None) -> dict:
     """The note for a commit whose tables tell the source's state at any instant from `start` on.
 

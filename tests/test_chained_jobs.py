@@ -14,6 +14,7 @@ from docferry.sources.tables import (
     IMPORT_SCHEMA,
     STORE_SCHEMA,
     collection_scan,
+    read_change_log,
     read_documents,
 )
 from tests.support import by_key, day, frame, plan_of, settings, tuples, write_parquet
@@ -92,6 +93,11 @@ def test_an_instant_is_answered_rightly_or_refused(spark, dump, tmp_path):
             analytics.query_collection(spark, database, ["a:int"], as_of=too_early)
 
 
+def test_a_bare_log_can_be_compacted(spark, dump, target):
+    migrations.compact_changes(spark, f"{dump}/doc_changes.parquet", target, "2025-01-04")
+    assert tuples(read_change_log(spark, target), "seq") == [(1,), (2,), (3,), (4,)]
+
+
 def test_an_earlier_commit_can_be_read(spark, target):
     save_rows(spark.range(3), target, "all", unique=True)
     save_rows(spark.range(2, 9), target, "all", unique=True, mode="upsert")
