@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from docferry.functions.columns import ColumnOrName, column
 from docferry.llm.rows import text_of
+from docferry.plans.scratch import materialize
 
 
 def is_held_out(doc_id: ColumnOrName = "doc_id", folds: int = 5) -> Column:
@@ -13,10 +14,11 @@ def is_held_out(doc_id: ColumnOrName = "doc_id", folds: int = 5) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
-    """The `text`, boolean `label` and a `lot` for ordering, of up to `per_class` ids per class.
+    """The `text`, boolean `label` and a `lot` for ordering, of up to `per_class` rows per class.
 
     Ids are drawn by hash, so the sample does not depend on partitioning, and only they are
-    broadcast. Labels other than 0 and 1 are ignored, and an id that has both counts as 1.
+    broadcast. Labels other than 0 and 1 are ignored, and an id that has both counts as 1. An id
+    that several rows share gives one text, the last by code point; no other text is shuffled.
     """
     value = column(label).cast("int")
     known = labels.where(value.isin(0, 1)).groupBy("doc_id").agg((F.max(value) == 1).alias("label"))
@@ -25,6 +27,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
         known.where(F.col("label") == wanted).orderBy(*by_lot).limit(per_class)
         for wanted in (True, False)
     )
+    found = docs.select("doc_id").join(F.broadcast(positive.union(negative)), "doc_id")
+    drawn = materialize(found.groupBy("doc_id", "label").count())
     texts = docs.select("doc_id", text_of(F.col("text")).alias("text"))
-    chosen = texts.join(F.broadcast(positive.union(negative)), "doc_id")
+    single, repeated = (
+        texts.join(F.broadcast(drawn.where(how_often).drop("count")), "doc_id")
+        for how_often in (F.col("count") == 1, F.col("count") > 1)
+    )
+    reduced = repeated.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    chosen = single.unionByName(reduced)
     return chosen.select("text", "label", F.xxhash64("doc_id", "text").alias("lot"))

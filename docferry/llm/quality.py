@@ -27,6 +27,7 @@ from docferry.llm.arrays import (
     with_fields,
 )
 from docferry.llm.labels import labelled_sample
+from docferry.plans.scratch import scratch_scope
 
 # Kinds of ASCII characters whose shares describe a line. All other bytes are one more kind.
 _CHARACTER_KINDS = (
@@ -87,6 +88,7 @@ class QualityModel(NamedTuple):
         )
 
 
+@scratch_scope()
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,

@@ -18,8 +18,8 @@ from docferry.llm.toxicity import (
     score_toxicity,
     tokenize,
 )
-from tests.llm.support import AWKWARD_TEXTS, invented_words, numbered, prose
-from tests.support import by_key, frame
+from tests.llm.support import AWKWARD_TEXTS, DOCUMENTS, invented_words, numbered, prose
+from tests.support import by_key, frame, tuples
 
 # Made up for the tests.
 INSULTS = ["zorgle", "blaxtwit", "grümph", "snivvet"]
@@ -71,6 +71,13 @@ def test_the_sample_is_bounded_and_ignores_odd_labels(spark):
     assert held_out == {n for n in [*range(42), 999] if zlib.crc32(b"%d" % n) % 5 == 0}
 
 
+def test_an_id_that_holds_most_rows_gives_the_sample_one_text(spark, cluster_like):
+    rows = [(1, f"copy {n:03}") for n in range(500)] + [(1, None), (2, "alone"), (3, None)]
+    labels = frame(spark, [(1, 1), (2, 1), (3, 0)], LABELS)
+    sample = labelled_sample(frame(spark, rows, DOCUMENTS).repartition(4), labels, "label", 2)
+    assert tuples(sample, "text", "label") == [("", False), ("alone", True), ("copy 499", True)]
+
+
 def test_quality_is_learned_and_bad_lines_are_named(spark):
     rng = random.Random(10)
 
