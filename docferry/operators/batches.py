@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.columns import column
-from docferry.plans.windows import row_number, sliced_window
+from docferry.plans.scratch import materialize
+from docferry.plans.sizes import fits_broadcast
+from docferry.plans.windows import row_number, sliced_window, whole_window
 
 BATCH_SIZE = 20_000
 """The most documents in one export batch, unless the caller says otherwise."""
@@ -55,10 +57,12 @@ def interleave_batches(
     """Add `batch_position`, an order in which consecutive batches fall on different machines.
 
     Hosts take turns, and on its turn a host serves its next shard; exhausted ones are skipped. Each
-    group of `within` is ordered by itself.
+    group of `within` is ordered by itself. A manifest small enough to broadcast takes one pass.
     """
-    turns = sliced_window(manifest, [*within, outer], ["batch_no", inner], _turn=row_number())
-    ordered = sliced_window(turns, within, ["_turn", outer], batch_position=row_number())
+    stored = materialize(manifest)
+    window = whole_window if fits_broadcast(stored) else sliced_window
+    turns = window(stored, [*within, outer], ["batch_no", inner], _turn=row_number())
+    ordered = window(turns, within, ["_turn", outer], batch_position=row_number())
     return ordered.drop("_turn")
 
 

@@ -106,6 +106,16 @@ def sliced_window(
     )
 
 
+def whole_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **functions: SlicedFunction
+) -> DataFrame:
+    """`sliced_window` in one task and without a write, for a table that was checked to be small."""
+    group = Window.partitionBy(*map(column, keys)).orderBy(*map(column, order))
+    return rows.coalesce(1).withColumns(
+        {name: function.finish(F.lit(None), group) for name, function in functions.items()}
+    )
+
+
 def _carried(sliced: DataFrame, order: Column, functions: dict[str, SlicedFunction]) -> DataFrame:
     """What reaches each slice from the others, for the groups that may span several.
 

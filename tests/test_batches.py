@@ -3,7 +3,7 @@ from itertools import product
 import pytest
 
 from docferry.operators.batches import assign_batches, fetch_batches, interleave_batches
-from tests.support import frame, tuples
+from tests.support import CLUSTER_LIKE, frame, plan_of, settings, tuples
 
 MANIFEST = "host string, shard string, batch_no int"
 
@@ -39,6 +39,16 @@ def test_exhausted_shards_and_hosts_are_skipped(spark, cluster_like):
     assert in_order(frame(spark, batches, MANIFEST)) == expected
 
 
+def test_a_small_manifest_is_ordered_alike_without_a_shuffle(spark):
+    batches = [*product("12", "ab", (1, 2)), ("3", "a", 1), (None, None, 1)]
+    manifest = frame(spark, batches, MANIFEST)
+    at_once = interleave_batches(manifest)
+    assert "Exchange" not in plan_of(at_once)
+    with settings(spark, CLUSTER_LIKE):
+        in_slices = interleave_batches(manifest)
+    assert at_once.dtypes == in_slices.dtypes and tuples(at_once) == tuples(in_slices)
+
+
 def test_a_listed_document_that_is_gone_fails_the_fetch(spark):
     listed = frame(spark, [("a",), ("b",)], "uri string")
     present = frame(spark, [("a",)], "uri string")
