@@ -11,8 +11,8 @@ from docferry.ml.credit import (
     LABEL,
     RATING_KEY,
     credit_holdout,
+    stored_ratings,
     train_credit_forest,
-    usable_ratings,
 )
 from docferry.ml.evaluation import REJECTED, fit_with_holdout
 from docferry.ml.features import TEST, TRAIN
@@ -53,7 +53,7 @@ def train_model(
     spark: SparkSession, source: str, target: str, jdbc: JdbcConnection | None = None
 ) -> DataFrame:
     """Train the credit forest on all usable ratings, keep it and describe its trees."""
-    ratings = usable_ratings(read_source(spark, source, jdbc))
+    ratings = stored_ratings(read_source(spark, source, jdbc))
     with TrainingSet(ratings, FEATURES, LABEL, RATING_KEY) as training:
         forest = training.fit()
     keep_model(Database(spark, target), forest)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from docferry.ml.evaluation import Holdout, fit_with_holdout
 from docferry.ml.features import content_key, usable_rows
 from docferry.ml.forest import Forest, train_forest
+from docferry.plans.scratch import materialize, scratch_scope
 
 # The features of a credit case, in the order of the model's vector, and its class: 1 good, 0 bad.
 FEATURES = (
@@ -51,9 +52,15 @@ def usable_ratings(ratings: DataFrame) -> DataFrame:
     return usable_rows(keyed_ratings(ratings), [*FEATURES, LABEL])
 
 
+def stored_ratings(ratings: DataFrame) -> DataFrame:
+    """The usable ratings, stored so that counting classes and fitting do not both cast them."""
+    return materialize(usable_ratings(ratings).select(RATING_KEY, *FEATURES, LABEL))
+
+
+@scratch_scope()
 def train_credit_forest(ratings: DataFrame) -> Forest:
     """The credit forest, fitted on all usable ratings."""
-    return train_forest(usable_ratings(ratings), FEATURES, LABEL, RATING_KEY)
+    return train_forest(stored_ratings(ratings), FEATURES, LABEL, RATING_KEY)
 
 
 def credit_holdout(ratings: DataFrame) -> Holdout:
