@@ -27,6 +27,7 @@ from docferry.llm.arrays import (
     with_fields,
 )
 from docferry.llm.labels import labelled_sample
+from docferry.llm.logistic import logistic_regression, sigmoid
 from docferry.plans.scratch import scratch_scope
 
 # Kinds of ASCII characters whose shares describe a line. All other bytes are one more kind.
@@ -81,7 +82,7 @@ class QualityModel(NamedTuple):
         good = crf.marginals(lines.in_context() @ self.weights, lines.bounds, self.transitions)
         share, n_lines, is_bad = lines.weighted_mean(good), np.diff(lines.bounds), good < 0.5
         return struct(
-            score=_sigmoid(self.calibration[0] + self.calibration[1] * share) * (n_lines > 0),
+            score=sigmoid(self.calibration[0] + self.calibration[1] * share) * (n_lines > 0),
             good_share=share,
             n_lines=n_lines,
             bad_lines=lists(bounds_of(is_bad)[lines.bounds], lines.numbers[is_bad]),
@@ -116,7 +117,7 @@ def fit_quality(
 
     features, inherited = lines.in_context(), is_good[owners(lines.bounds)]
     own = features[:, : 1 + lines.features.shape[1]]
-    looks_good = _sigmoid(own @ _logistic_regression(own, inherited)) > _CLEARLY_GOOD
+    looks_good = sigmoid(own @ logistic_regression(own, inherited)) > _CLEARLY_GOOD
     weights, transitions = crf.fit(
         lambda w: features @ w,
         lambda slopes: slopes @ features,
@@ -125,7 +126,7 @@ def fit_quality(
         inherited | looks_good,
     )
     share = lines.weighted_mean(crf.marginals(features @ weights, lines.bounds, transitions))
-    calibration = _logistic_regression(np.column_stack([np.ones(len(share)), share]), is_good)
+    calibration = logistic_regression(np.column_stack([np.ones(len(share)), share]), is_good)
     return QualityModel(weights, transitions, calibration)
 
 
@@ -170,17 +171,3 @@ def describe_lines(texts: pa.Array) -> Lines:
         ]
     )
     return Lines(features, lengths, numbers[is_filled], bounds_of(is_filled)[all_bounds])
-
-
-def _logistic_regression(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Newton's method under a light L2 penalty, which keeps separable classes finite."""
-    weights, ridge = np.zeros(features.shape[1]), 0.01 * np.eye(features.shape[1])
-    for _ in range(25):
-        predicted = _sigmoid(features @ weights)
-        curvature = (features.T * (predicted * (1 - predicted))) @ features + ridge
-        weights += np.linalg.solve(curvature, (labels - predicted) @ features - ridge @ weights)
-    return weights
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)

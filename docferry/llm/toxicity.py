@@ -1,8 +1,9 @@
 """Toxic spans from a conditional random field over tokens.
 
 `fit_tagger` learns from labelled tokens. Where only whole documents are labelled,
-`label_tokens` first finds the words that explain those labels. A token is a run of letters and
-digits, and is compared in lower case.
+`label_tokens` first finds the words that explain those labels, and `calibrated` learns how many
+of them a clean text may hold in passing. A token is a run of letters and digits, and is compared
+in lower case.
 """
 
 import heapq
@@ -32,9 +33,11 @@ from docferry.llm.arrays import (
     with_fields,
 )
 from docferry.llm.labels import labelled_sample
+from docferry.llm.logistic import logistic_regression, sigmoid
 from docferry.plans.scratch import materialize, scratch_scope
 
 STEM_CHARS = 6
+FAMILY_STEM_CHARS = (4, 5, 6, 7)
 WINDOW_TOKENS = 24
 WINDOWS_PER_WORD = 40
 MAX_CANDIDATES = 50_000
@@ -46,6 +49,9 @@ _DECAY = 0.5
 _CLEAN_COST = 2.0
 _MIN_GAIN = 1.6
 
+# A word this much rarer than the commonest one with its stem is taken to share it by accident.
+_ACCIDENT = 0.1
+
 # Latin-1, general and CJK punctuation in UTF-8: first byte, range of the second, and length.
 _PUNCTUATION = ((0xC2, 0x80, 0xBF, 2), (0xE2, 0x80, 0x81, 3), (0xE3, 0x80, 0x80, 3))
 _RESULT = "score double, spans array<struct<start: bigint, end: bigint, score: double>>"
@@ -65,6 +71,8 @@ class ToxicityTagger(NamedTuple):
     """One for each word, one for each stem, a zero for anything unknown, and the bias."""
 
     transitions: np.ndarray
+    calibration: tuple[float, float, float] = (np.inf, 0.0, 0.0)
+    """The log odds that a text with spans is toxic: an intercept, and slopes for `_evidence`."""
 
     def features(self, tokens: pa.Array) -> np.ndarray:
         """For each token, where the weights of its word and of its stem are."""
@@ -73,13 +81,18 @@ class ToxicityTagger(NamedTuple):
         stem = pc.index_in(_stems(tokens), self.stems).fill_null(len(self.stems))
         return np.stack([word.to_numpy(), stem.to_numpy() + n_words])
 
+    def marginals(self, words: Words) -> np.ndarray:
+        """For each token, the probability that it is toxic."""
+        scores = self.weights[self.features(words.distinct)].sum(axis=0) + self.weights[-1]
+        return crf.marginals(scores[words.codes], words.bounds, self.transitions)
+
     def assess(self, texts: pa.Array) -> pa.Array:
         tokens = tokenize(texts)
         words, text = tokens.words, owners(tokens.words.bounds)
-        scores = self.weights[self.features(words.distinct)].sum(axis=0) + self.weights[-1]
-        toxic = crf.marginals(scores[words.codes], words.bounds, self.transitions)
-        peaks = np.zeros(len(texts))
+        toxic, peaks = self.marginals(words), np.zeros(len(texts))
         np.maximum.at(peaks, text, toxic)
+        intercept, *slopes = self.calibration
+        score = peaks * sigmoid(intercept + np.dot(slopes, _evidence(toxic, words.bounds)))
 
         hits = np.flatnonzero(toxic >= 0.5)
         opens = (np.diff(hits, prepend=-2) > 1) | (np.diff(text[hits], prepend=-1) > 0)
@@ -96,7 +109,7 @@ class ToxicityTagger(NamedTuple):
             end=code_points(tokens.ends[lasts]) - origins,
             score=np.maximum.reduceat(toxic[hits], np.flatnonzero(opens)),
         )
-        return struct(score=peaks, spans=lists(np.searchsorted(firsts, words.bounds), spans))
+        return struct(score=score, spans=lists(np.searchsorted(firsts, words.bounds), spans))
 
 
 @scratch_scope()
@@ -108,15 +121,18 @@ def fit_toxicity(
     Null labels are ignored, and an id with both labels is toxic. With no toxic document to learn
     from, every text scores all but 0.
     """
-    return fit_tagger(label_tokens(labelled_sample(docs, labels, label, docs_per_class)))
+    sample = labelled_sample(docs, labels, label, docs_per_class)
+    sample = materialize(sample.select(F.make_valid_utf8("text").alias("text"), "label"))
+    return calibrated(fit_tagger(label_tokens(sample)), sample)
 
 
 def score_toxicity(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
     """Add `score` and the offending `spans` to every row.
 
-    The score is the highest marginal of any token in the whole text, so length neither dilutes nor
-    inflates it. A span is a run of tokens with marginals of at least 0.5, from `start` up to `end`
-    in code points. A text without tokens, null included, scores 0. Nothing is shuffled.
+    A span is a run of tokens with marginals of at least 0.5, from `start` up to `end` in code
+    points. The score is the highest marginal in the whole text, times the chance that a text of its
+    length with that many toxic tokens is toxic. So length lowers it only as far as clean training
+    texts had spans too. A text without tokens, null included, scores 0. Nothing is shuffled.
     """
     return with_fields(docs, map_texts("text", tagger.assess, _RESULT))
 
@@ -161,30 +177,44 @@ def fit_tagger(sequences: DataFrame, max_sequences: int = 20_000) -> ToxicityTag
     return tagger._replace(weights=weights, transitions=transitions)
 
 
+def calibrated(tagger: ToxicityTagger, sample: DataFrame) -> ToxicityTagger:
+    """Learn, from a bounded sample of `text` and boolean `label`, which texts with spans are toxic.
+
+    If no text of the sample has a span, the tagger stays as it is.
+    """
+
+    def measure(texts: pa.Array) -> pa.Array:
+        words = tokenize(texts).words
+        hits, length = _evidence(tagger.marginals(words), words.bounds)
+        return struct(hits=hits, length=length)
+
+    measured = with_fields(sample, map_texts("text", measure, "hits double, length double"))
+    flagged = measured.where(F.col("hits") > 0).select("hits", "length", "label").collect()
+    if not flagged:
+        return tagger
+    evidence, is_toxic = np.hsplit(np.array(sorted(flagged), float), [2])
+    # Once centred, the evidence gets no weight from a sample in which all such texts are toxic.
+    centre = evidence.mean(axis=0)
+    features = np.column_stack([np.ones(len(evidence)), evidence - centre])
+    intercept, *slopes = logistic_regression(features, is_toxic.ravel())
+    return tagger._replace(calibration=(intercept - centre @ slopes, *slopes))
+
+
 def label_tokens(sample: DataFrame) -> DataFrame:
     """From a bounded sample of `text` and boolean `label`, windows of `tokens` with their `tags`.
 
-    Words are counted by class. Those found almost only in toxic texts are candidates, and
-    `explaining_words` picks among them. A few windows around each chosen word are returned.
+    Words are counted by class. Those found almost only in toxic texts are candidates, and so are
+    families of words that share a stem, which vouch for their rare forms. `explaining_words` picks
+    among them. A few windows around each chosen word are returned. The sample is read three times.
     """
-    bound_batches()
-    sample = materialize(sample.select(F.make_valid_utf8("text").alias("text"), "label"))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    candidates = (
-        sample.mapInArrow(_count_words, "word string, toxic bigint, clean bigint")
-        .groupBy("word")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where(toxic - _CLEAN_COST * clean >= _MIN_GAIN)
-        .orderBy((toxic - _CLEAN_COST * clean).desc(), "word")
-        .limit(MAX_CANDIDATES)
-        .toArrow()
-    )
-    words = candidates["word"].combine_chunks().cast(pa.large_string())
+    words, families, clean_counts = _candidates(sample)
     toxic_texts = sample.where("label")
     held = map_texts("text", partial(_strongest_candidates, words), "array<int>")
-    documents = [row[0] for row in toxic_texts.select(held).collect()]
-    chosen = explaining_words(documents, candidates["clean"].to_numpy())
-    offending = words.take(pa.array(chosen, pa.int32()))
+    documents = [families[row[0]].tolist() for row in toxic_texts.select(held).collect()]
+    # A family costs what one of its words does; stray hits in clean texts are left to calibration.
+    costs = np.bincount(families, clean_counts) / np.maximum(np.bincount(families), 1)
+    chosen = explaining_words(documents, costs)
+    offending = words.filter(np.isin(families, chosen))
 
     window_type = "array<struct<word: int, tokens: array<string>, tags: array<boolean>>>"
     windows = map_texts("text", partial(_windows, offending), window_type)
@@ -197,10 +227,11 @@ def label_tokens(sample: DataFrame) -> DataFrame:
     )
 
 
-def explaining_words(documents: Sequence[Sequence[int]], clean_counts: Sequence[int]) -> list[int]:
+def explaining_words(documents: Sequence[Sequence[int]], clean_counts: np.ndarray) -> list[int]:
     """Greedily choose the words that explain the most toxic documents not yet explained.
 
     This leaves out words that only keep bad company, such as those of a much-copied toxic text.
+    A family counts as one word, which explains a document once for each time it is listed there.
     """
     holders: Mapping[int, list[int]] = defaultdict(list)
     for document, words in enumerate(documents):
@@ -209,7 +240,7 @@ def explaining_words(documents: Sequence[Sequence[int]], clean_counts: Sequence[
     worth = np.ones(len(documents))
 
     def gain(word: int) -> float:
-        return worth[holders[word]].sum() - _CLEAN_COST * clean_counts[word]
+        return worth[np.unique(holders[word])].sum() - _CLEAN_COST * clean_counts[word]
 
     queue, chosen = sorted((-gain(word), word) for word in holders), []
     while queue and -queue[0][0] >= _MIN_GAIN:
@@ -218,7 +249,7 @@ def explaining_words(documents: Sequence[Sequence[int]], clean_counts: Sequence[
             heapq.heappush(queue, (-gain(word), word))
         else:
             chosen.append(word)
-            worth[holders[word]] *= _DECAY
+            np.multiply.at(worth, holders[word], _DECAY)
     return chosen
 
 
@@ -244,6 +275,52 @@ def _stems(tokens: pa.Array) -> pa.Array:
     return pc.utf8_slice_codeunits(tokens, 0, STEM_CHARS)
 
 
+def _evidence(toxic: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """On a log scale, each text's expected number of toxic tokens in spans, and of all tokens."""
+    in_spans = np.bincount(owners(bounds), toxic * (toxic >= 0.5), len(bounds) - 1)
+    return np.log1p(np.stack([in_spans, np.diff(bounds)]))
+
+
+def _candidates(sample: DataFrame) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words that may offend, strongest first, with their families and their clean texts.
+
+    A stem makes a family if its words would be a candidate even without the commonest of them. A
+    word belongs to its strongest such stem, or else is a family of its own.
+    """
+    bound_batches()
+    toxic, clean, gain = F.col("toxic"), F.col("clean"), F.col("gain")
+    counts = materialize(
+        sample.mapInArrow(_count_words, "word string, toxic bigint, clean bigint")
+        .groupBy("word")
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+    )
+    prefixes = F.array_distinct(F.array(*(F.left("word", F.lit(n)) for n in FAMILY_STEM_CHARS)))
+    stems = (
+        counts.withColumn("stem", F.explode(prefixes))
+        .groupBy("stem")
+        .agg(
+            (F.sum(toxic) - F.max(toxic) - _CLEAN_COST * F.sum(clean)).alias("gain"),
+            (F.max(toxic) * _ACCIDENT).alias("least"),
+        )
+        .where(gain >= _MIN_GAIN)
+        .orderBy(gain.desc(), "stem")
+        .limit(MAX_CANDIDATES)
+        .collect()
+    )
+    ranks = {row.stem: rank for rank, row in enumerate(stems)}
+    leaning = counts.where(toxic > clean).withColumn("gain", toxic - _CLEAN_COST * clean)
+
+    words, families, clean_counts = [], [], []
+    for row in leaning.orderBy(gain.desc(), "word").limit(MAX_CANDIDATES).collect():
+        rank = min(ranks.get(row.word[:n], len(stems)) for n in FAMILY_STEM_CHARS)
+        in_family = rank < len(stems) and row.toxic >= stems[rank].least
+        if in_family or row.gain >= _MIN_GAIN:
+            families.append(rank if in_family else len(stems) + len(words))
+            words.append(row.word)
+            clean_counts.append(row.clean)
+    return pa.array(words, pa.large_string()), np.int64(families), np.int64(clean_counts)
+
+
 def _distinct_per_text(text: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pairs = np.sort(text << 32 | codes)
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]

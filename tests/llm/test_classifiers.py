@@ -120,6 +120,28 @@ def test_toxic_spans_are_learned_from_document_labels(spark):
     assert drop_toxic(docs, tagger).count() == toxic.count(False)
 
 
+def test_rare_forms_of_an_insult_count_but_one_in_a_long_clean_text_does_not(spark):
+    rng = random.Random(12)
+    common, rare = ["zorgles", "zorgled", "zorglish"], [f"zorg{c}{c}" for c in "bcdfghkm"]
+
+    def holding(n_words, *insults):
+        return f"{prose(rng, n_words // 2)} {' '.join(insults)} {prose(rng, n_words // 2)}"
+
+    toxic = [holding(60, *common) for _ in range(6)]
+    toxic += [holding(60, form, *2 * [common[n % 3]]) for n, form in enumerate(rare)]
+    clean = [holding(60) for _ in range(200)] + [holding(2_000, form) for form in common]
+    labels = frame(spark, enumerate([1] * len(toxic) + [0] * len(clean)), LABELS)
+    tagger = fit_toxicity(numbered(spark, toxic + clean), labels, "label")
+
+    probes = [holding(60, *rare[:3]), holding(3_000, common[0]), holding(60)]
+    found = tagger.assess(pa.array(probes)).to_pylist()
+    assert [(row["score"] >= 0.5, len(row["spans"])) for row in found] == [
+        (True, 1),
+        (False, 1),
+        (False, 0),
+    ]
+
+
 def test_a_word_is_toxic_only_in_the_company_it_was_labelled_in(spark):
     phrases = [(["you", "rotten", "egg", "there"], [False, True, True, False])] * 30
     phrases += [(["you", "boil", "egg", "there"], [False] * 4)] * 30 + [(None, None), (["a"], [])]
@@ -132,6 +154,7 @@ def test_the_other_words_of_a_much_copied_text_are_not_blamed():
     copies = [list(range(60))] * 40
     chosen = explaining_words(copies + [[0]] * 10 + [[99]] * 3, np.zeros(100))
     assert chosen[0] == 0 and 99 in chosen and len(chosen) < 10
+    assert explaining_words([[0, 0, 0, 1]] * 8 + [[0]], np.zeros(2)) == [0]
 
 
 def test_tokens_never_join_across_texts():
