@@ -9,6 +9,9 @@
 | `mixing` | Apportions blocks of words to sources by weight |
 | `sharding` | Deals rows to balanced shards on a consistent-hash ring |
 | `token_counts`, `unigram` | Count tokens, and encode and decode SentencePiece ids |
+| `postings`, `decontamination` | Index word positions, and find benchmark passages there |
+| `conversations`, `alignment` | Repair the order of roles in conversations at the least cost |
+| `merkle` | Commits a table to one digest, with a proof for every row |
 | `warc` | Writes and reads web archives |
 
 A document table has `doc_id` and `text`. All operators treat odd input alike: a null text is the

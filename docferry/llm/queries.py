@@ -1,4 +1,4 @@
-"""Ready-made reports over a folder with the tables `documents`, `labels` and `pages`."""
+"""Ready-made reports over the tables `documents`, `labels`, `pages` and `benchmark`."""
 
 import os
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docferry.filesystem import Location
+from docferry.llm.decontamination import find_contamination
 from docferry.llm.exact_duplicates import exact_duplicates
 from docferry.llm.labels import is_held_out
 from docferry.llm.mixing import mix_sources
@@ -105,6 +106,20 @@ def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return grouped.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document lie in a 10-word passage of the benchmark, and of what."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def cyclic_weights(docs: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, 2, 3 and so on for the sources in order, null last."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
