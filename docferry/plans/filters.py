@@ -6,34 +6,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.columns import column, unused_name
-from docferry.plans.sizes import fits_broadcast
+from docferry.plans.sizes import estimated_bytes, fits_broadcast
 
 FILTER_WORDS = 1 << 20
+MAX_GROWTH = 4
+"""The filter has from `FILTER_WORDS` 64-bit words to so many times more; only used ones travel."""
+
 _BITS_PER_KEY = 3
 
+# At the first of these loads under 1% of other rows pass, and at the second about 15%.
+_KEYS_PER_WORD = 4
+_KEYS_PER_FULL_WORD = 16
+
 
 def possibly_in(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Every row whose key is among `keys`, and a few others, without shuffling `rows`.
+    """Every row whose key is among `keys`, and some others, without shuffling `rows`.
 
-    The keys are folded into a Bloom filter of at most `FILTER_WORDS` 64-bit words, which is what
-    is broadcast however many they are. Beyond some ten million keys it lets more and more other
-    rows pass, so an exact join must follow.
+    The keys are folded into a Bloom filter, which is sized by their number and broadcast. If they
+    would fill the largest one, none is made and all rows pass. So an exact join must follow.
     """
-    return _filtered(rows, keys, on, "left_semi")
+    words = _filter_words(keys)
+    return _filtered(rows, keys, on, "left_semi", words) if words else rows
+
+
+def including(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A semi join with stored `keys` that shuffles only the rows which may have one of them."""
+    likely = rows if fits_broadcast(keys) else possibly_in(rows, keys, on)
+    return likely.join(keys, list(on), "left_semi").select(*map(column, rows.columns))
 
 
 def excluding(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """An anti join with stored `keys` that shuffles only the rows which may have one of them."""
-    if fits_broadcast(keys):
+    if fits_broadcast(keys) or not (words := _filter_words(keys)):
         return rows.join(keys, list(on), "left_anti").select(*map(column, rows.columns))
-    cleared = possibly_in(rows, keys, on).join(keys, list(on), "left_anti")
-    return _filtered(rows, keys, on, "left_anti").unionByName(cleared)
+    cleared = _filtered(rows, keys, on, "left_semi", words).join(keys, list(on), "left_anti")
+    return _filtered(rows, keys, on, "left_anti", words).unionByName(cleared)
+
+
+def _filter_words(keys: DataFrame) -> int | None:
+    """The size of a filter for the keys, or None if it would be full. Few keys are not counted."""
+    if estimated_bytes(keys) <= _KEYS_PER_FULL_WORD * FILTER_WORDS:
+        return FILTER_WORDS
+    n_keys = keys.count()
+    words = min(max(n_keys // _KEYS_PER_WORD, FILTER_WORDS), MAX_GROWTH * FILTER_WORDS)
+    return words if n_keys <= _KEYS_PER_FULL_WORD * words else None
 
 
-def _filtered(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _filtered(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str, n_words: int
+) -> DataFrame:
     types = dict(rows.dtypes)
     hashed = F.xxhash64(*(column(name).cast(types[name]) for name in on))
-    slot = F.pmod(hashed, F.lit(FILTER_WORDS))
+    slot = F.pmod(hashed, F.lit(n_words))
     bits = F.lit(0)
     for i in range(_BITS_PER_KEY):
         distance = F.shiftrightunsigned(hashed, 58 - 6 * i).bitwiseAND(63).cast("int")

@@ -1,6 +1,10 @@
 """Choosing a plan by how large Spark takes its input to be."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MIN_BYTES_TO_SPREAD = 1 << 20
 MIN_GAIN_TO_SPREAD = 4
@@ -16,6 +20,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def count_each(tables: Sequence[DataFrame | None]) -> list[int]:
+    """The rows of several tables, counted in one job; 0 for None."""
+    marked = [rows.select(F.lit(n).alias("n")) for n, rows in enumerate(tables) if rows]
+    counts = dict(reduce(DataFrame.union, marked).groupBy("n").count().collect()) if marked else {}
+    return [counts.get(n, 0) for n in range(len(tables))]
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a few modest files over all cores, before costly work on each row.
 
