@@ -1,6 +1,8 @@
 """Encoding rows as JSON bodies and decoding them again."""
 
+import json
 from collections.abc import Iterable
+from datetime import date, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +44,23 @@ def typed_json(columns: Iterable[ColumnOrName]) -> Column:
     return F.to_json(F.struct(*map(column, columns)), LOSSLESS_JSON)
 
 
+def json_text(value: Column) -> Column:
+    """Any one value as `typed_json` would spell it; null gives the text `null`."""
+    return F.regexp_extract(F.to_json(F.array(value), LOSSLESS_JSON), r"(?s)\[(.*)\]", 1)
+
+
+def json_literal(value: object) -> str:
+    """A constant as compact JSON. Dates and times, which settings can hold, become ISO text."""
+
+    def as_iso(other: object) -> str:
+        if not isinstance(other, date | time):
+            raise TypeError(f"{other!r} is no JSON value")
+        return other.isoformat()
+
+    compact = {"separators": (",", ":"), "ensure_ascii": False}
+    return json.dumps(value, allow_nan=False, default=as_iso, **compact)
+
+
 def from_typed_json(text: ColumnOrName, schema: T.StructType | str) -> Column:
     """The struct that `typed_json` encoded. A body that does not fit the schema fails the job."""
     return F.from_json(column(text), schema, {**LOSSLESS_JSON, "mode": "FAILFAST"})

@@ -18,6 +18,8 @@ from docferry.functions.tokens import STRING_TOKEN
 MemberPath = str | Sequence[str]
 """`"address.city"`, or a sequence of names when a name itself holds a dot."""
 
+KINDS = ("object", "array", "string", "number", "boolean")
+
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _KIND_BY_FIRST_CHARACTER = {
     "{": "object",
@@ -36,6 +38,19 @@ def text_kind(text: ColumnOrName) -> Column:
     return F.coalesce(F.try_element_at(F.create_map(*pairs), first), F.lit("number"))
 
 
+def is_kind(value: Column, kind: str) -> Column:
+    """Whether a variant is of one of the `KINDS`. A string of digits is no number."""
+    if kind == "number":
+        return _cast(value, "double").isNotNull() & ~_is_text_or_truth(value)
+    readers = {"object": members, "array": elements, "string": _string}
+    return (readers[kind](value) if kind in readers else convert(value, kind)).isNotNull()
+
+
+def pointer_step(name: Column) -> Column:
+    """A member's name as a JSON pointer spells it (RFC 6901)."""
+    return F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+
+
 def path_names(path: MemberPath) -> list[str]:
     return path.split(".") if isinstance(path, str) else list(path)
 
@@ -105,6 +120,10 @@ def string_values(text: ColumnOrName) -> Column:
     return unescaped(F.array_remove(strings, ""))
 
 
+def _is_text_or_truth(value: Column) -> Column:
+    return _string(value).isNotNull() | _cast(value, "string").isin("true", "false")
+
+
 def _cast(value: Column, data_type: str) -> Column:
     return F.try_variant_get(value, "$", data_type)
 

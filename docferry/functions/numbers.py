@@ -6,6 +6,7 @@ number, or one too large for the wanted type, becomes null and never fails the j
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +50,21 @@ _PLAIN_DECIMAL_STEPS = (
         rtrim('.', concat('.', substr(part.digits, part.whole + 1)))))""",
 )
 
+# An exponent of over 30 digits stays as it is written, beside the shift of the point.
+_CANONICAL_STEPS = (
+    r"""text -> named_struct(
+        'sign', if(startswith(text, '-'), '-', ''),
+        'digits', ltrim('0', replace(regexp_extract(text, r'[\d.]++', 0), '.')),
+        'places', length(regexp_extract(text, r'\.(\d*+)', 1)),
+        'exponent', regexp_replace(
+            regexp_extract(text, r'[eE]\+?(-?\d++)', 1), r'\A(-?)0*+', '$10'))""",
+    """part -> if(part.digits = '', '0', concat(
+        part.sign, rtrim('0', part.digits), 'e',
+        if(length(part.exponent) > 30, concat(part.exponent, 'e'), ''),
+        cast(if(length(part.exponent) > 30, '0', part.exponent) AS decimal(31, 0))
+            + (length(part.digits) - length(rtrim('0', part.digits)) - part.places)))""",
+)
+
 
 def to_double(text: Column, padding: str = SPACES) -> Column:
     """The nearest double."""
@@ -83,8 +99,17 @@ def plain_decimal(number: Column) -> Column:
     what it would have given, and a fraction never turns into a whole number. The time is linear,
     whereas the JVM would take minutes over a million digits or an exponent of many.
     """
-    result = F.array(number)
-    for step in _PLAIN_DECIMAL_STEPS:
+    return _through(number, _PLAIN_DECIMAL_STEPS)
+
+
+def canonical_number(number: Column) -> Column:
+    """One spelling for all JSON numbers of equal value: `1.50` and `0.15E1` both give `15e-1`."""
+    return _through(number, _CANONICAL_STEPS)
+
+
+def _through(value: Column, steps: Sequence[str]) -> Column:
+    result = F.array(value)
+    for step in steps:
         result = F.call_function("transform", result, F.expr(step))
     return result[0]
 

@@ -26,6 +26,12 @@ def bare_tokens(text: ColumnOrName, commas: bool = True) -> Column:
     return F.regexp_extract_all(column(text), F.lit(pattern), 0)
 
 
+def count_values(text: ColumnOrName) -> Column:
+    """How many values a text has at any depth, counting nulls, containers and itself."""
+    found = bare_tokens(text, commas=False)
+    return F.size(F.filter(found, lambda token: ~token.endswith(":") & ~token.isin("]", "}")))
+
+
 def depth_change(token: Column) -> Column:
     """1 for an opening bracket, -1 for a closing one, else 0."""
     return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
