@@ -2,7 +2,8 @@
 
 A job's options are the parameters of its function. They may also stand in a TOML settings file, at
 the top or in a table named after the job, beside the tables `[jdbc]` and `[spark]`. The command
-line wins over the file.
+line wins over the file. An option that is a table itself, such as a mapping or rules, is given on
+the command line as the path of a TOML file.
 """
 
 import argparse
@@ -10,11 +11,20 @@ import inspect
 import json
 import logging
 import tomllib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from docferry.jobs import analytics, credit, loads, migrations, streams
+from docferry.jobs import (
+    analytics,
+    credit,
+    databases,
+    loads,
+    merging,
+    migrations,
+    sequences,
+    streams,
+)
 from docferry.session import build_session
 from docferry.sources.jdbc import JdbcConnection
 
@@ -22,10 +32,18 @@ JOBS: dict[str, Callable] = {
     "count": analytics.count_collection,
     "collections": analytics.list_collections,
     "query": analytics.query_collection,
+    "query-members": databases.query_members,
+    "read": databases.read_collection,
+    "fetch": databases.fetch,
+    "validate": analytics.validate_collection,
+    "ledger": databases.list_loads,
     "read-batches": analytics.read_in_batches,
     "profile": analytics.profile_paths,
     "search": analytics.search,
     "export": analytics.export_collection,
+    "create": databases.create_database,
+    "load-sources": sequences.load_sources,
+    "load-changes": databases.load_changes,
     "load-view": loads.load_view,
     "load-nested": loads.load_nested,
     "sync-view": loads.sync_view,
@@ -35,9 +53,14 @@ JOBS: dict[str, Callable] = {
     "load-feed": loads.load_feed,
     "migrate-documents": migrations.migrate_documents,
     "migrate-schema": migrations.migrate_schema,
+    "migrate-mapping": migrations.migrate_by_mapping,
+    "diff-migration": migrations.diff_migration,
+    "merge-results": merging.merge_results,
     "transform": migrations.transform_collection,
     "apply-changes": migrations.apply_changes,
     "compact-changes": migrations.compact_changes,
+    "compact-history": databases.compact_history,
+    "restore-instant": databases.restore_instant,
     "evaluate": credit.evaluate_classifier,
     "train": credit.train_model,
     "score": credit.score_applications,
@@ -53,9 +76,9 @@ JOBS: dict[str, Callable] = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
-    given = vars(parser.parse_args(argv))
-    name = given["job"]
     try:
+        given = vars(parser.parse_args(argv))
+        name = given["job"]
         settings = _read_settings(given.get("settings"))
         arguments = _arguments(name, given, settings)
     except (OSError, TypeError, ValueError) as problem:
@@ -82,6 +105,10 @@ def _reading(annotation: object) -> dict:
         return {"action": "store_true"}
     if annotation in (int, int | None):
         return {"type": int}
+    if annotation is Mapping:
+        return {"type": _read_settings, "metavar": "TOML"}
+    if annotation == Sequence[Mapping]:
+        return {**_reading(Mapping), "nargs": "+"}
     return {"nargs": "+"} if annotation == Sequence[str] else {}
 
 
@@ -135,6 +162,9 @@ def _report(result: object, n_rows: int, output: str | None) -> None:
         case credit.Evaluation(sample, metrics):
             sample.show(n_rows)
             _report(metrics, n_rows, output)
+        case analytics.Validation(counts, violations):
+            _report(counts, n_rows, output)
+            _report(violations, n_rows, output)
         case tuple():
             print(json.dumps(result._asdict()))
         case int():

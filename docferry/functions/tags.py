@@ -4,7 +4,6 @@ Tags compare exactly. A list may be null, repeat a tag or hold nulls; none of th
 collections the document belongs to.
 """
 
-import zlib
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -17,9 +16,6 @@ Tag = str | Column
 
 Tags = Tag | Iterable[Tag] | None
 
-_MAX_TAGS_IN_NAME = 16
-_MANY_TAGS = "many"
-
 
 def has_tag(tag: str, tags: ColumnOrName = "collections") -> Column:
     """Whether the list holds the tag. Never null, so it can be negated."""
@@ -44,18 +40,5 @@ def tag_list(tags: Tags) -> Column:
     return F.array_except(_strings(*tags), _strings(None, ""))
 
 
-def tag_set_name(tags: ColumnOrName = "collections") -> Column:
-    """A short folder name for a set of tags, from which `may_name_tag` can rule a tag out."""
-    present = distinct_tags(tags)
-    codes = F.transform(present, lambda tag: F.lpad(F.hex(F.crc32(tag)), 8, "0"))
-    name = F.concat(F.lit("t-"), F.array_join(codes, "-"))
-    return F.when(F.size(present) <= _MAX_TAGS_IN_NAME, name).otherwise(_MANY_TAGS)
-
-
-def may_name_tag(name: Column, tag: str) -> Column:
-    """False only if the set with this `tag_set_name` lacks the tag."""
-    return name.contains(f"{zlib.crc32(tag.encode()):08X}") | (name == _MANY_TAGS)
-
-
 def _strings(*values: Tag | None) -> Column:
     return F.array(*(F.lit(value).cast("string") for value in values)).cast("array<string>")

@@ -1,6 +1,7 @@
 """Jobs that read a document database."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,25 @@ from docferry.operators.collections import collection_counts
 from docferry.operators.extraction import fields_of, query_documents
 from docferry.operators.profiling import json_path_profile
 from docferry.operators.search import Search, ranked_search
+from docferry.operators.validation import list_violations, with_violations
 from docferry.operators.versions import count_at_snapshot, instant, snapshot_read
+from docferry.plans.scratch import materialize
+from docferry.sources.database import Database
 from docferry.sources.json_lines import write_export
 from docferry.sources.tables import collection_scan, read_documents, read_store_and_log
 
 
+class ValidationCounts(NamedTuple):
+    checked: int
+    conforming: int
+    failing: int
+
+
+class Validation(NamedTuple):
+    counts: ValidationCounts
+    violations: DataFrame
+
+
 def count_collection(
     spark: SparkSession,
     database: str,
@@ -43,9 +58,9 @@ def count_collection(
     )
 
 
-def list_collections(spark: SparkSession, database: str) -> DataFrame:
+def list_collections(spark: SparkSession, database: str, as_of: str | None = None) -> DataFrame:
     """List the collections with their sizes, largest first."""
-    return collection_counts(read_documents(spark, database)).orderBy(F.desc("n_docs"))
+    return collection_counts(read_documents(spark, database, as_of=as_of)).orderBy(F.desc("n_docs"))
 
 
 def query_collection(
@@ -60,23 +75,50 @@ def query_collection(
     """List the documents whose members meet a SQL condition, now or at some instant or commit.
 
     Each field is `path:type`, such as `address.city:string`. In the condition and in the result it
-    goes by its path with underscores for dots.
+    goes by its path with underscores for dots. If the database declares all of them, the condition
+    is pushed down to its files, and only the matches are parsed.
     """
     wanted = fields_of(fields)
     store, log = read_store_and_log(spark, database, as_of, collection, version)
+    if Database(spark, database, version).layout.declares(wanted):
+        store = store.where(where)
     docs = snapshot_read(log, as_of, collection, store)
     return query_documents(docs, wanted, where).select("uri", *map(column, wanted), "content")
 
 
+def validate_collection(
+    spark: SparkSession,
+    database: str,
+    rules: Mapping,
+    collection: str | None = None,
+    closed: bool = False,
+    as_of: str | None = None,
+) -> Validation:
+    """Check a collection against rules for its members; count it, and list every violation.
+
+    `rules` gives each member a kind or the options of `operators.validation.Rule`. If `closed`, a
+    top-level member without a rule is a violation too.
+    """
+    docs = collection_scan(spark, database, collection, as_of).select("uri", "content")
+    checked = materialize(with_violations(docs, rules, closed).drop("content"))
+    n_checked, n_failing = checked.agg(F.count("*"), F.count_if(F.size("violations") > 0)).first()
+    counts = ValidationCounts(n_checked, n_checked - n_failing, n_failing)
+    return Validation(counts, list_violations(checked))
+
+
 def read_in_batches(
-    spark: SparkSession, database: str, collection: str, batch_size: int = BATCH_SIZE
+    spark: SparkSession,
+    database: str,
+    collection: str,
+    batch_size: int = BATCH_SIZE,
+    as_of: str | None = None,
 ) -> DataFrame:
     """List a collection's keys in batches per shard, then fetch and count each batch.
 
     Both phases read one DataFrame, whose files were fixed when it was made, so they see the same
     state. Bodies are checked where they lie and only the verdicts are shuffled.
     """
-    docs = collection_scan(spark, database, collection)
+    docs = collection_scan(spark, database, collection, as_of)
     listing = assign_batches(docs, PLACEMENT, batch_size)
     fetched = fetch_batches(listing, docs.select("uri", is_json("content").alias("is_json")))
     batches = fetched.groupBy(*PLACEMENT, "batch_no").agg(
@@ -87,19 +129,27 @@ def read_in_batches(
     )
 
 
-def profile_paths(spark: SparkSession, database: str, collection: str | None = None) -> DataFrame:
+def profile_paths(
+    spark: SparkSession, database: str, collection: str | None = None, as_of: str | None = None
+) -> DataFrame:
     """List every JSON path in the documents, with the kinds of value found there."""
-    docs = collection_scan(spark, database, collection)
+    docs = collection_scan(spark, database, collection, as_of)
     return json_path_profile(docs).orderBy("json_path", "json_kind")
 
 
 def search(
-    spark: SparkSession, database: str, words: str, collection: str | None = None
+    spark: SparkSession,
+    database: str,
+    words: str,
+    collection: str | None = None,
+    as_of: str | None = None,
 ) -> DataFrame:
     """Find documents by words, "phrases", a OR b and -exclusions, best matches first."""
-    return ranked_search(collection_scan(spark, database, collection), Search.of(words))
+    return ranked_search(collection_scan(spark, database, collection, as_of), Search.of(words))
 
 
-def export_collection(spark: SparkSession, database: str, collection: str, target: str) -> None:
+def export_collection(
+    spark: SparkSession, database: str, collection: str, target: str, as_of: str | None = None
+) -> None:
     """Export a collection to a new folder of JSON-lines files, with a subfolder per host."""
-    write_export(collection_scan(spark, database, collection), target)
+    write_export(collection_scan(spark, database, collection, as_of), target)

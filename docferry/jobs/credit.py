@@ -21,11 +21,11 @@ from docferry.ml.results import NOT_A_NUMBER, PREDICTIONS, keep_model, save_pred
 from docferry.operators.collections import fetch_by_uri, preview
 from docferry.operators.encoding import rows_to_documents
 from docferry.operators.extraction import documents_to_rows
-from docferry.operators.loading import DOCUMENT_COLUMNS
+from docferry.operators.loading import DOCUMENT_COLUMNS, reject_records
 from docferry.plans.scratch import scratch_scope
 from docferry.sources.database import Database
 from docferry.sources.jdbc import JdbcConnection, read_source
-from docferry.sources.sinks import LoadCounts, Sink, reject_records
+from docferry.sources.sinks import LoadCounts, Sink
 from docferry.sources.tables import collection_scan
 
 
@@ -72,7 +72,8 @@ def score_applications(
 ) -> LoadCounts:
     """Train the credit forest, score new applications and store a result document for each."""
     forest = train_credit_forest(read_source(spark, ratings, jdbc))
-    return save_predictions(forest, read_source(spark, applications, jdbc), target, APPLICATION_KEY)
+    rows = read_source(spark, applications, jdbc)
+    return save_predictions(forest, rows, target, APPLICATION_KEY, f"scores of {applications}")
 
 
 @scratch_scope()
@@ -91,7 +92,8 @@ def classify_documents(
     scored = holdout.scored(TRAIN, TEST).select("uri", "subset", LABEL, "prediction", "probability")
     uri = F.concat(F.lit("/predictions"), F.col("uri"))
     unusable = fetch_by_uri(cases, holdout.rows.where(F.col("subset") == REJECTED))
-    return Sink(target, mode="upsert", quarantine=True).write(
+    name = f"scores of {collection} in {database}"
+    return Sink(target, mode="upsert", quarantine=True, load=name).write(
         rows_to_documents(scored, uri, PREDICTIONS, typed=True),
         reject_records(unusable, F.lit(NOT_A_NUMBER)),
     )

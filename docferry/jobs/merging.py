@@ -1,6 +1,5 @@
-"""The last step of the jobs that merge keyed documents into an existing store."""
+"""Merging keyed documents, or results about documents, into an existing database."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from typing import NamedTuple
@@ -8,16 +7,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.operators.loading import DOCUMENT_COLUMNS, upsert_winners
-from docferry.plans.filters import excluding
+from docferry.functions.encoding import typed_json
+from docferry.functions.json import MemberPath, path_names
+from docferry.operators.encoding import row_key
+from docferry.operators.loading import DOCUMENT_COLUMNS, NO_KEY, one_per_uri, reject_records
+from docferry.operators.rewriting import set_member
+from docferry.operators.validation import NOT_OBJECT
+from docferry.plans.latest import latest_per_key
+from docferry.plans.scratch import materialize, scratch_scope
 from docferry.sources.database import DOCUMENTS, Database
-from docferry.sources.superseding import record_rejects, supersede
-from docferry.sources.tables import read_documents
+from docferry.sources.jdbc import JdbcConnection, read_source
+from docferry.sources.load import REPLACED, UPSERTED, Load
+from docferry.sources.tables import fetch_documents, read_documents
 
-log = logging.getLogger(__name__)
-
-# The documents that the last merge wrote, seen with their outcome.
-_MERGED = "merged"
+NO_DOCUMENT = "no_document"
 
 
 class MergeCounts(NamedTuple):
@@ -27,60 +30,101 @@ class MergeCounts(NamedTuple):
     rejected: int
 
 
+class ResultCounts(NamedTuple):
+    merged: int
+    rejected: int
+
+
 def merge_documents(
     database: Database,
     store: str | None,
     incoming: DataFrame,
     order_by: Sequence[str],
     rejects: DataFrame,
-    load: str,
+    name: str,
     notes: Mapping[str, object] | None = None,
 ) -> MergeCounts:
     """Upsert into the database's documents, or into a copy of those of `store` while it has none.
 
-    Only the winners are written. They are committed with the rejects of this `load` and the notes;
-    until then every reader sees the old state, and `store` is never written to.
+    Only the winners are written. They are committed with the rejects of the load `name` and the
+    notes; until then every reader sees the old state, and `store` is never written to.
     """
-    is_first = not database.segments(DOCUMENTS)
-    if not is_first:
-        existing = database.read(DOCUMENTS)
-    elif store:
+    existing = None
+    if store and not database.segments(DOCUMENTS):
+        database.take_after(Database(database.spark, store))
         existing = read_documents(database.spark, store)
-    else:
-        existing = incoming.select(*DOCUMENT_COLUMNS).limit(0)
-    winners = upsert_winners(existing, incoming, order_by)
-    merged, rejected = database.stage(winners), database.stage(rejects)
-    written = database.scan(merged)
-    if is_first:
-        kept = excluding(existing, written.select("uri"), ["uri"])
-        database.replace(DOCUMENTS, database.stage(kept))
-    else:
-        supersede(database, written)
-
-    outcomes = (
-        written.select("outcome")
-        .union(database.read(DOCUMENTS).select(F.lit("kept")))
-        .union(database.scan(rejected).select(F.lit("rejected")))
-    )
-    per_outcome = (F.count_if(F.col("outcome") == name) for name in MergeCounts._fields)
-    counts = MergeCounts(*outcomes.agg(*per_outcome).first())
-    if counts.inserted or counts.replaced:
-        database.append(DOCUMENTS, replace(merged, schema=winners.drop("outcome").schema.toDDL()))
-    database.replace(_MERGED, merged)
-    record_rejects(database, rejected, load)
-    database.commit(notes)
-    log.info("%s: %s", database.root.path, counts)
-    return counts
-
-
-def read_outcomes(spark: SparkSession, path: str) -> DataFrame:
-    """A database's documents with their `outcome` in its last merge, `kept` for all others."""
-    database = Database(spark, path)
-    schemas = {segment.folder: segment.schema for segment in database.segments(_MERGED)}
+    load = Load(database, name)
+    load.upsert(one_per_uri(incoming, order_by).select(*DOCUMENT_COLUMNS), existing)
+    load.reject(rejects)
+    record = load.commit(notes)
+    n_kept = record.n_docs - record.n_inserted - record.n_replaced
+    return MergeCounts(record.n_inserted, record.n_replaced, n_kept, record.n_rejected)
+
+
+def read_outcomes(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """A database's documents with their `outcome` in its last keyed load, `kept` for all others."""
+    database = Database(spark, path, version)
+    schemas = {segment.folder: segment.schema for segment in database.segments(UPSERTED)}
     segments = [
         replace(segment, schema=schemas.get(segment.folder, segment.schema))
         for segment in database.segments(DOCUMENTS)
     ]
     docs = database.scan(*segments)
-    known = [F.col("outcome")] if "outcome" in docs.columns else []
-    return docs.withColumn("outcome", F.coalesce(*known, F.lit("kept")))
+    replaced = F.col(REPLACED) if REPLACED in docs.columns else F.lit(None).cast("boolean")
+    outcome = F.when(replaced, "replaced").when(~replaced, "inserted").otherwise("kept")
+    return docs.withColumn("outcome", outcome).drop(REPLACED)
+
+
+def merge_results(
+    spark: SparkSession,
+    source: str,
+    database: str,
+    place: str,
+    key: str | None = None,
+    jdbc: JdbcConnection | None = None,
+) -> ResultCounts:
+    """Store each row of a table inside the document that it describes, as the member `place`.
+
+    The key, by default the first column, is the document's URI. `place` is a path such as
+    `ext.score`. A row without a usable document is quarantined, once however often the job runs.
+    """
+    results = read_source(spark, source, jdbc)
+    return merge_into_documents(results, database, place, key, f"{source} at {place}")
+
+
+@scratch_scope()
+def merge_into_documents(
+    results: DataFrame,
+    path: str,
+    place: MemberPath,
+    key: str | None = None,
+    name: str | None = None,
+) -> ResultCounts:
+    """Set the member `place` of each result's document to an object of the result's other columns.
+
+    Of results with one key the greatest, as JSON, wins. Only the documents that get a result are
+    read and written, and they keep their tags, placement and stored columns.
+    """
+    spark, key = results.sparkSession, key or results.columns[0]
+    database = Database(spark, path)
+    if not database.segments(DOCUMENTS):
+        raise LookupError(f"{path} is no database that results can be merged into")
+    uri = row_key(results, key)
+    is_keyless = F.coalesce(uri, F.lit("")) == ""
+    encoded = results.where(~is_keyless).select(
+        uri.alias("uri"),
+        typed_json(other for other in results.columns if other != key).alias("_result"),
+        typed_json(results.columns).alias("_record"),
+    )
+    winners = materialize(latest_per_key(encoded, ["uri"], ["_result"]))
+    docs = fetch_documents(spark, path, winners, database.version)
+    paired = winners.join(docs.withColumn("_found", F.lit(True)), "uri", "left")
+    edited = materialize(set_member(paired, place, F.col("_result"), flag="_merged"))
+
+    reason = F.when(F.col("_found"), NOT_OBJECT).otherwise(NO_DOCUMENT)
+    strays = edited.where(~F.col("_merged")).select(reason, "_record")
+    load = Load(database, name or f"results at {'.'.join(path_names(place))}")
+    load.upsert(edited.where("_merged").drop("_result", "_record", "_found", "_merged"))
+    load.reject(reject_records(results, F.when(is_keyless, NO_KEY)).union(strays))
+    record = load.commit()
+    return ResultCounts(record.n_replaced, record.n_rejected)

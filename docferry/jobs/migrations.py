@@ -2,25 +2,33 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from dataclasses import replace
+from functools import cache, reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docferry.functions.columns import column
 from docferry.functions.tags import tag_list
 from docferry.jobs.merging import MergeCounts, merge_documents
 from docferry.operators import versions
 from docferry.operators.collections import memberships
+from docferry.operators.differences import member_differences
 from docferry.operators.encoding import row_key, rows_to_documents
-from docferry.operators.loading import pair_problem
+from docferry.operators.loading import pair_problem, reject_records
+from docferry.operators.mapping import MappingError, Tables, map_documents, map_tables
 from docferry.operators.rewriting import transform_documents
+from docferry.plans.latest import latest_per_key
 from docferry.plans.literals import small_table
-from docferry.plans.scratch import scratch_scope
+from docferry.plans.scratch import materialize, scratch_scope
 from docferry.plans.sizes import spread
-from docferry.sources.database import CHANGES, DOCUMENTS, REJECTS, TAG_SET, Database
+from docferry.sources.database import CHANGES, REJECTS, Database
 from docferry.sources.jdbc import JdbcConnection, read_source
-from docferry.sources.sinks import LoadCounts, Sink, reject_records
-from docferry.sources.superseding import record_rejects
+from docferry.sources.layout import Layout
+from docferry.sources.load import Load
+from docferry.sources.sinks import LoadCounts, Sink
 from docferry.sources.tables import (
     IMPORT_SCHEMA,
     collection_scan,
@@ -30,13 +38,19 @@ from docferry.sources.tables import (
     read_documents,
     read_parquet,
     read_store_and_log,
+    read_versions,
     table_path,
 )
 
 
 @scratch_scope()
 def migrate_documents(
-    spark: SparkSession, source: str, target: str, store: str | None = None, tag: str = "migrated"
+    spark: SparkSession,
+    source: str,
+    target: str,
+    store: str | None = None,
+    tag: str = "migrated",
+    name: str | None = None,
 ) -> MergeCounts:
     """Upsert (URI, content) pairs from other document databases, keeping their keys.
 
@@ -52,7 +66,80 @@ def migrate_documents(
     )
     order = ["exported_at", "content", "collection"]
     rejects = reject_records(pairs, reason)
-    return merge_documents(Database(spark, target), store, incoming, order, rejects, source)
+    return merge_documents(Database(spark, target), store, incoming, order, rejects, name or source)
+
+
+def diff_migration(spark: SparkSession, source: str, store: str) -> DataFrame:
+    """List, member by member, what migrating (URI, content) pairs would change in stored documents.
+
+    The pairs are chosen as `migrate-documents` would. Spelling is ignored, and nothing is changed.
+    """
+    pairs = read_parquet(spark, source, IMPORT_SCHEMA)
+    valid = pairs.where(pair_problem(pairs).isNull()).select("uri", "exported_at", "content")
+    winners = materialize(latest_per_key(valid, ["uri"], ["exported_at", "content"]))
+    return member_differences(read_documents(spark, store), winners)
+
+
+@scratch_scope()
+def migrate_by_mapping(
+    spark: SparkSession,
+    target: str,
+    mapping: Mapping,
+    source: str | None = None,
+    database: str | None = None,
+    jdbc: JdbcConnection | None = None,
+    name: str | None = None,
+) -> LoadCounts:
+    """Upsert the documents that a declared mapping makes of tables, or of a collection.
+
+    Its tables come over JDBC or from the folder `source`, and its collection from `database`. A
+    mapping that names an unknown table or column is refused before the target is touched. Rows
+    without a key and children without a parent are quarantined. See `operators.mapping`.
+    """
+    tables = _tables_in(spark, source, jdbc)
+    if "collection" not in mapping:
+        docs, rejects = map_tables(mapping, tables)
+        return _upsert(docs, target, name or f"{mapping['table']} by mapping", rejects)
+    if not (database := database or source):
+        raise MappingError("The mapping of a collection needs the database that holds it")
+    collection = mapping["collection"]
+    docs, rejects = map_documents(mapping, _own_columns(spark, database, collection), tables)
+    return _upsert(docs, target, name or f"{collection} by mapping", rejects, database)
+
+
+def _tables_in(spark: SparkSession, folder: str | None, jdbc: JdbcConnection | None) -> Tables:
+    @cache
+    def table(name: str) -> DataFrame:
+        if not jdbc and not folder:
+            raise MappingError(f"The table {name} needs a source folder or JDBC")
+        try:
+            return read_source(spark, name if jdbc else table_path(folder, name), jdbc)
+        except (AnalysisException, Py4JJavaError) as problem:
+            raise LookupError(name) from problem
+
+    return table
+
+
+def _own_columns(spark: SparkSession, database: str, collection: str | None) -> DataFrame:
+    """A collection with its stored columns, but for those that every write derives anew."""
+    opened = Database(spark, database)
+    docs = collection_scan(spark, database, collection, version=opened.version)
+    return docs.drop(*opened.layout.members)
+
+
+def _upsert(
+    docs: DataFrame, target: str, name: str, rejects: DataFrame | None, like: str | None = None
+) -> LoadCounts:
+    """Write documents with all their columns. A new target lies `like` another database."""
+    written = Database(docs.sparkSession, target)
+    if like:
+        written.take_after(Database(docs.sparkSession, like))
+    load = Load(written, name)
+    load.upsert(docs)
+    if rejects is not None:
+        load.reject(rejects)
+    record = load.commit()
+    return LoadCounts(record.n_inserted + record.n_replaced, record.n_rejected)
 
 
 @scratch_scope()
@@ -130,13 +217,14 @@ def transform_collection(
 ) -> LoadCounts:
     """Upsert a collection into `target` with top-level members dropped, renamed and assigned.
 
-    A renaming is written `old=new`, and an assignment `name=JSON`. Keys, tags and placement stay,
-    and so does any body that is no JSON object. The target may be the database itself.
+    A renaming is written `old=new`, and an assignment `name=JSON`. Keys, tags, placement and
+    stored columns stay, and so does a body that is no JSON object. The target may be the database.
     """
     values = {name: json.loads(text) for name, text in _pairs(assign).items()}
-    docs = collection_scan(spark, database, collection)
+    docs = _own_columns(spark, database, collection)
     edited = transform_documents(docs, drop, _pairs(rename), values)
-    return Sink(target, mode="upsert").write(edited)
+    name = f"transform of {collection or 'all documents'}"
+    return _upsert(edited.select(*map(column, docs.columns)), target, name, None, database)
 
 
 def _pairs(texts: Sequence[str]) -> dict[str, str]:
@@ -154,35 +242,39 @@ def apply_changes(
     The result tells the state from its last change onwards, and refuses earlier instants.
     """
     source, written = Database(spark, database), Database(spark, target)
+    written.take_after(source)
+    written.extend_layout(Layout(by_collection))
     store, log = read_store_and_log(spark, database)
-    merged = versions.apply_change_log(store, log).drop("ts")
-    written.replace(DOCUMENTS, written.stage(merged, partition_by=_layout(source, by_collection)))
+    load = Load(written, f"changes of {database}")
+    load.start(versions.newest_versions(read_versions(spark, database), log), shards_from=store)
     written.replace(CHANGES)
     _carry_rejects(source, written)
     last = log.agg(F.max("ts").cast("string")).first()[0]
-    written.commit(history_note(source, written, last))
+    load.commit(history_note(source, written, last))
 
 
 def compact_changes(spark: SparkSession, database: str, target: str, horizon: str) -> None:
     """Write a database, or a bare log, without the changes that no snapshot from `horizon` sees."""
     source, written = Database(spark, database), Database(spark, target)
+    if written.layout.history:
+        raise ValueError(f"{target} keeps a history, which compact-history shrinks")
     if holds_documents(source):
         store, log = read_store_and_log(spark, database)
     else:
         store, log = None, read_change_log(spark, database)
     written.replace(CHANGES, written.stage(versions.compact_change_log(log, horizon)))
     if store is not None and source.root.uri() != written.root.uri():
-        written.replace(DOCUMENTS, written.stage(store, partition_by=_layout(source)))
+        written.take_after(source)
+        load = Load(written, database)
+        load.start(read_versions(spark, database))
+        load.finish()
         _carry_rejects(source, written)
     written.commit(history_note(source, written, str(horizon)))
 
 
-def _layout(source: Database, by_collection: bool = False) -> list[str]:
-    """Every column by which some of the source's documents are laid out in folders."""
-    names = (name for segment in source.segments(DOCUMENTS) for name in segment.partition_by)
-    return list(dict.fromkeys([*[TAG_SET] * by_collection, *names]))
-
-
 def _carry_rejects(source: Database, target: Database) -> None:
-    if source.segments(REJECTS) and source.root.uri() != target.root.uri():
-        record_rejects(target, target.stage(source.read(REJECTS)), source.root.uri())
+    name = source.root.uri()
+    if source.segments(REJECTS) and name != target.root.uri():
+        rejects = source.read(REJECTS).withColumn("load_no", F.lit(None).cast("int"))
+        others = (segment for segment in target.segments(REJECTS) if segment.load != name)
+        target.replace(REJECTS, *others, replace(target.stage(rejects), load=name))

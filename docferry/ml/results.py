@@ -9,8 +9,9 @@ from docferry.functions.columns import column
 from docferry.ml.features import all_present, cast_to_double
 from docferry.ml.forest import Forest, predict
 from docferry.operators.encoding import rows_to_documents
+from docferry.operators.loading import reject_records
 from docferry.sources.database import Database
-from docferry.sources.sinks import LoadCounts, Sink, reject_records
+from docferry.sources.sinks import LoadCounts, Sink
 
 PREDICTIONS = "prediction"
 """The collection in which a model's results are stored."""
@@ -35,10 +36,13 @@ def prediction_uri(key: str) -> Column:
     return F.concat(F.lit("/predictions/"), column(key).cast("string"), F.lit(".json"))
 
 
-def save_predictions(forest: Forest, rows: DataFrame, path: str, key: str) -> LoadCounts:
+def save_predictions(
+    forest: Forest, rows: DataFrame, path: str, key: str, load: str = PREDICTIONS
+) -> LoadCounts:
     """Upsert a document with the prediction for each key; rows that share a key must be copies.
 
-    Rows whose features are not all numbers are quarantined as they came.
+    Rows whose features are not all numbers are quarantined as they came, in place of those of
+    an earlier `load` of that name.
     """
     received = F.struct(*map(column, rows.columns)).alias("_received")
     numbers = cast_to_double(rows.select("*", received), forest.features)
@@ -48,4 +52,4 @@ def save_predictions(forest: Forest, rows: DataFrame, path: str, key: str) -> Lo
     results = scored.select(column(key), "prediction", "probability").distinct()
     docs = rows_to_documents(results, prediction_uri(key), PREDICTIONS, typed=True)
     rejects = reject_records(numbers.where(~usable).select("_received.*"), F.lit(NOT_A_NUMBER))
-    return Sink(path, mode="upsert", quarantine=True).write(docs, rejects.distinct())
+    return Sink(path, mode="upsert", quarantine=True, load=load).write(docs, rejects.distinct())

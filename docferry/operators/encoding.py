@@ -96,29 +96,35 @@ def nest_rows_as_json(
 ) -> DataFrame:
     """Each parent's `key`, `n_children` and `content`: its typed JSON with the children nested.
 
-    The text is what `nest_rows` and `rows_to_typed_json` would give. But the children are sorted
-    and encoded in ranges of equal size, so that those of one parent are shared among as many tasks
-    as they need, and only the finished pieces of text meet in one.
+    The text is what `nest_rows` and `rows_to_typed_json` would give, but made by `json_lists`.
     """
     wanted = salted_join(children, parents.select(column(key)), [key], "left_semi", order_by)
-    order = F.struct(*map(column, order_by)).alias("order")
-    encoded = wanted.select(column(key).alias("parent"), order, typed_json(columns).alias("text"))
-    ranged = materialize(encoded).repartitionByRange("parent", "order")
+    lists = json_lists(wanted, column(key), F.struct(*map(column, order_by)), typed_json(columns))
+    heads = parents.select(column(key).alias("parent"), typed_json(parents.columns).alias("head"))
+    opened = F.concat(F.left("head", F.length("head") - 1), F.lit(f",{json.dumps(name)}:["))
+    return heads.join(lists, "parent", "left").select(
+        F.col("parent").alias(key),
+        F.coalesce("count", F.lit(0)).alias("n_children"),
+        F.concat(opened, F.coalesce("text", F.lit("")), F.lit("]}")).alias("content"),
+    )
+
+
+def json_lists(children: DataFrame, parent: Column, order: Column, text: Column) -> DataFrame:
+    """Per `parent`, the `text` of its children joined by commas in `order`, and their `count`.
+
+    The children are sorted and joined in ranges of equal size, so that those of one parent are
+    shared among as many tasks as they need, and only the finished pieces of text meet in one.
+    """
+    encoded = children.select(parent.alias("parent"), order.alias("order"), text.alias("text"))
+    ranged = materialize(encoded).repartitionByRange("parent", "order", "text")
 
     def joined(place: str) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.struct(place, "text")))["text"], ",")
 
-    lists = (
+    return (
         ranged.withColumn("range", F.spark_partition_id())
         .groupBy("parent", "range")
         .agg(joined("order").alias("text"), F.count("*").alias("count"))
         .groupBy("parent")
         .agg(joined("range").alias("text"), F.sum("count").alias("count"))
     )
-    heads = parents.select(column(key).alias("parent"), typed_json(parents.columns).alias("head"))
-    opened = F.concat(F.left("head", F.length("head") - 1), F.lit(f",{json.dumps(name)}:["))
-    return heads.join(lists, "parent", "left").select(
-        F.col("parent").alias(key),
-        F.coalesce("count", F.lit(0)).alias("n_children"),
-        F.concat(opened, F.coalesce("text", F.lit("")), F.lit("]}")).alias("content"),
-    )

@@ -1,16 +1,18 @@
-"""Editing the top-level members of documents during a migration.
+"""Editing the members of documents, as in a migration.
 
 The edit is made on the text. Parsing a body and writing it out again would round long numbers and
 reorder members, and takes several times as long.
 """
 
-import json
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.json import text_kind
+from docferry.functions.arrays import let
+from docferry.functions.columns import column
+from docferry.functions.encoding import json_literal
+from docferry.functions.json import MemberPath, path_names, text_kind
 from docferry.functions.parsing import is_json, unescaped
 from docferry.functions.tokens import STRING_TOKEN, depth_change, tokens
 from docferry.plans.once import evaluate_once
@@ -29,8 +31,9 @@ def transform_documents(
 ) -> DataFrame:
     """Drop, then rename, then assign members of every body that is a JSON object.
 
-    A renamed or assigned member replaces one of that name. All other members keep their order and
-    their exact text. Any other body stays as it is, with `rewritten` false.
+    A value to assign is a constant, or a column of JSON text. A renamed or assigned member replaces
+    one of that name. All other members keep their order and their exact text. Any other body stays
+    as it is, with `rewritten` false.
     """
     rename = {old: new for old, new in (rename or {}).items() if old not in drop}
     assign = assign or {}
@@ -42,42 +45,85 @@ def transform_documents(
         """The member's new text, or null if it goes."""
         result = F.when(name.isin(list(drop)), None)
         for old, new in rename.items():
-            renamed = F.concat(F.lit(_dumps(new)), F.regexp_replace(text, rf"\A{STRING_TOKEN}", ""))
+            after_name = F.regexp_replace(text, rf"\A{STRING_TOKEN}", "")
+            renamed = F.concat(F.lit(json_literal(new)), after_name)
             result = result.when(name == old, None if new in assign else renamed)
         for old, new in rename.items():
             result = result.when((name == new) & F.array_contains(names, old), None)
         return result.when(~name.isin(list(assign)), text)
 
-    assigned = [F.lit(f"{_dumps(name)}:{_dumps(value)}") for name, value in assign.items()]
+    assigned = [_member_text(name, value) for name, value in assign.items()]
     joined = F.concat_ws(",", F.zip_with(names, texts, edited), *assigned)
     is_object = names.isNotNull()
     content = F.coalesce(F.when(is_object, F.concat(F.lit("{"), joined, F.lit("}"))), "content")
-    split = _split_members(spread(docs))
+    split = _split_members(spread(docs), "content", _is_object("content"))
     return split.withColumns({"content": content, "rewritten": is_object}).drop("_names", "_texts")
 
 
-def _split_members(docs: DataFrame) -> DataFrame:
+def set_member(docs: DataFrame, path: MemberPath, value: Column, flag: str = "merged") -> DataFrame:
+    """Set a member at any depth, of every body that is a JSON object, to a column of JSON text.
+
+    A member on the way there that is absent or no object first becomes an empty object. All else
+    keeps its place and its exact text. Any other body stays as it is, with `flag` false.
+    """
+    steps = list(enumerate(path_names(path)))
+    if not steps:
+        raise ValueError("The path of a member cannot be empty")
+    rows = _split_members(docs, "content", _is_object("content"), "0")
+    for level, name in steps[:-1]:
+        found = F.get(f"_texts{level}", F.array_position(f"_names{level}", name).cast("int") - 1)
+        inner = F.regexp_replace(found, rf"\A{STRING_TOKEN}\s*+:", "")
+        rows = evaluate_once(rows, "_inner", inner)
+        rows = _split_members(rows, "_inner", text_kind("_inner") == "object", str(level + 1))
+    for level, name in reversed(steps):
+        value = _object_with(F.col(f"_names{level}"), F.col(f"_texts{level}"), name, value)
+    is_object = F.isnotnull("_names0")
+    content = F.when(is_object, value).otherwise(F.col("content"))
+    edited = rows.withColumns({"content": content, flag: is_object})
+    return edited.select(*map(column, dict.fromkeys([*docs.columns, flag])))
+
+
+def _object_with(names: Column, texts: Column, name: str, value: Column) -> Column:
+    """An object of some members, or of none if they are null, with one replaced or appended."""
+
+    def joined(new: Column) -> Column:
+        edited = F.zip_with(names, texts, lambda own, old: F.when(own == name, new).otherwise(old))
+        is_new = ~F.array_contains(names, name).eqNullSafe(True)
+        return F.concat(F.lit("{"), F.concat_ws(",", edited, F.when(is_new, new)), F.lit("}"))
+
+    return let(_member_text(name, value), joined)
+
+
+def _member_text(name: str, value: object) -> Column:
+    text = value if isinstance(value, Column) else F.lit(json_literal(value))
+    return F.concat(F.lit(f"{json_literal(name)}:"), F.coalesce(text, F.lit("null")))
+
+
+def _is_object(body: str) -> Column:
+    return (text_kind(body) == "object") & is_json(body)
+
+
+def _split_members(docs: DataFrame, body: str, is_object: Column, suffix: str = "") -> DataFrame:
     """Add an object's member `_names` and, in the same order, their `_texts` as they stand."""
-    is_object = (text_kind("content") == "object") & is_json("content")
-    shallow = evaluate_once(docs, "_texts", F.when(is_object, _shallow_member_texts()))
-    cut_short = F.try_element_at("_texts", F.lit(-1)) == ""
-    texts = F.when(cut_short, _member_texts()).otherwise(F.col("_texts"))
-    split = evaluate_once(shallow, "_texts", texts)
-    names = F.transform("_texts", lambda text: F.regexp_extract(text, STRING_TOKEN, 0))
-    return evaluate_once(split, "_names", unescaped(names))
+    texts = f"_texts{suffix}"
+    shallow = evaluate_once(docs, texts, F.when(is_object, _shallow_member_texts(body)))
+    cut_short = F.try_element_at(texts, F.lit(-1)) == ""
+    whole = F.when(cut_short, _member_texts(body)).otherwise(F.col(texts))
+    names = F.transform(texts, lambda text: F.regexp_extract(text, STRING_TOKEN, 0))
+    return evaluate_once(evaluate_once(shallow, texts, whole), f"_names{suffix}", unescaped(names))
 
 
-def _shallow_member_texts() -> Column:
+def _shallow_member_texts(body: str) -> Column:
     """A valid object's members, ending in an empty text at one that is nested unusually deep."""
     # A regular expression cannot recurse, so it is written out once per level.
     opening = rf'[\[{{](?:[^"\[\]{{}}]++|{STRING_TOKEN}|'
     container = opening * _USUAL_DEPTH + "(?!)" + r")*+[\]}]" * _USUAL_DEPTH
     member = rf'{STRING_TOKEN}(?:[^,"\[\]{{}}]++|{STRING_TOKEN}|{container})++'
     next_member = rf'\G\s*+[{{,]\s*+(?:({member})(?=[,}}])|(?s)".*+)'
-    return F.regexp_extract_all("content", F.lit(next_member), 1)
+    return F.regexp_extract_all(body, F.lit(next_member), 1)
 
 
-def _member_texts() -> Column:
+def _member_texts(body: str) -> Column:
     """A valid object's members at any depth, found more slowly by counting brackets."""
 
     def step(state: Column, token: Column) -> Column:
@@ -92,11 +138,7 @@ def _member_texts() -> Column:
         ).cast(_SCAN)
 
     def text(span: Column) -> Column:
-        return F.regexp_replace(F.substr("content", span["start"], span["length"]), r"\A\s++", "")
+        return F.regexp_replace(F.substr(body, span["start"], span["length"]), r"\A\s++", "")
 
     start = F.struct(F.lit(0), F.lit(0), F.lit(0), F.array()).cast(_SCAN)
-    return F.transform(F.aggregate(tokens("content"), start, step)["spans"], text)
-
-
-def _dumps(value: object) -> str:
-    return json.dumps(value, ensure_ascii=False, allow_nan=False, separators=(",", ":"))
+    return F.transform(F.aggregate(tokens(body), start, step)["spans"], text)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from docferry.functions.columns import column, digest
 from docferry.functions.tags import distinct_tags, has_tag
 from docferry.operators.collections import collection_filter
-from docferry.operators.loading import inherit_placement, without_uris
+from docferry.operators.loading import DOCUMENT_COLUMNS, inherit_placement, without_uris
 from docferry.plans.filters import possibly_in
 from docferry.plans.joins import key_set, salted_join
 from docferry.plans.latest import latest_per_key
@@ -20,6 +20,7 @@ from docferry.plans.scratch import materialize
 from docferry.plans.windows import lag, last_known, lead, row_number, sliced_window
 
 CHANGE_ORDER = ["ts", "seq"]
+CHANGE_COLUMNS = [*DOCUMENT_COLUMNS, *CHANGE_ORDER, "deleted"]
 
 Instant = str | int | date
 """A value of the log's `ts` column, or text that Spark can cast to one."""
@@ -67,6 +68,17 @@ def apply_change_log(store: DataFrame, log: DataFrame) -> DataFrame:
     return changed.unionByName(without_uris(store, log), allowMissingColumns=True)
 
 
+def newest_versions(store: DataFrame, log: DataFrame, places: DataFrame | None = None) -> DataFrame:
+    """`apply_change_log` that also keeps each URI's last delete, as a row that is `deleted`.
+
+    Changed documents are placed as in `places`, by default as in the store.
+    """
+    newest = latest_per_key(log.select(*CHANGE_COLUMNS), ["uri"], CHANGE_ORDER)
+    changed = inherit_placement(newest, places or store)
+    versions = changed.unionByName(without_uris(store, log), allowMissingColumns=True)
+    return versions.fillna(False, ["deleted"])
+
+
 def count_at_snapshot(
     store: DataFrame, log: DataFrame, collection: str, as_of: Instant | None = None
 ) -> DataFrame:
@@ -202,7 +214,7 @@ def compact_change_log(log: DataFrame, horizon: Instant) -> DataFrame:
 
     A URI's last change up to the horizon stays even if it is a delete: it hides a stored document.
     """
-    slot = F.when(F.col("ts") > instant(log, horizon), F.col("seq"))
+    slot = F.when(F.col("ts") > instant(log, horizon), F.struct(*CHANGE_ORDER))
     kept = latest_per_key(log.withColumn("_slot", slot), ["uri", "_slot"], CHANGE_ORDER)
     return kept.select(*map(column, log.columns))
 

@@ -87,7 +87,7 @@ def save_rows_then_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_saved_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store saved with a folder per set of tags, and the disputed documents read back alone."""
+    """The store saved in order of its tags, and the disputed documents read back alone."""
     target = new_folder(spark, "collections")
     sinks.Sink(target, by_collection=True).write(read_documents(spark, data_dir))
     disputed = collection_scan(spark, target, "disputed")
@@ -147,8 +147,8 @@ def relational_to_nested_documents(spark: SparkSession, data_dir: str) -> DataFr
         tag_list("employee").alias("collections"),
         F.col("n_children").cast("int").alias("n_pay"),
     )
-    sink = sinks.Sink(target, mode="upsert", quarantine=True, keep=["n_pay"])
-    sink.write(docs, sinks.reject_records(view, reason))
+    sink = sinks.Sink(target, mode="upsert", quarantine=True, load="employees", keep=["n_pay"])
+    sink.write(docs, loading.reject_records(view, reason))
     return read_documents(spark, target).select("uri", "content", "n_pay")
 
 

@@ -4,9 +4,12 @@ from docferry.queries.sql_fragments import (
     flat_object,
     has_tag,
     is_json,
+    json_value,
+    object_of,
     parsed,
     string_at,
     tags_text,
+    valid_imports,
 )
 
 _EMPLOYEE_COLUMNS = (
@@ -14,17 +17,6 @@ _EMPLOYEE_COLUMNS = (
     "hire_date salary salaried notes badge modified_at"
 ).split()
 _FLAT_EMPLOYEE = flat_object(_EMPLOYEE_COLUMNS, {"badge": "to_base64(badge)"})
-_VALID_IMPORTS = f"(SELECT * FROM doc_imports WHERE uri <> '' AND {is_json('content')})"
-
-
-def _json(value: str) -> str:
-    return f"coalesce(to_json({value})::VARCHAR, 'null')"
-
-
-def _object(members: dict[str, str]) -> str:
-    """An object from JSON texts, since `json_object` would drop a decimal's trailing zeros."""
-    pairs = " || ',' || ".join(f"""'"{name}":' || {text}""" for name, text in members.items())
-    return f"'{{' || {pairs} || '}}'"
 
 
 def _merged_into_store(winners: str) -> str:
@@ -41,12 +33,12 @@ KEY_ROWS = "SELECT employee_id::VARCHAR AS uri, first_name, last_name, modified_
 
 ROWS_TO_JSON = f"SELECT employee_id, {_FLAT_EMPLOYEE} AS content FROM employees"
 
-_TYPED_EMPLOYEE = _object(
-    {name: _json(name) for name in _EMPLOYEE_COLUMNS}
+_TYPED_EMPLOYEE = object_of(
+    {name: json_value(name) for name in _EMPLOYEE_COLUMNS}
     | {
         "salary": "coalesce(salary::VARCHAR, 'null')",
-        "badge": _json("to_base64(badge)"),
-        "modified_at": _json("strftime(modified_at, '%Y-%m-%dT%H:%M:%S.%f')"),
+        "badge": json_value("to_base64(badge)"),
+        "modified_at": json_value("strftime(modified_at, '%Y-%m-%dT%H:%M:%S.%f')"),
     }
 )
 
@@ -77,18 +69,18 @@ FROM (SELECT c_custkey::VARCHAR AS uri,
 GROUP BY collection
 """
 
-_PAY_ENTRY = _object(
+_PAY_ENTRY = object_of(
     {
-        "effective_date": _json("effective_date"),
+        "effective_date": json_value("effective_date"),
         "rate": "coalesce(rate::VARCHAR, 'null')",
-        "reason": _json("reason"),
+        "reason": json_value("reason"),
     }
 )
-_NESTED_EMPLOYEE = _object(
+_NESTED_EMPLOYEE = object_of(
     {
-        "employee_id": _json("employee_id"),
-        "last_name": _json("last_name"),
-        "department": _json("name"),
+        "employee_id": json_value("employee_id"),
+        "last_name": json_value("last_name"),
+        "department": json_value("name"),
         "pay": "'[' || coalesce(entries, '') || ']'",
     }
 )
@@ -124,7 +116,7 @@ FROM (SELECT [*COLUMNS(*)] AS cells FROM (SELECT coalesce(COLUMNS(*)::VARCHAR, '
 
 SAVE_KEYED_DOCUMENTS = f"""
 SELECT uri, content, source AS tags
-FROM {_VALID_IMPORTS}
+FROM {valid_imports()}
 QUALIFY row_number() OVER (
     PARTITION BY uri ORDER BY exported_at DESC NULLS LAST, content DESC, source DESC
 ) = 1
@@ -132,7 +124,7 @@ QUALIFY row_number() OVER (
 
 _LAST_IMPORTS = f"""
     SELECT uri, content, ['migrated', nullif(collection, '')] AS collections
-    FROM {_VALID_IMPORTS}
+    FROM {valid_imports()}
     QUALIFY row_number() OVER (
         PARTITION BY uri
         ORDER BY exported_at DESC NULLS LAST, content DESC, collection DESC NULLS LAST

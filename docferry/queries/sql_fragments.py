@@ -64,6 +64,20 @@ def flat_object(columns: list[str], text: dict[str, str] | None = None) -> str:
     return f"CAST(json_object({pairs}) AS VARCHAR)"
 
 
+def json_value(value: str) -> str:
+    return f"coalesce(to_json({value})::VARCHAR, 'null')"
+
+
+def object_of(members: dict[str, str]) -> str:
+    """An object from JSON texts, since `json_object` would drop a decimal's trailing zeros."""
+    pairs = " || ',' || ".join(f"""'"{name}":' || {text}""" for name, text in members.items())
+    return f"'{{' || {pairs} || '}}'"
+
+
+def valid_imports() -> str:
+    return f"(SELECT * FROM doc_imports WHERE uri <> '' AND {is_json('content')})"
+
+
 def latest_changes(condition: str = "true") -> str:
     return f"""(
         SELECT * FROM doc_changes WHERE {condition}

@@ -16,22 +16,31 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from docferry.filesystem import Location
 from docferry.functions.columns import column
-from docferry.functions.tags import may_name_tag, tag_set_name
 from docferry.plans.filters import excluding
+from docferry.plans.sizes import count_each
+from docferry.sources.layout import BUCKET, Layout, Uris
+from docferry.sources.signatures import SIGNATURE, fields_of_tag
 
 DOCUMENTS = "documents"
 REJECTS = "rejects"
 CHANGES = "changes"
 
+DELETED = "deleted"
+"""The place and last change of deleted URIs, which stop an older write that comes late."""
+
+# A database that keeps its history has these two tables beside the documents.
+BASE = "base"
+HISTORY = "history"
+
 # A replica has these two tables in place of the documents.
 SETTLED = "settled"
 RECENT = "recent"
@@ -39,8 +48,7 @@ RECENT = "recent"
 # A damaged or vanished file must fail the read, whatever the session allows.
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
-TAG_SET = "tag_set"
-"""Partitioning by this name gives each set of tags its own folder. It is no column of the table."""
+MAX_SEGMENTS = 64
 
 _OWN_FOLDERS = {"commits", "segments", "models", "stream"}
 
@@ -60,6 +68,13 @@ class Segment:
     load: str | None = None
     """What wrote it, so that a rerun can take its place."""
 
+    bit_owners: tuple[int, ...] | None = None
+    """How the signature of its rows' tags is read, if they have one."""
+
+    rows: int | None = None
+    n_hidden: int = 0
+    """How many of its rows are read, if they were counted, and how many are left out."""
+
     @classmethod
     def of(cls, record: Mapping) -> "Segment":
         return cls(**{key: tuple(v) if isinstance(v, list) else v for key, v in record.items()})
@@ -74,7 +89,8 @@ class Database:
     """One version of a database, and the changes that `commit` will add to it.
 
     `notes` holds small facts that must change together with the tables, such as how far a load has
-    come. Only one job may write at a time; one that was overtaken fails at its commit.
+    come. So do its `layout`, the `shards` that it knows and the ledger's line for its `last_load`.
+    Only one job may write at a time; one that was overtaken fails at its commit.
     """
 
     def __init__(self, spark: SparkSession, path: str, version: int | None = None):
@@ -83,6 +99,9 @@ class Database:
         self.version = self._latest_version() if version is None else version
         record = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
         self.notes: dict = record.get("notes", {})
+        self.layout = Layout(**record.get("layout", {}))
+        self.shards = set(map(tuple, record.get("shards", [])))
+        self.last_load: dict | None = record.get("load")
         self._tables = {
             table: list(map(Segment.of, segments))
             for table, segments in record.get("tables", {}).items()
@@ -96,34 +115,71 @@ class Database:
         """The table's segments; none if there is no such table."""
         return list(self._tables.get(table, []))
 
-    def read(self, table: str = DOCUMENTS, tag: str | None = None) -> DataFrame:
+    def extend_layout(self, wanted: Layout) -> None:
+        self.layout = self.layout.extended(wanted, is_first_write=not self.segments(DOCUMENTS))
+
+    def take_after(self, source: "Database") -> None:
+        """Have a database that is new lie as `source` does, though without a history."""
+        if not self.segments(DOCUMENTS):
+            self.extend_layout(replace(source.layout, history=None))
+            self.shards |= source.shards
+
+    def read(
+        self, table: str = DOCUMENTS, tag: str | None = None, uris: Uris | None = None
+    ) -> DataFrame:
         """A table, with the changes made through this object that are not committed yet."""
         if not self.segments(table):
             raise LookupError(f"{self.root.path} has no table {table!r}")
-        return self.scan(*self.segments(table), tag=tag)
+        return self.scan(*self.segments(table), tag=tag, uris=uris)
 
-    def scan(self, *segments: Segment, tag: str | None = None, origin: str = "") -> DataFrame:
+    def scan(
+        self, *segments: Segment, tag: str | None = None, uris: Uris | None = None, origin: str = ""
+    ) -> DataFrame:
         """The rows of the segments, in as few scans as their layouts allow.
 
-        Folders that cannot hold a document with `tag` are skipped; other rows are not filtered.
-        `origin` names a further column that tells each row's segment.
+        As far as the layout can rule them out, rows without `tag` or outside `uris` are skipped;
+        an exact filter must follow. `origin` names a further column that tells each row's segment.
         """
+        near = self.layout.near(uris) if uris is not None and self.layout.key_buckets else None
         alike = defaultdict(list)
         for s in segments:
-            alike[s.format, s.schema, s.hidden, s.partition_by and s.folder].append(s)
-        scans = (self._scan_alike(group, tag, origin) for group in alike.values())
+            key = s.format, s.schema, s.hidden, s.bit_owners, s.partition_by and s.folder
+            alike[key].append(s)
+        scans = (self._scan_alike(group, tag, near, origin) for group in alike.values())
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
-    def hidden_uris(self, *folders: str) -> DataFrame:
+    def hidden_uris(self, *folders: str, near: Column | None = None) -> DataFrame:
         paths = [f"{self.root.path}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, "parquet", "uri string", **STRICT_READ)
+        uris = self.spark.read.load(paths, "parquet", f"uri string, {BUCKET} int", **STRICT_READ)
+        return (uris if near is None else uris.where(near)).select("uri")
+
+    def counted(self, *segments: Segment) -> list[Segment]:
+        """The segments with their `rows`. Those that lack them are counted in one job."""
+        sizes = count_each([self.scan(s) if s.rows is None else None for s in segments])
+        return [replace(s, rows=s.rows or size) for s, size in zip(segments, sizes)]
 
     def stage(
-        self, rows: DataFrame, format: str = "parquet", partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        by_collection: bool = False,
     ) -> Segment:
         """Write a segment that belongs to no table yet."""
-        folder = self._write(rows, format, partition_by)
-        return Segment(folder, rows.schema.toDDL(), format, tuple(partition_by))
+        self._require_own_folder()
+        arranged, options, owners = self.layout.arrange(rows, partition_by, by_collection)
+        folder, folders = f"segments/{uuid.uuid4().hex}", tuple(partition_by)
+        arranged.write.partitionBy(*folders).save(f"{self.root.path}/{folder}", format, **options)
+        return Segment(folder, rows.schema.toDDL(), format, folders, bit_owners=owners)
+
+    def stage_documents(self, rows: DataFrame, format: str = "parquet") -> Segment:
+        """Write rows with a `uri` in the database's layout."""
+        by_collection = self.layout.by_collection and "collections" in rows.columns
+        return self.stage(rows, format, self.layout.folders(rows), by_collection)
+
+    def stage_uris(self, uris: DataFrame) -> str:
+        """Write a list of hidden URIs, and return its folder."""
+        return self.stage(self.layout.in_key_order(uris)).folder
 
     def stage_routed(
         self,
@@ -131,21 +187,37 @@ class Database:
         route: str,
         columns: Mapping[str, Sequence[str]],
         format: str = "parquet",
-        partition_by: Sequence[str] = (),
     ) -> dict[str, Segment]:
-        """Write one segment for each value of the column `route`, in a single pass over the rows.
+        """`stage_documents` with a segment for each value of the column `route`, in a single pass.
 
         `columns` gives the values and, for each, the columns that its segment shows.
         """
-        folder = self._write(rows, format, [route, *partition_by])
+        folders = tuple(self.layout.folders(rows))
+        whole = self.stage(rows, format, [route, *folders], self.layout.by_collection)
         segments = {}
         for value, names in columns.items():
             schema = StructType([rows.schema[name] for name in names]).toDDL()
-            part = f"{folder}/{route}={value}"
+            part = f"{whole.folder}/{route}={value}"
             (self.root / part).make_folder()
-            segments[value] = Segment(part, schema, format, tuple(partition_by))
+            segments[value] = replace(whole, folder=part, schema=schema, partition_by=folders)
         return segments
 
+    def merge_small(self, table: str, limit: int | None = None) -> None:
+        """Once a table has too many segments, merge the smaller half of them.
+
+        Those of a named load stay apart, so that its rerun can replace them.
+        """
+        limit, segments = limit or MAX_SEGMENTS, self.segments(table)
+        if len(unnamed := [s for s in segments if s.load is None]) > limit:
+            small = sorted(unnamed, key=self.size)[: -(limit // 2)]
+            rows = self.scan(*small)
+            if table in (DOCUMENTS, DELETED):
+                merged = self.stage_documents(rows)
+            else:
+                folders = [name for name in small[0].partition_by if name in rows.columns]
+                merged = self.stage(rows, partition_by=folders)
+            self.replace(table, *(s for s in segments if s not in small), merged)
+
     def append(self, table: str, *segments: Segment) -> None:
         self._tables[table] = [*self.segments(table), *segments]
 
@@ -159,8 +231,14 @@ class Database:
             raise ValueError(f"{self.root.path} is a replica, which only its stream may change")
         self.notes.update(notes or {})
         tables = {table: list(map(asdict, segments)) for table, segments in self._tables.items()}
-        record = json.dumps({"tables": tables, "notes": self.notes}, indent=1)
-        self._commit_file(self.version + 1).create_text(record)
+        record = {
+            "load": self.last_load,
+            "layout": asdict(self.layout),
+            "shards": sorted(self.shards),
+            "tables": tables,
+            "notes": self.notes,
+        }
+        self._commit_file(self.version + 1).create_text(json.dumps(record, indent=1))
         self.version += 1
 
     def size(self, *segments: Segment) -> int:
@@ -174,29 +252,28 @@ class Database:
         folder = self.root / "segments"
         return [f"{folder.path}/{name}" for name in folder.names() if name not in used]
 
-    def _scan_alike(self, segments: Sequence[Segment], tag: str | None, origin: str) -> DataFrame:
-        first = segments[0]
+    def _scan_alike(
+        self, segments: Sequence[Segment], tag: str | None, near: Column | None, origin: str
+    ) -> DataFrame:
+        first, conditions = segments[0], []
         fields = StructType.fromDDL(first.schema)
         columns = list(map(column, fields.names))
-        if by_tags := TAG_SET in first.partition_by:
-            fields.add(TAG_SET, "string")
+        if BUCKET in first.partition_by:
+            fields.add(BUCKET, "integer")
+            conditions += [] if near is None else [near]
+        if first.bit_owners is not None and tag is not None:
+            bits = fields_of_tag(tag, first.bit_owners)
+            fields.add(SIGNATURE, StructType([StructField(bit, BooleanType()) for bit in bits]))
+            conditions += [F.col(SIGNATURE)[bit] for bit in bits]
         folders = [f"{self.root.path}/{segment.folder}" for segment in segments]
         rows = self.spark.read.load(folders, first.format, fields, **STRICT_READ)
-        if by_tags and tag is not None:
-            rows = rows.where(may_name_tag(F.col(TAG_SET), tag))
         if origin:
             file = rows.metadataColumn("_metadata")["file_path"]
             columns.append(F.regexp_extract(file, r".*/segments/(\w+)/", 1).alias(origin))
-        rows = rows.select(*columns)
-        return excluding(rows, self.hidden_uris(*first.hidden), ["uri"]) if first.hidden else rows
-
-    def _write(self, rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> str:
-        self._require_own_folder()
-        if TAG_SET in partition_by:
-            rows = rows.withColumn(TAG_SET, tag_set_name())
-        folder = f"segments/{uuid.uuid4().hex}"
-        rows.write.format(file_format).partitionBy(*partition_by).save(f"{self.root.path}/{folder}")
-        return folder
+        rows = reduce(DataFrame.where, conditions, rows).select(*columns)
+        if not first.hidden:
+            return rows
+        return excluding(rows, self.hidden_uris(*first.hidden, near=near), ["uri"])
 
     def _require_own_folder(self) -> None:
         """A commit would hide whatever else the folder holds from every reader."""

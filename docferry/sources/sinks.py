@@ -6,7 +6,6 @@ Every sink takes the options of `Sink` as keywords, commits once, and returns `L
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,14 +20,14 @@ from docferry.operators.encoding import row_key, rows_to_documents
 from docferry.operators.loading import (
     DOCUMENT_COLUMNS,
     body_problem,
-    inherit_placement,
     key_problem,
     one_per_uri,
     pair_problem,
+    reject_records,
 )
-from docferry.plans.filters import possibly_in
-from docferry.sources.database import DOCUMENTS, REJECTS, TAG_SET, Database, Segment
-from docferry.sources.superseding import record_rejects, supersede
+from docferry.sources.database import REJECTS, Database
+from docferry.sources.layout import Layout
+from docferry.sources.load import Load
 
 log = logging.getLogger(__name__)
 
@@ -61,12 +60,15 @@ class Sink:
     """Set unusable rows aside in the table of rejects. Otherwise they fail the load."""
 
     load: str | None = None
-    """A name for the load, under which a rerun replaces its rejects. Other loads' always stay."""
+    """The load's name in the ledger. A keyed rerun replaces its rejects; other loads' stay."""
 
     format: str = "parquet"
 
+    layout: Layout = Layout()
+    """How this and every later write lays the documents out."""
+
     by_collection: bool = False
-    """Give each set of tags its own folder, so that reading one collection skips the others."""
+    """Short for a layout in which reading one collection skips the others."""
 
     keep: Sequence[str] = ()
     """Input columns to store beside the documents, where filters on them can skip files."""
@@ -78,48 +80,47 @@ class Sink:
     def extra_columns(self) -> list[str]:
         return [*self.keep, *self.partition_by]
 
-    @property
-    def layout(self) -> list[str]:
-        return [TAG_SET] * self.by_collection + list(self.partition_by)
-
     def open(self, spark: SparkSession) -> Database:
         if self.mode not in MODES:
             raise ValueError(f"The mode must be one of {', '.join(MODES)}, not {self.mode!r}")
         database = Database(spark, self.path)
         if self.mode == "errorifexists" and database.version:
             raise FileExistsError(f"{self.path} already holds a database")
+        database.extend_layout(self.layout)
+        database.extend_layout(Layout(self.by_collection, partition_by=self.partition_by))
+        if self.mode == "overwrite":
+            database.replace(REJECTS)
         return database
 
     def write(self, docs: DataFrame, rejects: DataFrame | None = None) -> LoadCounts:
         """Store documents with distinct URIs, and the `reject_records` of their load.
 
-        A document keeps its `host` and `shard`, or takes those of the one that it replaces.
+        A document keeps its `host` and `shard`, or takes those of the one that it replaces, or else
+        gets one of the database's shards.
         """
-        database = self.open(docs.sparkSession)
-        if self.mode == "upsert" and database.segments(DOCUMENTS):
-            docs = inherit_placement(docs, possibly_in(database.read(DOCUMENTS), docs, ["uri"]))
+        load = Load(self.open(docs.sparkSession), self.load, self.format)
         placement = (name for name in PLACEMENT if name in docs.columns)
         names = dict.fromkeys([*DOCUMENT_COLUMNS, *placement, *self.extra_columns])
-        written = database.stage(docs.select(*map(column, names)), self.format, self.layout)
-        return self.publish(database, written, None if rejects is None else database.stage(rejects))
-
-    def publish(self, database: Database, written: Segment, rejected: Segment | None) -> LoadCounts:
-        """Commit staged segments. The counts are those of the files, not of the plan."""
-        counts = _count_rows(database, written, rejected)
+        stage = load.upsert if self.mode == "upsert" else load.add
+        stage(docs.select(*map(column, names)))
+        if rejects is not None:
+            load.reject(rejects)
+        return self.publish(load)
+
+    def publish(self, load: Load) -> LoadCounts:
+        """Commit a staged load. The counts are those of the files, not of the plan."""
+        if self.mode == "overwrite":
+            load.withdraw()
+        elif self.replacing:
+            load.withdraw(self.replacing)
+        record = load.finish()
+        counts = LoadCounts(record.n_inserted + record.n_replaced, record.n_rejected)
         if counts.rejected and not self.quarantine:
-            example = database.scan(rejected).first()
+            example = load.database.scan(load.rejected).first()
             raise RejectedRowsError(
                 f"{counts.rejected} rows were rejected, such as ({example.reason}) {example.record}"
             )
-        if self.mode == "overwrite":
-            database.replace(DOCUMENTS)
-            database.replace(REJECTS)
-        incoming = database.scan(written) if self.mode == "upsert" else None
-        supersede(database, incoming, self.replacing)
-        database.append(DOCUMENTS, written)
-        if rejected:
-            record_rejects(database, rejected, self.load)
-        database.commit()
+        load.database.commit()
         log.info("%s: wrote %d documents and rejected %d rows", self.path, *counts)
         return counts
 
@@ -180,38 +181,24 @@ def save_json(
     Equal strings stay separate documents. A string that is not valid JSON is rejected.
     """
     sink = Sink(path, **options)
-    database = sink.open(rows.sparkSession)
-    staged = stage_json(database, rows, content, collection, sink)
-    return sink.publish(database, staged[DOCUMENTS], staged[REJECTS])
+    load = Load(sink.open(rows.sparkSession), sink.load, sink.format)
+    load.add_checked(checked_json(rows, content, collection, sink.extra_columns))
+    return sink.publish(load)
 
 
-def stage_json(
-    database: Database, rows: DataFrame, content: str, collection: Tags, sink: Sink | None = None
-) -> dict[str, Segment]:
-    """Stage the documents and the rejects of `save_json`, in one pass and without a shuffle."""
-    sink = sink or Sink(database.root.path)
+def checked_json(
+    rows: DataFrame, content: str, collection: Tags, keep: Sequence[str] = ()
+) -> DataFrame:
+    """What `save_json` gives to `Load.add_checked`: documents, and among them the rejects."""
     reason = F.col("_reason")
     accepted = reason.isNull()
-    routed = rows.withColumn("_reason", body_problem(content)).select(
-        F.when(accepted, DOCUMENTS).otherwise(REJECTS).alias("table"),
+    return rows.withColumn("_reason", body_problem(content)).select(
         F.when(accepted, F.uuid()).alias("uri"),
         F.when(accepted, column(content)).alias("content"),
-        F.when(accepted, tag_list(collection)).alias("collections"),
+        tag_list(collection).alias("collections"),
+        *map(column, keep),
         reason.alias("reason"),
         F.when(~accepted, typed_json(rows.columns)).alias("record"),
-        *map(column, sink.extra_columns),
-    )
-    columns = {DOCUMENTS: [*DOCUMENT_COLUMNS, *sink.extra_columns], REJECTS: ["reason", "record"]}
-    return database.stage_routed(routed, "table", columns, sink.format, sink.layout)
-
-
-def reject_records(rows: DataFrame, reason: Column) -> DataFrame:
-    """The rows that have a reason, as `reason` and `record`, the whole row as typed JSON.
-
-    One table can so hold the rejects of loads from any source.
-    """
-    return rows.where(reason.isNotNull()).select(
-        reason.alias("reason"), typed_json(rows.columns).alias("record")
     )
 
 
@@ -228,9 +215,3 @@ def _carried(order_by: Names, sink: Sink) -> tuple[list[str], list[Column]]:
     order = {f"_order_{n}": column(name) for n, name in enumerate(as_list(order_by))}
     carry = [value.alias(name) for name, value in order.items()]
     return list(order), [*carry, *map(column, sink.extra_columns)]
-
-
-def _count_rows(database: Database, *segments: Segment | None) -> LoadCounts:
-    marked = [database.scan(s).select(F.lit(n).alias("n")) for n, s in enumerate(segments) if s]
-    counts = (F.count_if(F.col("n") == n) for n in range(len(segments)))
-    return LoadCounts(*reduce(DataFrame.union, marked).agg(*counts).first())

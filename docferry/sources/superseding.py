@@ -5,57 +5,49 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docferry.operators.collections import Names, collection_filter
-from docferry.operators.loading import without_uris
-from docferry.plans.filters import possibly_in
-from docferry.plans.scratch import materialize
-from docferry.sources.database import DOCUMENTS, REJECTS, Database, Segment
+from docferry.plans.filters import excluding, including
+from docferry.sources.database import Database, Segment
 
 REWRITE_SHARE = 0.25
+SMALL_LOAD_SHARE = 0.05
 MAX_HIDDEN_LISTS = 16
 
-_ORIGIN = "_segment"
+ORIGIN = "_segment"
 
 
-def supersede(database: Database, incoming: DataFrame | None, collections: Names = None) -> None:
-    """Withdraw the documents under the URIs of stored `incoming` rows, and those of `collections`.
+def look_up(database: Database, table: str, uris: DataFrame) -> DataFrame:
+    """A table's rows under some stored URIs, each with its `ORIGIN`."""
+    keys = uris.select("uri")
+    stored = database.scan(*database.segments(table), uris=keys, origin=ORIGIN)
+    return including(stored, keys, ["uri"])
 
-    Their URIs are listed beside their segments, which are found from keys and tags alone. A segment
-    is written again, in its own layout, only once it has lost a quarter of its documents.
-    """
-    segments = database.segments(DOCUMENTS)
-    if not segments or (incoming is None and not collections):
-        return
-    stored = database.scan(*segments, origin=_ORIGIN)
-    losses = stored.limit(0)
-    if collections:
-        losses = collection_filter(stored, any_of=collections)
-    losses = losses.select("uri", _ORIGIN)
-    if incoming is not None:
-        uris = incoming.select("uri")
-        replaced = possibly_in(stored, uris, ["uri"]).join(uris, "uri", "left_semi")
-        losses = losses.union(replaced.select("uri", _ORIGIN))
-    losses = materialize(losses)
-    touched = {name for (name,) in losses.select(_ORIGIN).distinct().collect()}
-
-    def remainder(segment: Segment) -> Segment:
-        lost = losses.where(F.col(_ORIGIN) == segment.name).select("uri")
-        return _without(database, segment, lost) if segment.name in touched else segment
-
-    database.replace(DOCUMENTS, *map(remainder, segments))
 
+def supersede(database: Database, table: str, lost: DataFrame) -> int:
+    """Withdraw the rows of a table that are given by `uri` and `ORIGIN`, and count them.
 
-def record_rejects(database: Database, rejected: Segment, load: str | None) -> None:
-    """Add a load's rejects to the others. Those of an earlier run of the same `load` go."""
-    others = [s for s in database.segments(REJECTS) if load is None or s.load != load]
-    database.replace(REJECTS, *others, replace(rejected, load=load))
-
+    Their URIs are listed beside their segments. A segment is written again only once it has lost a
+    quarter of its documents, and in a database with buckets of keys never by a small load.
+    """
+    losses = dict(lost.groupBy(ORIGIN).count().collect())
 
-def _without(database: Database, segment: Segment, lost: DataFrame) -> Segment:
-    all_lost = lost.union(database.hidden_uris(*segment.hidden)) if segment.hidden else lost
-    if all_lost.count() >= REWRITE_SHARE * database.scan(replace(segment, hidden=())).count():
-        kept = without_uris(database.scan(segment), lost)
-        return database.stage(kept, segment.format, segment.partition_by)
-    if len(segment.hidden) >= MAX_HIDDEN_LISTS:
-        return replace(segment, hidden=(database.stage(all_lost).folder,))
-    return replace(segment, hidden=(*segment.hidden, database.stage(lost).folder))
+    def remainder(segment: Segment) -> Segment:
+        if segment.name not in losses:
+            return segment
+        uris = lost.where(F.col(ORIGIN) == segment.name).select("uri")
+        return _without(database, segment, uris, losses[segment.name])
+
+    database.replace(table, *map(remainder, database.counted(*database.segments(table))))
+    return sum(losses.values())
+
+
+def _without(database: Database, segment: Segment, lost: DataFrame, n_lost: int) -> Segment:
+    n_stored, n_left = segment.rows + segment.n_hidden, segment.rows - n_lost
+    must_stay_small = database.layout.key_buckets and n_lost < SMALL_LOAD_SHARE * n_left
+    if n_left <= (1 - REWRITE_SHARE) * n_stored and not must_stay_small:
+        kept = excluding(database.scan(segment), lost, ["uri"])
+        return replace(database.stage_documents(kept, segment.format), rows=n_left)
+    lists = segment.hidden
+    if len(lists) >= MAX_HIDDEN_LISTS:
+        lost, lists = lost.union(database.hidden_uris(*lists)), ()
+    lists = (*lists, database.stage_uris(lost))
+    return replace(segment, hidden=lists, rows=n_left, n_hidden=n_stored - n_left)

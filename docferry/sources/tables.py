@@ -4,9 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docferry.operators.collections import collection_filter
+from docferry.functions.columns import as_list
+from docferry.operators.collections import collection_filter, fetch_by_uri
+from docferry.operators.extraction import with_members
+from docferry.operators.versions import instant, newest_versions
 from docferry.plans.literals import small_table
-from docferry.sources.database import CHANGES, DOCUMENTS, SETTLED, STRICT_READ, Database
+from docferry.sources.database import (
+    BASE,
+    CHANGES,
+    DELETED,
+    DOCUMENTS,
+    SETTLED,
+    STRICT_READ,
+    Database,
+)
+from docferry.sources.history import horizon, read_history
+from docferry.sources.layout import Uris
 from docferry.sources.replica import Replica
 
 DOCUMENT_SCHEMA = "uri string, content string, collections array<string>"
@@ -38,19 +51,65 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
     return read_parquet(spark, table_path(folder, name), schema)
 
 
-def read_documents(spark: SparkSession, location: str, version: int | None = None) -> DataFrame:
-    """The documents at a location as they are now, or as an earlier commit of a database left them.
+def read_documents(
+    spark: SparkSession, location: str, version: int | None = None, as_of: str | None = None
+) -> DataFrame:
+    """The documents at a location: now, as an earlier commit left them, or at an instant.
 
     The location is a database or replica that this library wrote, a dump folder that holds
     `doc_store.parquet`, or a Parquet table of documents. `host` and `shard` are null if it does
-    not record them.
+    not record them. An instant that its history does not reach is refused.
+    """
+    return collection_scan(spark, location, None, as_of, version)
+
+
+def collection_scan(
+    spark: SparkSession,
+    location: str,
+    collection: str | None,
+    as_of: str | None = None,
+    version: int | None = None,
+) -> DataFrame:
+    """Every document of one collection, with its key, body and tags, in no particular order."""
+    database = Database(spark, location, version)
+    if as_of is None:
+        docs = _read(database, DOCUMENTS, STORE_SCHEMA, collection)
+    else:
+        docs = _versions_at(database, as_of).where(~F.col("deleted")).drop("deleted")
+        docs = with_members(docs, members) if (members := database.layout.members) else docs
+    return collection_filter(docs, collection)
+
+
+def fetch_documents(
+    spark: SparkSession, location: str, uris: Uris, version: int | None = None
+) -> DataFrame:
+    """The documents under a list of keys, or under the column `uri` of a table, each once.
+
+    In a database with buckets of keys, only the buckets of these keys are read.
     """
-    return _read(Database(spark, location, version), DOCUMENTS, STORE_SCHEMA)
+    uris = uris if isinstance(uris, DataFrame) else as_list(uris)
+    docs = _read(Database(spark, location, version), DOCUMENTS, STORE_SCHEMA, uris=uris)
+    return fetch_by_uri(docs, uris)
 
 
-def read_change_log(spark: SparkSession, location: str) -> DataFrame:
-    """The changes in a database, a dump folder's `doc_changes.parquet`, or a Parquet table."""
-    return _read(Database(spark, location), CHANGES, CHANGE_LOG_SCHEMA)
+def read_versions(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
+    """`read_documents`, and the deletes that are remembered, if any, as rows that are `deleted`."""
+    database = Database(spark, location)
+    return _with_deletes(database) if as_of is None else _versions_at(database, as_of)
+
+
+def read_change_log(spark: SparkSession, location: str, after: str | None = None) -> DataFrame:
+    """The changes in a database, a dump folder's `doc_changes.parquet`, or a Parquet table.
+
+    With `after`, only those since that instant, of which a database without a log has none.
+    """
+    database = Database(spark, location)
+    if database.layout.history:
+        return read_history(database, after=after) or _no_changes(spark)
+    if after is None:
+        return _read(database, CHANGES, CHANGE_LOG_SCHEMA)
+    log = _pending_log(database) if database.exists() else read_change_log(spark, location)
+    return log.where(F.col("ts") > instant(log, after))
 
 
 def read_store_and_log(
@@ -60,23 +119,12 @@ def read_store_and_log(
     collection: str | None = None,
     version: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The documents at a location and the changes since, which are none if it keeps no log.
+    """Documents and the changes since, which together tell a location's state now or at `as_of`.
 
-    This fails if they cannot tell the state at `as_of`. Stored documents outside `collection` may
-    be left out.
+    This fails if its history does not reach that instant. Stored documents outside `collection`
+    may be left out.
     """
-    database = Database(spark, location, version)
-    if as_of is not None and not _reaches_back(database, as_of):
-        raise LookupError(f"{location} keeps no history that tells its state at {as_of}")
-    no_changes = small_table(spark, [], CHANGE_LOG_SCHEMA).limit(0)
-    log = _read(database, CHANGES, CHANGE_LOG_SCHEMA) if _has_log(database) else no_changes
-    return _read(database, DOCUMENTS, STORE_SCHEMA, collection), log
-
-
-def collection_scan(spark: SparkSession, location: str, collection: str | None) -> DataFrame:
-    """Every document of one collection, with its key, body and tags, in no particular order."""
-    docs = _read(Database(spark, location), DOCUMENTS, STORE_SCHEMA, collection)
-    return collection_filter(docs, collection)
+    return _store_and_log(Database(spark, location, version), as_of, collection)
 
 
 def holds_documents(database: Database) -> bool:
@@ -90,17 +138,55 @@ def history_note(source: Database, target: Database, start: str | None) -> dict:
 
     Loads have no instants, so the note holds only until the next commit.
     """
-    earlier = _history_starts(source)
+    earlier = None if source.layout.history else _history_starts(source)
     starts = None if earlier is None else [*earlier, *filter(None, [start])]
     return {_HISTORY: {"version": target.version + 1, "starts": starts}}
 
 
+def _store_and_log(
+    database: Database, as_of: str | None, collection: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    if as_of is not None and not _reaches_back(database, as_of):
+        raise LookupError(f"{database.root.path} keeps no history that tells its state at {as_of}")
+    if as_of is not None and database.layout.history:
+        log = read_history(database, as_of) or _no_changes(database.spark)
+        return _read(database, BASE, STORE_SCHEMA, collection), log
+    return _read(database, DOCUMENTS, STORE_SCHEMA, collection), _pending_log(database)
+
+
+def _versions_at(database: Database, as_of: str) -> DataFrame:
+    store, log = _store_and_log(database, as_of)
+    # No document ever moves, so the newest state knows where every earlier one lay.
+    places = _with_deletes(database)
+    return newest_versions(store, log.where(F.col("ts") <= instant(log, as_of)), places)
+
+
+def _with_deletes(database: Database) -> DataFrame:
+    docs = _read(database, DOCUMENTS, STORE_SCHEMA)
+    if not database.segments(DELETED):
+        return docs
+    deletes = database.read(DELETED).withColumn("deleted", F.lit(True))
+    return docs.withColumn("deleted", F.lit(False)).unionByName(deletes, allowMissingColumns=True)
+
+
+def _pending_log(database: Database) -> DataFrame:
+    if not _has_log(database):
+        return _no_changes(database.spark)
+    return _read(database, CHANGES, CHANGE_LOG_SCHEMA)
+
+
+def _no_changes(spark: SparkSession) -> DataFrame:
+    return small_table(spark, [], CHANGE_LOG_SCHEMA).limit(0)
+
+
 def _has_log(database: Database) -> bool:
     return bool(database.segments(CHANGES) or _dumped(database, CHANGES))
 
 
 def _history_starts(database: Database) -> list[str] | None:
     """The instants that a snapshot must not precede; None if no snapshot can be told."""
+    if database.layout.history:
+        return as_list(horizon(database))
     note = database.notes.get(_HISTORY)
     if note is None:
         return [] if _has_log(database) else None
@@ -115,11 +201,13 @@ def _reaches_back(database: Database, as_of: str) -> bool:
     return database.spark.range(1).select(wanted >= F.array_max(F.array(*limits))).first()[0]
 
 
-def _read(database: Database, table: str, schema: str, tag: str | None = None) -> DataFrame:
+def _read(
+    database: Database, table: str, schema: str, tag: str | None = None, uris: Uris | None = None
+) -> DataFrame:
     fields = StructType.fromDDL(schema)
     if database.exists():
         is_replica = table == DOCUMENTS and database.segments(SETTLED)
-        rows = Replica(database).living() if is_replica else database.read(table, tag)
+        rows = Replica(database).living() if is_replica else database.read(table, tag, uris)
         lacking = (field for field in fields if field.name not in rows.columns)
         return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
     if dump := _dumped(database, table):

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from docferry.functions.parsing import is_json
 from docferry.plans.latest import latest_per_key
 from docferry.sources.database import Database
-from docferry.sources.sinks import stage_json
-from docferry.streaming.increments import append_segment, commit_increments
+from docferry.sources.load import Load
+from docferry.sources.sinks import checked_json
+from docferry.streaming.increments import commit_increments
 
 HOURS = "hours"
 MAX_HOUR_SEGMENTS = 64
@@ -21,8 +22,9 @@ def save_json_stream(feed: DataFrame, target: str, every: str | None = None) ->
     """
 
     def append(database: Database, rows: DataFrame) -> None:
-        for table, segment in stage_json(database, rows, "payload", F.col("source")).items():
-            append_segment(database, table, segment)
+        load = Load(database, "stream")
+        load.add_checked(checked_json(rows, "payload", F.col("source")))
+        load.finish()
 
     return commit_increments(feed, target, append, every)
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from docferry.plans.scratch import scratch_scope
-from docferry.sources.database import STRICT_READ, Database, Segment
+from docferry.sources.database import DOCUMENTS, STRICT_READ, Database
+from docferry.sources.load import Load
 from docferry.streaming.state import disk_backed_state
 
 MAX_SEGMENTS = 128
@@ -57,15 +58,6 @@ def commit_increments(
     )
 
 
-def append_segment(database: Database, table: str, segment: Segment) -> None:
-    """Append to a table, and merge the smaller half of its segments once there are too many."""
-    database.append(table, segment)
-    if len(database.segments(table)) > MAX_SEGMENTS:
-        by_size = sorted(database.segments(table), key=database.size)
-        small, large = by_size[: -(MAX_SEGMENTS // 2)], by_size[-(MAX_SEGMENTS // 2) :]
-        database.replace(table, *large, database.stage(database.scan(*small)))
-
-
 def append_once(
     stream: DataFrame, key: str, target: str, table: str, every: str | None = None
 ) -> StreamingQuery:
@@ -76,7 +68,13 @@ def append_once(
     """
 
     def append(database: Database, rows: DataFrame) -> None:
-        append_segment(database, table, database.stage(rows))
+        if table == DOCUMENTS:
+            load = Load(database, "stream")
+            load.add(rows)
+            load.finish()
+        else:
+            database.append(table, database.stage(rows))
+            database.merge_small(table, MAX_SEGMENTS)
 
     with disk_backed_state(stream.sparkSession, resident=every is not None):
         return commit_increments(stream.dropDuplicates([key]), target, append, every)

@@ -93,6 +93,7 @@ def write_awkward_tables(folder: Path) -> None:
     }
     for name in ("region", "nation", "supplier", "part", "orders"):
         tables[name] = [{"id": n, "text": text} for n, text in enumerate(TEXTS)]
+    _add_sales_columns(rng, tables)
     for name, rows in tables.items():
         table = pa.Table.from_pylist(rows)
         table = table.cast(pa.schema([_narrowed(field) for field in table.schema]))
@@ -100,6 +101,22 @@ def write_awkward_tables(folder: Path) -> None:
         pq.write_table(kept, folder / f"{name}.parquet", row_group_size=1_000)
 
 
+def _add_sales_columns(rng: random.Random, tables: dict[str, list[dict]]) -> None:
+    prices = [None, -0.001, 1.005, -2.675, 0.1 + 0.2, 1e15 + 0.5, 1e16, float("nan"), float("inf")]
+    for row in tables["nation"]:
+        row.update(n_nationkey=row["id"], n_name=row["text"])
+    for row in tables["customer"]:
+        row.update(c_name=rng.choice(TEXTS), c_nationkey=rng.choice([None, 99, *range(8)]))
+    for row, customer in zip(tables["orders"], [None, 99, 1, 1, 2, 3, 4, 5]):
+        placed = rng.choice([None, _time(rng), _time(rng)])
+        row.update(o_orderkey=row["id"], o_custkey=customer, o_orderdate=placed)
+        row.update(o_totalprice=prices[row["id"]])
+    tables["lineitem"] += [{"l_orderkey": rng.choice([2, 3, 4, 77])} for _ in range(30)]
+    for row in tables["lineitem"]:
+        row.update(l_linenumber=rng.choice([None, 2, 10]), l_partkey=rng.choice([None, -1, 5]))
+        row.update(l_extendedprice=rng.choice(prices))
+
+
 def _narrowed(field: pa.Field) -> pa.Field:
     if pa.types.is_decimal(field.type):
         return field.with_type(pa.decimal128(12, 2))

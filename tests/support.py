@@ -2,8 +2,9 @@
 
 import json
 import math
+import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -119,3 +120,27 @@ def is_strict_json(text: str | None) -> bool:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the file scans of all of an action's jobs gave, after what they could skip."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    listeners = spark._jsc.sc().listenerBus()
+
+    def newest() -> int:
+        listeners.waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    def items(sequence) -> list:
+        return [sequence.apply(n) for n in range(sequence.size())]
+
+    first, total = newest() + 1, 0
+    action()
+    for execution in range(first, newest() + 1):
+        values = store.executionMetrics(execution).mkString("|", "|", "|")
+        scans = (n for n in items(store.planGraph(execution).allNodes()) if "Scan" in n.name())
+        metrics = (metric for scan in scans for metric in items(scan.metrics()))
+        for number in {m.accumulatorId() for m in metrics if m.name() == "number of output rows"}:
+            if found := re.search(rf"\|{number} -> ([\d,]+)\|", values):
+                total += int(found[1].replace(",", ""))
+    return total

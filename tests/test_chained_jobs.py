@@ -1,5 +1,7 @@
 """Jobs that run one after another on the same database."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,12 +70,15 @@ def test_placement_columns_and_rejects_survive_a_chain_of_jobs(spark, dump, tmp_
     for database in (target, applied):
         docs = read_documents(spark, database)
         hosts = by_key(docs, "uri", "host")
-        assert (hosts["/0"], hosts["/2"], hosts["/3"], hosts["/new"]) == ("h0", "h0", "h1", None)
+        assert (hosts["/0"], hosts["/2"], hosts["/3"]) == ("h0", "h0", "h1")
+        assert hosts == by_key(read_documents(spark, target), "uri", "host")
+        assert set(hosts.values()) == {"h0", "h1"}
         assert by_key(docs, "uri", "content")["/2"] == "[]"
         assert tuples(docs.where("name = 'x'"), "uri") == [("7",)]
         assert "PartitionFilters: [isnotnull(name" in plan_of(docs.where("name = 'x'"))
         balance = shard_balance(docs, 10).where("collection = 'all'")
-        assert by_key(balance, "host", "n_docs") == {"h0": 5, "h1": 4, None: 2}
+        newcomers = Counter([hosts["/new"], hosts["/newer"]])
+        assert by_key(balance, "host", "n_docs") == Counter(h0=5, h1=4) + newcomers
         reasons = tuples(Database(spark, database).read(REJECTS), "reason")
         assert reasons == [("bad_body",), ("no_key",), ("no_key",)]
         assert count(spark, database) == 11
@@ -142,7 +147,7 @@ def test_lists_of_replaced_documents_are_merged_and_in_the_end_applied(spark, ta
     assert n_lists == [1, 2, 1, 0]
 
 
-def test_a_collection_read_skips_the_folders_of_other_collections(spark, target):
+def test_a_collection_read_pushes_its_signature_down(spark, target):
     many = [f"t{n}" for n in range(40)]
     tags = [["a"], ["b"], ["b", "a", "a"], ["c", None], None, [*many, "a"], ["é/=%"]]
     rows = [(str(n), "{}", tag_set, "h", "s") for n, tag_set in enumerate(tags)]
@@ -150,7 +155,7 @@ def test_a_collection_read_skips_the_folders_of_other_collections(spark, target)
 
     found = collection_scan(spark, target, "a")
     assert found.columns == ["uri", "content", "collections", "host", "shard"]
-    assert "PartitionFilters: [(Contains(tag_set" in plan_of(found)
+    assert "PushedFilters: [IsNotNull(tag_signature.bit_" in plan_of(found)
     assert tuples(found, "uri") == [("0",), ("2",), ("5",)]
     assert Database(spark, target).read(DOCUMENTS, "a").count() == 3
     assert tuples(collection_scan(spark, target, "é/=%"), "uri") == [("6",)]

@@ -119,3 +119,30 @@ def test_a_nested_load_is_transformed_in_place(spark, run, tmp_path, target):
     run("load-view", "--source", people, *into, "--typed", "--by-collection")
     assert collection_scan(spark, target, "people").first().content == '{"id":1,"name":"a"}'
     assert "|     1|" in run("count", "--database", target, *into[2:], "--version", 1)
+
+
+def test_declared_jobs_run_from_one_settings_file(spark, run, sample_dir, tmp_path, target):
+    settings, rules = tmp_path / "jobs.toml", tmp_path / "rules.toml"
+    rules.write_text('name = "number"')
+    settings.write_text(
+        f"""
+        target = "{target}"
+        database = "{target}"
+
+        [migrate-mapping]
+        source = "{sample_dir}"
+        mapping = {{ table = "region", uri = "/r/{{}}", members = {{ name = "r_name" }} }}
+
+        [[load-sources.loads]]
+        name = "departments"
+        kind = "view"
+        source = "{sample_dir}/departments.parquet"
+        """
+    )
+    assert json.loads(run("migrate-mapping", "--settings", settings))["written"] == 5
+    assert "|departments|" in run("load-sources", "--settings", settings)
+    assert "|    45|" in run("ledger", "--settings", settings)
+    assert '{"name":' in run("fetch", "--settings", settings, "--uris", "/r/1", "absent")
+    counts, table = run("validate", "--settings", settings, "--rules", rules).split("\n", 1)
+    assert json.loads(counts) == {"checked": 45, "conforming": 0, "failing": 45}
+    assert "wrong_kind" in table

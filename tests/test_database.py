@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docferry.sources.database import DOCUMENTS, Database
-from docferry.sources.sinks import stage_json
+from docferry.sources.load import Load
 from docferry.sources.tables import DOCUMENT_SCHEMA, read_documents, read_store_and_log
 from tests.support import documents, settings, tuples, write_parquet
 
@@ -32,7 +32,7 @@ def test_nothing_shows_before_the_commit(spark, target):
 
 
 def test_a_first_load_that_never_committed_cannot_be_read(spark, target):
-    stage_json(Database(spark, target), documents(spark, {"a": 1}), "content", "feed")
+    Load(Database(spark, target)).add(documents(spark, {"a": 1}))
     with pytest.raises(LookupError, match="no table"):
         read_documents(spark, target)
 

@@ -9,12 +9,16 @@ from docferry.queries import (
     collections_sql,
     credit,
     credit_sql,
+    databases,
+    databases_sql,
     documents,
     documents_sql,
     links,
     links_sql,
     loads,
     loads_sql,
+    migrations,
+    migrations_sql,
     versions,
     versions_sql,
 )
@@ -24,9 +28,11 @@ MODULES = [
     (batches, batches_sql),
     (collections, collections_sql),
     (credit, credit_sql),
+    (databases, databases_sql),
     (documents, documents_sql),
     (links, links_sql),
     (loads, loads_sql),
+    (migrations, migrations_sql),
     (versions, versions_sql),
 ]
 

@@ -1,11 +1,18 @@
 import json
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from docferry.jobs.merging import merge_into_documents
 from docferry.operators.rewriting import transform_documents
 from docferry.queries import documents as queries
-from tests.support import by_key, documents, is_strict_json, read_rows
+from docferry.queries import migrations
+from docferry.sources.ledger import read_quarantine
+from docferry.sources.sinks import Sink
+from docferry.sources.tables import read_documents
+from tests.support import by_key, documents, frame, is_strict_json, read_rows, tuples
 
 
 def exact(text: str):
@@ -68,3 +75,53 @@ def test_edits_apply_in_order(spark):
         "all": {"b": None, "d": 3, "v": {"k": [1]}},
         "none": {"b": 2, "v": {"k": [1]}},
     }
+
+
+def test_results_are_merged_in_place_and_strays_are_quarantined_once(spark, target):
+    bodies = {
+        "old": '{"a":1.50, "e\\u0078t" : {"r":0,"R":1e400},"z":null}',
+        "bare": "{ }",
+        "flat": '{"ext":[1]}',
+        "array": "[]",
+        "unasked": "{ }",
+    }
+    Sink(target, keep=["note"]).write(documents(spark, bodies).withColumn("note", F.lit("kept")))
+    rows = [(uri, 1) for uri in ("old", "bare", "flat", "array", "absent", None)] + [("bare", 2)]
+    results = frame(spark, rows, "doc string, content int")
+    for _ in range(2):
+        assert merge_into_documents(results, target, "ext.r") == (3, 3)
+        assert by_key(read_documents(spark, target), "uri", "content") == bodies | {
+            "old": '{"a":1.50,"ext":{"r":{"content":1},"R":1e400},"z":null}',
+            "bare": '{"ext":{"r":{"content":2}}}',
+            "flat": '{"ext":{"r":{"content":1}}}',
+        }
+    assert tuples(read_documents(spark, target), "collections", "note") == [(["all"], "kept")] * 5
+    assert tuples(read_quarantine(spark, target), "reason", "record") == [
+        ("no_document", '{"doc":"absent","content":1}'),
+        ("no_key", '{"doc":null,"content":1}'),
+        ("not_object", '{"doc":"array","content":1}'),
+    ]
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_merged_deliveries_equal_editing_each_body_by_hand(spark, request, tables):
+    def n_values(value) -> int:
+        inner = list(value.values()) if isinstance(value, dict) else value
+        return 1 + (sum(map(n_values, inner)) if isinstance(inner, list) else 0)
+
+    data_dir, shipped = request.getfixturevalue(tables), defaultdict(list)
+    for row in read_rows(data_dir, "deliveries"):
+        shipped[row["vendor_uri"]].append(row["shipped_at"] and row["shipped_at"].date())
+    store = {row["uri"]: row["content"] for row in read_rows(data_dir, "doc_store")}
+    found = migrations.merge_results_into_documents(spark, data_dir).collect()
+    assert sorted(row.uri for row in found) == sorted(store)
+    for row in found:
+        days, text = shipped[row.uri], store[row.uri]
+        if not (days and is_strict_json(text) and isinstance(body := exact(text), dict)):
+            assert row[1:] == (False, text, None, None, None)
+            continue
+        last = max(filter(None, days), default=None)
+        result = {"deliveries": {"count": len(days), "last": last and str(last)}}
+        body["ext"] = body["ext"] | result if isinstance(body.get("ext"), dict) else result
+        assert exact(row.content) == body and row.merged
+        assert row[3:] == (len(days), last, n_values(body))

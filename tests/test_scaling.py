@@ -6,10 +6,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from docferry.operators.loading import key_problem, upsert_by_uri
+from docferry.operators.loading import key_problem, reject_records, upsert_by_uri
 from docferry.queries import batches, collections, estimates, versions
 from docferry.sources.database import Database
-from docferry.sources.sinks import reject_records, save_json
+from docferry.sources.sinks import save_json
 from docferry.sources.tables import read_documents, read_table
 from tests.support import by_key, documents, plan_of, settings
 
