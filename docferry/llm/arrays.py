@@ -153,6 +153,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def hash_strings(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each of many short strings."""
+    data, bounds = utf8(texts)
+    places = np.arange(1, len(data) + 1) - bounds[owners(bounds)]
+    sums = np.cumsum(scramble((places << 8 | data).view(np.uint64)))
+    return np.diff(np.append(np.uint64(0), sums)[bounds])
+
+
 def random_words(count: int, seed: int) -> np.ndarray:
     """Fixed pseudo-random 64-bit words, the same under every version of numpy."""
     origin = scramble(np.array([seed], np.int64).view(np.uint64))

@@ -13,6 +13,9 @@ import numpy as np
 _MAX_SCORE = 30.0
 _TRAINING_STEPS = 120
 
+# How a step changes after a rest, after one in the same direction, and after a turn.
+_STEP_FACTORS = np.array([1.0, 1.2, 0.5])
+
 
 def marginals(scores: np.ndarray, bounds: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The probability of label 1 at every position, by the forward-backward algorithm."""
@@ -22,19 +25,26 @@ def marginals(scores: np.ndarray, bounds: np.ndarray, transitions: np.ndarray) -
 
 
 def gradients(
-    scores: np.ndarray, bounds: np.ndarray, transitions: np.ndarray, labels: np.ndarray
+    scores: np.ndarray,
+    bounds: np.ndarray,
+    transitions: np.ndarray,
+    labels: np.ndarray,
+    counts: np.ndarray | float = 1.0,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient of the labels' log likelihood with respect to the scores and the transitions."""
+    """The gradient of the labels' log likelihood with respect to the scores and the transitions.
+
+    A label may be a probability, and each position's share is weighed by its `counts`.
+    """
     odds, forward, backward = _forward_backward(scores, bounds, transitions)
-    steps = np.flatnonzero(~_firsts(bounds))
-    ones = np.ones(len(steps))
-    before = np.stack([ones, (odds * forward)[steps - 1]])
-    after = np.stack([ones, (odds * backward)[steps]])
-    joint = before[:, None] * np.exp(transitions)[..., None] * after[None]
-    expected = (joint / joint.sum(axis=(0, 1))).sum(axis=2)
-    observed = np.bincount(2 * labels[steps - 1] + labels[steps], minlength=4).reshape(2, 2)
+    (stay, enter), (leave, remain) = weights = np.exp(transitions)
+    before, after = (odds * forward)[:-1], (odds * backward)[1:]
+    steps = (~_firsts(bounds) * counts)[1:]
+    share = steps / (stay + enter * after + before * (leave + remain * after))
+    expected = weights * [[row.sum(), (row * after).sum()] for row in (share, share * before)]
+    sides = 1.0 - labels, labels
+    observed = [[(steps * a[:-1] * b[1:]).sum() for b in sides] for a in sides]
     odds = odds * forward * backward
-    return labels - odds / (1 + odds), observed - expected
+    return (labels - odds / (1 + odds)) * counts, observed - expected
 
 
 def fit(
@@ -58,19 +68,30 @@ def fit(
         by_score, by_transition = gradients(score(weights), bounds, transitions, labels)
         return np.append(pull_back(by_score), by_transition) - penalties * point
 
-    point = _ascend(slope, len(penalties))
+    point = ascend(slope, np.zeros(len(penalties)))
     return point[:-4], point[-4:].reshape(2, 2)
 
 
-def _ascend(slope: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """The top of a concave function, by resilient steps that also suit rare features."""
-    point, previous, steps = np.zeros(size), np.zeros(size), np.full(size, 0.1)
-    for _ in range(_TRAINING_STEPS):
-        direction = np.sign(slope(point))
+def ascend(
+    slope: Callable[[np.ndarray], np.ndarray],
+    point: np.ndarray,
+    n_steps: int = _TRAINING_STEPS,
+    sparsity: np.ndarray | float = 0.0,
+) -> np.ndarray:
+    """The top of a function, by resilient steps from a point that also suit rare features.
+
+    `sparsity` is an L1 penalty, under which a coordinate stops at zero and leaves it only for gain.
+    """
+    previous, steps = np.zeros(len(point), np.int8), np.full(len(point), 0.1)
+    for _ in range(n_steps):
+        gain = slope(point)
+        gain -= np.where(point == 0, np.clip(gain, -sparsity, sparsity), sparsity * np.sign(point))
+        direction = np.sign(gain).astype(np.int8)
         agreement = direction * previous
-        steps = np.minimum(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1.0), 1.0)
-        previous = np.where(agreement < 0, 0.0, direction)
-        point += previous * steps
+        steps = np.minimum(steps * _STEP_FACTORS[agreement], 1.0)
+        previous = direction * (agreement >= 0)
+        moved = point + previous * steps
+        point = moved * ((moved * point >= 0) | (sparsity == 0))
     return point
 
 

@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docferry.llm import crf
 from docferry.llm.arrays import (
@@ -20,7 +19,6 @@ from docferry.llm.arrays import (
     map_texts,
     owners,
     run_sums,
-    slices,
     split_words,
     struct,
     utf8,
@@ -40,6 +38,7 @@ _CHARACTER_KINDS = (
     b"!?",
     b"#$%&*+/<=>@[\\]^_`{|}~",
 )
+_N_FEATURES = len(_CHARACTER_KINDS) + 7
 _SENTENCE_ENDS = list(b".!?\"')")
 _CLEARLY_GOOD = 0.5
 _RESULT = "score double, good_share double, n_lines bigint, bad_lines array<bigint>"
@@ -91,29 +90,21 @@ class QualityModel(NamedTuple):
 
 @scratch_scope()
 def fit_quality(
-    docs: DataFrame,
-    labels: DataFrame,
-    label: str = "quality",
-    docs_per_class: int = 2_000,
-    excerpt_chars: int = 8_000,
+    docs: DataFrame, labels: DataFrame, label: str = "quality", docs_per_class: int = 2_000
 ) -> QualityModel:
-    """Fit on a bounded sample of the documents that `labels` marks 1 for good or 0 for bad.
+    """Fit on at most `docs_per_class` good (1) and as many bad (0) documents of `labels`.
 
-    The fit collects at most `docs_per_class` texts of each class, and of a longer text a random
-    excerpt of `excerpt_chars`. A line takes its document's label, except that a line of a bad
-    document is good if on its own it looks so, as boilerplate does. Without labels, every text that
-    has a line scores 0.5.
+    That is the only bound. The executors describe every line of those texts, and only the features
+    are collected. A line takes its document's label, except that a line of a bad document is good
+    if on its own it looks so, as boilerplate does. Without labels, a text with a line scores 0.5.
     """
-    slack = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
-    excerpt = F.substring("text", F.pmod("lot", slack + 1).cast("int") + 1, excerpt_chars)
-    sample = labelled_sample(docs, labels, label, docs_per_class)
-    sample = sample.select(F.make_valid_utf8(excerpt).alias("text"), "label", "lot")
-    sample = sample.orderBy("lot").limit(2 * docs_per_class).toArrow()
+    described = map_texts("text", _line_features, "features array<double>, lengths array<bigint>")
+    sample = with_fields(labelled_sample(docs, labels, label, docs_per_class), described)
+    sample = sample.drop("text").toArrow().sort_by("lot")
     is_good = sample["label"].to_numpy().astype(bool)
-    texts = sample["text"].combine_chunks()
-    parts = [describe_lines(part) for part in slices(texts)] or [describe_lines(texts)]
-    columns = (np.concatenate(column) for column in list(zip(*parts, strict=True))[:-1])
-    lines = Lines(*columns, bounds_of(np.concatenate([np.diff(part.bounds) for part in parts])))
+    features, lengths = (pc.list_flatten(sample[name]).to_numpy() for name in Lines._fields[:2])
+    bounds = bounds_of(pc.list_value_length(sample["lengths"]).to_numpy())
+    lines = Lines(features.reshape(-1, _N_FEATURES), lengths, np.arange(len(lengths)), bounds)
 
     features, inherited = lines.in_context(), is_good[owners(lines.bounds)]
     own = features[:, : 1 + lines.features.shape[1]]
@@ -134,7 +125,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, `good_share`, `n_lines` and the numbers of the `bad_lines` to every row.
 
     Only the text is looked at, all of it. A null, empty or blank text has no lines and scores 0.
-    Nothing is shuffled.
+    Nothing is shuffled, and a task's memory follows its longest text.
     """
     return with_fields(docs, map_texts("text", model.assess, _RESULT))
 
@@ -171,3 +162,9 @@ def describe_lines(texts: pa.Array) -> Lines:
         ]
     )
     return Lines(features, lengths, numbers[is_filled], bounds_of(is_filled)[all_bounds])
+
+
+def _line_features(texts: pa.Array) -> pa.Array:
+    lines = describe_lines(texts)
+    features = lists(lines.bounds * _N_FEATURES, lines.features.ravel())
+    return struct(features=features, lengths=lists(lines.bounds, lines.lengths))

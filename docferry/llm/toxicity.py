@@ -1,31 +1,34 @@
 """Toxic spans from a conditional random field over tokens.
 
-`fit_tagger` learns from labelled tokens. Where only whole documents are labelled,
-`label_tokens` first finds the words that explain those labels, and `calibrated` learns how many
-of them a clean text may hold in passing. A token is a run of letters and digits, and is compared
-in lower case.
+A token is a run of letters and digits, in lower case. Its score is the sum of the weights of its
+hashed features: the word, its leading and trailing character n-grams, and the two words beside it.
+
+`fit_tagger` learns from labelled tokens. `fit_toxicity` has labels only for whole documents, and
+takes those of the tokens to be hidden: a toxic token never lies in a clean document, while any
+other lies in a toxic one as often as tokens in general do. The field is fitted to the tags that
+this evidence leads it to expect, over whole texts of both classes.
 """
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.llm import crf
 from docferry.llm.arrays import (
+    GOLDEN,
     Words,
-    bound_batches,
     bounds_of,
+    hash_strings,
     lists,
     map_texts,
     owners,
+    scramble,
     slices,
     strings,
     struct,
@@ -34,23 +37,32 @@ from docferry.llm.arrays import (
 )
 from docferry.llm.labels import labelled_sample
 from docferry.llm.logistic import logistic_regression, sigmoid
-from docferry.plans.scratch import materialize, scratch_scope
+from docferry.plans.scratch import scratch_scope
+
+LEADING_CHARS = (3, 4, 5, 6, 7)
+TRAILING_CHARS = (4,)
+PASSAGE_TOKENS = 200
+"""A text is as toxic as its worst passage of this length."""
 
-STEM_CHARS = 6
-FAMILY_STEM_CHARS = (4, 5, 6, 7)
-WINDOW_TOKENS = 24
-WINDOWS_PER_WORD = 40
-MAX_CANDIDATES = 50_000
-CANDIDATES_PER_DOC = 32
+# The L1 penalty of all features, and the L2 penalties of a token's own features, of its
+# neighbours' and of the transitions.
+_SPARSITY = 1.0
+_OWN_PENALTY = 0.02
+_NEIGHBOUR_PENALTY = 2.0
+_TRANSITION_PENALTY = 10.0
 
-# What a toxic document is still worth each time a word explains it, what a clean document that
-# holds the word costs, and how much a word must explain to count as offending.
-_DECAY = 0.5
-_CLEAN_COST = 2.0
-_MIN_GAIN = 1.6
+# Clean tokens count this often, so a word must lean clearly towards toxic texts to be blamed.
+_CLEAN_WEIGHT = 2.0
 
-# A word this much rarer than the commonest one with its stem is taken to share it by accident.
-_ACCIDENT = 0.1
+# The fit starts from a high bias, at which every word still has a gradient.
+_FIRST_BIAS = -2.0
+_UNCHAINED_STEPS = 60
+_CHAINED_STEPS = 12
+
+_CERTAIN = 60.0
+_SUREST = 0.999
+_REPEAT_TOKENS = 4
+_PART_TOKENS = 1 << 18
 
 # Latin-1, general and CJK punctuation in UTF-8: first byte, range of the second, and length.
 _PUNCTUATION = ((0xC2, 0x80, 0xBF, 2), (0xE2, 0x80, 0x81, 3), (0xE3, 0x80, 0x80, 3))
@@ -65,34 +77,31 @@ class Tokens(NamedTuple):
 
 
 class ToxicityTagger(NamedTuple):
-    words: pa.Array
-    stems: pa.Array
+    features: np.ndarray
     weights: np.ndarray
-    """One for each word, one for each stem, a zero for anything unknown, and the bias."""
+    """The hashes of the features in ascending order, and their weights. Any other weighs 0."""
 
+    bias: float
     transitions: np.ndarray
-    calibration: tuple[float, float, float] = (np.inf, 0.0, 0.0)
-    """The log odds that a text with spans is toxic: an intercept, and slopes for `_evidence`."""
+    calibration: tuple[float, float] = (np.inf, 0.0)
+    """The intercept and slope of the log odds that a text with spans is toxic, by `_severity`."""
 
-    def features(self, tokens: pa.Array) -> np.ndarray:
-        """For each token, where the weights of its word and of its stem are."""
-        n_words, unknown = len(self.words), len(self.words) + len(self.stems)
-        word = pc.index_in(tokens, self.words).fill_null(unknown)
-        stem = pc.index_in(_stems(tokens), self.stems).fill_null(len(self.stems))
-        return np.stack([word.to_numpy(), stem.to_numpy() + n_words])
+    def weights_of(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.features, hashes)
+        return np.append(self.weights, 0)[at] * (np.append(self.features, 0)[at] == hashes)
 
     def marginals(self, words: Words) -> np.ndarray:
         """For each token, the probability that it is toxic."""
-        scores = self.weights[self.features(words.distinct)].sum(axis=0) + self.weights[-1]
-        return crf.marginals(scores[words.codes], words.bounds, self.transitions)
+        scores = _scores(_by_role(self.weights_of(feature_hashes(words.distinct))), words)
+        return crf.marginals(scores + self.bias, words.bounds, self.transitions)
 
     def assess(self, texts: pa.Array) -> pa.Array:
         tokens = tokenize(texts)
         words, text = tokens.words, owners(tokens.words.bounds)
-        toxic, peaks = self.marginals(words), np.zeros(len(texts))
-        np.maximum.at(peaks, text, toxic)
-        intercept, *slopes = self.calibration
-        score = peaks * sigmoid(intercept + np.dot(slopes, _evidence(toxic, words.bounds)))
+        toxic = self.marginals(words)
+        intercept, slope = self.calibration
+        score = sigmoid(intercept + slope * _severity(toxic, words.bounds))
+        score *= _maxima(toxic, words.bounds)
 
         hits = np.flatnonzero(toxic >= 0.5)
         opens = (np.diff(hits, prepend=-2) > 1) | (np.diff(text[hits], prepend=-1) > 0)
@@ -114,25 +123,25 @@ class ToxicityTagger(NamedTuple):
 
 @scratch_scope()
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", docs_per_class: int = 50_000
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", docs_per_class: int = 3_000
 ) -> ToxicityTagger:
     """Fit on at most `docs_per_class` toxic (1) and as many clean (0) documents of `labels`.
 
-    Null labels are ignored, and an id with both labels is toxic. With no toxic document to learn
-    from, every text scores all but 0.
+    That is the only bound: the texts are collected and learned from whole. Null labels are ignored,
+    and an id with both is toxic. Without tokens of both classes, every text scores all but 0.
     """
     sample = labelled_sample(docs, labels, label, docs_per_class)
-    sample = materialize(sample.select(F.make_valid_utf8("text").alias("text"), "label"))
-    return calibrated(fit_tagger(label_tokens(sample)), sample)
+    sample = sample.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by("lot")
+    return fit_texts(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(bool))
 
 
 def score_toxicity(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
     """Add `score` and the offending `spans` to every row.
 
     A span is a run of tokens with marginals of at least 0.5, from `start` up to `end` in code
-    points. The score is the highest marginal in the whole text, times the chance that a text of its
-    length with that many toxic tokens is toxic. So length lowers it only as far as clean training
-    texts had spans too. A text without tokens, null included, scores 0. Nothing is shuffled.
+    points. The score is the highest marginal in the whole text, times the chance that a text with
+    so bad a passage is toxic. No amount of clean text lowers it. A text without tokens, null
+    included, scores 0. Nothing is shuffled, and a task's memory follows its longest text.
     """
     return with_fields(docs, map_texts("text", tagger.assess, _RESULT))
 
@@ -143,114 +152,61 @@ def drop_toxic(docs: DataFrame, tagger: ToxicityTagger, threshold: float = 0.5)
     return docs.where(score < threshold)
 
 
-def fit_tagger(sequences: DataFrame, max_sequences: int = 20_000) -> ToxicityTagger:
-    """Fit on at most `max_sequences` short rows of `tokens` and their boolean `tags`.
+def fit_texts(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityTagger:
+    """Fit on whole texts and their labels, with the labels of their tokens hidden.
 
-    Without any toxic token, the tagger finds nothing.
+    A passage that the sample repeats counts once in all, so the harmless words of a much-copied
+    toxic text are not blamed for its label.
     """
-    tokens, tags = F.col("tokens"), F.col("tags")
-    has_gaps = F.exists(tokens, F.isnull) | F.exists(tags, F.isnull)
-    whole = ~has_gaps & (F.size(tokens) == F.size(tags))
-    drawn = sequences.where(whole).select(tokens, tags).orderBy(F.xxhash64(tokens, tags))
-    sample = drawn.limit(max_sequences).toArrow().combine_chunks()
-    spelled = pc.list_flatten(sample["tokens"]).combine_chunks().cast(pa.large_string())
-    spelled = pc.utf8_lower(spelled)
-    labels = pc.list_flatten(sample["tags"]).to_numpy().astype(bool)
-    bounds = bounds_of(pc.list_value_length(sample["tokens"]).to_numpy())
-
-    words, stems = spelled.unique(), _stems(spelled).unique()
-    size = len(words) + len(stems) + 2
-    tagger = ToxicityTagger(words, stems, np.append(np.zeros(size - 1), -np.inf), np.zeros((2, 2)))
-    if not labels.any():
-        return tagger
-    features = tagger.features(spelled)
-
-    def pull_back(slopes: np.ndarray) -> np.ndarray:
-        by_feature = sum(np.bincount(row, slopes, size - 1) for row in features)
-        return np.append(by_feature, slopes.sum())
-
-    # A stem is penalised more than a word, so that on its own it hints and does not convict.
-    penalties = np.repeat([0.02, 0.1, 1.0, 0.001], [len(words), len(stems), 1, 1])
-    weights, transitions = crf.fit(
-        lambda w: w[features].sum(axis=0) + w[-1], pull_back, penalties, bounds, labels
+    words = _joined([tokenize(part).words for part in slices(texts)] or [tokenize(texts).words])
+    in_toxic, counts = is_toxic[owners(words.bounds)], _originality(words)
+    if in_toxic.all() or not in_toxic.any():
+        return _finds_nothing()
+    by_chance = counts[in_toxic].sum() / counts.sum()
+    counts[~in_toxic] *= _CLEAN_WEIGHT
+    tagger = _fit(words, in_toxic, counts, -np.log(by_chance))
+
+    severity = np.concatenate(
+        [_severity(tagger.marginals(_compact(part)), part.bounds) for _, part in _parts(words)]
     )
-    return tagger._replace(weights=weights, transitions=transitions)
-
-
-def calibrated(tagger: ToxicityTagger, sample: DataFrame) -> ToxicityTagger:
-    """Learn, from a bounded sample of `text` and boolean `label`, which texts with spans are toxic.
-
-    If no text of the sample has a span, the tagger stays as it is.
-    """
-
-    def measure(texts: pa.Array) -> pa.Array:
-        words = tokenize(texts).words
-        hits, length = _evidence(tagger.marginals(words), words.bounds)
-        return struct(hits=hits, length=length)
-
-    measured = with_fields(sample, map_texts("text", measure, "hits double, length double"))
-    flagged = measured.where(F.col("hits") > 0).select("hits", "length", "label").collect()
-    if not flagged:
+    if not (has_spans := severity > 0).any():
         return tagger
-    evidence, is_toxic = np.hsplit(np.array(sorted(flagged), float), [2])
-    # Once centred, the evidence gets no weight from a sample in which all such texts are toxic.
-    centre = evidence.mean(axis=0)
-    features = np.column_stack([np.ones(len(evidence)), evidence - centre])
-    intercept, *slopes = logistic_regression(features, is_toxic.ravel())
-    return tagger._replace(calibration=(intercept - centre @ slopes, *slopes))
+    # Once centred, the severity gets no weight from a sample in which all such texts are toxic.
+    centre = severity[has_spans].mean()
+    evidence = np.column_stack([np.ones(len(severity)), severity - centre])
+    intercept, slope = logistic_regression(evidence[has_spans], is_toxic[has_spans])
+    slope = max(slope, 0.0)
+    return tagger._replace(calibration=(intercept - centre * slope, slope))
 
 
-def label_tokens(sample: DataFrame) -> DataFrame:
-    """From a bounded sample of `text` and boolean `label`, windows of `tokens` with their `tags`.
+def fit_tagger(sequences: DataFrame, n_sequences: int = 20_000) -> ToxicityTagger:
+    """Fit on at most `n_sequences` whole rows of `tokens` and their boolean `tags`.
 
-    Words are counted by class. Those found almost only in toxic texts are candidates, and so are
-    families of words that share a stem, which vouch for their rare forms. `explaining_words` picks
-    among them. A few windows around each chosen word are returned. The sample is read three times.
+    Rows with nulls or lists of unequal length are ignored. Without any toxic token, the tagger
+    finds nothing.
     """
-    words, families, clean_counts = _candidates(sample)
-    toxic_texts = sample.where("label")
-    held = map_texts("text", partial(_strongest_candidates, words), "array<int>")
-    documents = [families[row[0]].tolist() for row in toxic_texts.select(held).collect()]
-    # A family costs what one of its words does; stray hits in clean texts are left to calibration.
-    costs = np.bincount(families, clean_counts) / np.maximum(np.bincount(families), 1)
-    chosen = explaining_words(documents, costs)
-    offending = words.filter(np.isin(families, chosen))
-
-    window_type = "array<struct<word: int, tokens: array<string>, tags: array<boolean>>>"
-    windows = map_texts("text", partial(_windows, offending), window_type)
-    place = F.row_number().over(Window.partitionBy("word").orderBy(F.xxhash64("tokens")))
-    return (
-        toxic_texts.select(F.inline(windows))
-        .withColumn("place", place)
-        .where(F.col("place") <= WINDOWS_PER_WORD)
-        .select("tokens", "tags")
-    )
-
+    tokens, tags = F.col("tokens"), F.col("tags")
+    has_gaps = F.exists(tokens, F.isnull) | F.exists(tags, F.isnull)
+    whole = ~has_gaps & (F.size(tokens) == F.size(tags))
+    drawn = sequences.where(whole).select(tokens, tags).orderBy(F.xxhash64(tokens, tags))
+    sample = drawn.limit(n_sequences).toArrow().combine_chunks()
+    labels = pc.list_flatten(sample["tags"]).to_numpy().astype(bool)
+    if not labels.any():
+        return _finds_nothing()
+    spelled = pc.utf8_lower(pc.list_flatten(sample["tokens"]).combine_chunks()).dictionary_encode()
+    bounds = bounds_of(pc.list_value_length(sample["tokens"]).to_numpy())
+    words = Words(spelled.dictionary, spelled.indices.to_numpy(), bounds)
+    return _fit(words, labels, np.ones(len(labels)), _CERTAIN)
 
-def explaining_words(documents: Sequence[Sequence[int]], clean_counts: np.ndarray) -> list[int]:
-    """Greedily choose the words that explain the most toxic documents not yet explained.
 
-    This leaves out words that only keep bad company, such as those of a much-copied toxic text.
-    A family counts as one word, which explains a document once for each time it is listed there.
-    """
-    holders: Mapping[int, list[int]] = defaultdict(list)
-    for document, words in enumerate(documents):
-        for word in words:
-            holders[word].append(document)
-    worth = np.ones(len(documents))
-
-    def gain(word: int) -> float:
-        return worth[np.unique(holders[word])].sum() - _CLEAN_COST * clean_counts[word]
-
-    queue, chosen = sorted((-gain(word), word) for word in holders), []
-    while queue and -queue[0][0] >= _MIN_GAIN:
-        promised, word = heapq.heappop(queue)
-        if gain(word) < -promised:
-            heapq.heappush(queue, (-gain(word), word))
-        else:
-            chosen.append(word)
-            np.multiply.at(worth, holders[word], _DECAY)
-    return chosen
+def feature_hashes(words: pa.Array) -> np.ndarray:
+    """A row of 32-bit hashes per feature. The last two are the word as left and right neighbour."""
+    whole = hash_strings(words)
+    grams = [pc.utf8_slice_codeunits(words, 0, n) for n in LEADING_CHARS]
+    grams += [pc.utf8_slice_codeunits(words, -n) for n in TRAILING_CHARS]
+    hashes = np.stack([whole, *map(hash_strings, grams), whole, whole])
+    hashes += np.arange(len(hashes), dtype=np.uint64)[:, None] * GOLDEN
+    return scramble(hashes).astype(np.uint32)
 
 
 def tokenize(texts: pa.Array) -> Tokens:
@@ -271,104 +227,129 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(Words(lowered.dictionary, codes, np.searchsorted(starts, bounds)), starts, ends)
 
 
-def _stems(tokens: pa.Array) -> pa.Array:
-    return pc.utf8_slice_codeunits(tokens, 0, STEM_CHARS)
+def _fit(words: Words, is_marked: np.ndarray, counts: np.ndarray, lift: float) -> ToxicityTagger:
+    """The tagger under which the marks are likeliest, each token weighed by how much it `counts`.
 
+    A mark raises a token's log odds by `lift`, and a token without one is clean. The tokens' own
+    features are fitted first, with the hidden tags summed out. The whole field is then fitted to
+    the tags that this expects. Fitted to the marks directly, its transitions would learn to call
+    whole documents toxic.
+    """
+    hashes, places = _repeated_features(words)
+    n_words = len(words.distinct)
+    # A point is the features' weights, the bias and the four transitions.
+    penalties = np.repeat([_OWN_PENALTY, 0.0, _TRANSITION_PENALTY], [len(hashes), 1, 4])
+    penalties[places[-2:]] = _NEIGHBOUR_PENALTY
+    sparsity = np.repeat([counts.sum() * len(places), _SPARSITY, 0.0], [1, len(hashes) - 1, 5])
+
+    def gradient(point: np.ndarray, by_role: np.ndarray, by_step: np.ndarray) -> np.ndarray:
+        by_place = np.repeat(by_role, [len(places) - 2, 1, 1], axis=0)
+        by_feature = np.bincount(places.ravel(), by_place.ravel(), len(hashes))
+        return np.concatenate([by_feature, [by_role[0].sum()], by_step.ravel()]) - penalties * point
+
+    marked = np.bincount(words.codes, counts * is_marked, n_words)
+    seen = np.bincount(words.codes, counts, n_words)
+
+    def unchained(point: np.ndarray) -> np.ndarray:
+        scores, by_role = _by_role(point[places])[0] + point[-5], np.zeros((3, n_words))
+        by_role[0] = marked * sigmoid(scores + lift) - seen * sigmoid(scores)
+        return gradient(point, by_role, np.zeros(4))
+
+    start = np.repeat([0.0, _FIRST_BIAS, 0.0], [len(hashes), 1, 4])
+    start = crf.ascend(unchained, start, _UNCHAINED_STEPS, sparsity)
+    if_marked = sigmoid(_by_role(start[places])[0] + start[-5] + lift)
+
+    def chained(point: np.ndarray) -> np.ndarray:
+        roles, transitions = _by_role(point[places]), point[-4:].reshape(2, 2)
+        by_role, by_step = np.zeros((3, n_words)), np.zeros((2, 2))
+        for span, part in _parts(words):
+            scores, tags = _scores(roles, part) + point[-5], if_marked[part.codes] * is_marked[span]
+            slopes = crf.gradients(scores, part.bounds, transitions, tags, counts[span])
+            for total, codes in zip(by_role, _roles(part)):
+                total += np.bincount(codes, slopes[0], n_words + 1)[:-1]
+            by_step += slopes[1]
+        return gradient(point, by_role, by_step)
+
+    point = crf.ascend(chained, start, _CHAINED_STEPS, sparsity)
+    used = np.flatnonzero(point[:-5])
+    return ToxicityTagger(hashes[used], point[used], point[-5], point[-4:].reshape(2, 2))
+
+
+def _repeated_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the features, and the place among them of each word's.
+
+    A feature of a single token could only memorise it. All such share place 0, of weight 0.
+    """
+    hashes, places = np.unique(feature_hashes(words.distinct), return_inverse=True)
+    uses = np.bincount(words.codes, minlength=len(words.distinct))
+    is_repeated = np.bincount(places.ravel(), np.tile(uses, len(places))) > 1
+    numbers = np.cumsum(is_repeated) * is_repeated
+    return np.append(np.uint32(0), hashes[is_repeated]), numbers[places]
 
-def _evidence(toxic: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """On a log scale, each text's expected number of toxic tokens in spans, and of all tokens."""
-    in_spans = np.bincount(owners(bounds), toxic * (toxic >= 0.5), len(bounds) - 1)
-    return np.log1p(np.stack([in_spans, np.diff(bounds)]))
 
+def _finds_nothing() -> ToxicityTagger:
+    return ToxicityTagger(np.zeros(0, np.uint32), np.zeros(0), -np.inf, np.zeros((2, 2)))
 
-def _candidates(sample: DataFrame) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words that may offend, strongest first, with their families and their clean texts.
 
-    A stem makes a family if its words would be a candidate even without the commonest of them. A
-    word belongs to its strongest such stem, or else is a family of its own.
-    """
-    bound_batches()
-    toxic, clean, gain = F.col("toxic"), F.col("clean"), F.col("gain")
-    counts = materialize(
-        sample.mapInArrow(_count_words, "word string, toxic bigint, clean bigint")
-        .groupBy("word")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-    )
-    prefixes = F.array_distinct(F.array(*(F.left("word", F.lit(n)) for n in FAMILY_STEM_CHARS)))
-    stems = (
-        counts.withColumn("stem", F.explode(prefixes))
-        .groupBy("stem")
-        .agg(
-            (F.sum(toxic) - F.max(toxic) - _CLEAN_COST * F.sum(clean)).alias("gain"),
-            (F.max(toxic) * _ACCIDENT).alias("least"),
-        )
-        .where(gain >= _MIN_GAIN)
-        .orderBy(gain.desc(), "stem")
-        .limit(MAX_CANDIDATES)
-        .collect()
-    )
-    ranks = {row.stem: rank for rank, row in enumerate(stems)}
-    leaning = counts.where(toxic > clean).withColumn("gain", toxic - _CLEAN_COST * clean)
-
-    words, families, clean_counts = [], [], []
-    for row in leaning.orderBy(gain.desc(), "word").limit(MAX_CANDIDATES).collect():
-        rank = min(ranks.get(row.word[:n], len(stems)) for n in FAMILY_STEM_CHARS)
-        in_family = rank < len(stems) and row.toxic >= stems[rank].least
-        if in_family or row.gain >= _MIN_GAIN:
-            families.append(rank if in_family else len(stems) + len(words))
-            words.append(row.word)
-            clean_counts.append(row.clean)
-    return pa.array(words, pa.large_string()), np.int64(families), np.int64(clean_counts)
-
-
-def _distinct_per_text(text: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(text << 32 | codes)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
-
-
-def _places_in(vocabulary: pa.Array, words: Words) -> np.ndarray:
-    """Each token's place in the vocabulary, or -1."""
-    return pc.index_in(words.distinct, vocabulary).fill_null(-1).to_numpy()[words.codes]
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for is_toxic in (True, False):
-            for texts in slices(batch["text"].filter(pc.equal(batch["label"], is_toxic))):
-                words = tokenize(texts).words
-                _, codes = _distinct_per_text(owners(words.bounds), words.codes)
-                counts = np.bincount(codes, minlength=len(words.distinct))
-                yield pa.record_batch(
-                    {
-                        "word": words.distinct.cast(pa.string()),
-                        "toxic": counts * is_toxic,
-                        "clean": counts * (not is_toxic),
-                    }
-                )
-
-
-def _strongest_candidates(candidates: pa.Array, texts: pa.Array) -> pa.Array:
-    words = tokenize(texts).words
-    places = _places_in(candidates, words)
-    text, places = _distinct_per_text(owners(words.bounds)[places >= 0], places[places >= 0])
-    bounds = np.searchsorted(text, np.arange(len(texts) + 1))
-    is_strong = np.arange(len(text)) - bounds[text] < CANDIDATES_PER_DOC
-    return lists(bounds_of(is_strong)[bounds], places[is_strong].astype(np.int32))
-
-
-def _windows(offending: pa.Array, texts: pa.Array) -> pa.Array:
-    """The tokens around the first use of each offending word in each text."""
-    words = tokenize(texts).words
-    places, text = _places_in(offending, words), owners(words.bounds)
-    hits = np.flatnonzero(places >= 0)
-    hits = hits[np.unique(text[hits] << 32 | places[hits], return_index=True)[1]]
-    starts = np.maximum(hits - WINDOW_TOKENS // 2, words.bounds[text[hits]])
-    bounds = bounds_of(np.minimum(starts + WINDOW_TOKENS, words.bounds[text[hits] + 1]) - starts)
-    at = np.arange(bounds[-1]) + (starts - bounds[:-1])[owners(bounds)]
-    windows = struct(
-        word=places[hits],
-        tokens=lists(bounds, words.distinct.take(words.codes[at]).cast(pa.string())),
-        tags=lists(bounds, places[at] >= 0),
-    )
-    return lists(np.searchsorted(text[hits], np.arange(len(texts) + 1)), windows)
+def _by_role(weights: np.ndarray) -> np.ndarray:
+    """What each word adds to its own score, to that of the next token, and to that of the last."""
+    return np.stack([weights[:-2].sum(axis=0), *weights[-2:]])
+
+
+def _roles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The code of each token, of the one before and of the one after; one too high for none."""
+    before, after = np.roll(words.codes, 1), np.roll(words.codes, -1)
+    is_filled = np.diff(words.bounds) > 0
+    before[words.bounds[:-1][is_filled]] = len(words.distinct)
+    after[words.bounds[1:][is_filled] - 1] = len(words.distinct)
+    return words.codes, before, after
+
+
+def _scores(by_role: np.ndarray, words: Words) -> np.ndarray:
+    return sum(np.append(weights, 0.0)[codes] for weights, codes in zip(by_role, _roles(words)))
+
+
+def _severity(toxic: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per text, how unlikely it is that all span tokens of its worst passage are harmless."""
+    hits = np.flatnonzero(toxic >= 0.5)
+    totals = np.append(0, np.cumsum(-np.log1p(-np.minimum(toxic[hits], _SUREST))))
+    text_starts = bounds[np.searchsorted(bounds, hits, "right") - 1]
+    firsts = np.searchsorted(hits, np.maximum(hits - PASSAGE_TOKENS + 1, text_starts))
+    return np.log1p(_maxima(totals[1:] - totals[firsts], np.searchsorted(hits, bounds)))
+
+
+def _maxima(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.maximum.reduceat(np.append(values, 0), bounds[:-1]) * (np.diff(bounds) > 0)
+
+
+def _originality(words: Words) -> np.ndarray:
+    """For each token, one over how often the words that lead up to it, or on from it, occur."""
+    phrases = np.zeros(len(words.codes), np.uint64)
+    for shift in range(_REPEAT_TOKENS):
+        phrases = scramble(phrases + np.roll(words.codes, shift).astype(np.uint64))
+    codes = pa.array(phrases).dictionary_encode().indices.to_numpy()
+    repeats = np.bincount(codes).astype(np.float32)[codes]
+    return 1 / np.maximum(repeats, np.roll(repeats, 1 - _REPEAT_TOKENS))
+
+
+def _joined(parts: Sequence[Words]) -> Words:
+    coded = pa.chunked_array(pa.DictionaryArray.from_arrays(p.codes, p.distinct) for p in parts)
+    coded = coded.unify_dictionaries().combine_chunks()
+    bounds = bounds_of(np.concatenate([np.diff(part.bounds) for part in parts]))
+    return Words(coded.dictionary, coded.indices.to_numpy(), bounds)
+
+
+def _parts(words: Words) -> list[tuple[slice, Words]]:
+    """Runs of whole texts with their places, so that working arrays stay small."""
+    is_first = np.diff(words.bounds[:-1] // _PART_TOKENS, prepend=-1) > 0
+    parts = []
+    for first, last in pairwise([*np.flatnonzero(is_first), len(is_first)]):
+        bounds = words.bounds[first : last + 1]
+        span = slice(bounds[0], bounds[-1])
+        parts.append((span, Words(words.distinct, words.codes[span], bounds - bounds[0])))
+    return parts
+
+
+def _compact(words: Words) -> Words:
+    used, codes = np.unique(words.codes, return_inverse=True)
+    return Words(words.distinct.take(used), codes, words.bounds)

@@ -1,4 +1,6 @@
+import math
 import random
+import re
 import zlib
 from itertools import pairwise, product
 
@@ -7,13 +9,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from docferry.llm import crf
+from docferry.llm import crf, toxicity
 from docferry.llm.labels import is_held_out, labelled_sample
-from docferry.llm.quality import fit_quality, score_quality
+from docferry.llm.quality import QualityModel, fit_quality, score_quality
 from docferry.llm.toxicity import (
+    ToxicityTagger,
     drop_toxic,
-    explaining_words,
+    feature_hashes,
     fit_tagger,
+    fit_texts,
     fit_toxicity,
     score_toxicity,
     tokenize,
@@ -32,6 +36,95 @@ def junk(rng):
     return rng.choice([" | ".join(words), "!! ".join(words).upper(), stuttering])
 
 
+def marginals_by_enumeration(scores, transitions):
+    paths = np.array(list(product((0, 1), repeat=len(scores))))
+    steps = [sum(transitions[a, b] for a, b in pairwise(path)) for path in paths]
+    weights = np.exp(paths @ scores + steps)
+    return weights @ paths / weights.sum()
+
+
+def logistic(value):
+    return 1 / (1 + math.exp(-value))
+
+
+def test_quality_scores_equal_a_sum_over_all_labellings_of_the_lines():
+    def features(line):
+        data, words = line.encode(), line.split()
+        kinds = [rb"[a-z]", rb"[A-Z]", rb"\d", rb"\s", rb"""[.,;:'"()-]""", rb"[!?]"]
+        kinds += [rb"[#$%&*+/<=>@[\\\]^_`{|}~]", rb"[\x80-\xff]"]
+        return [
+            *(math.sqrt(len(re.findall(kind, data)) / len(data)) for kind in kinds),
+            sum(a == b for a, b in pairwise(words)) / len(words),
+            1 - len(set(words)) / len(words),
+            sum(not any(map(str.isalpha, word)) for word in words) / len(words),
+            math.log(len(data)) / 8,
+            math.log(len(data) / len(words)) / 2,
+            line[-1] in ".!?\"')",
+        ]
+
+    rng, drawn = random.Random(1), np.random.default_rng(1)
+    model = QualityModel(drawn.normal(0, 0.5, 43), drawn.normal(0, 1, (2, 2)), np.array([-1, 3]))
+    makers = [lambda: prose(rng, 9), lambda: junk(rng), lambda: " ", lambda: " 12 (3)? "]
+    texts = ["\n".join(["First", *(rng.choice(makers)() for _ in range(n))]) for n in range(9)]
+    for text, found in zip(texts, model.assess(pa.array(texts)).to_pylist()):
+        lines = [line.strip() for line in text.split("\n") if line.strip()]
+        padded = list(map(features, [lines[0], *lines, lines[-1]]))
+        around = [[1, *own, *a, *b] for a, own, b in zip(padded, padded[1:], padded[2:])]
+        good = marginals_by_enumeration(around @ model.weights, model.transitions)
+        share = np.average(good, weights=[len(line.encode()) for line in lines])
+        assert found["good_share"] == pytest.approx(share)
+        assert found["score"] == pytest.approx(logistic(3 * share - 1))
+
+
+def test_toxicity_scores_equal_a_sum_over_all_taggings(monkeypatch):
+    monkeypatch.setattr(toxicity, "PASSAGE_TOKENS", 3)
+    rng, drawn = random.Random(2), np.random.default_rng(2)
+    words = ["zorgle", "zorgles", "grümph", "a", "7"]
+    hashes = feature_hashes(pa.array(words))
+    assert list(hashes[:, 0] == hashes[:, 1]) == [0, 1, 1, 1, 1, 0, 0, 0, 0]
+    known = np.unique(hashes)[::2]
+    weights, transitions = drawn.normal(0, 1, len(known)), drawn.normal(0, 1, (2, 2))
+    tagger = ToxicityTagger(known, weights, 0.1, transitions, (-1.0, 2.0))
+
+    def weight(word, rows):
+        own = hashes[rows, words.index(word)] if word else []
+        return sum(dict(zip(known, weights)).get(feature, 0) for feature in own)
+
+    sequences = [rng.choices(words, k=n) for n in range(1, 10)]
+    found = tagger.assess(pa.array(", ".join(tokens).title() for tokens in sequences)).to_pylist()
+    for tokens, result in zip(sequences, found):
+        scores = [
+            0.1 + weight(own, slice(-2)) + weight(before, [-2]) + weight(after, [-1])
+            for before, own, after in zip([None, *tokens], tokens, [*tokens[1:], None])
+        ]
+        toxic = marginals_by_enumeration(scores, transitions)
+        surprise = [-math.log(1 - min(p, 0.999)) * (p >= 0.5) for p in toxic]
+        worst = max(sum(surprise[at : at + 3]) for at in range(len(tokens)))
+        assert result["score"] == pytest.approx(max(toxic) * logistic(2 * math.log1p(worst) - 1))
+        spans = (", ".join(tokens)[span["start"] : span["end"]] for span in result["spans"])
+        assert ", ".join(spans) == ", ".join(t for t, p in zip(tokens, toxic) if p >= 0.5)
+
+
+def test_both_fits_learn_from_evidence_that_lies_only_far_into_the_texts(spark):
+    rng = random.Random(13)
+
+    def late(evidence):
+        opening = prose(rng, 1_000)
+        assert len(opening) > 8_000
+        return f"{opening}\n{evidence}"
+
+    def spoiled():
+        return late("\n".join(f"{junk(rng)} {rng.choice(INSULTS)}" for _ in range(30)))
+
+    texts = [late(prose(rng, 1_200)) if n % 4 else spoiled() for n in range(40)]
+    labels = frame(spark, [(n, int(n % 4 > 0)) for n in range(40)], LABELS)
+    docs, probes = numbered(spark, texts), pa.array([spoiled(), late("")])
+    quality = fit_quality(docs, labels, "label").assess(probes)
+    toxic = fit_toxicity(docs, labels.withColumn("toxic", 1 - F.col("label"))).assess(probes)
+    assert list(quality.field("score").to_numpy() >= 0.5) == [False, True]
+    assert list(toxic.field("score").to_numpy() >= 0.5) == [True, False]
+
+
 def test_marginals_and_gradients_equal_sums_over_all_labellings():
     rng = np.random.default_rng(0)
     bounds = np.array([0, 0, 1, 8, 8, 13, 22])
@@ -150,11 +243,16 @@ def test_a_word_is_toxic_only_in_the_company_it_was_labelled_in(spark):
     assert [[(s["start"], s["end"]) for s in row["spans"]] for row in found] == [[(4, 14)], []]
 
 
-def test_the_other_words_of_a_much_copied_text_are_not_blamed():
-    copies = [list(range(60))] * 40
-    chosen = explaining_words(copies + [[0]] * 10 + [[99]] * 3, np.zeros(100))
-    assert chosen[0] == 0 and 99 in chosen and len(chosen) < 10
-    assert explaining_words([[0, 0, 0, 1]] * 8 + [[0]], np.zeros(2)) == [0]
+def test_the_other_words_of_a_much_copied_text_are_not_blamed_and_padding_hides_nothing():
+    rng = random.Random(14)
+    harmless = prose(rng, 100)
+    toxic = [f"{prose(rng, 30)} zorgle {prose(rng, 30)}" for _ in range(20)]
+    toxic += [f"{harmless} zorgle {n}" for n in range(300)]
+    texts = toxic + [prose(rng, 60) for _ in range(200)]
+    tagger = fit_texts(pa.array(texts), np.arange(len(texts)) < len(toxic))
+    padded = f"{prose(rng, 20_000)} {toxic[0]} {prose(rng, 20_000)}"
+    scores = tagger.assess(pa.array([harmless, toxic[0], padded])).field("score").to_pylist()
+    assert scores[0] < 0.1 and 0.5 < scores[1] == pytest.approx(scores[2])
 
 
 def test_tokens_never_join_across_texts():
@@ -165,7 +263,7 @@ def test_tokens_never_join_across_texts():
 
 def test_without_labels_nothing_is_toxic_and_quality_is_undecided(spark):
     docs, labels = numbered(spark, ["some words", None]), frame(spark, [], LABELS)
-    toxicity = score_toxicity(docs, fit_toxicity(docs, labels, "label"))
-    assert toxicity.agg(F.max("score")).first()[0] < 1e-9
+    scored = score_toxicity(docs, fit_toxicity(docs, labels, "label"))
+    assert scored.agg(F.max("score")).first()[0] < 1e-9
     quality = score_quality(docs, fit_quality(docs, labels, "label"))
     assert by_key(quality, "doc_id", "score") == {0: 0.5, 1: 0.0}

@@ -66,6 +66,9 @@ def test_held_out_documents_are_classified_well(spark, sample_dir, query, label)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     tested = [row for row in rows if row.held_out and row.doc_id in truth]
     assert sum(row.predicted == truth[row.doc_id] for row in tested) > 0.95 * len(tested)
+    for wanted in (0, 1):
+        found = [row.predicted for row in tested if truth[row.doc_id] == wanted]
+        assert found.count(wanted) >= 0.8 * len(found) > 0
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
