@@ -8,8 +8,12 @@
    bucket is settled with as many comparisons as it has members.
 4. The nodes of the other buckets are searched exactly, through their rarest shingles. A passage
    that many texts share is not among anyone's rarest, so it costs nothing there.
+5. Where many texts are variants of one template, even their rarest shingles are shared. Two holders
+   of one become a pair only if further min-max values and the parities of their shingles agree well
+   enough, which takes a few bit counts inside the join. So only near-links have their sets fetched.
 
-No bucket is capped. A link is missed only if no band agrees, which `Similarity.miss_rate` bounds.
+No bucket is capped. A link is missed only if no band agrees or too few of the further values do.
+`Similarity.miss_rate` bounds the chance of each.
 """
 
 import math
@@ -29,6 +33,7 @@ from docferry.llm.arrays import (
     bounds_of,
     lists,
     map_texts,
+    owners,
     random_words,
     scramble,
     shingle_hashes,
@@ -49,6 +54,9 @@ from docferry.plans.filters import possibly_in
 from docferry.plans.joins import salted_join
 from docferry.plans.scratch import materialize, materialize_alone
 
+_PARITY_WORDS = 16
+_LOW_BITS = 0x5555555555555555
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -73,6 +81,19 @@ class Similarity:
         bands = math.log(self.miss_rate) / math.log1p(-(self.threshold**self.values_per_band))
         return math.ceil(bands / 2) * self.values_per_band
 
+    @property
+    def most_disagreements(self) -> int:
+        """How many min-max values, cut to two bits each, may differ between linked sets."""
+        n, chance = 2 * self.permutations, (1 - self.threshold) * 3 / 4
+
+        def log_tail(count: int) -> float:
+            """Chernoff's bound on so many or more."""
+            sides = (count, chance), (n - count, 1 - chance)
+            return sum(found * math.log(n * expected / found) for found, expected in sides)
+
+        counts = range(math.ceil(n * chance), n)
+        return next((k - 1 for k in counts if log_tail(k) <= math.log(self.miss_rate)), n)
+
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add `n_shingles`, `component_id` and `kept` to every row.
@@ -80,7 +101,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text with fewer
     words than a shingle has one shingle; a null or blank text has none and is linked with nothing.
     `component_id` is the smallest id reachable over links. Exactly one row of each component is
-    kept, also when its id is repeated; a null id is kept only if the component has no other.
+    kept, also when its id is repeated; a null id is kept only if the component has no other. Every
+    text is shingled whole, so a task's memory follows its longest one.
     """
     rows = located(as_stored(docs))
     decided = rows.join(materialize_alone(partial(_decisions, rows, similarity)), LOCATOR)
@@ -196,17 +218,18 @@ def _linked_nodes(rows: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     )
     open_nodes = salted_join(members, unsettled, ["bucket"], "left_semi", ["node"])
     open_sets = sets.join(open_nodes.select("node").distinct(), "node")
-    return _search_exactly(materialize(open_sets), links, threshold)
+    return _search_exactly(materialize(open_sets), links, similarity)
 
 
-def _search_exactly(sets: DataFrame, links: DataFrame, threshold: Fraction) -> DataFrame:
+def _search_exactly(sets: DataFrame, links: DataFrame, similarity: Similarity) -> DataFrame:
     """Complete the components with every link among `sets`.
 
     The holders of a rare shingle are first compared with the most typical of them. After that,
-    only holders in different components are compared, and only if their sizes allow a link.
+    only holders in different components are compared, and only if their sketches allow a link.
     """
     if sets.isEmpty():
         return connected_components(links)
+    threshold = Fraction(str(similarity.threshold))
     holders = _prefix_holders(sets, threshold)
     partner = F.col("partner")
     within_reach = (F.col("size") <= partner["reach"]) & (partner["size"] <= F.col("reach"))
@@ -217,16 +240,71 @@ def _search_exactly(sets: DataFrame, links: DataFrame, threshold: Fraction) -> D
     holders = materialize(_with_roots(holders, stars))
     pivots = holders.where(F.col("node") == F.col("pivot.node"))
     pivots = pivots.select("shingle", F.col("root").alias("pivot_root"))
-    strays = salted_join(holders, pivots, ["shingle"], "inner", ["node"])
-    strays = strays.where(F.col("root") != F.col("pivot_root"))
-    described = F.struct("node", "root", "size", "reach").alias("partner")
-    strays = materialize(strays.select("shingle", described))
-    pairs = salted_join(holders, strays, ["shingle"], "inner", ["node"])
-    pairs = pairs.where(within_reach & (F.col("root") != partner["root"]))
-    more = _confirmed(pairs.select("node", "partner.node"), sets, threshold)
+    holders = salted_join(holders.drop("pivot"), pivots, ["shingle"], "inner", ["node"])
+    holders = materialize(holders.withColumn("strays", F.col("root") != F.col("pivot_root")))
+    contested = materialize(holders.where("strays").select("shingle").distinct())
+    if contested.isEmpty():
+        return stars
+    holders = materialize(salted_join(holders, contested, ["shingle"], "left_semi", ["node"]))
+    more = _confirmed(_near_links(holders, sets, similarity), sets, threshold)
     return stars if more.isEmpty() else connected_components(stars.union(more))
 
 
+def _near_links(holders: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of a holder and a stray of one shingle whose sketches allow a link, in one order.
+
+    Parities can only differ where the sets do, so that test loses nothing. It is the sharper one,
+    but says little about long texts, which the min-max values tell apart as well as short ones.
+    """
+    threshold = Fraction(str(similarity.threshold))
+    above, below = threshold.numerator, threshold.denominator
+
+    @F.arrow_udf("parity array<bigint>, low array<bigint>")
+    def sketch(shingles: pa.Array) -> pa.Array:
+        return _bit_sketches(similarity, shingles)
+
+    wanted = sets.join(holders.select("node").distinct(), "node")
+    sketches = materialize(wanted.select("node", sketch("shingles").alias("bits")))
+    described = holders.join(sketches, "node")
+    described = described.select("shingle", F.struct(*described.drop("shingle").columns).alias("a"))
+    strays = materialize(described.where("a.strays").withColumnRenamed("a", "b"))
+
+    parities = (f"bit_count(a.bits.parity[{i}] ^ b.bits.parity[{i}])" for i in range(_PARITY_WORDS))
+    unequal = (f"(a.bits.low[{i}] ^ b.bits.low[{i}])" for i in range(_low_words(similarity)))
+    disagreements = (f"bit_count(({x} | shiftright({x}, 1)) & {_LOW_BITS})" for x in unequal)
+    return (
+        salted_join(described, strays, ["shingle"], "inner", [F.col("a.node")], holders)
+        .where("a.root <> b.root AND (NOT a.strays OR a.node < b.node)")
+        .where("a.size <= b.reach AND b.size <= a.reach")
+        .where(f"({'+'.join(parities)}) * {below + above}L <= (a.size + b.size) * {below - above}")
+        .where(f"{'+'.join(disagreements)} <= {similarity.most_disagreements}")
+        .select(F.least("a.node", "b.node"), F.greatest("a.node", "b.node"))
+    )
+
+
+def _bit_sketches(similarity: Similarity, sets: pa.Array) -> pa.Array:
+    """Per set: whether each of 1,024 classes of shingles has an odd count, and min-max bits."""
+    hashes = sets.flatten().to_numpy().view(np.uint64)
+    bounds, n_classes = bounds_of(sets.value_lengths().to_numpy()), 64 * _PARITY_WORDS
+    parity = np.zeros((len(sets), n_classes), np.uint8)
+    np.bitwise_xor.at(parity, (owners(bounds), (hashes % n_classes).astype(np.int64)), 1)
+
+    count = similarity.permutations
+    low = np.zeros((len(sets), 64 * _low_words(similarity)), np.uint8)
+    values = min_max_signatures(hashes, bounds[:-1], count, similarity.seed + 1)
+    low[:, 0 : 4 * count : 2], low[:, 1 : 4 * count : 2] = values & 1, values >> 1 & 1
+
+    def packed(bits: np.ndarray) -> pa.Array:
+        words = np.packbits(bits, axis=1, bitorder="little").view("<i8")
+        return lists(np.arange(len(sets) + 1) * words.shape[1], words.ravel())
+
+    return struct(parity=packed(parity), low=packed(low))
+
+
+def _low_words(similarity: Similarity) -> int:
+    return math.ceil(4 * similarity.permutations / 64)
+
+
 def _prefix_holders(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Per node, the shingles that could be the rarest one it shares with a linked node.
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from docferry.llm import near_duplicates as module
 from docferry.llm.components import connected_components
 from docferry.llm.near_duplicates import (
     Similarity,
@@ -55,6 +56,30 @@ def test_components_equal_those_of_all_pairs(spark, cluster_like, similarity):
     assert found == brute_force(texts, similarity)
 
 
+def template_variants(count):
+    """Texts of 300 words in which 12 of 74 slots hold their other word, and a few closer copies."""
+    rng = random.Random(4)
+    template, others, changes = [f"w{n}" for n in range(300)], range(2, 298, 4), []
+    for n in range(count):
+        changes.append(changes[-1][3:] if n % 25 == 24 else rng.sample(others, 12))
+    return [" ".join(w + "x" * (at in slots) for at, w in enumerate(template)) for slots in changes]
+
+
+def test_variants_of_a_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, confirmed = [], module._confirmed
+
+    def counting(pairs, sets, threshold):
+        compared.append(pairs.distinct().count())
+        return confirmed(pairs, sets, threshold)
+
+    monkeypatch.setattr(module, "_confirmed", counting)
+    texts, similarity = template_variants(600), Similarity(3, 0.85)
+    result = near_duplicates(numbered(spark, texts), similarity)
+    found = tuples(result, "doc_id", "n_shingles", "component_id", "kept")
+    assert found == brute_force(texts, similarity)
+    assert compared[-1] < len(texts) and sum(compared) < 50 * len(texts)
+
+
 def test_the_threshold_itself_links_and_one_row_of_a_repeated_id_stays(spark):
     def text(prefix, count):
         return " ".join(f"{prefix}{n}" for n in range(count))
