@@ -8,7 +8,7 @@ Texts are not normalised, and the white-space marker is matched as a space. So w
 decoding returns every text exactly, even one that holds the marker character itself.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -128,8 +128,8 @@ class UnigramModel:
     def load(cls, path: str) -> "UnigramModel":
         """The pieces and scores of a SentencePiece model file, which executors need not reach.
 
-        A BPE model's scores are negated merge ranks. Searching over them gives valid ids that
-        decode exactly, but not the ids that its merges would give.
+        A BPE model holds merge ranks in place of log scores; see `as_log_scores`. The search then
+        gives about as few ids as its merges would, though not always the same ones.
         """
         model = SentencePieceProcessor(model_proto=Path(path).read_bytes())
         ids = list(range(len(model)))
@@ -138,7 +138,7 @@ class UnigramModel:
         byte_ids = model.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])
         return cls(
             model.id_to_piece(ids),
-            dict(zip(ordinary, model.get_score(ordinary), strict=True)),
+            dict(zip(ordinary, as_log_scores(model.get_score(ordinary)), strict=True)),
             model.unk_id(),
             byte_ids if model.is_byte(byte_ids[0]) else None,
             model.normalize("a").startswith(MARKER),
@@ -207,6 +207,19 @@ class UnigramModel:
         return lists(bounds_of(on_path)[bounds], ids[chosen[on_path]])
 
 
+def as_log_scores(scores: Sequence[float]) -> list[float]:
+    """A model's scores as log probabilities. No corpus is needed for that.
+
+    Scores that are all whole numbers are negated ranks. By Zipf's law, a piece's probability is
+    then taken to fall as one over its rank. Any other scores are log probabilities already.
+    """
+    values = np.array(scores, float)
+    if (values != np.round(values)).any():
+        return values.tolist()
+    ranks = np.searchsorted(np.sort(-values), -values) + 1
+    return (-np.log(ranks * (1 / ranks).sum())).tolist()
+
+
 def pieces_cross_words(pieces: Iterable[str]) -> bool:
     """Whether some piece has a marker after another character, and so may join two words."""
     return any(MARKER in piece.lstrip(MARKER) for piece in pieces)
@@ -216,7 +229,8 @@ def encode_pieces(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Add `token_ids`, `n_tokens`, and whether the text `round_trips` through them, to every row.
 
     A null or empty text has no ids and decodes to the empty text. Of equally good encodings, the
-    one whose earlier pieces are longer wins. Nothing is shuffled.
+    one whose earlier pieces are longer wins. Nothing is shuffled, and a task's memory follows its
+    longest text.
     """
 
     def encode(texts: pa.Array) -> pa.Array:

@@ -1,4 +1,5 @@
 import random
+import struct
 from functools import cache
 from pathlib import Path
 
@@ -9,9 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from docferry.llm.unigram import DoubleArrayTrie, UnigramModel, decode_pieces, encode_pieces
+from docferry.llm.unigram import (
+    DoubleArrayTrie,
+    UnigramModel,
+    as_log_scores,
+    decode_pieces,
+    encode_pieces,
+)
 from tests.llm.support import AWKWARD_TEXTS, PIECE_BPE, invented_words, numbered, prose
-from tests.support import frame
+from tests.support import frame, read_rows
 
 EXAMPLES = settings(max_examples=100, deadline=None, database=None, derandomize=True)
 
@@ -54,15 +61,41 @@ def test_the_search_finds_the_best_sum_of_scores(scores, texts):
         assert sum(scores.get(pieces[i], unknown) for i in ids) == best(marked)
 
 
-def test_paths_score_as_well_as_those_of_the_library_in_unigram_mode(model):
-    # Appending this field to the model's protocol buffer sets its type to unigram.
-    library = SentencePieceProcessor(model_proto=Path(PIECE_BPE).read_bytes() + b"\x12\x02\x18\x01")
-    words = invented_words(random.Random(5), 500)
-    for word, ids in zip(words, model.encode(pa.array(words)).to_pylist()):
+def unigram_model_file(path: Path) -> str:
+    """The BPE model, with its ranks replaced by their log scores and its type set to unigram."""
+    proto = Path(PIECE_BPE).read_bytes()
+    source = SentencePieceProcessor(model_proto=proto)
+    ordinary = list(range(source.piece_to_id("<0xFF>") + 1, len(source)))
+    parts, at = [], 0
+    for i, score in zip(ordinary, as_log_scores(source.get_score(ordinary))):
+        piece = source.id_to_piece(i).encode()
+        before_score = b"\n" + bytes([len(piece)]) + piece + b"\x15"
+        end = proto.index(before_score, at) + len(before_score)
+        parts += [proto[at:end], struct.pack("<f", score)]
+        at = end + 4
+    # Appending this field to the model's protocol buffer sets its type.
+    path.write_bytes(b"".join([*parts, proto[at:], b"\x12\x02\x18\x01"]))
+    return str(path)
+
+
+def test_paths_score_as_well_as_those_of_the_library_on_a_unigram_model(tmp_path):
+    path = unigram_model_file(tmp_path / "unigram.model")
+    library, words = SentencePieceProcessor(model_file=path), invented_words(random.Random(5), 500)
+    for word, ids in zip(words, UnigramModel.load(path).encode(pa.array(words)).to_pylist()):
         assert library.decode(ids) == word
         assert sum(library.get_score(ids)) == sum(library.get_score(library.encode(word)))
 
 
+def test_ranks_become_log_probabilities_that_need_as_few_ids_as_the_merges(model, sample_dir):
+    assert np.exp(as_log_scores([0, -1e9, -1])) == pytest.approx([6 / 11, 2 / 11, 3 / 11])
+    assert as_log_scores([-0.5, -1.0]) == [-0.5, -1.0]
+    library = SentencePieceProcessor(model_file=PIECE_BPE)
+    texts = ["The government", *(row["text"] for row in read_rows(sample_dir, "documents"))]
+    found = model.encode(pa.array(texts))
+    assert library.id_to_piece(found[0].as_py()) == ["▁The", "▁government"]
+    assert len(found.values) == pytest.approx(sum(map(len, library.encode(texts))), rel=0.04)
+
+
 @EXAMPLES
 @given(st.lists(st.text() | st.text(" ▁\na")))
 def test_any_text_round_trips(model, texts):
