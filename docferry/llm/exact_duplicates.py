@@ -5,7 +5,9 @@ space; null counts as empty. Of equal texts the row with the smallest id stays.
 all others, and among rows with the same id the one stored first stays.
 """
 
+import json
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,12 +29,22 @@ from docferry.llm.rows import (
     without,
 )
 from docferry.plans.joins import salted_join
+from docferry.plans.latest import latest_per_key
 from docferry.plans.scratch import materialize, new_folder
 from docferry.plans.sizes import shuffle_partitions
+from docferry.session import session_settings
 from docferry.sources.database import STRICT_READ
 from docferry.streaming.state import disk_backed_state
 
 COPIES_PER_TASK = 64
+FILES_PER_BATCH = 10_000
+MAX_NAMED_FILES = 1_000
+
+# The state logs what each batch changes, so that an update can read just that.
+_LOGGED_STATE = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.minDeltasForSnapshot": 2,
+}
 
 # Every run of white space other than a single space, which is already normal.
 _LOOSE_SPACE = r"[\x09-\x0D][\x09-\x0D\x20]*+|\x20[\x09-\x0D\x20]++"
@@ -51,9 +63,10 @@ class DuplicateIndex:
     """What is known about the documents that have arrived in `source` so far.
 
     `folder` holds a ledger with each row's id, digest and locator, and RocksDB state that maps
-    every digest ever seen to its count and to the id and locator of its senior row. Nothing
-    expires, and no text is stored: the source's files must stay as they are. Both streams keep
-    checkpoints in `folder`, so a run that fails is repeated without counting a row twice.
+    every digest ever seen to its count, to the id and locator of its senior row, and to the locator
+    of one of its first, the witness. Nothing expires, and no text is stored: the source's files
+    must not change. Both streams keep checkpoints in `folder`, and an update counts as done only
+    once its hits are checked, so one that fails is repeated without counting a row twice.
     """
 
     def __init__(
@@ -67,105 +80,164 @@ class DuplicateIndex:
         self._spark, self._source, self._schema, self._digest = spark, source, schema, digest
         self._ledger = Location(spark, f"{folder}/ledger")
         self._ledger_progress, self._state = f"{folder}/ledger-progress", f"{folder}/state"
+        self._folder = Location(spark, folder)
 
-    def update(self) -> None:
-        """Take in the files that have arrived since the last update."""
-        stream = self._spark.readStream
-        arrivals = stream.load(_as_pattern(self._source), "parquet", self._schema, **STRICT_READ)
-        entries = self._entries(located(arrivals))
-        _drain(entries.writeStream.option("path", self._ledger.path), self._ledger_progress)
+    def update(self) -> DataFrame:
+        """Take in the files that have arrived since the last update, and decide on their rows.
 
-        # Each task reduces its copies of a digest to one row before they meet in the state.
-        seen = (
-            stream.load(self._ledger.path, "parquet", entries.schema)
-            .groupBy("digest")
-            .agg(F.min("entry"), F.count("*"))
-        )
-        with disk_backed_state(self._spark):
-            _drain(seen.writeStream.outputMode("update").format("noop"), self._state)
+        The result has their `decisions` as they stand now. A row that hits a known digest is a copy
+        only if its whole text equals the witness's. No other earlier text is read, and of the state
+        only what this update changed. A new row with a smaller id is kept in place of an old one.
+        """
+        number, done = self._progress()
+        self._take_in(number)
+        arrived = self._taken_in().where(F.col("update") == number)
+        if arrived.isEmpty():
+            return _decided(arrived.withColumns({"keeper": F.col("entry"), "size": F.lit(1)}))
+
+        batches = (self._folder / "state/commits").names()
+        last = max(int(name) for name in batches if name.isdigit())
+        since = {"changeStartBatchId": done["batch"] + 1, "changeEndBatchId": last}
+        groups = materialize(self._groups(readChangeFeed=True, **since))
+        rows = materialize(salted_join(arrived, groups, ["digest"], "left", [LOCATOR]))
+        shared = materialize(_digests_of_different_texts(rows, groups, self._texts))
+        if not shared.isEmpty():
+            done["shared"].append(f"shared/{uuid.uuid4().hex}")
+            shared.write.parquet((self._folder / done["shared"][-1]).path)
+        record = json.dumps({**done, "batch": last})
+        (self._folder / f"updates/{number:010d}.json").create_text(record)
+        return self._decide(rows, done["shared"], F.col("update") == number)
 
     def documents(self) -> DataFrame:
         """The source's rows with their locators."""
         return located(self._spark.read.load(self._source, "parquet", self._schema, **STRICT_READ))
 
     def decisions(self) -> DataFrame:
-        """Per row taken in: locator, doc_id, keep_id, group_size, kept and digest.
+        """Per row taken in so far: locator, doc_id, keep_id, group_size, kept and digest.
 
-        A row that hits a known digest is a copy only if its whole text equals the one at the
-        state's locator. Rows of a digest that different texts share are grouped by their texts.
+        Each hit was checked when it came. So texts are read only for a digest that different ones
+        were found to share, whose rows are grouped by their texts.
         """
-        schema = self._entries(self.documents()).schema
-        ledger = self._spark.read.load(self._ledger.path, "parquet", schema)
-        ledger = ledger.withColumn(LOCATOR, F.col("entry")[LOCATOR])
-        if ledger.isEmpty():
+        number, done = self._progress()
+        ledger = self._taken_in()
+        if not ledger.where(F.col("update") >= number).isEmpty():
+            raise RuntimeError("The last update did not finish; run it again")
+        if not number:
             return _decided(ledger.withColumns({"keeper": F.col("entry"), "size": F.lit(1)}))
+        rows = salted_join(ledger, materialize(self._groups()), ["digest"], "left", [LOCATOR])
+        return self._decide(rows, done["shared"], F.lit(True))
+
+    def _progress(self) -> tuple[int, dict]:
+        """How many updates are done, the state's last batch, and the lists of shared digests."""
+        name = (self._folder / "updates").last_name() or ""
+        if not name.endswith(".json"):
+            return 0, {"batch": -1, "shared": []}
+        record = json.loads((self._folder / f"updates/{name}").read_text())
+        return int(name.removesuffix(".json")) + 1, record
+
+    def _take_in(self, number: int) -> None:
+        stream = self._spark.readStream
+        arrivals = stream.load(_as_pattern(self._source), "parquet", self._schema, **STRICT_READ)
+        entries = self._entries(located(arrivals), number)
+        _drain(entries.writeStream.option("path", self._ledger.path), self._ledger_progress)
 
-        state = self._spark.read.load(self._state, "statestore")
-        state = state.select("key.digest", "value.*").toDF("digest", "keeper", "size")
-        groups = materialize(state.where(F.col("size") > 1))
-        rows = materialize(salted_join(ledger, groups, ["digest"], "left", [LOCATOR]))
-
-        texts = self.documents().select(LOCATOR, field("text").alias("text"))
-        shared = materialize(_digests_of_different_texts(rows, texts))
-        if shared.isEmpty():
-            return _decided(rows)
-        sound = salted_join(rows, shared, ["digest"], "left_anti", [LOCATOR])
-        unsound = salted_join(ledger, shared, ["digest"], "left_semi", [LOCATOR])
-        return _decided(sound).unionByName(_decided(_grouped_by_text(unsound, texts)))
+        # Each task reduces its copies of a digest to one row before they meet in the state. Its
+        # reader tells aggregates apart by their function alone, so none is used twice.
+        earliness = F.struct(-F.col("update"), F.col("entry")[LOCATOR].alias(LOCATOR))
+        seen = (
+            stream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+            .load(self._ledger.path, "parquet", entries.schema)
+            .groupBy("digest")
+            .agg(F.count("*"), F.min("entry"), F.max(earliness))
+        )
+        with disk_backed_state(self._spark), session_settings(self._spark, _LOGGED_STATE):
+            _drain(seen.writeStream.outputMode("update").format("noop"), self._state)
 
-    def _entries(self, rows: DataFrame) -> DataFrame:
+    def _entries(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.select(
             self._digest(normalized(field("text"))).alias("digest"),
             seniority(field("doc_id"), F.lit(0)).alias("entry"),
+            F.lit(number).alias("update"),
         )
 
+    def _taken_in(self) -> DataFrame:
+        schema = self._entries(self.documents(), 0).schema
+        ledger = self._spark.read.load(self._ledger.path, "parquet", schema)
+        return ledger.withColumn(LOCATOR, F.col("entry")[LOCATOR])
+
+    def _groups(self, **options) -> DataFrame:
+        """The `size`, `keeper` and `witness` of the state's digests that have several rows."""
+        state = self._spark.read.load(self._state, "statestore", **options)
+        state = state.select("key.digest", "value.*").toDF("digest", "size", "keeper", "witness")
+        newest = latest_per_key(state.where(F.col("size") > 1), ["digest"], ["size"])
+        return newest.withColumn("witness", F.col("witness")[LOCATOR])
+
+    def _texts(self, wanted: DataFrame) -> DataFrame:
+        """Add the normal `text` to stored rows with locators. Only their files are opened."""
+        stored = self._spark.read.load(self._source, "parquet", self._schema, **STRICT_READ)
+        files = wanted.select(F.col(LOCATOR)["file"]).distinct().take(MAX_NAMED_FILES + 1)
+        if len(files) <= MAX_NAMED_FILES:
+            file = stored.metadataColumn("_metadata")["file_path"]
+            stored = stored.where(file.isin([name for (name,) in files]))
+        found = fetch(located(stored).select(LOCATOR, field("text").alias("text")), wanted)
+        return materialize(found.withColumn("text", normalized(F.col("text"))))
+
+    def _decide(self, rows: DataFrame, lists: list[str], is_wanted: Column) -> DataFrame:
+        if not lists:
+            return _decided(rows)
+        shared = self._spark.read.parquet(*((self._folder / name).path for name in lists))
+        sound = salted_join(rows, shared, ["digest"], "left_anti", [LOCATOR])
+        unsound = salted_join(self._taken_in(), shared, ["digest"], "left_semi", [LOCATOR])
+        regrouped = _grouped_by_text(self._texts(materialize(unsound))).where(is_wanted)
+        return _decided(sound).unionByName(_decided(regrouped))
+
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Add `keep_id`, `group_size`, `kept` and the normal text's `text_sha256` to every row."""
-    index = _index_once(docs)
-    decisions = index.decisions().withColumn("text_sha256", F.lower(F.hex("digest")))
+    index = _new_index(docs)
+    decisions = index.update().withColumn("text_sha256", F.lower(F.hex("digest")))
     decided = index.documents().join(decisions, LOCATOR)
     return unpacked(decided, "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each group of equal texts, with all its columns unchanged."""
-    index = _index_once(docs)
-    return without(index.documents(), index.decisions().where(~F.col("kept")))
+    index = _new_index(docs)
+    return without(index.documents(), index.update().where(~F.col("kept")))
 
 
-def _index_once(docs: DataFrame) -> DuplicateIndex:
+def _new_index(docs: DataFrame) -> DuplicateIndex:
     spark = docs.sparkSession
     folder = Location(spark, new_folder(spark, "duplicates"))
     folder.make_folder()
     folder.remove_at_exit()
-    index = DuplicateIndex(spark, stored_path(as_stored(docs)), docs.schema, folder.path)
-    index.update()
-    return index
-
-
-def _digests_of_different_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """Compare every hit with its keeper, which is repeated over tasks if it has many copies."""
-    pieces = F.least(F.ceil(F.col("size") / COPIES_PER_TASK), F.lit(4 * shuffle_partitions(rows)))
-    is_keeper = F.col(LOCATOR) == F.col("keeper")[LOCATOR]
-    hits = rows.where(F.col("size").isNotNull()).select(
-        LOCATOR, "digest", is_keeper.alias("is_keeper"), pieces.alias("pieces")
+    return DuplicateIndex(spark, stored_path(as_stored(docs)), docs.schema, folder.path)
+
+
+def _digests_of_different_texts(
+    rows: DataFrame, groups: DataFrame, with_texts: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Compare every hit with its witness, which is repeated over tasks if it has many copies."""
+    most = F.lit(4 * shuffle_partitions(rows))
+    pieces = F.least(F.ceil(F.col("size") / COPIES_PER_TASK), most).alias("pieces")
+    hits = rows.where(F.col(LOCATOR) != F.col("witness"))
+    wanted = hits.select(LOCATOR, "digest", pieces, F.lit(False).alias("is_witness")).union(
+        groups.select("witness", "digest", pieces, F.lit(True))
     )
-    hits = materialize(fetch(texts, hits).withColumn("text", normalized(F.col("text"))))
-    keepers = hits.where("is_keeper").select(
+    texts = with_texts(materialize(wanted))
+    witnesses = texts.where("is_witness").select(
         "digest",
         F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"),
-        F.col("text").alias("kept_text"),
+        F.col("text").alias("first_text"),
     )
-    copies = hits.where(~F.col("is_keeper")).withColumn(
+    copies = texts.where(~F.col("is_witness")).withColumn(
         "piece", F.pmod(F.xxhash64(LOCATOR), F.col("pieces"))
     )
-    compared = copies.join(keepers, ["digest", "piece"])
-    return compared.where(F.col("text") != F.col("kept_text")).select("digest").distinct()
+    compared = copies.join(witnesses, ["digest", "piece"])
+    return compared.where(F.col("text") != F.col("first_text")).select("digest").distinct()
 
 
-def _grouped_by_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    rows = materialize(fetch(texts, rows).withColumn("text", normalized(F.col("text"))))
+def _grouped_by_text(rows: DataFrame) -> DataFrame:
     groups = rows.groupBy("text").agg(F.min("entry").alias("keeper"), F.count("*").alias("size"))
     return salted_join(rows, groups, ["text"], "inner", [LOCATOR])
 

@@ -2,8 +2,10 @@ import hashlib
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from docferry.llm import exact_duplicates as module
 from docferry.llm.exact_duplicates import DuplicateIndex, drop_exact_duplicates, exact_duplicates
 from tests.llm.support import DOCUMENTS, numbered
 from tests.support import frame, tuples, write_parquet
@@ -49,6 +51,36 @@ def test_state_outlives_a_restart_and_never_counts_a_row_twice(spark, tmp_path):
     assert any((tmp_path / "index").rglob("*.sst"))
 
 
+def test_a_delivery_reads_only_its_own_rows_and_their_witnesses(spark, tmp_path):
+    source = tmp_path / "arrivals ü"
+    index = DuplicateIndex(spark, str(source), DOCUMENTS, str(tmp_path / "index"))
+    write_parquet(source / "witnesses.parquet", [(5, "a"), (6, "b")], DOCUMENTS)
+    write_parquet(source / "other.parquet", [(7, "x"), (8, "x"), (9, "a")], DOCUMENTS)
+    assert tuples(index.update().where("NOT kept"), "doc_id", "keep_id") == [(8, 7), (9, 5)]
+    # Made-up damage, which would fail any read of this file.
+    (source / "other.parquet").write_bytes(b"torn")
+    write_parquet(source / "new.parquet", [(1, "b"), (10, "a"), (11, "c")], DOCUMENTS)
+    decided = tuples(index.update(), *DECISION)
+    assert decided == [(1, 1, 2, True), (10, 5, 3, False), (11, 11, 1, True)]
+    assert tuples(index.decisions().where("kept"), "doc_id") == [(1,), (11,), (5,), (7,)]
+
+
+def test_an_update_that_stops_unchecked_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    def length_only(text):
+        return F.length(text).cast("string").cast("binary")
+
+    source, rows = tmp_path / "arrivals", [(5, "aa"), (1, "bb"), (7, "aa"), (8, "bb")]
+    index = DuplicateIndex(spark, str(source), DOCUMENTS, str(tmp_path / "index"), length_only)
+    write_parquet(source / "1.parquet", rows[:2], DOCUMENTS)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(module, "_digests_of_different_texts", None)
+        index.update()
+    with pytest.raises(RuntimeError, match="did not finish"):
+        index.decisions()
+    write_parquet(source / "2.parquet", rows[2:], DOCUMENTS)
+    assert tuples(index.update(), *DECISION) == expected(rows)
+
+
 def test_texts_with_the_same_digest_are_told_apart(spark, tmp_path, cluster_like):
     rows = list(enumerate(["aa", "bb", "aa", "bb", "cc", "x", "x", "long"]))
     source = write_parquet(tmp_path / "docs.parquet", rows, DOCUMENTS)
