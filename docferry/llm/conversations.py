@@ -43,7 +43,7 @@ def repair_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Data
 
     A row has `conv_id`, `part`, `is_whole`, the `COUNTS`, the `audit` of its edits and the
     `repaired` roles and texts. A turn's fault is the first of: `blank`, `duplicate` of an earlier
-    role and text, and `truncated`, if it does not end in `.`, `!` or `?`. `gaps` counts missing turn
+    role and text, and `truncated`, if it does not end in `.`, `!` or `?`. `gaps` counts missing
     numbers and `illegal` the neighbours whose roles may not follow each other. Blank and duplicate
     turns are deleted. Deleting costs 3, changing a role or inserting an empty turn 2, and keeping a
     truncated turn 1. Of equally cheap audits, the least wins.
@@ -135,7 +135,8 @@ def _repair_in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
         previous=lag(F.struct("turn", "role")),
         next=lead("number"),
     )
-    placed = materialize(placed.withColumn("said", F.struct("conversation", "role", digest("text"))))
+    said = F.struct("conversation", "role", digest("text"))
+    placed = materialize(placed.withColumn("said", said))
     firsts = placed.groupBy("said").agg(F.min("place").alias("first"))
     checked = salted_join(placed, firsts, ["said"], "inner", ["place"]).withColumns(
         {

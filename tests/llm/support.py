@@ -13,7 +13,7 @@ SOURCED = f"{DOCUMENTS}, source string"
 
 # Extra columns that are named like the operators' working and result columns.
 CLASHING = (
-    "locator doc size count score kept shard node entry weight "
+    "locator doc size count score kept shard node entry weight file row term update "
     "_result _word _salt _slice _metadata a.b"
 ).split()
 

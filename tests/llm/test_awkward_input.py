@@ -1,8 +1,11 @@
 """Every operator and pipeline stage on odd rows, clashing column names and an empty table."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
+from docferry.llm.decontamination import find_contamination
 from docferry.llm.exact_duplicates import exact_duplicates
 from docferry.llm.fingerprints import with_fingerprints
 from docferry.llm.mixing import mix_sources
@@ -21,7 +24,12 @@ def labels(docs):
     return frame(docs.sparkSession, rows, "doc_id bigint, quality int, toxic int")
 
 
+def benchmark(docs):
+    return frame(docs.sparkSession, [(1, "two words"), (None, None)], "item_id int, text string")
+
+
 OPERATORS = {
+    "decontamination": (lambda docs: find_contamination(docs, benchmark(docs)), set()),
     "exact_duplicates": (exact_duplicates, {"kept"}),
     "near_duplicates": (near_duplicates, {"kept"}),
     "fingerprints": (with_fingerprints, set()),
@@ -36,6 +44,9 @@ OPERATORS = {
 # What each stage keeps of the 13 awkward rows. The mix may repeat them.
 KEPT = {"toxicity": 13, "exact_dedup": 9, "near_dedup": 11, "sentencepiece": 13}
 
+# The rows with words outside the source of the long text, by id and source.
+SMALL_SOURCES = [(3, "s"), (6, "s"), (20, "s"), (20, "s"), (4, None), (5, None), (None, None)]
+
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_operators_keep_every_row_and_every_other_column(spark, name):
@@ -58,7 +69,16 @@ def test_stages_return_rows_as_they_came(spark, sample_dir, name, stage):
     docs = awkward_documents(spark)
     result = stage(spark, docs, sample_dir)
     rows = result.collect()
-    assert len(rows) == KEPT.get(name, len(rows)) > 0
-    if name != "sentencepiece":
+    if name == "mixing":
+        # The long text is nearly all words, so it comes once and the small sources three times.
+        copies = Counter((row.doc_id, row.source) for row in rows if row.source != "t")
+        assert copies == Counter(3 * SMALL_SOURCES)
+        assert [row.doc_id for row in rows].count(21) == 1
+    else:
+        assert len(rows) == KEPT[name]
+    if name == "sentencepiece":
+        others = docs.drop("text")
+        assert bag(row[: len(others.columns)] for row in rows) == bag(others.collect())
+    else:
         assert result.dtypes == docs.dtypes and set(rows) <= set(docs.collect())
     assert stage(spark, docs.limit(0), sample_dir).collect() == []
