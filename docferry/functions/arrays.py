@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from docferry.functions.columns import ColumnOrName, column
+
 _BLOCK = 64
 
 
@@ -13,6 +15,17 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def let_sql(name: str, value: str, body: str) -> str:
+    """`let` in SQL text: the `body`, in which `name` stands for the `value`."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def through_sql(value: ColumnOrName, build: Callable[[str], str]) -> Column:
+    """A column from SQL text that `build` makes around a name for the value."""
+    function = F.expr(f"given -> {build('given')}")
+    return F.call_function("transform", F.array(column(value)), function)[0]
+
+
 def running(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
     """The state after each item, where `aggregate` gives only the last. Pass bound `items`.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
-from docferry.functions.arrays import let
+from docferry.functions.arrays import let_sql, through_sql
 
 SPACES = " *+"
 WHITE_SPACE = r"\s*+"
@@ -20,7 +20,7 @@ DECIMAL_DIGITS = 38
 
 _NUMBER = r"[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _SHORT_NUMBER = r"\A *+[+-]?+(?=\.?\d)\d{0,38}+(?:\.\d{0,38}+)?+ *+\z"
-_WIDEST_INTEGER = DecimalType(38, 19)
+_WIDEST_INTEGER = "decimal(38, 19)"
 
 # Take the number apart, count its digits before the point, fit them into a decimal, and spell it.
 _PLAIN_DECIMAL_STEPS = (
@@ -73,17 +73,19 @@ def to_double(text: Column, padding: str = SPACES) -> Column:
 
 def to_decimal(text: Column, data_type: DecimalType) -> Column:
     """The number, rounded half away from zero to the type's scale."""
-    return _shortened(text).try_cast(data_type)
+    short = F.when(text.rlike(_SHORT_NUMBER), text).otherwise(through_sql(text, _shortened_sql))
+    return short.try_cast(data_type)
 
 
 def to_integer(text: Column, data_type: DataType | str = "bigint") -> Column:
     """The number if it is whole, as `3`, `3.0` and `3e2` are and `3.5` is not."""
 
-    def if_whole(plain: Column) -> Column:
-        return F.when(~plain.rlike(r"\.0*+[1-9]"), plain.try_cast(_WIDEST_INTEGER))
+    def if_whole(number: str) -> str:
+        whole = rf"if(plain RLIKE r'\.0*+[1-9]', NULL, try_cast(plain AS {_WIDEST_INTEGER}))"
+        return let_sql("plain", _shortened_sql(number), whole)
 
     return F.when(text.rlike(r"\A-?+\d++\z"), text.try_cast(data_type)).otherwise(
-        let(_shortened(text), if_whole).try_cast(data_type)
+        through_sql(text, if_whole).try_cast(data_type)
     )
 
 
@@ -92,8 +94,8 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
-def plain_decimal(number: Column) -> Column:
-    """A number's text without exponent and in at most 38 digits; null from 1e38 upwards.
+def plain_decimal_sql(number: str) -> str:
+    """SQL for a number's text without exponent and in at most 38 digits; null from 1e38 upwards.
 
     If digits must go, the last one that stays is made odd. Rounding to fewer places then gives
     what it would have given, and a fraction never turns into a whole number. The time is linear,
@@ -102,20 +104,20 @@ def plain_decimal(number: Column) -> Column:
     return _through(number, _PLAIN_DECIMAL_STEPS)
 
 
-def canonical_number(number: Column) -> Column:
-    """One spelling for all JSON numbers of equal value: `1.50` and `0.15E1` both give `15e-1`."""
+def canonical_sql(number: str) -> str:
+    """SQL for one spelling of all JSON numbers of equal value: `1.50` and `0.15E1` are `15e-1`."""
     return _through(number, _CANONICAL_STEPS)
 
 
-def _through(value: Column, steps: Sequence[str]) -> Column:
-    result = F.array(value)
+def _through(value: str, steps: Sequence[str]) -> str:
+    result = f"array({value})"
     for step in steps:
-        result = F.call_function("transform", result, F.expr(step))
-    return result[0]
+        result = f"transform({result}, {step})"
+    return f"{result}[0]"
 
 
-def _shortened(text: Column) -> Column:
-    return F.when(text.rlike(_SHORT_NUMBER), text).when(_spells(text), plain_decimal(text))
+def _shortened_sql(text: str) -> str:
+    return rf"if({text} RLIKE r'\A{SPACES}{_NUMBER}{SPACES}\z', {plain_decimal_sql(text)}, NULL)"
 
 
 def _spells(text: Column, padding: str = SPACES) -> Column:

@@ -5,76 +5,74 @@ text is therefore parsed as an element of an array, next to a seal. The seal is
 which the text cannot contain, so it comes out in its place only if the text is exactly one value.
 
 No depth or length makes a text invalid. The rare text that Spark's variants cannot take as it is
-gets respelled first; see `_respelled`. Where an object repeats a member name, the value that holds
-it cannot be read.
+gets respelled first, and `is_exact` tells whether that changed a value. Where an object repeats a
+member name, the value that holds it cannot be read.
 """
 
 import re
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docferry.functions.arrays import let, running
+from docferry.functions.arrays import through_sql
 from docferry.functions.columns import ColumnOrName, column
-from docferry.functions.numbers import DECIMAL_DIGITS, plain_decimal
-from docferry.functions.tokens import STRING_TOKEN, bare_tokens, depth_change
+from docferry.functions.respelling import (
+    CHECKED,
+    SEAL,
+    STRICT,
+    is_exact_sql,
+    is_value_sql,
+    respelled_sql,
+)
 
-VARIANT_DEPTH = 500
-"""A variant holds containers below this level as strings of their JSON text. Spark takes about a
-kilobyte of stack per level, so one deeper variant could bring down every executor that meets it."""
-
-VARIANT_NAME_CHARS = 50_000
-"""Spark's parser refuses a longer member name, so a variant holds its SHA-256 instead."""
-
-_SEAL = "docferry_seal"
 _LETTERS = re.compile(r'\w*|"\w*"')
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
-}
-_CHECKED = {**_STRICT, "columnNameOfCorruptRecord": "error"}
-
-# A number that a variant would hold as a double, and the next member name after a match.
-_INEXACT = rf"-?+\d(?:[\d.]{{{DECIMAL_DIGITS}}}|[\d.]*+[eE])"
-_NEXT_NAME = rf'\G((?:[^"]++|{STRING_TOKEN}(?!\s*+:))*+)({STRING_TOKEN})\s*+:'
 
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is valid. Never null. Values are checked and skipped, but never built."""
     text = column(text)
     is_object = text.startswith("{") & _members(text, text, []).isNotNull()
-    return F.coalesce(is_object, F.lit(False)) | _is_any_value(text)
+    return F.coalesce(is_object, F.lit(False)) | through_sql(text, is_value_sql)
 
 
 def parse_json(text: ColumnOrName) -> Column:
     """The text as a variant, or null if it is invalid."""
     text = column(text)
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), _respelled(text), F.lit(","), seal.cast("string"), F.lit("]"))
+    seal, body = F.xxhash64(text), through_sql(text, respelled_sql)
+    sealed = F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]"))
     return _checked(
-        F.from_json(sealed, "array<variant>", _STRICT),
+        F.from_json(sealed, "array<variant>", STRICT),
         lambda pair: F.try_variant_get(F.get(pair, 1), "$", "bigint") == seal,
     )[0]
 
 
+def is_exact(text: ColumnOrName) -> Column:
+    """Whether `parse_json` holds all of a valid text as it is.
+
+    It does not below 500 levels, nor a name of over 50,000 bytes, half a surrogate pair, or a
+    number that neither a decimal of 38 digits nor a double can hold.
+    """
+    return through_sql(text, is_exact_sql)
+
+
 def parse_members(text: ColumnOrName, names: Sequence[str], exact_numbers: bool = True) -> Column:
     """Some top-level members as the variants `m0`, `m1` and so on; null if it is no valid object.
 
     All other members are checked and skipped, but never built. Without `exact_numbers`, which costs
     a search of the text, a number with an exponent or over 38 digits is held as a double.
     """
-    return _members(column(text), _respelled(column(text), exact_numbers), names)
+    body = through_sql(text, partial(respelled_sql, exact_numbers=exact_numbers))
+    return _members(column(text), body, names)
 
 
 def unescaped(string_tokens: Column) -> Column:
     """The strings that an array of JSON string tokens stands for."""
     listed = F.concat(F.lit("["), F.array_join(string_tokens, ","), F.lit("]"))
-    return F.from_json(listed, "array<string>", _STRICT)
+    return F.from_json(listed, "array<string>", STRICT)
 
 
 def may_spell(text: ColumnOrName, literals: Sequence[str]) -> Column:
@@ -92,7 +90,7 @@ def may_have_member(text: ColumnOrName, names: Sequence[str]) -> Column:
 
 
 def _members(text: Column, body: Column, names: Sequence[str]) -> Column:
-    seal, seal_name = F.xxhash64(text), _SEAL + "_" * max(map(len, names), default=0)
+    seal, seal_name = F.xxhash64(text), SEAL + "_" * max(map(len, names), default=0)
     sealing = F.concat(F.lit(f'{{"{seal_name}":'), seal.cast("string"), F.lit("}"))
     sealed = F.concat(F.lit('{"v":['), sealing, F.lit(","), body, F.lit(","), sealing, F.lit("]}"))
 
@@ -108,60 +106,7 @@ def _members(text: Column, body: Column, names: Sequence[str]) -> Column:
 
     # Spark would take two names that differ only in case for one.
     numbered = schema([f"m{n}" for n in range(len(names))])
-    return _checked(F.from_json(sealed, schema(names), _CHECKED).cast(numbered), intact)["v"][1]
-
-
-def _is_any_value(text: Column) -> Column:
-    """Only a single value can stand both for a member and for the elements of an array."""
-    # Long names are checked as values, whose length the parser does not limit.
-    is_long = F.octet_length(text) > VARIANT_NAME_CHARS
-    body = F.when(is_long, F.regexp_replace(text, _NEXT_NAME, '$1"":$2,"":')).otherwise(text)
-    seal = F.xxhash64(text).cast("string")
-    parts = F.lit('{"a":'), body, F.lit(',"b":['), body, F.lit(f'],"{_SEAL}":'), seal, F.lit("}")
-    parsed = F.from_json(F.concat(*parts), f"{_SEAL} string, error string", _CHECKED)
-    return let(parsed, lambda found: found["error"].isNull() & found[_SEAL].eqNullSafe(seal)) & (
-        text.isNotNull()
-    )
-
-
-def _respelled(text: Column, exact_numbers: bool = True) -> Column:
-    """The text, or if it is deep, long or has numbers that would be rounded, a safe spelling of it.
-
-    Containers below `VARIANT_DEPTH` become strings and overlong names become digests. Numbers with
-    an exponent or many digits become plain decimals, or short doubles if they fit no decimal.
-    """
-
-    def respell(token: Column, depth: Column) -> Column:
-        escaped = F.regexp_replace(F.regexp_replace(token, r'"\s++:\z', '":'), r'["\\]', r"\\$0")
-        nearest = token.try_cast("double")
-        number = F.coalesce(
-            F.when(F.abs(nearest) >= 1e-18, plain_decimal(token)),
-            F.replace(nearest.cast("string"), F.lit("Infinity"), F.lit("1e999")),
-        )
-        long_name = token.endswith(":") & (F.octet_length(token) > VARIANT_NAME_CHARS)
-        return (
-            F.when((depth == VARIANT_DEPTH + 1) & token.isin("[", "{"), F.concat(F.lit('"'), token))
-            .when((depth == VARIANT_DEPTH) & token.isin("]", "}"), F.concat(token, F.lit('"')))
-            .when(depth > VARIANT_DEPTH, escaped)
-            .when(long_name, F.concat(F.lit('"'), F.sha2(token, 256), F.lit('":')))
-            .when(token.rlike(rf"\A{_INEXACT}"), number)
-        )
-
-    def rejoin(found: Column) -> Column:
-        depths = running(found, F.lit(0), lambda depth, token: depth + depth_change(token))
-        respelled = F.zip_with(found, depths, lambda t, depth: F.coalesce(respell(t, depth), t))
-        return F.array_join(respelled, "")
-
-    # Within this many more levels, the default limit of Spark's parser is ours.
-    spare = 1_000 - VARIANT_DEPTH
-    probe = F.json_array_length(F.concat(F.lit("[" * spare), text, F.lit("]" * spare)))
-    size = F.octet_length(text)
-    n_brackets = size - F.octet_length(F.replace(F.replace(text, F.lit("{")), F.lit("[")))
-    may_be_deep = (size > 2 * VARIANT_DEPTH) & (n_brackets > VARIANT_DEPTH)
-    is_unusual = ((size > VARIANT_NAME_CHARS) | may_be_deep) & probe.isNull()
-    if exact_numbers:
-        is_unusual |= F.concat(F.lit("["), text).rlike(rf"[:,\[]\s*+{_INEXACT}")
-    return F.when(~is_unusual, text).when(_is_any_value(text), let(bare_tokens(text), rejoin))
+    return _checked(F.from_json(sealed, schema(names), CHECKED).cast(numbered), intact)["v"][1]
 
 
 def _checked(value: Column, test: Callable[[Column], Column]) -> Column:

@@ -21,9 +21,12 @@ def tokens(text: ColumnOrName) -> Column:
 
 def bare_tokens(text: ColumnOrName, commas: bool = True) -> Column:
     """A text's names with their colons, its scalars, brackets and commas, and no white space."""
+    return F.regexp_extract_all(column(text), F.lit(bare_token_pattern(commas)), 0)
+
+
+def bare_token_pattern(commas: bool = True) -> str:
     marks = r"[\[\]{},]" if commas else r"[\[\]{}]"
-    pattern = rf'{STRING_TOKEN}(?:\s*+:)?+|{marks}|[^\s"\[\]{{}},]++'
-    return F.regexp_extract_all(column(text), F.lit(pattern), 0)
+    return rf'{STRING_TOKEN}(?:\s*+:)?+|{marks}|[^\s"\[\]{{}},]++'
 
 
 def count_values(text: ColumnOrName) -> Column:

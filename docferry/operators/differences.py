@@ -8,9 +8,9 @@ over the text, so no depth is too great and no number is rounded.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.arrays import let, running
+from docferry.functions.arrays import let, running, through_sql
 from docferry.functions.json import pointer_step, text_kind
-from docferry.functions.numbers import canonical_number
+from docferry.functions.numbers import canonical_sql
 from docferry.functions.parsing import is_json, unescaped
 from docferry.functions.tokens import STRING_BODY, STRING_TOKEN, bare_tokens
 from docferry.plans.filters import including
@@ -93,7 +93,7 @@ def _entry(token: Column, path_after: Column) -> Column:
     value = (
         F.when(token.startswith('"'), F.concat(F.lit('"'), _text(token)))
         .when(token.isin("{", "[", "true", "false", "null"), token)
-        .otherwise(canonical_number(token))
+        .otherwise(through_sql(token, canonical_sql))
     )
     is_value = ~token.endswith(":") & ~token.isin("]", "}", ",")
     return F.when(is_value, F.concat(path, F.lit(_SEPARATOR), value))

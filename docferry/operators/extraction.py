@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType
 
 from docferry.functions.columns import column
 from docferry.functions.json import MemberPath, elements, member, members, path_names, text_kind
-from docferry.functions.parsing import may_have_member, parse_json, parse_members
+from docferry.functions.parsing import is_exact, may_have_member, parse_json, parse_members
 from docferry.operators.collections import collection_filter, fetch_by_uri, memberships
 from docferry.plans.joins import salted_join
 from docferry.plans.once import evaluate_once
@@ -38,8 +38,13 @@ def fields_of(texts: Sequence[str]) -> Fields:
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
-    """Add `doc`, the whole body as a variant; null if the body is not one whole JSON value."""
-    return evaluate_once(docs, "doc", parse_json("content"))
+    """Add `doc`, the whole body as a variant, and `is_exact`; both are null if it is not JSON.
+
+    Where `is_exact` is false, the body has something that no variant can hold, and only `content`
+    has all of it. See `functions.parsing.is_exact`.
+    """
+    parsed = evaluate_once(docs, "doc", parse_json("content"))
+    return parsed.withColumn("is_exact", F.when(F.isnotnull("doc"), is_exact("content")))
 
 
 def describe_documents(docs: DataFrame, type_member: str = "type") -> DataFrame:

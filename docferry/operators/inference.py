@@ -79,7 +79,7 @@ def documents_to_inferred_table(
     schema = infer_schema(docs, shape)
     doc = F.col("doc")
     names = _distinct_names(schema.names, taken=["uri", UNFIT])
-    fits = members(doc).isNotNull() & _fits(doc, schema)
+    fits = members(doc).isNotNull() & F.col("is_exact") & _fits(doc, schema)
     return parse_documents(docs).select(
         "uri",
         *(member(doc, [f.name], f.dataType).alias(name) for f, name in zip(schema, names)),

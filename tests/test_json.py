@@ -12,6 +12,7 @@ from docferry.operators.extraction import (
     Member,
     describe_documents,
     documents_to_rows,
+    parse_documents,
     query_documents,
 )
 from docferry.operators.profiling import json_path_profile
@@ -83,6 +84,9 @@ def test_validity_agrees_with_another_parser(spark, texts):
                 '" +007 "': 7,
                 "3e2": 300,
                 "3.5": None,
+                "1e-400": None,
+                f"-0.{'0' * 400}1": None,
+                "0e-400": 0,
                 "true": None,
                 '"7 days"': None,
                 "9223372036854775807": 2**63 - 1,
@@ -220,6 +224,16 @@ def test_no_size_makes_a_body_invalid(spark, target, extra, n_paths):
     assert edited.first().content == body.replace(',"total":5', "")
 
 
+def test_a_tree_that_differs_from_its_text_is_flagged(spark):
+    exact = ["[1.50,2.5e3,1e-300,-0e9]", "[" * 500 + "]" * 500, r'"\ud83d\ude9a \\ud800"', "9" * 38]
+    altered = ["1e-400", "1e400", f"0.{'3' * 40}", "[" * 501 + "]" * 501, r'"\ud800"']
+    altered.append(json.dumps({"n" * 60_000: 1}))
+    parsed = parse_documents(documents(spark, {text: text for text in [*exact, *altered, "{"]}))
+    assert by_key(parsed, "content", "is_exact") == (
+        dict.fromkeys(exact, True) | dict.fromkeys(altered, False) | {"{": None}
+    )
+
+
 def test_many_brackets_side_by_side_are_not_deep(spark):
     docs = documents(spark, {"d": {"n": 1, "a": [[{}]] * 2_000, "s": "[" * 2_000}})
     assert tuples(documents_to_rows(docs, {"n": "int"})) == [("d", 1)]
