@@ -1,15 +1,20 @@
 """Preparing rows for a classifier: numbers, splits, vectors and label indexes."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docferry.functions.columns import ColumnOrName, column
+from docferry.functions.columns import ColumnOrName, column, unused_name
 from docferry.functions.encoding import typed_json
 from docferry.functions.numbers import SPACES, finite, to_double
+from docferry.plans.joins import salted_join
+from docferry.plans.scratch import materialize
+from docferry.plans.sizes import fits_broadcast
+from docferry.plans.windows import row_number, sliced_window, whole_window
 
 # The default seed of splits and forests, and the default shares of training and test rows.
 SEED = 5043
@@ -18,6 +23,18 @@ SPLIT_WEIGHTS = (0.7, 0.3)
 TRAIN = "train"
 TEST = "test"
 
+MAX_MODEL_CLASSES = 100_000
+
+
+class LabelIndex(NamedTuple):
+    """The mapping from the classes in the column `label` to the indexes in the column `output`."""
+
+    table: DataFrame
+    """Each `class`, as text, with its `index`. Write it anywhere to keep it for other rows."""
+
+    label: str
+    output: str = "label"
+
 
 def cast_to_double(rows: DataFrame, columns: Sequence[str], padding: str = SPACES) -> DataFrame:
     """Turn the columns into doubles under their own names; what is not a number becomes null.
@@ -90,24 +107,38 @@ def assemble_features(
 
 
 def class_counts(rows: DataFrame, label: str) -> dict[str, int]:
-    """The rows per non-null class, as text, by falling frequency and then by that text."""
-    text = column(label).cast("string")
-    counts = rows.where(text.isNotNull()).groupBy(text).count().collect()
-    return dict(sorted(counts, key=lambda row: (-row[1], row[0])))
+    """The rows per class of a model to be fitted, in the order of `fit_label_index`.
 
+    Every leaf of a tree holds a count per class, so more than `MAX_MODEL_CLASSES` are refused.
+    """
+    counts = _per_class(rows, label).orderBy(F.desc("count"), "class").take(MAX_MODEL_CLASSES + 1)
+    if len(counts) > MAX_MODEL_CLASSES:
+        raise ValueError(f"{label} has over {MAX_MODEL_CLASSES} classes, which no model can hold")
+    return dict(counts)
 
-def label_index(classes: Sequence[str], label: str, output: str = "label") -> StringIndexerModel:
-    """The mapping from a class to its place among `classes`. It can be saved for other rows."""
-    return StringIndexerModel.from_labels(list(classes), label, output, handleInvalid="keep")
 
+def fit_label_index(rows: DataFrame, label: str, output: str = "label") -> LabelIndex:
+    """Give the commonest non-null class index 0.0, the next 1.0, and so on; ties sort as text.
 
-def fit_label_index(rows: DataFrame, label: str, output: str = "label") -> StringIndexerModel:
-    """The mapping that gives the commonest class index 0.0, the next 1.0, and so on."""
-    return label_index(class_counts(rows, label), label, output)
+    The classes are ranked in Spark, so there may be any number of them.
+    """
+    counts = materialize(_per_class(rows, label).withColumn("rarity", -F.col("count")))
+    window = whole_window if fits_broadcast(counts) else sliced_window
+    ranked = window(counts, [], ["rarity", "class"], place=row_number())
+    table = ranked.select("class", (F.col("place") - 1).cast("double").alias("index"))
+    return LabelIndex(table, label, output)
 
 
-def index_labels(rows: DataFrame, index: StringIndexerModel) -> DataFrame:
+def index_labels(rows: DataFrame, index: LabelIndex) -> DataFrame:
     """Add each row's class index, which is null if its class is null or unknown to the mapping."""
-    output = index.getOutputCol()
-    known = F.when(column(output) < len(index.labelsArray[0]), column(output))
-    return index.transform(rows).withColumn(output, known)
+    text, found = unused_name(rows, "class"), unused_name(rows, "index")
+    keyed = rows.withColumn(text, column(index.label).cast("string"))
+    table = index.table.select("class", "index").toDF(text, found)
+    whole_row = F.struct(*map(column, rows.columns)).cast("string")
+    joined = salted_join(keyed, table, [text], "left", [whole_row])
+    return joined.withColumn(index.output, F.col(found)).drop(text, found)
+
+
+def _per_class(rows: DataFrame, label: str) -> DataFrame:
+    text = column(label).cast("string")
+    return rows.where(text.isNotNull()).groupBy(text.alias("class")).count()

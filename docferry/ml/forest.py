@@ -7,13 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.functions.columns import column
-from docferry.ml.features import SEED, all_present, class_counts, index_labels, label_index
+from docferry.ml.features import SEED, all_present, class_counts
 from docferry.plans.literals import small_table
 from docferry.plans.once import evaluate_once
 
@@ -75,7 +75,9 @@ class TrainingSet:
         self._assembler = VectorAssembler(
             inputCols=list(features), outputCol=_VECTOR, handleInvalid="keep"
         )
-        self._label_index = label_index(counts, label, LABEL_INDEX)
+        self._label_index = StringIndexerModel.from_labels(
+            list(counts), label, LABEL_INDEX, handleInvalid="keep"
+        )
         dealt = (
             rows.select(*map(column, dict.fromkeys([key, *features, label])))
             .repartition(_task_count(self.n_rows), column(key))
@@ -127,7 +129,8 @@ def predict(forest: Forest, rows: DataFrame) -> DataFrame:
     """
     scored = forest.model.transform(forest.assembler.transform(rows))
     if forest.label_index.getInputCol().lower() in map(str.lower, rows.columns):
-        scored = index_labels(scored, forest.label_index)
+        known = F.when(F.col(LABEL_INDEX) < len(forest.classes), F.col(LABEL_INDEX))
+        scored = forest.label_index.transform(scored).withColumn(LABEL_INDEX, known)
     chances = F.when(all_present(forest.features), vector_to_array(F.col("probabilities")))
     greatest = F.array_max("probabilities")
     index = F.array_position("probabilities", greatest) - 1

@@ -10,6 +10,7 @@ from docferry.jobs import credit
 from docferry.ml.credit import FEATURES, LABEL
 from docferry.ml.evaluation import fit_with_holdout, precision_recall
 from docferry.ml.features import (
+    LabelIndex,
     cast_to_double,
     fit_label_index,
     index_labels,
@@ -60,6 +61,18 @@ def test_any_number_of_classes_is_indexed(spark):
     assert by_key(indexed, "y", "label") == {f"{n:05}": n for n in range(20_000)}
 
 
+def test_many_classes_are_ranked_and_joined_without_being_collected(
+    spark, cluster_like, target, monkeypatch
+):
+    monkeypatch.setattr("docferry.ml.features.MAX_MODEL_CLASSES", 10)
+    rows = spark.range(6_000).selectExpr("id", "if(id % 3 = 0, 9999, 1000 + id) AS y")
+    fit_label_index(rows, "y").table.write.parquet(target)
+    indexed = index_labels(rows, LabelIndex(spark.read.parquet(target), "y"))
+    assert by_key(indexed, "id", "label") == {n: n % 3 and n - n // 3 for n in range(6_000)}
+    with pytest.raises(ValueError, match="over 10 classes"):
+        train_forest(rows, ["id"], "y", "id")
+
+
 def test_split_depends_on_seed_and_key_alone(spark):
     def subsets(rows, **options):
         return by_key(train_test_split(rows, "id", **options), "id", "subset")
