@@ -19,6 +19,10 @@ empty text, repeated rows and ids count as separate documents, a null id sorts l
 table gives an empty result. Other columns pass through, unless a result column has their name and
 so replaces them. The operators that run Python lower the session's limit on Arrow batches; see
 `arrays.bound_batches`.
+
+No operator cuts or refuses a long text. Each is handled whole in one task, whose memory follows its
+longest text: for one of 20 MB, allow up to a gigabyte outside the heap. Only `token_counts` works
+through a text in chunks.
 """
 
 from pyspark import cloudpickle

@@ -10,7 +10,7 @@ this evidence leads it to expect, over whole texts of both classes.
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -86,13 +86,10 @@ class ToxicityTagger(NamedTuple):
     calibration: tuple[float, float] = (np.inf, 0.0)
     """The intercept and slope of the log odds that a text with spans is toxic, by `_severity`."""
 
-    def weights_of(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.features, hashes)
-        return np.append(self.weights, 0)[at] * (np.append(self.features, 0)[at] == hashes)
-
     def marginals(self, words: Words) -> np.ndarray:
         """For each token, the probability that it is toxic."""
-        scores = _scores(_by_role(self.weights_of(feature_hashes(words.distinct))), words)
+        weights = _looked_up(feature_hashes(words.distinct), self.features, self.weights)
+        scores = _scores(_by_role(weights), words)
         return crf.marginals(scores + self.bias, words.bounds, self.transitions)
 
     def assess(self, texts: pa.Array) -> pa.Array:
@@ -159,7 +156,8 @@ def fit_texts(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityTagger:
     toxic text are not blamed for its label.
     """
     words = _joined([tokenize(part).words for part in slices(texts)] or [tokenize(texts).words])
-    in_toxic, counts = is_toxic[owners(words.bounds)], _originality(words)
+    pa.default_memory_pool().release_unused()
+    in_toxic, counts = np.repeat(is_toxic, np.diff(words.bounds)), _originality(words)
     if in_toxic.all() or not in_toxic.any():
         return _finds_nothing()
     by_chance = counts[in_toxic].sum() / counts.sum()
@@ -202,11 +200,10 @@ def fit_tagger(sequences: DataFrame, n_sequences: int = 20_000) -> ToxicityTagge
 def feature_hashes(words: pa.Array) -> np.ndarray:
     """A row of 32-bit hashes per feature. The last two are the word as left and right neighbour."""
     whole = hash_strings(words)
-    grams = [pc.utf8_slice_codeunits(words, 0, n) for n in LEADING_CHARS]
-    grams += [pc.utf8_slice_codeunits(words, -n) for n in TRAILING_CHARS]
-    hashes = np.stack([whole, *map(hash_strings, grams), whole, whole])
-    hashes += np.arange(len(hashes), dtype=np.uint64)[:, None] * GOLDEN
-    return scramble(hashes).astype(np.uint32)
+    cuts = [*((0, n) for n in LEADING_CHARS), *((-n,) for n in TRAILING_CHARS)]
+    grams = (hash_strings(pc.utf8_slice_codeunits(words, *cut)) for cut in cuts)
+    rows = enumerate(chain([whole], grams, [whole, whole]))
+    return np.stack([scramble(hashes + np.uint64(row)).astype(np.uint32) for row, hashes in rows])
 
 
 def tokenize(texts: pa.Array) -> Tokens:
@@ -280,11 +277,11 @@ def _repeated_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
     A feature of a single token could only memorise it. All such share place 0, of weight 0.
     """
-    hashes, places = np.unique(feature_hashes(words.distinct), return_inverse=True)
-    uses = np.bincount(words.codes, minlength=len(words.distinct))
-    is_repeated = np.bincount(places.ravel(), np.tile(uses, len(places))) > 1
-    numbers = np.cumsum(is_repeated) * is_repeated
-    return np.append(np.uint32(0), hashes[is_repeated]), numbers[places]
+    hashes = feature_hashes(words.distinct)
+    is_repeated = np.bincount(words.codes, minlength=len(words.distinct)) > 1
+    ordered = np.sort(np.append(hashes, hashes[:, is_repeated]))
+    repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    return np.pad(repeated, (1, 0)), _looked_up(hashes, repeated, np.arange(len(repeated)) + 1)
 
 
 def _finds_nothing() -> ToxicityTagger:
@@ -324,14 +321,23 @@ def _maxima(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _originality(words: Words) -> np.ndarray:
     """For each token, one over how often the words that lead up to it, or on from it, occur."""
-    phrases = np.zeros(len(words.codes), np.uint64)
+    word_hashes = hash_strings(words.distinct).astype(np.uint32)
+    phrases = np.zeros(len(words.codes), np.uint32)
     for shift in range(_REPEAT_TOKENS):
-        phrases = scramble(phrases + np.roll(words.codes, shift).astype(np.uint64))
-    codes = pa.array(phrases).dictionary_encode().indices.to_numpy()
-    repeats = np.bincount(codes).astype(np.float32)[codes]
+        phrases *= GOLDEN.astype(np.uint32)
+        phrases += np.roll(word_hashes[words.codes], shift)
+    ordered = np.sort(phrases)
+    repeated, n_more = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
+    repeats = 1 + _looked_up(phrases, repeated, n_more.astype(np.float32))
     return 1 / np.maximum(repeats, np.roll(repeats, 1 - _REPEAT_TOKENS))
 
 
+def _looked_up(wanted: np.ndarray, ascending_keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, or 0 for an unknown one."""
+    at = np.searchsorted(ascending_keys, wanted)
+    return np.pad(values, (0, 1))[at] * (np.pad(ascending_keys, (0, 1))[at] == wanted)
+
+
 def _joined(parts: Sequence[Words]) -> Words:
     coded = pa.chunked_array(pa.DictionaryArray.from_arrays(p.codes, p.distinct) for p in parts)
     coded = coded.unify_dictionaries().combine_chunks()

@@ -73,6 +73,29 @@ def test_files_are_sorted_rolled_and_the_same_on_every_run(spark, rows, tmp_path
     assert len(set(record_ids)) == len(record_ids) and referred <= set(record_ids)
 
 
+def test_records_equal_a_plain_reading_of_the_files(spark, rows, target):
+    write_warc(frame(spark, rows, PAGES), target, SMALL_FILES)
+    found = []
+    for path in sorted(Path(target).glob("pages-*.warc.gz")):
+        with gzip.open(path) as file:
+            while version := file.readline():
+                lines = (line.decode().rstrip("\r\n") for line in iter(file.readline, b"\r\n"))
+                headers = dict(line.split(": ", 1) for line in lines)
+                block = file.read(int(headers["Content-Length"]))
+                assert (version, file.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
+                if headers["WARC-Type"] != "warcinfo":
+                    payload = block.partition(b"\r\n\r\n")[2]
+                    found.append((headers.get("Docferry-Page-ID"), headers["WARC-Type"], payload))
+
+    expected, seen = [], set()
+    for page_id, _, html in sorted(rows, key=lambda row: (row[0] is None, row[0])):
+        payload = (html or "").encode()
+        record = ("revisit", b"") if len(payload) >= 100 and html in seen else ("response", payload)
+        expected.append((None if page_id is None else str(page_id), *record))
+        seen.add(html)
+    assert found == expected
+
+
 def test_only_a_committed_archive_is_read_and_it_is_never_overwritten(spark, target):
     pages = frame(spark, [(1, "u", "text")], PAGES)
     Path(target).mkdir()
