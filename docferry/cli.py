@@ -68,6 +68,7 @@ JOBS: dict[str, Callable] = {
     "stream-json": streams.stream_json,
     "stream-monitor": streams.stream_monitor,
     "stream-replica": streams.stream_replica,
+    "stream-changes": streams.stream_changes,
     "stream-counts": streams.stream_counts,
     "stream-matches": streams.stream_matches,
     "stream-scores": streams.stream_scores,

@@ -110,8 +110,7 @@ def merge_into_documents(
     if not database.segments(DOCUMENTS):
         raise LookupError(f"{path} is no database that results can be merged into")
     uri = row_key(results, key)
-    is_keyless = F.coalesce(uri, F.lit("")) == ""
-    encoded = results.where(~is_keyless).select(
+    encoded = results.where(uri.isNotNull()).select(
         uri.alias("uri"),
         typed_json(other for other in results.columns if other != key).alias("_result"),
         typed_json(results.columns).alias("_record"),
@@ -125,6 +124,6 @@ def merge_into_documents(
     strays = edited.where(~F.col("_merged")).select(reason, "_record")
     load = Load(database, name or f"results at {'.'.join(path_names(place))}")
     load.upsert(edited.where("_merged").drop("_result", "_record", "_found", "_merged"))
-    load.reject(reject_records(results, F.when(is_keyless, NO_KEY)).union(strays))
+    load.reject(reject_records(results, F.when(uri.isNull(), NO_KEY)).union(strays))
     record = load.commit()
     return ResultCounts(record.n_replaced, record.n_rejected)

@@ -61,6 +61,18 @@ def stream_replica(
     replica.replicate(changes, read_documents(spark, store), target, every).awaitTermination()
 
 
+def stream_changes(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    every: str | None = None,
+    max_files: int = MAX_FILES,
+) -> None:
+    """Apply arriving changes to a database, in its layout and with its history."""
+    changes = read_stream(spark, source, CHANGE_LOG_SCHEMA, max_files)
+    replica.apply_stream(changes, target, every).awaitTermination()
+
+
 def stream_counts(
     spark: SparkSession,
     source: str,

@@ -23,7 +23,7 @@ from docferry.plans.filters import excluding, including
 from docferry.plans.latest import latest_per_key
 from docferry.plans.scratch import materialize
 from docferry.plans.sizes import count_each
-from docferry.sources.database import BASE, DELETED, DOCUMENTS, REJECTS, Database, Segment
+from docferry.sources.database import BASE, CHANGES, DELETED, DOCUMENTS, REJECTS, Database, Segment
 from docferry.sources.history import append_history, load_instant
 from docferry.sources.superseding import ORIGIN, look_up, supersede
 
@@ -63,6 +63,7 @@ class Load:
         self.number = (database.last_load or {}).get("load_no", 0) + 1
         self.rejected: Segment | None = None
         self._written: list[Segment] = []
+        self._buried: Segment | None = None
         self._replaced: DataFrame | None = None
         self._withdrawn: DataFrame | None = None
         self._n_withdrawn = 0
@@ -124,6 +125,8 @@ class Load:
         database, self._instant = self.database, None
         if not database.segments(DOCUMENTS):
             raise LookupError(f"{database.root.path} holds no documents to change")
+        if database.segments(CHANGES):
+            raise ValueError(f"{database.root.path} has a log that must be applied first")
         changes = changes.select(*CHANGE_COLUMNS)
         if database.layout.history:
             append_history(database, changes)
@@ -174,6 +177,7 @@ class Load:
             self._record_history()
         elif database.layout.history and not database.segments(BASE):
             database.replace(BASE, *database.segments(DOCUMENTS))
+            self._record_history()
         record = LoadRecord(
             self.number,
             self.name,
@@ -252,19 +256,22 @@ class Load:
     def _bury(self, deletes: Segment) -> None:
         self.database.merge_small(DELETED)
         self.database.append(DELETED, deletes)
+        self._buried = deletes
 
     def _record_history(self) -> None:
+        """Enter what this load wrote and withdrew, as far as that has an instant."""
         database, changes = self.database, []
         if self._written:
             changes.append(database.scan(*self._written).withColumn("deleted", F.lit(False)))
         if gone := self._withdrawn:
             gone = excluding(gone, changes[0].select("uri"), ["uri"]) if changes else gone
-            self._bury(deletes := database.stage_documents(self._stamped(gone.drop(ORIGIN))))
+            self._bury(database.stage_documents(self._stamped(gone.drop(ORIGIN))))
+        if self._buried:
             nothing = {"content": F.lit(None).cast("string"), "deleted": F.lit(True)}
             nothing["collections"] = F.lit(None).cast("array<string>")
-            changes.append(database.scan(deletes).withColumns(nothing))
-        if changes:
-            append_history(database, reduce(_union, changes))
+            changes.append(database.scan(self._buried).withColumns(nothing))
+        if changes and set(CHANGE_ORDER) <= set(changes[0].columns):
+            append_history(database, reduce(_union, changes).where(F.isnotnull("ts")))
 
 
 def _without_bodies(docs: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def _without(database: Database, segment: Segment, lost: DataFrame, n_lost: int)
     n_stored, n_left = segment.rows + segment.n_hidden, segment.rows - n_lost
     must_stay_small = database.layout.key_buckets and n_lost < SMALL_LOAD_SHARE * n_left
     if n_left <= (1 - REWRITE_SHARE) * n_stored and not must_stay_small:
-        kept = excluding(database.scan(segment), lost, ["uri"])
+        stored = database.scan(segment)
+        kept = excluding(stored, lost, ["uri"]) if n_left else stored.limit(0)
         return replace(database.stage_documents(kept, segment.format), rows=n_left)
     lists = segment.hidden
     if len(lists) >= MAX_HIDDEN_LISTS:

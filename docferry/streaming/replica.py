@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docferry.operators.collections import memberships
 from docferry.operators.versions import CHANGE_ORDER, tag_moves
 from docferry.sources.database import SETTLED, Database
+from docferry.sources.load import Load
 from docferry.sources.replica import Replica
 from docferry.streaming.increments import commit_increments
 
@@ -27,6 +28,21 @@ def replicate(
     return commit_increments(changes, target, lambda db, rows: Replica(db).add(rows), every)
 
 
+def apply_stream(changes: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+    """Apply each increment to an existing database as a load of its own.
+
+    An increment costs more than in a replica, since it looks up the documents that it changes. In
+    return the database keeps its layout, members, placement, history and ledger.
+    """
+
+    def apply(database: Database, rows: DataFrame) -> None:
+        load = Load(database, "stream")
+        load.apply(rows)
+        load.finish()
+
+    return commit_increments(changes, target, apply, every)
+
+
 def count_collections(
     changes: DataFrame, store: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:

@@ -75,6 +75,7 @@ def test_any_cutting_and_any_horizon_restore_the_same_rows(
 
     load(spark, target, [row for row in LOG if row[3] != day(3)])
     assert contents(spark, target) == NEWEST
+    assert contents(spark, target, "2025-01-05") == {row[0]: row[1] for row in ON_THE_FIFTH}
 
 
 def test_compaction_drops_what_no_instant_sees_and_readers_take_an_instant(spark, store, target):

@@ -158,6 +158,18 @@ def test_key_filters_lose_no_row_even_when_saturated(spark, cluster_like, monkey
     assert tuples(filters.excluding(rows, keys, ["k"])) == tuples(rows.join(keys, "k", "left_anti"))
 
 
+@pytest.mark.parametrize(("n_keys", "most_passing"), [(100, 200), (1_000, 2_000)])
+def test_the_key_filter_grows_and_is_left_out_when_full(
+    spark, cluster_like, monkeypatch, n_keys, most_passing
+):
+    monkeypatch.setattr(filters, "FILTER_WORDS", 8)
+    rows, keys = spark.range(2_000), spark.range(n_keys)
+    assert n_keys <= filters.possibly_in(rows, keys, ["id"]).count() <= most_passing
+    rest = filters.excluding(rows, keys, ["id"])
+    assert ("Broadcast" in plan_of(rest)) == (n_keys == 100)
+    assert (filters.including(rows, keys, ["id"]).count(), rest.count()) == (n_keys, 2_000 - n_keys)
+
+
 def test_a_running_sum_crosses_slices(spark, cluster_like):
     rows = frame(spark, [("hot" if n % 5 else None, n) for n in range(200)], "k string, n int")
     plain = F.sum("n").over(Window.partitionBy("k").orderBy("n")) - F.col("n")
