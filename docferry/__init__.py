@@ -22,6 +22,7 @@ from docferry.operators.collections import (
     preview,
     tag_collections,
 )
+from docferry.operators.differences import member_differences
 from docferry.operators.encoding import generate_uris, key_rows, rows_to_json, rows_to_typed_json
 from docferry.operators.extraction import (
     Member,
@@ -30,16 +31,28 @@ from docferry.operators.extraction import (
     query_documents,
 )
 from docferry.operators.loading import load_report, upsert_by_uri
+from docferry.operators.mapping import map_documents, map_tables
+from docferry.operators.placement import place_documents
+from docferry.operators.validation import Rule, with_violations
 from docferry.operators.versions import snapshot_read
 from docferry.sources.jdbc import JdbcConnection, jdbc_scan
+from docferry.sources.layout import Layout
+from docferry.sources.ledger import read_ledger
 from docferry.sources.sinks import read_rejects, save_json, save_keyed_documents, save_rows
-from docferry.sources.tables import collection_scan, read_change_log, read_documents
+from docferry.sources.tables import (
+    collection_scan,
+    fetch_documents,
+    read_change_log,
+    read_documents,
+)
 
 __all__ = [
     "Forest",
     "ForestSettings",
     "JdbcConnection",
+    "Layout",
     "Member",
+    "Rule",
     "assemble_features",
     "assign_batches",
     "batch_manifest",
@@ -50,6 +63,7 @@ __all__ = [
     "collection_uris",
     "documents_to_rows",
     "fetch_by_uri",
+    "fetch_documents",
     "fit_label_index",
     "fit_with_holdout",
     "generate_uris",
@@ -58,13 +72,18 @@ __all__ = [
     "jdbc_scan",
     "key_rows",
     "load_report",
+    "map_documents",
+    "map_tables",
+    "member_differences",
     "parse_documents",
+    "place_documents",
     "precision_recall",
     "predict",
     "preview",
     "query_documents",
     "read_change_log",
     "read_documents",
+    "read_ledger",
     "read_rejects",
     "rows_to_json",
     "rows_to_typed_json",
@@ -77,4 +96,5 @@ __all__ = [
     "train_forest",
     "train_test_split",
     "upsert_by_uri",
+    "with_violations",
 ]
