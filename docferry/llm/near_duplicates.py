@@ -38,6 +38,7 @@ from docferry.llm.arrays import (
     scramble,
     shingle_hashes,
     struct,
+    with_fields,
 )
 from docferry.llm.components import connected_components
 from docferry.llm.rows import (
@@ -258,27 +259,30 @@ def _near_links(holders: DataFrame, sets: DataFrame, similarity: Similarity) ->
     """
     threshold = Fraction(str(similarity.threshold))
     above, below = threshold.numerator, threshold.denominator
+    names = _sketch_words(similarity)
 
-    @F.arrow_udf("parity array<bigint>, low array<bigint>")
+    @F.arrow_udf(", ".join(f"{name} bigint" for name in names))
     def sketch(shingles: pa.Array) -> pa.Array:
         return _bit_sketches(similarity, shingles)
 
     wanted = sets.join(holders.select("node").distinct(), "node")
-    sketches = materialize(wanted.select("node", sketch("shingles").alias("bits")))
-    described = holders.join(sketches, "node")
-    described = described.select("shingle", F.struct(*described.drop("shingle").columns).alias("a"))
-    strays = materialize(described.where("a.strays").withColumnRenamed("a", "b"))
-
-    parities = (f"bit_count(a.bits.parity[{i}] ^ b.bits.parity[{i}])" for i in range(_PARITY_WORDS))
-    unequal = (f"(a.bits.low[{i}] ^ b.bits.low[{i}])" for i in range(_low_words(similarity)))
-    disagreements = (f"bit_count(({x} | shiftright({x}, 1)) & {_LOW_BITS})" for x in unequal)
+    sketches = materialize(with_fields(wanted, sketch("shingles")).drop("shingles"))
+    # Every word is a column of its own, which the join compares without making any object.
+    described = holders.drop("pivot_root").join(sketches, "node")
+    others = {name: f"other_{name}" for name in described.columns if name != "shingle"}
+    strays = materialize(described.where("strays").withColumnsRenamed(others))
+
+    unequal = [f"({name} ^ other_{name})" for name in names]
+    parities = " + ".join(f"bit_count{bits}" for bits in unequal[:_PARITY_WORDS])
+    values = (f"({bits} | shiftright({bits}, 1)) & {_LOW_BITS}" for bits in unequal[_PARITY_WORDS:])
+    disagreements = " + ".join(f"bit_count({bits})" for bits in values)
     return (
-        salted_join(described, strays, ["shingle"], "inner", [F.col("a.node")], holders)
-        .where("a.root <> b.root AND (NOT a.strays OR a.node < b.node)")
-        .where("a.size <= b.reach AND b.size <= a.reach")
-        .where(f"({'+'.join(parities)}) * {below + above}L <= (a.size + b.size) * {below - above}")
-        .where(f"{'+'.join(disagreements)} <= {similarity.most_disagreements}")
-        .select(F.least("a.node", "b.node"), F.greatest("a.node", "b.node"))
+        salted_join(described, strays, ["shingle"], "inner", ["node"], holders)
+        .where("root <> other_root AND (NOT strays OR node < other_node)")
+        .where("size <= other_reach AND other_size <= reach")
+        .where(f"({parities}) * {below + above}L <= (size + other_size) * {below - above}")
+        .where(f"{disagreements} <= {similarity.most_disagreements}")
+        .select(F.least("node", "other_node"), F.greatest("node", "other_node"))
     )
 
 
@@ -286,23 +290,18 @@ def _bit_sketches(similarity: Similarity, sets: pa.Array) -> pa.Array:
     """Per set: whether each of 1,024 classes of shingles has an odd count, and min-max bits."""
     hashes = sets.flatten().to_numpy().view(np.uint64)
     bounds, n_classes = bounds_of(sets.value_lengths().to_numpy()), 64 * _PARITY_WORDS
-    parity = np.zeros((len(sets), n_classes), np.uint8)
-    np.bitwise_xor.at(parity, (owners(bounds), (hashes % n_classes).astype(np.int64)), 1)
-
-    count = similarity.permutations
-    low = np.zeros((len(sets), 64 * _low_words(similarity)), np.uint8)
+    names, count = _sketch_words(similarity), similarity.permutations
+    bits = np.zeros((len(sets), 64 * len(names)), np.uint8)
+    np.bitwise_xor.at(bits, (owners(bounds), (hashes % n_classes).astype(np.int64)), 1)
     values = min_max_signatures(hashes, bounds[:-1], count, similarity.seed + 1)
-    low[:, 0 : 4 * count : 2], low[:, 1 : 4 * count : 2] = values & 1, values >> 1 & 1
-
-    def packed(bits: np.ndarray) -> pa.Array:
-        words = np.packbits(bits, axis=1, bitorder="little").view("<i8")
-        return lists(np.arange(len(sets) + 1) * words.shape[1], words.ravel())
-
-    return struct(parity=packed(parity), low=packed(low))
+    low = bits[:, n_classes : n_classes + 4 * count]
+    low[:, 0::2], low[:, 1::2] = values & 1, values >> 1 & 1
+    words = np.packbits(bits, axis=1, bitorder="little").view("<i8")
+    return struct(**dict(zip(names, np.ascontiguousarray(words.T), strict=True)))
 
 
-def _low_words(similarity: Similarity) -> int:
-    return math.ceil(4 * similarity.permutations / 64)
+def _sketch_words(similarity: Similarity) -> list[str]:
+    return [f"bits_{n}" for n in range(_PARITY_WORDS + math.ceil(4 * similarity.permutations / 64))]
 
 
 def _prefix_holders(sets: DataFrame, threshold: Fraction) -> DataFrame:
