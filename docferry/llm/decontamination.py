@@ -7,6 +7,7 @@ functions are used.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docferry.functions.columns import digest
 from docferry.llm.postings import DOCUMENT, PositionalIndex, build_index, terms_of, with_document
 from docferry.llm.rows import as_stored, located, unpacked
 from docferry.plans.filters import excluding
@@ -16,6 +17,7 @@ from docferry.plans.scratch import materialize, materialize_alone
 
 WINDOW_WORDS = 10
 
+_PHRASE_BYTES = 16
 _RESULTS = ("n_words", "n_hit", "spans", "item_ids", "contaminated")
 
 
@@ -82,7 +84,7 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = evaluate_once(items, "words", terms_of(F.col("text"))).where(F.size("words") > 0)
     first = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1))))
     terms = F.slice("words", F.col("first"), window)
-    phrase = F.unhex(F.md5(F.array_join(terms, " ")))
+    phrase = F.substring(digest(F.array_join(terms, " ")), 1, _PHRASE_BYTES)
     windows = items.withColumn("first", first)
     return windows.select("item", phrase.alias("phrase"), terms.alias("terms")).distinct()
 

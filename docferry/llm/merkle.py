@@ -129,8 +129,11 @@ def build_manifest(rows: DataFrame, shape: TreeShape = TreeShape()) -> Manifest:
         F.struct(F.lit(False).alias("top"), column(shape.group).alias("group")).alias("tree"),
         column(shape.key).alias("key"),
         shape.leaf().alias("digest"),
+        # This tells equal rows apart, so that any amount of them is numbered in several tasks.
+        F.monotonically_increasing_id().alias("number"),
     )
-    leaves = materialize_alone(lambda: _numbered(materialize(hashed), ["tree"], ["key", "digest"]))
+    order = ["key", "digest", "number"]
+    leaves = materialize_alone(lambda: _numbered(materialize(hashed), ["tree"], order))
     runs = materialize_alone(lambda: _runs_with_steps(leaves, shape.fanout))
     root = next((row.root for row in runs.select("root").take(1)), None)
     placed = leaves.select(
