@@ -2,7 +2,8 @@
 
 Every stage takes the documents that the one before it kept. All but the last return whole rows
 with the columns they were given, whatever else those hold. A null text counts as empty, repeated
-rows and ids are separate documents, and an empty table stays empty.
+rows and ids are separate documents, and an empty table stays empty. A text of any length is handled
+whole, by one task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from docferry.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with a toxic span, by a tagger fitted on the folder's labels."""
+    """Drop the documents with a toxic passage, by a tagger fitted on the folder's labels."""
     return drop_toxic(spread(docs), toxicity_tagger(spark, sf_dir))
 
 
