@@ -1,7 +1,7 @@
 """Turning relational rows into documents."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,9 +79,9 @@ def nest_rows(
     parent are removed before anything is gathered, however many of them share a key.
     """
     wanted = salted_join(children, parents.select(column(key)), [key], "left_semi", order_by)
-    entry = F.struct(*map(column, columns))
-    ordered = F.sort_array(F.collect_list(F.struct(*map(column, order_by), entry.alias("_entry"))))
-    nested = wanted.groupBy(column(key)).agg(ordered["_entry"].alias(name))
+    order, entry = (F.struct(*map(column, names)) for names in (order_by, columns))
+    lists = _gathered(wanted, column(key), order, F.array(entry), F.flatten)
+    nested = lists.select(F.col("parent").alias(key), F.col("value").alias(name))
     none = F.array().cast(nested.schema[name].dataType)
     return parents.join(nested, key, "left").withColumn(name, F.coalesce(column(name), none))
 
@@ -110,21 +110,29 @@ def nest_rows_as_json(
 
 
 def json_lists(children: DataFrame, parent: Column, order: Column, text: Column) -> DataFrame:
-    """Per `parent`, the `text` of its children joined by commas in `order`, and their `count`.
+    """Per `parent`, the `text` of its children joined by commas in `order`, and their `count`."""
+    lists = _gathered(children, parent, order, text, lambda texts: F.array_join(texts, ","))
+    return lists.withColumnRenamed("value", "text")
+
+
+def _gathered(
+    children: DataFrame, parent: Column, order: Column, value: Column, join: Callable
+) -> DataFrame:
+    """Per `parent`, the `value` that `join` makes of its children's in `order`, and their `count`.
 
     The children are sorted and joined in ranges of equal size, so that those of one parent are
-    shared among as many tasks as they need, and only the finished pieces of text meet in one.
+    shared among as many tasks as they need, and only the finished pieces meet in one.
     """
-    encoded = children.select(parent.alias("parent"), order.alias("order"), text.alias("text"))
-    ranged = materialize(encoded).repartitionByRange("parent", "order", "text")
+    encoded = children.select(parent.alias("parent"), order.alias("order"), value.alias("value"))
+    ranged = materialize(encoded).repartitionByRange("parent", "order", "value")
 
     def joined(place: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct(place, "text")))["text"], ",")
+        return join(F.sort_array(F.collect_list(F.struct(place, "value")))["value"]).alias("value")
 
     return (
         ranged.withColumn("range", F.spark_partition_id())
         .groupBy("parent", "range")
-        .agg(joined("order").alias("text"), F.count("*").alias("count"))
+        .agg(joined("order"), F.count("*").alias("count"))
         .groupBy("parent")
-        .agg(joined("range").alias("text"), F.sum("count").alias("count"))
+        .agg(joined("range"), F.sum("count").alias("count"))
     )
