@@ -1,8 +1,8 @@
-"""Removing rows before a join shuffles them, with a filter of bounded size."""
+"""Removing rows before they are read or shuffled, with a filter of bounded size."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.columns import column, unused_name
@@ -13,12 +13,30 @@ MAX_GROWTH = 4
 """The filter has from `FILTER_WORDS` 64-bit words to so many times more; only used ones travel."""
 
 _BITS_PER_KEY = 3
+_LONGEST_PUSHED_LIST = 10
 
 # At the first of these loads under 1% of other rows pass, and at the second about 15%.
 _KEYS_PER_WORD = 4
 _KEYS_PER_FULL_WORD = 16
 
 
+def among_sorted(value: Column, wanted: Sequence) -> Column:
+    """`isin` for a column by which the files are sorted, such that each value costs one page.
+
+    Of a list of more than ten values Parquet uses only the least and the greatest, so the list is
+    given once more in short pieces.
+    """
+
+    def in_pieces(values: Sequence) -> Column:
+        if len(values) <= _LONGEST_PUSHED_LIST:
+            return value.isin(list(values))
+        middle = len(values) // 2
+        return in_pieces(values[:middle]) | in_pieces(values[middle:])
+
+    whole = value.isin(list(wanted))
+    return whole if len(wanted) <= _LONGEST_PUSHED_LIST else whole & in_pieces(wanted)
+
+
 def possibly_in(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Every row whose key is among `keys`, and some others, without shuffling `rows`.
 

@@ -27,7 +27,7 @@ from docferry.filesystem import Location
 from docferry.functions.columns import column
 from docferry.plans.filters import excluding
 from docferry.plans.sizes import count_each
-from docferry.sources.layout import BUCKET, Layout, Uris
+from docferry.sources.layout import BUCKET, KEY_HASH, Layout, Uris
 from docferry.sources.signatures import SIGNATURE, fields_of_tag
 
 DOCUMENTS = "documents"
@@ -150,7 +150,8 @@ class Database:
 
     def hidden_uris(self, *folders: str, near: Column | None = None) -> DataFrame:
         paths = [f"{self.root.path}/{folder}" for folder in folders]
-        uris = self.spark.read.load(paths, "parquet", f"uri string, {BUCKET} int", **STRICT_READ)
+        schema = f"uri string, {KEY_HASH} bigint, {BUCKET} int"
+        uris = self.spark.read.load(paths, "parquet", schema, **STRICT_READ)
         return (uris if near is None else uris.where(near)).select("uri")
 
     def counted(self, *segments: Segment) -> list[Segment]:
@@ -259,7 +260,7 @@ class Database:
         fields = StructType.fromDDL(first.schema)
         columns = list(map(column, fields.names))
         if BUCKET in first.partition_by:
-            fields.add(BUCKET, "integer")
+            fields.add(KEY_HASH, "long").add(BUCKET, "integer")
             conditions += [] if near is None else [near]
         if first.bit_owners is not None and tag is not None:
             bits = fields_of_tag(tag, first.bit_owners)

@@ -1,7 +1,7 @@
 """How a database arranges its documents, so that a read can skip most of them.
 
 The layout is stored with the database and applied by every write. All skipping is Spark's own:
-partition pruning for buckets of keys, and Parquet's statistics for tags and members.
+partition pruning for buckets of keys, and Parquet's statistics for keys, tags and members.
 """
 
 import zlib
@@ -15,18 +15,20 @@ from pyspark.sql import functions as F
 from docferry.functions.columns import as_list, column
 from docferry.functions.json import path_names
 from docferry.operators.extraction import Fields, Member
-from docferry.sources.signatures import PAGE_ROWS, SIGNATURE, TagCensus, unpacked
+from docferry.plans.filters import among_sorted
+from docferry.sources.signatures import SIGNATURE, TagCensus, unpacked
 
 BUCKET = "uri_bucket"
-"""Like the signature, it is stored for skipping, and is no column of the table that readers see."""
+KEY_HASH = "uri_hash"
+"""Like the signature, they are stored for skipping, and are no columns that readers see."""
 
 HISTORY_PERIODS = ("day", "week", "month", "quarter", "year")
 MAX_PUSHED_KEYS = 1_000
+KEY_PAGE_ROWS = 128
 
 Uris = DataFrame | Iterable[str]
 
 _RESERVED = {"uri", "content", "collections", "host", "shard", "ts", "seq", "deleted"}
-_PAGE_LIMITS = ("parquet.page.row.count.limit", "parquet.page.size.row.check.min")
 _SET_AT_FIRST_WRITE = ("key_buckets", "members", "history")
 
 
@@ -42,7 +44,7 @@ class Layout:
     """Sort each file by tags and store their signature, so that a read skips other collections."""
 
     key_buckets: int = 0
-    """Deal the URIs into this many folders, so that a few keys are looked for in few of them."""
+    """Sort by a hash of the URI into this many folders, so that a key costs one page to find."""
 
     members: Fields = field(default_factory=dict)
     """Members to keep as typed columns, on which conditions are answered without the bodies."""
@@ -57,7 +59,7 @@ class Layout:
         members = {name: _spelled(name, member) for name, member in self.members.items()}
         object.__setattr__(self, "members", members)
         object.__setattr__(self, "partition_by", tuple(self.partition_by))
-        if taken := {*_RESERVED, BUCKET, SIGNATURE} & set(map(str.lower, members)):
+        if taken := {*_RESERVED, BUCKET, KEY_HASH, SIGNATURE} & set(map(str.lower, members)):
             raise ValueError(f"A member's column cannot be named {', '.join(sorted(taken))}")
         if self.history not in (None, *HISTORY_PERIODS):
             raise ValueError(f"History is kept by {', '.join(HISTORY_PERIODS)}, not {self.history}")
@@ -90,15 +92,17 @@ class Layout:
     def near(self, uris: Uris) -> Column:
         """A condition on stored rows that keeps those under the URIs and rules most files out."""
         if isinstance(uris, DataFrame):
-            named = uris.select("uri").dropna()
-            first = named.take(MAX_PUSHED_KEYS + 1)
-            if len(first) > MAX_PUSHED_KEYS:
-                buckets = named.select(self._bucket()).distinct().collect()
+            hashed = self._with_hashes(uris.select("uri").dropna())
+            hashes = [value for (value,) in hashed.select(KEY_HASH).take(MAX_PUSHED_KEYS + 1)]
+            if len(hashes) > MAX_PUSHED_KEYS:
+                buckets = hashed.select(BUCKET).distinct().collect()
                 return F.col(BUCKET).isin([bucket for (bucket,) in buckets])
-            uris = [uri for (uri,) in first]
-        listed = sorted(set(as_list(uris)) - {None})
-        buckets = {zlib.crc32(uri.encode()) % self.key_buckets for uri in listed}
-        return F.col(BUCKET).isin(sorted(buckets)) & F.col("uri").isin(listed)
+        else:
+            hashes = [zlib.crc32(uri.encode()) for uri in as_list(uris) if uri is not None]
+        in_bucket = F.col(BUCKET).isin(sorted({value * self.key_buckets >> 32 for value in hashes}))
+        if len(hashes) > MAX_PUSHED_KEYS:
+            return in_bucket
+        return in_bucket & among_sorted(F.col(KEY_HASH), sorted(set(hashes)))
 
     def arrange(self, rows: DataFrame, folders: Sequence[str], by_collection: bool) -> Arranged:
         """The rows as they are to be written.
@@ -108,29 +112,32 @@ class Layout:
         """
         census, is_keyed = by_collection and TagCensus.of(rows), BUCKET in folders
         if not census and not is_keyed:
-            return Arranged(rows, {})
+            return Arranged(rows, _pages_of(KEY_PAGE_ROWS) if KEY_HASH in rows.columns else {})
         order = list(map(column, folders))
         if is_keyed:
-            rows = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+            rows = self._with_hashes(rows).hint("rebalance", BUCKET)
         if census:
             rows = rows.withColumn(SIGNATURE, census.rarest_first())
             # Spark compares a leading number much faster than a list.
             order += [F.get(SIGNATURE, 0), F.col(SIGNATURE)]
-        rows = rows.sortWithinPartitions(*order, *["uri"] * is_keyed)
+        rows = rows.sortWithinPartitions(*order, *[KEY_HASH] * is_keyed)
         if not census:
-            return Arranged(rows, dict.fromkeys(_PAGE_LIMITS, PAGE_ROWS[-1]))
+            return Arranged(rows, _pages_of(KEY_PAGE_ROWS))
         packed = rows.withColumn(SIGNATURE, census.packed())
         rows = packed.withColumn(SIGNATURE, unpacked(SIGNATURE))
-        return Arranged(rows, dict.fromkeys(_PAGE_LIMITS, census.page_rows), census.owners)
+        return Arranged(rows, _pages_of(census.page_rows), census.owners)
 
     def in_key_order(self, uris: DataFrame) -> DataFrame:
         """A list of URIs, sorted so that `near` skips most of it though it has no folders."""
-        if not self.key_buckets:
-            return uris
-        return uris.withColumn(BUCKET, self._bucket()).sortWithinPartitions(BUCKET, "uri")
+        return self._with_hashes(uris).sortWithinPartitions(KEY_HASH) if self.key_buckets else uris
 
-    def _bucket(self) -> Column:
-        return (F.crc32("uri") % self.key_buckets).cast("int")
+    def _with_hashes(self, rows: DataFrame) -> DataFrame:
+        bucket = F.shiftright(F.col(KEY_HASH) * self.key_buckets, 32).cast("int")
+        return rows.withColumn(KEY_HASH, F.crc32("uri")).withColumn(BUCKET, bucket)
+
+
+def _pages_of(n_rows: int) -> dict:
+    return {"parquet.page.row.count.limit": n_rows, "parquet.page.size.row.check.min": n_rows}
 
 
 def _spelled(name: str, member: Member | Sequence | str) -> Member:

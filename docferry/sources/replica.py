@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from docferry.operators.collections import fetch_by_uri
 from docferry.operators.loading import without_uris
 from docferry.operators.versions import CHANGE_ORDER
+from docferry.plans.filters import among_sorted
 from docferry.plans.latest import latest_per_key
 from docferry.sources.database import RECENT, SETTLED, Database
 
@@ -54,11 +55,13 @@ class Replica:
 
     def of(self, uris: DataFrame) -> DataFrame:
         """The versions of some URIs. A short list is pushed down to the scan."""
-        if self._looked_up:
-            first = uris.select("uri").take(MAX_PUSHED_KEYS + 1)
-            uris = uris if len(first) > MAX_PUSHED_KEYS else [uri for (uri,) in first]
         tables = (*self.database.segments(SETTLED), *self.database.segments(RECENT))
-        return _newest(fetch_by_uri(self.database.scan(*tables), uris))
+        versions = self.database.scan(*tables)
+        if self._looked_up:
+            first = [uri for (uri,) in uris.select("uri").take(MAX_PUSHED_KEYS + 1)]
+            if len(first) <= MAX_PUSHED_KEYS:
+                return _newest(versions.where(among_sorted(F.col("uri"), first)))
+        return _newest(fetch_by_uri(versions, uris))
 
     def all(self) -> DataFrame:
         """Every version, deletes included. Only the URIs with a recent change are shuffled."""

@@ -108,6 +108,16 @@ def test_a_few_keys_leave_most_rows_unread_and_unwritten(spark, target):
     assert read_documents(spark, target).count() == N_DOCS
 
 
+@pytest.mark.parametrize("n_keys", [40, 1_000])
+def test_more_keys_than_buckets_still_cost_a_page_each(spark, target, n_keys):
+    docs = many_documents(spark, 0, 400 * n_keys)
+    Sink(target, layout=Layout(key_buckets=4)).write(docs)
+    keys, found = many_documents(spark, 0, n_keys), []
+    fetched = fetch_documents(spark, target, keys)
+    assert rows_scanned(spark, lambda: found.extend(fetched.collect())) <= 130 * n_keys
+    assert sorted(row[:3] for row in found) == sorted(keys.collect())
+
+
 def test_declared_members_follow_the_bodies_and_are_answered_without_them(spark, tmp_path, target):
     bodies = {"a": {"total": "1.005", "at": {"day": "2024-02-29"}}, "b": {"total": 9}, "x": "<x/>"}
     members = {"total": "decimal(18,2)", "at_day": ("at.day", "date")}
