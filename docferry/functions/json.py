@@ -83,8 +83,7 @@ def convert(value: Column, data_type: T.DataType | str) -> Column:
         case T.StringType():
             return _string(value)
         case T.BooleanType():
-            spelled = _cast(value, "string").isin("true", "false") & _string(value).isNull()
-            return F.when(spelled, _cast(value, "boolean"))
+            return F.try_element_at(F.expr("map('true', true, 'false', false)"), F.to_json(value))
         case T.IntegralType():
             return numbers.to_integer(_cast(value, "string"), data_type)
         case T.DecimalType():

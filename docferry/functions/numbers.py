@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
-from docferry.functions.arrays import let_sql, through_sql
+from docferry.functions.arrays import through_sql
 
 SPACES = " *+"
 WHITE_SPACE = r"\s*+"
@@ -20,20 +20,23 @@ DECIMAL_DIGITS = 38
 
 _NUMBER = r"[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _SHORT_NUMBER = r"\A *+[+-]?+(?=\.?\d)\d{0,38}+(?:\.\d{0,38}+)?+ *+\z"
-_WIDEST_INTEGER = "decimal(38, 19)"
 
-# Take the number apart, count its digits before the point, fit them into a decimal, and spell it.
+# A number taken apart, its count of digits before the point, and a short spelling of it from which
+# every decimal type rounds to the same value.
+_PARTS = r"""text -> named_struct(
+    'sign', regexp_extract(text, r'\A *+(-?)', 1),
+    'digits', ltrim('0', replace(regexp_extract(text, r'[\d.]++', 0), '.')),
+    'places', length(regexp_extract(text, r'\.(\d*+)', 1)),
+    'exponent', double(concat(regexp_extract(text, r'[eE]([+-]?+\d++)', 1), '.0')))"""
+_WHOLE = """if(part.digits = '', 0,
+    int(greatest(-99, least(99, part.exponent + length(part.digits) - part.places))))"""
+_SCIENTIFIC = f"concat(part.sign, '0.', left(part.digits, {DECIMAL_DIGITS + 1}), '0e', {_WHOLE})"
+
+# Fit the digits into a decimal, and spell that.
 _PLAIN_DECIMAL_STEPS = (
-    r"""text -> named_struct(
-        'sign', regexp_extract(text, r'\A *+(-?)', 1),
-        'digits', ltrim('0', replace(regexp_extract(text, r'[\d.]++', 0), '.')),
-        'places', length(regexp_extract(text, r'\.(\d*+)', 1)),
-        'exponent', double(concat(regexp_extract(text, r'[eE]([+-]?+\d++)', 1), '.0')))""",
-    """part -> named_struct(
-        'sign', part.sign,
-        'digits', rtrim('0', part.digits),
-        'whole', if(part.digits = '', 0,
-            int(greatest(-99, least(99, part.exponent + length(part.digits) - part.places)))))""",
+    _PARTS,
+    f"""part -> named_struct(
+        'sign', part.sign, 'digits', rtrim('0', part.digits), 'whole', {_WHOLE})""",
     """part -> named_struct(
         'sign', part.sign,
         'digits', concat(repeat('0', -part.whole), part.digits),
@@ -73,20 +76,15 @@ def to_double(text: Column, padding: str = SPACES) -> Column:
 
 def to_decimal(text: Column, data_type: DecimalType) -> Column:
     """The number, rounded half away from zero to the type's scale."""
-    short = F.when(text.rlike(_SHORT_NUMBER), text).otherwise(through_sql(text, _shortened_sql))
-    return short.try_cast(data_type)
+    return _cast(text, data_type.simpleString(), _SHORT_NUMBER, _SCIENTIFIC)
 
 
 def to_integer(text: Column, data_type: DataType | str = "bigint") -> Column:
     """The number if it is whole, as `3`, `3.0` and `3e2` are and `3.5` is not."""
-
-    def if_whole(number: str) -> str:
-        whole = rf"if(plain RLIKE r'\.0*+[1-9]', NULL, try_cast(plain AS {_WIDEST_INTEGER}))"
-        return let_sql("plain", _shortened_sql(number), whole)
-
-    return F.when(text.rlike(r"\A-?+\d++\z"), text.try_cast(data_type)).otherwise(
-        through_sql(text, if_whole).try_cast(data_type)
-    )
+    name = data_type if isinstance(data_type, str) else data_type.simpleString()
+    whole = f"try_cast({_SCIENTIFIC} AS decimal({DECIMAL_DIGITS}, 0))"
+    if_whole = f"if(length(rtrim('0', part.digits)) <= {_WHOLE}, {whole}, NULL)"
+    return _cast(text, name, r"\A-?+\d++\z", if_whole)
 
 
 def finite(number: Column) -> Column:
@@ -116,8 +114,16 @@ def _through(value: str, steps: Sequence[str]) -> str:
     return f"{result}[0]"
 
 
-def _shortened_sql(text: str) -> str:
-    return rf"if({text} RLIKE r'\A{SPACES}{_NUMBER}{SPACES}\z', {plain_decimal_sql(text)}, NULL)"
+def _cast(text: Column, type_name: str, usual: str, from_parts: str) -> Column:
+    """Cast a text that matches `usual` as it is, and any other number by way of its `_PARTS`."""
+
+    def build(number: str) -> str:
+        unusual = _through(number, [_PARTS, f"part -> {from_parts}"])
+        return rf"""CASE WHEN {number} RLIKE r'{usual}' THEN try_cast({number} AS {type_name})
+            WHEN {number} RLIKE r'\A{SPACES}{_NUMBER}{SPACES}\z'
+            THEN try_cast({unusual} AS {type_name}) END"""
+
+    return through_sql(text, build)
 
 
 def _spells(text: Column, padding: str = SPACES) -> Column:

@@ -49,10 +49,10 @@ def respelled_sql(text: str, exact_numbers: bool = True) -> str:
     """The text, or if it is deep, long or has numbers that would be rounded, a safe spelling of it.
 
     Containers below `VARIANT_DEPTH` become strings and overlong names become digests. Numbers with
-    an exponent or many digits become plain decimals, or short doubles if they fit no decimal.
+    an exponent or many digits become short doubles or, for `exact_numbers`, decimals if they fit.
     """
     return f"""CASE WHEN NOT {_is_unusual(text, exact_numbers)} THEN {text}
-        WHEN {is_value_sql(text)} THEN {_rejoined(text)} END"""
+        WHEN {is_value_sql(text)} THEN {_rejoined(text, exact_numbers)} END"""
 
 
 def is_exact_sql(text: str) -> str:
@@ -63,7 +63,7 @@ def is_exact_sql(text: str) -> str:
         return f"transform({_tokens(source)}, token -> {value})"
 
     is_cut = rf"contains({text}, r'\u') AND replace({text}, r'\\', '_') RLIKE r'{_LONE_SURROGATE}'"
-    is_alike = f"{values(text)} = {values(_rejoined(text))}"
+    is_alike = f"{values(text)} = {values(_rejoined(text, True))}"
     return f"(NOT ({is_cut}) AND (NOT {_is_unusual(text, True)} OR {is_alike}))"
 
 
@@ -79,13 +79,14 @@ def _is_unusual(text: str, exact_numbers: bool) -> str:
     return f"({is_outsized} OR {has_inexact})" if exact_numbers else f"({is_outsized})"
 
 
-def _rejoined(text: str) -> str:
+def _rejoined(text: str, exact_numbers: bool) -> str:
     # A number too small for any double becomes the smallest one, so a fraction never turns into 0.
-    number = rf"""coalesce(
-        if(abs(double(token)) >= 1e-18, {plain_decimal_sql("token")}, NULL),
-        if(double(token) = 0 AND token RLIKE r'\A[-0.]*+[1-9]',
-            concat(regexp_extract(token, '-?', 0), '4.9e-324'),
-            replace(string(double(token)), 'Infinity', '1e999')))"""
+    number = r"""if(double(token) = 0 AND token RLIKE r'\A[-0.]*+[1-9]',
+        concat(regexp_extract(token, '-?', 0), '4.9e-324'),
+        replace(string(double(token)), 'Infinity', '1e999'))"""
+    if exact_numbers:
+        decimal = f"if(abs(double(token)) >= 1e-18, {plain_decimal_sql('token')}, NULL)"
+        number = f"coalesce({decimal}, {number})"
     respelled = rf"""CASE
         WHEN depth = {VARIANT_DEPTH} AND token IN ('[', '{{') THEN concat('"', token)
         WHEN depth = {VARIANT_DEPTH + 1} AND token IN (']', '}}') THEN concat(token, '"')

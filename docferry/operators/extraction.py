@@ -1,5 +1,6 @@
 """Querying the members of JSON documents and presenting them as typed rows."""
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from docferry.plans.joins import salted_join
 from docferry.plans.once import evaluate_once
 from docferry.plans.scratch import materialize
 
-_WITHOUT_DECIMALS = ("string", "boolean", "date", "double")
+_WITHOUT_DECIMALS = re.compile(r"(array<)*(string|boolean|date|double)>*")
 
 
 class Member(NamedTuple):
@@ -67,7 +68,7 @@ def with_members(docs: DataFrame, fields: Fields, objects_only: bool = False) ->
     wanted = {name: (path_names(path), data_type) for name, (path, data_type) in _members(fields)}
     top_level = list(dict.fromkeys(path[0] for path, _ in wanted.values()))
     found = F.col("_members")
-    exact_numbers = any(data_type not in _WITHOUT_DECIMALS for _, data_type in wanted.values())
+    exact_numbers = not all(_WITHOUT_DECIMALS.fullmatch(str(kind)) for _, kind in wanted.values())
     values = parse_members("content", top_level, exact_numbers)
     if not objects_only:
         values = F.when(may_have_member("content", top_level), values)
