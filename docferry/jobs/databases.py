@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.functions.columns import column
+from docferry.operators.collections import fetch_by_uri
 from docferry.operators.extraction import fields_of
 from docferry.operators.versions import CHANGE_ORDER
 from docferry.plans.latest import latest_per_key
@@ -127,12 +128,19 @@ def read_collection(
 
 
 def fetch(
-    spark: SparkSession, database: str, uris: Sequence[str] = (), keys: str | None = None
+    spark: SparkSession,
+    database: str,
+    uris: Sequence[str] = (),
+    keys: str | None = None,
+    as_of: str | None = None,
 ) -> DataFrame:
     """List the documents under some `uris`, or under the column `uri` of the table `keys`."""
     if bool(uris) == bool(keys):
         raise ValueError("A fetch needs either URIs or a table of keys")
-    return fetch_documents(spark, database, uris or read_parquet(spark, keys))
+    wanted = uris or read_parquet(spark, keys)
+    if as_of is not None:
+        return fetch_by_uri(read_documents(spark, database, as_of=as_of), wanted)
+    return fetch_documents(spark, database, wanted)
 
 
 def query_members(
@@ -141,15 +149,17 @@ def query_members(
     where: str,
     collection: str | None = None,
     bodies: bool = False,
+    as_of: str | None = None,
 ) -> DataFrame:
     """List the declared members of the documents that meet a SQL condition on them.
 
     The condition is pushed down to the files. No body is parsed, and none is read unless `bodies`.
+    Only for a past instant are the members read from the bodies.
     """
     opened = Database(spark, database)
     if not opened.layout.members:
         raise LookupError(f"{database} declares no members")
-    docs = collection_scan(spark, database, collection, version=opened.version)
+    docs = collection_scan(spark, database, collection, as_of, opened.version)
     whole = ["content", "collections"] if bodies else []
     return docs.select("uri", *map(column, opened.layout.members), *whole).where(where)
 

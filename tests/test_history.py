@@ -89,6 +89,8 @@ def test_compaction_drops_what_no_instant_sees_and_readers_take_an_instant(spark
 
     assert analytics.count_collection(spark, target, "all", "2025-01-05").first().n_docs == 4
     assert tuples(analytics.list_collections(spark, target, "2025-01-09")) == [("all", 3, 7)]
+    fetched = databases.fetch(spark, target, ["a", "b"], as_of="2025-01-05")
+    assert tuples(fetched, "uri", "content") == [("a", "2")]
     _, log = read_store_and_log(spark, target, "2025-01-05")
     assert "PartitionFilters: [isnotnull(period" in plan_of(log)
     with pytest.raises(LookupError, match="no history"):
