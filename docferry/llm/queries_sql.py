@@ -57,3 +57,31 @@ SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
     row_number() OVER (copies ORDER BY doc_id NULLS LAST) = 1 AS kept, sha256(text) AS text_sha256
 FROM normal WINDOW copies AS (PARTITION BY text)
 """
+
+_TERMS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_CONTAMINATION = f"""
+WITH texts AS (SELECT doc_id, {_TERMS} AS w FROM documents),
+items AS (SELECT item_id, {_TERMS} AS w FROM benchmark),
+windows AS (
+    SELECT DISTINCT item_id, least(len(w), 10) AS n, array_to_string(w[i : i + 9], ' ') AS phrase
+    FROM (SELECT *, unnest(generate_series(1, greatest(len(w) - 9, 1))) AS i FROM items)
+    WHERE len(w) > 0
+), runs AS (
+    SELECT doc_id, place, n, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id, n ORDER BY place
+        ROWS BETWEEN CURRENT ROW AND n - 1 FOLLOWING) AS phrase
+    FROM (SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS place FROM texts),
+        (SELECT DISTINCT n FROM windows)
+), hits AS (
+    SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS ids
+    FROM (SELECT doc_id, item_id, unnest(range(place, place + n)) AS hit
+          FROM runs JOIN windows USING (n, phrase))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+    sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, ids NOTNULL AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id)
+"""

@@ -19,7 +19,13 @@ def texts(sample_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.near_duplicate_groups, queries.archived_pages, queries.exact_duplicate_groups]
+    "query",
+    [
+        queries.near_duplicate_groups,
+        queries.archived_pages,
+        queries.exact_duplicate_groups,
+        queries.benchmark_contamination,
+    ],
 )
 def test_queries_match_their_sql(spark, sample_dir, query):
     statement = getattr(queries_sql, query.__name__.upper())
