@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from docferry.filesystem import Location
 from docferry.llm.rows import LOCATOR, as_stored, field, located, text_of
-from docferry.plans.filters import possibly_in
+from docferry.plans.filters import among_sorted, possibly_in
 from docferry.plans.joins import salted_join
 from docferry.plans.scratch import materialize
 
 DOCUMENT = ("file", "row")
 """The columns that tell a document apart, even where ids repeat."""
 
+MAX_PUSHED_TERMS = 200
+
 # ASCII letters and digits, and everything outside ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 _POSTING = ("term", *DOCUMENT, "position")
@@ -53,15 +55,17 @@ class PositionalIndex(NamedTuple):
         most `slop` other words among them; from each start the shortest is returned. A phrase
         without terms matches nothing. The postings are scanned three times for any number of
         phrases, and only those of the two rarest terms of each and of near-matches are shuffled.
+        For a few phrases, only the pages with their terms' lists are read.
         """
         if slop < 0:
             raise ValueError(f"The slop must not be negative, as {slop} is")
         phrases = materialize(phrases.select("phrase", "terms"))
-        starts = self._likely_starts(self._two_rarest(phrases), slop)
+        index = self._lists_of(phrases)
+        starts = index._likely_starts(index._two_rarest(phrases), slop)
         with_terms = salted_join(starts, phrases, ["phrase"], "inner", [*DOCUMENT, "start"])
         slots = F.posexplode("terms").alias("offset", "term")
         probes = _probes(with_terms.select(*_CANDIDATE, F.size("terms").alias("size"), slots), slop)
-        nearby = possibly_in(self.postings, probes, [*DOCUMENT, "position"])
+        nearby = possibly_in(index.postings, probes, [*DOCUMENT, "position"])
         found = F.sort_array(F.collect_list(F.struct("offset", "shift")))
         walk = F.col("walk")
         return (
@@ -72,6 +76,14 @@ class PositionalIndex(NamedTuple):
             .select(*_CANDIDATE, (F.col("start") + F.col("size") + walk["shift"]).alias("end"))
         )
 
+    def _lists_of(self, phrases: DataFrame) -> "PositionalIndex":
+        """This index, narrowed to the lists of the phrases' terms if those are few."""
+        first = phrases.select(F.explode("terms")).distinct().take(MAX_PUSHED_TERMS + 1)
+        if len(first) > MAX_PUSHED_TERMS:
+            return self
+        is_wanted = among_sorted(F.col("term"), [term for (term,) in first])
+        return self._replace(postings=self.postings.where(is_wanted))
+
     def _two_rarest(self, phrases: DataFrame) -> DataFrame:
         """Each phrase's rarest `term` with its `offset`, and the `next` rarest, if all occur."""
         slots = phrases.select("phrase", F.posexplode("terms").alias("offset", "term"))

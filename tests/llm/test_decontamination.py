@@ -11,7 +11,7 @@ from docferry.llm.decontamination import benchmark_overlap, drop_contaminated, f
 from docferry.llm.postings import PositionalIndex, build_index
 from docferry.llm.queries import benchmark_contamination
 from tests.llm.support import AWKWARD_TEXTS, numbered
-from tests.support import bag, frame, plan_of, read_rows, tuples
+from tests.support import bag, frame, plan_of, read_rows, rows_scanned, tuples
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -80,6 +80,14 @@ def test_a_stored_index_answers_phrase_and_proximity_searches(spark, target):
     assert tuples(report, "doc_id", "n_words", "n_hit") == [(0, 7, 0), (1, 3, 0), (2, 0, 0)]
 
 
+def test_a_single_phrase_reads_only_the_lists_of_its_terms(spark):
+    text = "array_join(transform(sequence(0, 999), n -> concat('w', 1000 * id + n)), ' ') AS text"
+    index = build_index(spark.range(1_000, numPartitions=1).selectExpr("id AS doc_id", text))
+    phrase, found = frame(spark, [(1, ["w7005", "w7006"])], "phrase int, terms array<string>"), []
+    n_read = rows_scanned(spark, lambda: found.extend(tuples(index.search(phrase), "row", "start")))
+    assert found == [(7, 5)] and n_read < 1_000_000 / 4
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = numbered(spark, ["x One two y", "two one", None, "x One two y"])
     clean = drop_contaminated(docs, frame(spark, [(1, "one, two")], BENCHMARK))
