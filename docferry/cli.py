@@ -24,6 +24,7 @@ from docferry.jobs import (
     migrations,
     sequences,
     streams,
+    upkeep,
 )
 from docferry.session import build_session
 from docferry.sources.jdbc import JdbcConnection
@@ -61,6 +62,11 @@ JOBS: dict[str, Callable] = {
     "compact-changes": migrations.compact_changes,
     "compact-history": databases.compact_history,
     "restore-instant": databases.restore_instant,
+    "reorganize": upkeep.reorganize_database,
+    "compact": upkeep.compact_database,
+    "rebalance": upkeep.rebalance_database,
+    "changes": upkeep.list_changes,
+    "undo-load": upkeep.undo_load,
     "evaluate": credit.evaluate_classifier,
     "train": credit.train_model,
     "score": credit.score_applications,

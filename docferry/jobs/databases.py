@@ -14,7 +14,7 @@ from docferry.plans.scratch import scratch_scope
 from docferry.sources import history
 from docferry.sources.database import Database
 from docferry.sources.layout import Layout
-from docferry.sources.ledger import read_ledger, versions_after
+from docferry.sources.ledger import read_ledger, version_after
 from docferry.sources.load import Load, LoadRecord
 from docferry.sources.sinks import Sink
 from docferry.sources.tables import (
@@ -120,10 +120,7 @@ def read_collection(
     after_load: str | None = None,
 ) -> DataFrame:
     """List a collection's documents: now, at an instant, or as a named load left them."""
-    version = None
-    if after_load is not None:
-        if not (version := versions_after(spark, database, [after_load]).get(after_load)):
-            raise LookupError(f"{database} has no load {after_load}")
+    version = None if after_load is None else version_after(spark, database, after_load)
     return collection_scan(spark, database, collection, as_of, version)
 
 

@@ -42,6 +42,13 @@ def versions_after(spark: SparkSession, path: str, names: Sequence[str]) -> dict
     return dict(named.groupBy("load_name").max("version").collect())
 
 
+def version_after(spark: SparkSession, path: str, name: str) -> int:
+    """The version that a load left at its last run. One that never ran is refused."""
+    if not (version := versions_after(spark, path, [name]).get(name)):
+        raise LookupError(f"{path} has no load {name}")
+    return version
+
+
 def audit_loads(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """The ledger's lines for the named loads, with two counts taken afresh from the tables.
 

@@ -154,6 +154,13 @@ class Load:
             self._n_withdrawn += sum(segment.rows for segment in database.counted(*segments))
             database.replace(DOCUMENTS)
 
+    def remove(self, uris: DataFrame) -> None:
+        """Drop the documents under some stored URIs, and remember their places and last changes."""
+        self._withdrawn = materialize(_without_bodies(look_up(self.database, DOCUMENTS, uris)))
+        self._supersede(self._withdrawn)
+        if self._instant is None:
+            self._bury(self.database.stage_documents(self._withdrawn.drop(ORIGIN)))
+
     def reject(self, records: DataFrame) -> None:
         """Quarantine rows of `reason` and `record`, in place of those of an earlier run."""
         database = self.database

@@ -156,7 +156,7 @@ def _store_and_log(
 
 def _versions_at(database: Database, as_of: str) -> DataFrame:
     store, log = _store_and_log(database, as_of)
-    # No document ever moves, so the newest state knows where every earlier one lay.
+    # A document moves only with all its versions, so the newest state knows where each one lies.
     places = _with_deletes(database)
     return newest_versions(store, log.where(F.col("ts") <= instant(log, as_of)), places)
 

@@ -19,6 +19,8 @@ from docferry.queries import (
     loads_sql,
     migrations,
     migrations_sql,
+    upkeep,
+    upkeep_sql,
     versions,
     versions_sql,
 )
@@ -33,6 +35,7 @@ MODULES = [
     (links, links_sql),
     (loads, loads_sql),
     (migrations, migrations_sql),
+    (upkeep, upkeep_sql),
     (versions, versions_sql),
 ]
 
