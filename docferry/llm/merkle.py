@@ -97,6 +97,25 @@ class Manifest(NamedTuple):
         agrees = F.col("folded_root") == F.col("root")
         return folded.withColumn("verified", agrees.eqNullSafe(True))
 
+    def audit(self, rows: DataFrame) -> DataFrame:
+        """The keys under which a whole table departs from the manifest; none if it is intact.
+
+        Proofs show only that rows belong. This also finds rows that were lost or repeated. A key
+        comes with `n_missing`, its leaves without a row, `n_unknown`, its rows without a leaf, and
+        its `status`: `missing`, `unknown`, or `changed` if it has both. Null is a key like any
+        other, and each copy of a row needs its own leaf. Only keys and digests are shuffled.
+        """
+        key, leaf = column(self.shape.key).alias("key"), self.shape.leaf().alias("leaf")
+        return self._departures(rows.select(key, leaf))
+
+    def compare(self, other: "Manifest") -> DataFrame:
+        """`audit` the table of another manifest without reading it. Equal roots cost no job."""
+        if (list(self.shape.fields), self.shape.key) != (list(other.shape.fields), other.shape.key):
+            raise ValueError("Manifests of different fields or keys cannot be compared")
+        departures = self._departures(other.leaves)
+        is_same = self.root == other.root and self.shape.key in self.shape.fields
+        return departures.limit(0) if is_same else departures
+
     def save(self, path: str) -> None:
         """Write the manifest to a new folder. Its root is written last, and commits it."""
         folder = Location(self.leaves.sparkSession, path)
@@ -111,6 +130,23 @@ class Manifest(NamedTuple):
         tables = (spark.read.parquet((folder / name).path) for name in ("leaves", "runs"))
         return cls(record.pop("root"), TreeShape(**record), *tables)
 
+    def _departures(self, shown: DataFrame) -> DataFrame:
+        expected = self.leaves.select("key", "leaf", F.lit(-1).alias("surplus"))
+        counted = expected.union(shown.select("key", "leaf", F.lit(1)))
+        surplus, n_missing, n_unknown = F.col("surplus"), F.col("n_missing"), F.col("n_unknown")
+        one_sided = F.when(n_unknown == 0, "missing").when(n_missing == 0, "unknown")
+        return (
+            counted.groupBy("key", "leaf")
+            .agg(F.sum(surplus).alias("surplus"))
+            .where(surplus != 0)
+            .groupBy(F.col("key").alias(self.shape.key))
+            .agg(
+                F.sum(F.greatest(-surplus, F.lit(0))).alias("n_missing"),
+                F.sum(F.greatest(surplus, F.lit(0))).alias("n_unknown"),
+            )
+            .withColumn("status", one_sided.otherwise("changed"))
+        )
+
     def _with_proofs(self, leaves_in_runs: DataFrame) -> DataFrame:
         proof = F.concat(_step(F.col("slot")), F.col("steps"))
         return leaves_in_runs.withColumns({"root": F.lit(self.root).cast("string"), "proof": proof})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from docferry.llm import merkle
 from docferry.llm.merkle import Manifest, TreeShape, build_manifest, proof_digest
 from tests.llm.support import awkward_documents
-from tests.support import bag, frame, tuples
+from tests.support import bag, frame, plan_of, tuples
 
 SCHEMA = "doc_id bigint, source string, lang string, n_chars bigint, text string"
 
@@ -117,6 +117,30 @@ def test_a_saved_manifest_tells_changed_and_unknown_rows(spark, target):
     ]
 
 
+def test_an_audit_finds_lost_and_repeated_rows_that_proofs_cannot(spark, cluster_like, target):
+    rows = [(n, "s", "en", 1, "Text") for n in (0, 1, 2, 3, 4, 4, None)]
+    build_manifest(frame(spark, rows, SCHEMA)).save(target)
+    manifest = Manifest.load(spark, target)
+    assert manifest.audit(frame(spark, rows[::-1], SCHEMA)).collect() == []
+    assert "parquet" not in plan_of(manifest.compare(manifest))
+
+    edited, stranger = (3, "s", "en", 1, "text"), (9, "s", "en", 1, None)
+    later = frame(spark, [rows[0], rows[2], rows[2], edited, rows[4], stranger], SCHEMA)
+    expected = [
+        (1, 1, 0, "missing"),
+        (2, 0, 1, "unknown"),
+        (3, 1, 1, "changed"),
+        (4, 1, 0, "missing"),
+        (9, 0, 1, "unknown"),
+        (None, 1, 0, "missing"),
+    ]
+    assert tuples(manifest.audit(later)) == expected
+    assert tuples(manifest.compare(build_manifest(later))) == expected
+    assert sum(row.n_missing for row in manifest.audit(later.limit(0)).collect()) == len(rows)
+    with pytest.raises(ValueError, match="different fields"):
+        manifest.compare(manifest._replace(shape=TreeShape(["text"])))
+
+
 def test_a_text_of_twenty_megabytes_is_hashed_whole(spark):
     text = F.concat(F.repeat(F.lit("word "), 4_000_000), F.lit("end")).alias("text")
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), text)
