@@ -39,9 +39,11 @@ class PositionalIndex(NamedTuple):
     """Every document, also one without words, with its `doc_id`."""
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "PositionalIndex":
-        folder = Location(spark, path)
-        return cls(*(spark.read.parquet((folder / name).path) for name in cls._fields))
+    def load(cls, spark: SparkSession, *paths: str) -> "PositionalIndex":
+        """Stored indexes of different files as one, so that a growing corpus is indexed once."""
+        folders = [Location(spark, path) for path in dict.fromkeys(paths)]
+        tables = ([(folder / name).path for folder in folders] for name in cls._fields)
+        return cls(*(spark.read.parquet(*parts) for parts in tables))
 
     def lengths(self) -> DataFrame:
         """Every document with its `n_words`."""

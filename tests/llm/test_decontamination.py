@@ -80,6 +80,15 @@ def test_a_stored_index_answers_phrase_and_proximity_searches(spark, target):
     assert tuples(report, "doc_id", "n_words", "n_hit") == [(0, 7, 0), (1, 3, 0), (2, 0, 0)]
 
 
+def test_indexes_of_several_deliveries_are_searched_as_one(spark, target):
+    deliveries = {f"{target}/1": ["one two", "one x"], f"{target}/2": ["two", "x two, one two"]}
+    for path, texts in deliveries.items():
+        build_index(numbered(spark, texts), path)
+    index = PositionalIndex.load(spark, *deliveries)
+    report = benchmark_overlap(index, frame(spark, [(1, "one two")], BENCHMARK))
+    assert tuples(report, "n_words", "n_hit") == [(1, 0), (2, 0), (2, 2), (4, 2)]
+
+
 def test_a_single_phrase_reads_only_the_lists_of_its_terms(spark):
     text = "array_join(transform(sequence(0, 999), n -> concat('w', 1000 * id + n)), ' ') AS text"
     index = build_index(spark.range(1_000, numPartitions=1).selectExpr("id AS doc_id", text))
