@@ -1,21 +1,43 @@
 """A text of 20 MB is handled whole: what stands at its very end decides every result."""
 
+import hashlib
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from docferry.llm.conversations import repair_conversations, repair_report
+from docferry.llm.decontamination import find_contamination
+from docferry.llm.exact_duplicates import exact_duplicates
+from docferry.llm.mixing import mix_sources
 from docferry.llm.near_duplicates import shingle_sets
 from docferry.llm.quality import describe_lines
+from docferry.llm.sharding import assign_shards
+from docferry.llm.token_counts import count_tokens
 from docferry.llm.toxicity import fit_texts
 from docferry.llm.unigram import UnigramModel
-from tests.llm.support import PIECE_BPE, prose, shingles_of
+from docferry.llm.warc import read_warc, write_warc
+from tests.llm.support import BYTE_BPE, PIECE_BPE, SOURCED, prose, shingles_of
+from tests.support import frame, tuples, write_parquet
 
 # "zorgle" is an insult made up for the test.
 ENDING = "\nand at last zorgle"
 PASSAGE = prose(random.Random(20), 10_000) + "\n"
 REPEATS = 20_000_000 // len(PASSAGE) + 1
+N_WORDS = 10_000 * REPEATS + 4
+
+
+def sha(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+@pytest.fixture(scope="module")
+def docs(spark, tmp_path_factory):
+    path = tmp_path_factory.mktemp("long") / "documents.parquet"
+    return spark.read.parquet(write_parquet(path, [(1, PASSAGE * REPEATS + ENDING, "s")], SOURCED))
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +61,45 @@ def test_an_insult_in_its_last_word_is_found(texts):
     (found,) = fit_texts(pa.array(sample), np.arange(200) < 20).assess(texts).to_pylist()
     assert found["score"] > 0.5
     assert [span["end"] for span in found["spans"]] == [len(PASSAGE) * REPEATS + len(ENDING)]
+
+
+def test_a_benchmark_passage_at_its_end_is_found(spark, docs):
+    found = find_contamination(docs, frame(spark, [(7, ENDING)], "item_id int, text string"))
+    last_words = (N_WORDS - 4, N_WORDS)
+    assert tuples(found, "n_words", "spans", "item_ids") == [(N_WORDS, [last_words], [7])]
+
+
+def test_as_a_repeated_turn_it_is_kept_once(docs):
+    question = docs.selectExpr("1 AS conv_id", "'user' AS role", "text || '?' AS text")
+    turns = question.selectExpr("*", "explode(array(0, 1)) AS turn")
+    report = repair_report(repair_conversations(turns))
+    digest = sha(f"user:{PASSAGE * REPEATS}{ENDING}?\nassistant:")
+    assert tuples(report, "cost", "audit", "repaired_sha256") == [(5, "KDI", digest)]
+
+
+def test_its_last_character_tells_it_from_a_copy(docs):
+    variants = docs.selectExpr("text", "posexplode(array('a', 'b', 'a')) AS (doc_id, last)")
+    grouped = exact_duplicates(variants.select("doc_id", F.concat("text", "last").alias("text")))
+    assert tuples(grouped, "doc_id", "keep_id") == [(0, 0), (1, 1), (2, 0)]
+
+
+def test_all_its_tokens_are_counted(docs):
+    tokenizer = Tokenizer.from_file(BYTE_BPE)
+    once, twice = (
+        len(tokenizer.encode(PASSAGE * n + ENDING, add_special_tokens=False)) for n in (1, 2)
+    )
+    expected = once + (twice - once) * (REPEATS - 1)
+    assert tuples(count_tokens(docs, BYTE_BPE), "n_tokens") == [(expected,)]
+
+
+def test_it_is_mixed_and_sharded_whole(docs):
+    assert tuples(mix_sources(docs, {"s": 1}), "size") == [(N_WORDS,)]
+    sharded = assign_shards(docs, 2).select(F.sha2("text", 256))
+    assert tuples(sharded) == [(sha(PASSAGE * REPEATS + ENDING),)]
+
+
+def test_it_is_archived_whole(spark, docs, target):
+    pages = docs.selectExpr("doc_id AS page_id", "'http://example.org/' AS url", "text AS html")
+    write_warc(pages, target)
+    records = read_warc(spark, target, payloads=False)
+    assert tuples(records, "payload_digest") == [(sha(PASSAGE * REPEATS + ENDING),)]
