@@ -22,6 +22,7 @@ from docferry.jobs import (
     loads,
     merging,
     migrations,
+    screening,
     sequences,
     streams,
     upkeep,
@@ -53,6 +54,9 @@ JOBS: dict[str, Callable] = {
     "restore": loads.restore_export,
     "load-feed": loads.load_feed,
     "migrate-documents": migrations.migrate_documents,
+    "migrate-screened": screening.migrate_screened,
+    "broken-rules": screening.list_broken_rules,
+    "retry-rejects": screening.retry_rejects,
     "migrate-schema": migrations.migrate_schema,
     "migrate-mapping": migrations.migrate_by_mapping,
     "diff-migration": migrations.diff_migration,

@@ -42,6 +42,8 @@ from docferry.sources.tables import (
     table_path,
 )
 
+PAIR_ORDER = ("exported_at", "content", "collection")
+
 
 @scratch_scope()
 def migrate_documents(
@@ -57,6 +59,13 @@ def migrate_documents(
     Pairs without a key or with invalid JSON are quarantined. Of the others, the last export of a
     URI wins. A new target starts from the documents of `store`.
     """
+    incoming, rejects = read_pairs(spark, source, tag)
+    database = Database(spark, target)
+    return merge_documents(database, store, incoming, PAIR_ORDER, rejects, name or source)
+
+
+def read_pairs(spark: SparkSession, source: str, tag: str) -> tuple[DataFrame, DataFrame]:
+    """The usable pairs of an export with their `collections`, and the others as rejects."""
     pairs = read_parquet(spark, source, IMPORT_SCHEMA)
     reason = pair_problem(pairs)
     incoming = (
@@ -64,9 +73,7 @@ def migrate_documents(
         .drop("source")
         .withColumn("collections", tag_list([tag, F.col("collection")]))
     )
-    order = ["exported_at", "content", "collection"]
-    rejects = reject_records(pairs, reason)
-    return merge_documents(Database(spark, target), store, incoming, order, rejects, name or source)
+    return incoming, reject_records(pairs, reason)
 
 
 def diff_migration(spark: SparkSession, source: str, store: str) -> DataFrame:
@@ -220,13 +227,20 @@ def transform_collection(
     A renaming is written `old=new`, and an assignment `name=JSON`. Keys, tags, placement and
     stored columns stay, and so does a body that is no JSON object. The target may be the database.
     """
-    values = {name: json.loads(text) for name, text in _pairs(assign).items()}
     docs = _own_columns(spark, database, collection)
-    edited = transform_documents(docs, drop, _pairs(rename), values)
+    edited = edit_members(docs, drop, rename, assign)
     name = f"transform of {collection or 'all documents'}"
     return _upsert(edited.select(*map(column, docs.columns)), target, name, None, database)
 
 
+def edit_members(
+    docs: DataFrame, drop: Sequence[str], rename: Sequence[str], assign: Sequence[str]
+) -> DataFrame:
+    """`transform_documents` with renamings written as `old=new` and assignments as `name=JSON`."""
+    values = {name: json.loads(text) for name, text in _pairs(assign).items()}
+    return transform_documents(docs, drop, _pairs(rename), values)
+
+
 def _pairs(texts: Sequence[str]) -> dict[str, str]:
     if bare := [text for text in texts if "=" not in text]:
         raise ValueError(f"{bare[0]!r} is not of the form name=value")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docferry.jobs.databases import load_changes
 from docferry.jobs.loads import load_json, load_json_files, load_view
 from docferry.jobs.migrations import migrate_by_mapping, migrate_documents
+from docferry.jobs.screening import migrate_screened
 from docferry.sources.database import Database
 from docferry.sources.jdbc import JdbcConnection
 from docferry.sources.ledger import audit_loads, versions_after
@@ -18,6 +19,7 @@ KINDS: dict[str, Callable] = {
     "files": load_json_files,
     "view": load_view,
     "documents": migrate_documents,
+    "screened": migrate_screened,
     "mapping": migrate_by_mapping,
     "changes": load_changes,
 }
@@ -28,9 +30,9 @@ def load_sources(
 ) -> DataFrame:
     """Commit a list of loads in order, and account for each from the written database.
 
-    A load has a `name`, a `kind` (json, files, view, documents, mapping or changes) and the options
-    of that job. All are checked before the first one runs. One whose name is in the ledger is done
-    and is skipped, so running the list again resumes it and doubles nothing.
+    A load has a `name`, a `kind` (json, files, view, documents, screened, mapping or changes) and
+    the options of that job. All are checked before the first one runs. One whose name is in the
+    ledger is done and is skipped, so running the list again resumes it and doubles nothing.
     """
     steps = {load.get("name"): _step(spark, target, dict(load), jdbc) for load in loads}
     if not loads or not all(steps) or len(steps) < len(loads):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.functions.tokens import count_values
-from docferry.jobs import analytics, databases, merging, migrations
+from docferry.jobs import analytics, databases, merging, migrations, screening
 from docferry.operators.extraction import Member, with_members
 from docferry.plans.scratch import new_folder
 from docferry.sources.tables import read_documents, read_table, table_path
@@ -26,6 +26,28 @@ def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.validate_collection(spark, data_dir, rules, "invoice").violations
 
 
+def screen_and_repair_imports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fate of each imported URI under strict rules for invoices, and a second, milder try.
+
+    That one takes a total given as text, and marks the invoice as unpaid until it is reviewed.
+    """
+    target = new_folder(spark, "screened")
+    databases.create_database(spark, data_dir, target)
+    strict = {"total": "number", "vendor": "string", "paid": "boolean"}
+    source = table_path(data_dir, "doc_imports")
+    first = screening.migrate_screened(spark, source, target, strict, "invoice", name="imports")
+    mild = {**strict, "total": {"kind": ["number", "string"]}}
+    second = screening.retry_rejects(spark, target, "imports", mild, assign=["paid=false"])
+
+    def written(version: int, fate: str) -> DataFrame:
+        docs = merging.read_outcomes(spark, target, version).where(F.col("outcome") != "kept")
+        return docs.select("uri", F.lit(fate).alias("fate"), F.lit(0).alias("n_violations"))
+
+    held = screening.list_broken_rules(spark, target, "imports").groupBy("uri").count()
+    loaded = written(first.version, "accepted").union(written(second.version, "repaired"))
+    return loaded.union(held.select("uri", F.lit("quarantined"), "count"))
+
+
 def migration_member_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of stored documents that migrating the imports would add, remove or change."""
     return migrations.diff_migration(spark, table_path(data_dir, "doc_imports"), data_dir)

@@ -81,6 +81,30 @@ UNION ALL
 SELECT uri, '', 'not_object' FROM invoices ANTI JOIN objects USING (uri)
 """
 
+SCREEN_AND_REPAIR_IMPORTS = f"""
+WITH last_exports AS (
+    SELECT uri, collection IS NOT DISTINCT FROM 'invoice' AS is_ruled, {_kind("content")} AS body,
+           coalesce({_kind("content, '/total'")}, '') AS total,
+           coalesce({_kind("content, '/vendor'")}, '') AS vendor,
+           coalesce({_kind("content, '/paid'")}, '') AS paid
+    FROM {valid_imports()}
+    QUALIFY row_number() OVER (
+        PARTITION BY uri
+        ORDER BY exported_at DESC NULLS LAST, content DESC, collection DESC NULLS LAST
+    ) = 1
+),
+checked AS (
+    SELECT uri, NOT is_ruled OR [total, vendor, paid] = ['number', 'string', 'boolean'] AS passes,
+           CASE WHEN NOT is_ruled THEN 0 WHEN body <> 'object' THEN 1
+                ELSE (total NOT IN ('number', 'string'))::INT + (vendor <> 'string')::INT
+           END::BIGINT AS n_violations
+    FROM last_exports
+)
+SELECT uri, CASE WHEN passes THEN 'accepted' WHEN n_violations = 0 THEN 'repaired'
+                 ELSE 'quarantined' END AS fate, n_violations
+FROM checked
+"""
+
 # DuckDB reads a number with a fraction as a double, so this tells two apart only that far.
 MIGRATION_MEMBER_DIFF = f"""
 WITH RECURSIVE pairs(uri, json_pointer, before, after) AS (
