@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from docferry.llm.conversations import repair_conversations, repair_report
 from docferry.llm.decontamination import find_contamination
 from docferry.llm.exact_duplicates import exact_duplicates
+from docferry.llm.fingerprints import Fingerprinter
 from docferry.llm.mixing import mix_sources
 from docferry.llm.near_duplicates import shingle_sets
 from docferry.llm.quality import describe_lines
@@ -50,6 +51,12 @@ def test_all_shingles_and_lines_are_seen(texts):
     assert len(describe_lines(texts).lengths) == PASSAGE.count("\n") * REPEATS + 1
 
 
+def test_its_fingerprint_covers_the_last_words():
+    versions = ["word " * 4_000_000 + ENDING, "word " * 20 + ENDING, "word " * 20]
+    long, same_shingles, without_ending = Fingerprinter().pack(pa.array(versions)).to_pylist()
+    assert long == same_shingles != without_ending
+
+
 def test_it_round_trips_through_its_pieces(texts):
     model = UnigramModel.load(PIECE_BPE)
     assert model.decode(model.encode(texts)) == texts
