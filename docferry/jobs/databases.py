@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.functions.columns import column
-from docferry.operators.collections import fetch_by_uri
+from docferry.functions.columns import as_list, column
+from docferry.operators.collections import Selection, fetch_by_uri
 from docferry.operators.extraction import fields_of
 from docferry.operators.versions import CHANGE_ORDER
 from docferry.plans.latest import latest_per_key
@@ -118,10 +118,17 @@ def read_collection(
     collection: str | None = None,
     as_of: str | None = None,
     after_load: str | None = None,
+    all_of: Sequence[str] = (),
+    any_of: Sequence[str] = (),
+    none_of: Sequence[str] = (),
 ) -> DataFrame:
-    """List a collection's documents: now, at an instant, or as a named load left them."""
+    """List a collection's documents: now, at an instant, or as a named load left them.
+
+    They must also be in all collections of `all_of`, in one of `any_of` and in none of `none_of`.
+    """
     version = None if after_load is None else version_after(spark, database, after_load)
-    return collection_scan(spark, database, collection, as_of, version)
+    selection = Selection([*as_list(collection), *as_list(all_of)], any_of, none_of)
+    return collection_scan(spark, database, selection, as_of, version)
 
 
 def fetch(

@@ -1,6 +1,7 @@
 """Selecting, tagging and measuring collections."""
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,22 @@ from docferry.plans.sizes import shuffle_partitions
 Names = str | Iterable[str] | None
 
 
+class Selection(NamedTuple):
+    """The arguments of `collection_filter` as one value, which a read can take to its files."""
+
+    all_of: str | Sequence[str] | None = None
+    any_of: str | Sequence[str] | None = None
+    none_of: str | Sequence[str] | None = None
+
+    @classmethod
+    def of(cls, wanted: "Collections") -> "Selection":
+        return wanted if isinstance(wanted, cls) else cls(wanted)
+
+
+Collections = Selection | str | None
+"""A combination of collections, a single one, or None for all documents."""
+
+
 def collection_filter(
     docs: DataFrame, all_of: Names = None, any_of: Names = None, none_of: Names = None
 ) -> DataFrame:

@@ -31,6 +31,16 @@ def publish_database_by_collection(spark: SparkSession, data_dir: str) -> DataFr
     return reduce(DataFrame.union, map(read, PUBLISHED))
 
 
+def select_from_published_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The undisputed invoices of two regions, read from only the pages that can hold them."""
+    target = new_folder(spark, "published")
+    databases.create_database(spark, data_dir, target, by_collection=True)
+    databases.load_changes(spark, data_dir, target)
+    regions = ["NorthVale", "Île-Varenne"]
+    docs = databases.read_collection(spark, target, "invoice", any_of=regions, none_of=["disputed"])
+    return docs.select("uri", "content", tags_text().alias("tags"))
+
+
 def place_documents_on_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies after the imports and the log, and which of them wrote it last."""
     target = new_folder(spark, "placed")

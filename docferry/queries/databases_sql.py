@@ -20,6 +20,13 @@ JOIN (VALUES ('disputed'), ('NorthVale'), ('northvale'), ('Île-Varenne'), ('arc
     ON list_contains(collections, collection)
 """
 
+SELECT_FROM_PUBLISHED_DATABASE = f"""
+SELECT uri, content, {tags_text()} AS tags
+FROM {snapshot()}
+WHERE {has_tag("invoice")} AND ({has_tag("NorthVale")} OR {has_tag("Île-Varenne")})
+  AND NOT {has_tag("disputed")}
+"""
+
 RESTORE_DATABASE_TO_INSTANT = f"""
 SELECT uri, s.content, {tags_text("s.collections")} AS tags, s.seq,
        CASE WHEN later.deleted THEN 'deleted' WHEN NOT later.deleted THEN 'rewritten'

@@ -21,14 +21,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from docferry.filesystem import Location
 from docferry.functions.columns import column
+from docferry.operators.collections import Collections, Selection
 from docferry.plans.filters import excluding
 from docferry.plans.sizes import count_each
 from docferry.sources.layout import BUCKET, KEY_HASH, Layout, Uris
-from docferry.sources.signatures import SIGNATURE, fields_of_tag
+from docferry.sources.signatures import SIGNATURE, signature_tests
 
 DOCUMENTS = "documents"
 REJECTS = "rejects"
@@ -125,19 +126,23 @@ class Database:
             self.shards |= source.shards
 
     def read(
-        self, table: str = DOCUMENTS, tag: str | None = None, uris: Uris | None = None
+        self, table: str = DOCUMENTS, tags: Collections = None, uris: Uris | None = None
     ) -> DataFrame:
         """A table, with the changes made through this object that are not committed yet."""
         if not self.segments(table):
             raise LookupError(f"{self.root.path} has no table {table!r}")
-        return self.scan(*self.segments(table), tag=tag, uris=uris)
+        return self.scan(*self.segments(table), tags=tags, uris=uris)
 
     def scan(
-        self, *segments: Segment, tag: str | None = None, uris: Uris | None = None, origin: str = ""
+        self,
+        *segments: Segment,
+        tags: Collections = None,
+        uris: Uris | None = None,
+        origin: str = "",
     ) -> DataFrame:
         """The rows of the segments, in as few scans as their layouts allow.
 
-        As far as the layout can rule them out, rows without `tag` or outside `uris` are skipped;
+        As far as the layout can rule them out, rows outside `tags` or `uris` are skipped;
         an exact filter must follow. `origin` names a further column that tells each row's segment.
         """
         near = self.layout.near(uris) if uris is not None and self.layout.key_buckets else None
@@ -145,7 +150,7 @@ class Database:
         for s in segments:
             key = s.format, s.schema, s.hidden, s.bit_owners, s.partition_by and s.folder
             alike[key].append(s)
-        scans = (self._scan_alike(group, tag, near, origin) for group in alike.values())
+        scans = (self._scan_alike(group, tags, near, origin) for group in alike.values())
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
     def hidden_uris(self, *folders: str, near: Column | None = None) -> DataFrame:
@@ -254,7 +259,7 @@ class Database:
         return [f"{folder.path}/{name}" for name in folder.names() if name not in used]
 
     def _scan_alike(
-        self, segments: Sequence[Segment], tag: str | None, near: Column | None, origin: str
+        self, segments: Sequence[Segment], tags: Collections, near: Column | None, origin: str
     ) -> DataFrame:
         first, conditions = segments[0], []
         fields = StructType.fromDDL(first.schema)
@@ -262,10 +267,11 @@ class Database:
         if BUCKET in first.partition_by:
             fields.add(KEY_HASH, "long").add(BUCKET, "integer")
             conditions += [] if near is None else [near]
-        if first.bit_owners is not None and tag is not None:
-            bits = fields_of_tag(tag, first.bit_owners)
-            fields.add(SIGNATURE, StructType([StructField(bit, BooleanType()) for bit in bits]))
-            conditions += [F.col(SIGNATURE)[bit] for bit in bits]
+        if first.bit_owners is not None:
+            bits, tests = signature_tests(Selection.of(tags), first.bit_owners)
+            if tests:
+                fields.add(SIGNATURE, bits)
+                conditions += tests
         folders = [f"{self.root.path}/{segment.folder}" for segment in segments]
         rows = self.spark.read.load(folders, first.format, fields, **STRICT_READ)
         if origin:

@@ -11,12 +11,17 @@ import json
 import math
 import zlib
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
+from docferry.functions.columns import as_list
 from docferry.functions.tags import distinct_tags
+from docferry.operators.collections import Selection
 
 SIGNATURE = "tag_signature"
 
@@ -83,6 +88,22 @@ def fields_of_tag(tag: str, owners: Sequence[int]) -> list[str]:
     return [f"bit_{bit}" for bit in ([owners.index(code)] if code in owners else sorted(shared))]
 
 
+def signature_tests(selection: Selection, owners: Sequence[int]) -> tuple[StructType, list[Column]]:
+    """The fields of the signature to read, and conditions on them that all selected documents meet.
+
+    However many alternatives there are, they make at most one test per own bit and pair of shared
+    bits. Exclusions make none: two tags can have one code, so a bit that is set proves nothing.
+    """
+    choices = filter(None, [*([tag] for tag in as_list(selection.all_of)), selection.any_of])
+    names, tests = set(), []
+    for choice in choices:
+        patterns = sorted({tuple(fields_of_tag(tag, owners)) for tag in as_list(choice)})
+        names.update(*patterns)
+        fits = (reduce(and_, (F.col(SIGNATURE)[bit] for bit in bits)) for bits in patterns)
+        tests.append(reduce(or_, fits))
+    return StructType([StructField(name, BooleanType()) for name in sorted(names)]), tests
+
+
 def _codes() -> Column:
     return F.transform(distinct_tags(), lambda tag: F.crc32(tag))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docferry.functions.columns import as_list
-from docferry.operators.collections import collection_filter, fetch_by_uri
+from docferry.operators.collections import Collections, Selection, collection_filter, fetch_by_uri
 from docferry.operators.extraction import with_members
 from docferry.operators.versions import instant, newest_versions
 from docferry.plans.literals import small_table
@@ -66,18 +66,22 @@ def read_documents(
 def collection_scan(
     spark: SparkSession,
     location: str,
-    collection: str | None,
+    collection: Collections,
     as_of: str | None = None,
     version: int | None = None,
 ) -> DataFrame:
-    """Every document of one collection, with its key, body and tags, in no particular order."""
+    """Every document of one collection or of a `Selection`, with its key, body and tags.
+
+    In a database that lies by collection, the pages of other collections are skipped. At a past
+    instant that holds for the state before the first change, but not for the changes since.
+    """
     database = Database(spark, location, version)
     if as_of is None:
         docs = _read(database, DOCUMENTS, STORE_SCHEMA, collection)
     else:
-        docs = _versions_at(database, as_of).where(~F.col("deleted")).drop("deleted")
+        docs = _versions_at(database, as_of, collection).where(~F.col("deleted")).drop("deleted")
         docs = with_members(docs, members) if (members := database.layout.members) else docs
-    return collection_filter(docs, collection)
+    return collection_filter(docs, *Selection.of(collection))
 
 
 def fetch_documents(
@@ -144,7 +148,7 @@ def history_note(source: Database, target: Database, start: str | None) -> dict:
 
 
 def _store_and_log(
-    database: Database, as_of: str | None, collection: str | None = None
+    database: Database, as_of: str | None, collection: Collections = None
 ) -> tuple[DataFrame, DataFrame]:
     if as_of is not None and not _reaches_back(database, as_of):
         raise LookupError(f"{database.root.path} keeps no history that tells its state at {as_of}")
@@ -154,8 +158,8 @@ def _store_and_log(
     return _read(database, DOCUMENTS, STORE_SCHEMA, collection), _pending_log(database)
 
 
-def _versions_at(database: Database, as_of: str) -> DataFrame:
-    store, log = _store_and_log(database, as_of)
+def _versions_at(database: Database, as_of: str, collection: Collections = None) -> DataFrame:
+    store, log = _store_and_log(database, as_of, collection)
     # A document moves only with all its versions, so the newest state knows where each one lies.
     places = _with_deletes(database)
     return newest_versions(store, log.where(F.col("ts") <= instant(log, as_of)), places)
@@ -202,12 +206,12 @@ def _reaches_back(database: Database, as_of: str) -> bool:
 
 
 def _read(
-    database: Database, table: str, schema: str, tag: str | None = None, uris: Uris | None = None
+    database: Database, table: str, schema: str, tags: Collections = None, uris: Uris | None = None
 ) -> DataFrame:
     fields = StructType.fromDDL(schema)
     if database.exists():
         is_replica = table == DOCUMENTS and database.segments(SETTLED)
-        rows = Replica(database).living() if is_replica else database.read(table, tag, uris)
+        rows = Replica(database).living() if is_replica else database.read(table, tags, uris)
         lacking = (field for field in fields if field.name not in rows.columns)
         return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
     if dump := _dumped(database, table):

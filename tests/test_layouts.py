@@ -2,6 +2,7 @@
 
 import json
 import math
+import zlib
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from docferry.jobs import analytics, credit, databases, loads, migrations
 from docferry.operators import placement
+from docferry.operators.collections import Selection, collection_filter
 from docferry.operators.placement import place_documents
 from docferry.queries import databases as queries
 from docferry.sources import database as database_module
@@ -85,6 +87,33 @@ def test_a_tag_per_document_adds_no_file_and_spoils_no_other_collection(spark, t
         assert tuples(collection_scan(spark, target, own_tag), "uri") == [(own_tag,)]
 
 
+def test_a_combination_of_collections_skips_pages_now_and_in_the_past(spark, target):
+    docs = many_documents(spark)
+    Sink(target, layout=Layout(by_collection=True, history="month")).write(docs)
+    for selection, as_of, most_read in [
+        (Selection(["all", "rare"]), None, 500),
+        (Selection("all", ["rare", "b3", "absent"], "a5"), None, N_DOCS / 10),
+        # A tag that is never its documents' rarest lies in a run for each rarer one.
+        (Selection("all", ["rare", "a3", "absent"], "b5"), None, N_DOCS / 2),
+        (Selection("rare", ["a3", "b36"]), "2025-01-01", 500),
+        (Selection(any_of=[f"b{n}" for n in range(30, 1_000)]), None, N_DOCS),
+        (Selection(none_of=["rare", "b36"]), None, N_DOCS),
+    ]:
+        found = collection_scan(spark, target, selection, as_of).select("uri")
+        expected = tuples(collection_filter(docs, *selection), "uri")
+        assert 0 < len(expected) <= rows_scanned(spark, found.collect) <= most_read
+        assert tuples(found) == expected
+
+
+def test_tags_with_one_code_are_told_apart(spark, target):
+    one, other = "plumless", "buckeroo"
+    assert zlib.crc32(one.encode()) == zlib.crc32(other.encode())
+    docs = documents(spark, {"/1": 1}, one).union(documents(spark, {"/2": 2}, other))
+    Sink(target, by_collection=True).write(docs)
+    assert tuples(databases.read_collection(spark, target, any_of=[one]), "uri") == [("/1",)]
+    assert tuples(databases.read_collection(spark, target, none_of=[one]), "uri") == [("/2",)]
+
+
 def test_a_few_keys_leave_most_rows_unread_and_unwritten(spark, target):
     Sink(target, layout=Layout(by_collection=True, key_buckets=24)).write(many_documents(spark))
     size = Database(spark, target).root.size()
