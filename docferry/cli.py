@@ -55,6 +55,8 @@ JOBS: dict[str, Callable] = {
     "load-feed": loads.load_feed,
     "migrate-documents": migrations.migrate_documents,
     "migrate-screened": screening.migrate_screened,
+    "enforce-rules": screening.enforce_rules,
+    "lift-rules": screening.lift_rules,
     "broken-rules": screening.list_broken_rules,
     "retry-rejects": screening.retry_rejects,
     "migrate-schema": migrations.migrate_schema,
@@ -116,7 +118,7 @@ def _reading(annotation: object) -> dict:
         return {"action": "store_true"}
     if annotation in (int, int | None):
         return {"type": int}
-    if annotation is Mapping:
+    if annotation in (Mapping, Mapping | None):
         return {"type": _read_settings, "metavar": "TOML"}
     if annotation == Sequence[Mapping]:
         return {**_reading(Mapping), "nargs": "+"}

@@ -1,27 +1,61 @@
-"""Migrations that let only documents which keep declared rules in, and the repair of the others."""
+"""Letting only documents that keep declared rules into a database, and repairing the others."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.functions.encoding import from_typed_json
 from docferry.functions.tags import has_tag
 from docferry.jobs.migrations import PAIR_ORDER, edit_members, read_pairs
 from docferry.operators.loading import DOCUMENT_COLUMNS, one_per_uri, reject_records
 from docferry.operators.validation import Rules, list_violations, with_violations
 from docferry.plans.filters import excluding, including
 from docferry.plans.scratch import materialize, scratch_scope
-from docferry.sources.database import REJECTS, Database
+from docferry.sources.database import CHANGES, DOCUMENTS, REJECTS, Database
 from docferry.sources.deltas import changed_uris
-from docferry.sources.ledger import version_after
+from docferry.sources.ledger import read_quarantine, version_after
 from docferry.sources.load import Load, LoadRecord
-from docferry.sources.tables import DOCUMENT_SCHEMA
+from docferry.sources.rules import BROKEN_RULE, held_documents, judge, offenders, violation_records
+from docferry.sources.sinks import RejectedRowsError
+from docferry.sources.tables import collection_scan, history_note
 
-BROKEN_RULE = "broken_rule"
 OVERTAKEN = "overtaken"
 
-_HELD = f"{DOCUMENT_SCHEMA}, violations array<struct<json_pointer: string, problem: string>>"
+
+@scratch_scope()
+def enforce_rules(
+    spark: SparkSession, database: str, collection: str, rules: Mapping, quarantine: bool = False
+) -> LoadRecord:
+    """Store rules for a collection with a database, so that every later load must keep them.
+
+    `rules` are those of `validate`, and replace any that the collection has. They are refused if a
+    stored document breaks them, unless `quarantine` moves all such documents out in the same
+    commit. That is a load with a name of its own, whose rejects `retry-rejects` can repair.
+    """
+    opened = Database(spark, database)
+    if not opened.segments(DOCUMENTS) or opened.segments(CHANGES):
+        raise LookupError(f"{database} is no database, or has a log that must be applied first")
+    stored = collection_scan(spark, database, collection, version=opened.version)
+    offending = materialize(offenders(stored, {collection: rules}))
+    load = Load(opened, f"rules of {collection} from version {opened.version + 1}")
+    if example := list_violations(offending).first():
+        if not quarantine:
+            raise RejectedRowsError(
+                f"{offending.count()} stored documents break the rules, such as {example.uri}: "
+                f"{example.problem} at {example.json_pointer!r}"
+            )
+        load.remove(offending)
+        load.reject(violation_records(offending))
+    opened.rules[collection] = dict(rules)
+    return load.commit(None if example else history_note(opened, opened, None))
+
+
+def lift_rules(spark: SparkSession, database: str, collection: str) -> None:
+    """Stop enforcing a collection's rules. What they sent to quarantine stays there."""
+    opened = Database(spark, database)
+    if opened.rules.pop(collection, None) is None:
+        raise LookupError(f"{database} has no rules for {collection}")
+    opened.commit(history_note(opened, opened, None))
 
 
 @scratch_scope()
@@ -51,22 +85,25 @@ def retry_rejects(
     spark: SparkSession,
     database: str,
     name: str,
-    rules: Mapping,
+    rules: Mapping | None = None,
     drop: Sequence[str] = (),
     rename: Sequence[str] = (),
     assign: Sequence[str] = (),
 ) -> LoadRecord:
-    """Repair the documents that broke a load's rules, and let in those that now keep `rules`.
+    """Repair the documents that broke a load's rules, and let in those that now pass.
 
-    The edits are those of `transform`, and the source is not read again. A document that still
-    fails stays in quarantine unedited, with the violations that the repair left. One whose URI has
-    changed since is `overtaken` and is never loaded. This is another run of the load `name`.
+    They must keep the database's rules, and any further `rules`. The edits are those of
+    `transform`, and the source is not read again. A document that still fails stays in quarantine
+    unedited, with the violations that the repair left. One whose URI has changed since is
+    `overtaken` and is never loaded. This is another run of the load `name`.
     """
     opened = Database(spark, database)
+    if rules is None and not opened.rules:
+        raise ValueError(f"{database} has no rules of its own, so some must be given")
     loaded = Database(spark, database, version_after(spark, database, name))
     newer = materialize(changed_uris(loaded, opened).select("uri"))
     rejects = _rejects_of(opened, name)
-    held = _held_documents(rejects)
+    held = held_documents(rejects)
     overtaken = reject_records(including(held, newer, ["uri"]), F.lit(OVERTAKEN))
     others = rejects.where(F.col("reason") != BROKEN_RULE).union(overtaken)
     waiting = excluding(held, newer, ["uri"]).withColumn("original", F.col("content"))
@@ -74,21 +111,29 @@ def retry_rejects(
     return _screen(Load(opened, name), repaired, rules, F.lit(True), others)
 
 
-def list_broken_rules(spark: SparkSession, database: str, name: str) -> DataFrame:
-    """List every violation for which a document of a load is still in quarantine."""
-    return list_violations(_held_documents(_rejects_of(Database(spark, database), name)))
+def list_broken_rules(spark: SparkSession, database: str, name: str | None = None) -> DataFrame:
+    """List every violation for which a document of a load, or of any, is still in quarantine."""
+    rejects = read_quarantine(spark, database)
+    if name is not None:
+        version_after(spark, database, name)
+        rejects = rejects.where(F.col("load_name") == name)
+    return list_violations(held_documents(rejects))
 
 
 def _screen(
-    load: Load, docs: DataFrame, rules: Rules, is_ruled: Column, other_rejects: DataFrame
+    load: Load, docs: DataFrame, rules: Rules | None, is_ruled: Column, other_rejects: DataFrame
 ) -> LoadRecord:
     """Commit the documents that pass, and the `original` of each other one as a reject.
 
-    A body is parsed for the rules once, and only if they hold for it.
+    A body is parsed only for the rules that hold for it, the database's own among them.
     """
-    body, violations = F.col("body"), F.when(is_ruled, F.col("violations"))
-    shown = docs.withColumnRenamed("content", "body").withColumn("content", F.when(is_ruled, body))
-    judged = with_violations(shown, rules).withColumn("violations", violations)
+    body, own = F.col("body"), F.col("own")
+    judged = judge(docs, load.database.rules, "own").withColumnRenamed("content", "body")
+    violations = own
+    if rules is not None:
+        judged = with_violations(judged.withColumn("content", F.when(is_ruled, body)), rules)
+        violations = F.when(is_ruled, F.array_union(own, "violations")).otherwise(own)
+    judged = judged.withColumn("violations", violations)
     fails = (F.array_size("violations") > 0).eqNullSafe(True)
     content = F.when(fails, F.col("original")).otherwise(body).alias("content")
     checked = materialize(judged.select("uri", content, "collections", "violations"))
@@ -101,8 +146,3 @@ def _rejects_of(database: Database, name: str) -> DataFrame:
     if not (segments := [s for s in database.segments(REJECTS) if s.load == name]):
         raise LookupError(f"{database.root.path} has no quarantine of a keyed load {name}")
     return database.scan(*segments).select("reason", "record")
-
-
-def _held_documents(rejects: DataFrame) -> DataFrame:
-    broken = rejects.where(F.col("reason") == BROKEN_RULE)
-    return broken.select(F.inline(F.array(from_typed_json("record", _HELD))))

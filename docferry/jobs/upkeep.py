@@ -22,6 +22,7 @@ from docferry.sources.database import DOCUMENTS, Database
 from docferry.sources.deltas import ADDED, changed_uris
 from docferry.sources.ledger import version_after
 from docferry.sources.load import Load
+from docferry.sources.rules import offenders
 from docferry.sources.superseding import ORIGIN, look_up
 from docferry.sources.tables import fetch_documents, history_note, read_documents
 
@@ -115,15 +116,19 @@ def undo_load(spark: SparkSession, database: str, name: str) -> DataFrame:
     """Take back what the last run of a named load did, and keep what later loads did.
 
     This lists each of its documents with its `change` and whether that is `undone`; it is not if
-    the document has changed since. The undoing is a load of its own, `undo NAME`, which can be
-    undone in turn. The load keeps its line in the ledger and its rejects, and a change of it that
-    is delivered again stays undone.
+    the document has changed since, or if its earlier version breaks the database's rules. The
+    undoing is a load of its own, `undo NAME`, which can be undone in turn. The load keeps its line
+    in the ledger and its rejects, and a change of it that is delivered again stays undone.
     """
     version = version_after(spark, database, name)
     before, after, now = (Database(spark, database, v) for v in (version - 1, version, None))
-    overtaken = changed_uris(after, now).select("uri", F.lit(False).alias("undone"))
-    changes = changed_uris(before, after).join(overtaken, "uri", "left").fillna(True, ["undone"])
-    changes = materialize(changes)
+    changes, barred = changed_uris(before, after), changed_uris(after, now).select("uri")
+    if now.rules and before.segments(DOCUMENTS):
+        changes = materialize(changes)
+        unfit = offenders(look_up(before, DOCUMENTS, changes), now.rules)
+        barred = barred.union(unfit.select("uri")).distinct()
+    changes = changes.join(barred.withColumn("undone", F.lit(False)), "uri", "left")
+    changes = materialize(changes.fillna(True, ["undone"]))
     undone, was_added = changes.where("undone"), F.col("change") == ADDED
     with scratch_scope():
         load = Load(now, f"undo {name}")

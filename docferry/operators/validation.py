@@ -24,7 +24,8 @@ WRONG_KIND = "wrong_kind"
 BAD_VALUE = "bad_value"
 UNEXPECTED = "unexpected"
 
-_VIOLATIONS = "array<struct<json_pointer: string, problem: string>>"
+VIOLATIONS = "array<struct<json_pointer: string, problem: string>>"
+
 _OPTIONS_BY_KIND = {
     "object": ("members", "closed"),
     "array": ("items", "min_items", "max_items"),
@@ -193,4 +194,4 @@ def _one(pointer: Column, problem: str) -> Column:
 
 
 def _none() -> Column:
-    return F.array().cast(_VIOLATIONS)
+    return F.array().cast(VIOLATIONS)

@@ -10,6 +10,9 @@ from docferry.functions.tokens import count_values
 from docferry.jobs import analytics, databases, merging, migrations, screening
 from docferry.operators.extraction import Member, with_members
 from docferry.plans.scratch import new_folder
+from docferry.queries.databases import monthly_changes
+from docferry.sources.ledger import read_quarantine
+from docferry.sources.rules import held_documents
 from docferry.sources.tables import read_documents, read_table, table_path
 
 
@@ -48,6 +51,23 @@ def screen_and_repair_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.union(held.select("uri", F.lit("quarantined"), "count"))
 
 
+def enforce_rules_on_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each URI's body once the log has run into a database with rules, and its refused versions."""
+    target = new_folder(spark, "ruled")
+    databases.create_database(spark, data_dir, target)
+    rules = {"invoice": {"total": "number", "paid": "boolean"}, "vendor": {"name": "string"}}
+    for collection, own_rules in rules.items():
+        screening.enforce_rules(spark, target, collection, own_rules, quarantine=True)
+    january, february, march = monthly_changes(spark, data_dir)
+    databases.apply_increment(january.union(march), target)
+    databases.apply_increment(february, target)
+
+    held = held_documents(read_quarantine(spark, target))
+    refused = held.groupBy("uri").agg(F.count("*").alias("n_refused"))
+    docs = read_documents(spark, target).select("uri", F.lit(True).alias("is_stored"), "content")
+    return docs.join(refused, "uri", "full").fillna({"is_stored": False, "n_refused": 0})
+
+
 def migration_member_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of stored documents that migrating the imports would add, remove or change."""
     return migrations.diff_migration(spark, table_path(data_dir, "doc_imports"), data_dir)

@@ -81,6 +81,32 @@ UNION ALL
 SELECT uri, '', 'not_object' FROM invoices ANTI JOIN objects USING (uri)
 """
 
+ENFORCE_RULES_ON_CHANGES = f"""
+WITH versions AS (
+    SELECT uri, content, collections, NULL AS ts, NULL AS seq, false AS deleted FROM doc_store
+    UNION
+    SELECT uri, content, collections, ts, seq, deleted FROM doc_changes
+),
+judged AS (
+    SELECT *, NOT deleted AND (
+        {has_tag("invoice")} AND {_kind("doc, '/total'")} IS DISTINCT FROM 'number'
+        OR {has_tag("invoice")} AND {_kind("doc, '/paid'")} IS DISTINCT FROM 'boolean'
+        OR {has_tag("vendor")} AND {_kind("doc, '/name'")} IS DISTINCT FROM 'string'
+    ) AS is_refused
+    FROM {parsed("versions")}
+),
+newest AS (
+    SELECT uri, content, NOT is_refused AND NOT deleted AS is_stored,
+           count(*) FILTER (is_refused) OVER (PARTITION BY uri) AS n_refused
+    FROM judged
+    QUALIFY row_number() OVER (
+        PARTITION BY uri ORDER BY is_refused, ts DESC NULLS LAST, seq DESC
+    ) = 1
+)
+SELECT uri, is_stored, if(is_stored, content, NULL) AS content, n_refused
+FROM newest WHERE is_stored OR n_refused > 0
+"""
+
 SCREEN_AND_REPAIR_IMPORTS = f"""
 WITH last_exports AS (
     SELECT uri, collection IS NOT DISTINCT FROM 'invoice' AS is_ruled, {_kind("content")} AS body,

@@ -90,8 +90,9 @@ class Database:
     """One version of a database, and the changes that `commit` will add to it.
 
     `notes` holds small facts that must change together with the tables, such as how far a load has
-    come. So do its `layout`, the `shards` that it knows and the ledger's line for its `last_load`.
-    Only one job may write at a time; one that was overtaken fails at its commit.
+    come. So do its `layout`, the `shards` that it knows, the `rules` of its collections and the
+    ledger's line for its `last_load`. Only one job may write at a time; one that was overtaken
+    fails at its commit.
     """
 
     def __init__(self, spark: SparkSession, path: str, version: int | None = None):
@@ -102,6 +103,7 @@ class Database:
         self.notes: dict = record.get("notes", {})
         self.layout = Layout(**record.get("layout", {}))
         self.shards = set(map(tuple, record.get("shards", [])))
+        self.rules: dict[str, dict] = record.get("rules", {})
         self.last_load: dict | None = record.get("load")
         self._tables = {
             table: list(map(Segment.of, segments))
@@ -241,6 +243,7 @@ class Database:
             "load": self.last_load,
             "layout": asdict(self.layout),
             "shards": sorted(self.shards),
+            "rules": self.rules,
             "tables": tables,
             "notes": self.notes,
         }

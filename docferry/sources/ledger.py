@@ -10,12 +10,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docferry.plans.literals import small_table
 from docferry.sources.database import DOCUMENTS, REJECTS, STRICT_READ, Database
 
 LEDGER_SCHEMA = (
     "load_no int, load_name string, version int, committed_at string, n_inserted bigint, "
     "n_replaced bigint, n_deleted bigint, n_rejected bigint, n_docs bigint"
 )
+QUARANTINE_SCHEMA = "load_no int, load_name string, reason string, record string"
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -33,7 +35,10 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Every rejected row: its `load_no`, `load_name` and `reason`, and its `record` as JSON."""
-    return Database(spark, path).read(REJECTS).select("load_no", "load_name", "reason", "record")
+    database = Database(spark, path)
+    if database.version and not database.segments(REJECTS):
+        return small_table(spark, [], QUARANTINE_SCHEMA).limit(0)
+    return database.read(REJECTS).select("load_no", "load_name", "reason", "record")
 
 
 def versions_after(spark: SparkSession, path: str, names: Sequence[str]) -> dict[str, int]:

@@ -1,7 +1,8 @@
 """One load into a database. Every job that changes documents does so through `Load`.
 
-That is what keeps a database whole through any chain of jobs: each write follows its layout, fills
-its declared members, places its new documents, adds to its history, and enters its ledger.
+That is what keeps a database whole through any chain of jobs: each write keeps its rules, follows
+its layout, fills its declared members, places its new documents, adds to its history, and enters
+its ledger.
 """
 
 import logging
@@ -14,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docferry.functions.columns import digest
 from docferry.operators.batches import PLACEMENT
 from docferry.operators.collections import Names, collection_filter
 from docferry.operators.extraction import with_members
@@ -25,6 +27,7 @@ from docferry.plans.scratch import materialize
 from docferry.plans.sizes import count_each
 from docferry.sources.database import BASE, CHANGES, DELETED, DOCUMENTS, REJECTS, Database, Segment
 from docferry.sources.history import append_history, load_instant
+from docferry.sources.rules import BROKEN_RULE, screen
 from docferry.sources.superseding import ORIGIN, look_up, supersede
 
 log = logging.getLogger(__name__)
@@ -61,7 +64,8 @@ class Load:
     def __init__(self, database: Database, name: str | None = None, format: str = "parquet"):
         self.database, self.name, self._format = database, name, format
         self.number = (database.last_load or {}).get("load_no", 0) + 1
-        self.rejected: Segment | None = None
+        self.rejected: list[Segment] = []
+        self._refused: list[DataFrame] = []
         self._written: list[Segment] = []
         self._buried: Segment | None = None
         self._replaced: DataFrame | None = None
@@ -81,12 +85,12 @@ class Load:
         self.withdraw()
         database.replace(DELETED)
         database.shards |= shards_of(shards_from or state)
-        self._write_versions(state)
+        self._write_versions(self._admitted(state))
 
     def add(self, docs: DataFrame) -> None:
         """Add documents without looking at the URIs that are already there."""
         self.database.shards |= shards_of(docs)
-        self._write(docs)
+        self._write(self._admitted(docs))
 
     def add_checked(self, rows: DataFrame) -> None:
         """In one pass, `add` the rows without a `reason` and quarantine the others' `record`.
@@ -94,9 +98,8 @@ class Load:
         Earlier rejects all stay, as earlier documents do.
         """
         is_rejected = F.col("reason").isNotNull()
-        self.rejected = self._write(self._signed(rows), (REJECTS, is_rejected, _REJECT_COLUMNS))
-        self.database.merge_small(REJECTS)
-        self.database.append(REJECTS, self.rejected)
+        rows = self._signed(self._admitted(rows, exempt=is_rejected))
+        self._quarantine(self._write(rows, (REJECTS, is_rejected, _REJECT_COLUMNS)))
 
     def upsert(self, docs: DataFrame, store: DataFrame | None = None) -> None:
         """Add documents with distinct URIs, each in the place of the one under its URI.
@@ -107,7 +110,7 @@ class Load:
         is_new = not database.segments(DOCUMENTS)
         if is_new and store is None:
             return self.add(docs.withColumn(REPLACED, F.lit(False)))
-        docs = materialize(docs)
+        docs = self._admitted(docs) if database.rules else materialize(docs)
         uris = docs.select("uri")
         if is_new:
             database.shards |= shards_of(store)
@@ -121,13 +124,16 @@ class Load:
         self._write(_inheriting(docs.join(_known(previous), "uri", "left")))
 
     def apply(self, changes: DataFrame) -> None:
-        """Apply writes and deletes. A URI's greatest `ts`, then `seq`, wins whenever it comes."""
+        """Apply writes and deletes. A URI's greatest `ts`, then `seq`, wins whenever it comes.
+
+        A write that breaks a rule counts as never made, for the history too.
+        """
         database, self._instant = self.database, None
         if not database.segments(DOCUMENTS):
             raise LookupError(f"{database.root.path} holds no documents to change")
         if database.segments(CHANGES):
             raise ValueError(f"{database.root.path} has a log that must be applied first")
-        changes = changes.select(*CHANGE_COLUMNS)
+        changes = self._admitted(changes.select(*CHANGE_COLUMNS))
         if database.layout.history:
             append_history(database, changes)
         newest = materialize(latest_per_key(changes, ["uri"], CHANGE_ORDER))
@@ -164,17 +170,19 @@ class Load:
     def reject(self, records: DataFrame) -> None:
         """Quarantine rows of `reason` and `record`, in place of those of an earlier run."""
         database = self.database
-        self.rejected = replace(database.stage(self._signed(records)), load=self.name)
+        self.rejected = [replace(database.stage(self._signed(records)), load=self.name)]
         others = (s for s in database.segments(REJECTS) if self.name is None or s.load != self.name)
-        database.replace(REJECTS, *others, self.rejected)
+        database.replace(REJECTS, *others, *self.rejected)
 
     def finish(self) -> LoadRecord:
         """Count what was staged, and make it part of the database's next commit."""
         database = self.database
+        if self._refused:
+            self._quarantine_refused()
         database.merge_small(DOCUMENTS)
         segments = [*database.segments(DOCUMENTS), *self._written]
         uncounted = (database.scan(s) if s.rows is None else None for s in segments)
-        rejected = self.rejected and database.scan(self.rejected)
+        rejected = database.scan(*self.rejected) if self.rejected else None
         n_replaced, n_rejected, *sizes = count_each([self._replaced, rejected, *uncounted])
         segments = [replace(s, rows=s.rows or size) for s, size in zip(segments, sizes)]
         n_written = sum(sizes[len(sizes) - len(self._written) :])
@@ -206,6 +214,34 @@ class Load:
         log.info("%s: %s", self.database.root.path, record)
         return record
 
+    def _admitted(self, rows: DataFrame, exempt: Column | None = None) -> DataFrame:
+        """The rows that keep the database's rules. `finish` quarantines the others."""
+        if not self.database.rules:
+            return rows
+        if exempt is None and "deleted" in rows.columns:
+            exempt = F.col("deleted")
+        passed, rejects = screen(rows, self.database.rules, exempt)
+        if rejects:
+            self._refused.append(rejects)
+        return passed
+
+    def _quarantine(self, rejects: Segment) -> None:
+        self.database.merge_small(REJECTS)
+        self.database.append(REJECTS, rejects)
+        self.rejected.append(rejects)
+
+    def _quarantine_refused(self) -> None:
+        """Enter each row that broke a rule once, however often loads of this name deliver it."""
+        database, mark = self.database, digest("record").alias("mark")
+        records = reduce(DataFrame.union, self._refused).distinct()
+        if database.segments(REJECTS):
+            is_own = (F.col("reason") == BROKEN_RULE) & F.col("load_name").eqNullSafe(self.name)
+            entered = database.read(REJECTS).where(is_own).select(mark)
+            records = records.select("*", mark).join(entered, "mark", "left_anti").drop("mark")
+        # They go with a keyed load's other rejects when a rerun takes its place.
+        owner = next((segment.load for segment in self.rejected), None)
+        self._quarantine(replace(database.stage(self._signed(records)), load=owner))
+
     def _previous(self, uris: DataFrame) -> DataFrame:
         """Where some URIs lie and when they last changed. Deleted ones have no `ORIGIN`."""
         found = [look_up(self.database, DOCUMENTS, uris)]

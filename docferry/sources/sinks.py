@@ -116,7 +116,7 @@ class Sink:
         record = load.finish()
         counts = LoadCounts(record.n_inserted + record.n_replaced, record.n_rejected)
         if counts.rejected and not self.quarantine:
-            example = load.database.scan(load.rejected).first()
+            example = load.database.scan(*load.rejected).first()
             raise RejectedRowsError(
                 f"{counts.rejected} rows were rejected, such as ({example.reason}) {example.record}"
             )
