@@ -116,6 +116,21 @@ class Manifest(NamedTuple):
         is_same = self.root == other.root and self.shape.key in self.shape.fields
         return departures.limit(0) if is_same else departures
 
+    def amended(self, rows: DataFrame, removed: DataFrame | None = None) -> "Manifest":
+        """The manifest after a delivery, equal to one that is built from the whole new table.
+
+        `rows` replace all leaves under their keys, and the keys of `removed` lose theirs unless
+        `rows` has them too. Null is a key like any other, and an unknown one removes nothing. Only
+        `rows` are hashed; of all other rows the stored digests are enough.
+        """
+        boxed = F.struct(column(self.shape.key).alias("key")).alias("boxed")
+        keys = (table.select(boxed) for table in (rows, removed) if table)
+        gone = materialize(reduce(DataFrame.union, keys).distinct())
+        stored = self.leaves.withColumn("boxed", F.struct("key"))
+        kept = salted_join(stored, gone, ["boxed"], "left_anti", ["run", "slot"])
+        hashed = _hashed(rows, self.shape).union(kept.select("run.tree", "key", "leaf"))
+        return _from_digests(hashed, self.shape)
+
     def save(self, path: str) -> None:
         """Write the manifest to a new folder. Its root is written last, and commits it."""
         folder = Location(self.leaves.sparkSession, path)
@@ -161,24 +176,7 @@ def build_manifest(rows: DataFrame, shape: TreeShape = TreeShape()) -> Manifest:
     other columns are ignored, and a text of any length is hashed whole. An empty table has no root
     and no proofs.
     """
-    hashed = rows.select(
-        F.struct(F.lit(False).alias("top"), column(shape.group).alias("group")).alias("tree"),
-        column(shape.key).alias("key"),
-        shape.leaf().alias("digest"),
-        # This tells equal rows apart, so that any amount of them is numbered in several tasks.
-        F.monotonically_increasing_id().alias("number"),
-    )
-    order = ["key", "digest", "number"]
-    leaves = materialize_alone(lambda: _numbered(materialize(hashed), ["tree"], order))
-    runs = materialize_alone(lambda: _runs_with_steps(leaves, shape.fanout))
-    root = next((row.root for row in runs.select("root").take(1)), None)
-    placed = leaves.select(
-        "key",
-        F.col("digest").alias("leaf"),
-        _parent(1, shape.fanout).alias("run"),
-        (F.col("position") % shape.fanout).cast("int").alias("slot"),
-    )
-    return Manifest(root, shape, placed, runs.drop("root"))
+    return _from_digests(_hashed(rows, shape), shape)
 
 
 def fold_proof(leaf: ColumnOrName, proof: ColumnOrName) -> Column:
@@ -196,6 +194,30 @@ def proof_digest(proof: ColumnOrName) -> Column:
     return F.sha2(F.array_join(levels, ""), 256)
 
 
+def _hashed(rows: DataFrame, shape: TreeShape) -> DataFrame:
+    return rows.select(
+        F.struct(F.lit(False).alias("top"), column(shape.group).alias("group")).alias("tree"),
+        column(shape.key).alias("key"),
+        shape.leaf().alias("digest"),
+    )
+
+
+def _from_digests(hashed: DataFrame, shape: TreeShape) -> Manifest:
+    # This tells equal rows apart, so that any amount of them is numbered in several tasks.
+    hashed = hashed.withColumn("number", F.monotonically_increasing_id())
+    order = ["key", "digest", "number"]
+    leaves = materialize_alone(lambda: _numbered(materialize(hashed), ["tree"], order))
+    runs = materialize_alone(lambda: _runs_with_steps(leaves, shape.fanout))
+    root = next((row.root for row in runs.select("root").take(1)), None)
+    placed = leaves.select(
+        "key",
+        F.col("digest").alias("leaf"),
+        _parent(1, shape.fanout).alias("run"),
+        (F.col("position") % shape.fanout).cast("int").alias("slot"),
+    )
+    return Manifest(root, shape, placed, runs.drop("root"))
+
+
 def _numbered(nodes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     numbered = sliced_window(nodes, keys, order, position=row_number(), next=lead(F.lit(True)))
     return numbered.select(

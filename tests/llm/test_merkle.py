@@ -153,3 +153,16 @@ def test_an_empty_table_has_no_root_and_proves_nothing(spark):
     assert manifest.root is None and manifest.proofs().collect() == []
     stranger = frame(spark, [(1, "s", "en", 1, "x")], SCHEMA)
     assert tuples(manifest.verify(stranger), "verified") == [(False,)]
+
+
+def test_an_amended_manifest_equals_one_of_the_whole_new_table(spark):
+    schema, shape = "doc_id int, source string, text string", TreeShape(("doc_id", "text"))
+    kept = [(1, "a", "x"), (1, "a", "x"), (2, None, None)]
+    replaced = [(None, "a", "x"), (3, "b", "x"), (3, "b", "y"), (4, "c", "")]
+    delivered = [(None, "a", "z"), (3, "a", "x"), (5, "d", "x")]
+    old = build_manifest(frame(spark, kept + replaced, schema), shape)
+    removed = frame(spark, [(4,), (5,), (9,)], "doc_id int")
+    amended = old.amended(frame(spark, delivered, schema), removed)
+    whole = build_manifest(frame(spark, kept + delivered, schema), shape)
+    assert amended.root == whole.root != old.root
+    assert tuples(amended.proofs()) == tuples(whole.proofs())
