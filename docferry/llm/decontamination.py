@@ -8,9 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docferry.functions.columns import digest
-from docferry.llm.postings import DOCUMENT, PositionalIndex, build_index, terms_of, with_document
-from docferry.llm.rows import as_stored, located, unpacked
-from docferry.plans.filters import excluding
+from docferry.llm.postings import (
+    DOCUMENT,
+    PositionalIndex,
+    build_index,
+    terms_of,
+    with_document,
+    with_spans_replaced,
+)
+from docferry.llm.rows import DOC, as_stored, field, located, unpacked
+from docferry.plans.filters import excluding, possibly_in
 from docferry.plans.joins import salted_join
 from docferry.plans.once import evaluate_once
 from docferry.plans.scratch import materialize, materialize_alone
@@ -50,6 +57,57 @@ def drop_contaminated(
     return unpacked(excluding(rows, materialize_alone(contaminated), DOCUMENT))
 
 
+def redact_contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    slop: int = 0,
+    replacement: str = "[removed]",
+) -> DataFrame:
+    """Every row, with `replacement` for each passage of the benchmark and `n_hit` words in them.
+
+    This saves a long document that quotes a single item. All other characters and columns stay,
+    and clean rows, those with a null or empty text among them, are hardly ever shuffled. Repeated
+    rows stay repeated. A replacement without a word makes the words on its two sides neighbours,
+    which may then form a new match.
+    """
+    stored = as_stored(docs)
+
+    def hits() -> DataFrame:
+        phrases = _windows(benchmark, window).drop("item").dropDuplicates(["phrase"])
+        return _spans(build_index(stored).search(phrases, slop))
+
+    rows, found = with_document(located(stored)), materialize_alone(hits)
+    cut = with_spans_replaced(field("text"), F.col("spans"), replacement)
+    edited = possibly_in(rows, found, DOCUMENT).join(found, list(DOCUMENT))
+    edited = edited.withColumn(DOC, F.col(DOC).withField("text", cut))
+    clean = excluding(rows, found.select(*DOCUMENT), DOCUMENT).withColumn("n_hit", F.lit(0))
+    return unpacked(edited, "n_hit").union(unpacked(clean, "n_hit"))
+
+
+def item_leakage(
+    index: PositionalIndex, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
+) -> DataFrame:
+    """How much of each benchmark item the corpus gives away, to choose the items that still count.
+
+    Per `item_id`: its distinct windows as `n_windows`, those that occur as `n_leaked`, and the
+    documents that hold any as `n_docs`. Rows with one id, also null, are one item, and an item
+    without words has zeros. The documents of an item are counted and never gathered.
+    """
+    windows = materialize(_windows(benchmark, window))
+    matches = index.search(windows.drop("item").dropDuplicates(["phrase"]), slop)
+    matched = materialize(matches.select("phrase", *DOCUMENT).distinct())
+    owners = windows.drop("terms")
+    leaked = salted_join(owners, matched.select("phrase").distinct(), ["phrase"], "inner", ["item"])
+    holders = salted_join(matched, owners, ["phrase"], "inner", DOCUMENT).drop("phrase").distinct()
+    counted = {"n_windows": owners, "n_leaked": leaked, "n_docs": holders}
+    marks = benchmark.select(F.struct("item_id").alias("item"), F.lit("").alias("counts"))
+    for name, rows in counted.items():
+        marks = marks.union(rows.select("item", F.lit(name)))
+    totals = (F.count_if(F.col("counts") == name).alias(name) for name in counted)
+    return marks.groupBy(F.col("item.item_id").alias("item_id")).agg(*totals)
+
+
 def benchmark_overlap(
     index: PositionalIndex, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.filesystem import Location
+from docferry.functions.arrays import let
 from docferry.llm.rows import LOCATOR, as_stored, field, located, text_of
 from docferry.plans.filters import among_sorted, possibly_in
 from docferry.plans.joins import salted_join
@@ -146,6 +147,27 @@ def terms_of(text: Column) -> Column:
     return F.transform(_words(text), _term)
 
 
+def with_spans_replaced(text: Column, spans: Column, replacement: str) -> Column:
+    """A text with `replacement` for each of some ascending spans of words, in linear time.
+
+    Everything outside them stays as it is, also the white space and punctuation around a span.
+    """
+
+    def stretches(gaps: Column, units: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            return F.concat(gaps[start], F.array_join(F.slice(units, start + 1, end - start), ""))
+
+        starts = F.array_prepend(spans["end"], 0)
+        return F.zip_with(starts, F.array_append(spans["start"], F.size(units)), stretch)
+
+    def kept(gaps: Column) -> Column:
+        following = F.slice(gaps, 2, F.size(gaps))
+        units = F.zip_with(_words(text), following, lambda word, gap: F.concat(word, gap))
+        return let(units, lambda bound: stretches(gaps, bound))
+
+    return F.array_join(let(F.split(text, _WORD), kept), replacement)
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(text_of(text), F.lit(_WORD), 0)
 

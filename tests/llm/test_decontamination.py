@@ -7,7 +7,13 @@ from collections import defaultdict
 
 import pytest
 
-from docferry.llm.decontamination import benchmark_overlap, drop_contaminated, find_contamination
+from docferry.llm.decontamination import (
+    benchmark_overlap,
+    drop_contaminated,
+    find_contamination,
+    item_leakage,
+    redact_contamination,
+)
 from docferry.llm.postings import PositionalIndex, build_index
 from docferry.llm.queries import benchmark_contamination
 from tests.llm.support import AWKWARD_TEXTS, numbered
@@ -103,6 +109,29 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert tuples(clean) == [(1, "two one"), (2, None)]
 
 
+def test_only_the_passages_are_cut_out(spark, cluster_like):
+    expected = {
+        '"One, two!" 😀 x\none two one two.': ('"#!" 😀 x\n#.', 6),
+        "one two": ("#", 2),
+        "É one two x " * 20_000: ("É # x " * 20_000, 40_000),
+        " two one ": (" two one ", 0),
+        "": ("", 0),
+        None: (None, 0),
+    }
+    texts = [*expected, "one two"]
+    docs = frame(spark, [(None, text, 7) for text in texts], "doc_id int, text string, spans int")
+    cut = redact_contamination(docs, frame(spark, [(1, "one two")], BENCHMARK), replacement="#")
+    assert cut.columns == ["doc_id", "text", "spans", "n_hit"] and "Python" not in plan_of(cut)
+    assert bag(tuples(cut, "text", "n_hit", "spans")) == bag((*expected[t], 7) for t in texts)
+
+
+def test_each_item_learns_how_much_of_it_has_leaked(spark):
+    index = build_index(numbered(spark, ["a b c a b", "a b", "a b", "x y", None]))
+    items = [(1, "a b c d"), (1, "a b"), (2, "y x"), (3, None), (None, "X")]
+    report = item_leakage(index, frame(spark, items, BENCHMARK), window=2)
+    assert tuples(report) == [(1, 3, 2, 3), (2, 1, 0, 0), (3, 0, 0, 0), (None, 1, 1, 1)]
+
+
 def test_the_report_on_the_sample_tables(spark, sample_dir):
     docs = read_rows(sample_dir, "documents")
     items = [(row["item_id"], row["text"]) for row in read_rows(sample_dir, "benchmark")]
