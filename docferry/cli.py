@@ -61,6 +61,7 @@ JOBS: dict[str, Callable] = {
     "retry-rejects": screening.retry_rejects,
     "migrate-schema": migrations.migrate_schema,
     "migrate-mapping": migrations.migrate_by_mapping,
+    "sync-mapping": migrations.sync_by_mapping,
     "diff-migration": migrations.diff_migration,
     "merge-results": merging.merge_results,
     "transform": migrations.transform_collection,
@@ -73,6 +74,8 @@ JOBS: dict[str, Callable] = {
     "rebalance": upkeep.rebalance_database,
     "changes": upkeep.list_changes,
     "undo-load": upkeep.undo_load,
+    "keep-history": upkeep.keep_history,
+    "rewind": upkeep.rewind,
     "evaluate": credit.evaluate_classifier,
     "train": credit.train_model,
     "score": credit.score_applications,

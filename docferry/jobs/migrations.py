@@ -10,11 +10,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.functions.columns import column
+from docferry.functions.columns import as_list, column
 from docferry.functions.tags import tag_list
 from docferry.jobs.merging import MergeCounts, merge_documents
 from docferry.operators import versions
-from docferry.operators.collections import memberships
+from docferry.operators.collections import Selection, memberships
 from docferry.operators.differences import member_differences
 from docferry.operators.encoding import row_key, rows_to_documents
 from docferry.operators.loading import pair_problem, reject_records
@@ -24,10 +24,11 @@ from docferry.plans.latest import latest_per_key
 from docferry.plans.literals import small_table
 from docferry.plans.scratch import materialize, scratch_scope
 from docferry.plans.sizes import spread
-from docferry.sources.database import CHANGES, REJECTS, Database
+from docferry.sources.database import CHANGES, DOCUMENTS, REJECTS, Database
 from docferry.sources.jdbc import JdbcConnection, read_source
 from docferry.sources.layout import Layout
-from docferry.sources.load import Load
+from docferry.sources.load import Load, LoadRecord
+from docferry.sources.mirroring import mirror
 from docferry.sources.sinks import LoadCounts, Sink
 from docferry.sources.tables import (
     IMPORT_SCHEMA,
@@ -114,6 +115,37 @@ def migrate_by_mapping(
     return _upsert(docs, target, name or f"{collection} by mapping", rejects, database)
 
 
+@scratch_scope()
+def sync_by_mapping(
+    spark: SparkSession,
+    target: str,
+    mapping: Mapping,
+    source: str | None = None,
+    jdbc: JdbcConnection | None = None,
+    name: str | None = None,
+    max_deletes: int | None = None,
+) -> LoadRecord:
+    """Make a collection equal to what a mapping makes of its tables, writing only what differs.
+
+    The tables need no column that tells what changed, and a change in a child or looked-up row
+    counts too. A document in all the mapping's collections is deleted if its row is gone; nothing
+    is committed if that would remove more than `max_deletes`.
+    """
+    if not any(collections := as_list(mapping.get("collections"))):
+        raise MappingError("The mapping needs collections, which tell the documents that it owns")
+    docs, rejects = map_tables(mapping, _tables_in(spark, source, jdbc))
+    database = Database(spark, target)
+    load = Load(database, name or f"{mapping['table']} by mapping")
+    if database.segments(DOCUMENTS):
+        owned = Selection(list(filter(None, collections)))
+        stored = collection_scan(spark, target, owned, version=database.version)
+        mirror(load, stored, materialize(docs), max_deletes)
+    else:
+        load.upsert(docs)
+    load.reject(rejects)
+    return load.commit()
+
+
 def _tables_in(spark: SparkSession, folder: str | None, jdbc: JdbcConnection | None) -> Tables:
     @cache
     def table(name: str) -> DataFrame:

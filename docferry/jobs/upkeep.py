@@ -12,19 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.operators.batches import PLACEMENT
+from docferry.operators.collections import collection_filter
 from docferry.operators.extraction import fields_of
 from docferry.operators.loading import DOCUMENT_COLUMNS
 from docferry.operators.placement import Shard
 from docferry.operators.versions import CHANGE_ORDER
+from docferry.plans.filters import including
 from docferry.plans.scratch import materialize, scratch_scope
 from docferry.sources import upkeep
-from docferry.sources.database import DOCUMENTS, Database
+from docferry.sources.database import CHANGES, DOCUMENTS, Database
 from docferry.sources.deltas import ADDED, changed_uris
+from docferry.sources.history import begin_history, is_instant
 from docferry.sources.ledger import version_after
-from docferry.sources.load import Load
+from docferry.sources.load import Load, LoadRecord
+from docferry.sources.mirroring import mirror
 from docferry.sources.rules import offenders
 from docferry.sources.superseding import ORIGIN, look_up
-from docferry.sources.tables import fetch_documents, history_note, read_documents
+from docferry.sources.tables import (
+    fetch_at,
+    fetch_documents,
+    history_note,
+    read_change_log,
+    read_documents,
+)
 
 
 class Storage(NamedTuple):
@@ -65,6 +75,20 @@ def reorganize_database(
     return _storage(opened)
 
 
+def keep_history(spark: SparkSession, database: str, period: str = "month") -> Storage:
+    """Have a database in use keep every version from now on, in a folder per `period`.
+
+    The stored files become the base of the history; only documents that came as changes are copied
+    into it. Instants before the newest such change stay refused.
+    """
+    with _maintaining(spark, database) as opened:
+        if opened.layout.history or opened.segments(CHANGES):
+            raise ValueError(f"{database} has a history already, or a log to be applied first")
+        opened.layout = replace(opened.layout, history=period)
+        begin_history(opened)
+    return _storage(opened)
+
+
 def compact_database(spark: SparkSession, database: str) -> Storage:
     """Merge small loads and clear out replaced documents, so that reads are plain scans again."""
     with _maintaining(spark, database) as opened:
@@ -140,6 +164,34 @@ def undo_load(spark: SparkSession, database: str, name: str) -> DataFrame:
     return changes
 
 
+@scratch_scope()
+def rewind(
+    spark: SparkSession, database: str, as_of: str, collection: str | None = None
+) -> LoadRecord:
+    """Put a database, or one of its collections, back as it stood at an instant, in place.
+
+    That covers every document which is in the collection now or was then; all others keep their
+    later changes. Only the URIs that changed since are looked up. The rewinding is a load of its
+    own, so the history keeps what it replaces, and `undo-load` takes it back.
+    """
+    opened = Database(spark, database)
+    if not opened.layout.history:
+        raise LookupError(f"{database} keeps no history")
+    if not is_instant(opened, as_of):
+        raise ValueError(f"{as_of!r} is no instant")
+    changed = materialize(read_change_log(spark, database, after=as_of).select("uri").distinct())
+    then = fetch_at(spark, database, changed, as_of)
+    then = materialize(then.drop(*PLACEMENT, *CHANGE_ORDER, *opened.layout.members))
+    now = look_up(opened, DOCUMENTS, changed)
+    if collection is not None:
+        tagged = then.select("uri", "collections").union(now.select("uri", "collections"))
+        scope = materialize(collection_filter(tagged, collection).select("uri"))
+        then, now = including(then, scope, ["uri"]), including(now, scope, ["uri"])
+    load = Load(opened, f"rewind of {collection or 'all documents'} to {as_of}")
+    mirror(load, now, then)
+    return load.commit()
+
+
 @contextmanager
 def _maintaining(spark: SparkSession, path: str) -> Iterator[Database]:
     """Commit what the block does to a database, which still answers for the same instants."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.functions.tokens import count_values
-from docferry.jobs import analytics, databases, merging, migrations, screening
+from docferry.jobs import analytics, databases, merging, migrations, screening, upkeep
 from docferry.operators.extraction import Member, with_members
 from docferry.plans.scratch import new_folder
 from docferry.queries.databases import monthly_changes
@@ -23,6 +23,14 @@ def migrate_by_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, target).select("uri", "content", "n_lines")
 
 
+def sync_collection_by_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is written and deleted to bring the stored employees in step with their view."""
+    target = new_folder(spark, "synced")
+    created = databases.create_database(spark, data_dir, target)
+    migrations.sync_by_mapping(spark, target, _declared("employees.toml"), data_dir)
+    return upkeep.list_changes(spark, target, created.load_name).select("uri", "change", "content")
+
+
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place where an invoice breaks the rules in `invoices.toml`."""
     rules = _declared("invoices.toml")

@@ -6,6 +6,7 @@ from docferry.queries.sql_fragments import (
     json_value,
     object_of,
     parsed,
+    tags,
     valid_imports,
 )
 
@@ -52,6 +53,26 @@ LEFT JOIN (
 ) ON l_orderkey = o_orderkey
 """
 
+_NAMES = {name: json_value(name) for name in ("last_name", "job_title")}
+_ID, _SALARY = json_value("employee_id::VARCHAR"), json_value("salary::VARCHAR")
+_EMPLOYEE = object_of({"employee_id": _ID, **_NAMES, "salary": _SALARY})
+_TYPED_ROW = object_of({**_NAMES, "salary": _number("salary")})
+
+SYNC_COLLECTION_BY_MAPPING = f"""
+WITH mapped AS (
+    SELECT employee_id::VARCHAR AS uri, {_EMPLOYEE} AS content
+    FROM employees WHERE employee_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY employee_id ORDER BY modified_at DESC NULLS LAST, {_TYPED_ROW} DESC
+    ) = 1
+)
+SELECT m.uri, if(d.uri IS NULL, 'added', 'modified') AS change, m.content
+FROM mapped m LEFT JOIN doc_store d ON d.uri = m.uri
+WHERE d.content IS DISTINCT FROM m.content OR {tags()} <> ['employee']
+UNION ALL
+SELECT uri, 'removed', NULL FROM doc_store ANTI JOIN mapped USING (uri) WHERE {has_tag("employee")}
+"""
+
 VALIDATE_DOCUMENTS = f"""
 WITH invoices AS (SELECT uri, doc FROM {parsed()} WHERE {has_tag("invoice")}),
 objects AS (SELECT * FROM invoices WHERE json_type(doc) = 'OBJECT'),

@@ -7,6 +7,7 @@ from docferry.functions.tags import tags_text
 from docferry.jobs import databases, upkeep
 from docferry.plans.scratch import new_folder
 from docferry.queries.databases import monthly_changes
+from docferry.queries.versions import MID_FEBRUARY
 from docferry.sources.database import Database
 from docferry.sources.tables import collection_scan, read_documents
 
@@ -55,6 +56,18 @@ def undo_one_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("uri", "content", tags_text().alias("tags"), restored)
 
 
+def rewind_one_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A database that got its history in February, with only its invoices put back to mid-month."""
+    target = new_folder(spark, "rewound")
+    january, february, march = monthly_changes(spark, data_dir)
+    databases.create_database(spark, data_dir, target)
+    databases.apply_increment(january, target)
+    upkeep.keep_history(spark, target)
+    databases.apply_increment(february.union(march), target)
+    upkeep.rewind(spark, target, MID_FEBRUARY, "invoice")
+    return read_documents(spark, target).select("uri", "content", tags_text().alias("tags"))
+
+
 def _loaded_monthly(spark: SparkSession, data_dir: str) -> str:
     target = new_folder(spark, "monthly")
     databases.create_database(spark, data_dir, target)

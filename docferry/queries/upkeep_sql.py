@@ -11,6 +11,7 @@ from docferry.queries.sql_fragments import (
 )
 
 _JANUARY = snapshot("ts < TIMESTAMP '2025-02-01'")
+_MID_FEBRUARY = snapshot("ts <= TIMESTAMP '2025-02-15'")
 _FEBRUARY = snapshot("ts < TIMESTAMP '2025-03-01'")
 
 
@@ -77,3 +78,11 @@ UNION ALL
 SELECT uri, content, {tags_text()}, false
 FROM {snapshot()} WHERE uri NOT IN (SELECT uri FROM undone)
 """
+
+REWIND_ONE_COLLECTION = f"""
+SELECT uri, content, {tags_text()} AS tags
+FROM (
+    SELECT *, true AS is_past FROM {_MID_FEBRUARY} UNION ALL SELECT *, false FROM {snapshot()}
+)
+QUALIFY is_past = bool_or({has_tag("invoice")}) OVER (PARTITION BY uri)
+"""

@@ -25,9 +25,13 @@ def changed_uris(before: Database, after: Database) -> DataFrame:
     A document that was only moved, compacted or written again as it was does not count. Bodies are
     compared by their digests, so none is shuffled.
     """
+    return differing_uris(_stored_only_in(before, after), _stored_only_in(after, before))
+
+
+def differing_uris(before: DataFrame, after: DataFrame) -> DataFrame:
+    """`changed_uris` between any two tables of documents with distinct URIs."""
     summary = F.struct(digest("content").alias("body"), distinct_tags().alias("tags"))
-    old = _stored_only_in(before, after).select("uri", summary.alias("old"))
-    new = _stored_only_in(after, before).select("uri", summary.alias("new"))
+    old, new = before.select("uri", summary.alias("old")), after.select("uri", summary.alias("new"))
     change = F.when(F.isnull("old"), ADDED).when(F.isnull("new"), REMOVED).otherwise(MODIFIED)
     differing = old.join(new, "uri", "full").where(~F.col("old").eqNullSafe(F.col("new")))
     return differing.select("uri", change.alias("change"))

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.operators.versions import CHANGE_COLUMNS, compact_change_log
+from docferry.plans.filters import excluding
 from docferry.plans.scratch import materialize
-from docferry.sources.database import BASE, HISTORY, Database, Segment
+from docferry.sources.database import BASE, DELETED, DOCUMENTS, HISTORY, Database, Segment
 from docferry.sources.superseding import ORIGIN, look_up, supersede
 
 PERIOD = "period"
@@ -22,6 +23,21 @@ _HORIZON = "history from"
 _NEWEST = "history through"
 
 
+def begin_history(database: Database) -> None:
+    """Make the present state the base of a history, which reaches back to its newest change.
+
+    Each URI's last change is entered, also a delete, so that an older one which comes late loses.
+    """
+    database.replace(BASE, *database.segments(DOCUMENTS))
+    last = database.read(DOCUMENTS).withColumn("deleted", F.lit(False))
+    if database.segments(DELETED):
+        dead = excluding(database.read(DELETED), last.select("uri"), ["uri"])
+        last = last.unionByName(dead.withColumn("deleted", F.lit(True)), allowMissingColumns=True)
+    if "ts" in last.columns:
+        append_history(database, last.where(F.isnotnull("ts")))
+        database.notes[_HORIZON] = database.notes[_NEWEST]
+
+
 def append_history(database: Database, changes: DataFrame) -> None:
     """Add changes as they came. Copies and late ones are sorted out when they are read."""
     segment = _stage(database, changes)
@@ -45,6 +61,12 @@ def horizon(database: Database) -> str | None:
     return database.notes.get(_HORIZON)
 
 
+def is_instant(database: Database, text: str) -> bool:
+    """Whether Spark reads the text as a time. Outside ANSI mode any other would pass as null."""
+    parsed = F.lit(str(text)).try_cast("timestamp_ntz")
+    return database.spark.range(1).select(parsed.isNotNull()).first()[0]
+
+
 def load_instant(database: Database) -> Column:
     """The instant of a load that brings none: now in UTC, but after every change so far."""
     times = [datetime.now(UTC).replace(tzinfo=None)]

@@ -8,6 +8,7 @@ from docferry.functions.columns import as_list
 from docferry.operators.collections import Collections, Selection, collection_filter, fetch_by_uri
 from docferry.operators.extraction import with_members
 from docferry.operators.versions import instant, newest_versions
+from docferry.plans.filters import including, possibly_in
 from docferry.plans.literals import small_table
 from docferry.sources.database import (
     BASE,
@@ -96,6 +97,17 @@ def fetch_documents(
     return fetch_by_uri(docs, uris)
 
 
+def fetch_at(spark: SparkSession, location: str, uris: DataFrame, as_of: str) -> DataFrame:
+    """The documents under some stored `uris` at an instant. Hardly any other version is shuffled.
+
+    `host`, `shard` and stored members are given only as far as the state before the log has them.
+    """
+    store, log = read_store_and_log(spark, location, as_of)
+    earlier = possibly_in(log.where(F.col("ts") <= instant(log, as_of)), uris, ["uri"])
+    found = newest_versions(including(store, uris, ["uri"]), earlier)
+    return fetch_by_uri(found.where(~F.col("deleted")).drop("deleted"), uris)
+
+
 def read_versions(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
     """`read_documents`, and the deletes that are remembered, if any, as rows that are `deleted`."""
     database = Database(spark, location)

@@ -30,7 +30,7 @@ def rearrange(database: Database, layout: Layout) -> None:
     """Write everything again in another layout. Only newly declared members are parsed."""
     old, new = database.layout.members, layout.members
     if layout.history != database.layout.history:
-        raise ValueError("A history can only be declared when a database is first written")
+        raise ValueError("Rearranging a database neither begins nor ends its history")
     stale = [name for name in old if old[name] != new.get(name)]
     fresh = {name: member for name, member in new.items() if member != old.get(name)}
     tables = {table: database.read(table).drop(*stale) for table in _keyed_tables(database)}
