@@ -312,7 +312,11 @@ class Load:
         if self._buried:
             nothing = {"content": F.lit(None).cast("string"), "deleted": F.lit(True)}
             nothing["collections"] = F.lit(None).cast("array<string>")
-            changes.append(database.scan(self._buried).withColumns(nothing))
+            deletes = database.scan(self._buried)
+            if changes and not gone:
+                # A copied state may remember a delete beside the document that took its place.
+                deletes = excluding(deletes, changes[0].select("uri"), ["uri"])
+            changes.append(deletes.withColumns(nothing))
         if changes and set(CHANGE_ORDER) <= set(changes[0].columns):
             append_history(database, reduce(_union, changes).where(F.isnotnull("ts")))
 

@@ -7,8 +7,8 @@ from docferry.operators.mapping import MappingError
 from docferry.sources.database import Database
 from docferry.sources.mirroring import TooManyDeletesError
 from docferry.sources.sinks import Sink
-from docferry.sources.tables import CHANGE_LOG_SCHEMA
-from tests.support import day, documents, frame, write_parquet
+from docferry.sources.tables import CHANGE_LOG_SCHEMA, read_change_log
+from tests.support import day, documents, frame, tuples, write_parquet
 from tests.test_upkeep import apply, bodies
 
 PEOPLE = {"table": "people", "collections": ["person"], "members": {"name": "name"}}
@@ -48,6 +48,16 @@ def test_a_history_that_comes_late_is_not_fooled_by_older_changes(spark, target)
     assert Database(spark, target).version == 5
 
 
+def test_the_history_of_a_copy_does_not_bury_a_revived_document(spark, target):
+    Sink(target).write(documents(spark, {"/a": "0", "/b": "0"}))
+    apply(spark, target, "deletes", ("/a", None, 2), ("/b", None, 2))
+    Sink(target, mode="upsert").write(documents(spark, {"/a": "revived"}))
+    databases.create_database(spark, target, f"{target}-copy", history="day")
+    entered = tuples(read_change_log(spark, f"{target}-copy"), "uri", "deleted")
+    past = bodies(spark, f"{target}-copy", as_of="2025-01-03")
+    assert (past, entered) == ({"/a": "revived"}, [("/a", False), ("/b", True)])
+
+
 def test_a_collection_goes_back_while_the_others_stay(spark, target):
     stored = documents(spark, dict.fromkeys(["/same", "/edited", "/gone", "/left"], "0"), "bill")
     Sink(target).write(stored.union(documents(spark, {"/joined": "0", "/other": "0"})))
