@@ -26,6 +26,12 @@ HISTORY_PERIODS = ("day", "week", "month", "quarter", "year")
 MAX_PUSHED_KEYS = 1_000
 KEY_PAGE_ROWS = 128
 
+MAX_SORTED_DOCS = 500_000
+"""The most documents that a task sorts by their tags where they are, bodies and all."""
+
+SORT_PARTITIONS = 200
+"""Up to this many, Spark streams a shuffle to disk, and holds no task's rows in memory for it."""
+
 Uris = DataFrame | Iterable[str]
 
 _RESERVED = {"uri", "content", "collections", "host", "shard", "ts", "seq", "deleted"}
@@ -108,19 +114,26 @@ class Layout:
         """The rows as they are to be written.
 
         Buckets cost a shuffle, in which Spark splits large ones and joins small ones. Signatures
-        cost a count of the tags, but no shuffle of documents and no further file.
+        cost a count of the tags and a sort in each task. A large write leaves the sort out if each
+        task's documents are tagged alike, and shuffles only if a task would sort too many.
         """
         census, is_keyed = by_collection and TagCensus.of(rows), BUCKET in folders
         if not census and not is_keyed:
             return Arranged(rows, _pages_of(KEY_PAGE_ROWS) if KEY_HASH in rows.columns else {})
-        order = list(map(column, folders))
+        order, sorts_tags = list(map(column, folders)), bool(census)
         if is_keyed:
             rows = self._with_hashes(rows).hint("rebalance", BUCKET)
-        if census:
+        elif census.n_docs > MAX_SORTED_DOCS:
+            n_sorted = _most_to_sort(rows, folders)
+            sorts_tags = n_sorted > 0
+            if n_sorted > MAX_SORTED_DOCS:
+                rows = rows.hint("rebalance", SORT_PARTITIONS, "uri")
+        if sorts_tags:
             rows = rows.withColumn(SIGNATURE, census.rarest_first())
             # Spark compares a leading number much faster than a list.
             order += [F.get(SIGNATURE, 0), F.col(SIGNATURE)]
-        rows = rows.sortWithinPartitions(*order, *[KEY_HASH] * is_keyed)
+        if order:
+            rows = rows.sortWithinPartitions(*order, *[KEY_HASH] * is_keyed)
         if not census:
             return Arranged(rows, _pages_of(KEY_PAGE_ROWS))
         packed = rows.withColumn(SIGNATURE, census.packed())
@@ -136,6 +149,21 @@ class Layout:
         return rows.withColumn(KEY_HASH, F.crc32("uri")).withColumn(BUCKET, bucket)
 
 
+def _most_to_sort(docs: DataFrame, folders: Sequence[str]) -> int:
+    """The documents of the largest task; 0 if there are no folders and no task mixes its tags.
+
+    Only the tags are read. The answer decides how a write is done, and never what it holds.
+    """
+    tags = F.xxhash64("collections")
+    tasks = (
+        docs.select(F.spark_partition_id().alias("task"), "collections")
+        .groupBy("task")
+        .agg(F.count("*").alias("n_docs"), (F.min(tags) != F.max(tags)).alias("is_mixed"))
+    )
+    most, any_mixed = tasks.agg(F.max("n_docs"), F.bool_or("is_mixed")).first()
+    return most if any_mixed or folders else 0
+
+
 def _pages_of(n_rows: int) -> dict:
     return {"parquet.page.row.count.limit": n_rows, "parquet.page.size.row.check.min": n_rows}
 

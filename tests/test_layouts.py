@@ -16,10 +16,11 @@ from docferry.operators.collections import Selection, collection_filter
 from docferry.operators.placement import place_documents
 from docferry.queries import databases as queries
 from docferry.sources import database as database_module
+from docferry.sources import layout as layout_module
 from docferry.sources.database import DOCUMENTS, Database
 from docferry.sources.layout import Layout
 from docferry.sources.ledger import read_quarantine
-from docferry.sources.sinks import Sink
+from docferry.sources.sinks import Sink, save_json
 from docferry.sources.tables import (
     CHANGE_LOG_SCHEMA,
     IMPORT_SCHEMA,
@@ -87,6 +88,47 @@ def test_a_tag_per_document_adds_no_file_and_spoils_no_other_collection(spark, t
         assert tuples(collection_scan(spark, target, own_tag), "uri") == [(own_tag,)]
 
 
+def test_a_large_write_of_one_collection_per_task_is_neither_sorted_nor_shuffled(spark):
+    large, small = (
+        many_documents(spark, 0, n_docs).withColumn("collections", F.array(F.lit(tag)))
+        for tag, n_docs in (("large", 1_200_000), ("small", 10))
+    )
+    plan = plan_of(Layout().arrange(large.union(small), [], by_collection=True).rows)
+    assert "Sort" not in plan and "Exchange" not in plan
+
+
+def test_no_task_sorts_a_large_share_of_mixed_documents(spark):
+    docs = many_documents(spark, 0, 600_000).coalesce(1)
+    arranged = Layout().arrange(docs, [], by_collection=True).rows
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        tasks = arranged.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("content"))
+        sizes = [n_docs for _, n_docs, _ in tasks.collect()]
+    assert "Sort" in plan_of(arranged)
+    assert sum(sizes) == 600_000 and max(sizes) < 200_000
+
+
+@pytest.mark.parametrize("is_mixed", [False, True])
+def test_a_large_write_is_whole_and_skips_other_collections(spark, target, monkeypatch, is_mixed):
+    monkeypatch.setattr(layout_module, "MAX_SORTED_DOCS", 1_000)
+    docs = many_documents(spark)
+    if not is_mixed:
+        rare = many_documents(spark, N_DOCS, N_DOCS + 200)
+        docs = docs.withColumn("collections", F.array(F.lit("all")))
+        docs = docs.union(rare.withColumn("collections", F.array(F.lit("rare"))))
+    Sink(target, by_collection=True).write(docs)
+    assert tuples(read_documents(spark, target), *docs.columns) == tuples(docs)
+    rare = collection_scan(spark, target, "rare")
+    assert rare.count() == 200 <= rows_scanned(spark, rare.collect) < N_DOCS / 10
+
+
+def test_a_large_write_keeps_its_rejects_apart(spark, target, monkeypatch):
+    monkeypatch.setattr(layout_module, "MAX_SORTED_DOCS", 100)
+    feed = spark.range(1_000, numPartitions=2).selectExpr("if(id % 100 = 0, '{', string(id)) AS n")
+    assert save_json(feed, "n", target, "all", quarantine=True, by_collection=True) == (990, 10)
+    stored = by_key(collection_scan(spark, target, "all"), "uri", "content")
+    assert sorted(map(int, stored.values())) == [n for n in range(1_000) if n % 100]
+
+
 def test_a_combination_of_collections_skips_pages_now_and_in_the_past(spark, target):
     docs = many_documents(spark)
     Sink(target, layout=Layout(by_collection=True, history="month")).write(docs)
