Gather a mapping's short child lists in one shuffle

Symptom: migrate_by_mapping wrote all order lines to a scratch table, read that twice and shuffled the lines four times to nest a few of them in each order.
Evidence: At sf0.1 it read 3,180,050 rows in 29 stages and shuffled 88 MB. 1,200,000 of those rows were the scratch table, read for a range sort that only a very long list needs.
Fix: The pass that finds orphans also counts each parent's children. Lists of up to 10,000 are gathered by parent, in the partitions that the join then uses; longer ones still go through the ranges.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 955 -> 806 s, shuffle 5.72 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 2.19 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 268 -> 336 MB; at 6 GB of input CPU 3916 -> 3817 s, shuffle 32.27 -> 17.09 GB, spill 0.00 -> 0.00 GB, read 29.70 -> 14.22 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 1 GB of input CPU 1013 -> 942 s, shuffle 5.60 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 3.59 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -109,26 +109,42 @@ def nest_rows_as_json(
     )
 
 
-def json_lists(children: DataFrame, parent: Column, order: Column, text: Column) -> DataFrame:
-    """Per `parent`, the `text` of its children joined by commas in `order`, and their `count`."""
-    lists = _gathered(children, parent, order, text, lambda texts: F.array_join(texts, ","))
+def json_lists(
+    children: DataFrame, parent: Column, order: Column, text: Column, short: bool = False
+) -> DataFrame:
+    """Per `parent`, the `text` of its children joined by commas in `order`, and their `count`.
+
+    Pass `short` if no parent has more children than one task should sort. They are then read and
+    shuffled only once.
+    """
+    lists = _gathered(children, parent, order, text, lambda texts: F.array_join(texts, ","), short)
     return lists.withColumnRenamed("value", "text")
 
 
 def _gathered(
-    children: DataFrame, parent: Column, order: Column, value: Column, join: Callable
+    children: DataFrame,
+    parent: Column,
+    order: Column,
+    value: Column,
+    join: Callable,
+    short: bool = False,
 ) -> DataFrame:
     """Per `parent`, the `value` that `join` makes of its children's in `order`, and their `count`.
 
-    The children are sorted and joined in ranges of equal size, so that those of one parent are
-    shared among as many tasks as they need, and only the finished pieces meet in one.
+    Unless all lists are `short`, the children are sorted and joined in ranges of equal size, so
+    that those of one parent are shared among as many tasks as they need, and only the finished
+    pieces meet in one.
     """
     encoded = children.select(parent.alias("parent"), order.alias("order"), value.alias("value"))
-    ranged = materialize(encoded).repartitionByRange("parent", "order", "value")
 
     def joined(place: str) -> Column:
         return join(F.sort_array(F.collect_list(F.struct(place, "value")))["value"]).alias("value")
 
+    if short:
+        # Lists do not shrink by being gathered early, and a task would have to sort its whole file.
+        by_parent = encoded.repartition("parent").groupBy("parent")
+        return by_parent.agg(joined("order"), F.count("*").alias("count"))
+    ranged = materialize(encoded).repartitionByRange("parent", "order", "value")
     return (
         ranged.withColumn("range", F.spark_partition_id())
         .groupBy("parent", "range")

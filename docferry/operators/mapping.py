@@ -27,7 +27,7 @@ With `collection` in place of `table`, documents are rewritten. They keep all me
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 from typing import NamedTuple
 
@@ -44,12 +44,15 @@ from docferry.operators.encoding import json_lists, row_key
 from docferry.operators.extraction import Member, with_members
 from docferry.operators.loading import key_problem, reject_records
 from docferry.operators.rewriting import transform_documents
-from docferry.plans.joins import salted_join
+from docferry.plans.joins import key_set, salted_join
 from docferry.plans.scratch import materialize
 from docferry.plans.sizes import spread
 
 NO_PARENT = "no_parent"
 
+MAX_SHORT_LIST = 10_000
+"""The most children of one parent that a single task sorts. Longer lists are shared out."""
+
 Tables = Callable[[str], DataFrame]
 """Reads a table by its name, and raises `LookupError` if there is none."""
 
@@ -193,8 +196,7 @@ class _Builder:
         table, name = self._tables(spec["children"]), f"_value_{next(self._numbers)}"
         own_key, other_key = _join_keys(spec["on"], bare, table)
         # Orphans are found by their keys alone. Being few, they leave the others where they are.
-        keys = table.select(other_key.alias(_KEY)).distinct()
-        unknown = materialize(keys.join(bare.select(own_key.alias(_KEY)), _KEY, "left_anti"))
+        unknown, crowded = _unusual_keys(table, other_key, bare, own_key)
         whole = table.select(other_key.alias(_KEY), F.struct("*").alias(_ROW))
         spread_by = [F.col(_ROW).cast("string")]
         orphans = salted_join(whole, unknown, [_KEY], "left_semi", spread_by)
@@ -204,7 +206,13 @@ class _Builder:
         children = salted_join(children, unknown, [_KEY], "left_anti", spread_by)
         children, value, parts = self._own(spec, children, table.columns)
         order = (parts[part].column for part in as_list(spec.get("order_by")) or parts)
-        lists = json_lists(children, F.col(_KEY), F.struct(*order), value.text())
+        gather = partial(json_lists, parent=F.col(_KEY), order=F.struct(*order), text=value.text())
+        if crowded is None:
+            lists = gather(children, short=True)
+        else:
+            few = salted_join(children, crowded, [_KEY], "left_anti", spread_by)
+            many = salted_join(children, crowded, [_KEY], "left_semi", spread_by)
+            lists = gather(few, short=True).union(gather(many))
         lists = lists.select(F.col("parent").alias("_on"), F.struct("text", "count").alias(name))
         rows, gathered = _joined(rows, bare, own_key, lists), F.col(name)
         if "count_as" in spec:
@@ -246,6 +254,18 @@ def _join_keys(on: Mapping[str, str], rows: DataFrame, other: DataFrame) -> tupl
     return F.when(is_whole, F.struct(*own).cast(common)), F.struct(*theirs).cast(common)
 
 
+def _unusual_keys(
+    children: DataFrame, child_key: Column, parents: DataFrame, parent_key: Column
+) -> tuple[DataFrame, DataFrame | None]:
+    """From one pass: the children's keys that no parent has, and those of long lists, if any."""
+    sizes = children.groupBy(child_key.alias(_KEY)).count()
+    known = parents.select(parent_key.alias(_KEY), F.lit(True).alias("known"))
+    is_orphan, is_long = F.isnull("known"), F.col("count") > MAX_SHORT_LIST
+    unusual = materialize(sizes.join(known, _KEY, "left").where(is_orphan | is_long).drop("count"))
+    unknown, crowded = unusual.where(is_orphan).select(_KEY), unusual.where(~is_orphan)
+    return unknown, None if crowded.isEmpty() else key_set(crowded, [_KEY])
+
+
 def _joined(rows: DataFrame, bare: DataFrame, key: Column, found: DataFrame) -> DataFrame:
     keyed, keys = rows.withColumn("_on", key), bare.select(key.alias("_on"))
     spread_by = [_KEY, F.col(_ROW).cast("string")]

@@ -7,12 +7,13 @@ from datetime import date
 import pytest
 
 from docferry.jobs.migrations import migrate_by_mapping
+from docferry.operators import mapping as mapping_module
 from docferry.operators.mapping import MappingError
 from docferry.sources.database import Database
 from docferry.sources.ledger import read_quarantine
 from docferry.sources.sinks import Sink
 from docferry.sources.tables import read_documents
-from tests.support import by_key, day, documents, tuples, write_parquet
+from tests.support import by_key, day, documents, rows_scanned, tuples, write_parquet
 
 ORDERS = tomllib.loads(
     """
@@ -138,3 +139,45 @@ def test_a_wrong_mapping_is_refused_before_anything_is_written(
     with pytest.raises(MappingError, match=message):
         migrate_by_mapping(spark, target, mapping, source)
     assert not Database(spark, target).exists()
+
+
+BASKETS = {
+    "table": "baskets",
+    "unique": True,
+    "members": {"items": {"children": "items", "on": {"own": "basket"}, "column": "n"}},
+}
+
+
+def write_baskets(folder, baskets, items) -> str:
+    write_parquet(folder / "baskets.parquet", baskets, "id int, own int")
+    write_parquet(folder / "items.parquet", items, "basket int, n int")
+    return str(folder)
+
+
+def test_short_lists_are_read_once_beside_their_keys(spark, tmp_path, target):
+    items = [(n % 10, n) for n in range(2_000)]
+    folder = write_baskets(tmp_path / "tables", [(n, n) for n in range(10)], items)
+    n_read = rows_scanned(spark, lambda: migrate_by_mapping(spark, target, BASKETS, folder))
+    assert n_read < 2.5 * len(items)
+    body = by_key(read_documents(spark, target), "uri", "content")["3"]
+    assert json.loads(body) == {"items": list(range(3, 2_000, 10))}
+
+
+@pytest.mark.parametrize("longest", [0, 2, 100])
+def test_long_and_short_lists_treat_nulls_and_repeats_alike(
+    spark, cluster_like, tmp_path, target, monkeypatch, longest
+):
+    monkeypatch.setattr(mapping_module, "MAX_SHORT_LIST", longest)
+    baskets = [(1, 7), (2, 7), (3, 8), (4, None), (5, 9)]
+    items = [(7, 10), (7, 9), (7, None), (7, 9), (8, 2), (8, 1), *[(None, 1), (6, 1)] * 3]
+    folder = write_baskets(tmp_path / "tables", baskets, items)
+    assert migrate_by_mapping(spark, target, BASKETS, folder) == (5, 6)
+    lists = {"1": "null,9,9,10", "2": "null,9,9,10", "3": "1,2", "4": "", "5": ""}
+    bodies = {uri: f'{{"items":[{text}]}}' for uri, text in lists.items()}
+    assert by_key(read_documents(spark, target), "uri", "content") == bodies
+
+
+def test_an_empty_table_of_children_gives_empty_lists(spark, tmp_path, target):
+    folder = write_baskets(tmp_path / "tables", [(1, 7)], [])
+    assert migrate_by_mapping(spark, target, BASKETS, folder) == (1, 0)
+    assert tuples(read_documents(spark, target), "content") == [('{"items":[]}',)]
