@@ -124,7 +124,7 @@ class Layout:
         if is_keyed:
             rows = self._with_hashes(rows).hint("rebalance", BUCKET)
         elif census.n_docs > MAX_SORTED_DOCS:
-            n_sorted = _most_to_sort(rows, folders)
+            n_sorted = _most_to_sort(census, folders)
             sorts_tags = n_sorted > 0
             if n_sorted > MAX_SORTED_DOCS:
                 rows = rows.hint("rebalance", SORT_PARTITIONS, "uri")
@@ -149,19 +149,12 @@ class Layout:
         return rows.withColumn(KEY_HASH, F.crc32("uri")).withColumn(BUCKET, bucket)
 
 
-def _most_to_sort(docs: DataFrame, folders: Sequence[str]) -> int:
+def _most_to_sort(census: TagCensus, folders: Sequence[str]) -> int:
     """The documents of the largest task; 0 if there are no folders and no task mixes its tags.
 
-    Only the tags are read. The answer decides how a write is done, and never what it holds.
+    The answer decides how a write is done, and never what it holds.
     """
-    tags = F.xxhash64("collections")
-    tasks = (
-        docs.select(F.spark_partition_id().alias("task"), "collections")
-        .groupBy("task")
-        .agg(F.count("*").alias("n_docs"), (F.min(tags) != F.max(tags)).alias("is_mixed"))
-    )
-    most, any_mixed = tasks.agg(F.max("n_docs"), F.bool_or("is_mixed")).first()
-    return most if any_mixed or folders else 0
+    return census.largest_task if census.is_mixed or folders else 0
 
 
 def _pages_of(n_rows: int) -> dict:

@@ -42,14 +42,30 @@ class TagCensus(NamedTuple):
 
     n_docs: int
 
+    largest_task: int
+    is_mixed: bool
+    """The most documents that one task holds, and whether any task's differ in their tags."""
+
     @classmethod
     def of(cls, docs: DataFrame) -> "TagCensus":
-        codes = F.array_append(F.array_distinct(_codes()), _EVERY_ROW)
-        counts = docs.select(F.explode(codes).alias("code")).groupBy("code").count()
-        repeated = counts.where(F.col("count") > 1)
-        largest = dict(repeated.orderBy(F.desc("count"), "code").take(RANKED_TAGS + 1))
-        n_docs = largest.pop(_EVERY_ROW, 0)
-        return cls(list(largest), n_docs)
+        """Count in one pass, which reads only the tags."""
+        # A document also counts for its task, under a negative code, which no tag has.
+        codes = F.array_append(F.array_distinct(_codes()), _EVERY_ROW - F.spark_partition_id())
+        counts = (
+            docs.select(codes.alias("codes"), F.xxhash64("collections").alias("tags"))
+            .select(F.explode("codes").alias("code"), "tags")
+            .groupBy("code")
+            .agg(F.count("*").alias("count"), (F.min("tags") != F.max("tags")).alias("is_mixed"))
+        )
+        totals = (
+            counts.where((F.col("count") > 1) | (F.col("code") < 0))
+            .groupBy(F.greatest("code", F.lit(_EVERY_ROW)).alias("code"))
+            .agg(F.sum("count").alias("n_docs"), F.max("count"), F.bool_or("is_mixed"))
+        )
+        ranked = totals.orderBy(F.desc("n_docs"), "code").take(RANKED_TAGS + 1)
+        largest = {code: figures for code, *figures in ranked}
+        n_docs, largest_task, is_mixed = largest.pop(_EVERY_ROW, (0, 0, False))
+        return cls(list(largest), n_docs, largest_task, is_mixed)
 
     @property
     def owners(self) -> tuple[int, ...]:

@@ -20,6 +20,7 @@ from docferry.sources import layout as layout_module
 from docferry.sources.database import DOCUMENTS, Database
 from docferry.sources.layout import Layout
 from docferry.sources.ledger import read_quarantine
+from docferry.sources.signatures import TagCensus
 from docferry.sources.sinks import Sink, save_json
 from docferry.sources.tables import (
     CHANGE_LOG_SCHEMA,
@@ -121,6 +122,26 @@ def test_a_large_write_is_whole_and_skips_other_collections(spark, target, monke
     assert rare.count() == 200 <= rows_scanned(spark, rare.collect) < N_DOCS / 10
 
 
+def test_a_large_write_is_arranged_after_one_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout_module, "MAX_SORTED_DOCS", 100)
+    spark.range(1_000).write.parquet(path := str(tmp_path / "rows"))
+    docs = spark.read.parquet(path).selectExpr("string(id) AS uri", "array('all') AS collections")
+    assert rows_scanned(spark, lambda: Layout().arrange(docs, [], by_collection=True)) == 1_000
+
+
+def test_the_census_counts_null_and_repeated_tags_and_empty_tables(spark, tmp_path):
+    def task(name, *lists):
+        path = write_parquet(tmp_path / f"{name}.parquet", zip(lists), "collections array<string>")
+        return spark.read.parquet(path)
+
+    a, b = (zlib.crc32(tag.encode()) for tag in "ab")
+    alike = task("three", ["b"], ["b"], ["b"]).union(task("one", ["a", "a", None]))
+    mixed = alike.union(task("mixed", None, [], ["a"], [None]))
+    assert TagCensus.of(alike) == ([b], 4, 3, False)
+    assert TagCensus.of(mixed) == ([b, a], 8, 4, True)
+    assert TagCensus.of(alike.limit(0)) == ([], 0, 0, False)
+
+
 def test_a_large_write_keeps_its_rejects_apart(spark, target, monkeypatch):
     monkeypatch.setattr(layout_module, "MAX_SORTED_DOCS", 100)
     feed = spark.range(1_000, numPartitions=2).selectExpr("if(id % 100 = 0, '{', string(id)) AS n")
