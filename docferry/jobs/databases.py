@@ -63,7 +63,8 @@ def copy_database(
     database.shards |= original.shards
     state = read_versions(spark, source, as_of).drop(*original.layout.members)
     load = Load(database, source if as_of is None else f"{source} as of {as_of}")
-    load.start(state, shards_from=read_documents(spark, source))
+    # At an instant, each URI is either a document or a delete.
+    load.start(state, shards_from=read_documents(spark, source), settled=as_of is not None)
     if database.layout.history and "ts" in state.columns:
         if start := as_of or state.agg(F.max("ts").cast("string")).first()[0]:
             history.compact_history(database, start)

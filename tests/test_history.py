@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 import pytest
 
 from docferry.jobs import analytics, databases, migrations, sequences
+from docferry.sources import load as load_module
 from docferry.sources.database import BASE, HISTORY, Database
 from docferry.sources.ledger import read_ledger, read_quarantine
 from docferry.sources.sinks import Sink
@@ -13,10 +14,11 @@ from docferry.sources.tables import (
     CHANGE_LOG_SCHEMA,
     IMPORT_SCHEMA,
     STORE_SCHEMA,
+    read_change_log,
     read_documents,
     read_store_and_log,
 )
-from tests.support import by_key, day, documents, frame, plan_of, tuples, write_parquet
+from tests.support import by_key, day, documents, frame, plan_of, rows_scanned, tuples, write_parquet
 
 STORE = [(uri, "0", ["all"], f"h{n}", "s") for n, uri in enumerate("abcde")]
 LOG = [
@@ -163,3 +165,26 @@ def test_a_wrong_load_is_refused_before_any_runs(spark, sources, target, mistake
     with pytest.raises(ValueError, match=message):
         sequences.load_sources(spark, target, [*sources[:2], sources[2] | mistake])
     assert not Database(spark, target).exists()
+
+
+def test_a_load_reads_its_changes_once_and_keeps_odd_ones(spark, store, tmp_path, target):
+    odd = [(None, "x", None, day(4), 11, False), ("undated", "y", [], None, 12, False), *LOG[:2]]
+    others = [("other", None, None, day(1), -1, True)] * 5_000
+    path = write_parquet(tmp_path / "log.parquet", [*LOG, *odd, *others], CHANGE_LOG_SCHEMA)
+    changes = spark.read.parquet(path).where("seq > 0")
+    databases.create_database(spark, store, target, history="month")
+    assert rows_scanned(spark, lambda: databases.apply_increment(changes, target)) < 6_000
+    assert contents(spark, target) == {**NEWEST, None: "x", "undated": "y"}
+    assert tuples(read_change_log(spark, target)) == tuples(changes)
+    assert databases.apply_increment(changes.limit(0), target).n_docs == 6
+
+
+def test_a_restore_keeps_its_deletes_without_searching_the_documents(
+    spark, store, tmp_path, target, monkeypatch
+):
+    databases.create_database(spark, store, live := str(tmp_path / "live"), history="month")
+    load(spark, live, LOG * 2)
+    monkeypatch.setattr(load_module, "excluding", lambda *_: pytest.fail("searched"))
+    restored = databases.restore_instant(spark, live, "2025-01-05", target)
+    assert tuples(restored, "uri", "content", "seq", "afterwards") == ON_THE_FIFTH
+    assert tuples(read_change_log(spark, target).where("deleted"), "uri", "seq") == [("b", 3)]
